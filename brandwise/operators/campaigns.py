@@ -1,0 +1,238 @@
+"""The model seen from a brand's side: its *prospects*, the customers who did not buy it in training, by score.
+
+Every brand has nearly all customers as prospects, so sorting a row per pair is out of the question. Instead,
+a few sample customers (the pivots) cut each brand's order into slices of about equal size, and tasks count the
+prospects per slice as they score them. Those counts settle most of each question; single prospects are
+emitted only from the slices where it is still open. The pivots affect the effort alone: all results are exact.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from brandwise.functions.arrow import from_ragged, listed_cells, slabs, to_matrix, to_ragged
+from brandwise.functions.numbers import ceil_div, floor_div
+from brandwise.model import FactorModel
+from brandwise.operators.catalogue import Catalogue, dot_products
+from brandwise.operators.skew import lookup
+from brandwise.session import GROUP_ROWS
+from brandwise.sources.scratch import ScratchTable, materialize
+
+_FEWEST_PIVOTS, _MOST_PIVOTS = 127, 16_383
+_SLAB_BYTES = 32 << 20
+
+
+def audiences(model: FactorModel, purchases: DataFrame, one_in: int = 100) -> DataFrame:
+    """(brand_id, pos, cust_id, score): the best-scoring ``1 / one_in`` of each brand's prospects, rounded up."""
+    order = _ProspectOrder(model, purchases)
+    size = ceil_div(F.col("all_prospects"), one_in)
+    leading = order.prospects_in(order.slices.where(F.col("first_pos") < size))
+    return leading.where(F.col("pos") < size).select("brand_id", "pos", "cust_id", "score")
+
+
+def lift_by_decile(model: FactorModel, purchases: DataFrame) -> DataFrame:
+    """Per brand and tenth of its prospects: the buyers, their ``lift`` over the brand's rate, the running ``gain``."""
+
+    def decile(pos: Column) -> Column:
+        return (floor_div(pos * 10, F.col("all_prospects")) + 1).cast("int")
+
+    order = _ProspectOrder(model, purchases)
+    first, last = decile(F.col("first_pos")), decile(F.col("first_pos") + F.col("prospects") - 1)
+    whole = order.slices.where(first == last).select("brand_id", first.alias("decile"), "prospects", "buyers")
+    straddling = order.prospects_in(order.slices.where(first != last)).select(
+        "brand_id", decile(F.col("pos")), F.lit(1), F.col("is_buyer").cast("int")
+    )
+    deciles = (
+        whole.union(straddling)
+        .groupBy("brand_id", "decile")
+        .agg(F.sum("prospects").alias("prospects"), F.sum("buyers").alias("buyers"))
+    )
+    brand = Window.partitionBy("brand_id")
+    all_buyers = F.sum("buyers").over(brand)
+    return deciles.select(
+        "*",
+        F.try_divide(F.col("buyers") / F.col("prospects"), all_buyers / F.sum("prospects").over(brand)).alias("lift"),
+        F.try_divide(F.sum("buyers").over(brand.orderBy("decile")), all_buyers).alias("gain"),
+    )
+
+
+def auc_by_brand(model: FactorModel, purchases: DataFrame) -> DataFrame:
+    """(brand_id, buyers, non_buyers, auc): how often a buying prospect outscores another, ties counting half."""
+    customers = _customers(model, purchases)
+    runs = Catalogue(_items(model)).sweep(
+        customers.rows,
+        "cust_id",
+        partial(_score_runs, pivots=_pivots(customers, fewest=1)),
+        "brand_id bigint, slice bigint, is_buyer boolean, n bigint, scores array<double>",
+    )
+    slices = runs.groupBy("brand_id", "slice").applyInArrow(
+        _wins_within_slice, "brand_id bigint, slice bigint, buyers bigint, non_buyers bigint, wins double"
+    )
+    outscored = F.sum("non_buyers").over(Window.partitionBy("brand_id").orderBy("slice")) - F.col("non_buyers")
+    by_brand = (
+        slices.withColumn("wins", F.col("wins") + F.col("buyers").cast("double") * outscored)
+        .groupBy("brand_id")
+        .agg(*[F.sum(name).alias(name) for name in ("buyers", "non_buyers", "wins")])
+    )
+    auc = F.try_divide("wins", F.col("buyers").cast("double") * F.col("non_buyers"))
+    every_brand = model.brands.join(by_brand, "brand_id", "left").fillna(0, ["buyers", "non_buyers"])
+    return every_brand.select("brand_id", "buyers", "non_buyers", auc.alias("auc"))
+
+
+class _ProspectOrder:
+    """Each brand's prospects by score descending, ties by lower cust_id.
+
+    ``slices`` holds (brand_id, slice, prospects, buyers, first_pos, all_prospects).
+    """
+
+    def __init__(self, model: FactorModel, purchases: DataFrame) -> None:
+        self._customers, self._items = _customers(model, purchases), _items(model)
+        self._pivots = _pivots(self._customers, _FEWEST_PIVOTS)
+        counts = Catalogue(self._items).sweep(
+            self._customers.rows,
+            "cust_id",
+            partial(_count_slices, pivots=self._pivots),
+            "brand_id bigint, slice bigint, prospects bigint, buyers bigint",
+        )
+        brand = Window.partitionBy("brand_id")
+        slices = (
+            counts.groupBy("brand_id", "slice")
+            .agg(F.sum("prospects").alias("prospects"), F.sum("buyers").alias("buyers"))
+            .withColumn("first_pos", F.sum("prospects").over(brand.orderBy("slice")) - F.col("prospects"))
+            .withColumn("all_prospects", F.sum("prospects").over(brand))
+        )
+        self.slices = materialize(slices, "slices")
+
+    def prospects_in(self, slices: DataFrame) -> DataFrame:
+        """The prospects of some slices, each with cust_id, score, is_buyer and their ``pos`` in the whole order."""
+        wanted = slices.groupBy(F.col("brand_id").alias("id")).agg(F.collect_list("slice").alias("wanted"))
+        prospects = Catalogue(self._items.join(wanted, "id")).sweep(
+            self._customers.rows,
+            "cust_id",
+            partial(_list_slices, pivots=self._pivots),
+            "brand_id bigint, slice bigint, cust_id bigint, score double, is_buyer boolean",
+        )
+        in_slice = Window.partitionBy("brand_id", "slice").orderBy(F.desc("score"), "cust_id")
+        placed = lookup(prospects, slices, ["brand_id", "slice"])
+        return placed.withColumn("pos", F.col("first_pos") + F.row_number().over(in_slice) - 1)
+
+
+def _customers(model: FactorModel, purchases: DataFrame) -> ScratchTable:
+    return ScratchTable(model.customers.join(purchases, "cust_id", "left"), "prospects")
+
+
+def _items(model: FactorModel) -> DataFrame:
+    return model.brands.select(F.col("brand_id").alias("id"), "features")
+
+
+def _pivots(customers: ScratchTable, fewest: int) -> pa.Table:
+    """Enough customers, drawn by hash, that a slice stays well below the size of a hot group."""
+    wanted = math.ceil(4 * customers.count / GROUP_ROWS.of(customers.rows.sparkSession))
+    drawn = customers.rows.orderBy(F.xxhash64("cust_id")).limit(min(max(wanted, fewest), _MOST_PIVOTS))
+    return drawn.select("cust_id", "features").toArrow().sort_by("cust_id")
+
+
+@dataclass
+class _Scored:
+    """One brand's prospects among the customers that a task has at hand."""
+
+    index: int
+    brand_id: int
+    cust_ids: np.ndarray
+    scores: np.ndarray
+    is_buyer: np.ndarray
+    pivot_ids: np.ndarray
+    pivot_scores: np.ndarray
+
+    def slices(self) -> np.ndarray:
+        """How many pivots come before each prospect. Ids take part, so even equal scores are spread over slices."""
+        # Complex numbers sort by their real part first and their imaginary part second.
+        cuts = np.sort(-self.pivot_scores + 1j * np.arange(len(self.pivot_ids)))
+        slices = np.searchsorted(cuts.real, -self.scores)
+        tied = np.flatnonzero(cuts.real[np.minimum(slices, len(cuts) - 1)] == -self.scores)
+        lower_ids = np.searchsorted(self.pivot_ids, self.cust_ids[tied])
+        slices[tied] = np.searchsorted(cuts, -self.scores[tied] + 1j * lower_ids)
+        return slices
+
+    def batch(self, slices: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+        return pa.record_batch({"brand_id": np.full(len(slices), self.brand_id), "slice": slices, **columns})
+
+
+def _score_prospects(batches: Iterable[pa.RecordBatch], brands: pa.Table, pivots: pa.Table) -> Iterator[_Scored]:
+    for slab in slabs(batches, _SLAB_BYTES):
+        if not brands.num_rows:
+            continue
+        brand_ids, brand_vectors = np.asarray(brands["id"]), to_matrix(brands["features"])
+        cust_ids, pivot_ids = np.asarray(slab["cust_id"]), np.asarray(pivots["cust_id"])
+        columns = np.ascontiguousarray(np.vstack([to_matrix(pivots["features"]), to_matrix(slab["features"])]).T)
+        regulars, buyers = (_rows_by_brand(slab[name], brand_ids) for name in ("history", "bought"))
+        for index, brand_id in enumerate(brand_ids):
+            pivot_scores, scores = np.split(dot_products(brand_vectors[index, None], columns)[0], [len(pivot_ids)])
+            is_prospect, is_buyer = np.ones(len(cust_ids), bool), np.zeros(len(cust_ids), bool)
+            is_prospect[regulars[index]], is_buyer[buyers[index]] = False, True
+            own = (values[is_prospect] for values in (cust_ids, scores, is_buyer))
+            yield _Scored(index, brand_id, *own, pivot_ids, pivot_scores)
+
+
+def _rows_by_brand(lists: pa.ChunkedArray, brand_ids: np.ndarray) -> list[np.ndarray]:
+    rows, brands = listed_cells(lists, brand_ids)
+    order = np.argsort(brands, kind="stable")
+    return np.split(rows[order], np.searchsorted(brands[order], np.arange(1, len(brand_ids))))
+
+
+def _count_slices(batches: Iterable[pa.RecordBatch], brands: pa.Table, pivots: pa.Table) -> Iterator[pa.RecordBatch]:
+    for scored in _score_prospects(batches, brands, pivots):
+        slices = scored.slices()
+        prospects = np.bincount(slices)
+        buyers = np.bincount(slices[scored.is_buyer], minlength=len(prospects))
+        used = np.flatnonzero(prospects)
+        yield scored.batch(used, prospects=prospects[used], buyers=buyers[used])
+
+
+def _list_slices(batches: Iterable[pa.RecordBatch], brands: pa.Table, pivots: pa.Table) -> Iterator[pa.RecordBatch]:
+    for scored in _score_prospects(batches, brands, pivots):
+        slices = scored.slices()
+        kept = np.isin(slices, np.asarray(brands["wanted"][scored.index].values))
+        yield scored.batch(
+            slices[kept], cust_id=scored.cust_ids[kept], score=scored.scores[kept], is_buyer=scored.is_buyer[kept]
+        )
+
+
+def _score_runs(batches: Iterable[pa.RecordBatch], brands: pa.Table, pivots: pa.Table) -> Iterator[pa.RecordBatch]:
+    """The scores per slice, packed into arrays, with slices rising by score.
+
+    Scores equal to a pivot's form an odd-numbered slice of their own, of which only the count is sent.
+    A score that very many prospects share is some pivot's too, so it costs one row instead of a hot task.
+    """
+    for scored in _score_prospects(batches, brands, pivots):
+        cuts = np.unique(scored.pivot_scores)
+        for is_buyer in (True, False):
+            scores = np.sort(scored.scores[scored.is_buyer == is_buyer])
+            edges = np.column_stack([np.searchsorted(scores, cuts, side) for side in ("left", "right")]).ravel()
+            sizes = np.diff(edges, prepend=0, append=len(scores))
+            between_cuts = np.arange(len(sizes)) % 2 == 0
+            used = np.flatnonzero(sizes)
+            packed = from_ragged((sizes * between_cuts)[used], scores[np.repeat(between_cuts, sizes)])
+            yield scored.batch(used, is_buyer=np.full(len(used), is_buyer), n=sizes[used], scores=packed)
+
+
+def _wins_within_slice(runs: pa.Table) -> pa.Table:
+    is_buyer, sizes = np.asarray(runs["is_buyer"]), np.asarray(runs["n"])
+    buyers, non_buyers = sizes[is_buyer].sum(), sizes[~is_buyer].sum()
+    if runs["slice"][0].as_py() % 2:
+        wins = buyers / 2 * non_buyers
+    else:
+        lengths, scores = to_ragged(runs["scores"])
+        of_buyer = np.repeat(is_buyer, lengths)
+        others = np.sort(scores[~of_buyer], kind="stable")
+        wins = sum(np.searchsorted(others, scores[of_buyer], side).sum() for side in ("left", "right")) / 2
+    counts = {"buyers": [buyers], "non_buyers": [non_buyers], "wins": [wins]}
+    return pa.table({"brand_id": runs["brand_id"][:1], "slice": runs["slice"][:1], **counts})
