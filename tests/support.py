@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,6 +25,13 @@ def arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(arrow_schema.names, row, strict=True)) for row in rows], arrow_schema)
 
 
+def write_tables(folder: Path, **rows: Iterable[Sequence]) -> str:
+    """Write every stored table to a folder; those not given are empty."""
+    for name in SCHEMAS:
+        pq.write_table(arrow_table(rows.get(name, ()), name), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     return spark.createDataFrame(arrow_table(rows, schema), StructType.fromDDL(SCHEMAS.get(schema, schema)))
 
@@ -49,23 +59,38 @@ def assert_rows(result: DataFrame | pa.Table, expected: Iterable[Sequence], tole
     assert (len(found), wrong[:3]) == (len(expected), [])
 
 
-def connect(folder: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view for each stored table in a folder."""
-    connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.read_parquet(str(Path(folder, f"{name}.parquet"))).create_view(name)
-    return connection
+def run_sql(sql: str, folder: str) -> pa.Table:
+    """Run a statement in an in-process DuckDB that has a view for each stored table in a folder."""
+    with duckdb.connect() as connection:
+        for name in SCHEMAS:
+            connection.read_parquet(str(Path(folder, f"{name}.parquet"))).create_view(name)
+        return connection.sql(sql).to_arrow_table()
+
+
+def sql_rows(sql: str, folder: str) -> list[tuple]:
+    return rows_of(run_sql(sql, folder))
 
 
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     """Assert that a result has the columns, types and rows of a statement over the tables in a folder."""
-    with connect(folder) as connection:
-        expected = connection.sql(sql).to_arrow_table()
-    found = result.toArrow()
+    found, expected = result.toArrow(), run_sql(sql, folder)
     assert _signature(found) == _signature(expected)
     assert_rows(found, rows_of(expected))
 
 
+def data_files(folder: str) -> list[Path]:
+    """The part files that Spark wrote anywhere under a local folder."""
+    return sorted(Path(folder).rglob("part-*"))
+
+
+def final_plan(result: DataFrame) -> str:
+    """The physical plan of a result, as adaptive execution left it after running."""
+    result.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
+
 def vectors_of(vectors: DataFrame) -> dict[object, np.ndarray]:
     """The ``features`` of a table by the value of its first column."""
     return {row[0]: np.array(row["features"]) for row in vectors.collect()}
