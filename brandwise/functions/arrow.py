@@ -26,11 +26,13 @@ def to_ragged(lists: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
 
 
 def from_ragged(lengths: np.ndarray, values: np.ndarray) -> pa.ListArray:
+    """The inverse of :func:`to_ragged`."""
     offsets = np.concatenate([[0], np.cumsum(lengths)])
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
 
 
 def from_matrix(matrix: np.ndarray) -> pa.ListArray:
+    """The inverse of :func:`to_matrix`."""
     return from_ragged(np.full(len(matrix), matrix.shape[1]), matrix.ravel())
 
 
@@ -52,7 +54,7 @@ def listed_cells(lists: ArrowColumn, sorted_ids: np.ndarray) -> tuple[np.ndarray
     return np.repeat(np.arange(len(lengths)), lengths)[known], index[known]
 
 
-def slabs(batches: Iterable[pa.RecordBatch], size_in_bytes: int) -> Iterator[pa.Table]:
+def slabs(batches: Iterable[pa.RecordBatch], size_in_bytes: int = 32 << 20) -> Iterator[pa.Table]:
     """Gather a task's batches into non-empty tables of about the given size, to pre-aggregate more at once."""
     held, size = [], 0
     for batch in batches:

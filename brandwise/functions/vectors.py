@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,7 +12,12 @@ def dot(left: str, right: str, length: int) -> Column:
     """Double-precision dot product of two array columns of a known length; null if either is null."""
     if length > _LONGEST_WRITTEN_OUT:
         return F.aggregate(F.zip_with(left, right, lambda x, y: x.cast("double") * y), F.lit(0.0), lambda s, x: s + x)
-    return reduce(add, (F.col(left)[i].cast("double") * F.col(right)[i] for i in range(length)))
+    return F.expr(" + ".join(f"double(`{left}`[{i}]) * `{right}`[{i}]" for i in range(length)))
+
+
+def zero_vector(length: int) -> Column:
+    """The vector of someone about whom nothing is known."""
+    return F.array_repeat(F.lit(0).cast("float"), length)
 
 
 def is_nonzero(vector: str) -> Column:

@@ -27,7 +27,6 @@ from brandwise.session import GROUP_ROWS
 from brandwise.sources.scratch import ScratchTable, materialize
 
 _FEWEST_PIVOTS, _MOST_PIVOTS = 127, 16_383
-_SLAB_BYTES = 32 << 20
 
 
 def audiences(model: FactorModel, purchases: DataFrame, one_in: int = 100) -> DataFrame:
@@ -167,7 +166,7 @@ class _Scored:
 
 
 def _score_prospects(batches: Iterable[pa.RecordBatch], brands: pa.Table, pivots: pa.Table) -> Iterator[_Scored]:
-    for slab in slabs(batches, _SLAB_BYTES):
+    for slab in slabs(batches):
         if not brands.num_rows:
             continue
         brand_ids, brand_vectors = np.asarray(brands["id"]), to_matrix(brands["features"])

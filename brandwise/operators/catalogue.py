@@ -111,9 +111,11 @@ def small_blocks(batches: Iterable[pa.RecordBatch], n_items: int) -> Iterator[pa
 def dot_products(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
     """``rows @ columns`` with every cell summed in the same order, so that equal vectors tie exactly.
 
-    BLAS is free to sum the cells at the edge of a block in another order.
+    BLAS is free to sum the cells at the edge of a block in another order, and so is einsum for a lone column.
     """
-    return np.einsum("ik,kj->ij", rows, columns)
+    if columns.shape[1] == 1:
+        return dot_products(rows, np.repeat(columns, 2, axis=1))[:, :1]
+    return np.einsum("ik,kj->ij", rows, np.ascontiguousarray(columns))
 
 
 def leading_entries(

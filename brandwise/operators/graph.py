@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -15,6 +15,7 @@ from brandwise.operators.link_sums import LinkTiles
 from brandwise.operators.ordering import top_per_group
 from brandwise.operators.skew import lookup, lookup_totals
 from brandwise.operators.training import CUSTOMER, by_side
+from brandwise.session import concurrently
 from brandwise.sources.scratch import ScratchTable, materialize
 
 
@@ -46,11 +47,19 @@ def random_walk_partners(
     In a step, each brand spreads its mass evenly over its customers, and they spread it evenly over their brands.
     """
     links = positive_links(matrix)
-    brands = materialize(links.groupBy("brand_id").agg(F.count("*").alias("buyers")), "buyers")
+    brands, heavy = concurrently(
+        matrix.sparkSession,
+        partial(materialize, links.groupBy("brand_id").agg(F.count("*").alias("buyers")), "buyers"),
+        partial(heavy_buyers, links),
+    )
     blocks = brand_blocks(of_brands(brands, selected))
     if not blocks:
         return matrix.sparkSession.createDataFrame([], "seed_brand_id bigint, pos int, brand_id bigint, mass double")
-    walk = _Walk(links, brands, len(blocks[0]), restart)
+    if heavy is None:
+        walk = _Walk(links, brands, len(blocks[0]), restart)
+    else:
+        brands = _fold_private_brands(links, brands, heavy, selected, top)
+        walk = _WalkThroughHeavyBuyers(links, brands, heavy, len(blocks[0]), restart)
     masses = reduce(DataFrame.union, [walk.masses(seeds, steps) for seeds in blocks])
     reached = masses.where(F.col("brand_id") != F.col("seed_brand_id"))
     best = top_per_group(reached, ["seed_brand_id"], [-rounded_for_order(F.col("mass"), 12), "brand_id"], top)
@@ -82,28 +91,36 @@ def _follow(rows: DataFrame, leaders: DataFrame, column: str) -> DataFrame:
     return joined.withColumn(column, F.coalesce("leader", column)).select(*rows.columns)
 
 
+def _fold_private_brands(
+    links: DataFrame, brands: DataFrame, heavy: DataFrame, selected: DataFrame, top: int
+) -> DataFrame:
+    """(brand_id, buyers, stands_for): the brands that a walk has to visit, and for how many each holds the mass.
+
+    Unselected brands whose only customer is the same heavy buyer all have equal mass, and ties go to the lower id.
+    So just the lowest ``top`` of them can ever be listed, and those carry the mass of the rest as well.
+    """
+    unshared = brands.where(F.col("buyers") == 1).join(selected, "brand_id", "left_anti")
+    private = materialize(of_brands(lookup(links, heavy, "cust_id", "left_semi"), unshared).drop("txn"), "private")
+    shares = private.groupBy("cust_id").agg(F.greatest(F.count("*") / top, F.lit(1.0)).alias("stands_for"))
+    stand_ins = top_per_group(private, ["cust_id"], ["brand_id"], top).join(shares, "cust_id")
+    others = brands.join(private, "brand_id", "left_anti").withColumn("stands_for", F.lit(1.0))
+    return materialize(others.union(stand_ins.select("brand_id", F.lit(1), "stands_for")), "buyers")
+
+
 class _Walk:
     """Moves the mass of many seeds at once, as one vector per brand.
 
-    The way through ordinary customers is summed into brand-to-brand weights in a single pass, so the steps never
-    touch those customers again. Heavy buyers stay nodes of their own, as they would link all brands to all.
+    The way through the customers is summed into brand-to-brand weights in a single pass, so the steps never touch
+    the customers again.
     """
 
     def __init__(self, links: DataFrame, brands: DataFrame, width: int, restart: float) -> None:
-        self._brands, self._restart, self._via_heavy = brands, restart, None
-        share = (1 - restart) / F.col("buyers")
-        heavy = heavy_buyers(links)
-        if heavy is not None:
-            heavy_links = materialize(lookup(lookup(links, heavy, "cust_id"), brands, "brand_id"), "heavy")
-            self._via_heavy = (
-                LinkTiles(heavy_links.select("cust_id", "brand_id", share), width),
-                LinkTiles(heavy_links.select("brand_id", "cust_id", 1 / F.col("group_rows")), width),
-            )
-            links = lookup(links, heavy, "cust_id", "left_anti")
+        self._brands, self._restart = brands, restart
+        self._share_per_buyer = (1 - restart) / F.col("buyers")
         flows = partial_pair_sums(baskets(links, None).withColumn("weight", 1 / F.size("brands")))
         # A link of weight zero to itself gives every brand a row after each step.
         flows = pair_sums(flows.union(brands.select("brand_id", "brand_id", F.lit(0.0))))
-        flows = lookup(flows, brands, "brand_id").withColumn("weight", F.col("weight") * share)
+        flows = lookup(flows, brands, "brand_id").withColumn("weight", F.col("weight") * self._share_per_buyer)
         self._direct = LinkTiles(materialize(flows.select("other_brand_id", "brand_id", "weight"), "flows"), width)
 
     def masses(self, seeds: tuple[int, ...], steps: int) -> DataFrame:
@@ -119,16 +136,34 @@ class _Walk:
         no_mass = F.array_repeat(F.lit(0.0), self._direct.width).alias("features")
         vectors = top_up(self._brands.where(own_column >= 0).select("brand_id", no_mass), 1.0)
         for _ in range(steps):
-            vectors = top_up(self._spread(vectors).toDF("brand_id", "features"), self._restart)
+            vectors = top_up(self._spread(vectors), self._restart)
         cells = vectors.select("brand_id", F.posexplode("features").alias("column", "mass")).where(F.col("mass") > 0)
         return cells.select(seed_ids[F.col("column")].alias("seed_brand_id"), "brand_id", "mass")
 
     def _spread(self, vectors: DataFrame) -> DataFrame:
-        if self._via_heavy is None:
-            return self._direct.multiply(vectors)
+        return self._direct.multiply(vectors).toDF("brand_id", "features")
+
+
+class _WalkThroughHeavyBuyers(_Walk):
+    """Heavy buyers stay nodes of their own, as summing the way through them would link all brands to all."""
+
+    def __init__(self, links: DataFrame, brands: DataFrame, heavy: DataFrame, width: int, restart: float) -> None:
+        super().__init__(lookup(links, heavy, "cust_id", "left_anti"), brands, width, restart)
+        heavy_links = materialize(lookup(lookup(links, heavy, "cust_id"), brands, "brand_id"), "heavy")
+        share_per_brand = F.col("stands_for") / F.col("group_rows")
+        self._gather, self._scatter = concurrently(
+            links.sparkSession,
+            partial(LinkTiles, heavy_links.select("cust_id", "brand_id", self._share_per_buyer), width),
+            partial(LinkTiles, heavy_links.select("brand_id", "cust_id", share_per_brand), width),
+        )
+
+    def masses(self, seeds: tuple[int, ...], steps: int) -> DataFrame:
+        held = lookup(super().masses(seeds, steps), self._brands, "brand_id")
+        return held.select("seed_brand_id", "brand_id", (F.col("mass") / F.col("stands_for")).alias("mass"))
+
+    def _spread(self, vectors: DataFrame) -> DataFrame:
         vectors = materialize(vectors, "mass")
-        gather, scatter = self._via_heavy
-        indirect = scatter.multiply(gather.multiply(vectors)).toDF("other_brand_id", "indirect")
-        both = self._direct.multiply(vectors).join(indirect, "other_brand_id", "left")
+        indirect = self._scatter.multiply(self._gather.multiply(vectors)).toDF("brand_id", "indirect")
+        both = super()._spread(vectors).join(indirect, "brand_id", "left")
         summed = F.zip_with("features", "indirect", lambda direct, more: direct + more)
-        return both.select("other_brand_id", F.coalesce(summed, "features"))
+        return both.select("brand_id", F.coalesce(summed, "features").alias("features"))

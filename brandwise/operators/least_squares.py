@@ -26,8 +26,6 @@ from brandwise.operators.scoring import score_pairs
 from brandwise.operators.skew import lookup
 from brandwise.sources.scratch import materialize
 
-_SLAB_BYTES = 32 << 20
-
 
 class SideSolver:
     """Gives each ``solved`` key of positive ratings its best vector, given vectors for the ``fixed`` keys."""
@@ -37,7 +35,10 @@ class SideSolver:
         self._tiles = LinkTiles(ratings.select(solved, fixed, "rating"), params.rank)
 
     def solve(self, fixed_vectors: DataFrame) -> DataFrame:
-        """(key, n_ratings, features). Every one of ``fixed_vectors`` takes part, rated or not."""
+        """(key, n_ratings, features). Every one of ``fixed_vectors`` takes part, rated or not.
+
+        A rating whose fixed key has no vector says nothing, so it neither counts nor adds to the penalty.
+        """
         rank, alpha, reg_lambda = self._params.rank, self._params.alpha, self._params.reg_lambda
         gram = gram_matrix(fixed_vectors, rank)
 
@@ -45,23 +46,27 @@ class SideSolver:
             extra = alpha * ratings
             left = (vectors * extra[:, :, None]).transpose(0, 2, 1) @ vectors
             right = np.einsum("mn,mnk->mk", 1 + extra, vectors)
-            return np.column_stack([np.full(len(ratings), ratings.shape[1]), right, left.reshape(len(ratings), -1)])
+            return np.column_stack([np.count_nonzero(ratings, axis=1), right, left.reshape(len(ratings), -1)])
 
         def minimisers(sums: np.ndarray) -> list[pa.Array]:
             counts, right, left = sums[:, 0], sums[:, 1 : rank + 1], sums[:, rank + 1 :].reshape(-1, rank, rank)
-            penalty = reg_lambda * counts[:, None, None] * np.eye(rank)
+            penalty = reg_lambda * np.maximum(counts, 1)[:, None, None] * np.eye(rank)
             solutions = np.linalg.solve(gram + left + penalty, right[:, :, None])[:, :, 0]
             return [pa.array(counts.astype(np.int64)), from_matrix(solutions)]
 
         sources = fixed_vectors.select(self._fixed, "features")
         return self._tiles.combine(sources, normal_equations, minimisers, "n_ratings bigint, features array<double>")
 
+    def drop(self) -> None:
+        """Free the solver's scratch space, once all its results have been stored."""
+        self._tiles.drop()
+
 
 def gram_matrix(vectors: DataFrame, rank: int) -> np.ndarray:
     """The sum of each vector's outer product with itself. Only its rank * rank cells are fetched."""
 
     def partial_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for slab in slabs(batches, _SLAB_BYTES):
+        for slab in slabs(batches):
             matrix = to_matrix(slab["features"])
             yield pa.record_batch({"cell": np.arange(rank * rank), "value": (matrix.T @ matrix).ravel()})
 

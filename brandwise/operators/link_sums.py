@@ -1,25 +1,28 @@
 """For each target, a sum over the vectors of the sources it is linked to: a sparse-by-dense matrix product.
 
-Joining a vector to every link would shuffle a copy per link. Here the links are packed into tiles of bounded
-size, and a vector travels once to each tile that needs it. A hot target is salted over several tiles, and its
-partial sums are added up afterwards.
+Joining a vector to every link would shuffle a copy per link. Here each target's links are packed into one row,
+once. Vectors that prove small are then broadcast, and a product needs no shuffle at all. Otherwise the rows are
+grouped into tiles of bounded size, and a vector travels once to each tile that needs it. A hot target is salted
+over several rows, and its partial sums are added up afterwards.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from brandwise.functions.arrow import find, from_matrix, starts_of, to_matrix, to_ragged
+from brandwise.functions.arrow import find, from_matrix, slabs, starts_of, to_matrix, to_ragged
 from brandwise.functions.numbers import bucket_of, total
-from brandwise.operators.skew import hot_groups, lookup, shard_hot_groups
+from brandwise.operators.skew import fetch_if_small, hot_groups, lookup, shard_hot_groups, use_all_cores
 from brandwise.session import GROUP_ROWS
 from brandwise.sources.scratch import ScratchTable
 
@@ -35,7 +38,7 @@ _LINKS_WORTH_A_TASK = 10_000
 
 
 class LinkTiles:
-    """Links, tiled once for any number of products with vectors of length ``width``.
+    """Links, packed once for any number of products with vectors of length ``width``.
 
     The three columns of ``links`` are the target, the source and the weight. Results keep the target's name.
     """
@@ -45,25 +48,30 @@ class LinkTiles:
         links = links.toDF("target", "source", "weight")
         per_tile = max(1, min(GROUP_ROWS.of(spark), _VALUES_PER_TILE // width))
         hot = hot_groups(links, ["target"], per_tile)
-        pieces = (
+        packed = (
             shard_hot_groups(links, hot, "target", "source", per_tile)
-            .groupBy("target", "shards", "shard")
+            .groupBy("target", "shard", (F.col("shards") > 1).alias("salted"))
             .agg(F.collect_list(F.struct("source", "weight")).alias("links"))
-            .select("target", "shards", "shard", "links.source", "links.weight")
+            .select("target", "shard", "salted", "links.source", "links.weight")
         )
-        stored = ScratchTable(pieces, "links", links=total(F.size("source")))
+        stored = ScratchTable(use_all_cores(packed), "links", links=total(F.size("source")))
         n_links = stored.measured["links"]
         busy_cores = min(spark.sparkContext.defaultParallelism, n_links // _LINKS_WORTH_A_TASK)
         tiles = max(1, busy_cores, math.ceil(n_links / per_tile))
-        self._pieces = stored.rows.withColumn("tile", bucket_of(tiles, "target", "shard"))
         self.width = width
+        self._packed = stored.rows.withColumn("tile", bucket_of(tiles, "target", "shard"))
         self._has_hot_targets = hot is not None
         self._target_type = links.schema["target"].dataType.simpleString()
+        self._vectors_are_large = False
+        self._scratch = [stored]
 
     def combine(self, vectors: DataFrame, accumulate: Accumulate, finish: Finish, columns: str) -> DataFrame:
-        """Each target with the given ``columns``, from (source, vector) rows. A source without one counts as zero."""
-        vectors = vectors.toDF("source", "features")
-        result = self._sum_tiles(self._pieces.where(F.col("shards") == 1), vectors, accumulate, finish, columns)
+        """Each target with the given ``columns``, from (source, vector) rows.
+
+        A link to a source that has no vector reaches ``accumulate`` with a weight and a vector of zero.
+        """
+        sources = self._share(vectors.toDF("source", "features"))
+        result = self._sum_rows(sources, accumulate, finish, columns, salted=False)
         if self._has_hot_targets:
             schema = to_arrow_schema(result.schema)
 
@@ -71,8 +79,7 @@ class LinkTiles:
                 sums = to_matrix(parts["sums"]).sum(axis=0, keepdims=True)
                 return pa.table([parts["target"].slice(0, 1), *finish(sums)], schema=schema)
 
-            salted = self._pieces.where(F.col("shards") > 1)
-            partial_sums = self._sum_tiles(salted, vectors, accumulate, as_vectors, "sums array<double>")
+            partial_sums = self._sum_rows(sources, accumulate, as_vectors, "sums array<double>", salted=True)
             result = result.unionByName(partial_sums.groupBy("target").applyInArrow(add_up, result.schema))
         return result.withColumnRenamed("target", self._target_name)
 
@@ -80,51 +87,84 @@ class LinkTiles:
         """Each target with its ``features``: the weighted sum of the source vectors."""
         return self.combine(vectors, weighted_sums, as_vectors, "features array<double>")
 
-    def _sum_tiles(
-        self, pieces: DataFrame, vectors: DataFrame, accumulate: Accumulate, finish: Finish, columns: str
+    def drop(self) -> None:
+        """Free the scratch space, once all products have been stored."""
+        for table in self._scratch:
+            table.drop()
+
+    def _store(self, rows: DataFrame, label: str) -> DataFrame:
+        self._scratch.append(ScratchTable(rows, label))
+        return self._scratch[-1].rows
+
+    def _share(self, vectors: DataFrame) -> Broadcast | DataFrame:
+        """The vectors as a broadcast if they prove small. Once they were too large, later ones are not measured."""
+        fetched = None if self._vectors_are_large else fetch_if_small(vectors, row_bytes=8 * self.width)
+        if fetched is not None:
+            return vectors.sparkSession.sparkContext.broadcast(fetched.sort_by("source"))
+        self._vectors_are_large = True
+        return self._store(vectors, "vectors") if self._has_hot_targets else vectors
+
+    @cached_property
+    def _routes(self) -> DataFrame:
+        """Which tiles need which source's vector."""
+        needs = self._packed.select(F.col("tile").alias("to_tile"), "salted", F.explode("source").alias("source"))
+        return self._store(needs.distinct(), "routes")
+
+    def _sum_rows(
+        self, sources: Broadcast | DataFrame, accumulate: Accumulate, finish: Finish, columns: str, salted: bool
     ) -> DataFrame:
-        routes = pieces.select(F.col("tile").alias("to_tile"), F.explode("source").alias("source")).distinct()
-        routed = lookup(routes, vectors, "source")
         result = StructType.fromDDL(f"target {self._target_type}, {columns}")
         schema, width = to_arrow_schema(result), self.width
 
-        def sum_tile(tile: pa.Table, sources: pa.Table) -> pa.Table:
-            found = _tile_sums(tile, sources.sort_by("source"), width, accumulate)
-            return pa.Table.from_batches(
-                [pa.record_batch([targets, *finish(sums)], schema=schema) for targets, sums in found], schema
-            )
+        def sum_tiles(tiles: Iterable[pa.Table], vectors: pa.Table) -> Iterator[pa.RecordBatch]:
+            for tile in tiles:
+                for targets, sums in _tile_sums(tile, vectors, width, accumulate):
+                    yield pa.record_batch([targets, *finish(sums)], schema=schema)
+
+        def sum_routed(tile: pa.Table, vectors: pa.Table) -> pa.Table:
+            return pa.Table.from_batches(sum_tiles([tile], vectors.sort_by("source")), schema)
 
-        packed = pieces.select("tile", "target", "source", "weight")
-        return packed.groupBy("tile").cogroup(routed.groupBy("to_tile")).applyInArrow(sum_tile, result)
+        rows = self._packed.where(F.col("salted") == salted).select("tile", "target", "source", "weight")
+        if isinstance(sources, Broadcast):
+            return rows.mapInArrow(lambda batches: sum_tiles(slabs(batches), sources.value), result)
+        routed = lookup(self._routes.where(F.col("salted") == salted), sources, "source")
+        return rows.groupBy("tile").cogroup(routed.groupBy("to_tile")).applyInArrow(sum_routed, result)
 
 
 def weighted_sums(weights: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """The :data:`Accumulate` of a plain matrix product."""
     return np.einsum("mn,mnw->mw", weights, vectors)
 
 
 def as_vectors(sums: np.ndarray) -> list[pa.Array]:
+    """The :data:`Finish` that returns the sums as they are."""
     return [from_matrix(sums)]
 
 
 def _tile_sums(
     tile: pa.Table, sources: pa.Table, width: int, accumulate: Accumulate
 ) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    """Targets with equally many links are stacked, so that numpy handles thousands of them per call."""
+    """Targets with equally many links are stacked, so that numpy handles up to thousands of them per call."""
     targets = tile["target"].combine_chunks()
     lengths, linked = to_ragged(tile["source"])
-    weights, starts = to_ragged(tile["weight"])[1], starts_of(lengths)
-    vectors = np.zeros((sources.num_rows + 1, width))
-    vector_of_link = np.full(len(linked), sources.num_rows)
+    starts, missing = starts_of(lengths), sources.num_rows
+    vectors = np.zeros((missing + 1, width))
+    vector_of_link = np.full(len(linked), missing)
     if sources.num_rows:
-        vectors[:-1] = to_matrix(sources["features"])
+        vectors[:missing] = to_matrix(sources["features"])
         index, known = find(np.asarray(sources["source"]), linked)
         vector_of_link[known] = index[known]
+    weights = np.where(vector_of_link == missing, 0.0, to_ragged(tile["weight"])[1])
+
+    def sums_of(rows: np.ndarray) -> Iterator[np.ndarray]:
+        for alike in np.split(rows, np.flatnonzero(np.diff(lengths[rows])) + 1):
+            n_links = lengths[alike[0]]
+            step = max(1, _VALUES_AT_ONCE // (n_links * width))
+            for start in range(0, len(alike), step):
+                links = starts[alike[start : start + step], None] + np.arange(n_links)
+                yield accumulate(weights[links], vectors[vector_of_link[links]])
 
     by_length = np.argsort(lengths, kind="stable")
-    for alike in np.split(by_length, np.flatnonzero(np.diff(lengths[by_length])) + 1):
-        n_links = lengths[alike[0]]
-        step = int(np.clip(_VALUES_AT_ONCE // (n_links * width), 1, _TARGETS_AT_ONCE))
-        for start in range(0, len(alike), step):
-            rows = alike[start : start + step]
-            links = starts[rows, None] + np.arange(n_links)
-            yield targets.take(rows), accumulate(weights[links], vectors[vector_of_link[links]])
+    for start in range(0, len(by_length), _TARGETS_AT_ONCE):
+        rows = by_length[start : start + _TARGETS_AT_ONCE]
+        yield targets.take(rows), np.vstack(list(sums_of(rows)))

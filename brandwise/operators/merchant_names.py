@@ -29,24 +29,26 @@ def spelling_variants(rows: DataFrame) -> DataFrame:
 
 
 def names_to_match(rows: DataFrame, allow_list_lines: DataFrame, separator: str = SEPARATOR) -> DataFrame:
-    """(source, name, n_rows, rereadings) for each name in the feeds and each entry of the allow-list.
+    """(source, name, n_rows, is_field, rereadings) for each name in the feeds and each entry of the allow-list.
 
     A list line may lack the separator, use another, or name a brand that itself holds the separator, which the
-    second field then cuts short. ``rereadings`` holds what such a line may have been meant to say.
+    second field then cuts short. ``rereadings`` holds what such a line may have been meant to say. A line without
+    a second field selects no brand as it stands: it is named by its whole text, with ``is_field`` false.
     """
     line = F.col("line")
-    after_group = F.get(split_fields(line, separator, 2), 1)
+    rereading = F.coalesce(F.get(split_fields(line, separator, 2), 1), F.get(F.split(line, "[;,\t]", 2), 1), line)
     name = F.coalesce(F.get(split_fields(line, separator), 1), line)
     listed = (
         allow_list_lines.where(F.trim(line) != "")
         .groupBy(F.lit("allow_list").alias("source"), name.alias("name"))
         .agg(
             F.count("*").alias("n_rows"),
-            F.collect_set(F.coalesce(after_group, F.get(F.split(line, "[;,\t]", 2), 1))).alias("rereadings"),
+            F.bool_or(line.contains(separator)).alias("is_field"),
+            F.collect_set(rereading).alias("rereadings"),
         )
     )
     in_feeds = _name_counts(rows).select(F.lit("feed").alias("source"), F.col("brand").alias("name"), "n_rows")
-    return listed.unionByName(in_feeds, allowMissingColumns=True)
+    return listed.unionByName(in_feeds.withColumn("is_field", F.lit(True)), allowMissingColumns=True)
 
 
 def match_names(names: DataFrame, brand_map: DataFrame) -> DataFrame:
@@ -69,10 +71,10 @@ def match_names(names: DataFrame, brand_map: DataFrame) -> DataFrame:
         .agg(F.min("brand_id").alias("lowest_id"), F.max("brand_id").alias("highest_id"))
     )
     known = materialize(known, "known").where(F.col("known_form") != "")
-    by_name = brand_map.select(F.col("brand").alias("name"), "brand_id")
-    readings = materialize(_readings(names.join(by_name, "name", "left_anti")), "readings")
+    by_name = brand_map.select(F.col("brand").alias("name"), F.lit(True).alias("is_field"), "brand_id")
+    readings = materialize(_readings(names.join(by_name, ["name", "is_field"], "left_anti")), "readings")
 
-    exact = names.join(by_name, "name").select("source", "name", _method("exact"), "brand_id", "brand_id")
+    exact = names.join(by_name, ["name", "is_field"]).select("source", "name", _method("exact"), "brand_id", "brand_id")
     columns = ("source", "name", "method", "lowest_id", "highest_id")
     same_form = lookup(readings, known.withColumnRenamed("known_form", "form"), "form").select(*columns)
     found = same_form.union(exact).union(_typos(readings, known).select(*columns))
@@ -103,10 +105,10 @@ def _method(name: str) -> Column:
 
 def _readings(names: DataFrame) -> DataFrame:
     """(source, name, method, form): the bare form of each text that a name may stand for."""
-    as_written = names.select("source", "name", _method("spelling"), F.col("name").alias("text"))
+    as_written = names.where("is_field").select("source", "name", _method("spelling"), F.col("name").alias("text"))
     reread = names.select("source", "name", _method("line_layout"), F.explode("rereadings").alias("text"))
     unnumbered = names.select("source", "name", _method("outlet_number"), F.regexp_replace("name", _OUTLET_NUMBER, ""))
-    texts = as_written.union(reread.union(unnumbered).where(F.col("text") != F.col("name")))
+    texts = as_written.union(reread).union(unnumbered.where(F.col("name").rlike(_OUTLET_NUMBER)))
     return texts.select("source", "name", "method", bare_form("text").alias("form"))
 
 
@@ -115,7 +117,8 @@ def _typos(readings: DataFrame, known: DataFrame) -> DataFrame:
 
     Joining on those deletions finds every such pair, and only forms that are nearly equal ever share a key.
     """
-    spelt = readings.where((F.col("method") == METHODS.index("spelling")) & (F.length("form") >= _SHORTEST_WITH_TYPO))
+    whole_names = readings.where(F.col("method") != METHODS.index("outlet_number"))
+    spelt = whole_names.where(F.length("form") >= _SHORTEST_WITH_TYPO)
     candidates = lookup(
         spelt.select("form").distinct().withColumn("key", F.explode(_deletion_keys(F.col("form")))),
         known.withColumn("key", F.explode(_deletion_keys(F.col("known_form")))),

@@ -12,12 +12,15 @@ from brandwise.functions.numbers import bucket_of, ceil_div
 from brandwise.session import BROADCAST_BYTES, BROADCAST_ROWS, prefer_skew_splitting
 
 
-def fetch_if_small(rows: DataFrame) -> pa.Table | None:
-    """All the rows if they are within the broadcast limits, else None. Never fetches more than the limit."""
-    spark = rows.sparkSession
-    most = BROADCAST_ROWS.of(spark)
-    fetched = rows.limit(most + 1).toArrow()
-    return fetched if fetched.num_rows <= most and fetched.nbytes <= BROADCAST_BYTES.of(spark) else None
+def fetch_if_small(rows: DataFrame, row_bytes: int = 1) -> pa.Table | None:
+    """All the rows if they are within the broadcast limits, else None.
+
+    At most one row beyond the limit is ever fetched. For wide rows, ``row_bytes`` lowers that limit in advance.
+    """
+    most_bytes = BROADCAST_BYTES.of(rows.sparkSession)
+    most_rows = min(BROADCAST_ROWS.of(rows.sparkSession), most_bytes // row_bytes)
+    fetched = rows.limit(most_rows + 1).toArrow()
+    return fetched if fetched.num_rows <= most_rows and fetched.nbytes <= most_bytes else None
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from brandwise.config import ModelParams
 from brandwise.functions.numbers import log_rating, total
+from brandwise.functions.vectors import zero_vector
 from brandwise.model import FactorModel
 from brandwise.operators.filters import is_train
 from brandwise.operators.least_squares import SideSolver
@@ -95,7 +96,7 @@ class TrainingSet:
 
     def fit(self, params: ModelParams) -> FactorModel:
         """Vectors for everyone rated. Those with only zero ratings get the all-zero vector, which suits them best."""
-        zeros = F.array_repeat(F.lit(0).cast("float"), params.rank).alias("features")
+        zeros = zero_vector(params.rank).alias("features")
         idle = self._members.where(F.col("n_positive") == 0)
         vectors = {side: idle.where(F.col("side") == side).select("id", zeros) for side in ID_COLUMNS}
         if self._n_ratings:
@@ -149,6 +150,12 @@ class TrainingSet:
         }
 
 
+def starting_vectors(ratings: DataFrame, brands: DataFrame, rank: int) -> DataFrame:
+    """(brand_id, features) for exactly the rated brands: their vector in ``brands``, or else all zeros."""
+    rated = ratings.select("brand_id").distinct().join(brands, "brand_id", "left")
+    return rated.withColumn("features", F.coalesce("features", zero_vector(rank)))
+
+
 def side_solvers(ratings: DataFrame, params: ModelParams) -> list[SideSolver]:
     """The solvers for the customer vectors and for the brand vectors of the same positive ratings."""
     return concurrently(

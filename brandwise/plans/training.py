@@ -11,12 +11,13 @@ from brandwise.config import AllowListFile, ModelParams
 from brandwise.model import FactorModel
 from brandwise.operators.filters import select_brands
 from brandwise.operators.scoring import rank_brands
-from brandwise.operators.training import TrainingSet, side_solvers, training_ratings, unrated_rows
+from brandwise.operators.training import TrainingSet, side_solvers, starting_vectors, training_ratings, unrated_rows
 from brandwise.plans.preparation import MatrixPaths
 from brandwise.session import concurrently
 from brandwise.sources.allow_list import read_allow_list
 from brandwise.sources.model_store import load_model, save_model
 from brandwise.sources.outputs import Output, Version, Workspace
+from brandwise.sources.scratch import materialize
 from brandwise.sources.tables import read_table
 
 MODEL, RANKED_LISTS = "model", "ranked_lists"
@@ -79,7 +80,7 @@ def refresh(matrix: DataFrame, brands: DataFrame, workspace: Workspace, params:
     if finished < params.iterations:
         ratings = training_ratings(matrix.where(F.col("txn") > 0))
         for_customers, for_brands = side_solvers(ratings, params)
-        brands = state.read("brands") if state else brands.join(ratings.select("brand_id").distinct(), "brand_id")
+        brands = state.read("brands") if state else materialize(starting_vectors(ratings, brands, params.rank), "start")
         for sweep in range(finished + 1, params.iterations + 1):
             with progress.publish(sweep=sweep, rank=params.rank, params=asdict(params)) as state:
                 customers = state.write("customers", for_customers.solve(brands).drop("n_ratings"))

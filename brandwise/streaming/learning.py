@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,8 +12,10 @@ from brandwise.functions.numbers import log_rating
 from brandwise.model import FactorModel
 from brandwise.operators.encoding import attach_ids
 from brandwise.operators.least_squares import SideSolver
+from brandwise.operators.skew import lookup_totals
 from brandwise.session import concurrently
 from brandwise.sources.outputs import Draft, Version
+from brandwise.sources.scratch import ScratchTable
 from brandwise.streaming.keyed_table import KeyedTable
 from brandwise.streaming.runner import StreamJob
 
@@ -36,24 +40,24 @@ def online_updates(
     """
 
     def moved(old: DataFrame, best: DataFrame, key: str) -> DataFrame:
-        paired = best.withColumnRenamed("features", "best").join(old, key, "left")
+        paired = best.where(F.col("n_ratings") > 0).withColumnRenamed("features", "best").join(old, key, "left")
         step = F.zip_with("features", "best", lambda was, aim: was + learning_rate * (aim - was))
         return paired.select(key, "n_ratings", F.coalesce(step, "best").cast("array<float>").alias("features"))
 
     def apply(batch: DataFrame, draft: Draft) -> None:
         changed = LIVE_MATRIX.upsert(draft, _new_totals(batch, party_map, brand_map, draft.previous))
-        before = live_model(saved, draft.previous)
-
-        def solver(solved: str, fixed: str) -> SideSolver:
-            pairs = LIVE_MATRIX.read(draft, only=changed.select(solved)).where(F.col("txn") > 0)
-            return SideSolver(pairs.withColumn("rating", log_rating(F.col("txn"))), solved, fixed, params)
-
+        ratings = ScratchTable(_ratings_around(changed, LIVE_MATRIX.read(draft)), "ratings")
         for_customers, for_brands = concurrently(
-            draft.spark, lambda: solver("cust_id", "brand_id"), lambda: solver("brand_id", "cust_id")
+            draft.spark,
+            partial(SideSolver, ratings.rows.where("cust_id_changed"), "cust_id", "brand_id", params),
+            partial(SideSolver, ratings.rows.where("brand_id_changed"), "brand_id", "cust_id", params),
         )
+        before = live_model(saved, draft.previous)
         LEARNT_CUSTOMERS.upsert(draft, moved(before.customers, for_customers.solve(before.brands), "cust_id"))
         # Customers who have not shown up yet say nothing about a brand, so they must not count as non-buyers.
         LEARNT_BRANDS.upsert(draft, moved(before.brands, for_brands.solve(LEARNT_CUSTOMERS.read(draft)), "brand_id"))
+        for used in (ratings, for_customers, for_brands):
+            used.drop()
 
     return StreamJob(rows.select("party_id", "brand", "txn"), apply)
 
@@ -70,6 +74,15 @@ def live_model(saved: FactorModel, learnt: Version | None) -> FactorModel:
     return FactorModel(overlay(saved.customers, LEARNT_CUSTOMERS), overlay(saved.brands, LEARNT_BRANDS), saved.rank)
 
 
+def _ratings_around(changed: DataFrame, totals: DataFrame) -> DataFrame:
+    """The ratings that share their customer or their brand with a changed pair, flagged by which it is."""
+    ratings = totals.where(F.col("txn") > 0).select(*LIVE_MATRIX.keys, log_rating(F.col("txn")).alias("rating"))
+    for key in LIVE_MATRIX.keys:
+        flags = changed.select(key).distinct().withColumn(f"{key}_changed", F.lit(True))
+        ratings = lookup_totals(ratings, flags, key, "left")
+    return ratings.where(F.col("cust_id_changed") | F.col("brand_id_changed"))
+
+
 def _new_totals(batch: DataFrame, party_map: DataFrame, brand_map: DataFrame, previous: Version | None) -> DataFrame:
     sums = attach_ids(batch.groupBy("party_id", "brand").agg(F.sum("txn").alias("txn")), party_map, brand_map)
     sums = sums.select(*LIVE_MATRIX.keys, "txn")

@@ -69,6 +69,15 @@ def test_the_random_walk_through_heavy_buyers_equals_a_dense_one(spark, odd_tabl
     assert_rows(graph.random_walk_partners(inputs.matrix, inputs.selected, steps=2), expected)
 
 
+def test_the_random_walk_counts_every_brand_that_only_a_pooled_card_buys(spark):
+    pooled = [(1, brand_id) for brand_id in range(60)] + [(2, brand_id) for brand_id in (*range(20), 70, 71)]
+    links, seeds = [*pooled, (3, 0), (3, 80), (4, 80)], [0, 55, 80]
+    matrix, selected = frame(spark, matrix_rows(links), "interactions"), frame(spark, zip(seeds), "brand_id bigint")
+    with overridden(spark, {BASKET_BRANDS.key: 10}):
+        found = graph.random_walk_partners(matrix, selected, steps=3, top=30)
+    assert_rows(found, brute_force.random_walk(links, seeds, steps=3, top=30))
+
+
 def test_pooled_cards_count_in_full_without_being_multiplied_out(spark, tmp_path, monkeypatch):
     def counted(baskets):
         sums = partial_pair_sums(baskets)
