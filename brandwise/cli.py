@@ -7,56 +7,114 @@ import logging
 from collections.abc import Sequence
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from brandwise.config import Settings
 from brandwise.plans.end_to_end import run_recommender
 from brandwise.plans.evaluation import evaluate
+from brandwise.plans.exchange import export_workspace
 from brandwise.plans.preparation import MatrixPaths, describe_stages, prepare
 from brandwise.plans.training import MODEL, train_and_rank
-from brandwise.queries.index import named_queries
+from brandwise.queries.index import named_queries, purpose_of
+from brandwise.sources.feed_files import read_lines
 from brandwise.sources.outputs import Workspace
+from brandwise.streaming.feeds import file_ledger, ingest_lines
 
-_STAGES = {
-    "prepare": "encode the raw feeds and filter the matrix",
-    "train": "fit and save the model, and write every customer's ranked list",
-    "evaluate": "write and show the scorecard of the saved model",
-    "run": "prepare, train and evaluate in one go",
-}
 _MOST_LINES_SHOWN = 100
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command; by default the one on the command line."""
     options = _parser().parse_args(arguments)
-    if options.command == "list":
-        for name, query in named_queries().items():
-            print(f"{name:36}{query.__doc__}")
-        return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"brandwise {options.command}").getOrCreate()
-    if options.command == "query":
-        _run_query(spark, options)
-    else:
-        _run_stage(spark, options)
+    options.run(options)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="brandwise", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    for name, purpose in _STAGES.items():
-        stage = commands.add_parser(name, help=purpose)
-        stage.add_argument("settings", type=_read_settings, help="TOML file with paths and parameters")
-        if name in ("prepare", "run"):
-            stage.add_argument("--resume", action="store_true", help="keep the stages that the last run finished")
-    commands.add_parser("list", help="name and describe the ready-made queries")
-    query = commands.add_parser("query", help="run a ready-made query over a folder of stored tables")
-    query.add_argument("name", choices=named_queries(), metavar="name")
-    query.add_argument("tables", help="folder that holds <table>.parquet")
-    query.add_argument("--output", help="new folder for the result as Parquet; without it, the first rows are shown")
+    subparsers = parser.add_subparsers(dest="command", required=True)
+    commands = {}
+    for run in (_run, _prepare, _train, _evaluate, _export, _ingest, _status, _list, _query):
+        commands[run] = subparsers.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
+        commands[run].set_defaults(run=run)
+        if run not in (_list, _query):
+            commands[run].add_argument("settings", type=_read_settings, help="TOML file with paths and parameters")
+    for run in (_run, _prepare):
+        commands[run].add_argument("--resume", action="store_true", help="keep the stages that the last run finished")
+    commands[_ingest].add_argument("--every", help='keep running, with a batch at an interval such as "5 minutes"')
+    commands[_query].add_argument("name", choices=named_queries(), metavar="name")
+    commands[_query].add_argument("tables", help="folder that holds <table>.parquet")
+    commands[_query].add_argument("--output", help="new folder for the result; without it, the first rows are shown")
     return parser
 
 
+def _run(options: argparse.Namespace) -> None:
+    """Prepare, train and evaluate in one go."""
+    _show_scorecard(run_recommender(_session(options), options.settings, options.resume))
+
+
+def _prepare(options: argparse.Namespace) -> None:
+    """Encode the raw feeds and filter the matrix."""
+    settings, workspace = _open_workspace(options)
+    stages = prepare(settings.feeds, settings.allow_list, workspace, settings.preparation, options.resume)
+    describe_stages(stages).show()
+
+
+def _train(options: argparse.Namespace) -> None:
+    """Fit and save the model, and write every customer's ranked list."""
+    settings, workspace = _open_workspace(options)
+    train_and_rank(MatrixPaths.prepared_in(workspace), settings.allow_list, workspace, settings.model)
+
+
+def _evaluate(options: argparse.Namespace) -> None:
+    """Write and show the scorecard of the saved model."""
+    settings, workspace = _open_workspace(options)
+    model_path, paths = workspace.output(MODEL).root.path, MatrixPaths.prepared_in(workspace)
+    _show_scorecard(evaluate(model_path, paths, settings.allow_list, workspace, settings.evaluation))
+
+
+def _export(options: argparse.Namespace) -> None:
+    """Write the matrix, the id maps, the ranked lists and the ranks per customer as delimited text."""
+    _, workspace = _open_workspace(options)
+    print(export_workspace(workspace).path(""))
+
+
+def _ingest(options: argparse.Namespace) -> None:
+    """Load the feed files that have landed since the last call into a typed table, each line exactly once."""
+    settings, workspace = _open_workspace(options)
+    job = ingest_lines(read_lines(workspace.spark.readStream, settings.feeds), settings.feeds.separator)
+    if options.every:
+        job.start(workspace.output("ingested"), options.every).awaitTermination()
+    else:
+        file_ledger(job.catch_up(workspace.output("ingested"))).show(_MOST_LINES_SHOWN, truncate=60)
+
+
+def _status(options: argparse.Namespace) -> None:
+    """Show where the current version of each output lies, and the figures that its run noted."""
+    _, workspace = _open_workspace(options)
+    for name, version in workspace.published().items():
+        print(f"{name}: {version.path('')}")
+        for label, value in version.notes.items():
+            if not isinstance(value, list):
+                print(f"    {label} = {value}")
+
+
+def _list(_: argparse.Namespace) -> None:
+    """Name and describe the ready-made queries."""
+    for name, query in named_queries().items():
+        print(f"{name:36}{purpose_of(query)}")
+
+
+def _query(options: argparse.Namespace) -> None:
+    """Run a ready-made query over a folder of stored tables."""
+    result = named_queries()[options.name](_session(options), options.tables)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(_MOST_LINES_SHOWN, truncate=60)
+
+
 def _read_settings(path: str) -> Settings:
     try:
         return Settings.from_toml(Path(path).read_text(encoding="utf-8"))
@@ -64,26 +122,14 @@ def _read_settings(path: str) -> Settings:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
-def _run_stage(spark: SparkSession, options: argparse.Namespace) -> None:
-    settings: Settings = options.settings
-    workspace = Workspace(spark, settings.workspace)
-    match options.command:
-        case "prepare":
-            stages = prepare(settings.feeds, settings.allow_list, workspace, settings.preparation, options.resume)
-            describe_stages(stages).show()
-        case "train":
-            train_and_rank(MatrixPaths.prepared_in(workspace), settings.allow_list, workspace, settings.model)
-        case "evaluate":
-            model_path, paths = workspace.output(MODEL).root.path, MatrixPaths.prepared_in(workspace)
-            scorecard = evaluate(model_path, paths, settings.allow_list, workspace, settings.evaluation)
-            scorecard.orderBy("metric", "n").show(_MOST_LINES_SHOWN)
-        case "run":
-            run_recommender(spark, settings, options.resume).orderBy("metric", "n").show(_MOST_LINES_SHOWN)
-
-
-def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = named_queries()[options.name](spark, options.tables)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(_MOST_LINES_SHOWN, truncate=60)
+def _session(options: argparse.Namespace) -> SparkSession:
+    """The session opens no web page, which would show paths and plans of card data to anyone on the network."""
+    return SparkSession.builder.appName(f"brandwise {options.command}").config("spark.ui.enabled", False).getOrCreate()
+
+
+def _open_workspace(options: argparse.Namespace) -> tuple[Settings, Workspace]:
+    return options.settings, Workspace(_session(options), options.settings.workspace)
+
+
+def _show_scorecard(scorecard: DataFrame) -> None:
+    scorecard.orderBy("metric", "n").show(_MOST_LINES_SHOWN)

@@ -45,11 +45,17 @@ class AllowListFile:
 
 @dataclass(frozen=True)
 class PreparationRules:
-    """Who and what gets into the matrix. Both thresholds are strict: reaching one is not enough."""
+    """Who and what gets into the matrix.
+
+    A brand must sell more than ``brand_threshold`` transactions in training, or be on the allow-list. A customer must
+    then have more than ``customer_threshold`` training brands. Only names in the training lines of ``id_feeds`` get
+    ids. With ``strict``, a line that cannot be loaded fails the run instead of just being quarantined.
+    """
 
     brand_threshold: float = 7
     customer_threshold: int = 1
     id_feeds: tuple[str, ...] = (CREDIT,)
+    strict: bool = False
 
     def __post_init__(self) -> None:
         if not self.id_feeds or not set(self.id_feeds) <= set(FEEDS):

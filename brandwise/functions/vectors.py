@@ -15,6 +15,21 @@ def dot(left: str, right: str, length: int) -> Column:
     return F.expr(" + ".join(f"double(`{left}`[{i}]) * `{right}`[{i}]" for i in range(length)))
 
 
+def norm(vector: str, length: int) -> Column:
+    """Euclidean length in double precision."""
+    return F.sqrt(dot(vector, vector, length))
+
+
+def divided(vector: str, divisor: str, length: int) -> Column:
+    """Every element of an array column divided by a column of numbers."""
+    return F.expr("array({})".format(", ".join(f"`{vector}`[{i}] / `{divisor}`" for i in range(length))))
+
+
+def distance(left: str, right: str, length: int) -> Column:
+    """Euclidean distance between two array columns."""
+    return F.sqrt(F.expr(" + ".join(f"pow(`{left}`[{i}] - `{right}`[{i}], 2)" for i in range(length))))
+
+
 def zero_vector(length: int) -> Column:
     """The vector of someone about whom nothing is known."""
     return F.array_repeat(F.lit(0).cast("float"), length)
@@ -25,11 +40,6 @@ def is_nonzero(vector: str) -> Column:
     return (F.array_max(vector) != 0) | (F.array_min(vector) != 0)
 
 
-def norm(vector: str) -> Column:
-    """Euclidean length in double precision."""
-    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda squares, x: squares + x.cast("double") * x))
-
-
 def mean_vector(vector: str, length: int) -> Column:
     """Aggregate: the element-wise mean of an array column of a known length."""
-    return F.array(*[F.avg(F.col(vector)[i]) for i in range(length)])
+    return F.expr("array({})".format(", ".join(f"avg(`{vector}`[{i}])" for i in range(length))))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -30,6 +31,21 @@ Kernel = Callable[[Iterable[pa.RecordBatch], pa.Table], Iterator[pa.RecordBatch]
 _SCORES_AT_ONCE = 1 << 19
 
 
+@dataclass(frozen=True)
+class Matching:
+    """How a row's best items are chosen.
+
+    The score is the double-precision dot product, or the ``cosine``. Scores tie if they are equal, or if they agree
+    to ``decimals`` places. ``top`` cuts the lists, and ``exclude`` names an array column of ids to leave out.
+    """
+
+    top: int | None = None
+    exclude: str | None = None
+    cosine: bool = False
+    decimals: int | None = None
+    with_scores: bool = True
+
+
 class Catalogue:
     """The (id, features, ...) rows that every row of another table is to be scored against."""
 
@@ -76,28 +92,19 @@ def sweep_tiles(
     return rows.cogroup(items).applyInArrow(run_tile, schema)
 
 
-def best_matches(
-    rows: DataFrame,
-    key: str,
-    items: DataFrame,
-    top: int | None = None,
-    exclude: str | None = None,
-    cosine: bool = False,
-    decimals: int | None = None,
-) -> DataFrame:
+def best_matches(rows: DataFrame, key: str, items: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Replace each row's ``features`` by the ids (``matches``) and ``scores`` of its best items, best first.
 
-    The score is the double-precision dot product, or the ``cosine``; ties go to the lower id, judged after
-    rounding to ``decimals`` if that is given. ``top`` cuts the lists, and ``exclude`` names an array column of
-    ids to leave out. ``key`` must be unique; all other columns pass through.
+    Ties go to the lower id. ``key`` must be unique; all other columns pass through.
     """
-    carried = [name for name in rows.columns if name not in ("features", exclude)]
-    schema = StructType([rows.schema[name] for name in carried])
-    schema = schema.add("matches", ArrayType(LongType())).add("scores", ArrayType(DoubleType()))
-    kernel = partial(_match_batches, carried=carried, top=top, exclude=exclude, cosine=cosine, decimals=decimals)
     catalogue = Catalogue(items)
-    found = catalogue.sweep(rows, key, kernel, schema)
-    return _merge_tiles(found, key, top, decimals) if catalogue.is_tiled else found
+    per_task = replace(matching, with_scores=True) if catalogue.is_tiled else matching
+    carried = [name for name in rows.columns if name not in ("features", matching.exclude)]
+    schema = StructType([rows.schema[name] for name in carried]).add("matches", ArrayType(LongType()))
+    if per_task.with_scores:
+        schema = schema.add("scores", ArrayType(DoubleType()))
+    found = catalogue.sweep(rows, key, partial(_match_batches, carried=carried, matching=per_task), schema)
+    return _merge_tiles(found, key, matching) if catalogue.is_tiled else found
 
 
 def small_blocks(batches: Iterable[pa.RecordBatch], n_items: int) -> Iterator[pa.RecordBatch]:
@@ -131,27 +138,23 @@ def leading_entries(
 
 
 def _cheapest_columns(cost: np.ndarray, top: int | None) -> np.ndarray:
+    """The first ``top`` of a stable sort of each row, found without sorting the rest."""
     if top is None or top >= cost.shape[1]:
         return np.argsort(cost, axis=1, kind="stable")
-    last = np.partition(cost, top - 1, axis=1)[:, top - 1, None]
-    chosen = cost <= last
-    crowded = np.flatnonzero(np.count_nonzero(chosen, axis=1) > top)
-    tied = cost[crowded] == last[crowded]
-    room = top - (cost[crowded] < last[crowded]).sum(axis=1, keepdims=True)
-    chosen[crowded] &= ~tied | (tied.cumsum(axis=1) <= room)
+    last_cost = np.partition(cost, top - 1, axis=1)[:, top - 1, None]
+    chosen = cost <= last_cost
+    # Where several columns tie for the last places, the leftmost ones get them.
+    overfull = np.flatnonzero(np.count_nonzero(chosen, axis=1) > top)
+    tied = cost[overfull] == last_cost[overfull]
+    places_left = top - (cost[overfull] < last_cost[overfull]).sum(axis=1, keepdims=True)
+    chosen[overfull] &= ~tied | (tied.cumsum(axis=1) <= places_left)
     columns = (np.flatnonzero(chosen) % cost.shape[1]).reshape(-1, top)
     order = np.argsort(np.take_along_axis(cost, columns, axis=1), axis=1, kind="stable")
     return np.take_along_axis(columns, order, axis=1)
 
 
 def _match_batches(
-    batches: Iterable[pa.RecordBatch],
-    items: pa.Table,
-    carried: list[str],
-    top: int | None,
-    exclude: str | None,
-    cosine: bool,
-    decimals: int | None,
+    batches: Iterable[pa.RecordBatch], items: pa.Table, carried: list[str], matching: Matching
 ) -> Iterator[pa.RecordBatch]:
     ids = np.asarray(items["id"], dtype=np.int64)
     columns = np.ascontiguousarray(to_matrix(items["features"]).T) if len(ids) else None
@@ -161,26 +164,28 @@ def _match_batches(
             return np.empty((block.num_rows, 0))
         vectors = to_matrix(block["features"])
         scores = dot_products(vectors, columns)
-        if cosine:
+        if matching.cosine:
             scores /= np.outer(np.linalg.norm(vectors, axis=1), np.linalg.norm(columns, axis=0))
-        if exclude:
-            scores[listed_cells(block[exclude], ids)] = -np.inf
+        if matching.exclude:
+            scores[listed_cells(block[matching.exclude], ids)] = -np.inf
         return scores
 
     for block in small_blocks(batches, len(ids)):
-        matches, scores = leading_entries(score(block), ids, top, decimals)
-        yield block.select(carried).append_column("matches", matches).append_column("scores", scores)
+        matches, scores = leading_entries(score(block), ids, matching.top, matching.decimals)
+        matched = block.select(carried).append_column("matches", matches)
+        yield matched.append_column("scores", scores) if matching.with_scores else matched
 
 
-def _merge_tiles(found: DataFrame, key: str, top: int | None, decimals: int | None) -> DataFrame:
+def _merge_tiles(found: DataFrame, key: str, matching: Matching) -> DataFrame:
     def entry(item: Column, score: Column) -> Column:
-        cost = -score if decimals is None else -rounded_for_order(score, decimals)
+        cost = -score if matching.decimals is None else -rounded_for_order(score, matching.decimals)
         return F.struct(cost.alias("cost"), item.alias("id"), score.alias("score"))
 
     carried = found.columns[:-2]
     entries = F.sort_array(F.flatten(F.collect_list(F.zip_with("matches", "scores", entry))))
     merged = found.groupBy(key).agg(
-        (entries if top is None else F.slice(entries, 1, top)).alias("entries"),
+        (entries if matching.top is None else F.slice(entries, 1, matching.top)).alias("entries"),
         *[F.first(name).alias(name) for name in carried if name != key],
     )
-    return merged.select(*carried, F.col("entries.id").alias("matches"), F.col("entries.score").alias("scores"))
+    matched = merged.select(*carried, F.col("entries.id").alias("matches"), F.col("entries.score").alias("scores"))
+    return matched if matching.with_scores else matched.drop("scores")

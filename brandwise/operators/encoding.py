@@ -14,6 +14,11 @@ from brandwise.operators.skew import lookup
 from brandwise.sources.feed_files import is_loaded
 
 MATRIX_COLUMNS = ("split", "cust_id", "brand_id", "txn")
+# The two sides of the matrix, and the column that identifies a member of each.
+CUSTOMER, BRAND = "customer", "brand"
+ID_COLUMNS = {CUSTOMER: "cust_id", BRAND: "brand_id"}
+# The two id maps, each with its name column and its id column.
+ID_MAPS = {"party_map": ("party_id", "cust_id"), "brand_map": ("brand", "brand_id")}
 
 
 def combine_feeds(credit: DataFrame, debit: DataFrame) -> DataFrame:
@@ -77,3 +82,18 @@ def attach_ids(rows: DataFrame, party_map: DataFrame, brand_map: DataFrame, how:
 def attach_names(rows: DataFrame, party_map: DataFrame, brand_map: DataFrame) -> DataFrame:
     """Add party_id and brand; null for an id that its map lacks."""
     return lookup(lookup(rows, party_map, "cust_id", "left"), brand_map, "brand_id", "left")
+
+
+def by_side(customers: DataFrame, brands: DataFrame) -> DataFrame:
+    """Stack a table keyed by cust_id on one keyed by brand_id, as (side, id, ...)."""
+    customers, brands = (
+        rows.withColumnRenamed(ID_COLUMNS[side], "id").select(F.lit(side).alias("side"), "*")
+        for side, rows in ((CUSTOMER, customers), (BRAND, brands))
+    )
+    return customers.unionByName(brands)
+
+
+def stacked_maps(party_map: DataFrame, brand_map: DataFrame) -> DataFrame:
+    """Both id maps as (kind, name, id) rows."""
+    stacked = by_side(party_map.withColumnRenamed("party_id", "name"), brand_map.withColumnRenamed("brand", "name"))
+    return stacked.select(F.col("side").alias("kind"), "name", "id")

@@ -5,11 +5,13 @@ Each report first sums rows up per party and brand, which spreads even the hotte
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brandwise.config import FEEDS
-from brandwise.functions.numbers import is_finite, total
+from brandwise.functions.numbers import constant_array, is_finite, total
 from brandwise.operators.encoding import earns_ids
 from brandwise.operators.filters import is_train
 from brandwise.operators.ordering import cumulative_shares, top_per_group
@@ -58,6 +60,22 @@ def feed_overlap(rows: DataFrame) -> DataFrame:
     )
 
 
+def delivery_delays(rows: DataFrame, waits: Sequence[int]) -> DataFrame:
+    """Per feed and number of ``wait_days`` after the purchase day: the rows that had arrived by then, and the rest."""
+    delay = F.datediff(F.col("received_at").cast("date"), "txn_day")
+    delays = rows.where(F.col("txn_day").isNotNull()).groupBy("feed", delay.alias("delay")).count()
+    arrived = total(F.when(F.col("delay") <= F.col("wait_days"), F.col("count")))
+    return (
+        delays.withColumn("wait_days", F.explode(constant_array(waits, "int")))
+        .groupBy("feed", "wait_days")
+        .agg(
+            arrived.alias("arrived_rows"),
+            (F.sum("count") - arrived).alias("missing_rows"),
+            (arrived / F.sum("count")).alias("arrived_share"),
+        )
+    )
+
+
 def long_tail(rows: DataFrame) -> DataFrame:
     """(brand, txn, parties, place, cumulative_share): all merchant names by positive training volume."""
     sold = rows.where(is_train() & (F.col("txn") > 0))

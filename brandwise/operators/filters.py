@@ -18,10 +18,12 @@ from brandwise.sources.scratch import ScratchTable, materialize
 
 
 def is_train() -> Column:
+    """Whether a row belongs to the period that models learn from."""
     return F.col("split") == TRAIN
 
 
 def is_valid() -> Column:
+    """Whether a row belongs to the later period that rankings are measured on."""
     return F.col("split") == VALID
 
 
@@ -72,6 +74,12 @@ def customer_brand_counts(matrix: DataFrame, threshold: int) -> DataFrame:
     return counts.withColumn("kept", F.col("n_brands") > threshold)
 
 
+def of_active_customers(matrix: DataFrame, threshold: int) -> DataFrame:
+    """The rows of the customers whom :func:`customer_brand_counts` keeps."""
+    kept = customer_brand_counts(matrix, threshold).where("kept").select("cust_id")
+    return lookup_totals(matrix, kept, "cust_id", "left_semi").select(*matrix.columns)
+
+
 def describe_matrix(matrix: DataFrame) -> DataFrame:
     """(split, n_rows, customers, brands, txn) for both splits, with zeros for an empty one."""
     both_splits = matrix.sparkSession.range(1).select(F.explode(F.lit(list(SPLITS))).alias("split"))

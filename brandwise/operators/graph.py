@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from brandwise.functions.numbers import constant_array, rounded_for_order
 from brandwise.operators.baskets import baskets, brand_blocks, heavy_buyers, pair_sums, partial_pair_sums
+from brandwise.operators.encoding import CUSTOMER, by_side
 from brandwise.operators.filters import of_brands, positive_links
 from brandwise.operators.link_sums import LinkTiles
 from brandwise.operators.ordering import top_per_group
 from brandwise.operators.skew import lookup, lookup_totals
-from brandwise.operators.training import CUSTOMER, by_side
 from brandwise.session import concurrently
 from brandwise.sources.scratch import ScratchTable, materialize
 

@@ -11,15 +11,37 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brandwise.config import EvaluationRules
-from brandwise.functions.numbers import constant_array
+from brandwise.functions.numbers import constant_array, total
 from brandwise.model import FactorModel
 from brandwise.operators.filters import is_train, is_valid, of_brands
 from brandwise.operators.measures import at_cutoffs, by_cutoff, hit_rates_by_customer, hit_share
 from brandwise.operators.placements import selected_places
 from brandwise.operators.scoring import rank_brands
+from brandwise.operators.skew import lookup
 from brandwise.sources.scratch import ScratchTable
 
 
+def evaluation_coverage(placements: DataFrame, matrix: DataFrame, selected: DataFrame) -> DataFrame:
+    """(outcome, purchases, customers): what becomes of every validation row when hit rates are measured.
+
+    It is left out if its brand is ``not_selected``, or its customer has ``no_list`` or ``no_history``. Otherwise it is
+    ``listed``, or it is ``unlisted`` and so a miss at every cut-off.
+    """
+    outcome = (
+        F.when(~F.col("has_list"), "no_list")
+        .when(~F.col("has_history"), "no_history")
+        .when(F.col("pos").isNull(), "unlisted")
+        .otherwise("listed")
+    )
+    unselected = lookup(matrix.where(is_valid()), selected, "brand_id", "left_anti")
+    return (
+        placements.select("cust_id", outcome.alias("outcome"))
+        .union(unselected.select("cust_id", F.lit("not_selected")))
+        .groupBy("outcome")
+        .agg(F.count("*").alias("purchases"), F.count_distinct("cust_id").alias("customers"))
+    )
+
+
 def hit_rates_by_brand(flags: DataFrame, n: int) -> DataFrame:
     """Per brand: its new and repeat buyers, and the share of each who had it among their first ``n``."""
     new, hit = F.col("is_new"), F.col("pos") < n
@@ -123,7 +145,8 @@ def ranking_drift(model: FactorModel, rankings: DataFrame, selected: DataFrame)
 
     listed = model.customers.join(selected_places(rankings, selected), "cust_id")
     moves = F.filter(F.transform(F.map_entries("places"), move_of), lambda move: move["new"] >= 0)
-    common = rank_brands(listed, model.for_brands(selected).brands).select("cust_id", moves.alias("moves"))
+    ranked = rank_brands(listed, model.for_brands(selected).brands, with_scores=False)
+    common = ranked.select("cust_id", moves.alias("moves"))
     shift = F.aggregate("moves", F.lit(0).cast("bigint"), lambda sum_, move: sum_ + F.abs(move["new"] - move["old"]))
     return common.select(
         "cust_id",
@@ -150,3 +173,20 @@ def brand_exposure(rankings: DataFrame, matrix: DataFrame, selected: DataFrame,
         F.try_divide("shown", F.lit(stored.measured["shown"])).alias("shown_share"),
         F.try_divide("buyers", F.lit(stored.measured["buyers"])).alias("buyer_share"),
     )
+
+
+def catalogue_coverage(rankings: DataFrame, selected: DataFrame, cutoffs: Sequence[int]) -> DataFrame:
+    """Per cut-off: the ``entries`` of selected brands, the ``brands`` among them and their share of the selection.
+
+    ``effective_brands`` is the number of equally often shown brands that would be as concentrated (the inverse of
+    the Herfindahl index).
+    """
+    places = of_brands(rankings.where(F.col("pos") < max(cutoffs)), selected).groupBy("brand_id", "pos").count()
+    within = at_cutoffs(places, cutoffs).where(F.col("pos") < F.col("n"))
+    shown = within.groupBy("n", "brand_id").agg(F.sum("count").alias("shown"))
+    return by_cutoff(shown, cutoffs).agg(
+        total("shown").alias("entries"),
+        F.count("brand_id").alias("brands"),
+        F.try_divide(F.count("brand_id"), F.lit(selected.count())).alias("coverage"),
+        (F.pow(F.sum("shown"), 2) / F.sum(F.pow("shown", 2))).alias("effective_brands"),
+    )

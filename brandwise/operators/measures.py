@@ -12,34 +12,39 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from brandwise.config import EvaluationRules
+from brandwise.functions.numbers import constant_array
 from brandwise.operators.filters import is_train, of_brands
 from brandwise.operators.placements import place_in_rankings, purchase_order, selected_purchases
 from brandwise.session import concurrently
 from brandwise.sources.scratch import materialize
 
 
+def normalised_rank(pos: Column | str, n_selected: int) -> Column:
+    """Aggregate: the mean position over the number of selected brands. Lower is better, and chance gives about 0.5."""
+    return F.try_divide(F.avg(pos), F.lit(n_selected))
+
+
+def benchmark_position(pos: Column | str, n_selected: int) -> Column:
+    """A brand's position in the customer's history; one that they never bought stands halfway down the selection."""
+    return F.coalesce(pos, F.lit(n_selected / 2))
+
+
 def model_ranks(placements: DataFrame, n_selected: int) -> DataFrame:
-    """(cust_id, n_valid, n_unscored, model_rank): mean position over the number of selected brands; lower is better.
+    """(cust_id, model_rank). Purchases that the ranking lacks stay out of the mean."""
+    return placements.groupBy("cust_id").agg(normalised_rank("pos", n_selected).alias("model_rank"))
 
-    Purchases that the ranking lacks are counted as unscored and stay out of the mean.
+
+def both_ranks(placements: DataFrame, n_selected: int) -> DataFrame:
+    """(cust_id, n_valid, n_unscored, model_rank, benchmark_rank) from placements in both kinds of list.
+
+    The benchmark is the rank that a customer's own history achieves without any model; null if they have none.
     """
+    by_history = F.when(F.col("any_brand"), benchmark_position("history_pos", n_selected))
     return placements.groupBy("cust_id").agg(
         F.count("*").alias("n_valid"),
         F.count_if(F.col("pos").isNull()).alias("n_unscored"),
-        F.try_divide(F.avg("pos"), F.lit(n_selected)).alias("model_rank"),
-    )
-
-
-def benchmark_position(n_selected: int) -> Column:
-    """A placement's position in the customer's history; a brand never bought stands halfway down the selection."""
-    return F.coalesce(F.col("pos"), F.lit(n_selected / 2))
-
-
-def benchmark_ranks(history_placements: DataFrame, n_selected: int) -> DataFrame:
-    """(cust_id, benchmark_rank): the normalised rank that the history alone achieves; null without a history."""
-    position = F.when(F.col("has_list"), benchmark_position(n_selected))
-    return history_placements.groupBy("cust_id").agg(
-        F.try_divide(F.avg(position), F.lit(n_selected)).alias("benchmark_rank")
+        normalised_rank("pos", n_selected).alias("model_rank"),
+        normalised_rank(by_history, n_selected).alias("benchmark_rank"),
     )
 
 
@@ -51,8 +56,9 @@ def benchmark_variants(matrix: DataFrame, selected: DataFrame) -> DataFrame:
 
     def variant(direction: str, scope: str) -> DataFrame:
         history = purchase_order(train if scope == "all" else of_brands(train, selected), direction == "desc")
-        placements = place_in_rankings(purchases, history, selected).withColumn("has_list", F.lit(True))
-        return benchmark_ranks(placements, n_selected).agg(
+        rank = normalised_rank(benchmark_position("pos", n_selected), n_selected)
+        ranks = place_in_rankings(purchases, history, selected).groupBy("cust_id").agg(rank.alias("benchmark_rank"))
+        return ranks.agg(
             F.lit(direction).alias("direction"),
             F.lit(scope).alias("brand_scope"),
             F.avg("benchmark_rank").alias("benchmark_rank"),
@@ -70,7 +76,7 @@ def hit_flags(placements: DataFrame) -> DataFrame:
 
 def at_cutoffs(rows: DataFrame, cutoffs: Sequence[int]) -> DataFrame:
     """Each row once per cut-off ``n``, so that one pass measures them all."""
-    return rows.withColumn("n", F.explode(F.lit(list(cutoffs))))
+    return rows.withColumn("n", F.explode(constant_array(cutoffs, "int")))
 
 
 def by_cutoff(rows: DataFrame, cutoffs: Sequence[int]) -> GroupedData:
@@ -85,19 +91,26 @@ def hit_share(kind: Column, hit: Column) -> Column:
 
 
 def hit_rates_by_customer(flags: DataFrame, rules: EvaluationRules) -> DataFrame:
-    """(cust_id, n, n_new, n_repeat, new_rate, repeat_rate, all_rate); a rate with nothing to measure is null."""
-    new, hit = F.col("is_new"), F.col("pos") < F.col("n")
-    has_all_rate = F.bool_or(~new) if rules.all_rate_needs_repeat else F.lit(True)
-    return (
-        at_cutoffs(flags, rules.cutoffs)
-        .groupBy("cust_id", "n")
-        .agg(
-            F.count_if(new).alias("n_new"),
-            F.count_if(~new).alias("n_repeat"),
-            hit_share(new, hit).alias("new_rate"),
-            hit_share(~new, hit).alias("repeat_rate"),
-            F.when(has_all_rate, hit_share(F.lit(True), hit)).alias("all_rate"),
-        )
+    """(cust_id, n, n_new, n_repeat, new_rate, repeat_rate, all_rate); a rate with nothing to measure is null.
+
+    The hits at all cut-offs are counted side by side, so a customer is shuffled once and not once per cut-off.
+    """
+    hits = [
+        F.expr(f"struct({n} AS n, count_if(pos < {n}) AS hits, count_if(pos < {n} AND is_new) AS new_hits)")
+        for n in rules.cutoffs
+    ]
+    counts = flags.groupBy("cust_id").agg(
+        F.count_if("is_new").alias("n_new"), F.count_if(~F.col("is_new")).alias("n_repeat"), F.array(*hits).alias("at")
+    )
+    has_all_rate = F.col("n_repeat") > 0 if rules.all_rate_needs_repeat else F.lit(True)
+    return counts.select("cust_id", "n_new", "n_repeat", F.inline("at")).select(
+        "cust_id",
+        "n",
+        "n_new",
+        "n_repeat",
+        F.try_divide("new_hits", "n_new").alias("new_rate"),
+        F.try_divide(F.col("hits") - F.col("new_hits"), "n_repeat").alias("repeat_rate"),
+        F.when(has_all_rate, F.col("hits") / (F.col("n_new") + F.col("n_repeat"))).alias("all_rate"),
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from brandwise.config import SEPARATOR
 from brandwise.functions.names import bare_form, plain_form
+from brandwise.functions.numbers import total
 from brandwise.functions.parsing import split_fields
 from brandwise.operators.skew import lookup, lookup_totals
 from brandwise.sources.scratch import materialize
@@ -95,6 +96,17 @@ def match_names(names: DataFrame, brand_map: DataFrame) -> DataFrame:
     return lookup(matched, brand_map, "brand_id", "left").select(*matched.columns, "brand")
 
 
+def total_by_matched_brand(rows: DataFrame, matches: DataFrame) -> DataFrame:
+    """(split, party_id, brand_id, txn, recovered_txn) of the usable feed rows whose name means exactly one brand."""
+    sure = matches.where((F.col("source") == "feed") & F.col("brand_id").isNotNull() & ~F.col("ambiguous"))
+    meanings = sure.select(F.col("name").alias("brand"), "brand_id", (F.col("method") != "exact").alias("stray"))
+    return (
+        lookup(rows, materialize(meanings, "meanings"), "brand")
+        .groupBy("split", "party_id", "brand_id")
+        .agg(F.sum("txn").alias("txn"), total(F.when(F.col("stray"), F.col("txn"))).alias("recovered_txn"))
+    )
+
+
 def _name_counts(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("brand").isNotNull()).groupBy("brand").agg(F.count("*").alias("n_rows"))
 

@@ -13,67 +13,73 @@ from pyspark.sql import functions as F
 
 from brandwise.functions.arrow import to_matrix, to_ragged
 from brandwise.functions.numbers import ceil_div
-from brandwise.functions.vectors import is_nonzero, mean_vector, norm
-from brandwise.operators.catalogue import Catalogue, best_matches, leading_entries, small_blocks, sweep_tiles
+from brandwise.functions.vectors import divided, is_nonzero, mean_vector, norm
+from brandwise.model import vector_length
+from brandwise.operators.catalogue import Catalogue, Matching, best_matches, leading_entries, small_blocks, sweep_tiles
 from brandwise.operators.ordering import top_per_group
 from brandwise.operators.skew import broadcast_if_small, lookup
-from brandwise.session import TILE_ROWS, concurrently
+from brandwise.session import TILE_ROWS, concurrently, small_table
 from brandwise.sources.scratch import ScratchTable, materialize
 
 _PAIRS = "cust_id bigint, other_cust_id bigint, cosine double"
 _CELLS_PER_ROOT_OF_MEMBERS = 0.5
-_TRIAL_CUSTOMERS = 512
-_NO_BAR = -2.0
+_CALIBRATION_CUSTOMERS = 512
+# Below every cosine.
+_NO_FLOOR = -2.0
 
 
 def similar_brands(brands: DataFrame, top: int) -> DataFrame:
     """(brand_id, pos, other_brand_id, cosine): the exact nearest other brands, ties to 9 decimals by lower id."""
-    pointed = brands.where(is_nonzero("features")).select("brand_id", "features")
-    rows = pointed.withColumn("itself", F.array("brand_id"))
-    found = best_matches(rows, "brand_id", pointed.toDF("id", "features"), top, "itself", cosine=True, decimals=9)
+    nonzero = brands.where(is_nonzero("features")).select("brand_id", "features")
+    rows, items = nonzero.withColumn("itself", F.array("brand_id")), nonzero.toDF("id", "features")
+    found = best_matches(rows, "brand_id", items, Matching(top, exclude="itself", cosine=True, decimals=9))
     entries = found.select("brand_id", F.posexplode(F.arrays_zip("matches", "scores")).alias("pos", "entry"))
     return entries.select("brand_id", "pos", "entry.*").toDF("brand_id", "pos", "other_brand_id", "cosine")
 
 
-def unit_vectors(vectors: DataFrame) -> DataFrame:
+def unit_vectors(vectors: DataFrame, rank: int) -> DataFrame:
     """The rows whose ``features`` are not all zero, with those scaled to length 1 in double precision."""
-    measured = vectors.where(is_nonzero("features")).withColumn("length", norm("features"))
-    lengths = F.array_repeat("length", F.size("features"))
-    return measured.withColumn("features", F.zip_with("features", lengths, lambda x, length: x / length)).drop("length")
+    measured = vectors.where(is_nonzero("features")).withColumn("length", norm("features", rank))
+    return measured.withColumn("features", divided("features", "length", rank)).drop("length")
 
 
 def lookalike_customers(customers: DataFrame, top: int = 10, recall: float = 0.96) -> DataFrame:
     """(cust_id, pos, other_cust_id, cosine): for everyone, ``top`` others, about ``recall`` of them the true nearest.
 
-    Customers are grouped into cells of similar direction, and each is compared only with the members of their
-    nearest cells. How many cells that takes is measured on a sample whose true neighbours are worked out in full.
-    Cosines are exact; only the choice of candidates is approximate.
+    This is an inverted-file search. Customers are grouped into cells of similar direction, and each is compared with
+    all members of their nearest cells. How many cells that takes is calibrated on a few customers whose true
+    neighbours are worked out in full. Cosines are exact; only the choice of cells is approximate.
     """
-    spark = customers.sparkSession
-    everyone = materialize(unit_vectors(customers.select("cust_id", "features")), "directions")
-    # Among copies of one vector, ties go to the lowest ids, so the others can be nobody's neighbour.
-    members = top_per_group(everyone, ["features"], ["cust_id"], top + 1).drop("pos")
-    members = ScratchTable(members, "members", rank=F.max(F.size("features")))
-    if members.count < 2:
-        return spark.createDataFrame([], "cust_id bigint, pos int, other_cust_id bigint, cosine double")
-    trial = _drawn(everyone, _TRIAL_CUSTOMERS, seed=1)
-    (cells, housed), truth = concurrently(
-        spark, partial(_cells, members), partial(_true_neighbours, trial, members.rows, top)
+    spark, rank = customers.sparkSession, vector_length(customers) or 1
+    everyone = materialize(unit_vectors(customers.select("cust_id", "features"), rank), "directions")
+    candidates = ScratchTable(_possible_neighbours(everyone, top), "candidates")
+    if candidates.count < 2:
+        return small_table(spark, [], "cust_id bigint, pos int, other_cust_id bigint, cosine double")
+    calibration = _drawn_by_hash(everyone, _CALIBRATION_CUSTOMERS, seed=1)
+    (cells, members), truth = concurrently(
+        spark, partial(_build_cells, candidates, rank), partial(_true_neighbours, calibration, candidates.rows, top)
     )
     # No cell is empty, so top + 1 cells always hold enough candidates.
-    probes = max(top + 1, _cells_to_probe(trial, truth, cells, housed, recall))
-    seekers = materialize(_with_nearest_cells(everyone, cells, probes), "seekers")
+    probes = max(top + 1, _cells_to_probe(calibration, truth, cells, members, recall))
+    queries = materialize(_with_nearest_cells(everyone, cells, probes), "queries")
 
-    # The nearest cell sets a bar, and the others report only the few members that reach it.
-    at_home = _search(seekers.withColumns({"cell": F.col("cells")[0], "bar": F.lit(_NO_BAR)}), housed, top)
-    at_home = materialize(_nearest(at_home, top), "neighbours")
-    bars = at_home.where(F.col("pos") == top - 1).select("cust_id", F.col("cosine").alias("bar"))
-    further = seekers.join(bars, "cust_id", "left").fillna(_NO_BAR, ["bar"])
-    elsewhere = _search(further.withColumn("cell", F.explode(F.slice("cells", 2, probes))), housed, top)
-    return _nearest(at_home.drop("pos").unionByName(elsewhere), top).select("cust_id", "pos", "other_cust_id", "cosine")
+    # The nearest cell sets a floor for the cosine, and the other cells report only the few members that reach it.
+    first = _search(queries.withColumns({"cell": F.col("cells")[0], "floor": F.lit(_NO_FLOOR)}), members, top)
+    first = materialize(_nearest(first, top), "neighbours")
+    floors = first.where(F.col("pos") == top - 1).select("cust_id", F.col("cosine").alias("floor"))
+    floored = queries.join(floors, "cust_id", "left").fillna(_NO_FLOOR, ["floor"])
+    further = _search(floored.withColumn("cell", F.explode(F.slice("cells", 2, probes))), members, top)
+    return _nearest(first.drop("pos").unionByName(further), top).select("cust_id", "pos", "other_cust_id", "cosine")
 
 
-def _drawn(vectors: DataFrame, count: int, seed: int) -> DataFrame:
+def _possible_neighbours(everyone: DataFrame, top: int) -> DataFrame:
+    """Among copies of one vector, ties go to the lowest ids, so all but ``top + 1`` can be nobody's neighbour."""
+    # The hash comes first only because numbers sort faster than arrays.
+    hashed = everyone.withColumn("hash", F.xxhash64("features"))
+    return top_per_group(hashed, ["hash", "features"], ["cust_id"], top + 1).select("cust_id", "features")
+
+
+def _drawn_by_hash(vectors: DataFrame, count: int, seed: int) -> DataFrame:
     return vectors.orderBy(F.xxhash64("cust_id", F.lit(seed))).limit(count)
 
 
@@ -82,68 +88,70 @@ def _nearest(pairs: DataFrame, top: int) -> DataFrame:
 
 
 def _with_nearest_cells(customers: DataFrame, cells: DataFrame, count: int) -> DataFrame:
-    found = best_matches(customers.withColumn("own", F.col("features")), "cust_id", cells, count)
+    rows = customers.withColumn("own", F.col("features"))
+    found = best_matches(rows, "cust_id", cells, Matching(count, with_scores=False))
     return found.select("cust_id", F.col("own").alias("features"), F.col("matches").alias("cells"))
 
 
-def _cells(members: ScratchTable) -> tuple[DataFrame, DataFrame]:
+def _build_cells(candidates: ScratchTable, rank: int) -> tuple[DataFrame, DataFrame]:
     """The (id, features) of the cells in use, and their members as (cell, id, features).
 
     Cells start at members drawn at random, so dense regions get many, and then move to their members' mean.
     """
 
-    def house(centres: DataFrame) -> DataFrame:
-        nearest = _with_nearest_cells(members.rows, centres, 1)
+    def assign(centres: DataFrame) -> DataFrame:
+        nearest = _with_nearest_cells(candidates.rows, centres, 1)
         return nearest.select(F.col("cells")[0], "cust_id", "features").toDF("cell", "id", "features")
 
-    n_cells = math.ceil(_CELLS_PER_ROOT_OF_MEMBERS * math.sqrt(members.count))
-    seeds = _drawn(members.rows, n_cells, seed=0).toDF("id", "features")
-    mean = mean_vector("features", members.measured["rank"])
-    means = house(seeds).groupBy(F.col("cell").alias("id")).agg(mean.alias("mean")).join(seeds, "id")
-    moved = means.select("id", F.when(is_nonzero("mean"), F.col("mean")).otherwise(F.col("features")).alias("features"))
-    centres = materialize(unit_vectors(moved), "cells")
-    housed = materialize(house(centres), "housed")
-    return centres.join(housed.select(F.col("cell").alias("id")).distinct(), "id"), housed
+    n_cells = math.ceil(_CELLS_PER_ROOT_OF_MEMBERS * math.sqrt(candidates.count))
+    seeds = _drawn_by_hash(candidates.rows, n_cells, seed=0).toDF("id", "features")
+    means = assign(seeds).groupBy(F.col("cell").alias("id")).agg(mean_vector("features", rank).alias("mean"))
+    centre = F.when(is_nonzero("mean"), F.col("mean")).otherwise(F.col("features"))
+    centres = materialize(unit_vectors(means.join(seeds, "id").select("id", centre.alias("features")), rank), "cells")
+    members = materialize(assign(centres), "members")
+    return centres.join(members.select(F.col("cell").alias("id")).distinct(), "id"), members
 
 
-def _true_neighbours(trial: DataFrame, members: DataFrame, top: int) -> DataFrame:
-    def scan(batches: Iterable[pa.RecordBatch], seekers: pa.Table) -> Iterator[pa.RecordBatch]:
-        seekers = seekers.rename_columns({"id": "cust_id"}).to_batches()
+def _true_neighbours(few: DataFrame, candidates: DataFrame, top: int) -> DataFrame:
+    def scan(batches: Iterable[pa.RecordBatch], queries: pa.Table) -> Iterator[pa.RecordBatch]:
+        queries = queries.rename_columns({"id": "cust_id"}).to_batches()
         for batch in filter(len, batches):
-            yield from _compare(seekers, pa.table(batch).rename_columns({"cust_id": "id"}).sort_by("id"), top)
+            yield from _compare(queries, pa.table(batch).rename_columns({"cust_id": "id"}).sort_by("id"), top)
 
-    seekers = Catalogue(trial.toDF("id", "features").withColumn("bar", F.lit(_NO_BAR)))
-    return materialize(_nearest(seekers.sweep(members, "cust_id", scan, _PAIRS), top), "truth")
+    queries = Catalogue(few.toDF("id", "features").withColumn("floor", F.lit(_NO_FLOOR)))
+    return materialize(_nearest(queries.sweep(candidates, "cust_id", scan, _PAIRS), top), "truth")
 
 
-def _cells_to_probe(trial: DataFrame, truth: DataFrame, cells: DataFrame, housed: DataFrame, recall: float) -> int:
-    homes = housed.select(F.col("id").alias("other_cust_id"), "cell")
-    located = truth.join(homes, "other_cust_id").groupBy("cust_id").agg(F.collect_list("cell").alias("needed"))
-    nearest_cells = best_matches(trial.join(located, "cust_id"), "cust_id", cells)
+def _cells_to_probe(few: DataFrame, truth: DataFrame, cells: DataFrame, members: DataFrame, recall: float) -> int:
+    """How many of their nearest cells hold the share ``recall`` of these customers' true neighbours."""
+    cell_of = members.select(F.col("id").alias("other_cust_id"), "cell")
+    needed = truth.join(cell_of, "other_cust_id").groupBy("cust_id").agg(F.collect_list("cell").alias("needed"))
+    nearest_cells = best_matches(few.join(needed, "cust_id"), "cust_id", cells, Matching(with_scores=False))
     depths = F.transform("needed", lambda cell: F.array_position("matches", cell))
     return nearest_cells.select(F.explode(depths).alias("depth")).agg(F.percentile_approx("depth", recall)).first()[0]
 
 
-def _search(seekers: DataFrame, housed: DataFrame, top: int) -> DataFrame:
-    """Compare (cell, cust_id, features, bar) rows with the cell's members. A crowded cell is cut into tiles."""
-    tile_rows = TILE_ROWS.of(seekers.sparkSession)
+def _search(queries: DataFrame, members: DataFrame, top: int) -> DataFrame:
+    """Compare (cell, cust_id, features, floor) rows with the cell's members. A crowded cell is cut into tiles."""
+    tile_rows = TILE_ROWS.of(queries.sparkSession)
     visits, sizes = (
         rows.groupBy("cell").agg(ceil_div(F.count("*"), tile_rows).alias(name))
-        for rows, name in ((seekers, "row_blocks"), (housed, "item_blocks"))
+        for rows, name in ((queries, "row_blocks"), (members, "item_blocks"))
     )
     grids = broadcast_if_small(visits.join(sizes, "cell").hint("rebalance"))
-    seekers = lookup(seekers.select("cell", "cust_id", "features", "bar"), grids, "cell")
-    return sweep_tiles(seekers, lookup(housed, grids, "cell"), "cust_id", partial(_compare, top=top), _PAIRS, ["cell"])
+    queries = lookup(queries.select("cell", "cust_id", "features", "floor"), grids, "cell")
+    return sweep_tiles(queries, lookup(members, grids, "cell"), "cust_id", partial(_compare, top=top), _PAIRS, ["cell"])
 
 
-def _compare(seekers: Iterable[pa.RecordBatch], members: pa.Table, top: int) -> Iterator[pa.RecordBatch]:
+def _compare(queries: Iterable[pa.RecordBatch], members: pa.Table, top: int) -> Iterator[pa.RecordBatch]:
+    """Each query's ``top`` other members among those that reach its floor."""
     ids, columns = np.asarray(members["id"]), to_matrix(members["features"]).T
-    for block in small_blocks(seekers, len(ids)):
+    for block in small_blocks(queries, len(ids)):
         cust_ids = np.asarray(block["cust_id"])
         cosines = to_matrix(block["features"]) @ columns
-        wanted = (cosines >= np.asarray(block["bar"])[:, None]) & (ids != cust_ids[:, None])
-        lucky = np.flatnonzero(wanted.any(axis=1))
-        others, best = leading_entries(np.where(wanted[lucky], cosines[lucky], -np.inf), ids, top)
+        wanted = (cosines >= np.asarray(block["floor"])[:, None]) & (ids != cust_ids[:, None])
+        matched = np.flatnonzero(wanted.any(axis=1))
+        others, best = leading_entries(np.where(wanted[matched], cosines[matched], -np.inf), ids, top)
         lengths, others = to_ragged(others)
-        pairs = {"cust_id": np.repeat(cust_ids[lucky], lengths), "other_cust_id": others, "cosine": best.flatten()}
+        pairs = {"cust_id": np.repeat(cust_ids[matched], lengths), "other_cust_id": others, "cosine": best.flatten()}
         yield pa.record_batch(pairs)

@@ -10,7 +10,7 @@ from brandwise.functions.vectors import dot, is_nonzero, norm
 from brandwise.model import FactorModel, vector_length
 from brandwise.operators.filters import positive_links
 from brandwise.operators.scoring import list_entries, rank_brands
-from brandwise.operators.skew import lookup
+from brandwise.operators.skew import lookup, use_all_cores
 
 
 def new_brand_offers(model: FactorModel, purchases: DataFrame, count: int) -> DataFrame:
@@ -24,7 +24,7 @@ def offers_with_fallback(
 ) -> DataFrame:
     """(party_id, pos, brand_id, basis): the model's best brands, or for parties it lacks the highest ``volumes``."""
     popular = [row.brand_id for row in volumes.orderBy(F.desc("txn"), "brand_id").take(count)]
-    personal = rank_brands(model.customers, model.brands, count).select("cust_id", "brands").join(party_map, "cust_id")
+    personal = rank_brands(model.customers, model.brands, count, with_scores=False).join(party_map, "cust_id")
     served = parties.select("party_id").distinct().join(personal, "party_id", "left")
     return served.select(
         "party_id",
@@ -39,8 +39,8 @@ def offer_reasons(rankings: DataFrame, matrix: DataFrame, brand_vectors: DataFra
     Both ``reason_brand_id`` and its ``cosine`` are null where no bought brand can be compared with the offer.
     """
     offers, rank = rankings.where(F.col("pos") < count), vector_length(brand_vectors) or 1
-    directions = brand_vectors.where(is_nonzero("features")).select("brand_id", "features", norm("features"))
-    bought = positive_links(matrix).select("cust_id", F.col("brand_id").alias("reason_brand_id"))
+    directions = brand_vectors.where(is_nonzero("features")).select("brand_id", "features", norm("features", rank))
+    bought = use_all_cores(positive_links(matrix).select("cust_id", F.col("brand_id").alias("reason_brand_id")))
     candidates = lookup(bought, offers, "cust_id").where(F.col("reason_brand_id") != F.col("brand_id"))
     candidates = lookup(candidates, directions.toDF("brand_id", "offered", "offered_norm"), "brand_id")
     candidates = lookup(candidates, directions.toDF("reason_brand_id", "reason", "reason_norm"), "reason_brand_id")

@@ -39,9 +39,8 @@ def selected_purchases(matrix: DataFrame, selected: DataFrame) -> DataFrame:
 
 def selected_places(rankings: DataFrame, selected: DataFrame) -> DataFrame:
     """(cust_id, places) for each customer of (cust_id, brand_id, pos) rows: selected brand_id -> pos."""
-    wanted = mark_selected(rankings, selected).where(F.col("allow_listed") | (F.col("pos") == 0))
     entries = F.collect_list(F.when(F.col("allow_listed"), F.struct("brand_id", "pos")))
-    return wanted.groupBy("cust_id").agg(F.map_from_entries(entries).alias("places"))
+    return _selected_or_first(rankings, selected).groupBy("cust_id").agg(F.map_from_entries(entries).alias("places"))
 
 
 def place_in_rankings(purchases: DataFrame, rankings: DataFrame, selected: DataFrame) -> DataFrame:
@@ -50,16 +49,32 @@ def place_in_rankings(purchases: DataFrame, rankings: DataFrame, selected: DataF
     return _placements(paired, F.try_element_at("places", "brand_id"), F.col("places").isNotNull())
 
 
-def place_in_lists(purchases: DataFrame, lists: DataFrame) -> DataFrame:
-    """Placements in rankings given as (cust_id, brands) lists."""
+def place_in_both_lists(purchase_lists: DataFrame, ranked_lists: DataFrame, selected: DataFrame) -> DataFrame:
+    """Placements in (cust_id, brands) lists, and beside them in the customer's own training purchases.
+
+    ``purchase_lists`` is the :func:`purchase_order` of both splits. The further columns are ``history_pos``, null for
+    a brand that is new to the customer, and whether they have a training row of ``any_brand``.
+    """
+    in_history = is_train() & F.col("allow_listed")
+    purchases = _selected_or_first(purchase_lists, selected).groupBy("cust_id").agg(
+        F.map_from_entries(F.collect_list(F.when(in_history, F.struct("brand_id", "pos")))).alias("places"),
+        F.collect_list(F.when(is_valid() & F.col("allow_listed"), F.col("brand_id"))).alias("bought"),
+        F.bool_or(is_train()).alias("any_brand"),
+    )
     # Lists compress so well that their size on disk would tempt the planner into broadcasting them.
-    paired = _buyers(purchases).join(lists.hint("merge"), "cust_id", "left")
-    return _placements(paired, position_in_list(), F.col("brands").isNotNull())
+    paired = _buyers(purchases).join(ranked_lists.hint("merge"), "cust_id", "left")
+    return _placements(
+        paired.withColumn("history", F.map_keys("places")),
+        position_in_list(),
+        F.col("brands").isNotNull(),
+        F.try_element_at("places", "brand_id").alias("history_pos"),
+        F.col("any_brand"),
+    )
 
 
 def place_by_model(purchases: DataFrame, model: FactorModel) -> DataFrame:
     """Placements of the model's customers in its ranking of all its brands. No list is stored or shuffled."""
-    ranked = rank_brands(model.customers.join(_buyers(purchases), "cust_id"), model.brands)
+    ranked = rank_brands(model.customers.join(_buyers(purchases), "cust_id"), model.brands, with_scores=False)
     return _placements(ranked, position_in_list(), F.lit(True))
 
 
@@ -101,11 +116,16 @@ def purchase_lists(rows: DataFrame) -> DataFrame:
     return rows.groupBy("split", "cust_id").agg(entries["brand_id"].alias("brands"))
 
 
+def _selected_or_first(entries: DataFrame, selected: DataFrame) -> DataFrame:
+    """The entries of selected brands, marked ``allow_listed``, and each list's first entry to show that it exists."""
+    return mark_selected(entries, selected).where(F.col("allow_listed") | (F.col("pos") == 0))
+
+
 def _buyers(purchases: DataFrame) -> DataFrame:
     return purchases.where(F.size("bought") > 0)
 
 
-def _placements(customers: DataFrame, pos: Column, has_list: Column) -> DataFrame:
+def _placements(customers: DataFrame, pos: Column, has_list: Column, *further: Column) -> DataFrame:
     return customers.withColumn("brand_id", F.explode("bought")).select(
         "cust_id",
         "brand_id",
@@ -113,4 +133,5 @@ def _placements(customers: DataFrame, pos: Column, has_list: Column) -> DataFram
         (~F.array_contains("history", F.col("brand_id"))).alias("is_new"),
         (F.size("history") > 0).alias("has_history"),
         has_list.alias("has_list"),
+        *further,
     )

@@ -21,8 +21,8 @@ from brandwise.model import FactorModel
 from brandwise.operators.filters import is_train, is_valid
 from brandwise.operators.ordering import positions_within
 from brandwise.operators.scoring import score_pairs
-from brandwise.operators.skew import lookup_totals
-from brandwise.session import concurrently
+from brandwise.operators.skew import lookup_totals, use_all_cores
+from brandwise.session import concurrently, small_table
 from brandwise.sources.scratch import materialize
 
 INTERCEPT = "intercept"
@@ -38,12 +38,12 @@ class CrossFit:
     def weight_table(self) -> DataFrame:
         """The models as (fold, feature, weight) rows."""
         rows = [(fold, *weight) for fold, weights in enumerate(self.weights) for weight in weights.items()]
-        return self.predictions.sparkSession.createDataFrame(rows, "fold int, feature string, weight double")
+        return small_table(self.predictions.sparkSession, rows, "fold int, feature string, weight double")
 
 
 def repeat_propensity(matrix: DataFrame, folds: int = 3) -> CrossFit:
     """Predicts (cust_id, brand_id, came_back, probability) for every training row."""
-    pairs = _with_activity(_pair_outcomes(matrix).where(F.col("txn").isNotNull()), matrix)
+    pairs = _with_activity(use_all_cores(_pair_outcomes(matrix).where(F.col("txn").isNotNull())), matrix)
     features = {
         "log_txn": _log_count("txn"),
         "log_txn_squared": _log_count("txn") ** 2,
@@ -60,7 +60,7 @@ def repeat_propensity(matrix: DataFrame, folds: int = 3) -> CrossFit:
 def rerank(rankings: DataFrame, matrix: DataFrame, model: FactorModel, folds: int = 3) -> CrossFit:
     """Predicts (cust_id, brand_id, old_pos, bought, score, new_pos) for every entry of the published lists."""
     entries = rankings.withColumnRenamed("pos", "old_pos").join(_pair_outcomes(matrix), ["cust_id", "brand_id"], "left")
-    entries = score_pairs(_with_activity(entries.fillna(False, ["bought"]), matrix), model)
+    entries = score_pairs(_with_activity(use_all_cores(entries.fillna(False, ["bought"])), matrix), model)
     features = {
         "log_old_pos": _log_count("old_pos"),
         "model_score": F.asinh(F.coalesce("score", F.lit(0.0))),

@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from brandwise.functions.vectors import dot
 from brandwise.model import FactorModel
-from brandwise.operators.catalogue import best_matches
+from brandwise.operators.catalogue import Matching, best_matches
 from brandwise.operators.skew import lookup
 
 
 def rank_brands(
-    customers: DataFrame, brands: DataFrame, top: int | None = None, exclude: str | None = None
+    customers: DataFrame,
+    brands: DataFrame,
+    top: int | None = None,
+    exclude: str | None = None,
+    with_scores: bool = True,
 ) -> DataFrame:
     """(cust_id, brands, scores): each customer's ranking of the brands, best first, ties by lower brand_id.
 
@@ -20,7 +24,8 @@ def rank_brands(
     Further columns of ``customers`` pass through.
     """
     items = brands.select(F.col("brand_id").alias("id"), "features")
-    return best_matches(customers, "cust_id", items, top, exclude).withColumnRenamed("matches", "brands")
+    matching = Matching(top=top, exclude=exclude, with_scores=with_scores)
+    return best_matches(customers, "cust_id", items, matching).withColumnRenamed("matches", "brands")
 
 
 def list_entries(lists: DataFrame) -> DataFrame:

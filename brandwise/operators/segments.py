@@ -7,24 +7,25 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brandwise.functions.vectors import mean_vector, norm
+from brandwise.functions.vectors import distance, mean_vector
+from brandwise.model import vector_length
 from brandwise.operators.neighbours import unit_vectors
+from brandwise.operators.skew import use_all_cores
 from brandwise.sources.scratch import ScratchTable, materialize
 
 
 def taste_segments(customers: DataFrame, count: int, seed: int = 17) -> tuple[DataFrame, DataFrame]:
     """Up to ``count`` k-means segments: (cust_id, segment, distance to its mean) and (segment, customers, mean)."""
-    points = ScratchTable(unit_vectors(customers), "directions", rank=F.max(F.size("features")))
+    rank = vector_length(customers) or 1
+    points = ScratchTable(unit_vectors(use_all_cores(customers), rank), "directions")
     if points.count > 1 and count > 1:
         located = points.rows.withColumn("point", array_to_vector("features"))
         clustering = KMeans(k=count, seed=seed, maxIter=100, tol=0.005, featuresCol="point", predictionCol="segment")
         assigned = clustering.fit(located).transform(located)
     else:
         assigned = points.rows.withColumn("segment", F.lit(0))
-    mean = mean_vector("features", points.measured["rank"] or 1)
-    means = materialize(assigned.groupBy("segment").agg(F.count("*").alias("customers"), mean.alias("mean")), "means")
+    means = assigned.groupBy("segment").agg(F.count("*").alias("customers"), mean_vector("features", rank).alias("mean"))
+    means = materialize(means, "means")
     # One row per segment.
-    offsets = assigned.join(F.broadcast(means), "segment").withColumn(
-        "offset", F.zip_with("features", "mean", lambda own, centre: own - centre)
-    )
-    return offsets.select("cust_id", "segment", norm("offset").alias("distance")), means
+    members = assigned.join(F.broadcast(means), "segment")
+    return members.select("cust_id", "segment", distance("features", "mean", rank).alias("distance")), means

@@ -57,17 +57,16 @@ def audience_overlap(rows: DataFrame, listed_names: DataFrame) -> DataFrame:
     """
     bought = lookup(rows.where(F.col("txn") > 0), listed_names, "brand", "left_semi")
     sketches = bought.groupBy("brand").agg(F.theta_sketch_agg(_party(), _OVERLAP_PRECISION).alias("sketch"))
-    sketches = materialize(sketches, "sketches")
+    sketches = materialize(sketches.withColumn("buyers", F.theta_sketch_estimate("sketch")), "sketches")
     brands = number_rows(sketches.select("brand"), ["brand"], "number")
     earlier_numbers = F.explode(F.sequence(F.lit(0), F.col("number") - 1)).alias("number")
     later = use_all_cores(brands.where(F.col("number") > 0)).select(F.col("brand").alias("brand_b"), earlier_numbers)
     pairs = later.join(brands.withColumnRenamed("brand", "brand_a"), "number")
     for side in ("a", "b"):
-        pairs = lookup(pairs, sketches.toDF(f"brand_{side}", side), f"brand_{side}")
-    combined = F.theta_sketch_estimate(F.theta_union("a", "b", _OVERLAP_PRECISION))
-    shared = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
-    estimates = pairs.select("brand_a", "brand_b", combined.alias("combined"), shared.alias("shared"))
-    return estimates.withColumn("shared", F.least("shared", "combined"))
+        pairs = lookup(pairs, sketches.toDF(f"brand_{side}", side, f"buyers_{side}"), f"brand_{side}")
+    shared = F.least(F.theta_sketch_estimate(F.theta_intersection("a", "b")), "buyers_a", "buyers_b")
+    combined = F.col("buyers_a") + F.col("buyers_b") - F.col("shared")
+    return pairs.withColumn("shared", shared).select("brand_a", "brand_b", combined.alias("combined"), "shared")
 
 
 def _party() -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 
 from brandwise.functions.numbers import bucket_of, ceil_div
 from brandwise.session import BROADCAST_BYTES, BROADCAST_ROWS, prefer_skew_splitting
+from brandwise.sources.filesystem import Location
+
+_BYTES_PER_SCAN_TASK = 128 << 20
 
 
 def fetch_if_small(rows: DataFrame, row_bytes: int = 1) -> pa.Table | None:
@@ -62,6 +66,10 @@ def shard_hot_groups(rows: DataFrame, hot: DataFrame | None, key: str, spread_by
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Before heavy per-row work, spread rows that come from fewer files than the cluster has cores."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores)
+    """Before heavy per-row work, spread rows whose files are too few and too small to keep every core busy."""
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(files) >= cores:
+        return rows
+    size = sum(Location(spark, unquote(file)).size_in_bytes() for file in files)
+    return rows if size >= cores * _BYTES_PER_SCAN_TASK else rows.repartition(cores)

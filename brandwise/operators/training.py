@@ -14,6 +14,7 @@ from brandwise.config import ModelParams
 from brandwise.functions.numbers import log_rating, total
 from brandwise.functions.vectors import zero_vector
 from brandwise.model import FactorModel
+from brandwise.operators.encoding import BRAND, CUSTOMER, ID_COLUMNS, by_side
 from brandwise.operators.filters import is_train
 from brandwise.operators.least_squares import SideSolver
 from brandwise.operators.ordering import number_rows
@@ -21,13 +22,14 @@ from brandwise.operators.skew import lookup
 from brandwise.session import GROUP_ROWS, concurrently
 from brandwise.sources.scratch import ScratchTable
 
-CUSTOMER, BRAND = "customer", "brand"
-ID_COLUMNS = {CUSTOMER: "cust_id", BRAND: "brand_id"}
+# A pair that weighs this much is already fitted as closely as single-precision vectors allow. More weight would
+# only make the normal equations numerically singular.
+_HEAVIEST_RATING = 1e9
 
 # Ways to turn a transaction count into a rating.
 RATING_SCALES: dict[str, Callable[[Column], Column]] = {
     "log": log_rating,
-    "raw": lambda txn: txn,
+    "raw": lambda txn: F.least(txn, F.lit(_HEAVIEST_RATING)),
     "binary": F.signum,
 }
 
@@ -48,15 +50,6 @@ def unrated_rows(matrix: DataFrame) -> DataFrame:
     return matrix.where(is_train() & (F.col("txn") < 0))
 
 
-def by_side(customers: DataFrame, brands: DataFrame) -> DataFrame:
-    """Stack a table keyed by cust_id on one keyed by brand_id, as (side, id, ...)."""
-    customers, brands = (
-        rows.withColumnRenamed(ID_COLUMNS[side], "id").select(F.lit(side).alias("side"), "*")
-        for side, rows in ((CUSTOMER, customers), (BRAND, brands))
-    )
-    return customers.unionByName(brands)
-
-
 def rating_counts(ratings: DataFrame) -> DataFrame:
     """(side, id, n_ratings, n_positive) for every customer and brand that a fitted model has a vector for."""
     sides = by_side(ratings.select("cust_id", "rating"), ratings.select("brand_id", "rating"))

@@ -15,6 +15,6 @@ def run_recommender(spark: SparkSession, settings: Settings, resume: bool = Fals
     """Prepare, train, rank and evaluate, and return the scorecard. ``resume`` reuses finished preparation stages."""
     workspace = Workspace(spark, settings.workspace)
     stages = prepare(settings.feeds, settings.allow_list, workspace, settings.preparation, resume)
-    saved = train(stages[CUSTOMER_FILTERED].read("matrix"), workspace, settings.model)
     paths = MatrixPaths.prepared_in(workspace)
+    saved = train(stages[CUSTOMER_FILTERED].read("matrix"), workspace, settings.model, ids=paths.ids)
     return evaluate(saved.root.path, paths, settings.allow_list, workspace, settings.evaluation)

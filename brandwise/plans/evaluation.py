@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from functools import partial
+from typing import Any
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brandwise.config import AllowListFile, EvaluationRules
 from brandwise.model import FactorModel
 from brandwise.operators import measures, placements
-from brandwise.operators.filters import is_train
 from brandwise.plans.preparation import MatrixPaths
 from brandwise.plans.training import RANKED_LISTS, publish_ranked_lists, read_matrix_and_selection
 from brandwise.session import concurrently
 from brandwise.sources.model_store import load_model
 from brandwise.sources.outputs import Output, Version, Workspace
 
+RANK_MEASURES, SCORECARD = "rank_measures", "scorecard"
+
 
 def evaluate(
     model_path: str,
@@ -23,12 +27,26 @@ def evaluate(
     workspace: Workspace,
     rules: EvaluationRules = EvaluationRules(),
 ) -> DataFrame:
-    """Publish and return the scorecard: mean normalised rank, history benchmark and every hit rate."""
-    model = load_model(Output(workspace.spark, model_path).current())
+    """:func:`evaluate_model` for a model, a matrix and an allow-list that are given by their paths."""
+    saved = Output(workspace.spark, model_path).current()
+    if paths.ids and saved.notes.get("ids") not in (None, paths.ids):
+        raise ValueError(f"the model in {model_path} was fitted under other id maps than {paths.matrix}; train again")
     matrix, selected = read_matrix_and_selection(workspace.spark, paths, allow_list)
-    measured = rank_and_benchmark(model, matrix, selected, workspace, rules)
+    return evaluate_model(load_model(saved), matrix, selected, workspace, rules, ids=paths.ids)
+
+
+def evaluate_model(
+    model: FactorModel,
+    matrix: DataFrame,
+    selected: DataFrame,
+    workspace: Workspace,
+    rules: EvaluationRules = EvaluationRules(),
+    **notes: Any,
+) -> DataFrame:
+    """Publish and return the scorecard: mean normalised rank, history benchmark and every hit rate."""
+    measured = rank_and_benchmark(model, matrix, selected, workspace, rules, **notes)
     rates = measures.hit_rates(measures.hit_flags(measured.read("placements")), rules)
-    return publish_report("scorecard", measures.scorecard(measured.read("ranks"), rates), workspace)
+    return publish_report(SCORECARD, measures.scorecard(measured.read("ranks"), rates), workspace)
 
 
 def publish_report(name: str, figures: DataFrame, workspace: Workspace) -> DataFrame:
@@ -45,28 +63,26 @@ def rank_and_benchmark(
     selected: DataFrame,
     workspace: Workspace,
     rules: EvaluationRules = EvaluationRules(),
+    **notes: Any,
 ) -> Version:
     """Publish the model's ranked lists, then measure them as read back against each customer's own history.
 
     The returned version holds ``purchase_lists`` (a row per entry), the ``placements`` of the validation purchases
-    in the model's lists and both ``ranks`` per customer. It notes the mean of each rank over customers.
+    in both kinds of list and both ``ranks`` per customer. It notes the mean of each rank over customers.
     """
     n_selected = selected.count()
-    purchases = placements.selected_purchases(matrix, selected)
-    with workspace.output("rank_measures").publish(selected_brands=n_selected) as draft:
-
-        def place_in_model_lists() -> DataFrame:
-            lists = publish_ranked_lists(model, selected, workspace.output(RANKED_LISTS))
-            return draft.write("placements", placements.place_in_lists(purchases, lists))
+    with workspace.output(RANK_MEASURES).publish(selected_brands=n_selected, **notes) as draft:
 
-        def place_in_histories() -> DataFrame:
+        def write_purchase_lists() -> DataFrame:
             order = placements.purchase_order(placements.listed_purchases(matrix, selected), rules.favourites_first)
-            histories = draft.write("purchase_lists", order, ["split"]).where(is_train())
-            return placements.place_in_rankings(purchases, histories, selected)
+            return draft.write("purchase_lists", order, ["split"])
 
-        in_lists, in_histories = concurrently(workspace.spark, place_in_model_lists, place_in_histories)
-        ranks = measures.model_ranks(in_lists, n_selected).join(
-            measures.benchmark_ranks(in_histories, n_selected), "cust_id"
+        purchase_lists, ranked_lists = concurrently(
+            workspace.spark,
+            write_purchase_lists,
+            partial(publish_ranked_lists, model, selected, workspace.output(RANKED_LISTS), **notes),
         )
+        placed = draft.write("placements", placements.place_in_both_lists(purchase_lists, ranked_lists, selected))
+        ranks = measures.both_ranks(placed, n_selected)
         draft.write("ranks", ranks, model_rank=F.avg("model_rank"), benchmark_rank=F.avg("benchmark_rank"))
     return draft

@@ -8,12 +8,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brandwise.config import SEPARATOR, SPLITS, TRAIN, VALID
-from brandwise.operators.encoding import MATRIX_COLUMNS, attach_names
+from brandwise.operators.encoding import ID_MAPS, MATRIX_COLUMNS, attach_names
+from brandwise.plans.evaluation import RANK_MEASURES
+from brandwise.plans.preparation import MatrixPaths, last_prepared
+from brandwise.plans.training import RANKED_LISTS
 from brandwise.session import concurrently
 from brandwise.sources import text_exchange
-from brandwise.sources.outputs import Output, Version
+from brandwise.sources.outputs import Draft, Output, Version, Workspace
 
-_MAP_COLUMNS = {"party_map": ("party_id", "cust_id"), "brand_map": ("brand", "brand_id")}
+
+def export_workspace(workspace: Workspace, separator: str = SEPARATOR) -> Version:
+    """Publish as ``text`` what :func:`export_matrix` does for the last prepared matrix.
+
+    ``lists``, ``model_rank`` and ``benchmark_rank`` are added if they have been made under the same id maps.
+    """
+    final, encoded = last_prepared(workspace)
+    ids = MatrixPaths.prepared_in(workspace).ids
+    ranked, measured = (workspace.output(name).latest() for name in (RANKED_LISTS, RANK_MEASURES))
+    with workspace.output("text").publish(separator=separator) as draft:
+        _write_matrix(draft, final.read("matrix"), encoded.read("party_map"), encoded.read("brand_map"))
+        if ranked and ranked.notes.get("ids") == ids:
+            text_exchange.write_ranked_lists(ranked.read("lists"), draft.path("lists"), separator)
+        if measured and measured.notes.get("ids") == ids:
+            for rank in ("model_rank", "benchmark_rank"):
+                known = measured.read("ranks").select("cust_id", rank).dropna()
+                text_exchange.write_delimited(known, draft.path(rank), separator)
+    return draft
 
 
 def export_matrix(
@@ -24,22 +44,7 @@ def export_matrix(
     The format cannot carry a name that holds the separator; the notes say how many such lines each map has.
     """
     with output.publish(separator=separator) as draft:
-
-        def export_split(split: str) -> None:
-            rows = matrix.where(F.col("split") == split).select("cust_id", "brand_id", "txn")
-            text_exchange.write_delimited(rows, draft.path(split), separator)
-
-        def export_map(name: str, id_map: DataFrame) -> None:
-            text_exchange.write_delimited(id_map.select(*_MAP_COLUMNS[name]), draft.path(name), separator)
-            unreadable = text_exchange.count_unreadable_map_lines(output.spark, draft.path(name), separator)
-            draft.notes[f"unreadable_{name}_lines"] = unreadable
-
-        concurrently(
-            output.spark,
-            *[partial(export_split, split) for split in SPLITS],
-            partial(export_map, "party_map", party_map),
-            partial(export_map, "brand_map", brand_map),
-        )
+        _write_matrix(draft, matrix, party_map, brand_map)
     return draft
 
 
@@ -47,10 +52,7 @@ def import_matrix(exported: Version) -> DataFrame:
     """The exported matrix with party_id and brand decoded; null where the maps cannot name an id."""
     spark, separator = exported.spark, exported.notes["separator"]
     matrix = text_exchange.read_matrix(spark, exported.path(TRAIN), exported.path(VALID), separator)
-    maps = [
-        text_exchange.read_id_map(spark, exported.path(name), *columns, separator)
-        for name, columns in _MAP_COLUMNS.items()
-    ]
+    maps = [text_exchange.read_id_map(spark, exported.path(name), *ID_MAPS[name], separator) for name in ID_MAPS]
     return attach_names(matrix, *maps).select(*MATRIX_COLUMNS, "party_id", "brand")
 
 
@@ -64,3 +66,23 @@ def export_ranked_lists(lists: DataFrame, output: Output, separator: str = SEPAR
 def import_ranked_lists(exported: Version) -> DataFrame:
     """(cust_id, line, brands) of exported lists."""
     return text_exchange.read_ranked_lists(exported.spark, exported.path("lists"), exported.notes["separator"])
+
+
+def _write_matrix(draft: Draft, matrix: DataFrame, party_map: DataFrame, brand_map: DataFrame) -> None:
+    separator = draft.notes["separator"]
+
+    def write_split(split: str) -> None:
+        rows = matrix.where(F.col("split") == split).select("cust_id", "brand_id", "txn")
+        text_exchange.write_delimited(rows, draft.path(split), separator)
+
+    def write_map(name: str, id_map: DataFrame) -> None:
+        text_exchange.write_delimited(id_map.select(*ID_MAPS[name]), draft.path(name), separator)
+        unreadable = text_exchange.count_unreadable_map_lines(draft.spark, draft.path(name), separator)
+        draft.notes[f"unreadable_{name}_lines"] = unreadable
+
+    concurrently(
+        draft.spark,
+        *[partial(write_split, split) for split in SPLITS],
+        partial(write_map, "party_map", party_map),
+        partial(write_map, "brand_map", brand_map),
+    )

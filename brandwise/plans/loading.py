@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brandwise.config import SEPARATOR, FeedFiles
@@ -14,14 +14,10 @@ from brandwise.sources.outputs import Output, Version
 
 def load_feed(files: FeedFiles, feed: str, output: Output) -> Version:
     """Publish ``rows`` (split, party_id, brand, txn), noting how many lines were loaded, headers or rejected."""
-    skipped = Observation()
     parsed = parse_lines(read_lines(output.spark.read, files, [feed]), files.separator)
-    counted = parsed.select("split", "party_id", "brand", "txn", "reason").observe(
-        skipped, F.count_if(is_header()).alias("headers"), F.count_if(is_rejected()).alias("rejected")
-    )
-    with output.publish() as draft:
-        draft.write("rows", counted.where(is_loaded()).drop("reason"), loaded=F.count("*"))
-        draft.notes.update(skipped.get)
+    parsed = parsed.select("split", "party_id", "brand", "txn", "reason")
+    with output.publish() as draft, draft.counting(parsed, **_line_counts()) as counted:
+        draft.write("rows", counted.where(is_loaded()).drop("reason"))
     return draft
 
 
@@ -30,9 +26,8 @@ def quarantine_lines(lines: DataFrame, output: Output, separator: str = SEPARATO
 
     In ``strict`` mode any refused line but a header then fails the job; the quarantine is there to inspect.
     """
-    refused = parse_lines(lines, separator).where(~is_loaded()).select(*lines.columns, "reason")
-    with output.publish() as draft:
-        draft.write("refused", refused, headers=F.count_if(is_header()), rejected=F.count_if(is_rejected()))
+    with output.publish() as draft, draft.counting(parse_lines(lines, separator), **_line_counts()) as counted:
+        draft.write("refused", counted.where(~is_loaded()).select(*lines.columns, "reason"))
     if strict and draft.notes["rejected"]:
         raise RefusedLinesError(f"{draft.notes['rejected']} lines cannot be loaded; see {draft.path('refused')}")
     return draft
@@ -40,10 +35,14 @@ def quarantine_lines(lines: DataFrame, output: Output, separator: str = SEPARATO
 
 def merge_ratings(rows: DataFrame, output: Output) -> Version:
     """Publish ``totals`` (split, party_id, brand, txn) of typed feed rows, noting the number of ``skipped`` rows."""
-    skipped = Observation()
     unusable = F.col("party_id").isNull()
-    totals = total_by_pair(rows).observe(skipped, total(F.when(unusable, F.col("n_rows"))).alias("skipped"))
-    with output.publish() as draft:
+    skipped = total(F.when(unusable, F.col("n_rows")))
+    with output.publish() as draft, draft.counting(total_by_pair(rows), skipped=skipped) as totals:
         draft.write("totals", totals.where(~unusable).drop("n_rows"), ["split"])
-        draft.notes.update(skipped.get)
     return draft
+
+
+def _line_counts() -> dict[str, Column]:
+    """Counting lines before filtering them also keeps Spark from pushing the filter down and parsing twice."""
+    kinds = {"loaded": is_loaded(), "headers": is_header(), "rejected": is_rejected()}
+    return {name: F.count_if(kind) for name, kind in kinds.items()}

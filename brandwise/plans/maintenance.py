@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brandwise.model import FactorModel
-from brandwise.operators.encoding import MATRIX_COLUMNS, attach_ids, ids_for_new_names, is_usable
+from brandwise.operators.encoding import ID_MAPS, MATRIX_COLUMNS, attach_ids, ids_for_new_names, is_usable
 from brandwise.operators.filters import is_train
 from brandwise.operators.scoring import list_entries, rank_brands
 from brandwise.operators.skew import lookup
 from brandwise.session import concurrently
 from brandwise.sources.outputs import Draft, Output, Version
-from brandwise.sources.scratch import ScratchTable
 
 
 def adopt(output: Output, **tables: DataFrame) -> Version:
@@ -34,15 +33,11 @@ def extend_id_maps(credit: DataFrame, maps: Output) -> Version:
     stored = maps.current()
     with maps.publish() as draft:
 
-        def extend(table: str, name: str, id_: str) -> None:
-            added = ids_for_new_names(candidates, stored.read(table), name, id_)
+        def extend(table: str) -> None:
+            added = ids_for_new_names(candidates, stored.read(table), *ID_MAPS[table])
             draft.append(table, added, **{f"added_to_{table}": F.count("*")})
 
-        concurrently(
-            maps.spark,
-            partial(extend, "party_map", "party_id", "cust_id"),
-            partial(extend, "brand_map", "brand", "brand_id"),
-        )
+        concurrently(maps.spark, *[partial(extend, table) for table in ID_MAPS])
     return draft
 
 
@@ -60,16 +55,14 @@ def merge_into_matrix(
             .when(F.col("cust_id").isNull(), "party_unmapped")
             .when(F.col("brand_id").isNull(), "brand_unmapped")
         )
-        vetted = ScratchTable(attach_ids(rows, party_map, brand_map, "left").withColumn("reason", reason), "vetted")
-        accepted = F.col("reason").isNull()
-        merged = _add_to_matrix(output.current().read("matrix"), vetted.rows.where(accepted))
-        refused = vetted.rows.where(~accepted).select(*rows.columns, "reason", F.lit(delivery).alias("delivery"))
+        vetted = attach_ids(rows, party_map, brand_map, "left").select(*rows.columns, reason.alias("reason"))
+        refused = vetted.where(F.col("reason").isNotNull()).withColumn("delivery", F.lit(delivery))
+        accepted = attach_ids(rows.where(is_usable()), party_map, brand_map)
         concurrently(
             output.spark,
-            partial(draft.write, "matrix", merged, ["split"]),
+            partial(draft.write, "matrix", _add_to_matrix(output.current().read("matrix"), accepted), ["split"]),
             partial(draft.append, "quarantine", refused, quarantined_rows=F.count("*")),
         )
-        vetted.drop()
 
     return _apply_once(delivery, output, merge)
 
@@ -95,29 +88,21 @@ def load_daily_volumes(rows: DataFrame, delivery: str, output: Output) -> Versio
     day, brand and party are kept beside the volumes, and a touched day is recounted from them.
     """
 
+    def volumes(detail: DataFrame, parties: Column, restated: bool) -> DataFrame:
+        sums = detail.groupBy("txn_day", "brand").agg(F.sum("txn").alias("txn"), parties.alias("parties"))
+        return sums.withColumn("restated", F.lit(restated))
+
     def load(draft: Draft) -> None:
         dated = rows.where(is_usable() & F.col("txn_day").isNotNull())
         detail = dated.groupBy("txn_day", "brand", "party_id").agg(F.sum("txn").alias("txn"))
-        detail = detail.withColumn("load", F.lit(draft.number)).sortWithinPartitions("txn_day")
-        draft.append("detail", detail, days=F.sort_array(F.collect_set("txn_day")).cast("array<string>"))
-        days = F.split(F.lit(",".join(draft.notes["days"])), ",").try_cast("array<date>")
-        touched = F.col("txn_day").between(F.array_min(days), F.array_max(days))
-        volumes = (
-            draft.read("detail")
-            .where(touched & F.array_contains(days, F.col("txn_day")))
-            .groupBy("txn_day", "brand")
-            .agg(
-                F.sum("txn").alias("txn"),
-                F.count_distinct("party_id").alias("parties"),
-                (F.min("load") < draft.number).alias("seen_before"),
-            )
-        )
-        volumes = ScratchTable(volumes, "volumes")
-        restated = volumes.rows.groupBy("txn_day").agg(F.bool_or("seen_before").alias("restated"))
-        # One row per calendar day.
-        marked = volumes.rows.drop("seen_before").join(F.broadcast(restated), "txn_day")
-        draft.replace_partitions("volumes", marked, F.col("txn_day"))
-        volumes.drop()
+        days = F.collect_set("txn_day").cast("array<string>")
+        added = draft.append("detail", detail.sortWithinPartitions("txn_day"), days=days)
+        delivered, earlier = set(draft.notes["days"]), set(draft.previous.notes["days"] if draft.previous else ())
+        draft.notes["days"] = sorted(delivered | earlier)
+        first_seen = volumes(added.where(_on_days(delivered - earlier)), F.count("*"), restated=False)
+        seen_again = draft.read("detail").where(_on_days(delivered & earlier))
+        restated = volumes(seen_again, F.count_distinct("party_id"), restated=True)
+        draft.replace_partitions("volumes", first_seen.unionByName(restated), F.col("txn_day"))
 
     return _apply_once(delivery, output, load)
 
@@ -133,6 +118,12 @@ def _apply_once(delivery: str, output: Output, apply: Callable[[Draft], None]) -
     return draft
 
 
+def _on_days(days: Iterable[str]) -> Column:
+    """A condition on literal dates, by which the Parquet reader can skip the other days."""
+    dates = ", ".join(f"DATE '{day}'" for day in sorted(days))
+    return F.expr(f"txn_day IN ({dates})" if dates else "false")
+
+
 def _add_to_matrix(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     both = stored.select(*MATRIX_COLUMNS, F.lit(False).alias("delivered")).unionByName(
         delivered.select(*MATRIX_COLUMNS, F.lit(True).alias("delivered"))

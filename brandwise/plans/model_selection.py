@@ -17,7 +17,7 @@ from brandwise.operators.measures import model_ranks
 from brandwise.operators.placements import place_by_model, selected_purchases
 from brandwise.operators.skew import broadcast_if_small
 from brandwise.operators.training import RATING_SCALES, TrainingSet, training_ratings
-from brandwise.session import concurrently
+from brandwise.session import concurrently, small_table
 from brandwise.sources.model_store import load_model, save_model
 from brandwise.sources.outputs import Output, Version, Workspace
 from brandwise.sources.scratch import materialize
@@ -33,6 +33,7 @@ class Trial:
 
     @classmethod
     def of(cls, model: FactorModel, purchases: DataFrame, selected: DataFrame) -> Trial:
+        """Measure how the model ranks the selected brands that customers went on to buy."""
         ranks = model_ranks(place_by_model(purchases, model.for_brands(selected)), selected.count())
         return cls(model, *ranks.agg(F.count("model_rank"), F.avg("model_rank")).first())
 
@@ -49,10 +50,12 @@ class ModelRegistry:
         return save_model(model, self._models, **notes)
 
     def promote(self, saved: Version) -> None:
+        """Put a saved model in service, in one step."""
         with self._in_service.publish(model_version=saved.number):
             pass
 
     def in_service(self) -> Version:
+        """The model that was promoted last."""
         return self._models.version(self._in_service.current().notes["model_version"])
 
 
@@ -71,7 +74,8 @@ def tune(matrix: DataFrame, selected: DataFrame, grid: Sequence[ModelParams], ou
     trials = concurrently(output.spark, *[partial(run, params) for params in grid])
     best = _best(trials)
     save_model(trials[best].model, output, params=asdict(grid[best]), model_rank=trials[best].model_rank)
-    return output.spark.createDataFrame(
+    return small_table(
+        output.spark,
         [
             (i + 1, p.rank, float(p.reg_lambda), float(p.alpha), trial.customers, trial.model_rank, i == best)
             for i, (p, trial) in enumerate(zip(grid, trials))
@@ -91,7 +95,7 @@ def compare_rating_scales(matrix: DataFrame, selected: DataFrame, params: ModelP
         return scale, trial.customers, trial.model_rank
 
     rows = concurrently(matrix.sparkSession, *[partial(run, scale) for scale in RATING_SCALES])
-    return matrix.sparkSession.createDataFrame(rows, "scaling string, customers bigint, model_rank double")
+    return small_table(matrix.sparkSession, rows, "scaling string, customers bigint, model_rank double")
 
 
 def retrain_and_promote(
@@ -115,7 +119,8 @@ def retrain_and_promote(
     winner = _best(trials)
     if winner == 1:
         registry.promote(candidate)
-    return matrix.sparkSession.createDataFrame(
+    return small_table(
+        matrix.sparkSession,
         [
             (name, trial.customers, trial.model_rank, i == winner)
             for i, (name, trial) in enumerate(zip(("saved", "retrained"), trials))

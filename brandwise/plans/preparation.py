@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from brandwise.config import CREDIT, AllowListFile, FeedFiles, PreparationRules
 from brandwise.functions.numbers import total
 from brandwise.operators import filters
-from brandwise.operators.encoding import MATRIX_COLUMNS, assign_ids, attach_ids, tally_lines
+from brandwise.operators.encoding import ID_MAPS, MATRIX_COLUMNS, assign_ids, attach_ids, is_usable, tally_lines
 from brandwise.session import concurrently
 from brandwise.sources.allow_list import read_allow_list
-from brandwise.sources.feed_files import is_rejected, parse_lines, read_lines
+from brandwise.sources.feed_files import RefusedLinesError, is_rejected, parse_lines, read_lines
 from brandwise.sources.outputs import Draft, Output, Version, Workspace
 from brandwise.sources.scratch import ScratchTable
 
@@ -27,17 +27,28 @@ STAGES = (ENCODED, BRAND_FILTERED, CUSTOMER_FILTERED)
 
 @dataclass(frozen=True)
 class MatrixPaths:
-    """Where a purchase matrix and the brand map of its ids lie, both as Parquet."""
+    """Where a purchase matrix and the brand map of its ids lie, both as Parquet.
+
+    ``ids`` is a checksum of both id maps, if known. A model remembers it, because encoding other feeds gives the
+    same numbers to other names.
+    """
 
     matrix: str
     brand_map: str
+    ids: str | None = None
 
     @classmethod
     def prepared_in(cls, workspace: Workspace) -> MatrixPaths:
-        """The last fully prepared matrix, with the map it was encoded by even if a later run has begun."""
-        final = workspace.output(CUSTOMER_FILTERED).current()
-        encoded = workspace.output(ENCODED).version(final.notes["encoded_version"])
-        return cls(final.path("matrix"), encoded.path("brand_map"))
+        """The last fully prepared matrix."""
+        final, encoded = last_prepared(workspace)
+        ids = "/".join(str(encoded.notes[f"{table}_checksum"]) for table in ID_MAPS)
+        return cls(final.path("matrix"), encoded.path("brand_map"), ids)
+
+
+def last_prepared(workspace: Workspace) -> tuple[Version, Version]:
+    """The last finished final stage, and the encoding that it came from even if a later run has begun."""
+    final = workspace.output(CUSTOMER_FILTERED).current()
+    return final, workspace.output(ENCODED).version(final.notes["encoded_version"])
 
 
 def prepare(
@@ -61,8 +72,9 @@ def prepare(
             return finished
         return job(output=output, **run, **notes)
 
-    encoded = stage(ENCODED, partial(encode, feeds, id_feeds=rules.id_feeds))
-    selected = filters.select_brands(encoded.read("brand_map"), read_allow_list(workspace.spark, allow_list))
+    listed_names = read_allow_list(workspace.spark, allow_list)
+    encoded = stage(ENCODED, partial(encode, feeds, id_feeds=rules.id_feeds, strict=rules.strict))
+    selected = filters.select_brands(encoded.read("brand_map"), listed_names)
     by_brand = stage(BRAND_FILTERED, partial(filter_brands, encoded.read("matrix"), selected, rules.brand_threshold))
     by_customer = stage(
         CUSTOMER_FILTERED,
@@ -83,85 +95,135 @@ def describe_stages(stages: Mapping[str, Version]) -> DataFrame:
     return reduce(DataFrame.unionByName, described)
 
 
-def encode(feeds: FeedFiles, output: Output, id_feeds: Sequence[str] = (CREDIT,), **notes: Any) -> Version:
+def encode(
+    feeds: FeedFiles, output: Output, id_feeds: Sequence[str] = (CREDIT,), strict: bool = False, **notes: Any
+) -> Version:
     """Publish ``party_map``, ``brand_map``, the ``matrix`` of both feeds and the ``quarantine`` of rejected lines.
 
     Only names in the training lines of ``id_feeds`` get ids, and a pair needs both to enter the matrix.
+    In ``strict`` mode a single rejected line fails the job, and the earlier output stays in place.
     """
     parsed = parse_lines(read_lines(output.spark.read, feeds), feeds.separator)
-    tally = ScratchTable(tally_lines(parsed, id_feeds), "tally")
-    pairs = tally.rows.where(F.col("party_id").isNotNull())
-    named = pairs.where("earns_ids")
-    rejected = tally.rows.select("split", "refused.*", "copies").where(is_rejected())
-    with output.publish(**notes) as draft:
-        party_map, brand_map, _ = concurrently(
+    with ScratchTable(tally_lines(parsed, id_feeds), "tally") as tally, output.publish(**notes) as draft:
+        pairs = tally.where(F.col("party_id").isNotNull())
+        rejected = tally.select("split", "refused.*", "copies").where(is_rejected())
+        concurrently(
             output.spark,
-            lambda: draft.write("party_map", assign_ids(named, "party_id", "cust_id"), customers=F.count("*")),
-            lambda: draft.write("brand_map", assign_ids(named, "brand", "brand_id"), brands=F.count("*")),
-            lambda: draft.write("quarantine", rejected, rejected_lines=total("copies")),
+            *[partial(_write_id_map, draft, table, pairs.where("earns_ids")) for table in ID_MAPS],
+            partial(draft.write, "quarantine", rejected, rejected_lines=total("copies")),
         )
-        write_matrix(draft, attach_ids(pairs, party_map, brand_map))
-    tally.drop()
+        if strict and (n_rejected := draft.notes["rejected_lines"]):
+            raise RefusedLinesError(f"{n_rejected} lines cannot be loaded; see {draft.path('quarantine')}")
+        write_matrix(draft, attach_ids(pairs, draft.read("party_map"), draft.read("brand_map")))
+    return draft
+
+
+def build_id_maps(credit: DataFrame, output: Output) -> Version:
+    """Publish ``party_map`` and ``brand_map`` for the names of a typed credit feed's usable training rows."""
+    named = credit.where(filters.is_train() & is_usable())
+    with output.publish() as draft:
+        concurrently(output.spark, *[partial(_write_id_map, draft, table, named) for table in ID_MAPS])
     return draft
 
 
 def filter_brands(matrix: DataFrame, selected: DataFrame, threshold: float, output: Output, **notes: Any) -> Version:
-    """Publish the ``matrix`` without its low-volume brands, and the totals that decided it."""
+    """Publish the ``matrix`` without its low-volume brands, and the ``brand_totals`` that decided it.
+
+    The totals also go to a report, and the numbers of all and of kept brands to the notes.
+    """
     with output.publish(**notes) as draft:
-        totals = write_brand_totals(draft, matrix, selected, threshold)
-        write_matrix(draft, filters.of_brands(matrix, filters.kept_brands(totals, selected)))
+        totals = draft.write(
+            "brand_totals",
+            filters.brand_totals(matrix, selected, threshold),
+            all_brands=F.count("*"),
+            kept_brands=F.count_if(F.col("over_threshold") & ~F.col("allow_listed")) + selected.count(),
+        )
+        concurrently(
+            output.spark,
+            partial(write_matrix, draft, filters.of_brands(matrix, filters.kept_brands(totals, selected))),
+            partial(draft.write_report, "all_brands_report", totals, draft.notes["all_brands"]),
+        )
+    return draft
+
+
+def report_brand_totals(
+    matrix: DataFrame, brand_map: DataFrame, selected: DataFrame, threshold: float, output: Output
+) -> Version:
+    """Publish what :func:`filter_brands` would decide, with the brands' names: ``brand_totals`` and its report."""
+    totals = filters.brand_totals(matrix, selected, threshold)
+    named = totals.join(brand_map, "brand_id", "left").select("brand_id", "brand", *totals.columns[1:])
+    with output.publish() as draft:
+        stored = draft.write("brand_totals", named, all_brands=F.count("*"))
+        draft.write_report("all_brands_report", stored, draft.notes["all_brands"])
     return draft
 
 
 def filter_customers(matrix: DataFrame, threshold: int, output: Output, **notes: Any) -> Version:
-    """Publish the ``matrix`` without its low-activity customers, and the counts that decided it."""
+    """Publish the ``matrix`` without its low-activity customers, and all that :func:`report_customer_counts` does."""
     with output.publish(**notes) as draft:
-        counts = write_customer_counts(draft, matrix, threshold)
-        write_matrix(draft, filters.of_customers(matrix, counts.where("kept")))
+        kept = _write_customer_counts(draft, matrix, threshold).where("kept")
+        concurrently(
+            output.spark,
+            partial(write_matrix, draft, filters.of_customers(matrix, kept)),
+            partial(_write_customer_reports, draft),
+        )
+    return draft
+
+
+def report_customer_counts(matrix: DataFrame, threshold: int, output: Output) -> Version:
+    """Publish ``customer_counts``, reports of all and of the kept customers, and their numbers as notes."""
+    with output.publish() as draft:
+        _write_customer_counts(draft, matrix, threshold)
+        _write_customer_reports(draft)
+    return draft
+
+
+def filter_to_core(matrix: DataFrame, selected: DataFrame, rules: PreparationRules, output: Output) -> Version:
+    """Publish the largest part of the ``matrix`` in which both thresholds hold at once."""
+    core = filters.stable_core(matrix, selected, rules.brand_threshold, rules.customer_threshold)
+    with output.publish() as draft:
+        write_matrix(draft, core)
     return draft
 
 
-def write_brand_totals(draft: Draft, matrix: DataFrame, selected: DataFrame, threshold: float) -> DataFrame:
-    """Add ``brand_totals``, their report, and the numbers of all and of kept brands to a version."""
-    totals = draft.write(
-        "brand_totals",
-        filters.brand_totals(matrix, selected, threshold),
-        all_brands=F.count("*"),
-        kept_brands=F.count_if(F.col("over_threshold") & ~F.col("allow_listed")) + selected.count(),
+def write_matrix(draft: Draft, matrix: DataFrame) -> DataFrame:
+    """Add ``matrix``, with a folder and a row count per split, to a version."""
+    return draft.write(
+        "matrix",
+        matrix.select(*MATRIX_COLUMNS),
+        ["split"],
+        train_rows=F.count_if(filters.is_train()),
+        valid_rows=F.count_if(filters.is_valid()),
     )
-    draft.write_report("all_brands_report", totals, draft.notes["all_brands"])
-    return totals
 
 
-def write_customer_counts(draft: Draft, matrix: DataFrame, threshold: int) -> DataFrame:
-    """Add ``customer_counts``, reports of all and of the kept customers, and their numbers to a version."""
-    counts = draft.write(
+def _write_id_map(draft: Draft, table: str, named: DataFrame) -> None:
+    name, id_ = ID_MAPS[table]
+    notes = {f"{table}_rows": F.count("*"), f"{table}_checksum": F.hex(F.bit_xor(F.xxhash64(id_, name)))}
+    draft.write(table, assign_ids(named, name, id_), **notes)
+
+
+def _write_customer_counts(draft: Draft, matrix: DataFrame, threshold: int) -> DataFrame:
+    return draft.write(
         "customer_counts",
         filters.customer_brand_counts(matrix, threshold),
         all_customers=F.count("*"),
         kept_customers=F.count_if("kept"),
         excluded_customers=F.count_if(~F.col("kept")),
     )
+
+
+def _write_customer_reports(draft: Draft) -> None:
+    counts = draft.read("customer_counts")
     concurrently(
         draft.spark,
         partial(draft.write_report, "all_customers_report", counts, draft.notes["all_customers"]),
         partial(draft.write_report, "kept_customers_report", counts.where("kept"), draft.notes["kept_customers"]),
     )
-    return counts
-
-
-def write_matrix(draft: Draft, matrix: DataFrame) -> DataFrame:
-    """Add ``matrix``, with a folder and a row count per split, to a version."""
-    return draft.write(
-        "matrix",
-        matrix.select(*MATRIX_COLUMNS),
-        ["split"],
-        train_rows=F.count_if(filters.is_train()),
-        valid_rows=F.count_if(filters.is_valid()),
-    )
 
 
 def _begin_attempt(record: Output, settings: str, resume: bool) -> dict[str, Any]:
+    """Record, and return, which run this is and which attempt at it."""
     last = record.latest() if resume else None
     if last is None:
         run = {"run": uuid.uuid4().hex, "attempt": 1}

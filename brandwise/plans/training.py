@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import asdict
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +29,8 @@ def train_and_rank(
 ) -> DataFrame:
     """Fit and save a model, then publish each customer's ranking of the selected brands by the saved model."""
     matrix, selected = read_matrix_and_selection(workspace.spark, paths, allow_list)
-    model = load_model(train(matrix, workspace, params))
-    return publish_ranked_lists(model, selected, workspace.output(RANKED_LISTS), with_scores=True)
+    model = load_model(train(matrix, workspace, params, ids=paths.ids))
+    return publish_ranked_lists(model, selected, workspace.output(RANKED_LISTS), with_scores=True, ids=paths.ids)
 
 
 def read_matrix_and_selection(
@@ -40,14 +41,14 @@ def read_matrix_and_selection(
     return read_table(spark, "interactions", paths.matrix), select_brands(brand_map, read_allow_list(spark, allow_list))
 
 
-def train(matrix: DataFrame, workspace: Workspace, params: ModelParams = ModelParams()) -> Version:
+def train(matrix: DataFrame, workspace: Workspace, params: ModelParams = ModelParams(), **notes: Any) -> Version:
     """Fit a model to the log-scaled training counts and save it, with its parameters, in place of any earlier one."""
     model, set_aside = concurrently(
         workspace.spark,
         lambda: TrainingSet(training_ratings(matrix)).fit(params),
         lambda: set_aside_unrated(matrix, workspace.output("unrated")),
     )
-    return save_model(model, workspace.output(MODEL), params=asdict(params), unrated_rows=set_aside)
+    return save_model(model, workspace.output(MODEL), params=asdict(params), unrated_rows=set_aside, **notes)
 
 
 def set_aside_unrated(matrix: DataFrame, output: Output) -> int:
@@ -58,11 +59,12 @@ def set_aside_unrated(matrix: DataFrame, output: Output) -> int:
 
 
 def publish_ranked_lists(
-    model: FactorModel, selected: DataFrame, output: Output, with_scores: bool = False
+    model: FactorModel, selected: DataFrame, output: Output, with_scores: bool = False, **notes: Any
 ) -> DataFrame:
     """Publish ``lists`` (cust_id, brands): all selected brands that have a vector, best first, for every customer."""
-    lists = rank_brands(model.customers, model.for_brands(selected).brands)
-    return output.replace("lists", lists if with_scores else lists.drop("scores"))
+    lists = rank_brands(model.customers, model.for_brands(selected).brands, with_scores=with_scores)
+    with output.publish(**notes) as draft:
+        return draft.write("lists", lists)
 
 
 def refresh(matrix: DataFrame, brands: DataFrame, workspace: Workspace, params: ModelParams, run: str) -> Version:

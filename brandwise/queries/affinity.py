@@ -5,45 +5,70 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from brandwise.operators import copurchase, graph, neighbours
-from brandwise.operators.segments import taste_segments
+from brandwise.plans.campaigns import segment_customers
 from brandwise.queries.inputs import Inputs
 
 
 def similar_brands(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """For each brand of the stored model, the ten that appeal to the most similar tastes."""
+    """For each brand of the stored model, the ten that appeal to the most similar tastes.
+
+    Columns: brand_id, pos, other_brand_id, cosine
+    """
     return neighbours.similar_brands(Inputs(spark, sf_dir)["brand_factors"], top=10)
 
 
 def approx_lookalike_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """For each customer of the stored model, about the ten with the most similar tastes."""
+    """For each customer of the stored model, about the ten with the most similar tastes.
+
+    They are where to look when an audience that responded well is to be widened.
+
+    Columns: cust_id, pos, other_cust_id, cosine
+    """
     return neighbours.lookalike_customers(Inputs(spark, sf_dir)["customer_factors"], top=10)
 
 
 def customer_taste_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each customer's place among twelve taste segments. The segment means are saved."""
+    """Each customer's place among twelve taste segments, for campaigns that cannot be personal.
+
+    Columns: cust_id, segment, distance
+    """
     inputs = Inputs(spark, sf_dir)
-    members, means = taste_segments(inputs["customer_factors"], count=12)
-    inputs.output("segments").replace("means", means)
-    return members
+    return segment_customers(inputs["customer_factors"], inputs.output("segments"), count=12).read("members")
 
 
 def brand_copurchase(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """For each brand, the ten whose buyers overlap most with its own."""
+    """For each brand, the ten whose buyers overlap most with its own.
+
+    Columns: brand_id, pos, other_brand_id, shared, jaccard
+    """
     return copurchase.copurchased_brands(Inputs(spark, sf_dir).matrix, top=10)
 
 
 def copurchase_offers(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Ten new selected brands per customer from co-purchases alone: a model-free rival to the factor model."""
+    """Ten new selected brands per customer from co-purchases alone, with no model to train.
+
+    Columns: cust_id, pos, brand_id, score
+    """
     inputs = Inputs(spark, sf_dir)
     return copurchase.copurchase_offers(inputs.matrix, inputs.selected, top=10)
 
 
 def brand_random_walk_affinity(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Twenty partner brands per selected brand, found through chains of shared customers."""
+    """Twenty partner brands per selected brand, found through chains of shared customers.
+
+    A small brand has too few buyers for direct overlaps to mean much; a walk also draws on their brands' buyers.
+
+    Columns: seed_brand_id, pos, brand_id, mass
+    """
     inputs = Inputs(spark, sf_dir)
     return graph.random_walk_partners(inputs.matrix, inputs.selected)
 
 
 def purchase_graph_components(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Groups of customers and brands that no purchase links to the rest; a model learns nothing across them."""
+    """Groups of customers and brands that no purchase links to the rest.
+
+    Scores across two such groups rest on no evidence at all. Closed-loop cards are the usual cause.
+
+    Columns: side, id, component, customers, brands
+    """
     return graph.components(Inputs(spark, sf_dir).matrix)

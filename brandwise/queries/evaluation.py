@@ -18,113 +18,210 @@ TOP = 10
 
 
 def recommender_end_to_end(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The scorecard of a whole run from the raw feed files: prepare, train, rank and evaluate."""
+    """The scorecard of a whole run from the raw feed files: prepare, train, rank and evaluate.
+
+    This is ``brandwise run``. The rows are those of :func:`evaluate_saved_model`.
+
+    Columns: metric, n, metric_value, customers
+    """
     inputs = Inputs(spark, sf_dir)
     return run_recommender(spark, Settings(inputs.feed_files, inputs.allow_list_file, inputs.workspace.root.path))
 
 
 def evaluate_saved_model(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The scorecard of the stored model: mean normalised rank, history benchmark and all hit rates."""
+    """The scorecard of the stored model: mean normalised rank, history benchmark and all hit rates.
+
+    This is ``brandwise evaluate``. Both ranks have n = 0; the new, repeat and all rate have a row per cut-off.
+
+    Columns: metric, n, metric_value, customers
+    """
     inputs = Inputs(spark, sf_dir)
     paths = MatrixPaths(inputs.location("interactions").path, inputs.location("brand_map").path)
     return evaluation.evaluate(inputs.saved_model.root.path, paths, inputs.allow_list_file, inputs.workspace)
 
 
 def rank_and_benchmark(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per customer, the normalised rank of their validation purchases by the stored model and by their history."""
+    """Per customer, the normalised rank of their validation purchases by the stored model and by their history.
+
+    A model earns its keep where its rank is the lower one. The history lists all of a customer's brands, so its
+    rank can exceed 1.
+
+    Columns: cust_id, n_valid, n_unscored, model_rank, benchmark_rank
+    """
     inputs = Inputs(spark, sf_dir)
     model = load_model(inputs.saved_model)
     return evaluation.rank_and_benchmark(model, inputs.matrix, inputs.selected, inputs.workspace).read("ranks")
 
 
 def rank_positions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Where each validation purchase of a selected brand stands in the stored model's ranking; null if unranked."""
+    """Where each validation purchase of a selected brand stands in the stored model's ranking; null if unranked.
+
+    These are the single positions behind a customer's model rank.
+
+    Columns: cust_id, brand_id, pos
+    """
     inputs = Inputs(spark, sf_dir)
     return placements.place_by_model(inputs.purchases, inputs.selected_model).select("cust_id", "brand_id", "pos")
 
 
 def benchmark_positions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Where each validation purchase of a selected brand stands in the buyer's history, as the benchmark counts it."""
+    """Where each validation purchase of a selected brand stands in the buyer's history, as the benchmark counts it.
+
+    Columns: cust_id, brand_id, in_history, pos
+    """
     inputs = Inputs(spark, sf_dir)
     histories = placements.purchase_order(inputs.matrix.where(is_train()))
     placed = placements.place_in_rankings(inputs.purchases, histories, inputs.selected).where("has_list")
-    position = measures.benchmark_position(inputs.selected.count())
+    position = measures.benchmark_position("pos", inputs.selected.count())
     return placed.select("cust_id", "brand_id", F.col("pos").isNotNull().alias("in_history"), position.alias("pos"))
 
 
 def recall_at_cutoffs(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The new, repeat and overall hit rate of the published lists at each cut-off."""
+    """The new, repeat and overall hit rate of the published lists at each cut-off.
+
+    Repeat purchases are easy to foresee, so the rate on brands that are new to the customer is reported apart.
+
+    Columns: n, new_rate, repeat_rate, all_rate, new_customers, repeat_customers
+    """
     inputs = Inputs(spark, sf_dir)
     rates = measures.hit_rates(_saved_flags(inputs), EvaluationRules()).drop("all_customers")
     return evaluation.publish_report("hit_rates", rates, inputs.workspace)
 
 
 def popularity_baseline_recall(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The hit rates of one best-seller list for everybody: the bar that a personal ranking must clear."""
+    """The hit rates of one best-seller list for everybody: the bar that a personal ranking must clear.
+
+    Columns: n, new_rate, repeat_rate, all_rate, new_customers, repeat_customers
+    """
     inputs = Inputs(spark, sf_dir)
     placed = placements.place_in_common_list(inputs.purchases, placements.best_sellers(inputs.matrix, inputs.selected))
     return measures.hit_rates(measures.hit_flags(placed), EvaluationRules()).drop("all_customers")
 
 
 def validation_hit_flags(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Where each validation purchase stood in the customer's published list, and whether it was new to them."""
+    """Where each validation purchase stood in the customer's published list, and whether it was new to them.
+
+    Like all hit rates, it covers the customers who have a list and bought some selected brand in training.
+
+    Columns: cust_id, brand_id, pos, is_new
+    """
     return _saved_flags(Inputs(spark, sf_dir))
 
 
+def evaluation_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many validation purchases the hit rates cover, and why they leave out the others.
+
+    Columns: outcome, purchases, customers
+    """
+    inputs = Inputs(spark, sf_dir)
+    return list_quality.evaluation_coverage(_saved_placements(inputs), inputs.matrix, inputs.selected)
+
+
 def hit_rates_by_customer(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each customer's new, repeat and overall hit rate in the first ten places of their published list."""
+    """Each customer's new, repeat and overall hit rate in the first ten places of their published list.
+
+    Columns: cust_id, n_new, n_repeat, new_rate, repeat_rate, all_rate
+    """
     flags = _saved_flags(Inputs(spark, sf_dir))
     return measures.hit_rates_by_customer(flags, EvaluationRules(cutoffs=(TOP,))).drop("n")
 
 
 def recall_by_brand(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """For which selected brands the published top tens catch new and repeat buyers."""
+    """For which selected brands the published top tens catch new and repeat buyers.
+
+    Columns: brand_id, new_buyers, repeat_buyers, new_rate, repeat_rate
+    """
     return list_quality.hit_rates_by_brand(_saved_flags(Inputs(spark, sf_dir)), TOP)
 
 
 def recall_by_activity_band(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How the top-ten hit rates differ between customers with short and long purchase histories."""
+    """How the top-ten hit rates differ between customers with short and long purchase histories.
+
+    Band 4 holds the customers with 4 to 7 training brands, band 8 those with 8 to 15, and so on.
+
+    Columns: band, customers, new_rate, repeat_rate
+    """
     inputs = Inputs(spark, sf_dir)
     return list_quality.hit_rates_by_activity(_saved_flags(inputs), inputs.matrix, TOP)
 
 
 def recall_confidence_intervals(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """95% intervals on the new and repeat hit rates of the published lists."""
+    """95% intervals on the new and repeat hit rates of the published lists.
+
+    A change that stays inside them may just be another draw of customers.
+
+    Columns: kind, n, customers, rate, low, high
+    """
     return list_quality.hit_rate_intervals(_saved_flags(Inputs(spark, sf_dir)), CUTOFFS)
 
 
 def ranking_quality_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Precision, reciprocal rank, average precision and NDCG of the published lists at each cut-off."""
+    """Precision, reciprocal rank, average precision and NDCG of the published lists at each cut-off.
+
+    Unlike a hit rate, the last three reward a hit the more, the nearer it is to the top.
+
+    Columns: n, customers, precision_at_n, reciprocal_rank, average_precision, ndcg
+    """
     return list_quality.ranking_quality(_saved_placements(Inputs(spark, sf_dir)), CUTOFFS)
 
 
 def history_benchmark_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The history benchmark with favourites last or first, over all or only the selected brands."""
+    """The history benchmark with favourites last or first, over all or only the selected brands.
+
+    The scorecard uses (``asc``, ``all``). The other three show how much of a model's lead rests on that choice.
+
+    Columns: direction, brand_scope, benchmark_rank, customers
+    """
     inputs = Inputs(spark, sf_dir)
     return measures.benchmark_variants(inputs.matrix, inputs.selected)
 
 
 def compare_model_with_saved_lists(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """On the same customers, whether the stored model catches more purchases than the published lists."""
+    """On the same customers, whether the stored model catches more purchases than the published lists.
+
+    The standard error is that of the mean difference per customer.
+
+    Columns: n, customers, model_recall, saved_recall, wins, losses, std_error
+    """
     inputs = Inputs(spark, sf_dir)
     by_model = placements.place_by_model(inputs.purchases, inputs.selected_model)
     return list_quality.paired_recall(by_model, _saved_placements(inputs), CUTOFFS)
 
 
 def ranking_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How much each customer's list would change if the stored model replaced the published lists."""
+    """How much each customer's list would change if the stored model replaced the published lists.
+
+    Columns: cust_id, common_brands, mean_shift, top10_overlap, same_first
+    """
     inputs = Inputs(spark, sf_dir)
     return list_quality.ranking_drift(inputs.model, inputs["saved_rankings"], inputs.selected)
 
 
 def brand_exposure(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How often each selected brand is shown in the published top tens, against how often it is bought."""
+    """How often each selected brand is shown in the published top tens, against how often it is bought.
+
+    Columns: brand_id, shown, mean_pos, buyers, shown_share, buyer_share
+    """
     inputs = Inputs(spark, sf_dir)
     return list_quality.brand_exposure(inputs["saved_rankings"], inputs.matrix, inputs.selected, TOP)
 
 
+def catalogue_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """At each cut-off, how many of the selected brands the published lists show at all, and how evenly.
+
+    Lists can reach good hit rates by showing everybody the same few brands, which does nothing for the others.
+
+    Columns: n, entries, brands, coverage, effective_brands
+    """
+    inputs = Inputs(spark, sf_dir)
+    return list_quality.catalogue_coverage(inputs["saved_rankings"], inputs.selected, CUTOFFS)
+
+
 def purchase_lists(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each customer's brands from least to most bought: all in training, the selected ones in validation."""
+    """Each customer's brands from least to most bought: all in training, the selected ones in validation.
+
+    Columns: split, cust_id, brands
+    """
     inputs = Inputs(spark, sf_dir)
     lists = placements.purchase_lists(placements.listed_purchases(inputs.matrix, inputs.selected))
     return inputs.output("purchase_lists").replace("lists", lists, ["split"])

@@ -75,6 +75,19 @@ POPULARITY_BASELINE_RECALL = f"WITH {PURCHASES}, {BEST_SELLER_LISTS}, {HIT_RATES
 
 VALIDATION_HIT_FLAGS = f"WITH {PURCHASES}, {SAVED_LISTS}, {HIT_RATES} SELECT * FROM flags"
 
+EVALUATION_COVERAGE = f"""
+WITH {PURCHASES},
+judged AS (
+    SELECT cust_id,
+           CASE WHEN brand_id NOT IN (SELECT brand_id FROM selected) THEN 'not_selected'
+                WHEN cust_id NOT IN (SELECT cust_id FROM saved_rankings) THEN 'no_list'
+                WHEN cust_id NOT IN (SELECT cust_id FROM history) THEN 'no_history'
+                WHEN pos IS NULL THEN 'unlisted' ELSE 'listed' END AS outcome
+    FROM valid LEFT JOIN saved_rankings USING (cust_id, brand_id)
+)
+SELECT outcome, count(*) AS purchases, count(DISTINCT cust_id) AS customers FROM judged GROUP BY outcome
+"""
+
 HIT_RATES_BY_CUSTOMER = f"""
 WITH {PURCHASES}, {SAVED_LISTS}, {HIT_RATES} SELECT * EXCLUDE (n) FROM customer_rates WHERE n = 10
 """
@@ -169,6 +182,17 @@ SELECT *, shown / nullif(sum(shown) OVER (), 0) AS shown_share, buyers / nullif(
 FROM counts
 """
 
+CATALOGUE_COVERAGE = f"""
+WITH {PURCHASES},
+shares AS (
+    SELECT n, brand_id, count(*) AS shown, shown / sum(shown) OVER (PARTITION BY n) AS share
+    FROM cutoffs, saved_rankings SEMI JOIN selected USING (brand_id) WHERE pos < n GROUP BY n, brand_id
+)
+SELECT n, coalesce(sum(shown), 0)::BIGINT AS entries, count(brand_id) AS brands, brands / nullif(k, 0) AS coverage,
+       1 / sum(share * share) AS effective_brands
+FROM selection, cutoffs LEFT JOIN shares USING (n) GROUP BY n, k
+"""
+
 PURCHASE_LISTS = f"""
 WITH {SELECTED}
 SELECT split, cust_id, list(brand_id ORDER BY txn, brand_id) AS brands

@@ -10,58 +10,123 @@ from brandwise.sources.allow_list import listed_names
 
 
 def encoding_loss_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How much of each feed is lost because only names in the credit training rows get ids."""
+    """How much of each feed is lost because only names in the credit training rows get ids.
+
+    If it is too much, ``PreparationRules.id_feeds`` can give ids to debit names as well.
+
+    Columns: feed, split, outcome, n_rows, parties, brands, txn
+    """
     return feed_reports.encoding_losses(Inputs(spark, sf_dir).usable_rows)
 
 
 def feed_overlap_by_brand(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per brand, the volume that each feed brings and the buyers that they share."""
+    """Per brand, the volume that each feed brings and the buyers that they share.
+
+    Columns: brand, credit_txn, debit_txn, credit_only_parties, debit_only_parties, shared_parties
+    """
     return feed_reports.feed_overlap(Inputs(spark, sf_dir).usable_rows)
 
 
+def delivery_delays(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What share of each feed's rows has arrived within so many days of the purchase.
+
+    It tells how long after the end of a period a training run or a daily report should wait.
+
+    Columns: feed, wait_days, arrived_rows, missing_rows, arrived_share
+    """
+    return feed_reports.delivery_delays(Inputs(spark, sf_dir).usable_rows, (0, 1, 2, 3, 7, 14, 30, 60, 90))
+
+
 def brand_long_tail(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All merchant names by training volume, with the share of transactions that the leading ones cover."""
+    """All merchant names by training volume, with the share of transactions that the leading ones cover.
+
+    Columns: brand, txn, parties, place, cumulative_share
+    """
     return feed_reports.long_tail(Inputs(spark, sf_dir).usable_rows)
 
 
 def category_affinity(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each credit card holder's profile by merchant category, against the whole population."""
+    """Each credit card holder's profile by merchant category, against the whole population.
+
+    A lift of 2 means that the category has twice the share of their purchases that it has of everybody's.
+
+    Columns: party_id, mcc, txn, share, lift
+    """
     return feed_reports.category_affinity(Inputs(spark, sf_dir)["credit_txns"])
 
 
 def monthly_new_and_repeat_buyers(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each brand's first-time and returning buyers per month."""
+    """Each brand's first-time and returning buyers per month of purchase.
+
+    Columns: brand, month_start, new_buyers, repeat_buyers
+    """
     return feed_reports.new_and_repeat_buyers(Inputs(spark, sf_dir).usable_rows)
 
 
 def rolling_monthly_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The monthly hit rate of recommending everyone their ten favourites, from only what had arrived by then."""
+    """The monthly hit rate of recommending everyone their ten favourites, from only what had arrived by then.
+
+    One validation period gives one figure; this shows how much such a figure moves over the year.
+
+    Columns: month_start, parties, hit_rate
+    """
     return feed_reports.history_backtest(Inputs(spark, sf_dir).usable_rows, top=10)
 
 
 def brand_spelling_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Merchant names that differ only in case, spacing or accent encoding, and so would get separate ids."""
+    """Merchant names that differ only in case, spacing or accent encoding, and so would get separate ids.
+
+    Columns: brand, main_brand, n_rows, n_spellings
+    """
     return merchant_names.spelling_variants(Inputs(spark, sf_dir).feed_rows)
 
 
 def match_merchant_names(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every feed merchant name and allow-list entry, with the known brand it means and how that was found."""
+    """Every feed merchant name and allow-list entry, with the known brand it means and how that was found.
+
+    Columns: source, name, n_rows, method, ambiguous, brand_id, brand
+    """
+    return _name_matches(Inputs(spark, sf_dir))
+
+
+def matched_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Transaction totals per known brand, with the purchases under its stray names counted in.
+
+    ``recovered_txn`` is the part that an exact comparison of names would have lost.
+
+    Columns: split, party_id, brand_id, txn, recovered_txn
+    """
     inputs = Inputs(spark, sf_dir)
-    names = merchant_names.names_to_match(inputs.feed_rows, inputs["allow_list"])
-    return merchant_names.match_names(names, inputs["brand_map"])
+    return merchant_names.total_by_matched_brand(inputs.usable_rows, _name_matches(inputs))
 
 
 def approx_brand_reach(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """About how many different parties each brand reaches, per month and overall."""
+    """About how many different parties each brand reaches, per month and overall.
+
+    Columns: brand, span, reach
+    """
     return sketches.brand_reach(Inputs(spark, sf_dir).usable_rows)
 
 
 def approx_threshold_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Estimated percentiles of brand volume, brands per party and pair counts, to set thresholds by."""
+    """Estimated percentiles of brand volume, brands per party and pair counts, to set thresholds by.
+
+    Columns: measure, pct, estimate
+    """
     return sketches.threshold_quantiles(Inputs(spark, sf_dir).usable_rows)
 
 
 def approx_audience_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """About how many buyers each two allow-listed brands have together and in common."""
+    """About how many buyers each two allow-listed brands have together and in common.
+
+    Brands with few buyers in common gain the most from a joint campaign.
+
+    Columns: brand_a, brand_b, combined, shared
+    """
     inputs = Inputs(spark, sf_dir)
     return sketches.audience_overlap(inputs.usable_rows, listed_names(inputs["allow_list"]))
+
+
+def _name_matches(inputs: Inputs) -> DataFrame:
+    names = merchant_names.names_to_match(inputs.feed_rows, inputs["allow_list"])
+    return merchant_names.match_names(names, inputs["brand_map"])

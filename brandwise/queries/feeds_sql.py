@@ -32,6 +32,14 @@ SELECT brand, coalesce(sum(txn) FILTER (feed = 'credit'), 0) AS credit_txn,
 FROM marked GROUP BY brand
 """
 
+DELIVERY_DELAYS = f"""
+WITH {USABLE},
+waits AS (SELECT unnest([0, 1, 2, 3, 7, 14, 30, 60, 90]) AS wait_days)
+SELECT feed, wait_days, count(*) FILTER (received_at::DATE <= txn_day + wait_days) AS arrived_rows,
+       count(*) - arrived_rows AS missing_rows, arrived_rows / count(*) AS arrived_share
+FROM usable, waits WHERE txn_day IS NOT NULL GROUP BY feed, wait_days
+"""
+
 BRAND_LONG_TAIL = f"""
 WITH {USABLE},
 brands AS (

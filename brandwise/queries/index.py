@@ -8,10 +8,12 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+Query = Callable[[SparkSession, str], DataFrame]
+
 AREAS = ("preparation", "training", "evaluation", "recommendations", "maintenance", "feeds", "affinity", "streams")
 
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+def named_queries() -> dict[str, Query]:
     """Every function of ``(spark, sf_dir)`` in the query modules."""
     return {
         name: member
@@ -21,6 +23,16 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def purpose_of(query: Query) -> str:
+    """The first line of a query's documentation."""
+    return inspect.getdoc(query).partition("\n")[0]
+
+
+def columns_of(query: Query) -> list[str]:
+    """The names of a query's columns, as the last line of its documentation gives them."""
+    return inspect.getdoc(query).rpartition("Columns: ")[2].split(", ")
+
+
 def restated_in_sql() -> dict[str, str]:
     """The SQL statement of each query that has one: the constant of the same name in the module beside it."""
     statements = {

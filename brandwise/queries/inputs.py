@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from brandwise.config import AllowListFile, FeedFiles
+from brandwise.config import FEEDS, AllowListFile, FeedFiles
 from brandwise.model import FactorModel
 from brandwise.operators.encoding import combine_feeds, is_usable
 from brandwise.operators.filters import select_brands
 from brandwise.operators.placements import selected_purchases
-from brandwise.operators.skew import use_all_cores
 from brandwise.sources.allow_list import listed_names, read_allow_list, write_allow_list
 from brandwise.sources.feed_files import write_feed_files
 from brandwise.sources.model_store import save_model
@@ -40,14 +41,17 @@ class Inputs(Tables):
 
     @cached_property
     def usable_rows(self) -> DataFrame:
+        """The typed rows that have both names and a finite count."""
         return self.feed_rows.where(is_usable())
 
     @cached_property
     def selected(self) -> DataFrame:
+        """The ids of the allow-listed brands."""
         return select_brands(self["brand_map"], listed_names(self["allow_list"]))
 
     @cached_property
     def purchases(self) -> DataFrame:
+        """Each customer's selected brands in training and in validation."""
         return selected_purchases(self.matrix, self.selected)
 
     @cached_property
@@ -66,7 +70,11 @@ class Inputs(Tables):
     @cached_property
     def feed_files(self) -> FeedFiles:
         """The raw extract, unpacked into text files."""
-        return write_feed_files(use_all_cores(self["feed_lines"]), self.workspace.root / "feeds")
+        return self.unpack_feeds(FEEDS)
+
+    def unpack_feeds(self, feeds: Sequence[str]) -> FeedFiles:
+        """Write the given feeds of the raw extract as text files, the form in which they are delivered."""
+        return write_feed_files(self["feed_lines"].where(F.col("feed").isin(*feeds)), self.workspace.root / "feeds")
 
     @cached_property
     def allow_list_file(self) -> AllowListFile:

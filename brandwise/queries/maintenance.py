@@ -6,14 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brandwise.operators.audits import stored_state_problems
+from brandwise.operators.encoding import stacked_maps
 from brandwise.operators.scoring import entries_to_lists
 from brandwise.plans import exchange, maintenance
 from brandwise.queries.inputs import Inputs
-from brandwise.queries.preparation import stacked_maps
 
 
 def check_stored_state(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every id for which the stored matrix, id maps and model do not fit together."""
+    """Every id for which the stored matrix, id maps and model do not fit together.
+
+    They are written by different runs, and a join between them would drop such ids without a word.
+
+    Columns: problem, id, n_rows
+    """
     inputs = Inputs(spark, sf_dir)
     return stored_state_problems(
         inputs.matrix, inputs["party_map"], inputs["brand_map"], inputs["customer_factors"], inputs["brand_factors"]
@@ -21,21 +26,34 @@ def check_stored_state(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def matrix_text_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The matrix and both id maps, written as delimited text, read back and decoded."""
+    """The matrix and both id maps, written as delimited text, read back and decoded.
+
+    The text is for tools that cannot read Parquet. A name that holds the separator comes back as null.
+
+    Columns: split, cust_id, brand_id, txn, party_id, brand
+    """
     inputs = Inputs(spark, sf_dir)
     exported = exchange.export_matrix(inputs.matrix, inputs["party_map"], inputs["brand_map"], inputs.output("text"))
     return exchange.import_matrix(exported)
 
 
 def ranked_lists_text_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The published lists, written as one line of text per customer and parsed again."""
+    """The published lists, written as one line of text per customer and parsed again.
+
+    Columns: cust_id, line, brands
+    """
     inputs = Inputs(spark, sf_dir)
     lists = entries_to_lists(inputs["saved_rankings"])
     return exchange.import_ranked_lists(exchange.export_ranked_lists(lists, inputs.output("text")))
 
 
 def extend_id_maps(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Both id maps after adding the names newly seen in the credit feed."""
+    """Both id maps after adding the names newly seen in the credit feed.
+
+    No id changes, so the stored matrix and model stay valid.
+
+    Columns: kind, name, id, is_new
+    """
     inputs = Inputs(spark, sf_dir)
     maps = inputs.output("id_maps")
     before = maintenance.adopt(maps, party_map=inputs["party_map"], brand_map=inputs["brand_map"])
@@ -46,7 +64,12 @@ def extend_id_maps(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def merge_feeds_into_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The stored matrix after the delivered transactions were merged into it, exactly once."""
+    """The stored matrix after the delivered transactions were merged into it, exactly once.
+
+    Each row's outcome is ``inserted``, ``updated`` or ``untouched``.
+
+    Columns: split, cust_id, brand_id, txn, outcome
+    """
     inputs = Inputs(spark, sf_dir)
     output = inputs.output("matrix")
     maintenance.adopt(output, matrix=inputs.matrix)
@@ -55,7 +78,10 @@ def merge_feeds_into_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def upsert_saved_rankings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The published lists after the stored model replaced those of the customers it knows by its top twenty."""
+    """The published lists after the stored model replaced those of the customers it knows by its top twenty.
+
+    Columns: cust_id, brand_id, pos, refreshed
+    """
     inputs = Inputs(spark, sf_dir)
     output = inputs.output("rankings")
     maintenance.adopt(output, rankings=inputs["saved_rankings"])
@@ -63,7 +89,12 @@ def upsert_saved_rankings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def restate_late_days(spark: SparkSession, sf_dir: str, first_load_at: str = "2024-10-01") -> DataFrame:
-    """Daily brand volumes loaded in two runs: what had arrived before ``first_load_at``, then the rest."""
+    """Daily brand volumes loaded in two runs: what had arrived before ``first_load_at``, then the rest.
+
+    A day that the second run had to rewrite is marked ``restated``, for those who used its first figures.
+
+    Columns: txn_day, brand, txn, parties, restated
+    """
     inputs = Inputs(spark, sf_dir)
     output = inputs.output("daily_volumes")
     early = F.col("received_at") < F.lit(first_load_at).cast("timestamp_ntz")

@@ -9,64 +9,89 @@ from pyspark.sql import functions as F
 
 from brandwise.config import CREDIT, DEBIT, PreparationRules
 from brandwise.operators import audits, filters
-from brandwise.operators.encoding import assign_ids, attach_names, is_usable
-from brandwise.operators.skew import broadcast_if_small, use_all_cores
-from brandwise.operators.training import by_side
+from brandwise.operators.encoding import attach_names, stacked_maps
+from brandwise.operators.skew import broadcast_if_small
 from brandwise.plans import loading, preparation
 from brandwise.queries.inputs import Inputs
-from brandwise.session import concurrently
 from brandwise.sources.outputs import Version
 
 RULES = PreparationRules()
 
 
 def read_credit_files(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The four-field credit feed, loaded from text files into a typed table."""
-    inputs = Inputs(spark, sf_dir)
-    return loading.load_feed(inputs.feed_files, CREDIT, inputs.output("credit")).read("rows")
+    """The four-field credit feed, loaded from text files into a typed table.
+
+    Names keep every character, since they are keys. Lines without a readable count are left out and counted.
+
+    Columns: split, party_id, brand, txn
+    """
+    return _loaded_feed(Inputs(spark, sf_dir), CREDIT)
 
 
 def read_debit_files(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The three-field debit feed, loaded from text files without its header lines."""
-    inputs = Inputs(spark, sf_dir)
-    return loading.load_feed(inputs.feed_files, DEBIT, inputs.output("debit")).read("rows")
+    """The three-field debit feed, loaded from text files without its header lines.
+
+    Debit files are often glued together, so a header is known by its first field and not by its place.
+
+    Columns: split, party_id, brand, txn
+    """
+    return _loaded_feed(Inputs(spark, sf_dir), DEBIT)
 
 
 def quarantine_feed_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every line of the raw extract that cannot be loaded, with the reason."""
+    """Every line of the raw extract that cannot be loaded, with the reason.
+
+    The reason is ``blank``, ``header``, ``too_few_fields`` or ``bad_txn``: what to tell the feed's supplier.
+
+    Columns: line_id, file_name, reason, line
+    """
     inputs = Inputs(spark, sf_dir)
-    quarantine = loading.quarantine_lines(use_all_cores(inputs["feed_lines"]), inputs.output("quarantine"))
+    quarantine = loading.quarantine_lines(inputs["feed_lines"], inputs.output("quarantine"))
     return quarantine.read("refused").select("line_id", "file_name", "reason", "line")
 
 
 def merged_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """One transaction total per split, party and brand over both typed feeds."""
+    """One transaction total per split, party and brand over both typed feeds.
+
+    Refunds are netted off, so a total may be zero or negative. No id map is consulted.
+
+    Columns: split, party_id, brand, txn
+    """
     inputs = Inputs(spark, sf_dir)
     return loading.merge_ratings(inputs.feed_rows, inputs.output("ratings")).read("totals")
 
 
 def build_id_maps(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Gapless ids, in name order, for the customers and brands of the credit training rows."""
+    """Gapless ids for the customers and brands of the credit training rows.
+
+    Ids count from 1 in the order of the names, so a rerun on any cluster gives the same maps.
+
+    Columns: kind, name, id
+    """
     inputs = Inputs(spark, sf_dir)
-    named = inputs["credit_txns"].where(filters.is_train() & is_usable())
-    with inputs.output("id_maps").publish() as draft:
-        party_map, brand_map = concurrently(
-            spark,
-            lambda: draft.write("party_map", assign_ids(named, "party_id", "cust_id")),
-            lambda: draft.write("brand_map", assign_ids(named, "brand", "brand_id")),
-        )
-    return stacked_maps(party_map, brand_map)
+    maps = preparation.build_id_maps(inputs["credit_txns"], inputs.output("id_maps"))
+    return stacked_maps(maps.read("party_map"), maps.read("brand_map"))
 
 
 def encode_feeds(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Both raw feeds merged and encoded as the train and validation matrices, with the names beside the ids."""
+    """Both raw feeds merged and encoded as the train and validation matrices, with the names beside the ids.
+
+    The credit training lines decide who and what is known; pairs with any other name are left out.
+
+    Columns: split, party_id, brand, cust_id, brand_id, txn
+    """
     inputs = Inputs(spark, sf_dir)
     encoded = preparation.encode(inputs.feed_files, inputs.output(preparation.ENCODED))
     return _named(encoded.read("matrix"), encoded)
 
 
 def resolve_allow_list(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Which allow-listed names are known, which can be ranked, and how much they sell."""
+    """Which allow-listed names are known, which can be ranked, and how much they sell.
+
+    The list is typed by hand and matched exactly, so a slip would otherwise drop a brand without a word.
+
+    Columns: brand, n_lines, brand_id, has_vector, train_customers, train_txn
+    """
     inputs = Inputs(spark, sf_dir)
     return audits.resolve_allow_list(
         inputs.names_from_file, inputs["brand_map"], inputs["brand_factors"], inputs.matrix
@@ -74,23 +99,32 @@ def resolve_allow_list(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def brand_totals_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each brand's training volume, and whether the threshold or the allow-list keeps it."""
+    """Each brand's training volume, and whether the threshold or the allow-list keeps it.
+
+    Columns: brand_id, brand, txn, over_threshold, allow_listed, kept
+    """
     inputs = Inputs(spark, sf_dir)
-    totals = filters.brand_totals(inputs.matrix, inputs.selected, RULES.brand_threshold)
-    named = totals.join(inputs["brand_map"], "brand_id", "left").select("brand_id", "brand", *totals.columns[1:])
-    with inputs.output("brand_totals").publish() as draft:
-        stored = draft.write("brand_totals", named, all_brands=F.count("*"))
-        draft.write_report("all_brands_report", stored, draft.notes["all_brands"])
-    return stored
+    report = preparation.report_brand_totals(
+        inputs.matrix, inputs["brand_map"], inputs.selected, RULES.brand_threshold, inputs.output("brand_totals")
+    )
+    return report.read("brand_totals")
 
 
 def kept_brands(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The ids that survive the brand filter, among them allow-listed brands that nobody bought in training."""
+    """The ids that survive the brand filter, among them allow-listed brands that nobody bought in training.
+
+    Columns: brand_id
+    """
     return _kept_brands(Inputs(spark, sf_dir))
 
 
 def filter_low_volume_brands(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The matrix without the brands that have few training transactions and are not on the allow-list."""
+    """The matrix without the brands that have few training transactions and are not on the allow-list.
+
+    A model cannot place a brand that hardly sells, but one that is to be promoted needs a vector all the same.
+
+    Columns: split, cust_id, brand_id, txn
+    """
     inputs = Inputs(spark, sf_dir)
     selected = filters.select_brands(inputs["brand_map"], inputs.names_from_file)
     output = inputs.output(preparation.BRAND_FILTERED)
@@ -98,30 +132,46 @@ def filter_low_volume_brands(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def customer_brand_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How many kept brands each customer bought in training, and whether that keeps the customer."""
+    """How many kept brands each customer bought in training, and whether that keeps the customer.
+
+    Columns: cust_id, n_brands, kept
+    """
     inputs = Inputs(spark, sf_dir)
-    with inputs.output("customer_counts").publish() as draft:
-        return preparation.write_customer_counts(draft, _brand_filtered(inputs), RULES.customer_threshold)
+    output = inputs.output("customer_counts")
+    report = preparation.report_customer_counts(_brand_filtered(inputs), RULES.customer_threshold, output)
+    return report.read("customer_counts")
 
 
 def filter_low_activity_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The brand-filtered matrix without the customers who bought too few brands in training."""
+    """The brand-filtered matrix without the customers who bought too few brands in training.
+
+    Someone with a single brand says nothing about which brands go together. Each filter runs once, brands first.
+
+    Columns: split, cust_id, brand_id, txn
+    """
     return filtered_matrix(Inputs(spark, sf_dir)).read("matrix")
 
 
 def prepare_matrix_from_feeds(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The matrix that training reads, prepared from the raw feed files, with the names beside the ids."""
+    """The matrix that training reads, prepared from the raw feed files, with the names beside the ids.
+
+    This is ``brandwise prepare``: encoding, the brand filter and the customer filter, each stored as a stage.
+
+    Columns: split, party_id, brand, cust_id, brand_id, txn
+    """
     inputs = Inputs(spark, sf_dir)
     stages = preparation.prepare(inputs.feed_files, inputs.allow_list_file, inputs.workspace, RULES)
     return _named(stages[preparation.CUSTOMER_FILTERED].read("matrix"), stages[preparation.ENCODED])
 
 
 def stage_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Rows, customers, brands and volume per split of the stored matrix, before and after each filter."""
+    """Rows, customers, brands and volume per split of the stored matrix, before and after each filter.
+
+    Columns: stage, split, n_rows, customers, brands, txn
+    """
     inputs = Inputs(spark, sf_dir)
     by_brand = _brand_filtered(inputs)
-    output = inputs.output(preparation.CUSTOMER_FILTERED)
-    by_customer = preparation.filter_customers(by_brand, RULES.customer_threshold, output).read("matrix")
+    by_customer = filters.of_active_customers(by_brand, RULES.customer_threshold)
     described = [
         filters.describe_matrix(matrix).select(F.lit(stage).alias("stage"), "*")
         for stage, matrix in zip(preparation.STAGES, (inputs.matrix, by_brand, by_customer))
@@ -130,17 +180,25 @@ def stage_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def threshold_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Size and density of the filtered matrix over a grid of brand and customer thresholds."""
+    """Size and density of the filtered matrix over a grid of brand and customer thresholds.
+
+    It shows what each choice of thresholds would cost in customers and brands, without preparing 25 matrices.
+
+    Columns: brand_threshold, customer_threshold, customers, brands, train_rows, valid_rows, density
+    """
     inputs = Inputs(spark, sf_dir)
     return filters.threshold_sweep(inputs.matrix, inputs.selected, (0, 7, 50, 500, 5000), (0, 1, 3, 7, 14))
 
 
 def filter_to_stable_core(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The part of the matrix where every brand sells over 50 (or is selected) and every customer has over 14."""
-    inputs = Inputs(spark, sf_dir)
-    core = filters.stable_core(inputs.matrix, inputs.selected, brand_threshold=50, customer_threshold=14)
-    with inputs.output("core").publish() as draft:
-        return preparation.write_matrix(draft, core)
+    """The part of the matrix where every brand sells over 50 (or is selected) and every customer has over 14.
+
+    One pass of the filters can leave a brand below its threshold, once its light customers have gone.
+
+    Columns: split, cust_id, brand_id, txn
+    """
+    inputs, rules = Inputs(spark, sf_dir), PreparationRules(brand_threshold=50, customer_threshold=14)
+    return preparation.filter_to_core(inputs.matrix, inputs.selected, rules, inputs.output("core")).read("matrix")
 
 
 def filtered_matrix(inputs: Inputs) -> Version:
@@ -149,10 +207,8 @@ def filtered_matrix(inputs: Inputs) -> Version:
     return preparation.filter_customers(_brand_filtered(inputs), RULES.customer_threshold, output)
 
 
-def stacked_maps(party_map: DataFrame, brand_map: DataFrame) -> DataFrame:
-    """Both id maps as (kind, name, id, ...) rows."""
-    stacked = by_side(party_map.withColumnRenamed("party_id", "name"), brand_map.withColumnRenamed("brand", "name"))
-    return stacked.select(F.col("side").alias("kind"), "name", "id", *stacked.columns[3:])
+def _loaded_feed(inputs: Inputs, feed: str) -> DataFrame:
+    return loading.load_feed(inputs.unpack_feeds([feed]), feed, inputs.output(feed)).read("rows")
 
 
 def _kept_brands(inputs: Inputs) -> DataFrame:

@@ -5,55 +5,76 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from brandwise.functions.numbers import floor_div
-from brandwise.operators import campaigns, offers, propensity
+from brandwise.operators import offers, prospects
 from brandwise.operators.allocation import allocate_offers
-from brandwise.operators.encoding import attach_names
 from brandwise.operators.placements import selected_volumes
 from brandwise.operators.scoring import list_entries, rank_brands
+from brandwise.plans import campaigns
 from brandwise.plans.training import RANKED_LISTS, publish_ranked_lists
 from brandwise.queries.inputs import Inputs
-from brandwise.session import GROUP_ROWS
 
 
 def rank_selected_brands(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every customer's ranking of all selected brands by the stored model."""
+    """Every customer's ranking of all selected brands by the stored model, best first.
+
+    Columns: cust_id, brands
+    """
     inputs = Inputs(spark, sf_dir)
     return publish_ranked_lists(inputs.model, inputs.selected, inputs.output(RANKED_LISTS))
 
 
 def top_brands_whole_catalogue(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every customer's ten best brands among all that the stored model knows."""
+    """Every customer's ten best brands among all that the stored model knows.
+
+    Brands that often show up here without being selected are candidates for the allow-list.
+
+    Columns: cust_id, pos, brand_id, score
+    """
     inputs = Inputs(spark, sf_dir)
     return list_entries(rank_brands(inputs["customer_factors"], inputs["brand_factors"], top=10))
 
 
 def top_new_brand_offers(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every customer's ten best selected brands that they have not bought yet, exported with names."""
+    """Every customer's ten best selected brands that they have not bought yet, exported with names.
+
+    Columns: cust_id, pos, party_id, brand_id, brand, score
+    """
     inputs = Inputs(spark, sf_dir)
-    best = offers.new_brand_offers(inputs.selected_model, inputs.purchases, count=10)
-    named = attach_names(best, inputs["party_map"], inputs["brand_map"])
-    export = named.select("cust_id", "pos", "party_id", "brand_id", "brand", "score")
-    return inputs.output("offers").replace("offers", export)
+    export = campaigns.export_new_brand_offers(
+        inputs.model, inputs.matrix, inputs.selected, inputs["party_map"], inputs["brand_map"], inputs.output("offers")
+    )
+    return export.read("offers")
 
 
 def offers_with_cold_start_fallback(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Five offers for every party in the feeds: from the model where it knows them, else the best sellers."""
+    """Five offers for every party in the feeds: from the model where it knows them, else the best sellers.
+
+    Columns: party_id, pos, brand_id, basis
+    """
     inputs = Inputs(spark, sf_dir)
     volumes = selected_volumes(inputs.matrix, inputs.selected)
     return offers.offers_with_fallback(inputs.usable_rows, inputs["party_map"], inputs.selected_model, volumes, count=5)
 
 
 def offer_reasons(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each customer's three leading published offers, explained by the most similar brand they already buy."""
+    """Each customer's three leading published offers, explained by the most similar brand they already buy.
+
+    It supplies the "because you shop at ..." of an offer.
+
+    Columns: cust_id, brand_id, pos, reason_brand_id, cosine
+    """
     inputs = Inputs(spark, sf_dir)
     return offers.offer_reasons(inputs["saved_rankings"], inputs.matrix, inputs["brand_factors"], count=3)
 
 
 def allocate_capped_offers(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """At most one of their five best brands per customer, when each brand funds offers for a fiftieth of them."""
+    """At most one of their five best brands per customer, when each brand funds offers for a fiftieth of them.
+
+    Higher scores are served first, and whoever finds all five brands full gets nothing.
+
+    Columns: cust_id, brand_id, pos, score
+    """
     model = Inputs(spark, sf_dir).selected_model
     candidates = list_entries(rank_brands(model.customers, model.brands, top=5))
     capacity = math.ceil(model.customers.count() / 50)
@@ -61,38 +82,55 @@ def allocate_capped_offers(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def campaign_audiences(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """For each selected brand, the best-scoring one percent of the customers who have not bought it."""
+    """For each selected brand, the best-scoring one percent of the customers who have not bought it.
+
+    Columns: brand_id, pos, cust_id, score
+    """
     inputs = Inputs(spark, sf_dir)
-    audiences = campaigns.audiences(inputs.selected_model, inputs.purchases, one_in=100)
-    # One file per brand and run of places, so that a large audience is not left to one task.
-    run = floor_div(F.col("pos"), GROUP_ROWS.of(spark))
-    filed = audiences.repartition(spark.sparkContext.defaultParallelism, "brand_id", run)
-    return inputs.output("audiences").replace("audiences", filed, ["brand_id"])
+    export = campaigns.export_audiences(inputs.model, inputs.matrix, inputs.selected, inputs.output("audiences"))
+    return export.read("audiences")
 
 
 def campaign_lift_deciles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per selected brand, how first purchases concentrate in the best-scoring tenths of its prospects."""
+    """Per selected brand, how first purchases concentrate in the best-scoring tenths of its prospects.
+
+    It shows how far down its prospects a campaign is worth mailing.
+
+    Columns: brand_id, decile, prospects, buyers, lift, gain
+    """
     inputs = Inputs(spark, sf_dir)
-    return campaigns.lift_by_decile(inputs.selected_model, inputs.purchases)
+    return prospects.lift_by_decile(inputs.selected_model, inputs.purchases)
 
 
 def brand_auc(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per selected brand, how well the stored model's score tells first-time buyers from other prospects."""
+    """Per selected brand, how well the stored model's score tells first-time buyers from other prospects.
+
+    An AUC of 0.5 means that targeting by score does no better for this brand than drawing lots.
+
+    Columns: brand_id, buyers, non_buyers, auc
+    """
     inputs = Inputs(spark, sf_dir)
-    return campaigns.auc_by_brand(inputs.selected_model, inputs.purchases)
+    return prospects.auc_by_brand(inputs.selected_model, inputs.purchases)
 
 
 def repeat_purchase_propensity(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How likely each customer is to come back to each brand that they bought in training."""
+    """How likely each customer is to come back to each brand that they bought in training.
+
+    A discount is wasted on those who will come back anyway. Every probability is out of sample.
+
+    Columns: cust_id, brand_id, came_back, probability
+    """
     inputs = Inputs(spark, sf_dir)
-    fit = propensity.repeat_propensity(inputs.matrix)
-    inputs.output("propensity").replace("models", fit.weight_table())
-    return fit.predictions
+    return campaigns.predict_repeat_purchases(inputs.matrix, inputs.output("propensity")).read("predictions")
 
 
 def rerank_saved_lists(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The published lists, reordered by a learned blend of their order, model score, history and popularity."""
+    """The published lists, reordered by a learned blend of their order, model score, history and popularity.
+
+    Every score is out of sample, so old and new positions can be compared fairly.
+
+    Columns: cust_id, brand_id, old_pos, bought, score, new_pos
+    """
     inputs = Inputs(spark, sf_dir)
-    fit = propensity.rerank(inputs["saved_rankings"], inputs.matrix, inputs.model)
-    with inputs.output("reranked").publish(weights=fit.weights) as draft:
-        return draft.write("lists", fit.predictions)
+    reranked = campaigns.rerank_lists(inputs["saved_rankings"], inputs.matrix, inputs.model, inputs.output("reranked"))
+    return reranked.read("lists")

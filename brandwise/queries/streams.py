@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brandwise.config import ModelParams, PreparationRules
-from brandwise.operators.encoding import combine_feeds, is_usable
+from brandwise.operators.encoding import by_side, combine_feeds, is_usable
 from brandwise.operators.filters import of_brands
 from brandwise.operators.skew import broadcast_if_small
-from brandwise.operators.training import by_side
 from brandwise.queries.inputs import Inputs
 from brandwise.sources.outputs import Version
 from brandwise.streaming import feeds, learning, offers
@@ -21,24 +20,44 @@ from brandwise.streaming.runner import StreamJob
 
 
 def stream_ingest_feed_files(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The ledger of loaded, header and rejected lines per raw feed file."""
+    """The ledger of loaded, header and rejected lines per raw feed file.
+
+    This is ``brandwise ingest``. The ledger is what to hold against the supplier's own line counts.
+
+    Columns: feed, split, file_name, n_loaded, n_headers, n_rejected, txn
+    """
     inputs = Inputs(spark, sf_dir)
     landing = inputs.workspace.root / "landing"
     return feeds.file_ledger(replay_extract(inputs["feed_lines"], feeds.ingest_lines, landing, inputs.output("live")))
 
 
 def stream_pair_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each party's running total per brand."""
+    """Each party's running total per brand.
+
+    It is the purchase matrix by name, always up to date, without summing the feeds anew.
+
+    Columns: party_id, brand, txn, n_rows, last_day
+    """
     return feeds.PAIR_TOTALS.read(_replay_both_feeds(Inputs(spark, sf_dir), feeds.pair_totals))
 
 
 def stream_weekly_brand_volume(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Brand volume per purchase week, with rows that came over seven days late counted apart."""
+    """Brand volume per purchase week, with rows that came over seven days late counted apart.
+
+    A week's on-time figures stop changing a week after it ends, and yet no late row is lost.
+
+    Columns: week_start, brand, on_time_rows, on_time_txn, late_rows, late_txn
+    """
     return feeds.WEEKLY_VOLUMES.read(_replay_both_feeds(Inputs(spark, sf_dir), feeds.weekly_volumes))
 
 
 def stream_drop_resent_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The credit feed without the rows that were delivered more than once."""
+    """The credit feed without the rows that were delivered more than once.
+
+    A row may be sent again months later, so no row is ever forgotten.
+
+    Columns: party_id, mcc, brand, txn, split, txn_day
+    """
 
     def job(credit: DataFrame) -> StreamJob:
         return feeds.drop_resent_rows(credit.where(is_usable()))
@@ -47,13 +66,23 @@ def stream_drop_resent_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def stream_customer_qualification(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The parties who have bought enough different brands to pass the customer threshold, and since when."""
+    """The parties who have bought enough different brands to pass the customer threshold, and since when.
+
+    From that day on, there is enough history to fold them into the model.
+
+    Columns: party_id, n_brands, qualified_on
+    """
     job = partial(feeds.customer_qualification, threshold=PreparationRules().customer_threshold)
     return feeds.qualified_parties(_replay_both_feeds(Inputs(spark, sf_dir), job))
 
 
 def stream_hit_monitor(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Day by day, how many purchases of selected brands were in the buyer's published top ten."""
+    """Day by day, how many purchases of selected brands were in the buyer's published top ten.
+
+    A falling rate shows that the lists have gone stale, long before the next evaluation would.
+
+    Columns: txn_day, purchases, hits, hit_rate
+    """
     inputs = Inputs(spark, sf_dir)
     job = partial(
         offers.hit_monitor,
@@ -65,7 +94,10 @@ def stream_hit_monitor(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def stream_refresh_offers(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Three open offers per customer, after live purchases have used up others."""
+    """Three open offers per customer, after live purchases have used up others.
+
+    Columns: cust_id, offers, n_bought
+    """
     inputs = Inputs(spark, sf_dir)
     job = partial(
         offers.refresh_offers,
@@ -77,7 +109,10 @@ def stream_refresh_offers(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def stream_online_model_updates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every vector after learning from the feeds, with the number of live ratings behind it (0: still as saved)."""
+    """Every vector after learning from the feeds, with the number of live ratings behind it (0: still as saved).
+
+    Columns: side, id, live_ratings, features
+    """
     inputs = Inputs(spark, sf_dir)
     job = partial(
         learning.online_updates,

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from brandwise.config import ModelParams
 from brandwise.operators import least_squares
+from brandwise.operators.encoding import by_side
 from brandwise.operators.filters import is_valid
 from brandwise.operators.scoring import score_pairs
-from brandwise.operators.training import by_side, rating_counts, training_ratings
+from brandwise.operators.training import rating_counts, training_ratings
 from brandwise.plans import model_selection, training
 from brandwise.plans.preparation import MatrixPaths
 from brandwise.queries.inputs import Inputs
@@ -18,14 +19,24 @@ from brandwise.sources.model_store import load_model
 
 
 def log_scaled_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The ratings that the model learns from. Rows with a negative count are set aside."""
+    """The ratings that the model learns from: ln(1 + 10000 * txn) of the training rows.
+
+    The logarithm keeps a daily coffee from drowning a yearly flight. Rows with a negative count are set aside.
+
+    Columns: cust_id, brand_id, rating
+    """
     inputs = Inputs(spark, sf_dir)
     training.set_aside_unrated(inputs.matrix, inputs.output("unrated"))
     return training_ratings(inputs.matrix)
 
 
 def train_implicit_model(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The vectors of a model newly fitted to the stored matrix and saved, each with its number of ratings."""
+    """The vectors of a model newly fitted to the stored matrix and saved, each with its number of ratings.
+
+    Buying is read as a sign of preference, and buying often as more confidence in it (implicit-feedback ALS).
+
+    Columns: side, id, n_ratings, features
+    """
     inputs = Inputs(spark, sf_dir)
     model = load_model(training.train(inputs.matrix, inputs.workspace))
     counts = rating_counts(training_ratings(inputs.matrix))
@@ -33,7 +44,12 @@ def train_implicit_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def train_and_rank(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every customer's scored ranking of the selected brands, by a model fitted to the filtered matrix."""
+    """Every customer's scored ranking of the selected brands, by a model fitted to the filtered matrix.
+
+    This is ``brandwise train``. The lists come from the model as it was saved, so both always agree.
+
+    Columns: cust_id, n_brands, brands, scores
+    """
     inputs = Inputs(spark, sf_dir)
     paths = MatrixPaths(filtered_matrix(inputs).path("matrix"), inputs.location("brand_map").path)
     lists = training.train_and_rank(paths, inputs.allow_list_file, inputs.workspace)
@@ -41,13 +57,23 @@ def train_and_rank(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def save_load_and_score_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The score of every validation pair, by the stored vectors after saving and loading them as one model."""
+    """The score of every validation pair, by the stored vectors after saving and loading them as one model.
+
+    The score is null where the model lacks the customer or the brand.
+
+    Columns: cust_id, brand_id, score
+    """
     inputs = Inputs(spark, sf_dir)
     return score_pairs(inputs.matrix.where(is_valid()).select("cust_id", "brand_id"), load_model(inputs.saved_model))
 
 
 def continue_training_from_saved_model(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The vectors after three more training sweeps that start from the stored brand vectors."""
+    """The vectors after three more training sweeps that start from the stored brand vectors.
+
+    This is cheaper than a new fit, and leaves old and new vectors in the same space.
+
+    Columns: side, id, features
+    """
     inputs = Inputs(spark, sf_dir)
     params = ModelParams(iterations=3)
     model = load_model(training.refresh(inputs.matrix, inputs["brand_factors"], inputs.workspace, params, "stored"))
@@ -55,33 +81,56 @@ def continue_training_from_saved_model(spark: SparkSession, sf_dir: str) -> Data
 
 
 def fold_in_new_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Vectors for the parties whom the stored model lacks, from their delivered purchases."""
+    """Vectors for the parties whom the stored model lacks, from their delivered purchases.
+
+    The brand vectors stay as they are, so newcomers can get personal offers before the next training.
+
+    Columns: party_id, n_brands, features
+    """
     inputs = Inputs(spark, sf_dir)
     params = ModelParams(rank=inputs.model.rank)
     return least_squares.fold_in(inputs.usable_rows, inputs["party_map"], inputs["brand_map"], inputs.model, params)
 
 
 def saved_model_loss(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The stored model's error per customer over all brands, to see whom it fits badly."""
+    """The stored model's error per customer over all brands, to see whom it fits badly.
+
+    Columns: cust_id, bought, bought_loss, loss
+    """
     inputs = Inputs(spark, sf_dir)
     return least_squares.loss_by_customer(inputs.matrix, inputs.model)
 
 
 def tune_model_parameters(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The validation rank of eight combinations of rank, lambda and alpha. The best model is saved."""
+    """The validation rank of eight combinations of rank, lambda and alpha.
+
+    The model with the lowest rank is saved together with its parameters.
+
+    Columns: trial, n_factors, reg_lambda, alpha, customers, model_rank, is_best
+    """
     inputs = Inputs(spark, sf_dir)
     grid = model_selection.parameter_grid(ranks=(8, 16), lambdas=(0.01, 0.1), alphas=(0.1, 1.0))
     return model_selection.tune(inputs.matrix, inputs.selected, grid, inputs.output(training.MODEL))
 
 
 def compare_rating_scales(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The validation rank of models fitted to log-scaled counts, raw counts and plain bought-or-not."""
+    """The validation rank of models fitted to log-scaled counts, raw counts and plain bought-or-not.
+
+    It puts the choice of the logarithm to the test on the data at hand.
+
+    Columns: scaling, customers, model_rank
+    """
     inputs = Inputs(spark, sf_dir)
     return model_selection.compare_rating_scales(inputs.matrix, inputs.selected)
 
 
 def retrain_and_promote(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The stored model against a retrained one on equal terms, and which of them ends up in service."""
+    """The stored model against a retrained one on equal terms, and which of them ends up in service.
+
+    A scheduled retraining can thus never put a worse model in front of customers.
+
+    Columns: candidate, customers, model_rank, in_service
+    """
     inputs = Inputs(spark, sf_dir)
     registry = model_selection.ModelRegistry(inputs.workspace)
     registry.promote(registry.add(inputs.model))

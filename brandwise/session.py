@@ -1,15 +1,18 @@
-"""What the jobs ask of a Spark session: size limits, one planner setting, and side-by-side actions."""
+"""What the jobs ask of a Spark session: size limits, planner settings, small tables and side-by-side actions."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 @dataclass(frozen=True)
@@ -20,6 +23,7 @@ class Limit:
     default: int
 
     def of(self, spark: SparkSession) -> int:
+        """The limit as the session sets it."""
         return int(spark.conf.get(self.key, str(self.default)))
 
 
@@ -62,6 +66,13 @@ def overridden(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
+def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
+    """A few rows as a local table. Handed over as Arrow, they need no Python workers to be read."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any], at_once: int = 4) -> list[Any]:
     """Run independent Spark actions side by side, so that one's last tasks do not leave the cluster idle."""
     with ThreadPoolExecutor(at_once) as pool:

@@ -1,17 +1,26 @@
-"""A factor model as one folder: both vector tables, with the rank and training parameters in the manifest."""
+"""A factor model as one folder.
+
+Models are published like any other output: both vector tables, with the rank and the training parameters in the
+notes. The folder layout of MLlib's ``MatrixFactorizationModel`` can be read and written too.
+"""
 
 from __future__ import annotations
 
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brandwise.model import FactorModel
 from brandwise.session import concurrently
 from brandwise.sources.outputs import Output, Version
 
+# The metadata line and the vector tables of a model saved by MLlib.
+_MLLIB_CLASS, _MLLIB_VERSION = "org.apache.spark.mllib.recommendation.MatrixFactorizationModel", "1.0"
+_MLLIB_METADATA = "class string, version string, rank int"
+_MLLIB_VECTORS = "id int, features array<double>"
+
 
 def save_model(model: FactorModel, output: Output, **notes: Any) -> Version:
     """Publish the model in place of any earlier one, unless one of its vectors has the wrong length."""
@@ -30,6 +39,29 @@ def load_model(saved: Version) -> FactorModel:
     return FactorModel(_checked(saved.read("customers"), rank), _checked(saved.read("brands"), rank), rank)
 
 
+def read_mllib_model(spark: SparkSession, path: str) -> FactorModel:
+    """The model in a folder that ``MatrixFactorizationModel.save`` wrote."""
+    metadata = spark.read.schema(_MLLIB_METADATA).json(f"{path}/metadata").first()
+    if metadata is None or metadata[:2] != (_MLLIB_CLASS, _MLLIB_VERSION):
+        raise ValueError(f"{path} holds no MLlib factor model: its metadata is {metadata}")
+
+    def vectors(folder: str, key: str) -> DataFrame:
+        stored = spark.read.schema(_MLLIB_VECTORS).parquet(f"{path}/data/{folder}")
+        return _checked(stored.select(F.col("id").cast("bigint").alias(key), "features"), metadata.rank)
+
+    return FactorModel(vectors("user", "cust_id"), vectors("product", "brand_id"), metadata.rank)
+
+
+def write_mllib_model(model: FactorModel, path: str) -> None:
+    """Write a new folder that ``MatrixFactorizationModel.load`` reads. An id beyond 32 bits fails the job."""
+    for folder, key, vectors in (("user", "cust_id", model.customers), ("product", "brand_id", model.brands)):
+        complaint = F.format_string(f"{key} %s does not fit the 32 bits that MLlib has for an id", key)
+        short_id = F.coalesce(F.col(key).try_cast("int"), F.raise_error(complaint)).alias("id")
+        vectors.select(short_id, F.col("features").cast("array<double>")).write.parquet(f"{path}/data/{folder}")
+    metadata = model.brands.sparkSession.createDataFrame([(_MLLIB_CLASS, _MLLIB_VERSION, model.rank)], _MLLIB_METADATA)
+    metadata.coalesce(1).write.json(f"{path}/metadata")
+
+
 def _checked(vectors: DataFrame, rank: int) -> DataFrame:
     complaint = F.format_string(f"a vector has %s elements, but the model's rank is {rank}", F.size("features"))
     features = F.when(F.size("features") == rank, F.col("features")).otherwise(F.raise_error(complaint))

@@ -1,7 +1,7 @@
 """Published results that are replaced in one step.
 
-Every run of a job writes its tables to a new folder ``<output>/v000007/`` and, last of all, a manifest beside
-them. The newest folder that has a manifest is the output. So a rerun replaces the earlier result as a whole,
+Every run of a job writes plain Parquet to a new folder ``<output>/v000007/`` and, last of all, a manifest beside
+it. The newest folder that has a manifest is the output. So a rerun replaces the earlier result as a whole,
 a run that stops midway changes nothing, readers of the earlier result are not disturbed, and no job ever
 has to delete anything. An output has one writer at a time.
 """
@@ -16,31 +16,29 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from brandwise.session import REPORT_FILE_ROWS
+from brandwise.session import REPORT_FILE_ROWS, overridden
 from brandwise.sources.filesystem import Location
 from brandwise.sources.scratch import fresh_location
 
 log = logging.getLogger(__name__)
 
 _MANIFEST = "_manifest.json"
+# Opening a file costs more than its first rows, so tasks that write many files are not merged for being small.
+_KEEP_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
 class Version:
     """One finished state of an output: its tables, and the notes (counts, parameters) left by its run."""
 
     def __init__(self, root: Location, number: int, notes: dict[str, Any], tables: dict[str, dict]) -> None:
+        self.spark = root.spark
         self.root = root
         self.number = number
         self.notes = notes
         self.tables = tables
 
-    @property
-    def spark(self) -> SparkSession:
-        return self.root.spark
-
     def path(self, name: str) -> str:
         """Where this version's own files of the given name lie."""
         return (self.root / self._relative(name)).path
@@ -50,6 +48,7 @@ class Version:
         return [(self.root / folder).path for folder in self.tables[name]["folders"]]
 
     def read(self, name: str) -> DataFrame:
+        """A whole table, with the schema that it was written with."""
         return self._read(name, self.folders(name))
 
     def read_added(self, name: str) -> DataFrame:
@@ -58,10 +57,11 @@ class Version:
 
     def _read(self, name: str, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(self.tables[name]["schema"])
-        return self.spark.read.schema(schema).parquet(*folders).select(*schema.names)
+        rows = self.spark.read.schema(schema).parquet(*folders)
+        return rows if rows.columns == schema.names else rows.select(*schema.names)
 
     def _relative(self, name: str) -> str:
-        return f"v{self.number:06d}/{name}"
+        return f"{_folder_name(self.number)}/{name}"
 
 
 class Draft(Version):
@@ -73,15 +73,16 @@ class Draft(Version):
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), **counts: Column) -> DataFrame:
         """Write a whole table and return it as stored. ``counts`` are aggregates to keep in the notes."""
-        observation = Observation()
-        if counts:
-            rows = rows.observe(observation, *[count.alias(label) for label, count in counts.items()])
-        rows.write.partitionBy(*partition_by).parquet(self.path(name))
-        if counts:
-            self.notes.update(observation.get)
+        with self.counting(rows, **counts) as counted:
+            counted.write.partitionBy(*partition_by).parquet(self.path(name))
         self.tables[name] = {"schema": rows.schema.jsonValue(), "folders": [self._relative(name)]}
         return self.read(name)
 
+    def write_by(self, name: str, rows: DataFrame, key: str) -> DataFrame:
+        """:meth:`write` for a table with a folder for each of many values: one file each, more for a hot value."""
+        with overridden(rows.sparkSession, _KEEP_SMALL_TASKS):
+            return self.write(name, rows.hint("rebalance", key), [key])
+
     def append(self, name: str, rows: DataFrame, **counts: Column) -> DataFrame:
         """Add rows to the previous version's table, and return the added rows as stored."""
         added = self.write(name, rows, **counts)
@@ -90,8 +91,9 @@ class Draft(Version):
 
     def replace_partitions(self, name: str, rows: DataFrame, partition: Column) -> None:
         """Write one folder per value of ``partition``; the previous version's other folders stay in use."""
-        stored = rows.withColumn("part", partition).hint("rebalance", "part")
-        stored.write.partitionBy("part").parquet(self.path(name))
+        with overridden(rows.sparkSession, _KEEP_SMALL_TASKS):
+            stored = rows.withColumn("part", partition).hint("rebalance", "part")
+            stored.write.partitionBy("part").parquet(self.path(name))
         fresh = {part for part in Location(self.spark, self.path(name)).children() if part.startswith("part=")}
         folders = [folder for folder in self._earlier_folders(name) if folder.rpartition("/")[2] not in fresh]
         folders += [self._relative(f"{name}/{part}") for part in sorted(fresh)]
@@ -108,6 +110,16 @@ class Draft(Version):
             ignoreTrailingWhiteSpace=False,
         )
 
+    @contextmanager
+    def counting(self, rows: DataFrame, **counts: Column) -> Iterator[DataFrame]:
+        """Note aggregates of the rows, taken during the one write that the block makes from them."""
+        if not counts:
+            yield rows
+            return
+        observation = Observation()
+        yield rows.observe(observation, *[count.alias(label) for label, count in counts.items()])
+        self.notes.update(observation.get)
+
     def _earlier_folders(self, name: str) -> list[str]:
         if self.previous is None or name not in self.previous.tables:
             return []
@@ -120,10 +132,11 @@ class Output:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.root = Location(spark, path)
+        self._last_seen: int | None = None
 
     def latest(self) -> Version | None:
         """The newest finished version, if any run has finished."""
-        return next(filter(None, map(self.version, sorted(self._numbers(), reverse=True))), None)
+        return next(filter(None, map(self.version, range(self._last_number(), 0, -1))), None)
 
     def current(self) -> Version:
         """The newest finished version, which must exist."""
@@ -133,15 +146,16 @@ class Output:
         return version
 
     def version(self, number: int) -> Version | None:
-        manifest = self._manifest(number)
+        """The version of that number, if its run finished."""
+        manifest = self.root / _folder_name(number) / _MANIFEST
         return Version(self.root, number, **manifest.read_json()) if manifest.exists() else None
 
     @contextmanager
     def publish(self, **notes: Any) -> Iterator[Draft]:
         """Write the next version. It takes the place of the current one only if the block ends normally."""
-        draft = Draft(self.root, max(self._numbers(), default=0) + 1, notes, self.latest())
+        draft = Draft(self.root, self._last_number() + 1, notes, self.latest())
         yield draft
-        self._manifest(draft.number).create_json({"notes": draft.notes, "tables": draft.tables})
+        Location(self.spark, draft.path(_MANIFEST)).create_json({"notes": draft.notes, "tables": draft.tables})
         log.info("published %s, version %d: %s", self.root.path, draft.number, draft.notes)
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -149,11 +163,14 @@ class Output:
         with self.publish() as draft:
             return draft.write(name, rows, partition_by)
 
-    def _numbers(self) -> list[int]:
-        return [int(name[1:]) for name in self.root.children() if re.fullmatch(r"v\d+", name)]
-
-    def _manifest(self, number: int) -> Location:
-        return self.root / f"v{number:06d}" / _MANIFEST
+    def _last_number(self) -> int:
+        """The highest number that any run has taken. A stream leaves thousands, so they are listed only once."""
+        if self._last_seen is None:
+            numbers = [int(name[1:]) for name in self.root.children() if re.fullmatch(r"v\d+", name)]
+            self._last_seen = max(numbers, default=0)
+        while (self.root / _folder_name(self._last_seen + 1)).exists():
+            self._last_seen += 1
+        return self._last_seen
 
 
 class Workspace:
@@ -169,4 +186,14 @@ class Workspace:
         return cls(spark, fresh_location(spark, label).path)
 
     def output(self, name: str) -> Output:
+        """The output of that name, whether or not anything has been published to it."""
         return Output(self.spark, (self.root / name).path)
+
+    def published(self) -> dict[str, Version]:
+        """The current version of every output that has one, by name."""
+        versions = {name: self.output(name).latest() for name in sorted(self.root.children())}
+        return {name: version for name, version in versions.items() if version}
+
+
+def _folder_name(number: int) -> str:
+    return f"v{number:06d}"

@@ -38,6 +38,7 @@ class ScratchTable:
     """Rows written to a folder of their own, which goes away on ``drop`` or when the application ends.
 
     The row count and any further aggregates in ``measures`` are taken during the write, without another pass.
+    A ``with`` block gets the stored rows, and drops them when it ends.
     """
 
     def __init__(self, rows: DataFrame, label: str, **measures: Column) -> None:
@@ -50,6 +51,12 @@ class ScratchTable:
         self.count: int = self.measured["count"]
         self.rows: DataFrame = rows.sparkSession.read.schema(rows.schema).parquet(self._location.path)
 
+    def __enter__(self) -> DataFrame:
+        return self.rows
+
+    def __exit__(self, *_: object) -> None:
+        self.drop()
+
     def drop(self) -> None:
         """Free the space early, once nothing will read these rows again."""
         self._location.file_system.delete(self._location.hadoop_path, True)

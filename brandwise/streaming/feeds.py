@@ -16,6 +16,7 @@ from brandwise.operators.ordering import top_per_group
 from brandwise.session import concurrently
 from brandwise.sources.feed_files import is_header, is_loaded, is_rejected, parse_lines
 from brandwise.sources.outputs import Draft, Version
+from brandwise.sources.scratch import ScratchTable
 from brandwise.streaming.keyed_table import KeyedTable
 from brandwise.streaming.runner import StreamJob, running_aggregates
 
@@ -100,22 +101,12 @@ def customer_qualification(rows: DataFrame, threshold: int) -> StreamJob:
     """
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        changed = draft.write("arrivals", batch)
-        arrivals = changed.select("party_id", "arrived_at", "brand")
-        counts = changed.select("party_id", F.col("first_seen").cast("bigint").alias("n_brands"))
-        if draft.previous:
-            before = PARTY_PROGRESS.read(draft.previous, only=changed.select("party_id"))
-            arrivals = arrivals.unionByName(before.select("party_id", F.inline("earliest")))
-            arrivals = arrivals.groupBy("party_id", "brand").agg(F.min("arrived_at").alias("arrived_at"))
-            counts = counts.unionByName(before.select("party_id", "n_brands"))
-        earliest = (
-            top_per_group(arrivals, ["party_id"], ["arrived_at", "brand"], threshold + 1)
-            .groupBy("party_id")
-            .agg(F.sort_array(F.collect_list(F.struct("arrived_at", "brand"))).alias("earliest"))
-            .withColumn("qualified_on", F.get("earliest", threshold)["arrived_at"].cast("date"))
-        )
-        totals = counts.groupBy("party_id").agg(F.sum("n_brands").alias("n_brands"))
-        PARTY_PROGRESS.upsert(draft, totals.join(earliest, "party_id"))
+        with ScratchTable(batch, "arrivals") as changed:
+            progress = _batch_progress(changed, threshold + 1)
+            if draft.previous:
+                progress = _add_progress(progress, PARTY_PROGRESS.read(draft.previous), threshold + 1)
+            qualified_on = F.get("earliest", threshold)["arrived_at"].cast("date")
+            PARTY_PROGRESS.upsert(draft, progress.withColumn("qualified_on", qualified_on))
 
     return StreamJob(running_aggregates(rows, ["party_id", "brand"], F.min("received_at").alias("arrived_at")), apply)
 
@@ -123,3 +114,26 @@ def customer_qualification(rows: DataFrame, threshold: int) -> StreamJob:
 def qualified_parties(progress: Version) -> DataFrame:
     """(party_id, n_brands, qualified_on) of the parties who have passed the threshold."""
     return PARTY_PROGRESS.read(progress).where(F.col("qualified_on").isNotNull()).drop("earliest")
+
+
+def _batch_progress(arrivals: DataFrame, needed: int) -> DataFrame:
+    """(party_id, n_brands, earliest) from one batch alone: the brands new in it, and its first ``needed`` arrivals."""
+    new_brands = arrivals.groupBy("party_id").agg(F.count_if("first_seen").alias("n_brands"))
+    earliest = (
+        top_per_group(arrivals, ["party_id"], ["arrived_at", "brand"], needed)
+        .groupBy("party_id")
+        .agg(F.sort_array(F.collect_list(F.struct("arrived_at", "brand"))).alias("earliest"))
+    )
+    return new_brands.join(earliest, "party_id")
+
+
+def _add_progress(progress: DataFrame, stored: DataFrame, needed: int) -> DataFrame:
+    """Combine a batch's progress with the stored one. A brand in both keeps the earlier of its two arrivals."""
+    before = stored.select("party_id", F.col("n_brands").alias("n_before"), F.col("earliest").alias("before"))
+    both = progress.join(before, "party_id", "left").select(
+        "party_id",
+        (F.col("n_brands") + F.coalesce("n_before", F.lit(0))).alias("n_brands"),
+        F.sort_array(F.coalesce(F.concat("earliest", "before"), "earliest")).alias("earliest"),
+    )
+    firsts = F.filter("earliest", lambda arrival, i: F.array_position("earliest.brand", arrival["brand"]) == i + 1)
+    return both.withColumn("earliest", F.slice(firsts, 1, needed))

@@ -20,6 +20,8 @@ _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = {
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of state for the progress report would cost an extra read for each write.
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
