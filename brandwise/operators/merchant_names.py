@@ -61,7 +61,7 @@ def match_names(names: DataFrame, brand_map: DataFrame) -> DataFrame:
     ``spelling``       equal but for case, width, accents, spacing and punctuation
     ``line_layout``    likewise, once a malformed allow-list line is read another way
     ``outlet_number``  likewise, without a trailing outlet number such as ``#12``
-    ``typo``           one character missing, added or wrong, or two neighbours swapped
+    ``typo``           one letter missing, added or wrong, or two neighbours swapped; digits must all agree
 
     If the method finds several brands, the match is ``ambiguous`` and names the one with the lowest id.
     """
@@ -150,4 +150,6 @@ def _one_typo_apart(form: Column, other: Column) -> Column:
     def swapped_at(place: Column) -> Column:
         return F.overlay(form, F.reverse(F.substring(form, place, 2)), place) == other
 
-    return (F.levenshtein(form, other, 1) == 1) | F.exists(F.sequence(F.lit(1), F.length(form) - 1), swapped_at)
+    one_edit = (F.levenshtein(form, other, 1) == 1) | F.exists(F.sequence(F.lit(1), F.length(form) - 1), swapped_at)
+    # "Studio 54" is another business than "Studio 55".
+    return one_edit & (F.regexp_replace(form, "[^0-9]", "") == F.regexp_replace(other, "[^0-9]", ""))

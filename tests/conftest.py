@@ -1,3 +1,5 @@
+"""The Spark session and the tables that the tests run on."""
+
 from __future__ import annotations
 
 import os
@@ -33,6 +35,7 @@ def spark() -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )

@@ -2,7 +2,7 @@
 
 import random
 
-from brandwise.operators.merchant_names import match_names, names_to_match
+from brandwise.operators.merchant_names import match_names, names_to_match, total_by_matched_brand
 from brandwise.queries.feeds import match_merchant_names
 from tests.support import assert_rows, frame, sql_rows
 
@@ -58,6 +58,20 @@ def test_every_single_typo_is_found_and_nothing_further_off(spark):
     assert_rows(matches(spark, known, [row[0] for row in expected]), expected)
 
 
+def test_another_number_is_no_typo(spark):
+    found = matches(spark, ["Studio 54"], ["Studio 55", "Studio 45", "Studoi 54"]).select("name", "method")
+    assert_rows(found, [("Studio 55", "unmatched"), ("Studio 45", "unmatched"), ("Studoi 54", "typo")])
+
+
+def test_totals_take_in_stray_names_unless_they_are_ambiguous(spark):
+    bought = [("Noodle Bar", 2.0), ("NOODLE BAR", 3.0), ("Nodole Bar", -1.0), ("Gym", 1.0), ("Barbour Books", 5.0)]
+    rows = frame(spark, [("train", "a", *row) for row in bought], "split string, party_id string, brand string, txn double")
+    names = names_to_match(rows, frame(spark, [("G|Gym",)], "line string"))
+    totals = total_by_matched_brand(rows, match_names(names, frame(spark, enumerate(KNOWN), "brand_map")))
+    expected = [(KNOWN.index("Noodle Bar"), 4.0, 2.0), (KNOWN.index("Gym"), 1.0, 0.0)]
+    assert_rows(totals, [("train", "a", *row) for row in expected])
+
+
 def test_every_feed_name_is_accounted_for_once(spark, odd_tables):
     in_feeds = """SELECT brand, count(*), brand IN (SELECT brand FROM brand_map)
         FROM (SELECT brand FROM credit_txns UNION ALL SELECT brand FROM debit_txns) WHERE brand IS NOT NULL GROUP BY 1"""

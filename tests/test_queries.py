@@ -2,7 +2,7 @@
 
 import pytest
 
-from brandwise.queries.index import named_queries, restated_in_sql
+from brandwise.queries.index import columns_of, named_queries, restated_in_sql
 from tests.support import assert_matches_sql
 
 QUERIES = named_queries()
@@ -20,8 +20,9 @@ def test_matches_sql_on_odd_rows_when_keys_are_hot_and_nothing_is_broadcast(spar
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_copes_with_empty_tables(spark, empty_tables, name):
+def test_has_its_documented_columns_and_copes_with_empty_tables(spark, empty_tables, name):
     result = QUERIES[name](spark, empty_tables)
+    assert result.columns == columns_of(QUERIES[name])
     if name in STATEMENTS:
         assert_matches_sql(result, STATEMENTS[name], empty_tables)
     else:

@@ -1,9 +1,16 @@
+"""Settings, the command line, and the documents that describe them."""
+
+from pathlib import Path
+
 import pytest
 
 from brandwise import cli
-from brandwise.config import EvaluationRules, ModelParams, PreparationRules
+from brandwise.config import EvaluationRules, ModelParams, PreparationRules, Settings
+from brandwise.queries.index import named_queries, purpose_of
 from tests.support import rows_of, sql_rows
 
+REPOSITORY = Path(__file__).parents[1]
+
 
 @pytest.mark.parametrize(
     ("settings", "values"),
@@ -33,6 +40,16 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert len(lines) > 80 and all(line.endswith(".") for line in lines)
 
 
+def test_the_example_settings_show_the_defaults():
+    example = Settings.from_toml((REPOSITORY / "examples" / "settings.toml").read_text(encoding="utf-8"))
+    assert example == Settings(example.feeds, example.allow_list, example.workspace)
+
+
+def test_the_list_of_queries_is_up_to_date():
+    lines = (REPOSITORY / "docs" / "queries.md").read_text(encoding="utf-8").splitlines()
+    assert [name for name, query in named_queries().items() if f"| `{name}` | {purpose_of(query)} |" not in lines] == []
+
+
 def test_a_query_can_be_run_by_name(spark, small_tables, tmp_path):
     cli.main(["query", "feed_overlap_by_brand", small_tables, "--output", str(tmp_path / "overlap")])
     brands = rows_of(spark.read.parquet(str(tmp_path / "overlap")).select("brand"))

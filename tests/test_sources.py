@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.mllib.recommendation import MatrixFactorizationModel
 from pyspark.sql import functions as F
 
 from brandwise.functions.parsing import decimal_number, split_fields
@@ -11,7 +12,8 @@ from brandwise.model import FactorModel
 from brandwise.plans import exchange, loading
 from brandwise.session import REPORT_FILE_ROWS, overridden
 from brandwise.sources.feed_files import RefusedLinesError, write_feed_files
-from brandwise.sources.model_store import load_model, save_model
+from brandwise.sources.model_store import load_model, read_mllib_model, save_model, write_mllib_model
+from brandwise.sources.outputs import Workspace
 from brandwise.sources.scratch import ScratchTable, checkpoint_folder
 from tests.odd_tables import COUNT_TEXTS, JUNK_TEXTS
 from tests.support import assert_rows, data_files, frame, rows_of
@@ -86,6 +88,32 @@ def test_a_model_with_a_short_vector_is_not_saved_and_the_earlier_one_stays(spar
     assert (rows_of(loaded.customers), rows_of(loaded.brands), loaded.rank) == (rows_of(customers), rows_of(brands), 2)
 
 
+def test_a_model_survives_being_loaded_and_saved_again_by_mllib(spark, tmp_path):
+    customers = frame(spark, [(1, [0.5, 2.0]), (-2, [0.0, 0.0])], "customer_factors")
+    brands = frame(spark, [(2**31 - 1, [4.0, -0.25])], "brand_factors")
+    write_mllib_model(FactorModel(customers, brands, 2), str(tmp_path / "ours"))
+    by_mllib = MatrixFactorizationModel.load(spark.sparkContext, str(tmp_path / "ours"))
+    assert by_mllib.predict(1, 2**31 - 1) == 1.5
+    by_mllib.save(spark.sparkContext, str(tmp_path / "theirs"))
+    loaded = read_mllib_model(spark, str(tmp_path / "theirs"))
+    assert (rows_of(loaded.customers), rows_of(loaded.brands), loaded.rank) == (rows_of(customers), rows_of(brands), 2)
+
+
+def test_an_id_too_wide_for_mllib_fails_instead_of_wrapping_around(spark, tmp_path):
+    model = FactorModel(frame(spark, [(2**31, [1.0])], "customer_factors"), frame(spark, [], "brand_factors"), 1)
+    with pytest.raises(Exception, match="cust_id 2147483648 does not fit"):
+        write_mllib_model(model, str(tmp_path / "model"))
+
+
+def test_a_reader_that_stays_open_sees_what_other_runs_publish(spark, workspace):
+    reader = workspace.output("pointer")
+    assert reader.latest() is None
+    for writer in ("first", "second"):
+        with Workspace(spark, workspace.root.path).output("pointer").publish(writer=writer):
+            pass
+    assert reader.current().notes == {"writer": "second"}
+
+
 def test_a_rerun_replaces_the_output_without_disturbing_its_readers(spark, workspace):
     output = workspace.output("numbers")
     earlier = output.replace("rows", spark.range(3))

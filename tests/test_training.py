@@ -5,6 +5,7 @@ import sys
 
 import numpy as np
 import pytest
+from pyspark.mllib.recommendation import ALS
 from pyspark.sql import functions as F
 
 from brandwise.config import CUTOFFS, ModelParams
@@ -84,6 +85,24 @@ def test_training_with_a_key_too_hot_for_one_block_minimises_the_same_objective(
     assert_fitted(ratings_in(odd_tables), vectors_of(model.customers), vectors_of(model.brands))
 
 
+def test_the_fit_equals_that_of_mllib_given_the_same_seed(spark, small_tables):
+    params = ModelParams(rank=4, iterations=3, reg_lambda=0.05, alpha=2.0)
+    model = TrainingSet(training_ratings(Inputs(spark, small_tables).matrix)).fit(params)
+    triplets = [(*pair, rating) for pair, rating in ratings_in(small_tables, "txn > 0").items()]
+    by_mllib = ALS.trainImplicit(
+        spark.sparkContext.parallelize(triplets), rank=4, iterations=3, lambda_=0.05, alpha=2.0, blocks=1, seed=params.seed
+    )
+    expected = {cust_id: np.array(vector) for cust_id, vector in by_mllib.userFeatures().collect()}
+    assert_close({key: vector for key, vector in vectors_of(model.customers).items() if vector.any()}, expected, 1e-4)
+
+
+def test_raw_counts_of_any_size_give_finite_vectors(spark):
+    counts = [1.0, 3.0, 1e12, 1e30, sys.float_info.max]
+    rows = [("train", n // 5, n % 7, counts[n % 5]) for n in range(100)]
+    model = TrainingSet(training_ratings(frame(spark, rows, "interactions"), "raw")).fit(ModelParams())
+    assert np.isfinite([*vectors_of(model.customers).values(), *vectors_of(model.brands).values()]).all()
+
+
 def test_validation_rows_and_refunds_do_not_affect_the_fit(spark, workspace):
     rated = [("train", 1, 1, 2.0), ("train", 1, 2, 1.0), ("train", 2, 2, 5.0), ("train", 3, 3, 0.0)]
     fits = []

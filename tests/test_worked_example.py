@@ -6,12 +6,15 @@ from pathlib import Path
 import pytest
 
 from brandwise import cli
-from brandwise.config import AllowListFile, EvaluationRules, FeedFiles, PreparationRules
+from brandwise.config import AllowListFile, EvaluationRules, FeedFiles, ModelParams, PreparationRules
 from brandwise.model import FactorModel
 from brandwise.operators import measures
 from brandwise.plans import preparation
 from brandwise.plans.evaluation import evaluate
+from brandwise.plans.exchange import export_workspace
 from brandwise.plans.preparation import BRAND_FILTERED, CUSTOMER_FILTERED, ENCODED, MatrixPaths, prepare
+from brandwise.plans.training import train_and_rank
+from brandwise.sources.feed_files import RefusedLinesError
 from brandwise.sources.model_store import save_model
 from brandwise.sources.outputs import Workspace
 from tests.support import assert_rows, data_files, frame, rows_of
@@ -49,6 +52,18 @@ def prepared(spark, inputs, tmp_path_factory) -> Workspace:
     return workspace
 
 
+@pytest.fixture
+def settings_file(inputs, tmp_path: Path) -> str:
+    feeds, allow_list = inputs
+    paths = "\n".join(f'{name} = "{getattr(feeds, name)}*"' for name in PURCHASES)
+    (tmp_path / "settings.toml").write_text(
+        f'workspace = "{tmp_path}/workspace"\n[feeds]\n{paths}\nseparator = "\\t"\n'
+        f'[allow_list]\npath = "{allow_list.path}"\nseparator = ","\n'
+        "[model]\nrank = 2\niterations = 2\n[evaluation]\ncutoffs = [3]\n"
+    )
+    return str(tmp_path / "settings.toml")
+
+
 def scorecard(workspace: Workspace, allow_list: AllowListFile, rules: EvaluationRules):
     model_path = workspace.output("model").root.path
     return evaluate(model_path, MatrixPaths.prepared_in(workspace), allow_list, workspace, rules)
@@ -145,20 +160,47 @@ def test_a_stopped_run_resumes_without_redoing_finished_stages_and_a_new_run_rep
     assert {row.cust_id for row in workspace.output(CUSTOMER_FILTERED).current().read("matrix").collect()} == {B}
 
 
-def test_command_line_runs_the_stages_one_after_another(spark, inputs, tmp_path: Path, capsys):
-    feeds, allow_list = inputs
-    settings = tmp_path / "settings.toml"
-    paths = "\n".join(f'{name} = "{getattr(feeds, name)}"' for name in PURCHASES)
-    settings.write_text(
-        f'workspace = "{tmp_path}/workspace"\n[feeds]\n{paths}\nseparator = "\\t"\n'
-        f'[allow_list]\npath = "{allow_list.path}"\nseparator = ","\n'
-        "[model]\nrank = 2\niterations = 2\n[evaluation]\ncutoffs = [3]\n"
-    )
-    for command in ("prepare", "train", "evaluate"):
-        cli.main([command, str(settings)])
+def test_command_line_runs_the_stages_one_after_another(spark, settings_file, tmp_path, capsys):
+    for command in ("prepare", "train", "evaluate", "export", "status"):
+        cli.main([command, settings_file])
     shown = capsys.readouterr().out.replace(" ", "")
     assert "|customer_filtered|train|9|4|5|43.0|1|" in shown
     assert "|benchmark_rank|0|0.47916666" in shown and "|new_rate|3|1.0|2|" in shown
+    assert "excluded_customers=1" in shown
+
+    def exported(name: str) -> list[str]:
+        files = data_files(f"{tmp_path}/workspace/text/v000001/{name}")
+        return sorted(line for file in files for line in file.read_text().splitlines())
+
+    assert exported("party_map") == ["A|1", "B|2", "C|3", "D|4", "G|5"]
+    assert f"{A}|{X}|5.0" in exported("train") and f"{A}|0.25" in exported("benchmark_rank")
+    assert [len(exported(name)) for name in ("train", "valid", "lists", "model_rank")] == [9, 6, 4, 4]
+
+
+def test_command_line_ingests_each_file_once(spark, settings_file, tmp_path):
+    for _ in range(2):
+        cli.main(["ingest", settings_file])
+    ingested = Workspace(spark, f"{tmp_path}/workspace").output("ingested").current()
+    assert (ingested.read("rows").count(), ingested.read("quarantine").count()) == (27, 1)
+
+
+def test_a_model_is_refused_once_the_ids_stand_for_other_names(inputs, workspace):
+    feeds, allow_list = inputs
+    prepare(feeds, allow_list, workspace)
+    paths = MatrixPaths.prepared_in(workspace)
+    train_and_rank(paths, allow_list, workspace, ModelParams(rank=2, iterations=1))
+    prepare(feeds, allow_list, workspace, PreparationRules(id_feeds=("credit", "debit")))
+    with pytest.raises(ValueError, match="other id maps"):
+        scorecard(workspace, allow_list, EvaluationRules())
+    assert not data_files(export_workspace(workspace).path("lists"))
+    prepare(feeds, allow_list, workspace, PreparationRules(brand_threshold=0))
+    assert MatrixPaths.prepared_in(workspace).ids == paths.ids
+
+
+def test_strict_preparation_publishes_nothing_if_a_line_is_rejected(inputs, workspace):
+    with pytest.raises(RefusedLinesError, match="1 lines"):
+        prepare(*inputs, workspace, PreparationRules(strict=True))
+    assert workspace.output(ENCODED).latest() is None
 
 
 def test_a_missing_feed_fails_instead_of_giving_a_thinner_matrix(inputs, workspace):
