@@ -24,6 +24,11 @@ def total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def clipped(value: Column | str, lowest: float, highest: float) -> Column:
+    """The value brought within bounds; the lower bound for null."""
+    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
+
+
 def constant_array(values: Iterable[float], element_type: str) -> Column:
     """An array literal, handed to the JVM in one piece rather than element by element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

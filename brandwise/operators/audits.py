@@ -9,7 +9,9 @@ from brandwise.config import SEPARATOR
 from brandwise.operators.filters import is_train, of_brands, select_brands
 
 
-def resolve_allow_list(names: DataFrame, brand_map: DataFrame, brand_vectors: DataFrame, matrix: DataFrame) -> DataFrame:
+def resolve_allow_list(
+    names: DataFrame, brand_map: DataFrame, brand_vectors: DataFrame, matrix: DataFrame
+) -> DataFrame:
     """Per listed name: how often it is listed, its id if known, whether it can be ranked, and what it sells."""
     listed = names.groupBy("brand").agg(F.count("*").alias("n_lines"))
     sales = (

@@ -7,6 +7,7 @@ its own transpose and emits each pair of brands once, already summed over all of
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import batched
 
 import numpy as np
@@ -15,19 +16,43 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brandwise.functions.arrow import slabs, starts_of, to_ragged
+from brandwise.operators.filters import of_brands, of_customers
+from brandwise.operators.ordering import top_per_group
 from brandwise.operators.skew import hot_groups, shard_hot_groups
-from brandwise.session import BASKET_BRANDS, VECTOR_BRANDS
+from brandwise.session import BASKET_BRANDS, VECTOR_BRANDS, concurrently
 from brandwise.sources.scratch import materialize
 
 _SLAB_BYTES = 64 << 20
 _PRODUCTS_AT_ONCE = 1 << 21
 
 
+def brand_sizes_and_heavy_buyers(links: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """(brand_id, buyers), and the :func:`heavy_buyers`."""
+    sizes = links.groupBy("brand_id").agg(F.count("*").alias("buyers"))
+    return tuple(concurrently(links.sparkSession, partial(materialize, sizes, "buyers"), partial(heavy_buyers, links)))
+
+
 def heavy_buyers(links: DataFrame) -> DataFrame | None:
-    """The customers whose basket is too large to handle in one piece; None if there are none."""
+    """(cust_id, group_rows) of those whose basket is too large to handle in one piece; None if there are none."""
     return hot_groups(links, ["cust_id"], BASKET_BRANDS.of(links.sparkSession))
 
 
+def fold_private_brands(
+    links: DataFrame, brands: DataFrame, heavy: DataFrame, selected: DataFrame, keep: int
+) -> DataFrame:
+    """(brand_id, buyers, stands_for): the brands that need to be looked at, and how many each represents.
+
+    Most brands of a pooled card are local shops where nobody else pays. Unless they are selected, nothing but their
+    ids tells them apart, so the ``keep`` lowest of them can stand for all.
+    """
+    unshared = brands.where(F.col("buyers") == 1).join(selected, "brand_id", "left_anti")
+    private = materialize(of_brands(of_customers(links, heavy), unshared).select("cust_id", "brand_id"), "private")
+    shares = private.groupBy("cust_id").agg(F.greatest(F.count("*") / keep, F.lit(1.0)).alias("stands_for"))
+    stand_ins = top_per_group(private, ["cust_id"], ["brand_id"], keep).join(shares, "cust_id")
+    others = brands.join(private, "brand_id", "left_anti").withColumn("stands_for", F.lit(1.0))
+    return materialize(others.union(stand_ins.select("brand_id", F.lit(1), "stands_for")), "buyers")
+
+
 def baskets(links: DataFrame, heavy: DataFrame | None, is_partner: Column | None = None) -> DataFrame:
     """(brands, partners, weight): a customer's brands, those of them to pair with (by default all), and 1.
 
@@ -54,6 +79,7 @@ def partial_pair_sums(weighted_baskets: DataFrame) -> DataFrame:
 
 
 def pair_sums(partial_sums: DataFrame) -> DataFrame:
+    """Add up :func:`partial_pair_sums` to one row per pair."""
     return partial_sums.groupBy("brand_id", "other_brand_id").agg(F.sum("weight").alias("weight"))
 
 
@@ -72,16 +98,18 @@ def _multiply_baskets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
         partner_ids, columns = np.unique(partners, return_inverse=True)
         weights, first_partner = np.asarray(slab["weight"]), starts_of(n_partners)
 
+        # The (basket, brand) links in order of brand, cut into chunks of about equally many products.
         basket_of_link = np.repeat(np.arange(slab.num_rows), n_brands)
         by_brand = np.argsort(rows, kind="stable")
         by_brand = by_brand[n_partners[basket_of_link[by_brand]] > 0]
-        stint = starts_of(n_partners[basket_of_link[by_brand]]) // _PRODUCTS_AT_ONCE
-        for links in filter(len, np.split(by_brand, np.flatnonzero(np.diff(stint)) + 1)):
+        chunk_of_link = starts_of(n_partners[basket_of_link[by_brand]]) // _PRODUCTS_AT_ONCE
+        for links in filter(len, np.split(by_brand, np.flatnonzero(np.diff(chunk_of_link)) + 1)):
             basket = basket_of_link[links]
             spans = n_partners[basket]
+            # Each link meets every partner in its basket, and adds the basket's weight to that cell of the product.
             partner = np.repeat(first_partner[basket] - starts_of(spans), spans) + np.arange(spans.sum())
-            products = np.repeat(rows[links] * len(partner_ids), spans) + columns[partner]
-            cells, sums = _sum_by_cell(products, np.repeat(weights[basket], spans))
+            cell_of_product = np.repeat(rows[links] * len(partner_ids), spans) + columns[partner]
+            cells, sums = _sum_by_cell(cell_of_product, np.repeat(weights[basket], spans))
             row, column = np.divmod(cells, len(partner_ids))
             yield pa.record_batch({"brand_id": brand_ids[row], "other_brand_id": partner_ids[column], "weight": sums})
 

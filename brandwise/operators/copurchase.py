@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -11,13 +11,22 @@ from pyspark.sql import functions as F
 
 from brandwise.functions.arrow import from_matrix, listed_cells, to_ragged
 from brandwise.functions.numbers import rounded_for_order
-from brandwise.operators.baskets import baskets, brand_blocks, heavy_buyers, pair_sums, partial_pair_sums
+from brandwise.operators.baskets import (
+    baskets,
+    brand_blocks,
+    brand_sizes_and_heavy_buyers,
+    fold_private_brands,
+    heavy_buyers,
+    pair_sums,
+    partial_pair_sums,
+)
 from brandwise.operators.catalogue import leading_entries
 from brandwise.operators.filters import mark_selected, of_brands, positive_links
 from brandwise.operators.link_sums import LinkTiles, weighted_sums
 from brandwise.operators.ordering import top_per_group
 from brandwise.operators.scoring import list_entries
 from brandwise.operators.skew import lookup
+from brandwise.session import concurrently, small_table
 from brandwise.sources.scratch import materialize
 
 _MOST_POOLED_CARDS = 8
@@ -54,20 +63,29 @@ def copurchase_offers(matrix: DataFrame, selected: DataFrame, top: int) -> DataF
     The score sums a brand's Jaccard similarities to all that the customer buys, and must be above zero.
     """
     links = positive_links(matrix)
-    brands = materialize(links.groupBy("brand_id").agg(F.count("*").alias("buyers")), "buyers")
+    brands, heavy = brand_sizes_and_heavy_buyers(links)
     blocks = brand_blocks(of_brands(brands, selected))
     if not blocks:
-        return matrix.sparkSession.createDataFrame([], "cust_id bigint, pos int, brand_id bigint, score double")
-
-    with_selected = baskets(mark_selected(links, selected), heavy_buyers(links), F.col("allow_listed"))
+        return small_table(matrix.sparkSession, [], "cust_id bigint, pos int, brand_id bigint, score double")
+    if heavy is None:
+        links = links.withColumn("stands_for", F.lit(1.0))
+    else:
+        brands = fold_private_brands(links, brands, heavy, selected, keep=1)
+        links = materialize(lookup(links, brands, "brand_id").select("cust_id", "brand_id", "stands_for"), "links")
+        heavy = heavy_buyers(links)
+
+    with_selected = baskets(mark_selected(links, selected), heavy, F.col("allow_listed"))
     pairs = _with_both_brands(pair_sums(partial_pair_sums(with_selected)), brands)
     # A brand's similarity to itself sinks the sum, so nobody is offered what they already buy.
     similarity = F.when(F.col("brand_id") == F.col("other_brand_id"), -np.inf).otherwise(_jaccard(F.col("weight")))
     similarities = pairs.select("brand_id", "other_brand_id", similarity.alias("similarity"))
-    bought = LinkTiles(links.select("cust_id", "brand_id", F.lit(1.0)), len(blocks[0]))
+    similarities, bought = concurrently(
+        matrix.sparkSession,
+        partial(materialize, similarities, "similarities"),
+        partial(LinkTiles, links.select("cust_id", "brand_id", "stands_for"), len(blocks[0])),
+    )
     if len(blocks) == 1:
         return _offers_from_block(bought, similarities, blocks[0], top)
-    similarities = materialize(similarities, "similarities")
     offers = reduce(DataFrame.union, [_offers_from_block(bought, similarities, block, top) for block in blocks])
     return top_per_group(offers, ["cust_id"], [-rounded_for_order(F.col("score"), 9), "brand_id"], top)
 
@@ -98,6 +116,7 @@ def _partners_by_pooled_cards(brands: DataFrame, n_cards: int, top: int) -> Data
 
 
 def _offers_from_block(bought: LinkTiles, similarities: DataFrame, block: tuple[int, ...], top: int) -> DataFrame:
+    """Each brand's similarities to the block become one dense vector, and a customer's scores the sum of theirs."""
     ids, width = np.array(block), bought.width
 
     @F.arrow_udf("array<double>")
@@ -115,4 +134,5 @@ def _offers_from_block(bought: LinkTiles, similarities: DataFrame, block: tuple[
         .agg(F.collect_list(F.struct("other_brand_id", "similarity")).alias("row"))
         .select("brand_id", dense("row.other_brand_id", "row.similarity"))
     )
-    return list_entries(bought.combine(profiles, weighted_sums, best_offers, "brands array<bigint>, scores array<double>"))
+    lists = bought.combine(profiles, weighted_sums, best_offers, "brands array<bigint>, scores array<double>")
+    return list_entries(lists)

@@ -9,13 +9,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brandwise.functions.numbers import constant_array, rounded_for_order
-from brandwise.operators.baskets import baskets, brand_blocks, heavy_buyers, pair_sums, partial_pair_sums
+from brandwise.operators.baskets import (
+    baskets,
+    brand_blocks,
+    brand_sizes_and_heavy_buyers,
+    fold_private_brands,
+    pair_sums,
+    partial_pair_sums,
+)
 from brandwise.operators.encoding import CUSTOMER, by_side
 from brandwise.operators.filters import of_brands, positive_links
 from brandwise.operators.link_sums import LinkTiles
 from brandwise.operators.ordering import top_per_group
 from brandwise.operators.skew import lookup, lookup_totals
-from brandwise.session import concurrently
+from brandwise.session import concurrently, small_table
 from brandwise.sources.scratch import ScratchTable, materialize
 
 
@@ -47,18 +54,15 @@ def random_walk_partners(
     In a step, each brand spreads its mass evenly over its customers, and they spread it evenly over their brands.
     """
     links = positive_links(matrix)
-    brands, heavy = concurrently(
-        matrix.sparkSession,
-        partial(materialize, links.groupBy("brand_id").agg(F.count("*").alias("buyers")), "buyers"),
-        partial(heavy_buyers, links),
-    )
+    brands, heavy = brand_sizes_and_heavy_buyers(links)
     blocks = brand_blocks(of_brands(brands, selected))
     if not blocks:
-        return matrix.sparkSession.createDataFrame([], "seed_brand_id bigint, pos int, brand_id bigint, mass double")
+        return small_table(matrix.sparkSession, [], "seed_brand_id bigint, pos int, brand_id bigint, mass double")
     if heavy is None:
         walk = _Walk(links, brands, len(blocks[0]), restart)
     else:
-        brands = _fold_private_brands(links, brands, heavy, selected, top)
+        # Folded brands have equal mass and ties go to the lower id, so none but the lowest could ever be listed.
+        brands = fold_private_brands(links, brands, heavy, selected, keep=top)
         walk = _WalkThroughHeavyBuyers(links, brands, heavy, len(blocks[0]), restart)
     masses = reduce(DataFrame.union, [walk.masses(seeds, steps) for seeds in blocks])
     reached = masses.where(F.col("brand_id") != F.col("seed_brand_id"))
@@ -91,22 +95,6 @@ def _follow(rows: DataFrame, leaders: DataFrame, column: str) -> DataFrame:
     return joined.withColumn(column, F.coalesce("leader", column)).select(*rows.columns)
 
 
-def _fold_private_brands(
-    links: DataFrame, brands: DataFrame, heavy: DataFrame, selected: DataFrame, top: int
-) -> DataFrame:
-    """(brand_id, buyers, stands_for): the brands that a walk has to visit, and for how many each holds the mass.
-
-    Unselected brands whose only customer is the same heavy buyer all have equal mass, and ties go to the lower id.
-    So just the lowest ``top`` of them can ever be listed, and those carry the mass of the rest as well.
-    """
-    unshared = brands.where(F.col("buyers") == 1).join(selected, "brand_id", "left_anti")
-    private = materialize(of_brands(lookup(links, heavy, "cust_id", "left_semi"), unshared).drop("txn"), "private")
-    shares = private.groupBy("cust_id").agg(F.greatest(F.count("*") / top, F.lit(1.0)).alias("stands_for"))
-    stand_ins = top_per_group(private, ["cust_id"], ["brand_id"], top).join(shares, "cust_id")
-    others = brands.join(private, "brand_id", "left_anti").withColumn("stands_for", F.lit(1.0))
-    return materialize(others.union(stand_ins.select("brand_id", F.lit(1), "stands_for")), "buyers")
-
-
 class _Walk:
     """Moves the mass of many seeds at once, as one vector per brand.
 

@@ -2,8 +2,10 @@
 
 Joining a vector to every link would shuffle a copy per link. Here each target's links are packed into one row,
 once. Vectors that prove small are then broadcast, and a product needs no shuffle at all. Otherwise the rows are
-grouped into tiles of bounded size, and a vector travels once to each tile that needs it. A hot target is salted
-over several rows, and its partial sums are added up afterwards.
+grouped into tiles of bounded size, and a vector travels once to each tile that needs it.
+
+Hot targets are salted by source, all in the same way. So a source's links to all of them, which in skewed data are
+most of its links, share one tile and one copy of its vector. Their partial sums are added up afterwards.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from brandwise.functions.arrow import find, from_matrix, slabs, starts_of, to_matrix, to_ragged
 from brandwise.functions.numbers import bucket_of, total
-from brandwise.operators.skew import fetch_if_small, hot_groups, lookup, shard_hot_groups, use_all_cores
+from brandwise.operators.skew import fetch_if_small, hot_groups, lookup, use_all_cores
 from brandwise.session import GROUP_ROWS
 from brandwise.sources.scratch import ScratchTable
 
@@ -49,17 +51,19 @@ class LinkTiles:
         per_tile = max(1, min(GROUP_ROWS.of(spark), _VALUES_PER_TILE // width))
         hot = hot_groups(links, ["target"], per_tile)
         packed = (
-            shard_hot_groups(links, hot, "target", "source", per_tile)
-            .groupBy("target", "shard", (F.col("shards") > 1).alias("salted"))
+            _salted(links, hot, per_tile)
+            .groupBy("target", "salt")
             .agg(F.collect_list(F.struct("source", "weight")).alias("links"))
-            .select("target", "shard", "salted", "links.source", "links.weight")
+            .select("target", "salt", "links.source", "links.weight")
         )
         stored = ScratchTable(use_all_cores(packed), "links", links=total(F.size("source")))
         n_links = stored.measured["links"]
         busy_cores = min(spark.sparkContext.defaultParallelism, n_links // _LINKS_WORTH_A_TASK)
         tiles = max(1, busy_cores, math.ceil(n_links / per_tile))
         self.width = width
-        self._packed = stored.rows.withColumn("tile", bucket_of(tiles, "target", "shard"))
+        self._packed = stored.rows.withColumns(
+            {"salted": F.col("salt").isNotNull(), "tile": F.coalesce("salt", bucket_of(tiles, "target"))}
+        )
         self._has_hot_targets = hot is not None
         self._target_type = links.schema["target"].dataType.simpleString()
         self._vectors_are_large = False
@@ -73,14 +77,8 @@ class LinkTiles:
         sources = self._share(vectors.toDF("source", "features"))
         result = self._sum_rows(sources, accumulate, finish, columns, salted=False)
         if self._has_hot_targets:
-            schema = to_arrow_schema(result.schema)
-
-            def add_up(parts: pa.Table) -> pa.Table:
-                sums = to_matrix(parts["sums"]).sum(axis=0, keepdims=True)
-                return pa.table([parts["target"].slice(0, 1), *finish(sums)], schema=schema)
-
             partial_sums = self._sum_rows(sources, accumulate, as_vectors, "sums array<double>", salted=True)
-            result = result.unionByName(partial_sums.groupBy("target").applyInArrow(add_up, result.schema))
+            result = result.unionByName(_add_up(partial_sums, finish, result.schema))
         return result.withColumnRenamed("target", self._target_name)
 
     def multiply(self, vectors: DataFrame) -> DataFrame:
@@ -141,6 +139,33 @@ def as_vectors(sums: np.ndarray) -> list[pa.Array]:
     return [from_matrix(sums)]
 
 
+def _salted(links: DataFrame, hot: DataFrame | None, per_tile: int) -> DataFrame:
+    """Add a ``salt`` to the links of hot targets, each value to about ``per_tile`` links; null to the others."""
+    if hot is None:
+        return links.withColumn("salt", F.lit(None).cast("int"))
+    salts = math.ceil(hot.agg(F.sum("group_rows")).first()[0] / per_tile)
+    salt = F.when(F.col("group_rows").isNotNull(), bucket_of(salts, "source"))
+    return lookup(links, hot, "target", "left").withColumn("salt", salt)
+
+
+def _add_up(partial_sums: DataFrame, finish: Finish, result: StructType) -> DataFrame:
+    """Sum (target, sums) rows element by element, which Spark does in parts as for any sum, and finish them."""
+    schema = to_arrow_schema(result)
+
+    def finish_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            yield pa.record_batch([batch["target"], *finish(to_matrix(batch["sums"]))], schema=schema)
+
+    return (
+        partial_sums.select("target", F.posexplode("sums").alias("index", "value"))
+        .groupBy("target", "index")
+        .agg(F.sum("value").alias("value"))
+        .groupBy("target")
+        .agg(F.sort_array(F.collect_list(F.struct("index", "value")))["value"].alias("sums"))
+        .mapInArrow(finish_batches, result)
+    )
+
+
 def _tile_sums(
     tile: pa.Table, sources: pa.Table, width: int, accumulate: Accumulate
 ) -> Iterator[tuple[pa.Array, np.ndarray]]:

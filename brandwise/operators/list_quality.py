@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brandwise.config import EvaluationRules
-from brandwise.functions.numbers import constant_array, total
+from brandwise.functions.numbers import clipped, constant_array, total
 from brandwise.model import FactorModel
 from brandwise.operators.filters import is_train, is_valid, of_brands
 from brandwise.operators.measures import at_cutoffs, by_cutoff, hit_rates_by_customer, hit_share
@@ -83,11 +83,10 @@ def hit_rate_intervals(flags: DataFrame, cutoffs: Sequence[int], confidence: flo
     )
     z = NormalDist().inv_cdf((1 + confidence) / 2)
     root_count = F.sqrt(F.count("*"))
-    lean = F.coalesce(F.skewness("rate"), F.lit(0.0)) * (z * z - 1) / (6 * root_count)
+    skew_shift = F.coalesce(F.skewness("rate"), F.lit(0.0)) * (z * z - 1) / (6 * root_count)
 
     def bound(deviations: float) -> Column:
-        value = F.avg("rate") + F.stddev_pop("rate") / root_count * (deviations + lean)
-        return F.least(F.greatest(value, F.lit(0.0)), F.lit(1.0))
+        return clipped(F.avg("rate") + F.stddev_pop("rate") / root_count * (deviations + skew_shift), 0.0, 1.0)
 
     return rates.groupBy("kind", "n").agg(
         F.count("*").alias("customers"), F.avg("rate").alias("rate"), bound(-z).alias("low"), bound(z).alias("high")

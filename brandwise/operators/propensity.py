@@ -16,16 +16,18 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brandwise.functions.numbers import bucket_of, constant_array
+from brandwise.functions.numbers import bucket_of, clipped, constant_array, total
 from brandwise.model import FactorModel
 from brandwise.operators.filters import is_train, is_valid
 from brandwise.operators.ordering import positions_within
 from brandwise.operators.scoring import score_pairs
 from brandwise.operators.skew import lookup_totals, use_all_cores
 from brandwise.session import concurrently, small_table
-from brandwise.sources.scratch import materialize
+from brandwise.sources.scratch import ScratchTable, materialize
 
 INTERCEPT = "intercept"
+# Features are flags or logarithms, so a cell spans a factor of about 1.6 in any count.
+_CELL_WIDTH = 0.5
 
 
 @dataclass(frozen=True)
@@ -81,8 +83,9 @@ def cross_fit(rows: DataFrame, keys: Sequence[str], features: Mapping[str, Colum
     columns = [feature.cast("double").alias(name) for name, feature in features.items()]
     examples = rows.select(*keys, "bought", bucket_of(folds, "cust_id").alias("fold"), *columns)
     examples = materialize(examples, "examples")
-    fits = [partial(_fit, examples.where(F.col("fold") != fold), list(features)) for fold in range(folds)]
-    weights = concurrently(rows.sparkSession, *fits)
+    outcomes = F.collect_set(F.array("fold", "label"))
+    cells = ScratchTable(_weighted_cells(examples, list(features)), "cells", outcomes=outcomes)
+    weights = concurrently(rows.sparkSession, *[partial(_fit, cells, fold, list(features)) for fold in range(folds)])
 
     def weight(name: str) -> Column:
         return constant_array((of_fold[name] for of_fold in weights), "double")[F.col("fold")]
@@ -91,12 +94,25 @@ def cross_fit(rows: DataFrame, keys: Sequence[str], features: Mapping[str, Colum
     return CrossFit(examples.select(*keys, "bought", (1 / (1 + F.exp(-log_odds))).alias("probability")), weights)
 
 
-def _fit(examples: DataFrame, features: list[str]) -> dict[str, float]:
-    bought, passed = examples.agg(F.count_if("bought"), F.count_if(~F.col("bought"))).first()
-    if not bought or not passed:
-        return {INTERCEPT: math.log((bought + 0.5) / (passed + 0.5)), **dict.fromkeys(features, 0.0)}
-    labelled = examples.select(F.col("bought").cast("double"), array_to_vector(F.array(*features)))
-    model = LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4).fit(labelled.toDF("label", "features"))
+def _weighted_cells(examples: DataFrame, features: list[str]) -> DataFrame:
+    """Condense the examples to the mean and count of each grid cell, per fold and outcome.
+
+    Every row counts, but the solver's many passes see only the cells, whose number hardly grows with the data.
+    """
+    cell = [F.rint(F.col(name) / _CELL_WIDTH) for name in features]
+    cells = examples.groupBy("fold", F.col("bought").cast("double").alias("label"), *cell)
+    means = cells.agg(F.count("*").alias("rows"), *[F.avg(name).alias(name) for name in features])
+    return means.select("fold", "label", "rows", *features)
+
+
+def _fit(cells: ScratchTable, held_out: int, features: list[str]) -> dict[str, float]:
+    """The weights learned from all folds but one. With fewer than two outcomes there is only a base rate to learn."""
+    seen = cells.rows.where(F.col("fold") != held_out)
+    if len({label for fold, label in cells.measured["outcomes"] if fold != held_out}) < 2:
+        bought, n_rows = seen.agg(total(F.col("label") * F.col("rows")), total("rows")).first()
+        return {INTERCEPT: math.log((bought + 0.5) / (n_rows - bought + 0.5)), **dict.fromkeys(features, 0.0)}
+    regression = LogisticRegression(weightCol="rows", regParam=1e-3, maxIter=25, tol=1e-4)
+    model = regression.fit(seen.withColumn("features", array_to_vector(F.array(*features))))
     return {INTERCEPT: model.intercept, **dict(zip(features, model.coefficients.toArray().tolist()))}
 
 
@@ -117,4 +133,4 @@ def _with_activity(pairs: DataFrame, matrix: DataFrame) -> DataFrame:
 
 def _log_count(name: str) -> Column:
     """A finite logarithm of a count that may be missing, negative or overflowing."""
-    return F.log1p(F.least(F.greatest(F.col(name), F.lit(0.0)), F.lit(1e300)))
+    return F.log1p(clipped(name, 0.0, 1e300))

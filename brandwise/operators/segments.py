@@ -24,8 +24,8 @@ def taste_segments(customers: DataFrame, count: int, seed: int = 17) -> tuple[Da
         assigned = clustering.fit(located).transform(located)
     else:
         assigned = points.rows.withColumn("segment", F.lit(0))
-    means = assigned.groupBy("segment").agg(F.count("*").alias("customers"), mean_vector("features", rank).alias("mean"))
-    means = materialize(means, "means")
+    mean = mean_vector("features", rank).alias("mean")
+    means = materialize(assigned.groupBy("segment").agg(F.count("*").alias("customers"), mean), "means")
     # One row per segment.
     members = assigned.join(F.broadcast(means), "segment")
     return members.select("cust_id", "segment", distance("features", "mean", rank).alias("distance")), means

@@ -13,6 +13,7 @@ from brandwise.functions.numbers import bucket_of, ceil_div
 from brandwise.session import BROADCAST_BYTES, BROADCAST_ROWS, prefer_skew_splitting
 from brandwise.sources.filesystem import Location
 
+_BYTES_WORTH_A_TASK = 64 << 10
 _BYTES_PER_SCAN_TASK = 128 << 20
 
 
@@ -72,4 +73,5 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     if len(files) >= cores:
         return rows
     size = sum(Location(spark, unquote(file)).size_in_bytes() for file in files)
-    return rows if size >= cores * _BYTES_PER_SCAN_TASK else rows.repartition(cores)
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks) if len(files) < tasks and size < cores * _BYTES_PER_SCAN_TASK else rows

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brandwise.config import ModelParams
-from brandwise.functions.numbers import log_rating, total
+from brandwise.functions.numbers import clipped, log_rating, total
 from brandwise.functions.vectors import zero_vector
 from brandwise.model import FactorModel
 from brandwise.operators.encoding import BRAND, CUSTOMER, ID_COLUMNS, by_side
@@ -22,17 +22,16 @@ from brandwise.operators.skew import lookup
 from brandwise.session import GROUP_ROWS, concurrently
 from brandwise.sources.scratch import ScratchTable
 
-# A pair that weighs this much is already fitted as closely as single-precision vectors allow. More weight would
-# only make the normal equations numerically singular.
-_HEAVIEST_RATING = 1e9
-
 # Ways to turn a transaction count into a rating.
 RATING_SCALES: dict[str, Callable[[Column], Column]] = {
     "log": log_rating,
-    "raw": lambda txn: F.least(txn, F.lit(_HEAVIEST_RATING)),
+    "raw": lambda txn: txn,
     "binary": F.signum,
 }
 
+# ALS works in single precision. A lighter rating would be read as no purchase at all. A heavier one would not be
+# fitted any more closely, and would make the normal equations numerically singular.
+_LIGHTEST_RATING, _HEAVIEST_RATING = 1e-30, 1e9
 _LARGEST_INT = 2**31 - 1
 # A block of Spark ML's ALS holds this many times the rows that make a key hot.
 _BLOCK_SIZE_FACTOR = 10
@@ -81,7 +80,8 @@ class TrainingSet:
         self._blocks = max(1, busy_cores, math.ceil(self._n_ratings / block_size))
         self._fits_in_blocks = stored.measured["hottest"] <= block_size and stored.count <= _LARGEST_INT
         # A zero rating weighs exactly like an absent one, and would leave ALS an unpenalised system to solve.
-        self._ratings = ratings.where(F.col("rating") > 0)
+        positive = ratings.where(F.col("rating") > 0)
+        self._ratings = positive.withColumn("rating", clipped("rating", _LIGHTEST_RATING, _HEAVIEST_RATING))
         self._members = stored.rows
         self._short_ids = None
         if stored.measured["wide_ids"] and self._fits_in_blocks:
@@ -128,6 +128,7 @@ class TrainingSet:
         return lookup(rows, pairs, key).withColumn(key, F.col("_new")).drop("_new")
 
     def _fit_with_hot_keys(self, params: ModelParams) -> dict[str, DataFrame]:
+        """From hashed starting vectors, solve for the brands and the customers in turn, storing each step."""
         for_customers, for_brands = side_solvers(self._ratings, params)
         draws = [F.xxhash64("id", F.lit(i), F.lit(params.seed)) / 2.0**63 for i in range(params.rank)]
         rated = self._members.where((F.col("side") == CUSTOMER) & (F.col("n_positive") > 0))
@@ -137,6 +138,8 @@ class TrainingSet:
             states.append(ScratchTable(solver.solve(states[-1].rows), "vectors"))
             if len(states) > 2:
                 states.pop(0).drop()
+        for solver in (for_customers, for_brands):
+            solver.drop()
         return {
             side: state.rows.select(F.col(ID_COLUMNS[side]).alias("id"), F.col("features").cast("array<float>"))
             for side, state in zip((BRAND, CUSTOMER), states)

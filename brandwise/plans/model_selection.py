@@ -60,6 +60,7 @@ class ModelRegistry:
 
 
 def parameter_grid(ranks: Sequence[int], lambdas: Sequence[float], alphas: Sequence[float]) -> list[ModelParams]:
+    """Every combination of the given values, with the other parameters at their defaults."""
     return [ModelParams(rank=rank, reg_lambda=reg, alpha=alpha) for rank, reg, alpha in product(ranks, lambdas, alphas)]
 
 

@@ -25,13 +25,16 @@ class Inputs(Tables):
 
     @cached_property
     def workspace(self) -> Workspace:
+        """Where the query publishes."""
         return Workspace.fresh(self.spark, "workspace")
 
     def output(self, name: str) -> Output:
+        """An output in that workspace."""
         return self.workspace.output(name)
 
     @cached_property
     def matrix(self) -> DataFrame:
+        """The stored purchase matrix, unfiltered."""
         return self["interactions"]
 
     @cached_property
@@ -56,10 +59,12 @@ class Inputs(Tables):
 
     @cached_property
     def model(self) -> FactorModel:
+        """The stored vectors."""
         return FactorModel.from_vectors(self["customer_factors"], self["brand_factors"])
 
     @cached_property
     def selected_model(self) -> FactorModel:
+        """The stored vectors of all customers, and of the allow-listed brands."""
         return self.model.for_brands(self.selected)
 
     @cached_property
@@ -83,4 +88,5 @@ class Inputs(Tables):
 
     @cached_property
     def names_from_file(self) -> DataFrame:
+        """The allow-listed names, as read from that file."""
         return read_allow_list(self.spark, self.allow_list_file)

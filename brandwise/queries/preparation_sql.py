@@ -43,7 +43,8 @@ kept AS (
 ),
 brand_filtered AS (SELECT * FROM encoded SEMI JOIN kept USING (brand_id)),
 brand_counts AS (
-    SELECT cust_id, count(*) AS n_brands, count(*) > 1 AS kept FROM brand_filtered WHERE split = 'train' GROUP BY cust_id
+    SELECT cust_id, count(*) AS n_brands, count(*) > 1 AS kept
+    FROM brand_filtered WHERE split = 'train' GROUP BY cust_id
 ),
 customer_filtered AS (SELECT * FROM brand_filtered WHERE cust_id IN (SELECT cust_id FROM brand_counts WHERE kept))"""
 

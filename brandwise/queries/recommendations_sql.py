@@ -17,7 +17,8 @@ FROM customer_factors LEFT JOIN model_ranking USING (cust_id) GROUP BY cust_id
 
 TOP_BRANDS_WHOLE_CATALOGUE = f"""
 WITH {SCORES}
-SELECT cust_id, (row_number() OVER (PARTITION BY cust_id ORDER BY score DESC, brand_id) - 1)::INT AS pos, brand_id, score
+SELECT cust_id, (row_number() OVER (PARTITION BY cust_id ORDER BY score DESC, brand_id) - 1)::INT AS pos,
+       brand_id, score
 FROM scores QUALIFY pos < 10
 """
 

@@ -27,8 +27,7 @@ def stream_ingest_feed_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     Columns: feed, split, file_name, n_loaded, n_headers, n_rejected, txn
     """
     inputs = Inputs(spark, sf_dir)
-    landing = inputs.workspace.root / "landing"
-    return feeds.file_ledger(replay_extract(inputs["feed_lines"], feeds.ingest_lines, landing, inputs.output("live")))
+    return feeds.file_ledger(replay_extract(inputs["feed_lines"], feeds.ingest_lines, inputs.output("live")))
 
 
 def stream_pair_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -105,7 +104,7 @@ def stream_refresh_offers(spark: SparkSession, sf_dir: str) -> DataFrame:
         party_map=inputs["party_map"],
         brand_map=inputs["brand_map"],
     )
-    return offers.open_offers(_replay_both_feeds(inputs, job))
+    return offers.OPEN_OFFERS.read(_replay_both_feeds(inputs, job))
 
 
 def stream_online_model_updates(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -136,4 +135,4 @@ def _replay_both_feeds(inputs: Inputs, make_job: Callable[[DataFrame], StreamJob
 
 
 def _replay(inputs: Inputs, names: Sequence[str], make_job: Callable[..., StreamJob]) -> Version:
-    return replay_feeds(inputs, names, make_job, inputs.workspace.root / "landing", inputs.output("live"))
+    return replay_feeds(inputs, names, make_job, inputs.output("live"))

@@ -66,10 +66,12 @@ def parse_lines(lines: DataFrame, separator: str = SEPARATOR) -> DataFrame:
 
 
 def is_loaded() -> Column:
+    """A parsed line that holds a purchase."""
     return F.col("reason").isNull()
 
 
 def is_header() -> Column:
+    """A parsed line that names the fields of a debit file."""
     return F.col("reason").eqNullSafe(HEADER)
 
 

@@ -21,16 +21,20 @@ class Location:
 
     @cached_property
     def hadoop_path(self) -> Any:
+        """The JVM's ``Path`` for this location."""
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def file_system(self) -> Any:
+        """The JVM's ``FileSystem`` that holds it."""
         return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
+        """Whether there is a file or folder here."""
         return self.file_system.exists(self.hadoop_path)
 
     def make_folder(self) -> Location:
+        """Create this folder and its parents, unless they exist."""
         self.file_system.mkdirs(self.hadoop_path)
         return self
 
@@ -40,10 +44,17 @@ class Location:
             return []
         return [status.getPath().getName() for status in self.file_system.listStatus(self.hadoop_path)]
 
+    def move_to(self, target: Location) -> None:
+        """Rename this file or folder to a name that is still free, so that it appears there whole."""
+        if target.exists() or not self.file_system.rename(self.hadoop_path, target.hadoop_path):
+            raise FileExistsError(f"another run has written {target.path}")
+
     def size_in_bytes(self) -> int:
+        """The size of this file, or of all files under this folder."""
         return self.file_system.getContentSummary(self.hadoop_path).getLength()
 
     def read_json(self) -> Any:
+        """The value in a small JSON file."""
         stream = self.file_system.open(self.hadoop_path)
         try:
             return json.loads(bytes(stream.readAllBytes()))
@@ -58,5 +69,4 @@ class Location:
             stream.write(json.dumps(value, indent=1).encode())
         finally:
             stream.close()
-        if self.exists() or not self.file_system.rename(pending.hadoop_path, self.hadoop_path):
-            raise FileExistsError(f"another run has written {self.path}")
+        pending.move_to(self)

@@ -34,22 +34,38 @@ def fresh_location(spark: SparkSession, label: str) -> Location:
     return Location(spark, checkpoint_folder(spark)) / f"brandwise-{label}-{uuid.uuid4().hex}"
 
 
+class ScratchFolder(Location):
+    """A new folder under the checkpoint folder, which goes away on ``drop`` or when the application ends.
+
+    These folders, each made here under a random name, are the only thing that the library ever deletes.
+    """
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        super().__init__(spark, fresh_location(spark, label).path)
+        self.make_folder()
+        self.file_system.deleteOnExit(self.hadoop_path)
+
+    def drop(self) -> None:
+        """Free the space early, once nothing will read from the folder again."""
+        self.file_system.cancelDeleteOnExit(self.hadoop_path)
+        self.file_system.delete(self.hadoop_path, True)
+
+
 class ScratchTable:
-    """Rows written to a folder of their own, which goes away on ``drop`` or when the application ends.
+    """Rows written to a :class:`ScratchFolder` of their own.
 
     The row count and any further aggregates in ``measures`` are taken during the write, without another pass.
     A ``with`` block gets the stored rows, and drops them when it ends.
     """
 
     def __init__(self, rows: DataFrame, label: str, **measures: Column) -> None:
-        self._location = fresh_location(rows.sparkSession, label)
+        self._folder = ScratchFolder(rows.sparkSession, label)
         observation = Observation()
         named = [measure.alias(name) for name, measure in measures.items()]
-        rows.observe(observation, F.count("*").alias("count"), *named).write.parquet(self._location.path)
-        self._location.file_system.deleteOnExit(self._location.hadoop_path)
+        rows.observe(observation, F.count("*").alias("count"), *named).write.parquet(self._folder.path, mode="append")
         self.measured: dict[str, Any] = observation.get
         self.count: int = self.measured["count"]
-        self.rows: DataFrame = rows.sparkSession.read.schema(rows.schema).parquet(self._location.path)
+        self.rows: DataFrame = rows.sparkSession.read.schema(rows.schema).parquet(self._folder.path)
 
     def __enter__(self) -> DataFrame:
         return self.rows
@@ -59,7 +75,7 @@ class ScratchTable:
 
     def drop(self) -> None:
         """Free the space early, once nothing will read these rows again."""
-        self._location.file_system.delete(self._location.hadoop_path, True)
+        self._folder.drop()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

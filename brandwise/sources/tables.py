@@ -47,6 +47,7 @@ class Tables:
         self.folder = Location(spark, folder)
 
     def location(self, name: str) -> Location:
+        """Where a table lies."""
         return self.folder / f"{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:

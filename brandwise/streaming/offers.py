@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from brandwise.functions.numbers import total
 from brandwise.operators.encoding import attach_ids
+from brandwise.operators.ordering import top_per_group
 from brandwise.operators.scoring import entries_to_lists
-from brandwise.operators.skew import lookup
-from brandwise.sources.outputs import Draft, Version
+from brandwise.operators.skew import lookup, lookup_totals
+from brandwise.sources.outputs import Draft
 from brandwise.sources.scratch import materialize
 from brandwise.streaming.keyed_table import KeyedTable
 from brandwise.streaming.runner import StreamJob
@@ -48,33 +49,34 @@ def refresh_offers(
 ) -> StreamJob:
     """Keep :data:`OPEN_OFFERS`: the first ``count`` brands of each published list that its customer has not bought.
 
-    A customer's row also holds the rest of their list, so the table itself is all the memory that is needed.
+    The entries that purchases have ``used`` are kept in a table beside it. A batch appends the newly used ones, and
+    works out the offers anew for just their customers; the first batch does so for everybody.
     """
-    unused_lists = entries_to_lists(rankings).select(
-        "cust_id", F.col("brands").alias("remaining"), F.lit(0).cast("bigint").alias("n_bought")
-    )
+    pair = ["cust_id", "brand_id"]
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        bought = attach_ids(batch.distinct(), party_map, brand_map)
-        # Keeping only listed brands bounds a customer's purchases by the length of their list.
-        listed = bought.join(rankings, ["cust_id", "brand_id"], "left_semi")
-        used = listed.groupBy("cust_id").agg(F.collect_set("brand_id").alias("used"))
-        if draft.previous:
-            affected = used.join(OPEN_OFFERS.read(draft.previous), "cust_id")
+        bought = attach_ids(batch, party_map, brand_map).select(*pair).distinct().join(rankings, pair, "left_semi")
+        if draft.previous is None:
+            entries, used = rankings, draft.append("used", bought)
         else:
-            affected = used.join(unused_lists, "cust_id", "right")
-        remaining = F.coalesce(F.array_except("remaining", "used"), "remaining")
-        updated = affected.select(
-            "cust_id",
-            F.slice(remaining, 1, count).alias("offers"),
-            (F.col("n_bought") + F.size("remaining") - F.size(remaining)).alias("n_bought"),
-            remaining.alias("remaining"),
-        )
-        OPEN_OFFERS.upsert(draft, updated)
+            newly_used = draft.append("used", bought.join(draft.previous.read("used"), pair, "left_anti"))
+            affected = newly_used.select("cust_id").distinct()
+            entries = lookup_totals(rankings, affected, "cust_id", "left_semi")
+            used = lookup_totals(draft.read("used"), affected, "cust_id", "left_semi")
+        OPEN_OFFERS.upsert(draft, _open_offers(entries, used, count))
 
     return StreamJob(rows.where(F.col("txn") > 0).select("party_id", "brand"), apply)
 
 
-def open_offers(refreshed: Version) -> DataFrame:
-    """(cust_id, offers, n_bought) for every customer with a published list."""
-    return OPEN_OFFERS.read(refreshed).drop("remaining")
+def _open_offers(entries: DataFrame, used: DataFrame, count: int) -> DataFrame:
+    """(cust_id, offers, n_bought) from the entries of whole lists, and those of them that are used up."""
+    leading = top_per_group(entries.join(used, ["cust_id", "brand_id"], "left_anti"), ["cust_id"], ["pos"], count)
+    offers = leading.select("cust_id", F.struct("pos", "brand_id").alias("offer"))
+    return (
+        offers.unionByName(used.select("cust_id"), allowMissingColumns=True)
+        .groupBy("cust_id")
+        .agg(
+            F.sort_array(F.collect_list("offer"))["brand_id"].alias("offers"),
+            F.count_if(F.col("offer").isNull()).alias("n_bought"),
+        )
+    )

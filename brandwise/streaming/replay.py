@@ -1,7 +1,7 @@
-"""Backfilling a streaming job from archived feeds.
+"""Backfilling a streaming job from archived feeds, in a few large batches.
 
-The archive is delivered to a landing folder in instalments. The job catches up and stops after each, so a
-backfill goes through the same checkpoints and restarts as live operation.
+An archive of many files is streamed where it lies. A stream cannot stop inside a file, so an archive of only a few
+is first cut into instalments. These land one by one, and the job catches up and stops after each.
 """
 
 from __future__ import annotations
@@ -13,10 +13,11 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brandwise.functions.numbers import bucket_of
+from brandwise.functions.numbers import bucket_of, floor_div
 from brandwise.session import concurrently
 from brandwise.sources.filesystem import Location
 from brandwise.sources.outputs import Output, Version
+from brandwise.sources.scratch import ScratchFolder
 from brandwise.sources.tables import SCHEMAS, Tables
 from brandwise.streaming.runner import StreamJob
 
@@ -25,61 +26,73 @@ _ARCHIVE_BYTES_WORTH_A_CORE = 1 << 19
 
 
 def replay_feeds(
-    archive: Tables,
-    names: Sequence[str],
-    make_job: Callable[..., StreamJob],
-    landing: Location,
-    output: Output,
-    instalments: int = 3,
+    archive: Tables, names: Sequence[str], make_job: Callable[..., StreamJob], output: Output, batches: int = 3
 ) -> Version:
-    """Feed typed tables, oldest arrivals first, to the job made from one stream per table, and return its output."""
-    spark = archive.spark
-    folders = {name: (landing / name).make_folder().path for name in names}
-    job = make_job(*[spark.readStream.schema(SCHEMAS[name]).parquet(folders[name]) for name in names])
-    state_partitions = _state_partitions(archive, names)
+    """Feed typed tables to the job that is made from one stream per table, and return its output."""
+    spark, state_partitions = archive.spark, _state_partitions(archive, names)
 
-    def deliver(name: str, period: Column) -> None:
-        archive[name].where(period).write.mode("append").parquet(folders[name])
+    def stream(name: str, folder: Location, **options: object) -> DataFrame:
+        return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(folder.path)
 
-    for period in _arrival_periods(archive, names, instalments):
-        concurrently(spark, *[partial(deliver, name, period) for name in names])
+    files_per_batch = {name: len(archive[name].inputFiles()) // batches for name in names}
+    if all(files_per_batch.values()):
+        streams = [stream(name, archive.location(name), maxFilesPerTrigger=files_per_batch[name]) for name in names]
+        return make_job(*streams).catch_up(output, state_partitions)
+
+    staging, period = ScratchFolder(spark, "replay"), _arrival_period(archive, names, batches)
+
+    def cut(name: str) -> None:
+        archive[name].withColumn("period", period).write.partitionBy("period").parquet((staging / "cut" / name).path)
+
+    concurrently(spark, *[partial(cut, name) for name in names])
+    job = make_job(*[stream(name, (staging / name).make_folder(), recursiveFileLookup=True) for name in names])
+    for number in range(batches):
+        for name in names:
+            _land(staging / "cut" / name / f"period={number}", staging / name / str(number))
         job.catch_up(output, state_partitions)
+    staging.drop()
     return output.current()
 
 
 def replay_extract(
-    lines: DataFrame,
-    make_job: Callable[[DataFrame], StreamJob],
-    landing: Location,
-    output: Output,
-    instalments: int = 3,
+    lines: DataFrame, make_job: Callable[[DataFrame], StreamJob], output: Output, batches: int = 3
 ) -> Version:
     """Feed a raw extract of (feed, split, file_name, line) rows to a job as a stream of text files.
 
     Each original file lands as a folder of parts, so that no single task has to write a large one.
     """
-    folders = ["feed", "split", "file_name"]
-    filed = lines.withColumn("file_name", F.url_encode("file_name")).select(*folders, "line")
-    for instalment in range(instalments):
-        due = filed.where(bucket_of(instalments, "file_name") == instalment)
-        due.write.mode("append").partitionBy(*folders).text(landing.path)
-        landed = lines.sparkSession.readStream.schema("value string, feed string, split string, file_name string")
-        file_name = F.coalesce(F.url_decode("file_name"), F.lit(""))
-        stream = landed.text(landing.path).select("feed", "split", file_name, "value").toDF(*folders, "line")
-        make_job(stream).catch_up(output)
+    spark, folders = lines.sparkSession, ["instalment", "feed", "split", "file_name"]
+    staging = ScratchFolder(spark, "replay")
+    filed = lines.withColumns({"instalment": bucket_of(batches, "file_name"), "file_name": F.url_encode("file_name")})
+    filed.select(*folders, "line").write.partitionBy(*folders).text((staging / "cut").path)
+    landing = (staging / "landing").make_folder()
+    schema = ", ".join(f"{name} string" for name in ["value", *folders])
+    for number in range(batches):
+        _land(staging / "cut" / f"instalment={number}", landing / f"instalment={number}")
+        # The folder of a file with an empty name is read back as null.
+        file_name = F.coalesce(F.url_decode("file_name"), F.lit("")).alias("file_name")
+        landed = spark.readStream.schema(schema).text(landing.path)
+        make_job(landed.select("feed", "split", file_name, F.col("value").alias("line"))).catch_up(output)
+    staging.drop()
     return output.current()
 
 
-def _arrival_periods(archive: Tables, names: Sequence[str], count: int) -> list[Column]:
-    """Conditions that cut the span of all arrivals into equally long periods."""
+def _land(instalment: Location, target: Location) -> None:
+    if instalment.exists():
+        instalment.move_to(target)
+
+
+def _arrival_period(archive: Tables, names: Sequence[str], count: int) -> Column:
+    """In which of ``count`` equally long periods a row arrived, from 0."""
     arrivals = reduce(DataFrame.union, [archive[name].select("received_at") for name in names])
     day = F.unix_date(F.col("received_at").cast("date"))
     first, last = (value or 0 for value in arrivals.agg(F.min(day), F.max(day)).first())
-    days = math.ceil((last - first + 1) / count)
-    return [day.between(start, start + days - 1) for start in range(first, last + 1, days)]
+    return floor_div(day - first, math.ceil((last - first + 1) / count))
 
 
 def _state_partitions(archive: Tables, names: Sequence[str]) -> int:
+    """Partitions of state are not merged at run time, so a small archive gets fewer than the session would give it."""
     size = sum(archive.location(name).size_in_bytes() for name in names)
     busy_cores = min(archive.spark.sparkContext.defaultParallelism, math.ceil(size / _ARCHIVE_BYTES_WORTH_A_CORE))
-    return max(2, busy_cores, math.ceil(size / _ARCHIVE_BYTES_PER_STATE_PARTITION))
+    wanted = max(2, busy_cores, math.ceil(size / _ARCHIVE_BYTES_PER_STATE_PARTITION))
+    return min(wanted, int(archive.spark.conf.get("spark.sql.shuffle.partitions")))

@@ -59,6 +59,7 @@ class StreamJob:
         return output.current()
 
     def publish_batch(self, batch: DataFrame, number: int, output: Output) -> None:
+        """Apply one batch as the output's next version, unless that has been done before."""
         current = output.latest()
         if current and current.notes["batch"] > number:
             raise RuntimeError(f"{output.root.path} is ahead of its checkpoint, which must have been lost or reset")

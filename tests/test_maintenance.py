@@ -26,8 +26,8 @@ def test_a_delivery_counts_once_and_a_failed_one_not_at_all(spark, workspace):
     output = workspace.output("matrix")
     maintenance.adopt(output, matrix=frame(spark, [("train", 1, 1, 5.0)], "interactions"))
     maps = frame(spark, [(1, "a")], "party_map"), frame(spark, [(1, "x")], "brand_map")
-    delivered = [("train", "a", "x", 2.0), ("valid", "a", "x", 1.0), ("train", "b", "x", 1.0), ("train", "a", "x", None)]
-    rows = frame(spark, delivered, ROWS)
+    delivered = [("train", "a", "x", 2.0), ("valid", "a", "x", 1.0), ("train", "b", "x", 1.0)]
+    rows = frame(spark, [*delivered, ("train", "a", "x", None)], ROWS)
 
     unreadable = rows.repartition(2).withColumn("txn", F.raise_error("lost file").cast("double"))
     with pytest.raises(Exception, match="lost file"):

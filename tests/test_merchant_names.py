@@ -65,7 +65,8 @@ def test_another_number_is_no_typo(spark):
 
 def test_totals_take_in_stray_names_unless_they_are_ambiguous(spark):
     bought = [("Noodle Bar", 2.0), ("NOODLE BAR", 3.0), ("Nodole Bar", -1.0), ("Gym", 1.0), ("Barbour Books", 5.0)]
-    rows = frame(spark, [("train", "a", *row) for row in bought], "split string, party_id string, brand string, txn double")
+    schema = "split string, party_id string, brand string, txn double"
+    rows = frame(spark, [("train", "a", *row) for row in bought], schema)
     names = names_to_match(rows, frame(spark, [("G|Gym",)], "line string"))
     totals = total_by_matched_brand(rows, match_names(names, frame(spark, enumerate(KNOWN), "brand_map")))
     expected = [(KNOWN.index("Noodle Bar"), 4.0, 2.0), (KNOWN.index("Gym"), 1.0, 0.0)]
@@ -74,6 +75,7 @@ def test_totals_take_in_stray_names_unless_they_are_ambiguous(spark):
 
 def test_every_feed_name_is_accounted_for_once(spark, odd_tables):
     in_feeds = """SELECT brand, count(*), brand IN (SELECT brand FROM brand_map)
-        FROM (SELECT brand FROM credit_txns UNION ALL SELECT brand FROM debit_txns) WHERE brand IS NOT NULL GROUP BY 1"""
+        FROM (SELECT brand FROM credit_txns UNION ALL SELECT brand FROM debit_txns)
+        WHERE brand IS NOT NULL GROUP BY 1"""
     found = match_merchant_names(spark, odd_tables).where("source = 'feed'")
     assert_rows(found.selectExpr("name", "n_rows", "method = 'exact'"), sql_rows(in_feeds, odd_tables))

@@ -3,7 +3,6 @@
 import random
 from collections import defaultdict
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,7 +84,8 @@ def test_repeat_propensity_is_calibrated_and_separates_held_out_rows(spark, medi
     outcomes = f"""WITH {SPLITS}
         SELECT cust_id, brand_id, v.txn IS NOT NULL FROM train LEFT JOIN valid v USING (cust_id, brand_id)"""
     assert_rows(result.drop("probability"), sql_rows(outcomes, medium_tables))
-    came_back, probability = (column.to_numpy() for column in result.select("came_back", "probability").toArrow().columns)
+    found = result.toArrow()
+    came_back, probability = found["came_back"].to_numpy(), found["probability"].to_numpy()
     assert 0 <= probability.min() and probability.max() <= 1
     assert abs(probability.mean() - came_back.mean()) < 0.02
     assert brute_force.auc(probability, came_back) >= 0.65

@@ -43,7 +43,7 @@ def skewed_rows(spark):
 )
 def test_picking_leaders_equals_a_full_stable_sort(scores, top):
     ids = np.arange(scores.shape[1]) * 10
-    expected = [[10 * i for i in sorted(range(len(row)), key=lambda i: -row[i]) if row[i] > -math.inf] for row in scores]
+    expected = [[id_ for cost, id_ in sorted(zip(-row, ids)) if cost < math.inf] for row in scores]
     assert leading_entries(scores, ids, top)[0].to_pylist() == [leaders[:top] for leaders in expected]
 
 

@@ -1,5 +1,6 @@
 """Feed text, exchange text, published outputs and scratch space. All lines and names are made up."""
 
+import math
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -52,7 +53,7 @@ def test_strict_mode_tolerates_headers_only(spark, workspace):
 
 
 def test_merging_counts_the_skipped_rows(spark, workspace):
-    rows = [("a", "", 2.0), ("a", "", -2.0), (None, "x", 1.0), ("a", None, 1.0), ("a", "", None), ("a", "", float("nan"))]
+    rows = [("a", "", 2.0), ("a", "", -2.0), (None, "x", 1.0), ("a", None, 1.0), ("a", "", None), ("a", "", math.nan)]
     typed = frame(spark, rows, "party_id string, brand string, txn double").withColumn("split", F.lit("train"))
     merged = loading.merge_ratings(typed, workspace.output("ratings"))
     assert_rows(merged.read("totals"), [("train", "a", "", 0.0)])

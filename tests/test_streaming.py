@@ -10,18 +10,18 @@ from pyspark.errors import StreamingQueryException
 
 from brandwise.config import FeedFiles, ModelParams
 from brandwise.model import FactorModel
-from brandwise.operators.encoding import is_usable
+from brandwise.operators.encoding import combine_feeds, is_usable
 from brandwise.operators.filters import is_train
-from brandwise.queries import streams
+from brandwise.queries import streams, streams_sql
 from brandwise.queries.inputs import Inputs
 from brandwise.sources.feed_files import read_lines
-from brandwise.sources.tables import SCHEMAS
+from brandwise.sources.tables import SCHEMAS, Tables
 from brandwise.streaming import feeds, learning
 from brandwise.streaming.keyed_table import KeyedTable
 from brandwise.streaming.replay import replay_feeds
 from brandwise.streaming.runner import StreamJob
 from tests import brute_force
-from tests.support import arrow_table, assert_rows, frame, sql_rows, vectors_of
+from tests.support import arrow_table, assert_matches_sql, assert_rows, frame, sql_rows, vectors_of
 
 
 class Landing:
@@ -80,7 +80,8 @@ def test_an_output_that_is_ahead_of_its_checkpoint_is_refused(spark, workspace):
 
 def test_qualification_does_not_depend_on_the_reading_order(landing, workspace):
     job, output = feeds.customer_qualification(landing.stream, threshold=1), workspace.output("live")
-    landing.deliver(("a", "x", 1.0, 20), ("a", "y", 1.0, 25), ("a", "z", 1.0, 30), ("b", "x", 1.0, 9), ("c", "x", 1.0, 9))
+    landing.deliver(("a", "x", 1.0, 20), ("a", "y", 1.0, 25), ("a", "z", 1.0, 30))
+    landing.deliver(("b", "x", 1.0, 9), ("c", "x", 1.0, 9))
     assert_rows(feeds.qualified_parties(job.catch_up(output, state_partitions=2)), [("a", 3, date(2024, 3, 25))])
     landing.deliver(("a", "z", 1.0, 2), ("a", "x", 1.0, 4), ("b", "x", 1.0, 3), ("c", "y", -1.0, 9))
     assert_rows(feeds.qualified_parties(job.catch_up(output)), [("a", 3, date(2024, 3, 4)), ("c", 2, date(2024, 3, 9))])
@@ -104,6 +105,19 @@ def test_plain_files_are_ingested_as_they_land(spark, tmp_path, workspace):
     assert ingested.notes["batch"] == 2
 
 
+def test_an_archive_of_many_files_is_streamed_where_it_lies_and_only_once(spark, odd_tables, tmp_path, workspace):
+    def job(credit, debit):
+        return feeds.pair_totals(combine_feeds(credit, debit).where(is_usable()))
+
+    names, archive = ["credit_txns", "debit_txns"], Tables(spark, str(tmp_path / "archive"))
+    for name in names:
+        Tables(spark, odd_tables)[name].repartition(4).write.parquet(archive.location(name).path)
+    for _ in range(2):
+        replayed = replay_feeds(archive, names, job, workspace.output("live"), batches=2)
+    assert replayed.notes["batch"] == 1
+    assert_matches_sql(feeds.PAIR_TOTALS.read(replayed), streams_sql.STREAM_PAIR_TOTALS, odd_tables)
+
+
 def test_compaction_keeps_the_newest_row_of_every_key(spark, workspace):
     table, output = KeyedTable("totals", ("key",), compact_after=2), workspace.output("live")
     for changes in ([(1, "a"), (2, "a")], [(2, "b"), (3, "b")], [(3, "c")], [(1, "d")]):
@@ -117,7 +131,8 @@ def test_compaction_keeps_the_newest_row_of_every_key(spark, workspace):
 def test_online_updates_equal_dense_steps_despite_a_crash(spark, landing, workspace):
     customers = {1: np.array([1.0, 0.0]), 3: np.array([0.5, 0.5])}
     brands = {1: np.array([0.5, 0.25]), 2: np.array([0.0, 1.0])}
-    saved = FactorModel(frame(spark, customers.items(), "customer_factors"), frame(spark, brands.items(), "brand_factors"), 2)
+    vectors = frame(spark, customers.items(), "customer_factors"), frame(spark, brands.items(), "brand_factors")
+    saved = FactorModel(*vectors, 2)
     maps = frame(spark, [(1, "a"), (2, "b")], "party_map"), frame(spark, [(1, "x"), (2, "y"), (3, "z")], "brand_map")
     job = learning.online_updates(landing.stream, *maps, saved, ModelParams(rank=2), learning_rate=0.25)
     output = workspace.output("live")
@@ -147,7 +162,7 @@ def test_learning_online_improves_the_ranking_of_later_purchases(spark, medium_t
         return learning.online_updates(rows, inputs["party_map"], inputs["brand_map"], inputs.model)
 
     inputs = Inputs(spark, medium_tables)
-    learnt = replay_feeds(inputs, ["credit_txns"], job, workspace.root / "landing", workspace.output("live"))
+    learnt = replay_feeds(inputs, ["credit_txns"], job, workspace.output("live"))
     live = learning.live_model(inputs.model, learnt).for_customers(inputs.model.customers)
     later = """SELECT DISTINCT cust_id, brand_id FROM credit_txns
         JOIN party_map USING (party_id) JOIN brand_map USING (brand) WHERE split = 'valid'"""

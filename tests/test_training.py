@@ -89,16 +89,15 @@ def test_the_fit_equals_that_of_mllib_given_the_same_seed(spark, small_tables):
     params = ModelParams(rank=4, iterations=3, reg_lambda=0.05, alpha=2.0)
     model = TrainingSet(training_ratings(Inputs(spark, small_tables).matrix)).fit(params)
     triplets = [(*pair, rating) for pair, rating in ratings_in(small_tables, "txn > 0").items()]
-    by_mllib = ALS.trainImplicit(
-        spark.sparkContext.parallelize(triplets), rank=4, iterations=3, lambda_=0.05, alpha=2.0, blocks=1, seed=params.seed
-    )
+    ratings = spark.sparkContext.parallelize(triplets)
+    by_mllib = ALS.trainImplicit(ratings, rank=4, iterations=3, lambda_=0.05, alpha=2.0, blocks=1, seed=params.seed)
     expected = {cust_id: np.array(vector) for cust_id, vector in by_mllib.userFeatures().collect()}
     assert_close({key: vector for key, vector in vectors_of(model.customers).items() if vector.any()}, expected, 1e-4)
 
 
 def test_raw_counts_of_any_size_give_finite_vectors(spark):
     counts = [1.0, 3.0, 1e12, 1e30, sys.float_info.max]
-    rows = [("train", n // 5, n % 7, counts[n % 5]) for n in range(100)]
+    rows = [("train", n // 5, n % 7, counts[n % 5]) for n in range(100)] + [("train", 50, 50, 1e-300)]
     model = TrainingSet(training_ratings(frame(spark, rows, "interactions"), "raw")).fit(ModelParams())
     assert np.isfinite([*vectors_of(model.customers).values(), *vectors_of(model.brands).values()]).all()
 
@@ -156,22 +155,34 @@ def test_folded_in_vectors_equal_a_dense_solve(spark, odd_tables, either_limits)
     assert len(rows) > 10 and all(row.n_brands == sum(party == row.party_id for party, _ in ratings) for row in rows)
 
 
-def test_trained_lists_are_complete_and_put_held_out_purchases_early(spark, medium_tables):
-    lists = {row.cust_id: row for row in training.train_and_rank(spark, medium_tables).collect()}
-    matrix = sql_rows(FILTER_LOW_ACTIVITY_CUSTOMERS, medium_tables)
+def complete_trained_lists(spark, folder: str) -> tuple[dict, set[int]]:
+    """The lists by customer and the ranked brands, after asserting that everyone fitted has all of them in order."""
+    lists = {row.cust_id: row for row in training.train_and_rank(spark, folder).collect()}
+    matrix = sql_rows(FILTER_LOW_ACTIVITY_CUSTOMERS, folder)
     fitted = [(cust_id, brand_id) for split, cust_id, brand_id, txn in matrix if split == "train" and txn >= 0]
-    ranked = {brand_id for _, brand_id in fitted} & selected_in(medium_tables)
+    ranked = {brand_id for _, brand_id in fitted} & selected_in(folder)
     assert lists.keys() == {cust_id for cust_id, _ in fitted}
     for row in lists.values():
         entries = [(-score, brand_id) for score, brand_id in zip(row.scores, row.brands, strict=True)]
         assert entries == sorted(entries) and set(row.brands) == ranked and row.n_brands == len(ranked)
+    return lists, ranked
+
+
+def test_trained_lists_are_complete_for_odd_rows_and_wide_ids(spark, odd_tables):
+    lists, ranked = complete_trained_lists(spark, odd_tables)
+    assert max(lists) > 2**31 and max(ranked) > 2**53
+
+
+def test_trained_lists_are_complete_and_put_held_out_purchases_early(spark, medium_tables):
+    lists, ranked = complete_trained_lists(spark, medium_tables)
     bought = sql_rows(VALID_PAIRS, medium_tables)
     places = [lists[cust_id].brands.index(brand) for cust_id, brand in bought if cust_id in lists and brand in ranked]
     assert np.mean(places) < 0.35 * len(ranked)
 
 
-def test_a_whole_run_beats_the_history_benchmark(spark, medium_tables):
-    figures = {(row.metric, row.n): row for row in evaluation.recommender_end_to_end(spark, medium_tables).collect()}
+def checked_scorecard(spark, folder: str) -> dict:
+    """The figures of a whole run by (metric, n), after asserting all that does not depend on the fit."""
+    figures = {(row.metric, row.n): row for row in evaluation.recommender_end_to_end(spark, folder).collect()}
     (benchmark,) = sql_rows(
         f"""WITH {ENCODED_FEEDS}, {FILTERED},
         history AS (SELECT cust_id, brand_id, row_number() OVER (PARTITION BY cust_id ORDER BY txn, brand_id) - 1 AS pos
@@ -180,24 +191,35 @@ def test_a_whole_run_beats_the_history_benchmark(spark, medium_tables):
                   FROM (SELECT count(*) AS k FROM selected), customer_filtered SEMI JOIN selected USING (brand_id)
                   LEFT JOIN history USING (cust_id, brand_id) WHERE split = 'valid' GROUP BY cust_id)
         SELECT avg(rank), count(*) FROM ranks""",
-        medium_tables,
+        folder,
     )
     assert len(figures) == 38 and figures["benchmark_rank", 0][2:] == pytest.approx(benchmark)
-    assert figures["model_rank", 0].metric_value < min(0.35, benchmark[0])
     for metric in ("new_rate", "repeat_rate", "all_rate"):
         rates = [0, *[figures[metric, n].metric_value for n in CUTOFFS], 1]
         assert rates == sorted(rates)
+    return figures
 
 
-def test_tuning_saves_the_model_with_the_lowest_held_out_rank(spark, small_tables, workspace):
-    inputs, selected = Inputs(spark, small_tables), selected_in(small_tables)
+def test_a_whole_run_beats_the_history_benchmark(spark, medium_tables):
+    figures = checked_scorecard(spark, medium_tables)
+    assert figures["model_rank", 0].metric_value < min(0.35, figures["benchmark_rank", 0].metric_value)
+
+
+def test_a_whole_run_copes_with_damaged_lines_and_odd_names(spark, odd_tables):
+    assert checked_scorecard(spark, odd_tables)["model_rank", 0].customers > 10
+
+
+@pytest.mark.parametrize("tables", ["small_tables", "odd_tables"])
+def test_tuning_saves_the_model_with_the_lowest_held_out_rank(spark, request, tables, workspace):
+    folder = request.getfixturevalue(tables)
+    inputs, selected = Inputs(spark, folder), selected_in(folder)
     grid = model_selection.parameter_grid([2, 8], [0.1], [0.1, 1])
     trials = model_selection.tune(inputs.matrix, inputs.selected, grid, workspace.output(MODEL)).collect()
     (best,) = [trial for trial in trials if trial.is_best]
     saved = workspace.output(MODEL).current()
     model = load_model(saved).for_brands(inputs.selected)
     measured = brute_force.mean_rank(
-        vectors_of(model.customers), vectors_of(model.brands), sql_rows(VALID_PAIRS, small_tables), len(selected)
+        vectors_of(model.customers), vectors_of(model.brands), sql_rows(VALID_PAIRS, folder), len(selected)
     )
     assert [trial[:4] for trial in trials] == [(1, 2, 0.1, 0.1), (2, 2, 0.1, 1), (3, 8, 0.1, 0.1), (4, 8, 0.1, 1)]
     assert best.model_rank == min(trial.model_rank for trial in trials)
@@ -231,8 +253,9 @@ def test_a_model_goes_into_service_only_after_ranking_strictly_better(spark, sma
 
     saved, retrained = retrain()
     ratings = ratings_in(small_tables)
-    customers = {c: vector for c, vector in vectors_of(backwards).items() if c in {c for c, _ in ratings}}
-    brands = {b: vector for b, vector in vectors_of(inputs.selected_model.brands).items() if b in {b for _, b in ratings}}
+    rated_customers, rated_brands = map(set, zip(*ratings))
+    customers = {c: vector for c, vector in vectors_of(backwards).items() if c in rated_customers}
+    brands = {b: vector for b, vector in vectors_of(inputs.selected_model.brands).items() if b in rated_brands}
     expected = brute_force.mean_rank(customers, brands, sql_rows(VALID_PAIRS, small_tables), len(brands))
     assert (saved.customers, saved.model_rank) == pytest.approx(expected) and retrained.customers == saved.customers
     assert (saved.in_service, retrained.in_service, registry.in_service().number) == (False, True, 3)
