@@ -77,7 +77,7 @@ def _evaluate(options: argparse.Namespace) -> None:
 def _export(options: argparse.Namespace) -> None:
     """Write the matrix, the id maps, the ranked lists and the ranks per customer as delimited text."""
     _, workspace = _open_workspace(options)
-    print(export_workspace(workspace).path(""))
+    print(export_workspace(workspace).folder.path)
 
 
 def _ingest(options: argparse.Namespace) -> None:
@@ -94,7 +94,7 @@ def _status(options: argparse.Namespace) -> None:
     """Show where the current version of each output lies, and the figures that its run noted."""
     _, workspace = _open_workspace(options)
     for name, version in workspace.published().items():
-        print(f"{name}: {version.path('')}")
+        print(f"{name}: {version.folder.path}")
         for label, value in version.notes.items():
             if not isinstance(value, list):
                 print(f"    {label} = {value}")

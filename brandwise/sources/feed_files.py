@@ -13,15 +13,18 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from brandwise.config import CREDIT, DEBIT, FEEDS, SEPARATOR, SPLITS, FeedFiles
 from brandwise.functions.parsing import decimal_number, split_fields
 from brandwise.sources.filesystem import Location
 
-# The leading fields of each feed's lines; all are text but txn, a decimal number. Further fields are ignored.
-FIELDS = {
-    CREDIT: ("party_id", "mcc", "brand", "txn"),
-    DEBIT: ("party_id", "brand", "txn"),
+_PARTY_ID, _MCC, _BRAND = (StructField(name, StringType(), False) for name in ("party_id", "mcc", "brand"))
+_TXN = StructField("txn", DoubleType(), False)
+# The leading fields of each feed's lines. Further fields are ignored.
+LINE_SCHEMAS = {
+    CREDIT: StructType([_PARTY_ID, _MCC, _BRAND, _TXN]),
+    DEBIT: StructType([_PARTY_ID, _BRAND, _TXN]),
 }
 
 # Why a line is not loaded, in the order of precedence.
@@ -51,7 +54,7 @@ def read_lines(reader: DataFrameReader | DataStreamReader, files: FeedFiles, fee
 
 def parse_lines(lines: DataFrame, separator: str = SEPARATOR) -> DataFrame:
     """Add party_id, brand and txn to (feed, line) rows, and the ``reason`` for a line that cannot be loaded."""
-    widest = max(map(len, FIELDS.values()))
+    widest = max(map(len, LINE_SCHEMAS.values()))
     cut = lines.withColumn("_fields", split_fields(F.col("line"), separator, widest + 1))
     typed = cut.withColumns(
         {"party_id": _field("party_id"), "brand": _field("brand"), "txn": decimal_number(_field("txn"))}
@@ -93,5 +96,6 @@ def write_feed_files(lines: DataFrame, folder: Location) -> FeedFiles:
 
 
 def _field(name: str) -> Column:
-    index = F.when(F.col("feed") == CREDIT, FIELDS[CREDIT].index(name)).otherwise(FIELDS[DEBIT].index(name))
-    return F.get("_fields", index)
+    """The text of a field, from where the line's feed has it; null if the line is too short."""
+    in_credit, in_debit = (LINE_SCHEMAS[feed].names.index(name) for feed in (CREDIT, DEBIT))
+    return F.get("_fields", F.when(F.col("feed") == CREDIT, in_credit).otherwise(in_debit))

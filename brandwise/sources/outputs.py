@@ -36,12 +36,13 @@ class Version:
         self.spark = root.spark
         self.root = root
         self.number = number
+        self.folder = root / _folder_name(number)
         self.notes = notes
         self.tables = tables
 
     def path(self, name: str) -> str:
         """Where this version's own files of the given name lie."""
-        return (self.root / self._relative(name)).path
+        return (self.folder / name).path
 
     def folders(self, name: str) -> list[str]:
         """All folders that make up a table, including those taken over from earlier versions."""
@@ -94,7 +95,7 @@ class Draft(Version):
         with overridden(rows.sparkSession, _KEEP_SMALL_TASKS):
             stored = rows.withColumn("part", partition).hint("rebalance", "part")
             stored.write.partitionBy("part").parquet(self.path(name))
-        fresh = {part for part in Location(self.spark, self.path(name)).children() if part.startswith("part=")}
+        fresh = {part for part in (self.folder / name).children() if part.startswith("part=")}
         folders = [folder for folder in self._earlier_folders(name) if folder.rpartition("/")[2] not in fresh]
         folders += [self._relative(f"{name}/{part}") for part in sorted(fresh)]
         self.tables[name] = {"schema": rows.schema.jsonValue(), "folders": folders}
@@ -155,7 +156,7 @@ class Output:
         """Write the next version. It takes the place of the current one only if the block ends normally."""
         draft = Draft(self.root, self._last_number() + 1, notes, self.latest())
         yield draft
-        Location(self.spark, draft.path(_MANIFEST)).create_json({"notes": draft.notes, "tables": draft.tables})
+        (draft.folder / _MANIFEST).create_json({"notes": draft.notes, "tables": draft.tables})
         log.info("published %s, version %d: %s", self.root.path, draft.number, draft.notes)
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -1,7 +1,7 @@
 """Lineage cuts: intermediate results written to the cluster's shared checkpoint folder.
 
 A written table outlives the executor that computed it, keeps query plans short, and gives the planner
-a real size to choose join strategies by.
+a real size to choose join strategies by. The library deletes nothing but the folders that this module makes.
 """
 
 from __future__ import annotations
@@ -17,13 +17,15 @@ from brandwise.sources.filesystem import Location
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``. Only a local session may fall back on its own."""
+    """The shared folder named by ``spark.checkpoint.dir``. A local session may fall back on a temporary one."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="brandwise-")
+        own = Location(spark, tempfile.mkdtemp(prefix="brandwise-"))
+        own.file_system.deleteOnExit(own.hadoop_path)
+        folder = own.path
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -34,35 +36,19 @@ def fresh_location(spark: SparkSession, label: str) -> Location:
     return Location(spark, checkpoint_folder(spark)) / f"brandwise-{label}-{uuid.uuid4().hex}"
 
 
-class ScratchFolder(Location):
-    """A new folder under the checkpoint folder, which goes away on ``drop`` or when the application ends.
-
-    These folders, each made here under a random name, are the only thing that the library ever deletes.
-    """
-
-    def __init__(self, spark: SparkSession, label: str) -> None:
-        super().__init__(spark, fresh_location(spark, label).path)
-        self.make_folder()
-        self.file_system.deleteOnExit(self.hadoop_path)
-
-    def drop(self) -> None:
-        """Free the space early, once nothing will read from the folder again."""
-        self.file_system.cancelDeleteOnExit(self.hadoop_path)
-        self.file_system.delete(self.hadoop_path, True)
-
-
 class ScratchTable:
-    """Rows written to a :class:`ScratchFolder` of their own.
+    """Rows written to a new folder of their own, which goes away on ``drop`` or when the application ends.
 
     The row count and any further aggregates in ``measures`` are taken during the write, without another pass.
     A ``with`` block gets the stored rows, and drops them when it ends.
     """
 
     def __init__(self, rows: DataFrame, label: str, **measures: Column) -> None:
-        self._folder = ScratchFolder(rows.sparkSession, label)
+        self._folder = fresh_location(rows.sparkSession, label)
         observation = Observation()
         named = [measure.alias(name) for name, measure in measures.items()]
-        rows.observe(observation, F.count("*").alias("count"), *named).write.parquet(self._folder.path, mode="append")
+        rows.observe(observation, F.count("*").alias("count"), *named).write.parquet(self._folder.path)
+        self._folder.file_system.deleteOnExit(self._folder.hadoop_path)
         self.measured: dict[str, Any] = observation.get
         self.count: int = self.measured["count"]
         self.rows: DataFrame = rows.sparkSession.read.schema(rows.schema).parquet(self._folder.path)
@@ -75,7 +61,8 @@ class ScratchTable:
 
     def drop(self) -> None:
         """Free the space early, once nothing will read these rows again."""
-        self._folder.drop()
+        self._folder.file_system.cancelDeleteOnExit(self._folder.hadoop_path)
+        self._folder.file_system.delete(self._folder.hadoop_path, True)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -42,9 +42,9 @@ def ingest_lines(lines: DataFrame, separator: str = SEPARATOR) -> StreamJob:
         )
         batch.persist()
         try:
+            draft.append("rows", batch.where(is_loaded()).select(*_FILE, "party_id", "brand", "txn"))
             concurrently(
                 batch.sparkSession,
-                partial(draft.append, "rows", batch.where(is_loaded()).select(*_FILE, "party_id", "brand", "txn")),
                 partial(draft.append, "quarantine", batch.where(is_rejected()).select(*_FILE, "reason", "line")),
                 partial(draft.append, "ledger_entries", counts),
             )

@@ -2,6 +2,7 @@
 
 An archive of many files is streamed where it lies. A stream cannot stop inside a file, so an archive of only a few
 is first cut into instalments. These land one by one, and the job catches up and stops after each.
+Either way, a backfill that stopped midway is carried on by running it again.
 """
 
 from __future__ import annotations
@@ -16,8 +17,7 @@ from pyspark.sql import functions as F
 from brandwise.functions.numbers import bucket_of, floor_div
 from brandwise.session import concurrently
 from brandwise.sources.filesystem import Location
-from brandwise.sources.outputs import Output, Version
-from brandwise.sources.scratch import ScratchFolder
+from brandwise.sources.outputs import Draft, Output, Version
 from brandwise.sources.tables import SCHEMAS, Tables
 from brandwise.streaming.runner import StreamJob
 
@@ -39,18 +39,17 @@ def replay_feeds(
         streams = [stream(name, archive.location(name), maxFilesPerTrigger=files_per_batch[name]) for name in names]
         return make_job(*streams).catch_up(output, state_partitions)
 
-    staging, period = ScratchFolder(spark, "replay"), _arrival_period(archive, names, batches)
+    def cut(draft: Draft) -> None:
+        period = _arrival_period(archive, names, batches)
+        tables = {name: archive[name].withColumn("period", period) for name in names}
+        concurrently(spark, *[partial(draft.write, name, rows, ["period"]) for name, rows in tables.items()])
 
-    def cut(name: str) -> None:
-        archive[name].withColumn("period", period).write.partitionBy("period").parquet((staging / "cut" / name).path)
-
-    concurrently(spark, *[partial(cut, name) for name in names])
-    job = make_job(*[stream(name, (staging / name).make_folder(), recursiveFileLookup=True) for name in names])
+    instalments, landing = _cut_once(output, cut), output.root / "landing"
+    job = make_job(*[stream(name, (landing / name).make_folder(), recursiveFileLookup=True) for name in names])
     for number in range(batches):
         for name in names:
-            _land(staging / "cut" / name / f"period={number}", staging / name / str(number))
+            _land(instalments / name / f"period={number}", landing / name / str(number))
         job.catch_up(output, state_partitions)
-    staging.drop()
     return output.current()
 
 
@@ -61,22 +60,32 @@ def replay_extract(
 
     Each original file lands as a folder of parts, so that no single task has to write a large one.
     """
-    spark, folders = lines.sparkSession, ["instalment", "feed", "split", "file_name"]
-    staging = ScratchFolder(spark, "replay")
-    filed = lines.withColumns({"instalment": bucket_of(batches, "file_name"), "file_name": F.url_encode("file_name")})
-    filed.select(*folders, "line").write.partitionBy(*folders).text((staging / "cut").path)
-    landing = (staging / "landing").make_folder()
-    schema = ", ".join(f"{name} string" for name in ["value", *folders])
+    folders = ["instalment", "feed", "split", "file_name"]
+
+    def cut(draft: Draft) -> None:
+        placed = {"instalment": bucket_of(batches, "file_name"), "file_name": F.url_encode("file_name")}
+        lines.withColumns(placed).select(*folders, "line").write.partitionBy(*folders).text(draft.path("lines"))
+
+    instalments, landing = _cut_once(output, cut), (output.root / "landing").make_folder()
+    reader = lines.sparkSession.readStream.schema(", ".join(f"{name} string" for name in ["value", *folders]))
+    # The folder of a file with an empty name is read back as null.
+    file_name = F.coalesce(F.url_decode("file_name"), F.lit("")).alias("file_name")
     for number in range(batches):
-        _land(staging / "cut" / f"instalment={number}", landing / f"instalment={number}")
-        # The folder of a file with an empty name is read back as null.
-        file_name = F.coalesce(F.url_decode("file_name"), F.lit("")).alias("file_name")
-        landed = spark.readStream.schema(schema).text(landing.path)
-        make_job(landed.select("feed", "split", file_name, F.col("value").alias("line"))).catch_up(output)
-    staging.drop()
+        _land(instalments / "lines" / f"instalment={number}", landing / f"instalment={number}")
+        landed = reader.text(landing.path).select("feed", "split", file_name, F.col("value").alias("line"))
+        make_job(landed).catch_up(output)
     return output.current()
 
 
+def _cut_once(output: Output, cut: Callable[[Draft], None]) -> Location:
+    """Where the instalments for an output wait. They are written by the first call that gets that far."""
+    store = Output(output.spark, (output.root / "instalments").path)
+    if store.latest() is None:
+        with store.publish() as draft:
+            cut(draft)
+    return store.current().folder
+
+
 def _land(instalment: Location, target: Location) -> None:
     if instalment.exists():
         instalment.move_to(target)

@@ -105,17 +105,20 @@ def test_plain_files_are_ingested_as_they_land(spark, tmp_path, workspace):
     assert ingested.notes["batch"] == 2
 
 
-def test_an_archive_of_many_files_is_streamed_where_it_lies_and_only_once(spark, odd_tables, tmp_path, workspace):
+@pytest.mark.parametrize("files_per_feed", [1, 4])
+def test_a_backfill_that_stopped_is_carried_on(spark, odd_tables, tmp_path, workspace, files_per_feed):
     def job(credit, debit):
         return feeds.pair_totals(combine_feeds(credit, debit).where(is_usable()))
 
-    names, archive = ["credit_txns", "debit_txns"], Tables(spark, str(tmp_path / "archive"))
+    names, archive, output = ["credit_txns", "debit_txns"], Tables(spark, str(tmp_path)), workspace.output("live")
     for name in names:
-        Tables(spark, odd_tables)[name].repartition(4).write.parquet(archive.location(name).path)
-    for _ in range(2):
-        replayed = replay_feeds(archive, names, job, workspace.output("live"), batches=2)
-    assert replayed.notes["batch"] == 1
+        Tables(spark, odd_tables)[name].repartition(files_per_feed).write.parquet(archive.location(name).path)
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        replay_feeds(archive, names, lambda *feeds: crashing_after_publishing(job(*feeds)), output, batches=2)
+    replayed = replay_feeds(archive, names, job, output, batches=2)
     assert_matches_sql(feeds.PAIR_TOTALS.read(replayed), streams_sql.STREAM_PAIR_TOTALS, odd_tables)
+    assert replayed.notes["batch"] == 1
+    assert (output.root / "landing").exists() == (files_per_feed == 1)
 
 
 def test_compaction_keeps_the_newest_row_of_every_key(spark, workspace):
