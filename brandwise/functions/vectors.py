@@ -1,18 +1,21 @@
-"""Vector arithmetic on array columns, written out element by element so that it stays in generated code."""
+"""Vector arithmetic on array columns of a known length.
+
+Short vectors are written out element by element, which keeps the work in generated code. The JVM does not compile a
+generated method beyond a certain size, so elements are read with ``get``, whose code is much shorter than that of a
+checked index, and long vectors are left to higher-order functions.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LONGEST_WRITTEN_OUT = 64
+_LONGEST_WRITTEN_OUT = 32
 
 
 def dot(left: str, right: str, length: int) -> Column:
-    """Double-precision dot product of two array columns of a known length; null if either is null."""
-    if length > _LONGEST_WRITTEN_OUT:
-        return F.aggregate(F.zip_with(left, right, lambda x, y: x.cast("double") * y), F.lit(0.0), lambda s, x: s + x)
-    return F.expr(" + ".join(f"double(`{left}`[{i}]) * `{right}`[{i}]" for i in range(length)))
+    """Double-precision dot product, summed from left to right; null if either vector is null."""
+    return _sum_over_elements("double({x}) * {y}", left, right, length)
 
 
 def norm(vector: str, length: int) -> Column:
@@ -20,14 +23,14 @@ def norm(vector: str, length: int) -> Column:
     return F.sqrt(dot(vector, vector, length))
 
 
-def divided(vector: str, divisor: str, length: int) -> Column:
-    """Every element of an array column divided by a column of numbers."""
-    return F.expr("array({})".format(", ".join(f"`{vector}`[{i}] / `{divisor}`" for i in range(length))))
+def distance(left: str, right: str, length: int) -> Column:
+    """Euclidean distance in double precision."""
+    return F.sqrt(_sum_over_elements("pow(double({x}) - {y}, 2)", left, right, length))
 
 
-def distance(left: str, right: str, length: int) -> Column:
-    """Euclidean distance between two array columns."""
-    return F.sqrt(F.expr(" + ".join(f"pow(`{left}`[{i}] - `{right}`[{i}], 2)" for i in range(length))))
+def divided(vector: str, divisor: str, length: int) -> Column:
+    """Every element divided by a column of numbers."""
+    return F.expr("array({})".format(", ".join(f"get(`{vector}`, {i}) / `{divisor}`" for i in range(length))))
 
 
 def zero_vector(length: int) -> Column:
@@ -41,5 +44,12 @@ def is_nonzero(vector: str) -> Column:
 
 
 def mean_vector(vector: str, length: int) -> Column:
-    """Aggregate: the element-wise mean of an array column of a known length."""
-    return F.expr("array({})".format(", ".join(f"avg(`{vector}`[{i}])" for i in range(length))))
+    """Aggregate: the element-wise mean."""
+    return F.expr("array({})".format(", ".join(f"avg(get(`{vector}`, {i}))" for i in range(length))))
+
+
+def _sum_over_elements(term: str, left: str, right: str, length: int) -> Column:
+    if length > _LONGEST_WRITTEN_OUT:
+        terms = f"zip_with(`{left}`, `{right}`, (x, y) -> {term.format(x='x', y='y')})"
+        return F.expr(f"aggregate({terms}, 0D, (so_far, term) -> so_far + term)")
+    return F.expr(" + ".join(term.format(x=f"get(`{left}`, {i})", y=f"get(`{right}`, {i})") for i in range(length)))

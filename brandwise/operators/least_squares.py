@@ -103,9 +103,9 @@ def loss_by_customer(matrix: DataFrame, model: FactorModel, alpha: float = 1.0)
         return pa.array(np.einsum("ik,ik->i", vectors @ gram, vectors))
 
     score = F.col("score")
-    purchases = score_pairs(positive_links(matrix), model).where(score.isNotNull())
+    purchases = score_pairs(positive_links(matrix), model)
     by_customer = purchases.groupBy("cust_id").agg(
-        F.count("*").alias("bought"),
+        F.count(score).alias("bought"),
         F.sum((1 + alpha * log_rating(F.col("txn"))) * (1 - score) ** 2).alias("bought_loss"),
         F.sum(score**2).alias("bought_squares"),
     )

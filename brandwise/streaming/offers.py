@@ -20,6 +20,8 @@ from brandwise.streaming.runner import StreamJob
 
 OPEN_OFFERS = KeyedTable("open_offers", ("cust_id",))
 
+_PAIR = ["cust_id", "brand_id"]
+
 
 def hit_monitor(
     rows: DataFrame, rankings: DataFrame, party_map: DataFrame, selected_map: DataFrame, n: int = 10
@@ -52,14 +54,13 @@ def refresh_offers(
     The entries that purchases have ``used`` are kept in a table beside it. A batch appends the newly used ones, and
     works out the offers anew for just their customers; the first batch does so for everybody.
     """
-    pair = ["cust_id", "brand_id"]
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        bought = attach_ids(batch, party_map, brand_map).select(*pair).distinct().join(rankings, pair, "left_semi")
+        bought = _join_pairs(attach_ids(batch, party_map, brand_map).select(*_PAIR).distinct(), rankings, "left_semi")
         if draft.previous is None:
             entries, used = rankings, draft.append("used", bought)
         else:
-            newly_used = draft.append("used", bought.join(draft.previous.read("used"), pair, "left_anti"))
+            newly_used = draft.append("used", _join_pairs(bought, draft.previous.read("used"), "left_anti"))
             affected = newly_used.select("cust_id").distinct()
             entries = lookup_totals(rankings, affected, "cust_id", "left_semi")
             used = lookup_totals(draft.read("used"), affected, "cust_id", "left_semi")
@@ -68,9 +69,14 @@ def refresh_offers(
     return StreamJob(rows.where(F.col("txn") > 0).select("party_id", "brand"), apply)
 
 
+def _join_pairs(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+    """Pairs of ids take a byte or two on disk, so by their size the planner would broadcast millions of them."""
+    return left.join(right.hint("merge"), _PAIR, how)
+
+
 def _open_offers(entries: DataFrame, used: DataFrame, count: int) -> DataFrame:
     """(cust_id, offers, n_bought) from the entries of whole lists, and those of them that are used up."""
-    leading = top_per_group(entries.join(used, ["cust_id", "brand_id"], "left_anti"), ["cust_id"], ["pos"], count)
+    leading = top_per_group(_join_pairs(entries, used, "left_anti"), ["cust_id"], ["pos"], count)
     offers = leading.select("cust_id", F.struct("pos", "brand_id").alias("offer"))
     return (
         offers.unionByName(used.select("cust_id"), allowMissingColumns=True)

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import array_shapes, arrays
 from pyspark.sql import functions as F
 
+from brandwise.functions.vectors import distance, dot
 from brandwise.operators import ordering, skew
 from brandwise.operators.catalogue import dot_products, leading_entries
 from brandwise.operators.link_sums import LinkTiles
@@ -56,6 +57,14 @@ def test_a_dot_product_does_not_depend_on_the_block_that_it_falls_in(shape):
         assert (products == left_to_right).all()
 
 
+@pytest.mark.parametrize("length", [1, 16, 100])
+def test_vector_expressions_equal_numpy_whether_written_out_or_not(spark, length):
+    left, right = np.random.default_rng(6).normal(size=(2, length)).astype(np.float32).astype(float)
+    rows = frame(spark, [(left.tolist(), right.tolist()), (left.tolist(), None)], "a array<float>, b array<float>")
+    found = rows.select(dot("a", "b", length), distance("a", "b", length))
+    assert_rows(found, [(float(left @ right), float(np.linalg.norm(left - right))), (None, None)], tolerance=1e-13)
+
+
 @pytest.mark.parametrize("top", [None, 4])
 def test_rankings_equal_brute_force(spark, either_limits, top):
     draw = np.random.default_rng(2)
