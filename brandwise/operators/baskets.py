@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -85,8 +84,13 @@ def pair_sums(partial_sums: DataFrame) -> DataFrame:
 
 def brand_blocks(selected: DataFrame) -> list[tuple[int, ...]]:
     """The ids of the allow-listed brands in ascending blocks, each short enough to be the columns of a dense vector."""
-    ids = (row.brand_id for row in selected.select("brand_id").toLocalIterator())
-    return list(batched(sorted(ids), VECTOR_BRANDS.of(selected.sparkSession)))
+    size, remaining, blocks = VECTOR_BRANDS.of(selected.sparkSession), selected, []
+    while block := tuple(row.brand_id for row in remaining.orderBy("brand_id").take(size)):
+        blocks.append(block)
+        if len(block) < size:
+            break
+        remaining = selected.where(F.col("brand_id") > block[-1])
+    return blocks
 
 
 def _multiply_baskets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -28,17 +28,17 @@ def dated_purchases(rows: DataFrame) -> DataFrame:
 def encoding_losses(rows: DataFrame) -> DataFrame:
     """Per feed, split and outcome: what encoding keeps, and what it loses for want of a party id, brand id or both."""
     pairs = rows.groupBy("feed", "split", "party_id", "brand")
-    pairs = judged = materialize(pairs.agg(F.count("*").alias("n_rows"), F.sum("txn").alias("txn")), "pairs")
+    pairs = marked = materialize(pairs.agg(F.count("*").alias("n_rows"), F.sum("txn").alias("txn")), "pairs")
     for name, flag in (("brand", "brand_known"), ("party_id", "party_known")):
         known = pairs.where(earns_ids()).select(name).distinct().withColumn(flag, F.lit(True))
-        judged = lookup_totals(judged, known, name, "left")
+        marked = lookup_totals(marked, known, name, "left")
     outcome = (
         F.when(F.col("party_known") & F.col("brand_known"), "kept")
         .when(F.col("brand_known"), "party_unknown")
         .when(F.col("party_known"), "brand_unknown")
         .otherwise("both_unknown")
     )
-    return judged.groupBy("feed", "split", outcome.alias("outcome")).agg(
+    return marked.groupBy("feed", "split", outcome.alias("outcome")).agg(
         F.sum("n_rows").alias("n_rows"),
         F.count_distinct("party_id").alias("parties"),
         F.count_distinct("brand").alias("brands"),

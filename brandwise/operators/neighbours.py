@@ -16,7 +16,7 @@ from brandwise.functions.numbers import ceil_div
 from brandwise.functions.vectors import divided, is_nonzero, mean_vector, norm
 from brandwise.model import vector_length
 from brandwise.operators.catalogue import Catalogue, Matching, best_matches, leading_entries, small_blocks, sweep_tiles
-from brandwise.operators.ordering import top_per_group
+from brandwise.operators.ordering import draw_by_hash, top_per_group
 from brandwise.operators.skew import broadcast_if_small, lookup
 from brandwise.session import TILE_ROWS, concurrently, small_table
 from brandwise.sources.scratch import ScratchTable, materialize
@@ -51,17 +51,17 @@ def lookalike_customers(customers: DataFrame, top: int = 10, recall: float = 0.9
     neighbours are worked out in full. Cosines are exact; only the choice of cells is approximate.
     """
     spark, rank = customers.sparkSession, vector_length(customers) or 1
-    everyone = materialize(unit_vectors(customers.select("cust_id", "features"), rank), "directions")
-    candidates = ScratchTable(_possible_neighbours(everyone, top), "candidates")
+    everyone = ScratchTable(unit_vectors(customers.select("cust_id", "features"), rank), "directions")
+    candidates = ScratchTable(_possible_neighbours(everyone.rows, top), "candidates")
     if candidates.count < 2:
         return small_table(spark, [], "cust_id bigint, pos int, other_cust_id bigint, cosine double")
-    calibration = _drawn_by_hash(everyone, _CALIBRATION_CUSTOMERS, seed=1)
+    calibration = draw_by_hash(everyone, "cust_id", _CALIBRATION_CUSTOMERS, seed=1)
     (cells, members), truth = concurrently(
         spark, partial(_build_cells, candidates, rank), partial(_true_neighbours, calibration, candidates.rows, top)
     )
     # No cell is empty, so top + 1 cells always hold enough candidates.
     probes = max(top + 1, _cells_to_probe(calibration, truth, cells, members, recall))
-    queries = materialize(_with_nearest_cells(everyone, cells, probes), "queries")
+    queries = materialize(_with_nearest_cells(everyone.rows, cells, probes), "queries")
 
     # The nearest cell sets a floor for the cosine, and the other cells report only the few members that reach it.
     first = _search(queries.withColumns({"cell": F.col("cells")[0], "floor": F.lit(_NO_FLOOR)}), members, top)
@@ -79,10 +79,6 @@ def _possible_neighbours(everyone: DataFrame, top: int) -> DataFrame:
     return top_per_group(hashed, ["hash", "features"], ["cust_id"], top + 1).select("cust_id", "features")
 
 
-def _drawn_by_hash(vectors: DataFrame, count: int, seed: int) -> DataFrame:
-    return vectors.orderBy(F.xxhash64("cust_id", F.lit(seed))).limit(count)
-
-
 def _nearest(pairs: DataFrame, top: int) -> DataFrame:
     return top_per_group(pairs, ["cust_id"], [F.desc("cosine"), "other_cust_id"], top)
 
@@ -104,7 +100,7 @@ def _build_cells(candidates: ScratchTable, rank: int) -> tuple[DataFrame, DataFr
         return nearest.select(F.col("cells")[0], "cust_id", "features").toDF("cell", "id", "features")
 
     n_cells = math.ceil(_CELLS_PER_ROOT_OF_MEMBERS * math.sqrt(candidates.count))
-    seeds = _drawn_by_hash(candidates.rows, n_cells, seed=0).toDF("id", "features")
+    seeds = draw_by_hash(candidates, "cust_id", n_cells).toDF("id", "features")
     means = assign(seeds).groupBy(F.col("cell").alias("id")).agg(mean_vector("features", rank).alias("mean"))
     centre = F.when(is_nonzero("mean"), F.col("mean")).otherwise(F.col("features"))
     centres = materialize(unit_vectors(means.join(seeds, "id").select("id", centre.alias("features")), rank), "cells")

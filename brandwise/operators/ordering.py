@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from brandwise.functions.numbers import constant_array
 from brandwise.operators.skew import hot_groups, lookup, lookup_totals
 from brandwise.session import GROUP_ROWS
-from brandwise.sources.scratch import materialize
+from brandwise.sources.scratch import ScratchTable, materialize
 
 Order = Sequence[Column | str]
 
@@ -68,6 +68,15 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, count: int
     return placed.where(F.col("pos") <= count).withColumn("pos", F.col("pos") - 1)
 
 
+def draw_by_hash(table: ScratchTable, key: str, count: int, seed: int = 0) -> DataFrame:
+    """``count`` rows that stand for the whole table, the same ones on every run; all rows of a smaller table.
+
+    A filter first leaves a safe surplus, so that not every task sends its own ``count`` rows to the final one.
+    """
+    draw = F.xxhash64(key, F.lit(seed)) / 2.0**64 + 0.5
+    return table.rows.where(draw * table.count <= 2 * count + 100).orderBy(draw, key).limit(count)
+
+
 def _sorted_ranges(rows: DataFrame, order: Order) -> DataFrame:
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     row = F.monotonically_increasing_id().bitwiseAND(_ROW_BITS)

@@ -22,6 +22,7 @@ from brandwise.functions.arrow import from_ragged, listed_cells, slabs, to_matri
 from brandwise.functions.numbers import ceil_div, floor_div
 from brandwise.model import FactorModel
 from brandwise.operators.catalogue import Catalogue, dot_products
+from brandwise.operators.ordering import draw_by_hash
 from brandwise.operators.skew import lookup
 from brandwise.session import GROUP_ROWS
 from brandwise.sources.scratch import ScratchTable, materialize
@@ -135,7 +136,7 @@ def _items(model: FactorModel) -> DataFrame:
 def _pivots(customers: ScratchTable, fewest: int) -> pa.Table:
     """Enough customers, drawn by hash, that a slice stays well below the size of a hot group."""
     wanted = math.ceil(4 * customers.count / GROUP_ROWS.of(customers.rows.sparkSession))
-    drawn = customers.rows.orderBy(F.xxhash64("cust_id")).limit(min(max(wanted, fewest), _MOST_PIVOTS))
+    drawn = draw_by_hash(customers, "cust_id", min(max(wanted, fewest), _MOST_PIVOTS))
     return drawn.select("cust_id", "features").toArrow().sort_by("cust_id")
 
 
@@ -166,6 +167,7 @@ class _Scored:
 
 
 def _score_prospects(batches: Iterable[pa.RecordBatch], brands: pa.Table, pivots: pa.Table) -> Iterator[_Scored]:
+    """Score the customers at hand, and the pivots with them, for one brand after another."""
     for slab in slabs(batches):
         if not brands.num_rows:
             continue
@@ -182,12 +184,14 @@ def _score_prospects(batches: Iterable[pa.RecordBatch], brands: pa.Table, pivots
 
 
 def _rows_by_brand(lists: pa.ChunkedArray, brand_ids: np.ndarray) -> list[np.ndarray]:
+    """For each brand, the rows whose list holds it."""
     rows, brands = listed_cells(lists, brand_ids)
     order = np.argsort(brands, kind="stable")
     return np.split(rows[order], np.searchsorted(brands[order], np.arange(1, len(brand_ids))))
 
 
 def _count_slices(batches: Iterable[pa.RecordBatch], brands: pa.Table, pivots: pa.Table) -> Iterator[pa.RecordBatch]:
+    """The prospects and buyers per slice."""
     for scored in _score_prospects(batches, brands, pivots):
         slices = scored.slices()
         prospects = np.bincount(slices)
@@ -197,6 +201,7 @@ def _count_slices(batches: Iterable[pa.RecordBatch], brands: pa.Table, pivots: p
 
 
 def _list_slices(batches: Iterable[pa.RecordBatch], brands: pa.Table, pivots: pa.Table) -> Iterator[pa.RecordBatch]:
+    """The single prospects of each brand's ``wanted`` slices."""
     for scored in _score_prospects(batches, brands, pivots):
         slices = scored.slices()
         kept = np.isin(slices, np.asarray(brands["wanted"][scored.index].values))
@@ -224,6 +229,7 @@ def _score_runs(batches: Iterable[pa.RecordBatch], brands: pa.Table, pivots: pa.
 
 
 def _wins_within_slice(runs: pa.Table) -> pa.Table:
+    """How often a buyer outscores a non-buyer of the same slice. In an odd-numbered slice, all scores tie."""
     is_buyer, sizes = np.asarray(runs["is_buyer"]), np.asarray(runs["n"])
     buyers, non_buyers = sizes[is_buyer].sum(), sizes[~is_buyer].sum()
     if runs["slice"][0].as_py() % 2:

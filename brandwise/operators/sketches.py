@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from brandwise.operators.feed_reports import dated_purchases
 from brandwise.operators.filters import is_train
 from brandwise.operators.ordering import number_rows
-from brandwise.operators.skew import lookup, use_all_cores
+from brandwise.operators.skew import lookup
 from brandwise.sources.scratch import materialize
 
 # Sketch sizes as powers of two. Their standard errors are about 1.1% and 0.8%.
@@ -60,8 +60,10 @@ def audience_overlap(rows: DataFrame, listed_names: DataFrame) -> DataFrame:
     sketches = materialize(sketches.withColumn("buyers", F.theta_sketch_estimate("sketch")), "sketches")
     brands = number_rows(sketches.select("brand"), ["brand"], "number")
     earlier_numbers = F.explode(F.sequence(F.lit(0), F.col("number") - 1)).alias("number")
-    later = use_all_cores(brands.where(F.col("number") > 0)).select(F.col("brand").alias("brand_b"), earlier_numbers)
+    later = brands.where(F.col("number") > 0).select(F.col("brand").alias("brand_b"), earlier_numbers)
     pairs = later.join(brands.withColumnRenamed("brand", "brand_a"), "number")
+    # The pairs are few, but each takes a pass over two sketches.
+    pairs = pairs.repartition(rows.sparkSession.sparkContext.defaultParallelism)
     for side in ("a", "b"):
         pairs = lookup(pairs, sketches.toDF(f"brand_{side}", side, f"buyers_{side}"), f"brand_{side}")
     shared = F.least(F.theta_sketch_estimate(F.theta_intersection("a", "b")), "buyers_a", "buyers_b")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from brandwise.functions.numbers import bucket_of, ceil_div
 from brandwise.session import BROADCAST_BYTES, BROADCAST_ROWS, prefer_skew_splitting
-from brandwise.sources.filesystem import Location
+from brandwise.sources.filesystem import Location, count_input_files
 
 _BYTES_WORTH_A_TASK = 64 << 10
 _BYTES_PER_SCAN_TASK = 128 << 20
@@ -68,10 +68,10 @@ def shard_hot_groups(rows: DataFrame, hot: DataFrame | None, key: str, spread_by
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Before heavy per-row work, spread rows whose files are too few and too small to keep every core busy."""
-    spark, files = rows.sparkSession, rows.inputFiles()
+    spark, n_files = rows.sparkSession, count_input_files(rows)
     cores = spark.sparkContext.defaultParallelism
-    if len(files) >= cores:
+    if n_files >= cores:
         return rows
-    size = sum(Location(spark, unquote(file)).size_in_bytes() for file in files)
+    size = sum(Location(spark, unquote(file)).size_in_bytes() for file in rows.inputFiles())
     tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    return rows.repartition(tasks) if len(files) < tasks and size < cores * _BYTES_PER_SCAN_TASK else rows
+    return rows.repartition(tasks) if n_files < tasks and size < cores * _BYTES_PER_SCAN_TASK else rows

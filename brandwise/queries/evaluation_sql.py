@@ -77,7 +77,7 @@ VALIDATION_HIT_FLAGS = f"WITH {PURCHASES}, {SAVED_LISTS}, {HIT_RATES} SELECT * F
 
 EVALUATION_COVERAGE = f"""
 WITH {PURCHASES},
-judged AS (
+marked AS (
     SELECT cust_id,
            CASE WHEN brand_id NOT IN (SELECT brand_id FROM selected) THEN 'not_selected'
                 WHEN cust_id NOT IN (SELECT cust_id FROM saved_rankings) THEN 'no_list'
@@ -85,7 +85,7 @@ judged AS (
                 WHEN pos IS NULL THEN 'unlisted' ELSE 'listed' END AS outcome
     FROM valid LEFT JOIN saved_rankings USING (cust_id, brand_id)
 )
-SELECT outcome, count(*) AS purchases, count(DISTINCT cust_id) AS customers FROM judged GROUP BY outcome
+SELECT outcome, count(*) AS purchases, count(DISTINCT cust_id) AS customers FROM marked GROUP BY outcome
 """
 
 HIT_RATES_BY_CUSTOMER = f"""

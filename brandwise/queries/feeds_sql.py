@@ -10,7 +10,7 @@ dated AS (
 ENCODING_LOSS_REPORT = f"""
 WITH {USABLE},
 known AS (SELECT * FROM usable WHERE feed = 'credit' AND split = 'train'),
-judged AS (
+marked AS (
     SELECT *, party_id IN (SELECT party_id FROM known) AS has_party, brand IN (SELECT brand FROM known) AS has_brand
     FROM usable
 )
@@ -18,7 +18,7 @@ SELECT feed, split,
        CASE WHEN has_party AND has_brand THEN 'kept' WHEN has_brand THEN 'party_unknown'
             WHEN has_party THEN 'brand_unknown' ELSE 'both_unknown' END AS outcome,
        count(*) AS n_rows, count(DISTINCT party_id) AS parties, count(DISTINCT brand) AS brands, sum(txn) AS txn
-FROM judged GROUP BY ALL
+FROM marked GROUP BY ALL
 """
 
 FEED_OVERLAP_BY_BRAND = f"""

@@ -41,13 +41,19 @@ VECTOR_BRANDS = Limit("spark.brandwise.vectorBrands", 512)
 # A report is a single file up to this many lines.
 REPORT_FILE_ROWS = Limit("spark.brandwise.reportFileRows", 20_000_000)
 
-_FORCE_SKEW_JOIN = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+# Split a join partition that is twice the usual size, even at the price of a later shuffle.
+_SKEW_SPLITTING = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128m",
+}
 
 
 def prefer_skew_splitting(spark: SparkSession) -> None:
-    """Let adaptive execution split a hot join key even at the price of a later shuffle, unless told not to."""
-    if spark.conf.get(_FORCE_SKEW_JOIN, None) is None:
-        spark.conf.set(_FORCE_SKEW_JOIN, "true")
+    """Make adaptive execution quicker to split a hot join key. Whatever the session sets itself is left alone."""
+    for key, value in _SKEW_SPLITTING.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 @contextmanager

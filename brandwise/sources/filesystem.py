@@ -6,7 +6,12 @@ import json
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def count_input_files(rows: DataFrame) -> int:
+    """``len(rows.inputFiles())``, without fetching what may be a million names from the JVM one by one."""
+    return len(rows._jdf.inputFiles())
 
 
 class Location:

@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brandwise.functions.numbers import total
-from brandwise.operators.encoding import attach_ids
 from brandwise.operators.ordering import top_per_group
 from brandwise.operators.scoring import entries_to_lists
-from brandwise.operators.skew import lookup, lookup_totals
+from brandwise.operators.skew import broadcast_if_small, lookup, lookup_totals
 from brandwise.sources.outputs import Draft
 from brandwise.sources.scratch import materialize
 from brandwise.streaming.keyed_table import KeyedTable
@@ -34,9 +33,9 @@ def hit_monitor(
     leading = materialize(leading.select("party_id", "brands"), "leading")
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        purchases = lookup(lookup(batch, selected_map, "brand"), leading, "party_id")
-        hit = F.array_contains("brands", F.col("brand_id")).cast("bigint")
-        counts = purchases.select("txn_day", F.lit(1).alias("purchases"), hit.alias("hits"))
+        purchases = lookup(batch, selected_map, "brand").groupBy("party_id", "brand_id", "txn_day").count()
+        hits = F.when(F.array_contains("brands", F.col("brand_id")), F.col("count")).alias("hits")
+        counts = lookup(purchases, leading, "party_id").select("txn_day", F.col("count").alias("purchases"), hits)
         if draft.previous:
             counts = counts.unionByName(draft.previous.read("daily_hits").drop("hit_rate"))
         days = counts.groupBy("txn_day").agg(total("purchases").alias("purchases"), total("hits").alias("hits"))
@@ -54,17 +53,17 @@ def refresh_offers(
     The entries that purchases have ``used`` are kept in a table beside it. A batch appends the newly used ones, and
     works out the offers anew for just their customers; the first batch does so for everybody.
     """
+    listed_map = broadcast_if_small(brand_map.join(rankings.select("brand_id").distinct(), "brand_id"))
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        bought = _join_pairs(attach_ids(batch, party_map, brand_map).select(*_PAIR).distinct(), rankings, "left_semi")
+        pairs = lookup(batch, listed_map, "brand").select("party_id", "brand_id").distinct()
+        bought = _join_pairs(lookup(pairs, party_map, "party_id").select(*_PAIR), rankings, "left_semi")
         if draft.previous is None:
-            entries, used = rankings, draft.append("used", bought)
+            used = draft.append("used", bought)
         else:
             newly_used = draft.append("used", _join_pairs(bought, draft.previous.read("used"), "left_anti"))
-            affected = newly_used.select("cust_id").distinct()
-            entries = lookup_totals(rankings, affected, "cust_id", "left_semi")
-            used = lookup_totals(draft.read("used"), affected, "cust_id", "left_semi")
-        OPEN_OFFERS.upsert(draft, _open_offers(entries, used, count))
+            used = lookup_totals(draft.read("used"), newly_used.select("cust_id").distinct(), "cust_id", "left_semi")
+        OPEN_OFFERS.upsert(draft, _open_offers(rankings, used, count, for_everybody=draft.previous is None))
 
     return StreamJob(rows.where(F.col("txn") > 0).select("party_id", "brand"), apply)
 
@@ -74,9 +73,13 @@ def _join_pairs(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
     return left.join(right.hint("merge"), _PAIR, how)
 
 
-def _open_offers(entries: DataFrame, used: DataFrame, count: int) -> DataFrame:
-    """(cust_id, offers, n_bought) from the entries of whole lists, and those of them that are used up."""
-    leading = top_per_group(_join_pairs(entries, used, "left_anti"), ["cust_id"], ["pos"], count)
+def _open_offers(rankings: DataFrame, used: DataFrame, count: int, for_everybody: bool) -> DataFrame:
+    """(cust_id, offers, n_bought) of the customers who have ``used`` entries, or of everybody with a list."""
+    n_used = used.groupBy("cust_id").agg(F.count("*").alias("n_used"))
+    entries = lookup_totals(rankings, n_used, "cust_id", "left" if for_everybody else "inner")
+    # Each used entry moves the offers down the list by one place at most.
+    within_reach = entries.where(F.col("pos") < F.coalesce("n_used", F.lit(0)) + count)
+    leading = top_per_group(_join_pairs(within_reach, used, "left_anti"), ["cust_id"], ["pos"], count)
     offers = leading.select("cust_id", F.struct("pos", "brand_id").alias("offer"))
     return (
         offers.unionByName(used.select("cust_id"), allowMissingColumns=True)

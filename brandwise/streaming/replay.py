@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from brandwise.functions.numbers import bucket_of, floor_div
 from brandwise.session import concurrently
-from brandwise.sources.filesystem import Location
+from brandwise.sources.filesystem import Location, count_input_files
 from brandwise.sources.outputs import Draft, Output, Version
 from brandwise.sources.tables import SCHEMAS, Tables
 from brandwise.streaming.runner import StreamJob
@@ -34,7 +34,7 @@ def replay_feeds(
     def stream(name: str, folder: Location, **options: object) -> DataFrame:
         return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(folder.path)
 
-    files_per_batch = {name: len(archive[name].inputFiles()) // batches for name in names}
+    files_per_batch = {name: count_input_files(archive[name]) // batches for name in names}
     if all(files_per_batch.values()):
         streams = [stream(name, archive.location(name), maxFilesPerTrigger=files_per_batch[name]) for name in names]
         return make_job(*streams).catch_up(output, state_partitions)

@@ -95,6 +95,19 @@ def test_pooled_cards_count_in_full_without_being_multiplied_out(spark, tmp_path
     assert emitted[0] <= 2 * len(ordinary)
 
 
+def test_folding_the_private_brands_of_a_pooled_card_changes_no_offer(spark, tmp_path):
+    links = [(1, brand_id) for brand_id in (0, 1, *range(10, 70))] + [(2, 0), (2, 2), (3, 1), (3, 2), (3, 10), (4, 11)]
+    selected = [0, 1, 2, 69]
+    folder = write_tables(
+        tmp_path,
+        interactions=matrix_rows(links),
+        brand_map=[(n, f"Shop {n}") for n in selected],
+        allow_list=[(n, f"G|Shop {n}") for n in selected],
+    )
+    with overridden(spark, {BASKET_BRANDS.key: 10}):
+        assert_matches_sql(affinity.copurchase_offers(spark, folder), affinity_sql.COPURCHASE_OFFERS, folder)
+
+
 def test_lookalikes_are_mostly_the_true_nearest(spark, large_tables):
     found = affinity.approx_lookalike_customers(spark, large_tables)
     assert share_of_true_neighbours(Inputs(spark, large_tables)["customer_factors"], found) >= 0.9

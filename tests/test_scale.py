@@ -19,6 +19,7 @@ from brandwise.operators.link_sums import LinkTiles
 from brandwise.operators.scoring import rank_brands
 from brandwise.queries import feeds, training
 from brandwise.session import BROADCAST_BYTES, BROADCAST_ROWS, overridden
+from brandwise.sources.scratch import ScratchTable
 from tests import brute_force
 from tests.support import assert_rows, final_plan, frame, vectors_of
 
@@ -94,6 +95,15 @@ def test_cumulative_shares_never_fall_and_end_at_exactly_one(spark, tight_limits
     assert shares == pytest.approx(np.cumsum(sorted(amounts, reverse=True)) / sum(amounts))
 
 
+@pytest.mark.parametrize(("size", "expected"), [(0, 0), (7, 7), (50_000, 20)])
+def test_a_draw_by_hash_is_full_and_does_not_depend_on_the_layout(spark, size, expected):
+    first, second = (
+        ordering.draw_by_hash(ScratchTable(spark.range(size, numPartitions=partitions), "test"), "id", 20).collect()
+        for partitions in (1, 5)
+    )
+    assert first == second and len(set(first)) == expected
+
+
 def test_a_hot_group_is_cut_into_even_shards(spark, skewed_rows):
     hot = skew.hot_groups(skewed_rows, ["key"], 1000)
     sizes = skew.shard_hot_groups(skewed_rows, hot, "key", "value", 1000).groupBy("key", "shard").count().collect()

@@ -16,7 +16,7 @@ from brandwise.queries import streams, streams_sql
 from brandwise.queries.inputs import Inputs
 from brandwise.sources.feed_files import read_lines
 from brandwise.sources.tables import SCHEMAS, Tables
-from brandwise.streaming import feeds, learning
+from brandwise.streaming import feeds, learning, offers
 from brandwise.streaming.keyed_table import KeyedTable
 from brandwise.streaming.replay import replay_feeds
 from brandwise.streaming.runner import StreamJob
@@ -87,6 +87,20 @@ def test_qualification_does_not_depend_on_the_reading_order(landing, workspace):
     assert_rows(feeds.qualified_parties(job.catch_up(output)), [("a", 3, date(2024, 3, 4)), ("c", 2, date(2024, 3, 9))])
 
 
+def test_offers_move_up_across_a_crash_until_the_list_runs_out(spark, landing, workspace):
+    rankings = frame(spark, [(cust_id, 10 + pos, pos) for cust_id in (1, 2) for pos in range(4)], "saved_rankings")
+    maps = frame(spark, [(1, "a")], "party_map"), frame(spark, enumerate("wxyz?", 10), "brand_map")
+    job, output = offers.refresh_offers(landing.stream, rankings, *maps, count=2), workspace.output("live")
+    landing.deliver(("a", "w", 1.0, 1), ("a", "?", 1.0, 1), ("a", "x", -1.0, 1))
+    assert_rows(offers.OPEN_OFFERS.read(job.catch_up(output)), [(1, [11, 12], 1), (2, [10, 11], 0)])
+    landing.deliver(("a", "w", 1.0, 2), ("a", "y", 1.0, 2))
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        crashing_before_publishing(job).catch_up(output)
+    assert_rows(offers.OPEN_OFFERS.read(job.catch_up(output)), [(1, [11, 13], 2), (2, [10, 11], 0)])
+    landing.deliver(("a", "x", 1.0, 3), ("a", "z", 1.0, 3))
+    assert_rows(offers.OPEN_OFFERS.read(job.catch_up(output)), [(1, [], 4), (2, [10, 11], 0)])
+
+
 def test_plain_files_are_ingested_as_they_land(spark, tmp_path, workspace):
     folders = {name: tmp_path / name for name in ("credit_train", "credit_valid", "debit_train", "debit_valid")}
     for folder in folders.values():
