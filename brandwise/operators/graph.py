@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from functools import partial, reduce
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +16,7 @@ from brandwise.operators.baskets import (
     pair_sums,
     partial_pair_sums,
 )
+from brandwise.operators.components import label_components
 from brandwise.operators.encoding import CUSTOMER, by_side
 from brandwise.operators.filters import of_brands, positive_links
 from brandwise.operators.link_sums import LinkTiles
@@ -34,7 +34,7 @@ def components(matrix: DataFrame) -> DataFrame:
     links = positive_links(matrix)
     homes = materialize(links.groupBy("cust_id").agg(F.min("brand_id").alias("home")), "homes")
     edges = materialize(lookup(links, homes, "cust_id").select("brand_id", "home").distinct(), "edges")
-    labels = materialize(_label_components(edges.toDF("node", "neighbour")), "labels")
+    labels = materialize(label_components(edges.toDF("node", "neighbour")), "labels")
     customers = lookup(homes, labels.toDF("home", "label"), "home").drop("home")
     nodes = by_side(customers, labels.toDF("brand_id", "label"))
     is_customer = F.col("side") == CUSTOMER
@@ -70,31 +70,6 @@ def random_walk_partners(
     return best.select("seed_brand_id", "pos", "brand_id", "mass")
 
 
-def _label_components(edges: DataFrame) -> DataFrame:
-    """(node, label) of a graph in which each node has an edge of its own, if only to itself.
-
-    Each pass merges every node into the member of its neighbourhood that a fresh hash favours. That shrinks any
-    graph, a long chain too, by a constant share on average (Bögeholz, Brand and Todor, 2020).
-    """
-    labels = edges.select("node", F.col("node").alias("label")).distinct()
-    for number in count():
-        ends = F.array("node", "neighbour")
-        choices = edges.withColumn("label", F.explode(ends)).withColumn("leader", F.explode(ends))
-        favoured = F.min_by("leader", F.xxhash64("leader", F.lit(number)))
-        leaders = materialize(choices.groupBy("label").agg(favoured.alias("leader")), "leaders")
-        labels = _follow(labels, leaders, "label")
-        merged = _follow(_follow(edges, leaders, "node"), leaders, "neighbour")
-        remaining = ScratchTable(merged.where(F.col("node") != F.col("neighbour")).distinct(), "edges")
-        if not remaining.count:
-            return labels
-        edges = remaining.rows
-
-
-def _follow(rows: DataFrame, leaders: DataFrame, column: str) -> DataFrame:
-    joined = lookup(rows, leaders.toDF(column, "leader"), column, "left")
-    return joined.withColumn(column, F.coalesce("leader", column)).select(*rows.columns)
-
-
 class _Walk:
     """Moves the mass of many seeds at once, as one vector per brand.
 
