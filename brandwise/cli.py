@@ -16,6 +16,7 @@ from brandwise.plans.exchange import export_workspace
 from brandwise.plans.preparation import MatrixPaths, describe_stages, prepare
 from brandwise.plans.training import MODEL, train_and_rank
 from brandwise.queries.index import named_queries, purpose_of
+from brandwise.session import with_recommended_settings
 from brandwise.sources.feed_files import read_lines
 from brandwise.sources.outputs import Workspace
 from brandwise.streaming.feeds import file_ledger, ingest_lines
@@ -124,7 +125,8 @@ def _read_settings(path: str) -> Settings:
 
 def _session(options: argparse.Namespace) -> SparkSession:
     """The session opens no web page, which would show paths and plans of card data to anyone on the network."""
-    return SparkSession.builder.appName(f"brandwise {options.command}").config("spark.ui.enabled", False).getOrCreate()
+    builder = SparkSession.builder.appName(f"brandwise {options.command}").config("spark.ui.enabled", False)
+    return with_recommended_settings(builder.getOrCreate())
 
 
 def _open_workspace(options: argparse.Namespace) -> tuple[Settings, Workspace]:

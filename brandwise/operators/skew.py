@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brandwise.functions.numbers import bucket_of, ceil_div
-from brandwise.session import BROADCAST_BYTES, BROADCAST_ROWS, prefer_skew_splitting
+from brandwise.session import BROADCAST_BYTES, BROADCAST_ROWS
 from brandwise.sources.filesystem import Location, count_input_files
 
 _BYTES_WORTH_A_TASK = 64 << 10
@@ -41,7 +41,6 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     rows into several tasks, provided that the table is shuffled for this very join; for an aggregate that is
     already laid out by the key, use :func:`lookup_totals`.
     """
-    prefer_skew_splitting(rows.sparkSession)
     return rows.join(table, on if isinstance(on, str) else list(on), how)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brandwise.config import FEEDS, AllowListFile, FeedFiles
@@ -13,6 +13,7 @@ from brandwise.model import FactorModel
 from brandwise.operators.encoding import combine_feeds, is_usable
 from brandwise.operators.filters import select_brands
 from brandwise.operators.placements import selected_purchases
+from brandwise.session import with_recommended_settings
 from brandwise.sources.allow_list import listed_names, read_allow_list, write_allow_list
 from brandwise.sources.feed_files import write_feed_files
 from brandwise.sources.model_store import save_model
@@ -23,6 +24,9 @@ from brandwise.sources.tables import Tables
 class Inputs(Tables):
     """What one query reads from a folder of tables, and the fresh workspace that it publishes to."""
 
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(with_recommended_settings(spark), folder)
+
     @cached_property
     def workspace(self) -> Workspace:
         """Where the query publishes."""

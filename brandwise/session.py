@@ -41,19 +41,22 @@ VECTOR_BRANDS = Limit("spark.brandwise.vectorBrands", 512)
 # A report is a single file up to this many lines.
 REPORT_FILE_ROWS = Limit("spark.brandwise.reportFileRows", 20_000_000)
 
-# Split a join partition that is twice the usual size, even at the price of a later shuffle.
-_SKEW_SPLITTING = {
+RECOMMENDED_SETTINGS = {
+    # Split a join partition that is twice the usual size, even at the price of a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128m",
+    # Wide rows reach Python workers in batches that leave room for working copies.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 
-def prefer_skew_splitting(spark: SparkSession) -> None:
-    """Make adaptive execution quicker to split a hot join key. Whatever the session sets itself is left alone."""
-    for key, value in _SKEW_SPLITTING.items():
+def with_recommended_settings(spark: SparkSession) -> SparkSession:
+    """Give a session the recommended settings that it does not set itself. Entry points do this; operators never."""
+    for key, value in RECOMMENDED_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+    return spark
 
 
 @contextmanager
