@@ -52,12 +52,12 @@ def fold_private_brands(
     return materialize(others.union(stand_ins.select("brand_id", F.lit(1), "stands_for")), "buyers")
 
 
-def baskets(links: DataFrame, heavy: DataFrame | None, is_partner: Column | None = None) -> DataFrame:
-    """(brands, partners, weight): a customer's brands, those of them to pair with (by default all), and 1.
+def baskets(links: DataFrame, heavy: DataFrame | None, is_partner: Column) -> DataFrame:
+    """(brands, partners, weight): a customer's brands, those of them to pair with, and 1.
 
     A ``heavy`` customer's basket is cut into pieces, with one row for each two pieces that must meet.
     """
-    partner = F.col("brand_id") if is_partner is None else F.when(is_partner, F.col("brand_id"))
+    partner = F.when(is_partner, F.col("brand_id"))
     pieces = (
         shard_hot_groups(links, heavy, "cust_id", "brand_id", BASKET_BRANDS.of(links.sparkSession))
         .groupBy("cust_id", "shards", "shard")
@@ -93,28 +93,36 @@ def brand_blocks(selected: DataFrame) -> list[tuple[int, ...]]:
     return blocks
 
 
+def product_rows(
+    n_brands: np.ndarray, rows: np.ndarray, n_partners: np.ndarray, columns: np.ndarray, weights: np.ndarray, width: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The ascending cells, as ``row * width + column``, and sums of a product, a few whole rows at a time.
+
+    Each basket has ``n_brands`` of the ``rows`` and ``n_partners`` of the ``columns``, and adds its weight to the
+    cell of every row and column that it has.
+    """
+    basket_of_link, first_partner = np.repeat(np.arange(len(n_brands)), n_brands), starts_of(n_partners)
+    # The (basket, brand) links in order of brand, cut between brands into chunks of about equally many products.
+    by_brand = np.argsort(rows, kind="stable")
+    by_brand = by_brand[n_partners[basket_of_link[by_brand]] > 0]
+    first_of_brand = np.searchsorted(rows[by_brand], rows[by_brand])
+    chunk_of_link = starts_of(n_partners[basket_of_link[by_brand]])[first_of_brand] // _PRODUCTS_AT_ONCE
+    for links in filter(len, np.split(by_brand, np.flatnonzero(np.diff(chunk_of_link)) + 1)):
+        basket = basket_of_link[links]
+        spans = n_partners[basket]
+        partner = np.repeat(first_partner[basket] - starts_of(spans), spans) + np.arange(spans.sum())
+        yield _sum_by_cell(np.repeat(rows[links] * width, spans) + columns[partner], np.repeat(weights[basket], spans))
+
+
 def _multiply_baskets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Goes brand by brand through the baskets that hold it, so only a few rows of the product are open at a time."""
     for slab in slabs(batches, _SLAB_BYTES):
         n_brands, brands = to_ragged(slab["brands"])
         n_partners, partners = to_ragged(slab["partners"])
         brand_ids, rows = np.unique(brands, return_inverse=True)
         partner_ids, columns = np.unique(partners, return_inverse=True)
-        weights, first_partner = np.asarray(slab["weight"]), starts_of(n_partners)
-
-        # The (basket, brand) links in order of brand, cut into chunks of about equally many products.
-        basket_of_link = np.repeat(np.arange(slab.num_rows), n_brands)
-        by_brand = np.argsort(rows, kind="stable")
-        by_brand = by_brand[n_partners[basket_of_link[by_brand]] > 0]
-        chunk_of_link = starts_of(n_partners[basket_of_link[by_brand]]) // _PRODUCTS_AT_ONCE
-        for links in filter(len, np.split(by_brand, np.flatnonzero(np.diff(chunk_of_link)) + 1)):
-            basket = basket_of_link[links]
-            spans = n_partners[basket]
-            # Each link meets every partner in its basket, and adds the basket's weight to that cell of the product.
-            partner = np.repeat(first_partner[basket] - starts_of(spans), spans) + np.arange(spans.sum())
-            cell_of_product = np.repeat(rows[links] * len(partner_ids), spans) + columns[partner]
-            cells, sums = _sum_by_cell(cell_of_product, np.repeat(weights[basket], spans))
-            row, column = np.divmod(cells, len(partner_ids))
+        weights, width = np.asarray(slab["weight"]), len(partner_ids)
+        for cells, sums in product_rows(n_brands, rows, n_partners, columns, weights, width):
+            row, column = np.divmod(cells, width)
             yield pa.record_batch({"brand_id": brand_ids[row], "other_brand_id": partner_ids[column], "weight": sums})
 
 

@@ -1,4 +1,4 @@
-"""Brands that share buyers, and recommendations from that alone."""
+"""Recommendations from co-purchases alone."""
 
 from __future__ import annotations
 
@@ -22,40 +22,13 @@ from brandwise.operators.baskets import (
 )
 from brandwise.operators.catalogue import leading_entries
 from brandwise.operators.filters import mark_selected, of_brands, positive_links
-from brandwise.operators.link_sums import LinkTiles, weighted_sums
+from brandwise.operators.link_sums import LinkTiles, SourceVectors, weighted_sums
 from brandwise.operators.ordering import top_per_group
 from brandwise.operators.scoring import list_entries
 from brandwise.operators.skew import lookup
 from brandwise.session import concurrently, small_table
 from brandwise.sources.scratch import materialize
 
-_MOST_POOLED_CARDS = 8
-
-
-def copurchased_brands(matrix: DataFrame, top: int) -> DataFrame:
-    """(brand_id, pos, other_brand_id, shared, jaccard): for each brand, those whose buyers overlap most with its own.
-
-    A pooled card that pays nearly everywhere would link every brand to every other. The few largest such cards
-    are kept out of the product and noted as bits on each brand instead, which gives the same counts.
-    """
-    links = positive_links(matrix)
-    heavy = heavy_buyers(links)
-    pooled = [] if heavy is None else heavy.orderBy(F.desc("group_rows"), "cust_id").take(_MOST_POOLED_CARDS)
-    card_bit = F.lit(0)
-    for number, card in enumerate(pooled):
-        card_bit = F.when(F.col("cust_id") == card.cust_id, 1 << number).otherwise(card_bit)
-    brands = links.groupBy("brand_id").agg(F.count("*").alias("buyers"), F.bit_or(card_bit).alias("cards"))
-    brands = materialize(brands, "buyers")
-
-    counts = partial_pair_sums(baskets(links.where(card_bit == 0), heavy))
-    if pooled:
-        counts = counts.unionByName(_partners_by_pooled_cards(brands, len(pooled), top))
-    pairs = _with_both_brands(pair_sums(counts.where(F.col("brand_id") != F.col("other_brand_id"))), brands)
-    shared = F.col("weight").cast("bigint") + F.bit_count(F.col("cards").bitwiseAND(F.col("other_cards")))
-    overlaps = pairs.select("brand_id", "other_brand_id", shared.alias("shared"), _jaccard(shared).alias("jaccard"))
-    best = top_per_group(overlaps, ["brand_id"], [F.desc("jaccard"), "other_brand_id"], top)
-    return best.select("brand_id", "pos", "other_brand_id", "shared", "jaccard")
-
 
 def copurchase_offers(matrix: DataFrame, selected: DataFrame, top: int) -> DataFrame:
     """(cust_id, pos, brand_id, score): the unbought selected brands most like a customer's brands taken together.
@@ -99,22 +72,6 @@ def _jaccard(shared: Column) -> Column:
     return shared / (F.col("buyers") + F.col("other_buyers") - shared)
 
 
-def _partners_by_pooled_cards(brands: DataFrame, n_cards: int, top: int) -> DataFrame:
-    """The only pairs that can reach a brand's ``top`` through pooled cards alone, at weight 0.
-
-    Among the brands that share equally many of the cards with it, the overlap falls as their own buyers rise.
-    So whatever is not among the ``top + 1`` with the fewest buyers is beaten by at least ``top`` others.
-    """
-    smallest_first = ["buyers", "brand_id"]
-    leaders = top_per_group(brands.where(F.col("cards") != 0), ["cards"], smallest_first, top + 1)
-    seen_from = leaders.withColumn("viewer", F.explode(F.sequence(F.lit(1), F.lit((1 << n_cards) - 1))))
-    seen_from = seen_from.withColumn("common", F.bit_count(F.col("viewer").bitwiseAND(F.col("cards"))))
-    partners = top_per_group(seen_from.where(F.col("common") > 0), ["viewer", "common"], smallest_first, top + 1)
-    # At most 2**n_cards * n_cards * (top + 1) rows.
-    partners = F.broadcast(partners.select(F.col("viewer").alias("cards"), F.col("brand_id").alias("other_brand_id")))
-    return brands.join(partners, "cards").select("brand_id", "other_brand_id", F.lit(0.0).alias("weight"))
-
-
 def _offers_from_block(bought: LinkTiles, similarities: DataFrame, block: tuple[int, ...], top: int) -> DataFrame:
     """Each brand's similarities to the block become one dense vector, and a customer's scores the sum of theirs."""
     ids, width = np.array(block), bought.width
@@ -134,5 +91,6 @@ def _offers_from_block(bought: LinkTiles, similarities: DataFrame, block: tuple[
         .agg(F.collect_list(F.struct("other_brand_id", "similarity")).alias("row"))
         .select("brand_id", dense("row.other_brand_id", "row.similarity"))
     )
+    profiles = SourceVectors(profiles, width)
     lists = bought.combine(profiles, weighted_sums, best_offers, "brands array<bigint>, scores array<double>")
     return list_entries(lists)

@@ -8,18 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brandwise.functions.numbers import constant_array, rounded_for_order
-from brandwise.operators.baskets import (
-    baskets,
-    brand_blocks,
-    brand_sizes_and_heavy_buyers,
-    fold_private_brands,
-    pair_sums,
-    partial_pair_sums,
-)
+from brandwise.operators.baskets import brand_blocks, brand_sizes_and_heavy_buyers, fold_private_brands
 from brandwise.operators.components import label_components
 from brandwise.operators.encoding import CUSTOMER, by_side
 from brandwise.operators.filters import of_brands, positive_links
-from brandwise.operators.link_sums import LinkTiles
+from brandwise.operators.link_sums import LinkTiles, SourceVectors
 from brandwise.operators.ordering import top_per_group
 from brandwise.operators.skew import lookup, lookup_totals
 from brandwise.session import concurrently, small_table
@@ -59,11 +52,11 @@ def random_walk_partners(
     if not blocks:
         return small_table(matrix.sparkSession, [], "seed_brand_id bigint, pos int, brand_id bigint, mass double")
     if heavy is None:
-        walk = _Walk(links, brands, len(blocks[0]), restart)
+        brands = brands.withColumn("stands_for", F.lit(1.0))
     else:
         # Folded brands have equal mass and ties go to the lower id, so none but the lowest could ever be listed.
         brands = fold_private_brands(links, brands, heavy, selected, keep=top)
-        walk = _WalkThroughHeavyBuyers(links, brands, heavy, len(blocks[0]), restart)
+    walk = _Walk(links, brands, len(blocks[0]), restart)
     masses = reduce(DataFrame.union, [walk.masses(seeds, steps) for seeds in blocks])
     reached = masses.where(F.col("brand_id") != F.col("seed_brand_id"))
     best = top_per_group(reached, ["seed_brand_id"], [-rounded_for_order(F.col("mass"), 12), "brand_id"], top)
@@ -71,62 +64,41 @@ def random_walk_partners(
 
 
 class _Walk:
-    """Moves the mass of many seeds at once, as one vector per brand.
+    """Moves the mass of many seeds at once, as one vector per node, from brands to customers and back.
 
-    The way through the customers is summed into brand-to-brand weights in a single pass, so the steps never touch
-    the customers again.
+    The work of a step follows the links. No pair of brands is ever formed, however large a basket is.
     """
 
     def __init__(self, links: DataFrame, brands: DataFrame, width: int, restart: float) -> None:
-        self._brands, self._restart = brands, restart
-        self._share_per_buyer = (1 - restart) / F.col("buyers")
-        flows = partial_pair_sums(baskets(links, None).withColumn("weight", 1 / F.size("brands")))
-        # A link of weight zero to itself gives every brand a row after each step.
-        flows = pair_sums(flows.union(brands.select("brand_id", "brand_id", F.lit(0.0))))
-        flows = lookup(flows, brands, "brand_id").withColumn("weight", F.col("weight") * self._share_per_buyer)
-        self._direct = LinkTiles(materialize(flows.select("other_brand_id", "brand_id", "weight"), "flows"), width)
+        self._brands, self._width, self._restart = brands, width, restart
+        customers = ScratchTable(links.groupBy("cust_id").agg(F.count("*").alias("basket")), "basket-sizes")
+        self._n_customers, self._n_brands = customers.count, brands.count()
+        with ScratchTable(lookup(lookup(links, brands, "brand_id"), customers.rows, "cust_id"), "links") as sized:
+            self._gather, self._scatter = concurrently(
+                links.sparkSession,
+                partial(LinkTiles, sized.select("cust_id", "brand_id", (1 - restart) / F.col("buyers")), width),
+                partial(LinkTiles, sized.select("brand_id", "cust_id", F.col("stands_for") / F.col("basket")), width),
+            )
 
     def masses(self, seeds: tuple[int, ...], steps: int) -> DataFrame:
         """(seed_brand_id, brand_id, mass) wherever there is any mass after the given number of steps."""
         seed_ids = constant_array(seeds, "bigint")
         own_column = F.array_position(seed_ids, F.col("brand_id")) - 1
 
-        def top_up(vectors: DataFrame, amount: float) -> DataFrame:
+        def topped_up(vectors: DataFrame, amount: float) -> SourceVectors:
             added = F.transform("features", lambda mass, i: F.when(i == F.col("own"), mass + amount).otherwise(mass))
-            topped = F.when(F.col("own") < 0, F.col("features")).otherwise(added)
-            return vectors.withColumn("own", own_column).select("brand_id", topped.alias("features"))
+            topped = F.when(F.col("own") < 0, F.col("features")).otherwise(added).alias("features")
+            rows = vectors.withColumn("own", own_column).select("brand_id", topped)
+            return SourceVectors(rows, self._width, self._n_brands)
 
-        no_mass = F.array_repeat(F.lit(0.0), self._direct.width).alias("features")
-        vectors = top_up(self._brands.where(own_column >= 0).select("brand_id", no_mass), 1.0)
+        no_mass = F.array_repeat(F.lit(0.0), self._width).alias("features")
+        at_brands = topped_up(self._brands.where(own_column >= 0).select("brand_id", no_mass), 1.0)
         for _ in range(steps):
-            vectors = top_up(self._spread(vectors), self._restart)
-        cells = vectors.select("brand_id", F.posexplode("features").alias("column", "mass")).where(F.col("mass") > 0)
-        return cells.select(seed_ids[F.col("column")].alias("seed_brand_id"), "brand_id", "mass")
-
-    def _spread(self, vectors: DataFrame) -> DataFrame:
-        return self._direct.multiply(vectors).toDF("brand_id", "features")
-
-
-class _WalkThroughHeavyBuyers(_Walk):
-    """Heavy buyers stay nodes of their own, as summing the way through them would link all brands to all."""
-
-    def __init__(self, links: DataFrame, brands: DataFrame, heavy: DataFrame, width: int, restart: float) -> None:
-        super().__init__(lookup(links, heavy, "cust_id", "left_anti"), brands, width, restart)
-        heavy_links = materialize(lookup(lookup(links, heavy, "cust_id"), brands, "brand_id"), "heavy")
-        share_per_brand = F.col("stands_for") / F.col("group_rows")
-        self._gather, self._scatter = concurrently(
-            links.sparkSession,
-            partial(LinkTiles, heavy_links.select("cust_id", "brand_id", self._share_per_buyer), width),
-            partial(LinkTiles, heavy_links.select("brand_id", "cust_id", share_per_brand), width),
-        )
-
-    def masses(self, seeds: tuple[int, ...], steps: int) -> DataFrame:
-        held = lookup(super().masses(seeds, steps), self._brands, "brand_id")
-        return held.select("seed_brand_id", "brand_id", (F.col("mass") / F.col("stands_for")).alias("mass"))
-
-    def _spread(self, vectors: DataFrame) -> DataFrame:
-        vectors = materialize(vectors, "mass")
-        indirect = self._scatter.multiply(self._gather.multiply(vectors)).toDF("brand_id", "indirect")
-        both = super()._spread(vectors).join(indirect, "brand_id", "left")
-        summed = F.zip_with("features", "indirect", lambda direct, more: direct + more)
-        return both.select("brand_id", F.coalesce(summed, "features").alias("features"))
+            at_customers = SourceVectors(self._gather.multiply(at_brands), self._width, self._n_customers)
+            at_brands.release()
+            at_brands = topped_up(self._scatter.multiply(at_customers), self._restart)
+            at_customers.release()
+        cells = at_brands.rows().select("brand_id", F.posexplode("features").alias("column", "mass"))
+        held = lookup(cells.where(F.col("mass") > 0), self._brands, "brand_id")
+        own_mass = (F.col("mass") / F.col("stands_for")).alias("mass")
+        return held.select(seed_ids[F.col("column")].alias("seed_brand_id"), "brand_id", own_mass)

@@ -4,12 +4,13 @@ A bought pair has preference 1 and weight ``1 + alpha * rating``; every other pa
 weight 1; a vector with n ratings is penalised by ``reg_lambda * n`` times its squared length. The pairs that
 were not bought enter only through one Gram matrix, so the work grows with the ratings alone.
 
-Spark ML's ALS does not expose this step, which folding in, warm starts and online updates all need.
+Training, folding in, warm starts and online updates all take this step. Spark ML's ALS does not expose it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brandwise.config import ModelParams
-from brandwise.functions.arrow import from_matrix, slabs, to_matrix
+from brandwise.functions.arrow import from_matrix, slabs, to_matrix, to_ragged
 from brandwise.functions.numbers import log_rating
 from brandwise.model import FactorModel
 from brandwise.operators.filters import is_train, positive_links
-from brandwise.operators.link_sums import LinkTiles
+from brandwise.operators.link_sums import LinkTiles, SourceVectors
 from brandwise.operators.scoring import score_pairs
 from brandwise.operators.skew import lookup
 from brandwise.sources.scratch import materialize
@@ -34,34 +35,54 @@ class SideSolver:
         self._fixed, self._params = fixed, params
         self._tiles = LinkTiles(ratings.select(solved, fixed, "rating"), params.rank)
 
-    def solve(self, fixed_vectors: DataFrame) -> DataFrame:
-        """(key, n_ratings, features). Every one of ``fixed_vectors`` takes part, rated or not.
+    def solve(self, fixed: DataFrame | SourceVectors) -> DataFrame:
+        """(key, n_ratings, features). Every one of the ``fixed`` vectors takes part, rated or not.
 
         A rating whose fixed key has no vector says nothing, so it neither counts nor adds to the penalty.
         """
-        rank, alpha, reg_lambda = self._params.rank, self._params.alpha, self._params.reg_lambda
-        gram = gram_matrix(fixed_vectors, rank)
+        params = self._params
+        if isinstance(fixed, DataFrame):
+            fixed = SourceVectors(fixed.select(self._fixed, "features"), params.rank)
+        gram = gram_of(fixed, params.rank)
 
-        def normal_equations(ratings: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-            extra = alpha * ratings
-            left = (vectors * extra[:, :, None]).transpose(0, 2, 1) @ vectors
-            right = np.einsum("mn,mnk->mk", 1 + extra, vectors)
-            return np.column_stack([np.count_nonzero(ratings, axis=1), right, left.reshape(len(ratings), -1)])
+        def finish(sums: np.ndarray) -> list[pa.Array]:
+            return [pa.array(sums[:, 0].astype(np.int64)), from_matrix(minimisers(sums, gram, params.reg_lambda))]
 
-        def minimisers(sums: np.ndarray) -> list[pa.Array]:
-            counts, right, left = sums[:, 0], sums[:, 1 : rank + 1], sums[:, rank + 1 :].reshape(-1, rank, rank)
-            penalty = reg_lambda * np.maximum(counts, 1)[:, None, None] * np.eye(rank)
-            solutions = np.linalg.solve(gram + left + penalty, right[:, :, None])[:, :, 0]
-            return [pa.array(counts.astype(np.int64)), from_matrix(solutions)]
-
-        sources = fixed_vectors.select(self._fixed, "features")
-        return self._tiles.combine(sources, normal_equations, minimisers, "n_ratings bigint, features array<double>")
+        accumulate = partial(normal_equations, alpha=params.alpha)
+        return self._tiles.combine(fixed, accumulate, finish, "n_ratings bigint, features array<double>")
 
     def drop(self) -> None:
         """Free the solver's scratch space, once all its results have been stored."""
         self._tiles.drop()
 
 
+def normal_equations(ratings: np.ndarray, vectors: np.ndarray, alpha: float) -> np.ndarray:
+    """Per key, what its ratings add to its count, its right-hand side and its matrix, end to end in one row.
+
+    A rating with a minus sign takes back what the rating itself adds.
+    """
+    counted, extra = np.sign(ratings), alpha * ratings
+    left = (vectors * extra[:, :, None]).transpose(0, 2, 1) @ vectors
+    right = np.einsum("mn,mnk->mk", counted + extra, vectors)
+    return np.column_stack([counted.sum(axis=1), right, left.reshape(len(ratings), -1)])
+
+
+def minimisers(sums: np.ndarray, base: np.ndarray, reg_lambda: float, pull: np.ndarray | float = 0.0) -> np.ndarray:
+    """Solve summed :func:`normal_equations`, with ``base`` added to each matrix and ``pull`` to each right side."""
+    rank = base.shape[-1]
+    counts, right, left = sums[:, 0], sums[:, 1 : rank + 1], sums[:, rank + 1 :].reshape(-1, rank, rank)
+    penalty = reg_lambda * np.maximum(counts, 1)[:, None, None] * np.eye(rank)
+    return np.linalg.solve(base + left + penalty, (right + pull)[:, :, None])[:, :, 0]
+
+
+def gram_of(vectors: SourceVectors, rank: int) -> np.ndarray:
+    """:func:`gram_matrix`, which needs no job for vectors that are held for broadcast anyway."""
+    if vectors.stored:
+        return gram_matrix(vectors.stored.rows, rank)
+    matrix = to_ragged(vectors.held["features"])[1].astype(np.float64).reshape(-1, rank)
+    return matrix.T @ matrix
+
+
 def gram_matrix(vectors: DataFrame, rank: int) -> np.ndarray:
     """The sum of each vector's outer product with itself. Only its rank * rank cells are fetched."""
 

@@ -16,7 +16,6 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -39,6 +38,34 @@ _TARGETS_AT_ONCE = 2048
 _LINKS_WORTH_A_TASK = 10_000
 
 
+class SourceVectors:
+    """Rows of a key and a vector, computed once: held for broadcast if they prove small, else stored.
+
+    Exactly one of ``held`` and ``stored`` is set. ``count`` is the number of rows, if that is known beforehand.
+    """
+
+    def __init__(self, vectors: DataFrame, width: int, count: int | None = None) -> None:
+        self._spark, self._schema = vectors.sparkSession, vectors.schema
+        vectors = vectors.toDF("source", "features")
+        fetched = fetch_if_small(vectors, row_bytes=8 * width + 16, count=count)
+        self.held = None if fetched is None else fetched.sort_by("source")
+        self.stored = ScratchTable(vectors, "vectors") if fetched is None else None
+        self.broadcast = None if fetched is None else self._spark.sparkContext.broadcast(self.held)
+
+    def rows(self) -> DataFrame:
+        """The vectors with their own column names, without computing them again."""
+        if self.stored:
+            return self.stored.rows.toDF(*self._schema.names)
+        return self._spark.createDataFrame(self.held.rename_columns(self._schema.names), self._schema)
+
+    def release(self) -> None:
+        """Free the memory or scratch space, once all products with these vectors have been computed for good."""
+        if self.stored:
+            self.stored.drop()
+        else:
+            self.broadcast.destroy()
+
+
 class LinkTiles:
     """Links, packed once for any number of products with vectors of length ``width``.
 
@@ -53,7 +80,7 @@ class LinkTiles:
         packed = (
             _salted(links, hot, per_tile)
             .groupBy("target", "salt")
-            .agg(F.collect_list(F.struct("source", "weight")).alias("links"))
+            .agg(F.sort_array(F.collect_list(F.struct("source", "weight"))).alias("links"))
             .select("target", "salt", "links.source", "links.weight")
         )
         stored = ScratchTable(use_all_cores(packed), "links", links=total(F.size("source")))
@@ -66,50 +93,37 @@ class LinkTiles:
         )
         self._has_hot_targets = hot is not None
         self._target_type = links.schema["target"].dataType.simpleString()
-        self._vectors_are_large = False
         self._scratch = [stored]
 
-    def combine(self, vectors: DataFrame, accumulate: Accumulate, finish: Finish, columns: str) -> DataFrame:
-        """Each target with the given ``columns``, from (source, vector) rows.
+    def combine(self, sources: SourceVectors, accumulate: Accumulate, finish: Finish, columns: str) -> DataFrame:
+        """Each target with the given ``columns``.
 
         A link to a source that has no vector reaches ``accumulate`` with a weight and a vector of zero.
         """
-        sources = self._share(vectors.toDF("source", "features"))
         result = self._sum_rows(sources, accumulate, finish, columns, salted=False)
         if self._has_hot_targets:
             partial_sums = self._sum_rows(sources, accumulate, as_vectors, "sums array<double>", salted=True)
             result = result.unionByName(_add_up(partial_sums, finish, result.schema))
         return result.withColumnRenamed("target", self._target_name)
 
-    def multiply(self, vectors: DataFrame) -> DataFrame:
+    def multiply(self, sources: SourceVectors) -> DataFrame:
         """Each target with its ``features``: the weighted sum of the source vectors."""
-        return self.combine(vectors, weighted_sums, as_vectors, "features array<double>")
+        return self.combine(sources, weighted_sums, as_vectors, "features array<double>")
 
     def drop(self) -> None:
         """Free the scratch space, once all products have been stored."""
         for table in self._scratch:
             table.drop()
 
-    def _store(self, rows: DataFrame, label: str) -> DataFrame:
-        self._scratch.append(ScratchTable(rows, label))
-        return self._scratch[-1].rows
-
-    def _share(self, vectors: DataFrame) -> Broadcast | DataFrame:
-        """The vectors as a broadcast if they prove small. Once they were too large, later ones are not measured."""
-        fetched = None if self._vectors_are_large else fetch_if_small(vectors, row_bytes=8 * self.width)
-        if fetched is not None:
-            return vectors.sparkSession.sparkContext.broadcast(fetched.sort_by("source"))
-        self._vectors_are_large = True
-        return self._store(vectors, "vectors") if self._has_hot_targets else vectors
-
     @cached_property
     def _routes(self) -> DataFrame:
         """Which tiles need which source's vector."""
         needs = self._packed.select(F.col("tile").alias("to_tile"), "salted", F.explode("source").alias("source"))
-        return self._store(needs.distinct(), "routes")
+        self._scratch.append(ScratchTable(needs.distinct(), "routes"))
+        return self._scratch[-1].rows
 
     def _sum_rows(
-        self, sources: Broadcast | DataFrame, accumulate: Accumulate, finish: Finish, columns: str, salted: bool
+        self, sources: SourceVectors, accumulate: Accumulate, finish: Finish, columns: str, salted: bool
     ) -> DataFrame:
         result = StructType.fromDDL(f"target {self._target_type}, {columns}")
         schema, width = to_arrow_schema(result), self.width
@@ -123,9 +137,9 @@ class LinkTiles:
             return pa.Table.from_batches(sum_tiles([tile], vectors.sort_by("source")), schema)
 
         rows = self._packed.where(F.col("salted") == salted).select("tile", "target", "source", "weight")
-        if isinstance(sources, Broadcast):
-            return rows.mapInArrow(lambda batches: sum_tiles(slabs(batches), sources.value), result)
-        routed = lookup(self._routes.where(F.col("salted") == salted), sources, "source")
+        if shared := sources.broadcast:
+            return rows.mapInArrow(lambda batches: sum_tiles(slabs(batches), shared.value), result)
+        routed = lookup(self._routes.where(F.col("salted") == salted), sources.stored.rows, "source")
         return rows.groupBy("tile").cogroup(routed.groupBy("to_tile")).applyInArrow(sum_routed, result)
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
 from functools import partial
 
@@ -12,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brandwise.functions.arrow import to_matrix, to_ragged
-from brandwise.functions.numbers import ceil_div
+from brandwise.functions.numbers import bucket_of, ceil_div
 from brandwise.functions.vectors import divided, is_nonzero, mean_vector, norm
 from brandwise.model import vector_length
 from brandwise.operators.catalogue import Catalogue, Matching, best_matches, leading_entries, small_blocks, sweep_tiles
@@ -22,7 +21,8 @@ from brandwise.session import TILE_ROWS, concurrently, small_table
 from brandwise.sources.scratch import ScratchTable, materialize
 
 _PAIRS = "cust_id bigint, other_cust_id bigint, cosine double"
-_CELLS_PER_ROOT_OF_MEMBERS = 0.5
+# Up to this many cells' worth of centres are simply all compared with.
+_CELLS_AT_THE_TOP = 4
 _CALIBRATION_CUSTOMERS = 512
 # Below every cosine.
 _NO_FLOOR = -2.0
@@ -43,32 +43,36 @@ def unit_vectors(vectors: DataFrame, rank: int) -> DataFrame:
     return measured.withColumn("features", divided("features", "length", rank)).drop("length")
 
 
-def lookalike_customers(customers: DataFrame, top: int = 10, recall: float = 0.96) -> DataFrame:
+def lookalike_customers(customers: DataFrame, top: int = 10, recall: float = 0.96, cell_size: int = 200) -> DataFrame:
     """(cust_id, pos, other_cust_id, cosine): for everyone, ``top`` others, about ``recall`` of them the true nearest.
 
-    This is an inverted-file search. Customers are grouped into cells of similar direction, and each is compared with
-    all members of their nearest cells. How many cells that takes is calibrated on a few customers whose true
-    neighbours are worked out in full. Cosines are exact; only the choice of cells is approximate.
+    This is an inverted-file search. Customers are grouped into cells of about ``cell_size`` with a similar direction,
+    and each is compared with all members of their nearest cells. How many cells that takes is calibrated on a few
+    customers whose true neighbours are worked out in full. Cosines are exact; only the choice of cells is approximate.
     """
+    if cell_size < 2:
+        raise ValueError("cell_size must be at least 2")
     spark, rank = customers.sparkSession, vector_length(customers) or 1
     everyone = ScratchTable(unit_vectors(customers.select("cust_id", "features"), rank), "directions")
     candidates = ScratchTable(_possible_neighbours(everyone.rows, top), "candidates")
     if candidates.count < 2:
         return small_table(spark, [], "cust_id bigint, pos int, other_cust_id bigint, cosine double")
     calibration = draw_by_hash(everyone, "cust_id", _CALIBRATION_CUSTOMERS, seed=1)
-    (cells, members), truth = concurrently(
-        spark, partial(_build_cells, candidates, rank), partial(_true_neighbours, calibration, candidates.rows, top)
+    cells, truth = concurrently(
+        spark,
+        partial(_Cells, candidates.rows, rank, cell_size),
+        partial(_true_neighbours, calibration, candidates.rows, top),
     )
     # No cell is empty, so top + 1 cells always hold enough candidates.
-    probes = max(top + 1, _cells_to_probe(calibration, truth, cells, members, recall))
-    queries = materialize(_with_nearest_cells(everyone.rows, cells, probes), "queries")
+    probes = max(top + 1, _cells_to_probe(calibration, truth, cells, recall))
+    queries = materialize(cells.nearest(everyone.rows, probes), "queries")
 
     # The nearest cell sets a floor for the cosine, and the other cells report only the few members that reach it.
-    first = _search(queries.withColumns({"cell": F.col("cells")[0], "floor": F.lit(_NO_FLOOR)}), members, top)
+    first = _search(queries.withColumns({"cell": F.col("cells")[0], "floor": F.lit(_NO_FLOOR)}), cells.members, top)
     first = materialize(_nearest(first, top), "neighbours")
     floors = first.where(F.col("pos") == top - 1).select("cust_id", F.col("cosine").alias("floor"))
     floored = queries.join(floors, "cust_id", "left").fillna(_NO_FLOOR, ["floor"])
-    further = _search(floored.withColumn("cell", F.explode(F.slice("cells", 2, probes))), members, top)
+    further = _search(floored.withColumn("cell", F.explode(F.slice("cells", 2, probes))), cells.members, top)
     return _nearest(first.drop("pos").unionByName(further), top).select("cust_id", "pos", "other_cust_id", "cosine")
 
 
@@ -83,29 +87,45 @@ def _nearest(pairs: DataFrame, top: int) -> DataFrame:
     return top_per_group(pairs, ["cust_id"], [F.desc("cosine"), "other_cust_id"], top)
 
 
-def _with_nearest_cells(customers: DataFrame, cells: DataFrame, count: int) -> DataFrame:
-    rows = customers.withColumn("own", F.col("features"))
-    found = best_matches(rows, "cust_id", cells, Matching(count, with_scores=False))
-    return found.select("cust_id", F.col("own").alias("features"), F.col("matches").alias("cells"))
+class _Cells:
+    """Vectors (cust_id, features) grouped into cells, none empty, whose ``members`` are (cell, id, features).
 
-
-def _build_cells(candidates: ScratchTable, rank: int) -> tuple[DataFrame, DataFrame]:
-    """The (id, features) of the cells in use, and their members as (cell, id, features).
-
-    Cells start at members drawn at random, so dense regions get many, and then move to their members' mean.
+    Cells start at members drawn by hash, so dense regions get many, and then move to their members' mean. Many centres
+    are grouped into cells in their turn, so finding the nearest takes one more step for every ``size``-fold growth.
     """
 
-    def assign(centres: DataFrame) -> DataFrame:
-        nearest = _with_nearest_cells(candidates.rows, centres, 1)
-        return nearest.select(F.col("cells")[0], "cust_id", "features").toDF("cell", "id", "features")
-
-    n_cells = math.ceil(_CELLS_PER_ROOT_OF_MEMBERS * math.sqrt(candidates.count))
-    seeds = draw_by_hash(candidates, "cust_id", n_cells).toDF("id", "features")
-    means = assign(seeds).groupBy(F.col("cell").alias("id")).agg(mean_vector("features", rank).alias("mean"))
-    centre = F.when(is_nonzero("mean"), F.col("mean")).otherwise(F.col("features"))
-    centres = materialize(unit_vectors(means.join(seeds, "id").select("id", centre.alias("features")), rank), "cells")
-    members = materialize(assign(centres), "members")
-    return centres.join(members.select(F.col("cell").alias("id")).distinct(), "id"), members
+    def __init__(self, vectors: DataFrame, rank: int, size: int) -> None:
+        self._rank, self._size = rank, size
+        (lowest_id,) = vectors.agg(F.min("cust_id")).first()
+        is_drawn = bucket_of(size, "cust_id", F.lit(vectors.count())) == 0
+        seeds = vectors.where(is_drawn | (F.col("cust_id") == lowest_id)).toDF("cell", "features")
+        self._move_to(seeds)
+        means = self._assign(vectors).groupBy("cell").agg(mean_vector("features", rank).alias("mean"))
+        centre = F.when(is_nonzero("mean"), F.col("mean")).otherwise(F.col("features"))
+        self._move_to(unit_vectors(means.join(seeds, "cell").select("cell", centre.alias("features")), rank))
+        self.members = materialize(self._assign(vectors), "members")
+        self._move_to(self._centres.join(self.members.select("cell").distinct(), "cell"))
+
+    def nearest(self, customers: DataFrame, count: int) -> DataFrame:
+        """(cust_id, features, cells): each customer's ``count`` nearest cells, nearest first."""
+        if self._above is None:
+            rows, centres = customers.withColumn("own", F.col("features")), self._centres.toDF("id", "features")
+            found = best_matches(rows, "cust_id", centres, Matching(count, with_scores=False))
+            return found.select("cust_id", F.col("own").alias("features"), F.col("matches").alias("cells"))
+        above = materialize(self._above.nearest(customers, max(count, _CELLS_AT_THE_TOP)), "queries")
+        visits = above.withColumn("cell", F.explode("cells")).withColumn("floor", F.lit(_NO_FLOOR))
+        found = _nearest(_search(visits, self._above.members, count, skip_own_id=False), count)
+        cells = F.sort_array(F.collect_list(F.struct("pos", "other_cust_id")))["other_cust_id"]
+        return customers.join(found.groupBy("cust_id").agg(cells.alias("cells")), "cust_id")
+
+    def _move_to(self, centres: DataFrame) -> None:
+        stored = ScratchTable(centres, "cells")
+        self._centres, self._above = stored.rows, None
+        if stored.count > _CELLS_AT_THE_TOP * self._size:
+            self._above = _Cells(stored.rows.toDF("cust_id", "features"), self._rank, self._size)
+
+    def _assign(self, vectors: DataFrame) -> DataFrame:
+        return self.nearest(vectors, 1).select(F.col("cells")[0], "cust_id", "features").toDF("cell", "id", "features")
 
 
 def _true_neighbours(few: DataFrame, candidates: DataFrame, top: int) -> DataFrame:
@@ -118,16 +138,19 @@ def _true_neighbours(few: DataFrame, candidates: DataFrame, top: int) -> DataFra
     return materialize(_nearest(queries.sweep(candidates, "cust_id", scan, _PAIRS), top), "truth")
 
 
-def _cells_to_probe(few: DataFrame, truth: DataFrame, cells: DataFrame, members: DataFrame, recall: float) -> int:
+def _cells_to_probe(few: DataFrame, truth: DataFrame, cells: _Cells, recall: float) -> int:
     """How many of their nearest cells hold the share ``recall`` of these customers' true neighbours."""
-    cell_of = members.select(F.col("id").alias("other_cust_id"), "cell")
-    needed = truth.join(cell_of, "other_cust_id").groupBy("cust_id").agg(F.collect_list("cell").alias("needed"))
-    nearest_cells = best_matches(few.join(needed, "cust_id"), "cust_id", cells, Matching(with_scores=False))
-    depths = F.transform("needed", lambda cell: F.array_position("matches", cell))
-    return nearest_cells.select(F.explode(depths).alias("depth")).agg(F.percentile_approx("depth", recall)).first()[0]
+    needed = truth.join(cells.members.select(F.col("id").alias("other_cust_id"), "cell"), "other_cust_id")
+    tried = 64
+    while True:
+        depth = F.coalesce(F.nullif(F.array_position("cells", F.col("cell")), F.lit(0)), F.lit(tried + 1))
+        (probes,) = needed.join(cells.nearest(few, tried), "cust_id").agg(F.percentile_approx(depth, recall)).first()
+        if probes <= tried:
+            return probes
+        tried *= 4
 
 
-def _search(queries: DataFrame, members: DataFrame, top: int) -> DataFrame:
+def _search(queries: DataFrame, members: DataFrame, top: int, skip_own_id: bool = True) -> DataFrame:
     """Compare (cell, cust_id, features, floor) rows with the cell's members. A crowded cell is cut into tiles."""
     tile_rows = TILE_ROWS.of(queries.sparkSession)
     visits, sizes = (
@@ -136,16 +159,21 @@ def _search(queries: DataFrame, members: DataFrame, top: int) -> DataFrame:
     )
     grids = broadcast_if_small(visits.join(sizes, "cell").hint("rebalance"))
     queries = lookup(queries.select("cell", "cust_id", "features", "floor"), grids, "cell")
-    return sweep_tiles(queries, lookup(members, grids, "cell"), "cust_id", partial(_compare, top=top), _PAIRS, ["cell"])
+    compare = partial(_compare, top=top, skip_own_id=skip_own_id)
+    return sweep_tiles(queries, lookup(members, grids, "cell"), "cust_id", compare, _PAIRS, ["cell"])
 
 
-def _compare(queries: Iterable[pa.RecordBatch], members: pa.Table, top: int) -> Iterator[pa.RecordBatch]:
-    """Each query's ``top`` other members among those that reach its floor."""
+def _compare(
+    queries: Iterable[pa.RecordBatch], members: pa.Table, top: int, skip_own_id: bool = True
+) -> Iterator[pa.RecordBatch]:
+    """Each query's ``top`` members among those that reach its floor."""
     ids, columns = np.asarray(members["id"]), to_matrix(members["features"]).T
     for block in small_blocks(queries, len(ids)):
         cust_ids = np.asarray(block["cust_id"])
         cosines = to_matrix(block["features"]) @ columns
-        wanted = (cosines >= np.asarray(block["floor"])[:, None]) & (ids != cust_ids[:, None])
+        wanted = cosines >= np.asarray(block["floor"])[:, None]
+        if skip_own_id:
+            wanted &= ids != cust_ids[:, None]
         matched = np.flatnonzero(wanted.any(axis=1))
         others, best = leading_entries(np.where(wanted[matched], cosines[matched], -np.inf), ids, top)
         lengths, others = to_ragged(others)

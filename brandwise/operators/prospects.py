@@ -19,12 +19,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brandwise.functions.arrow import from_ragged, listed_cells, slabs, to_matrix, to_ragged
-from brandwise.functions.numbers import ceil_div, floor_div
+from brandwise.functions.numbers import ceil_div, floor_div, total
 from brandwise.model import FactorModel
 from brandwise.operators.catalogue import Catalogue, dot_products
 from brandwise.operators.ordering import draw_by_hash
 from brandwise.operators.skew import lookup
-from brandwise.session import GROUP_ROWS
+from brandwise.session import BROADCAST_BYTES, GROUP_ROWS
 from brandwise.sources.scratch import ScratchTable, materialize
 
 _FEWEST_PIVOTS, _MOST_PIVOTS = 127, 16_383
@@ -65,9 +65,49 @@ def lift_by_decile(model: FactorModel, purchases: DataFrame) -> DataFrame:
 
 
 def auc_by_brand(model: FactorModel, purchases: DataFrame) -> DataFrame:
-    """(brand_id, buyers, non_buyers, auc): how often a buying prospect outscores another, ties counting half."""
-    customers = _customers(model, purchases)
-    runs = Catalogue(_items(model)).sweep(
+    """(brand_id, buyers, non_buyers, auc): how often a buying prospect outscores another, ties counting half.
+
+    The buyers' scores are broadcast if they measure small, and tasks then emit nothing but counts. Beyond that,
+    copying them to every task would cost more than sending each score to its slice once.
+    """
+    customers, catalogue = _customers(model, purchases), Catalogue(_items(model))
+    buyers_fit = 16 * customers.measured["purchases"] <= BROADCAST_BYTES.of(purchases.sparkSession)
+    count_wins = _wins_against_broadcast_buyers if buyers_fit and not catalogue.is_tiled else _wins_by_slice
+    by_brand = count_wins(customers, catalogue).groupBy("brand_id")
+    by_brand = by_brand.agg(*[F.sum(name).alias(name) for name in ("buyers", "non_buyers", "wins")])
+    auc = F.try_divide("wins", F.col("buyers").cast("double") * F.col("non_buyers"))
+    every_brand = model.brands.join(by_brand, "brand_id", "left").fillna(0, ["buyers", "non_buyers"])
+    return every_brand.select("brand_id", "buyers", "non_buyers", auc.alias("auc"))
+
+
+def _wins_against_broadcast_buyers(customers: ScratchTable, catalogue: Catalogue) -> DataFrame:
+    """Partial (brand_id, buyers, non_buyers, wins), from placing each non-buyer among the buyers' sorted scores."""
+
+    def buyer_scores(batches: Iterable[pa.RecordBatch], brands: pa.Table) -> Iterator[pa.RecordBatch]:
+        for scored in _score_prospects(batches, brands):
+            yield pa.record_batch({"brand_id": [scored.brand_id], "scores": [scored.scores[scored.is_buyer]]})
+
+    def count_wins(batches: Iterable[pa.RecordBatch], brands: pa.Table) -> Iterator[pa.RecordBatch]:
+        for scored in _score_prospects(batches, brands):
+            theirs, others = shared.value.get(scored.brand_id, np.empty(0)), scored.scores[~scored.is_buyer]
+            wins = sum((len(theirs) - np.searchsorted(theirs, others, side)).sum() for side in ("left", "right")) / 2
+            counts = {"buyers": [scored.is_buyer.sum()], "non_buyers": [len(others)], "wins": [wins]}
+            yield pa.record_batch({"brand_id": [scored.brand_id], **counts})
+
+    buyers = customers.rows.where(F.size("bought") > 0)
+    runs = catalogue.sweep(buyers, "cust_id", buyer_scores, "brand_id bigint, scores array<double>")
+    fetched = runs.select("brand_id", F.explode("scores").alias("score")).toArrow()
+    fetched = fetched.sort_by([("brand_id", "ascending"), ("score", "ascending")])
+    brand_ids, starts = np.unique(np.asarray(fetched["brand_id"]), return_index=True)
+    by_brand = dict(zip(brand_ids.tolist(), np.split(np.asarray(fetched["score"]), starts[1:])))
+    shared = buyers.sparkSession.sparkContext.broadcast(by_brand)
+    columns = "brand_id bigint, buyers bigint, non_buyers bigint, wins double"
+    return catalogue.sweep(customers.rows, "cust_id", count_wins, columns)
+
+
+def _wins_by_slice(customers: ScratchTable, catalogue: Catalogue) -> DataFrame:
+    """(brand_id, buyers, non_buyers, wins) per slice of the scores."""
+    runs = catalogue.sweep(
         customers.rows,
         "cust_id",
         partial(_score_runs, pivots=_pivots(customers, fewest=1)),
@@ -77,14 +117,7 @@ def auc_by_brand(model: FactorModel, purchases: DataFrame) -> DataFrame:
         _wins_within_slice, "brand_id bigint, slice bigint, buyers bigint, non_buyers bigint, wins double"
     )
     outscored = F.sum("non_buyers").over(Window.partitionBy("brand_id").orderBy("slice")) - F.col("non_buyers")
-    by_brand = (
-        slices.withColumn("wins", F.col("wins") + F.col("buyers").cast("double") * outscored)
-        .groupBy("brand_id")
-        .agg(*[F.sum(name).alias(name) for name in ("buyers", "non_buyers", "wins")])
-    )
-    auc = F.try_divide("wins", F.col("buyers").cast("double") * F.col("non_buyers"))
-    every_brand = model.brands.join(by_brand, "brand_id", "left").fillna(0, ["buyers", "non_buyers"])
-    return every_brand.select("brand_id", "buyers", "non_buyers", auc.alias("auc"))
+    return slices.withColumn("wins", F.col("wins") + F.col("buyers").cast("double") * outscored)
 
 
 class _ProspectOrder:
@@ -126,7 +159,8 @@ class _ProspectOrder:
 
 
 def _customers(model: FactorModel, purchases: DataFrame) -> ScratchTable:
-    return ScratchTable(model.customers.join(purchases, "cust_id", "left"), "prospects")
+    customers = model.customers.join(purchases, "cust_id", "left")
+    return ScratchTable(customers, "prospects", purchases=total(F.array_size("bought")))
 
 
 def _items(model: FactorModel) -> DataFrame:
@@ -166,14 +200,16 @@ class _Scored:
         return pa.record_batch({"brand_id": np.full(len(slices), self.brand_id), "slice": slices, **columns})
 
 
-def _score_prospects(batches: Iterable[pa.RecordBatch], brands: pa.Table, pivots: pa.Table) -> Iterator[_Scored]:
-    """Score the customers at hand, and the pivots with them, for one brand after another."""
+def _score_prospects(
+    batches: Iterable[pa.RecordBatch], brands: pa.Table, pivots: pa.Table | None = None
+) -> Iterator[_Scored]:
+    """Score the customers at hand, and any pivots with them, for one brand after another."""
     for slab in slabs(batches):
         if not brands.num_rows:
             continue
         brand_ids, brand_vectors = np.asarray(brands["id"]), to_matrix(brands["features"])
-        cust_ids, pivot_ids = np.asarray(slab["cust_id"]), np.asarray(pivots["cust_id"])
-        columns = np.ascontiguousarray(np.vstack([to_matrix(pivots["features"]), to_matrix(slab["features"])]).T)
+        cust_ids, pivot_ids = np.asarray(slab["cust_id"]), np.asarray(pivots["cust_id"] if pivots else [])
+        columns = np.ascontiguousarray(np.vstack([to_matrix(rows["features"]) for rows in (pivots, slab) if rows]).T)
         regulars, buyers = (_rows_by_brand(slab[name], brand_ids) for name in ("history", "bought"))
         for index, brand_id in enumerate(brand_ids):
             pivot_scores, scores = np.split(dot_products(brand_vectors[index, None], columns)[0], [len(pivot_ids)])

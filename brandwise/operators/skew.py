@@ -17,14 +17,17 @@ _BYTES_WORTH_A_TASK = 64 << 10
 _BYTES_PER_SCAN_TASK = 128 << 20
 
 
-def fetch_if_small(rows: DataFrame, row_bytes: int = 1) -> pa.Table | None:
+def fetch_if_small(rows: DataFrame, row_bytes: int = 1, count: int | None = None) -> pa.Table | None:
     """All the rows if they are within the broadcast limits, else None.
 
     At most one row beyond the limit is ever fetched. For wide rows, ``row_bytes`` lowers that limit in advance.
+    If their ``count`` is known, rows that are too many are not even computed.
     """
     most_bytes = BROADCAST_BYTES.of(rows.sparkSession)
     most_rows = min(BROADCAST_ROWS.of(rows.sparkSession), most_bytes // row_bytes)
-    fetched = rows.limit(most_rows + 1).toArrow()
+    if count is not None and count > most_rows:
+        return None
+    fetched = (rows.limit(most_rows + 1) if count is None else rows).toArrow()
     return fetched if fetched.num_rows <= most_rows and fetched.nbytes <= most_bytes else None
 
 
@@ -49,6 +52,12 @@ def lookup_totals(rows: DataFrame, totals: DataFrame, on: str | Sequence[str], h
     return lookup(rows, totals.hint("rebalance"), on, how)
 
 
+def restricted(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a large table that match a row of ``keys``. If those are few, the table is not shuffled."""
+    wanted = broadcast_if_small(keys.distinct().hint("rebalance"))
+    return lookup(stored, wanted, keys.columns, "left_semi").select(*stored.columns)
+
+
 def hot_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
     """The keys that have more than ``limit`` rows, with their ``group_rows``; None if there are none."""
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("group_rows"))

@@ -3,23 +3,21 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brandwise.config import ModelParams
-from brandwise.functions.numbers import clipped, log_rating, total
+from brandwise.functions.numbers import log_rating
 from brandwise.functions.vectors import zero_vector
 from brandwise.model import FactorModel
 from brandwise.operators.encoding import BRAND, CUSTOMER, ID_COLUMNS, by_side
 from brandwise.operators.filters import is_train
 from brandwise.operators.least_squares import SideSolver
-from brandwise.operators.ordering import number_rows
-from brandwise.operators.skew import lookup
-from brandwise.session import GROUP_ROWS, concurrently
+from brandwise.operators.link_sums import SourceVectors
+from brandwise.session import concurrently
 from brandwise.sources.scratch import ScratchTable
 
 # Ways to turn a transaction count into a rating.
@@ -29,13 +27,8 @@ RATING_SCALES: dict[str, Callable[[Column], Column]] = {
     "binary": F.signum,
 }
 
-# ALS works in single precision. A lighter rating would be read as no purchase at all. A heavier one would not be
-# fitted any more closely, and would make the normal equations numerically singular.
-_LIGHTEST_RATING, _HEAVIEST_RATING = 1e-30, 1e9
-_LARGEST_INT = 2**31 - 1
-# A block of Spark ML's ALS holds this many times the rows that make a key hot.
-_BLOCK_SIZE_FACTOR = 10
-_RATINGS_WORTH_A_BLOCK = 50_000
+# Beside a weight that many times larger, double precision cannot tell the penalty from zero.
+_MOST_WEIGHT_PER_PENALTY = 1e15
 
 
 def training_ratings(matrix: DataFrame, scale: str = "log") -> DataFrame:
@@ -50,100 +43,58 @@ def unrated_rows(matrix: DataFrame) -> DataFrame:
 
 
 def rating_counts(ratings: DataFrame) -> DataFrame:
-    """(side, id, n_ratings, n_positive) for every customer and brand that a fitted model has a vector for."""
+    """(side, id, n_ratings, n_positive, heaviest) for every customer and brand that a fitted model has a vector for."""
     sides = by_side(ratings.select("cust_id", "rating"), ratings.select("brand_id", "rating"))
     return sides.groupBy("side", "id").agg(
-        F.count("*").alias("n_ratings"), F.count_if(F.col("rating") > 0).alias("n_positive")
+        F.count("*").alias("n_ratings"),
+        F.count_if(F.col("rating") > 0).alias("n_positive"),
+        F.max("rating").alias("heaviest"),
     )
 
 
 class TrainingSet:
     """Ratings, measured once so that any number of models can be fitted to them.
 
-    Spark ML's ALS does the fitting wherever it can. It keeps all ratings of a customer or brand in one task,
-    so when one of them has more than a whole block's worth, the same objective is minimised with
-    :class:`SideSolver`, which spreads such a key over many tasks.
+    The fit is the same at every size: it starts from hashes of the ids and the seed, and :class:`SideSolver` spreads
+    a hot customer or brand over many tasks. Spark ML's ALS would keep such a key in one task, and would start from
+    vectors that depend on how the data is cut into blocks.
     """
 
     def __init__(self, ratings: DataFrame) -> None:
-        self._spark = ratings.sparkSession
-        stored = ScratchTable(
-            rating_counts(ratings),
-            "members",
-            ratings=total(F.when(F.col("side") == BRAND, F.col("n_positive"))),
-            hottest=F.coalesce(F.max("n_positive"), F.lit(0)),
-            wide_ids=F.count_if(~F.col("id").between(0, _LARGEST_INT)),
-        )
-        block_size = _BLOCK_SIZE_FACTOR * GROUP_ROWS.of(self._spark)
-        self._n_ratings = stored.measured["ratings"]
-        busy_cores = min(self._spark.sparkContext.defaultParallelism, self._n_ratings // _RATINGS_WORTH_A_BLOCK)
-        self._blocks = max(1, busy_cores, math.ceil(self._n_ratings / block_size))
-        self._fits_in_blocks = stored.measured["hottest"] <= block_size and stored.count <= _LARGEST_INT
-        # A zero rating weighs exactly like an absent one, and would leave ALS an unpenalised system to solve.
-        positive = ratings.where(F.col("rating") > 0)
-        self._ratings = positive.withColumn("rating", clipped("rating", _LIGHTEST_RATING, _HEAVIEST_RATING))
-        self._members = stored.rows
-        self._short_ids = None
-        if stored.measured["wide_ids"] and self._fits_in_blocks:
-            self._short_ids = number_rows(stored.rows.select("side", "id"), ["side", "id"], "short_id")
+        active = {side: F.count_if((F.col("side") == side) & (F.col("n_positive") > 0)) for side in ID_COLUMNS}
+        self._members = ScratchTable(rating_counts(ratings), "members", heaviest=F.max("heaviest"), **active)
+        # A zero rating weighs exactly like an absent one.
+        self._ratings = ratings.where(F.col("rating") > 0)
 
     def fit(self, params: ModelParams) -> FactorModel:
-        """Vectors for everyone rated. Those with only zero ratings get the all-zero vector, which suits them best."""
+        """Vectors for everyone rated. Those with only zero ratings get the all-zero vector, which suits them best.
+
+        Ratings are taken as they are. If one is too heavy to be fitted in double precision, the fit is refused.
+        """
+        heaviest = self._members.measured["heaviest"] or 0.0
+        if params.alpha * heaviest > _MOST_WEIGHT_PER_PENALTY * params.reg_lambda:
+            raise ValueError(f"a rating of {heaviest:g} is too heavy to fit; use the log scale or a lower alpha")
         zeros = zero_vector(params.rank).alias("features")
-        idle = self._members.where(F.col("n_positive") == 0)
+        idle = self._members.rows.where(F.col("n_positive") == 0)
         vectors = {side: idle.where(F.col("side") == side).select("id", zeros) for side in ID_COLUMNS}
-        if self._n_ratings:
-            fitted = self._fit_in_blocks(params) if self._fits_in_blocks else self._fit_with_hot_keys(params)
-            vectors = {side: fitted[side].unionByName(vectors[side]) for side in ID_COLUMNS}
-        customers, brands = (vectors[side].withColumnRenamed("id", key) for side, key in ID_COLUMNS.items())
-        return FactorModel(customers, brands, params.rank)
-
-    def _fit_in_blocks(self, params: ModelParams) -> dict[str, DataFrame]:
-        ratings = self._ratings
-        for side, key in ID_COLUMNS.items():
-            ratings = self._swap_ids(ratings, side, key, "id", "short_id")
-        model = ALS(
-            implicitPrefs=True,
-            rank=params.rank,
-            maxIter=params.iterations,
-            regParam=params.reg_lambda,
-            alpha=params.alpha,
-            seed=params.seed,
-            userCol="cust_id",
-            itemCol="brand_id",
-            numUserBlocks=self._blocks,
-            numItemBlocks=self._blocks,
-            checkpointInterval=5,
-        ).fit(ratings)
-        return {
-            side: self._swap_ids(factors, side, "id", "short_id", "id")
-            for side, factors in ((CUSTOMER, model.userFactors), (BRAND, model.itemFactors))
-        }
-
-    def _swap_ids(self, rows: DataFrame, side: str, key: str, old: str, new: str) -> DataFrame:
-        """Translate between real ids and the 32-bit stand-ins that ALS needs, where the two differ."""
-        if self._short_ids is None:
-            return rows
-        pairs = self._short_ids.where(F.col("side") == side).select(F.col(old).alias(key), F.col(new).alias("_new"))
-        return lookup(rows, pairs, key).withColumn(key, F.col("_new")).drop("_new")
-
-    def _fit_with_hot_keys(self, params: ModelParams) -> dict[str, DataFrame]:
-        """From hashed starting vectors, solve for the brands and the customers in turn, storing each step."""
-        for_customers, for_brands = side_solvers(self._ratings, params)
-        draws = [F.xxhash64("id", F.lit(i), F.lit(params.seed)) / 2.0**63 for i in range(params.rank)]
-        rated = self._members.where((F.col("side") == CUSTOMER) & (F.col("n_positive") > 0))
-        start = F.array(*[draw / math.sqrt(params.rank) for draw in draws])
-        states = [ScratchTable(rated.select(F.col("id").alias("cust_id"), start.alias("features")), "vectors")]
-        for solver in [for_brands, for_customers] * params.iterations:
-            states.append(ScratchTable(solver.solve(states[-1].rows), "vectors"))
-            if len(states) > 2:
-                states.pop(0).drop()
-        for solver in (for_customers, for_brands):
-            solver.drop()
-        return {
-            side: state.rows.select(F.col(ID_COLUMNS[side]).alias("id"), F.col("features").cast("array<float>"))
-            for side, state in zip((BRAND, CUSTOMER), states)
-        }
+        if heaviest:
+            for side, fitted in self._from_hashed_start(params).items():
+                vectors[side] = vectors[side].union(fitted.withColumn("features", fitted.features.cast("array<float>")))
+        return FactorModel(*(vectors[side].toDF(key, "features") for side, key in ID_COLUMNS.items()), params.rank)
+
+    def _from_hashed_start(self, params: ModelParams) -> dict[str, DataFrame]:
+        draws = f"transform(sequence(0, {params.rank - 1}), i -> xxhash64(id, i, {params.seed}))"
+        # Uniform draws, scaled so that a vector has about length 1.
+        start = F.transform(F.expr(draws), lambda draw: draw / 2.0**63 * math.sqrt(3 / params.rank))
+        rated = self._members.rows.where((F.col("side") == CUSTOMER) & (F.col("n_positive") > 0))
+        return _alternate(self._ratings, CUSTOMER, rated.select("id", start), params, self._members.measured)
+
+
+def warm_started(ratings: DataFrame, brands: DataFrame, params: ModelParams) -> FactorModel:
+    """The vectors of positive ratings after ``params.iterations`` sweeps from the given brand vectors."""
+    counts = dict(rating_counts(ratings).groupBy("side").count().collect())
+    fitted = _alternate(ratings, BRAND, starting_vectors(ratings, brands, params.rank), params, counts)
+    return FactorModel(fitted[CUSTOMER], fitted[BRAND], params.rank)
 
 
 def starting_vectors(ratings: DataFrame, brands: DataFrame, rank: int) -> DataFrame:
@@ -159,3 +110,20 @@ def side_solvers(ratings: DataFrame, params: ModelParams) -> list[SideSolver]:
         partial(SideSolver, ratings, "cust_id", "brand_id", params),
         partial(SideSolver, ratings, "brand_id", "cust_id", params),
     )
+
+
+def _alternate(
+    ratings: DataFrame, given: str, start: DataFrame, params: ModelParams, counts: Mapping[str, int]
+) -> dict[str, DataFrame]:
+    """From the vectors of the ``given`` side, solve for the other and for it in turn. Only the latest are kept."""
+    solvers = dict(zip((CUSTOMER, BRAND), side_solvers(ratings, params)))
+    (other,) = solvers.keys() - {given}
+    latest = {given: SourceVectors(start, params.rank, counts.get(given))}
+    for side, fixed in [(other, given), (given, other)] * params.iterations:
+        solved = SourceVectors(solvers[side].solve(latest[fixed]).drop("n_ratings"), params.rank, counts.get(side))
+        if side in latest:
+            latest[side].release()
+        latest[side] = solved
+    for solver in solvers.values():
+        solver.drop()
+    return {side: vectors.rows() for side, vectors in latest.items()}

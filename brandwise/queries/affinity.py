@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brandwise.operators import copurchase, graph, neighbours
+from brandwise.operators import copurchase, graph, neighbours, overlaps
 from brandwise.plans.campaigns import segment_customers
 from brandwise.queries.inputs import Inputs
 
@@ -41,7 +41,7 @@ def brand_copurchase(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Columns: brand_id, pos, other_brand_id, shared, jaccard
     """
-    return copurchase.copurchased_brands(Inputs(spark, sf_dir).matrix, top=10)
+    return overlaps.copurchased_brands(Inputs(spark, sf_dir).matrix, top=10)
 
 
 def copurchase_offers(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -40,7 +40,7 @@ def train_implicit_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     inputs = Inputs(spark, sf_dir)
     model = load_model(training.train(inputs.matrix, inputs.workspace))
     counts = rating_counts(training_ratings(inputs.matrix))
-    return counts.join(by_side(model.customers, model.brands), ["side", "id"]).drop("n_positive")
+    return counts.join(by_side(model.customers, model.brands), ["side", "id"]).drop("n_positive", "heaviest")
 
 
 def train_and_rank(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import io
 import math
-from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from typing import Any
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -91,6 +93,33 @@ def final_plan(result: DataFrame) -> str:
     return printed.getvalue().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(result: DataFrame) -> int:
+    """How many rows the exchanges of a result's plan write when it runs."""
+
+    def written_below(plan: Any) -> int:
+        kind = plan.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            return written_below(plan.executedPlan() if kind == "AdaptiveSparkPlanExec" else plan.plan())
+        own = plan.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(written_below(plan.children().apply(i)) for i in range(plan.children().size()))
+
+    result.collect()
+    return written_below(result._jdf.queryExecution().executedPlan())
+
+
+@contextmanager
+def shuffles_of_writes() -> Iterator[list[int]]:
+    """The :func:`shuffled_rows` of every Parquet table that is written within a block."""
+
+    def measured(writer: DataFrameWriter, path: str) -> None:
+        counts.append(shuffled_rows(writer._df))
+        write(writer, path)
+
+    counts, write = [], DataFrameWriter.parquet
+    with patch.object(DataFrameWriter, "parquet", measured):
+        yield counts
+
+
 def vectors_of(vectors: DataFrame) -> dict[object, np.ndarray]:
     """The ``features`` of a table by the value of its first column."""
     return {row[0]: np.array(row["features"]) for row in vectors.collect()}

@@ -2,17 +2,27 @@
 
 import random
 from collections import defaultdict
+from functools import partial
 
 import numpy as np
 import pytest
 
-from brandwise.operators import copurchase, graph, neighbours
+from brandwise.operators import graph, neighbours, overlaps
 from brandwise.operators.segments import taste_segments
 from brandwise.queries import affinity, affinity_sql
 from brandwise.queries.inputs import Inputs
-from brandwise.session import BASKET_BRANDS, overridden
+from brandwise.session import BASKET_BRANDS, GROUP_ROWS, overridden
 from tests import brute_force
-from tests.support import assert_matches_sql, assert_rows, frame, sql_rows, vectors_of, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    frame,
+    shuffled_rows,
+    shuffles_of_writes,
+    sql_rows,
+    vectors_of,
+    write_tables,
+)
 
 LINKS = "SELECT cust_id, brand_id FROM interactions WHERE split = 'train' AND txn > 0"
 
@@ -78,21 +88,23 @@ def test_the_random_walk_counts_every_brand_that_only_a_pooled_card_buys(spark):
     assert_rows(found, brute_force.random_walk(links, seeds, steps=3, top=30))
 
 
-def test_pooled_cards_count_in_full_without_being_multiplied_out(spark, tmp_path, monkeypatch):
-    def counted(baskets):
-        sums = partial_pair_sums(baskets)
-        emitted.append(sums.count())
-        return sums
-
+@pytest.mark.parametrize(("cards", "group_rows"), [(3, 1_000_000), (3, 60), (12, 400)])
+def test_pooled_cards_count_in_full_for_ordinary_and_hot_brands(spark, tmp_path, cards, group_rows):
     draw = random.Random(6)
-    pooled = [(-card, brand_id) for card in (1, 2, 3) for brand_id in draw.sample(range(400), 300)]
-    ordinary = [(cust_id, brand_id) for cust_id in range(300) for brand_id in draw.sample(range(400), 2)]
+    pooled = [(-1 - card, brand_id) for card in range(cards) for brand_id in draw.sample(range(400), 300)]
+    ordinary = [(cust_id, brand_id) for cust_id in range(300) for brand_id in draw.sample(range(420), 2)]
     folder = write_tables(tmp_path, interactions=matrix_rows(pooled + ordinary))
-    emitted, partial_pair_sums = [], copurchase.partial_pair_sums
-    monkeypatch.setattr(copurchase, "partial_pair_sums", counted)
-    with overridden(spark, {BASKET_BRANDS.key: 50}):
+    with overridden(spark, {BASKET_BRANDS.key: 50, GROUP_ROWS.key: group_rows}):
         assert_matches_sql(affinity.brand_copurchase(spark, folder), affinity_sql.BRAND_COPURCHASE, folder)
-    assert emitted[0] <= 2 * len(ordinary)
+
+
+def test_many_pooled_cards_shuffle_rows_in_proportion_to_their_links(spark):
+    draw = random.Random(2)
+    links = [(card, brand_id) for card in range(20) for brand_id in draw.sample(range(3300), 3000)]
+    matrix, selected = frame(spark, matrix_rows(links), "interactions"), frame(spark, [(0,), (1,)], "brand_id bigint")
+    for job in (partial(overlaps.copurchased_brands, top=10), partial(graph.random_walk_partners, selected=selected)):
+        with shuffles_of_writes() as stored:
+            assert shuffled_rows(job(matrix)) + sum(stored) < 3 * len(links)
 
 
 def test_folding_the_private_brands_of_a_pooled_card_changes_no_offer(spark, tmp_path):
@@ -113,6 +125,11 @@ def test_lookalikes_are_mostly_the_true_nearest(spark, large_tables):
     assert share_of_true_neighbours(Inputs(spark, large_tables)["customer_factors"], found) >= 0.9
 
 
+def test_lookalikes_are_as_good_when_the_cells_are_found_through_cells_of_cells(spark, large_tables):
+    customers = Inputs(spark, large_tables)["customer_factors"]
+    assert share_of_true_neighbours(customers, neighbours.lookalike_customers(customers, cell_size=30)) >= 0.9
+
+
 def test_lookalikes_among_many_copies_and_crowded_cells(spark, odd_tables, tight_limits):
     found = affinity.approx_lookalike_customers(spark, odd_tables)
     assert share_of_true_neighbours(Inputs(spark, odd_tables)["customer_factors"], found) == 1

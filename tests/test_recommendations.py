@@ -11,10 +11,10 @@ from brandwise.operators.allocation import allocate_offers
 from brandwise.queries import recommendations, recommendations_sql
 from brandwise.queries.common_sql import MODEL_RANKING, SPLITS
 from brandwise.queries.inputs import Inputs
-from brandwise.session import GROUP_ROWS, overridden
+from brandwise.session import BROADCAST_BYTES, GROUP_ROWS, overridden
 from tests import brute_force
 from tests.odd_tables import CUST_IDS
-from tests.support import assert_matches_sql, assert_rows, frame, sql_rows, write_tables
+from tests.support import assert_matches_sql, assert_rows, final_plan, frame, sql_rows, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -46,6 +46,14 @@ def test_campaign_figures_are_exact_when_scores_tie_across_slices(spark, crowded
         assert_matches_sql(result, getattr(recommendations_sql, name.upper()), crowded_tables)
 
 
+def test_the_auc_shuffles_no_scores_unless_the_buyers_are_too_many_to_broadcast(spark, crowded_tables):
+    assert "FlatMapGroups" not in final_plan(recommendations.brand_auc(spark, crowded_tables))
+    with overridden(spark, {BROADCAST_BYTES.key: 1000, GROUP_ROWS.key: 500}):
+        result = recommendations.brand_auc(spark, crowded_tables)
+    assert "FlatMapGroups" in final_plan(result)
+    assert_matches_sql(result, recommendations_sql.BRAND_AUC, crowded_tables)
+
+
 @pytest.mark.parametrize("name", ["rank_selected_brands", "offers_with_cold_start_fallback", "brand_auc"])
 def test_a_selection_in_which_no_brand_has_a_vector(spark, tmp_path, name):
     folder = write_tables(
