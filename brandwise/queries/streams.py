@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from brandwise.config import ModelParams, PreparationRules
 from brandwise.operators.encoding import by_side, combine_feeds, is_usable
-from brandwise.operators.filters import of_brands
+from brandwise.operators.filters import is_train, of_brands
 from brandwise.operators.skew import broadcast_if_small
 from brandwise.queries.inputs import Inputs
 from brandwise.sources.outputs import Version
@@ -110,16 +110,16 @@ def stream_refresh_offers(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_online_model_updates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every vector after learning from the feeds, with the number of live ratings behind it (0: still as saved).
 
+    Only training rows are learnt from, so that validation rows can still measure the result.
+
     Columns: side, id, live_ratings, features
     """
     inputs = Inputs(spark, sf_dir)
-    job = partial(
-        learning.online_updates,
-        party_map=inputs["party_map"],
-        brand_map=inputs["brand_map"],
-        saved=inputs.model,
-        params=ModelParams(rank=inputs.model.rank),
-    )
+
+    def job(rows: DataFrame) -> StreamJob:
+        maps, params = (inputs["party_map"], inputs["brand_map"]), ModelParams(rank=inputs.model.rank)
+        return learning.online_updates(rows.where(is_train()), *maps, inputs.model, params)
+
     learnt = _replay_both_feeds(inputs, job)
     model = learning.live_model(inputs.model, learnt)
     counts = by_side(learning.LEARNT_CUSTOMERS.read(learnt), learning.LEARNT_BRANDS.read(learnt)).drop("features")

@@ -104,7 +104,8 @@ def customer_qualification(rows: DataFrame, threshold: int) -> StreamJob:
         with ScratchTable(batch, "arrivals") as changed:
             progress = _batch_progress(changed, threshold + 1)
             if draft.previous:
-                progress = _add_progress(progress, PARTY_PROGRESS.read(draft.previous), threshold + 1)
+                stored = PARTY_PROGRESS.read(draft.previous, only=changed.select("party_id"))
+                progress = _add_progress(progress, stored, threshold + 1)
             qualified_on = F.get("earliest", threshold)["arrived_at"].cast("date")
             PARTY_PROGRESS.upsert(draft, progress.withColumn("qualified_on", qualified_on))
 

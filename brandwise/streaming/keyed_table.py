@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from brandwise.operators.skew import lookup_totals
+from brandwise.operators.skew import restricted
 from brandwise.sources.outputs import Draft, Version
 
 
@@ -29,10 +29,13 @@ class KeyedTable:
         return changed.drop("_version")
 
     def read(self, version: Version, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or ``only`` those that match a row of values for some of the keys."""
+        """The current rows, or ``only`` those that match a row of values for some of the keys.
+
+        If those are few, the other rows are neither shuffled nor sorted.
+        """
         rows = version.read(self.name)
         if only is not None:
-            rows = lookup_totals(rows, only.distinct(), only.columns, "left_semi").select(*rows.columns)
+            rows = restricted(rows, only)
         return (self._newest(rows) if len(version.folders(self.name)) > 1 else rows).drop("_version")
 
     def _newest(self, rows: DataFrame) -> DataFrame:

@@ -1,18 +1,27 @@
-"""Letting a saved model's vectors follow the live feeds between full trainings."""
+"""Letting a saved model's vectors follow the live feeds between full trainings.
+
+This is recursive least squares. Each customer and brand keeps the normal equations of its live ratings against the
+other side's saved vectors. A batch adds to them just what its rows change, and solves them anew. The equations are
+sums, so the vectors do not depend on how the rows are ordered or cut into batches.
+"""
 
 from __future__ import annotations
 
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brandwise.config import ModelParams
+from brandwise.functions.arrow import from_matrix, to_matrix, to_ragged
 from brandwise.functions.numbers import log_rating
 from brandwise.model import FactorModel
 from brandwise.operators.encoding import attach_ids
-from brandwise.operators.least_squares import SideSolver
-from brandwise.operators.skew import lookup_totals
+from brandwise.operators.least_squares import gram_of, minimisers, normal_equations
+from brandwise.operators.link_sums import LinkTiles, SourceVectors, as_vectors
+from brandwise.operators.skew import restricted
 from brandwise.session import concurrently
 from brandwise.sources.outputs import Draft, Version
 from brandwise.sources.scratch import ScratchTable
@@ -23,6 +32,9 @@ LIVE_MATRIX = KeyedTable("live_matrix", ("cust_id", "brand_id"))
 LEARNT_CUSTOMERS = KeyedTable("learnt_customers", ("cust_id",))
 LEARNT_BRANDS = KeyedTable("learnt_brands", ("brand_id",))
 
+# A total below this is what rounding leaves of purchases and their refunds.
+_LEAST_TOTAL = 1e-9
+
 
 def online_updates(
     rows: DataFrame,
@@ -30,34 +42,23 @@ def online_updates(
     brand_map: DataFrame,
     saved: FactorModel,
     params: ModelParams = ModelParams(),
-    learning_rate: float = 0.5,
+    memory: float = 3.0,
 ) -> StreamJob:
-    """After each batch of usable rows, move the vectors of the customers in it and then of the brands in it.
+    """After each batch of usable rows, move the vectors of the customers and brands in it.
 
-    A vector goes ``learning_rate`` of the way to the one that best fits all its live purchases so far, under the
-    objective of the full training. The rest of it carries on what the saved model learnt from older data.
+    A vector fits all its live purchases so far, under the objective of the full training, while it is held to the
+    scores of its saved self with the weight ``memory`` per pair. So it moves as far as the evidence warrants.
     Mapped customers and brands without a vector get one; rows with an unmapped name are passed over.
     """
-
-    def moved(old: DataFrame, best: DataFrame, key: str) -> DataFrame:
-        paired = best.where(F.col("n_ratings") > 0).withColumnRenamed("features", "best").join(old, key, "left")
-        step = F.zip_with("features", "best", lambda was, aim: was + learning_rate * (aim - was))
-        return paired.select(key, "n_ratings", F.coalesce(step, "best").cast("array<float>").alias("features"))
+    sides = [
+        _Learner(LEARNT_CUSTOMERS, saved.customers, saved.brands.select("brand_id", "features"), params, memory),
+        _Learner(LEARNT_BRANDS, saved.brands, saved.customers.select("cust_id", "features"), params, memory),
+    ]
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        changed = LIVE_MATRIX.upsert(draft, _new_totals(batch, party_map, brand_map, draft.previous))
-        ratings = ScratchTable(_ratings_around(changed, LIVE_MATRIX.read(draft)), "ratings")
-        for_customers, for_brands = concurrently(
-            draft.spark,
-            partial(SideSolver, ratings.rows.where("cust_id_changed"), "cust_id", "brand_id", params),
-            partial(SideSolver, ratings.rows.where("brand_id_changed"), "brand_id", "cust_id", params),
-        )
-        before = live_model(saved, draft.previous)
-        LEARNT_CUSTOMERS.upsert(draft, moved(before.customers, for_customers.solve(before.brands), "cust_id"))
-        # Customers who have not shown up yet say nothing about a brand, so they must not count as non-buyers.
-        LEARNT_BRANDS.upsert(draft, moved(before.brands, for_brands.solve(LEARNT_CUSTOMERS.read(draft)), "brand_id"))
-        for used in (ratings, for_customers, for_brands):
-            used.drop()
+        with ScratchTable(batch.groupBy("party_id", "brand").agg(F.sum("txn").alias("txn")), "delivered") as sums:
+            changed = LIVE_MATRIX.upsert(draft, _new_totals(sums, party_map, brand_map, draft.previous))
+        concurrently(draft.spark, *[partial(side.learn, _rating_changes(changed), draft) for side in sides])
 
     return StreamJob(rows.select("party_id", "brand", "txn"), apply)
 
@@ -68,26 +69,66 @@ def live_model(saved: FactorModel, learnt: Version | None) -> FactorModel:
         return saved
 
     def overlay(vectors: DataFrame, table: KeyedTable) -> DataFrame:
-        both = table.read(learnt).join(vectors.withColumnRenamed("features", "saved"), list(table.keys), "full")
+        moved = table.read(learnt).where(F.col("n_ratings") > 0)
+        both = moved.join(vectors.withColumnRenamed("features", "saved"), list(table.keys), "full")
         return both.select(*table.keys, F.coalesce("features", "saved").alias("features"))
 
     return FactorModel(overlay(saved.customers, LEARNT_CUSTOMERS), overlay(saved.brands, LEARNT_BRANDS), saved.rank)
 
 
-def _ratings_around(changed: DataFrame, totals: DataFrame) -> DataFrame:
-    """The ratings that share their customer or their brand with a changed pair, flagged by which it is."""
-    ratings = totals.where(F.col("txn") > 0).select(*LIVE_MATRIX.keys, log_rating(F.col("txn")).alias("rating"))
-    for key in LIVE_MATRIX.keys:
-        flags = changed.select(key).distinct().withColumn(f"{key}_changed", F.lit(True))
-        ratings = lookup_totals(ratings, flags, key, "left")
-    return ratings.where(F.col("cust_id_changed") | F.col("brand_id_changed"))
-
-
-def _new_totals(batch: DataFrame, party_map: DataFrame, brand_map: DataFrame, previous: Version | None) -> DataFrame:
-    sums = attach_ids(batch.groupBy("party_id", "brand").agg(F.sum("txn").alias("txn")), party_map, brand_map)
-    sums = sums.select(*LIVE_MATRIX.keys, "txn")
+class _Learner:
+    """Keeps (key, sums, n_ratings, features) for one side of the model."""
+
+    def __init__(self, table: KeyedTable, own: DataFrame, fixed: DataFrame, params: ModelParams, memory: float) -> None:
+        self._table, self._own, self._params, self._memory = table, own, params, memory
+        self._fixed_key, self._fixed = fixed.columns[0], SourceVectors(fixed, params.rank)
+        self._gram = gram_of(self._fixed, params.rank)
+
+    def learn(self, changes: DataFrame, draft: Draft) -> None:
+        (key,), params, gram, memory = self._table.keys, self._params, self._gram, self._memory
+
+        @F.arrow_udf("sums array<double>, features array<double>")
+        def updated(added: pa.Array, earlier: pa.Array, saved: pa.Array) -> pa.Array:
+            sums = to_matrix(added)
+            sums = sums + _zero_where_null(earlier, sums.shape[1])
+            hold = np.where(np.asarray(saved.is_valid()), memory, 1.0)[:, None, None] * gram
+            pull = memory * _zero_where_null(saved, params.rank) @ gram
+            features = minimisers(sums, hold, params.reg_lambda, pull)
+            return pa.StructArray.from_arrays([from_matrix(sums), from_matrix(features)], ["sums", "features"])
+
+        tiles = LinkTiles(changes.select(key, self._fixed_key, "rating"), params.rank)
+        accumulate, touched = partial(normal_equations, alpha=params.alpha), changes.select(key)
+        rows = tiles.combine(self._fixed, accumulate, as_vectors, "added array<double>")
+        rows = rows.join(restricted(self._own, touched), key, "left")
+        if draft.previous:
+            rows = rows.join(self._table.read(draft.previous, only=touched).select(key, "sums"), key, "left")
+        else:
+            rows = rows.withColumn("sums", F.lit(None).cast("array<double>"))
+        solved = rows.select(key, updated("added", "sums", "features").alias("new")).select(key, "new.*")
+        results = {"n_ratings": F.col("sums")[0].cast("bigint"), "features": F.col("features").cast("array<float>")}
+        self._table.upsert(draft, solved.withColumns(results))
+        tiles.drop()
+
+
+def _zero_where_null(vectors: pa.Array, width: int) -> np.ndarray:
+    lengths, values = to_ragged(vectors)
+    matrix = np.zeros((len(lengths), width))
+    matrix[lengths > 0] = values.reshape(-1, width)
+    return matrix
+
+
+def _rating_changes(totals: DataFrame) -> DataFrame:
+    """(cust_id, brand_id, rating): each changed pair's new rating, and its earlier one with a minus sign."""
+    new, earlier = (F.when(F.col(name) > _LEAST_TOTAL, log_rating(F.col(name))) for name in ("txn", "earlier"))
+    return totals.select(*LIVE_MATRIX.keys, F.explode(F.array(new, -earlier)).alias("rating")).dropna()
+
+
+def _new_totals(sums: DataFrame, party_map: DataFrame, brand_map: DataFrame, previous: Version | None) -> DataFrame:
+    """(cust_id, brand_id, earlier, txn): the totals of a batch's pairs before and after it."""
+    maps = restricted(party_map, sums.select("party_id")), restricted(brand_map, sums.select("brand"))
+    pairs = attach_ids(sums, *maps).select(*LIVE_MATRIX.keys, F.lit(0.0).alias("earlier"), "txn")
     if previous is None:
-        return sums
-    earlier = LIVE_MATRIX.read(previous).withColumnRenamed("txn", "earlier")
-    added = F.col("txn") + F.coalesce("earlier", F.lit(0.0))
-    return sums.join(earlier, list(LIVE_MATRIX.keys), "left").select(*LIVE_MATRIX.keys, added.alias("txn"))
+        return pairs
+    stored = LIVE_MATRIX.read(previous, only=pairs.select(*LIVE_MATRIX.keys))
+    both = pairs.unionByName(stored.withColumn("earlier", F.col("txn"))).groupBy(*LIVE_MATRIX.keys)
+    return both.agg(F.sum("earlier").alias("earlier"), F.sum("txn").alias("txn"))

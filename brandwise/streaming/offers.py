@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from brandwise.functions.numbers import total
 from brandwise.operators.ordering import top_per_group
 from brandwise.operators.scoring import entries_to_lists
-from brandwise.operators.skew import broadcast_if_small, lookup, lookup_totals
+from brandwise.operators.skew import broadcast_if_small, lookup, lookup_totals, restricted
 from brandwise.sources.outputs import Draft
-from brandwise.sources.scratch import materialize
+from brandwise.sources.scratch import ScratchTable, materialize
 from brandwise.streaming.keyed_table import KeyedTable
 from brandwise.streaming.runner import StreamJob
 
@@ -56,14 +56,18 @@ def refresh_offers(
     listed_map = broadcast_if_small(brand_map.join(rankings.select("brand_id").distinct(), "brand_id"))
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        pairs = lookup(batch, listed_map, "brand").select("party_id", "brand_id").distinct()
-        bought = _join_pairs(lookup(pairs, party_map, "party_id").select(*_PAIR), rankings, "left_semi")
-        if draft.previous is None:
-            used = draft.append("used", bought)
-        else:
-            newly_used = draft.append("used", _join_pairs(bought, draft.previous.read("used"), "left_anti"))
-            used = lookup_totals(draft.read("used"), newly_used.select("cust_id").distinct(), "cust_id", "left_semi")
-        OPEN_OFFERS.upsert(draft, _open_offers(rankings, used, count, for_everybody=draft.previous is None))
+        with ScratchTable(lookup(batch, listed_map, "brand").select("party_id", "brand_id").distinct(), "new") as pairs:
+            buyers = broadcast_if_small(restricted(party_map, pairs.select("party_id")))
+            their_lists = lookup(rankings, buyers, "cust_id", "left_semi")
+            bought = _join_pairs(lookup(pairs, buyers, "party_id").select(*_PAIR), their_lists, "left_semi")
+            if draft.previous:
+                earlier = lookup(draft.previous.read("used"), buyers, "cust_id", "left_semi")
+                bought = _join_pairs(bought, earlier, "left_anti")
+            affected = draft.append("used", bought).select("cust_id")
+        lists, used = rankings, draft.read("used")
+        if draft.previous:
+            lists, used = restricted(lists, affected), restricted(used, affected)
+        OPEN_OFFERS.upsert(draft, _open_offers(lists, used, count))
 
     return StreamJob(rows.where(F.col("txn") > 0).select("party_id", "brand"), apply)
 
@@ -73,10 +77,10 @@ def _join_pairs(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
     return left.join(right.hint("merge"), _PAIR, how)
 
 
-def _open_offers(rankings: DataFrame, used: DataFrame, count: int, for_everybody: bool) -> DataFrame:
-    """(cust_id, offers, n_bought) of the customers who have ``used`` entries, or of everybody with a list."""
+def _open_offers(rankings: DataFrame, used: DataFrame, count: int) -> DataFrame:
+    """(cust_id, offers, n_bought) of everybody with a list, given the entries that they have ``used``."""
     n_used = used.groupBy("cust_id").agg(F.count("*").alias("n_used"))
-    entries = lookup_totals(rankings, n_used, "cust_id", "left" if for_everybody else "inner")
+    entries = lookup_totals(rankings, n_used, "cust_id", "left")
     # Each used entry moves the offers down the list by one place at most.
     within_reach = entries.where(F.col("pos") < F.coalesce("n_used", F.lit(0)) + count)
     leading = top_per_group(_join_pairs(within_reach, used, "left_anti"), ["cust_id"], ["pos"], count)

@@ -1,8 +1,8 @@
-"""Backfilling a streaming job from archived feeds, in a few large batches.
+"""Backfilling a streaming job from archived feeds.
 
-An archive of many files is streamed where it lies. A stream cannot stop inside a file, so an archive of only a few
-is first cut into instalments. These land one by one, and the job catches up and stops after each.
-Either way, a backfill that stopped midway is carried on by running it again.
+A stream cannot stop inside a file, and an archive's files follow no order. So the archive is first cut into
+instalments by period of arrival, however it is laid out. These land one by one, and the job catches up and stops
+after each. A backfill that stopped midway is carried on by running it again.
 """
 
 from __future__ import annotations
@@ -11,16 +11,17 @@ import math
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brandwise.functions.numbers import bucket_of, floor_div
 from brandwise.session import concurrently
-from brandwise.sources.filesystem import Location, count_input_files
+from brandwise.sources.filesystem import Location
 from brandwise.sources.outputs import Draft, Output, Version
 from brandwise.sources.tables import SCHEMAS, Tables
 from brandwise.streaming.runner import StreamJob
 
+_ARCHIVE_BYTES_PER_BATCH = 256 << 30
 _ARCHIVE_BYTES_PER_STATE_PARTITION = 256 << 20
 _ARCHIVE_BYTES_WORTH_A_CORE = 1 << 19
 
@@ -28,24 +29,24 @@ _ARCHIVE_BYTES_WORTH_A_CORE = 1 << 19
 def replay_feeds(
     archive: Tables, names: Sequence[str], make_job: Callable[..., StreamJob], output: Output, batches: int = 3
 ) -> Version:
-    """Feed typed tables to the job that is made from one stream per table, and return its output."""
-    spark, state_partitions = archive.spark, _state_partitions(archive, names)
+    """Feed typed tables to the job that is made from one stream per table, and return its output.
 
-    def stream(name: str, folder: Location, **options: object) -> DataFrame:
-        return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(folder.path)
-
-    files_per_batch = {name: count_input_files(archive[name]) // batches for name in names}
-    if all(files_per_batch.values()):
-        streams = [stream(name, archive.location(name), maxFilesPerTrigger=files_per_batch[name]) for name in names]
-        return make_job(*streams).catch_up(output, state_partitions)
+    There are at least ``batches`` periods, and more where the average one would exceed 256 GiB of the archive.
+    """
+    spark, size = archive.spark, sum(archive.location(name).size_in_bytes() for name in names)
+    batches, state_partitions = max(batches, math.ceil(size / _ARCHIVE_BYTES_PER_BATCH)), _state_partitions(spark, size)
 
     def cut(draft: Draft) -> None:
         period = _arrival_period(archive, names, batches)
         tables = {name: archive[name].withColumn("period", period) for name in names}
         concurrently(spark, *[partial(draft.write, name, rows, ["period"]) for name, rows in tables.items()])
 
+    def stream(name: str) -> DataFrame:
+        folder = (landing / name).make_folder()
+        return spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True).parquet(folder.path)
+
     instalments, landing = _cut_once(output, cut), output.root / "landing"
-    job = make_job(*[stream(name, (landing / name).make_folder(), recursiveFileLookup=True) for name in names])
+    job = make_job(*map(stream, names))
     for number in range(batches):
         for name in names:
             _land(instalments / name / f"period={number}", landing / name / str(number))
@@ -99,9 +100,8 @@ def _arrival_period(archive: Tables, names: Sequence[str], count: int) -> Column
     return floor_div(day - first, math.ceil((last - first + 1) / count))
 
 
-def _state_partitions(archive: Tables, names: Sequence[str]) -> int:
+def _state_partitions(spark: SparkSession, size: int) -> int:
     """Partitions of state are not merged at run time, so a small archive gets fewer than the session would give it."""
-    size = sum(archive.location(name).size_in_bytes() for name in names)
-    busy_cores = min(archive.spark.sparkContext.defaultParallelism, math.ceil(size / _ARCHIVE_BYTES_WORTH_A_CORE))
+    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(size / _ARCHIVE_BYTES_WORTH_A_CORE))
     wanted = max(2, busy_cores, math.ceil(size / _ARCHIVE_BYTES_PER_STATE_PARTITION))
-    return min(wanted, int(archive.spark.conf.get("spark.sql.shuffle.partitions")))
+    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -14,6 +14,7 @@ from brandwise.operators.encoding import combine_feeds, is_usable
 from brandwise.operators.filters import is_train
 from brandwise.queries import streams, streams_sql
 from brandwise.queries.inputs import Inputs
+from brandwise.session import overridden
 from brandwise.sources.feed_files import read_lines
 from brandwise.sources.tables import SCHEMAS, Tables
 from brandwise.streaming import feeds, learning, offers
@@ -21,7 +22,7 @@ from brandwise.streaming.keyed_table import KeyedTable
 from brandwise.streaming.replay import replay_feeds
 from brandwise.streaming.runner import StreamJob
 from tests import brute_force
-from tests.support import arrow_table, assert_matches_sql, assert_rows, frame, sql_rows, vectors_of
+from tests.support import arrow_table, assert_matches_sql, assert_rows, frame, shuffles_of_writes, sql_rows, vectors_of
 
 
 class Landing:
@@ -132,7 +133,6 @@ def test_a_backfill_that_stopped_is_carried_on(spark, odd_tables, tmp_path, work
     replayed = replay_feeds(archive, names, job, output, batches=2)
     assert_matches_sql(feeds.PAIR_TOTALS.read(replayed), streams_sql.STREAM_PAIR_TOTALS, odd_tables)
     assert replayed.notes["batch"] == 1
-    assert (output.root / "landing").exists() == (files_per_feed == 1)
 
 
 def test_compaction_keeps_the_newest_row_of_every_key(spark, workspace):
@@ -151,45 +151,74 @@ def test_online_updates_equal_dense_steps_despite_a_crash(spark, landing, worksp
     vectors = frame(spark, customers.items(), "customer_factors"), frame(spark, brands.items(), "brand_factors")
     saved = FactorModel(*vectors, 2)
     maps = frame(spark, [(1, "a"), (2, "b")], "party_map"), frame(spark, [(1, "x"), (2, "y"), (3, "z")], "brand_map")
-    job = learning.online_updates(landing.stream, *maps, saved, ModelParams(rank=2), learning_rate=0.25)
+    job = learning.online_updates(landing.stream, *maps, saved, ModelParams(rank=2), memory=4.0)
     output = workspace.output("live")
-    landing.deliver(("a", "x", 2.0, 1), ("b", "y", 1.0, 1), ("b", "z", 1.0, 1), ("stranger", "x", 9.0, 1))
+    landing.deliver(("a", "x", 2.0, 1), ("a", "y", 1.0, 1), ("a", "z", 1.0, 1), ("b", "x", 1.0, 1), ("c", "x", 9.0, 1))
     with pytest.raises(StreamingQueryException, match="power cut"):
         crashing_after_publishing(job).catch_up(output)
-    landing.deliver(("b", "z", 4.0, 2))
+    landing.deliver(("a", "x", 4.0, 2), ("a", "y", -1.0, 2))
     learnt = learning.live_model(saved, job.catch_up(output))
 
-    def step(vectors: dict, ratings: dict, fixed: dict, touched: set) -> None:
-        for key, best in brute_force.best_vectors(ratings, fixed).items():
-            if key in touched:
-                vectors[key] = 0.75 * vectors.get(key, best) + 0.25 * best
+    def fitted(was: np.ndarray | None, fixed: dict, bought: int, txn: float) -> np.ndarray:
+        gram, other, rating = sum(np.outer(v, v) for v in fixed.values()), fixed[bought], brute_force.log_rating(txn)
+        hold, pull = (gram, 0) if was is None else (4 * gram, 4 * gram @ was)
+        return np.linalg.solve(hold + rating * np.outer(other, other) + 0.1 * np.eye(2), pull + (1 + rating) * other)
 
-    for bought_z, touched_customers, touched_brands in ((1, {1, 2}, {1, 2, 3}), (5, {2}, {3})):
-        ratings = {pair: brute_force.log_rating(txn) for pair, txn in {(1, 1): 2, (2, 2): 1, (2, 3): bought_z}.items()}
-        step(customers, ratings, brands, touched_customers)
-        step(brands, brute_force.transposed(ratings), {1: customers[1], 2: customers[2]}, touched_brands)
-    for found, expected in ((vectors_of(learnt.customers), customers), (vectors_of(learnt.brands), brands)):
+    moved_customers = customers | {1: fitted(customers[1], brands, 1, 6), 2: fitted(None, brands, 1, 1)}
+    moved_brands = brands | {1: fitted(brands[1], customers, 1, 6), 3: fitted(None, customers, 1, 1)}
+    for vectors, expected in ((learnt.customers, moved_customers), (learnt.brands, moved_brands)):
+        found = vectors_of(vectors)
         assert found.keys() == expected.keys()
         assert all(found[key] == pytest.approx(vector, abs=1e-5) for key, vector in expected.items())
 
 
-def test_learning_online_improves_the_ranking_of_later_purchases(spark, medium_tables, workspace):
-    def job(credit):
-        rows = credit.where(is_usable() & is_train())
-        return learning.online_updates(rows, inputs["party_map"], inputs["brand_map"], inputs.model)
+def test_learning_online_ranks_later_purchases_better_however_the_feeds_are_filed(spark, medium_tables, tmp_path):
+    def learnt(folder: str) -> list[dict]:
+        vectors = streams.stream_online_model_updates(spark, folder)
+        return [vectors_of(vectors.where(vectors.side == side).drop("side")) for side in ("customer", "brand")]
 
     inputs = Inputs(spark, medium_tables)
-    learnt = replay_feeds(inputs, ["credit_txns"], job, workspace.output("live"))
-    live = learning.live_model(inputs.model, learnt).for_customers(inputs.model.customers)
+    for name in ("party_map", "brand_map", "customer_factors", "brand_factors"):
+        (tmp_path / f"{name}.parquet").symlink_to(inputs.location(name).path)
+    for name in ("credit_txns", "debit_txns"):
+        inputs[name].where(is_train()).repartition(5).write.parquet(str(tmp_path / f"{name}.parquet"))
+    customers, brands = learnt(medium_tables)
+    for one_file, five_files in zip((customers, brands), learnt(str(tmp_path))):
+        assert one_file.keys() == five_files.keys()
+        assert all(np.allclose(five_files[key], vector, rtol=1e-5, atol=1e-7) for key, vector in one_file.items())
+
     later = """SELECT DISTINCT cust_id, brand_id FROM credit_txns
         JOIN party_map USING (party_id) JOIN brand_map USING (brand) WHERE split = 'valid'"""
-    before, after = (
-        brute_force.mean_rank(vectors_of(model.customers), vectors_of(model.brands), sql_rows(later, medium_tables), 1)
-        for model in (inputs.selected_model, live.for_brands(inputs.selected_model.brands))
-    )
+    saved = vectors_of(inputs.model.customers), vectors_of(inputs.selected_model.brands)
+    live = [{key: side[key] for key in known} for side, known in zip((customers, brands), saved)]
+    before, after = (brute_force.mean_rank(*model, sql_rows(later, medium_tables), 1) for model in (saved, live))
     assert after[0] == before[0] and after[1] < before[1]
 
 
+@pytest.mark.parametrize("kind", ["qualification", "offers", "learning"])
+def test_a_one_row_batch_does_not_shuffle_the_stored_tables(spark, landing, workspace, kind):
+    def stored(rows, name: str):
+        return workspace.output(name).replace(name, frame(spark, rows, name))
+
+    maps = stored([(n, str(n)) for n in range(2000)], "party_map"), stored(enumerate("xyz"), "brand_map")
+    if kind == "qualification":
+        job = feeds.customer_qualification(landing.stream, threshold=1)
+    elif kind == "offers":
+        rankings = stored([(n, pos, pos) for n in range(2000) for pos in range(3)], "saved_rankings")
+        job = offers.refresh_offers(landing.stream, rankings, *maps)
+    else:
+        vectors = [stored([(n, [1.0]) for n in range(2000)], name) for name in ("customer_factors", "brand_factors")]
+        job = learning.online_updates(landing.stream, *maps, FactorModel(*vectors, 1), ModelParams(rank=1))
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        for brand in "xy":
+            landing.deliver(*[(str(n), brand, 1.0, 1) for n in range(2000)])
+            job.catch_up(workspace.output("live"), state_partitions=2)
+        landing.deliver(("7", "z", 1.0, 2))
+        with shuffles_of_writes() as shuffled:
+            job.catch_up(workspace.output("live"))
+    assert 0 < sum(shuffled) < 100
+
+
 def test_online_updates_keep_every_saved_vector_and_leave_unseen_ones_as_they_were(spark, odd_tables):
     inputs = Inputs(spark, odd_tables)
     found = {(row.side, row.id): row for row in streams.stream_online_model_updates(spark, odd_tables).collect()}
