@@ -16,6 +16,8 @@ from brandwise.sources.scratch import materialize
 METHODS = ("exact", "spelling", "line_layout", "outlet_number", "typo")
 # Below this length, one wrong letter too often makes another real name.
 _SHORTEST_WITH_TYPO = 6
+# One or two numbered shops may share a known name by chance; this many make a chain.
+_FEWEST_OUTLETS = 3
 _OUTLET_NUMBER = r"(?i)(?:#|\bno\.?|\bstore|\boutlet|\bbranch)\s*[0-9]+\s*$"
 
 
@@ -60,7 +62,7 @@ def match_names(names: DataFrame, brand_map: DataFrame) -> DataFrame:
     ``exact``          the name is known as it stands
     ``spelling``       equal but for case, width, accents, spacing and punctuation
     ``line_layout``    likewise, once a malformed allow-list line is read another way
-    ``outlet_number``  likewise, without a trailing outlet number such as ``#12``
+    ``outlet_number``  likewise, without a trailing outlet number such as ``#12``, if the name has at least three outlets
     ``typo``           one letter missing, added or wrong, or two neighbours swapped; digits must all agree
 
     If the method finds several brands, the match is ``ambiguous`` and names the one with the lowest id.
@@ -119,9 +121,14 @@ def _readings(names: DataFrame) -> DataFrame:
     """(source, name, method, form): the bare form of each text that a name may stand for."""
     as_written = names.where("is_field").select("source", "name", _method("spelling"), F.col("name").alias("text"))
     reread = names.select("source", "name", _method("line_layout"), F.explode("rereadings").alias("text"))
-    unnumbered = names.select("source", "name", _method("outlet_number"), F.regexp_replace("name", _OUTLET_NUMBER, ""))
-    texts = as_written.union(reread).union(unnumbered.where(F.col("name").rlike(_OUTLET_NUMBER)))
-    return texts.select("source", "name", "method", bare_form("text").alias("form"))
+    plain = as_written.union(reread).select("source", "name", "method", bare_form("text").alias("form"))
+    numbered = names.where(F.col("name").rlike(_OUTLET_NUMBER))
+    numbered = numbered.withColumn("text", F.regexp_replace("name", _OUTLET_NUMBER, ""))
+    numbered = numbered.withColumn("form", bare_form("text"))
+    outlets = F.count_distinct(F.regexp_extract("name", r"0*([0-9]+)\s*$", 1))
+    chains = numbered.groupBy("form").agg(outlets.alias("outlets")).where(F.col("outlets") >= _FEWEST_OUTLETS)
+    in_chains = lookup_totals(numbered, chains, "form")
+    return plain.union(in_chains.select("source", "name", _method("outlet_number"), "form"))
 
 
 def _typos(readings: DataFrame, known: DataFrame) -> DataFrame:

@@ -2,8 +2,11 @@
 
 import random
 
+import pytest
+
 from brandwise.operators.merchant_names import match_names, names_to_match, total_by_matched_brand
-from brandwise.queries.feeds import match_merchant_names
+from brandwise.queries.common_sql import USABLE
+from brandwise.queries.feeds import match_merchant_names, matched_ratings
 from tests.support import assert_rows, frame, sql_rows
 
 KNOWN = ["Café Olivo", "Bus|Rail", "Harbour Books", "Marbour Books", "Ｚip Taxi", "", "Noodle Bar", "Gym", "x" * 1200]
@@ -29,6 +32,10 @@ def test_each_name_gets_its_surest_match(spark):
         ("ziptaxi", "spelling", "Ｚip Taxi", False),
         ("Noodle Bar #7", "outlet_number", "Noodle Bar", False),
         ("noodle bar store 12 ", "outlet_number", "Noodle Bar", False),
+        ("Noodle Bar No. 3", "outlet_number", "Noodle Bar", False),
+        ("Café Olivo #4", "unmatched", None, False),
+        ("Café Olivo #04", "unmatched", None, False),
+        ("Café Olivo #5", "unmatched", None, False),
         ("Nodole Bar", "typo", "Noodle Bar", False),
         ("Barbour Books", "typo", "Harbour Books", True),
         ("x" * 1199 + "y", "typo", "x" * 1200, False),
@@ -79,3 +86,12 @@ def test_every_feed_name_is_accounted_for_once(spark, odd_tables):
         WHERE brand IS NOT NULL GROUP BY 1"""
     found = match_merchant_names(spark, odd_tables).where("source = 'feed'")
     assert_rows(found.selectExpr("name", "n_rows", "method = 'exact'"), sql_rows(in_feeds, odd_tables))
+
+
+def test_matched_totals_are_the_exact_ones_plus_what_was_recovered(spark, medium_tables):
+    exact = f"""WITH {USABLE} SELECT split, party_id, brand_id, sum(txn) FROM usable JOIN brand_map USING (brand)
+        GROUP BY ALL"""
+    expected = {row[:3]: row[3] for row in sql_rows(exact, medium_tables)}
+    found = {row[:3]: row for row in matched_ratings(spark, medium_tables).collect()}
+    assert found.keys() > expected.keys()
+    assert all(row.txn == pytest.approx(expected.get(key, 0) + row.recovered_txn) for key, row in found.items())
