@@ -9,11 +9,11 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brandwise.config import Settings
+from brandwise.config import SEPARATOR, SPLITS, MatrixFiles, Settings
 from brandwise.plans.end_to_end import run_recommender
 from brandwise.plans.evaluation import evaluate
-from brandwise.plans.exchange import export_workspace
-from brandwise.plans.preparation import MatrixPaths, describe_stages, prepare
+from brandwise.plans.exchange import evaluate_mllib_model, export_workspace, recall_from_text
+from brandwise.plans.preparation import MatrixPaths, describe_stages, prepare, refilter
 from brandwise.plans.training import MODEL, train_and_rank
 from brandwise.queries.index import named_queries, purpose_of
 from brandwise.session import with_recommended_settings
@@ -36,13 +36,22 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="brandwise", description=__doc__)
     subparsers = parser.add_subparsers(dest="command", required=True)
     commands = {}
-    for run in (_run, _prepare, _train, _evaluate, _export, _ingest, _status, _list, _query):
-        commands[run] = subparsers.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
+    jobs = (_run, _prepare, _refilter, _train, _evaluate, _evaluate_mllib, _recall, _export, _ingest)
+    for run in (*jobs, _status, _list, _query):
+        name = run.__name__.lstrip("_").replace("_", "-")
+        commands[run] = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__)
         commands[run].set_defaults(run=run)
         if run not in (_list, _query):
             commands[run].add_argument("settings", type=_read_settings, help="TOML file with paths and parameters")
     for run in (_run, _prepare):
         commands[run].add_argument("--resume", action="store_true", help="keep the stages that the last run finished")
+    commands[_evaluate_mllib].add_argument("--model", required=True, help="folder that MLlib saved the model to")
+    commands[_recall].add_argument("--lists", required=True, help="text with a line cust_id|[3, 6, 4] per customer")
+    for run in (_evaluate_mllib, _recall):
+        for split in SPLITS:
+            commands[run].add_argument(f"--{split}", required=True, help="text with lines cust_id|brand_id|txn")
+        commands[run].add_argument("--brand-map", required=True, help="text with lines brand|brand_id")
+        commands[run].add_argument("--separator", default=SEPARATOR, help="what separates the fields of those lines")
     commands[_ingest].add_argument("--every", help='keep running, with a batch at an interval such as "5 minutes"')
     commands[_query].add_argument("name", choices=named_queries(), metavar="name")
     commands[_query].add_argument("tables", help="folder that holds <table>.parquet")
@@ -62,6 +71,13 @@ def _prepare(options: argparse.Namespace) -> None:
     describe_stages(stages).show()
 
 
+def _refilter(options: argparse.Namespace) -> None:
+    """Filter the encoded matrix again with the current thresholds and allow-list, without reading the feeds."""
+    settings, workspace = _open_workspace(options)
+    rules = settings.preparation
+    describe_stages(refilter(workspace, settings.allow_list, rules.brand_threshold, rules.customer_threshold)).show()
+
+
 def _train(options: argparse.Namespace) -> None:
     """Fit and save the model, and write every customer's ranked list."""
     settings, workspace = _open_workspace(options)
@@ -75,6 +91,19 @@ def _evaluate(options: argparse.Namespace) -> None:
     _show_scorecard(evaluate(model_path, paths, settings.allow_list, workspace, settings.evaluation))
 
 
+def _evaluate_mllib(options: argparse.Namespace) -> None:
+    """Write and show the scorecard of a model that MLlib saved, on a matrix kept as text."""
+    (settings, workspace), files = _open_workspace(options), _matrix_files(options)
+    _show_scorecard(evaluate_mllib_model(options.model, files, settings.allow_list, workspace, settings.evaluation))
+
+
+def _recall(options: argparse.Namespace) -> None:
+    """Write and show the hit rates of ranked lists kept as text, without a model."""
+    (settings, workspace), files = _open_workspace(options), _matrix_files(options)
+    rates = recall_from_text(options.lists, files, settings.allow_list, workspace, settings.evaluation)
+    rates.orderBy("n").show(_MOST_LINES_SHOWN)
+
+
 def _export(options: argparse.Namespace) -> None:
     """Write the matrix, the id maps, the ranked lists and the ranks per customer as delimited text."""
     _, workspace = _open_workspace(options)
@@ -133,5 +162,9 @@ def _open_workspace(options: argparse.Namespace) -> tuple[Settings, Workspace]:
     return options.settings, Workspace(_session(options), options.settings.workspace)
 
 
+def _matrix_files(options: argparse.Namespace) -> MatrixFiles:
+    return MatrixFiles(options.train, options.valid, options.brand_map, options.separator)
+
+
 def _show_scorecard(scorecard: DataFrame) -> None:
     scorecard.orderBy("metric", "n").show(_MOST_LINES_SHOWN)

@@ -43,6 +43,16 @@ class AllowListFile:
     separator: str = SEPARATOR
 
 
+@dataclass(frozen=True)
+class MatrixFiles:
+    """A purchase matrix kept as delimited text, a file or folder per split, and the brand map of its ids."""
+
+    train: str
+    valid: str
+    brand_map: str
+    separator: str = SEPARATOR
+
+
 @dataclass(frozen=True)
 class PreparationRules:
     """Who and what gets into the matrix.

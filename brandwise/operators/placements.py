@@ -49,6 +49,12 @@ def place_in_rankings(purchases: DataFrame, rankings: DataFrame, selected: DataF
     return _placements(paired, F.try_element_at("places", "brand_id"), F.col("places").isNotNull())
 
 
+def place_in_lists(purchases: DataFrame, lists: DataFrame) -> DataFrame:
+    """Placements in rankings given as (cust_id, brands) rows."""
+    paired = _buyers(purchases).join(lists.select("cust_id", "brands").hint("merge"), "cust_id", "left")
+    return _placements(paired, position_in_list(), F.col("brands").isNotNull())
+
+
 def place_in_both_lists(purchase_lists: DataFrame, ranked_lists: DataFrame, selected: DataFrame) -> DataFrame:
     """Placements in (cust_id, brands) lists, and beside them in the customer's own training purchases.
 

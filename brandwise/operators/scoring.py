@@ -17,14 +17,15 @@ def rank_brands(
     top: int | None = None,
     exclude: str | None = None,
     with_scores: bool = True,
+    decimals: int | None = None,
 ) -> DataFrame:
     """(cust_id, brands, scores): each customer's ranking of the brands, best first, ties by lower brand_id.
 
     ``top`` cuts the lists. ``exclude`` names an array column of brands to leave out for that customer.
-    Further columns of ``customers`` pass through.
+    Scores that agree to ``decimals`` places tie. Further columns of ``customers`` pass through.
     """
     items = brands.select(F.col("brand_id").alias("id"), "features")
-    matching = Matching(top=top, exclude=exclude, with_scores=with_scores)
+    matching = Matching(top=top, exclude=exclude, decimals=decimals, with_scores=with_scores)
     return best_matches(customers, "cust_id", items, matching).withColumnRenamed("matches", "brands")
 
 

@@ -1,19 +1,25 @@
-"""Publishing the matrix, the id maps and ranked lists as delimited text, and taking such text in again."""
+"""Exchange with other tools: matrices, id maps and ranked lists as delimited text, and models as MLlib saves them."""
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brandwise.config import SEPARATOR, SPLITS, TRAIN, VALID
+from brandwise.config import SEPARATOR, SPLITS, TRAIN, VALID, AllowListFile, EvaluationRules, MatrixFiles
+from brandwise.model import FactorModel
+from brandwise.operators import measures, placements
 from brandwise.operators.encoding import ID_MAPS, MATRIX_COLUMNS, attach_names
-from brandwise.plans.evaluation import RANK_MEASURES
+from brandwise.operators.filters import select_brands
+from brandwise.plans.evaluation import RANK_MEASURES, evaluate_model, publish_report
 from brandwise.plans.preparation import MatrixPaths, last_prepared
 from brandwise.plans.training import RANKED_LISTS
 from brandwise.session import concurrently
 from brandwise.sources import text_exchange
+from brandwise.sources.allow_list import read_allow_list
+from brandwise.sources.model_store import read_mllib_model, write_mllib_model
 from brandwise.sources.outputs import Draft, Output, Version, Workspace
 
 
@@ -68,6 +74,62 @@ def import_ranked_lists(exported: Version) -> DataFrame:
     return text_exchange.read_ranked_lists(exported.spark, exported.path("lists"), exported.notes["separator"])
 
 
+def export_mllib_model(model: FactorModel, output: Output) -> Version:
+    """Publish ``model`` as MLlib saves one. Vectors whose id exceeds its 32 bits are left out, and counted."""
+    fitting, left_out = {}, {}
+    for name, key in (("customers", "cust_id"), ("brands", "brand_id")):
+        vectors, fits = getattr(model, name), F.col(key).try_cast("int").isNotNull()
+        fitting[name], left_out[f"left_out_{name}"] = vectors.where(fits), vectors.where(~fits).count()
+    with output.publish(**left_out) as draft:
+        write_mllib_model(replace(model, **fitting), draft.path("model"))
+    return draft
+
+
+def matrix_files(exported: Version) -> MatrixFiles:
+    """Where an export's matrix and brand map lie."""
+    return MatrixFiles(*map(exported.path, (TRAIN, VALID, "brand_map")), exported.notes["separator"])
+
+
+def evaluate_mllib_model(
+    model_path: str,
+    files: MatrixFiles,
+    allow_list: AllowListFile,
+    workspace: Workspace,
+    rules: EvaluationRules = EvaluationRules(),
+) -> DataFrame:
+    """:func:`evaluate_model` for a model that MLlib saved and a matrix kept as text.
+
+    The notes of the ranked lists and of the rank measures count the lines of the brand map that could not be read.
+    """
+    spark = workspace.spark
+    matrix, selected = _read_matrix_and_selection(spark, files, allow_list)
+    ignored = text_exchange.count_unreadable_map_lines(spark, files.brand_map, files.separator)
+    model = read_mllib_model(spark, model_path)
+    return evaluate_model(model, matrix, selected, workspace, rules, ignored_map_lines=ignored)
+
+
+def recall_from_text(
+    lists_path: str,
+    files: MatrixFiles,
+    allow_list: AllowListFile,
+    workspace: Workspace,
+    rules: EvaluationRules = EvaluationRules(),
+) -> DataFrame:
+    """Publish and return the ``hit_rates`` of ranked lists kept as text. No model is needed and nothing is ranked."""
+    matrix, selected = _read_matrix_and_selection(workspace.spark, files, allow_list)
+    lists = text_exchange.read_ranked_lists(workspace.spark, lists_path, files.separator)
+    placed = placements.place_in_lists(placements.selected_purchases(matrix, selected), lists)
+    return publish_report("hit_rates", measures.hit_rates(measures.hit_flags(placed), rules), workspace)
+
+
+def _read_matrix_and_selection(
+    spark: SparkSession, files: MatrixFiles, allow_list: AllowListFile
+) -> tuple[DataFrame, DataFrame]:
+    brand_map = text_exchange.read_id_map(spark, files.brand_map, *ID_MAPS["brand_map"], files.separator)
+    selected = select_brands(brand_map, read_allow_list(spark, allow_list))
+    return text_exchange.read_matrix(spark, files.train, files.valid, files.separator), selected
+
+
 def _write_matrix(draft: Draft, matrix: DataFrame, party_map: DataFrame, brand_map: DataFrame) -> None:
     separator = draft.notes["separator"]
 

@@ -2,19 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from brandwise.config import ModelParams, PreparationRules
 from brandwise.model import FactorModel
-from brandwise.operators.encoding import ID_MAPS, MATRIX_COLUMNS, attach_ids, ids_for_new_names, is_usable
-from brandwise.operators.filters import is_train
+from brandwise.operators import filters
+from brandwise.operators.encoding import (
+    BRAND,
+    CUSTOMER,
+    ID_COLUMNS,
+    ID_MAPS,
+    MATRIX_COLUMNS,
+    attach_ids,
+    by_side,
+    combine_feeds,
+    ids_for_new_names,
+    is_usable,
+    stacked_maps,
+)
+from brandwise.operators.ordering import positions_within
 from brandwise.operators.scoring import list_entries, rank_brands
-from brandwise.operators.skew import lookup
+from brandwise.operators.skew import broadcast_if_small, lookup
+from brandwise.operators.training import training_ratings, warm_started
 from brandwise.session import concurrently
 from brandwise.sources.outputs import Draft, Output, Version
+from brandwise.sources.scratch import ScratchTable, materialize
 
 
 def adopt(output: Output, **tables: DataFrame) -> Version:
@@ -29,15 +46,8 @@ def extend_id_maps(credit: DataFrame, maps: Output) -> Version:
 
     Ids already given out never change, so the stored matrix and model stay valid.
     """
-    candidates = credit.where(is_train() & is_usable())
-    stored = maps.current()
     with maps.publish() as draft:
-
-        def extend(table: str) -> None:
-            added = ids_for_new_names(candidates, stored.read(table), *ID_MAPS[table])
-            draft.append(table, added, **{f"added_to_{table}": F.count("*")})
-
-        concurrently(maps.spark, *[partial(extend, table) for table in ID_MAPS])
+        _extend_maps(credit, draft)
     return draft
 
 
@@ -48,23 +58,79 @@ def merge_into_matrix(
 
     Rows that are unusable or have an unmapped name are added to ``quarantine``.
     """
+    return _apply_once(delivery, output, partial(_merge, rows, delivery, party_map, brand_map))
+
+
+def refresh_from_delivery(
+    credit: DataFrame,
+    debit: DataFrame,
+    delivery: str,
+    listed_names: DataFrame,
+    state: Output,
+    rules: PreparationRules = PreparationRules(),
+    params: ModelParams = ModelParams(iterations=3),
+    length: int = 20,
+) -> Version:
+    """Carry a delivery of both typed feeds through the id maps, the matrix and the model to the published lists.
 
-    def merge(draft: Draft) -> None:
-        reason = (
-            F.when(~is_usable(), "unusable")
-            .when(F.col("cust_id").isNull(), "party_unmapped")
-            .when(F.col("brand_id").isNull(), "brand_unmapped")
-        )
-        vetted = attach_ids(rows, party_map, brand_map, "left").select(*rows.columns, reason.alias("reason"))
-        refused = vetted.where(F.col("reason").isNotNull()).withColumn("delivery", F.lit(delivery))
-        accepted = attach_ids(rows.where(is_usable()), party_map, brand_map)
+    ``state`` holds ``party_map``, ``brand_map``, the unfiltered ``matrix``, the vectors of the ``brands`` and the
+    ``rankings``. Its next version has them all anew, with the ``filtered_matrix``, the vectors of the ``customers``
+    and the ``quarantine``. Being one version, they go into service together or not at all.
+    """
+
+    def refresh(draft: Draft) -> None:
+        _extend_maps(credit, draft)
+        _merge(combine_feeds(credit, debit), delivery, draft.read("party_map"), draft.read("brand_map"), draft)
+        matrix = draft.read("matrix").select(*MATRIX_COLUMNS)
+        selected = filters.select_brands(draft.read("brand_map"), listed_names)
+        kept = filters.kept_brands(filters.brand_totals(matrix, selected, rules.brand_threshold), selected)
+        by_brand = filters.of_brands(matrix, materialize(kept, "kept-brands"))
+        filtered = draft.write("filtered_matrix", filters.of_active_customers(by_brand, rules.customer_threshold))
+
+        trained = warm_started(training_ratings(filtered.where("txn > 0")), draft.previous.read("brands"), params)
+        vectors = draft.write("customers", trained.customers), draft.write("brands", trained.brands)
+        draft.notes.update(rank=params.rank, params=asdict(params))
+        model = FactorModel(*vectors, params.rank).for_brands(selected)
+        fresh = list_entries(rank_brands(model.customers, model.brands, length, decimals=6))
+        others = lookup(draft.previous.read("rankings").drop("score"), model.customers, "cust_id", "left_anti")
+        draft.write("rankings", fresh.unionByName(others, allowMissingColumns=True))
+
+    return _apply_once(delivery, state, refresh)
+
+
+def carry_to_new_ids(
+    old_maps: Mapping[str, DataFrame], new_maps: Version, model: FactorModel, rankings: DataFrame, output: Output
+) -> Version:
+    """Publish a model and its lists under the ids that a new preparation has given to the same names.
+
+    The result is a saved model that also holds the ``rankings``, closed up over retired brands, and the ``id_changes``
+    (side, old_id, new_id). An old id is retired, with a null new one, if it has no name, if its name has no new id, or
+    if a lower id has the same name. The notes count the retired ids.
+    """
+
+    def translated(rows: DataFrame, side: str) -> DataFrame:
+        key = ID_COLUMNS[side]
+        carried = changes.where(F.col("side") == side).select(F.col("old_id").alias(key), "new_id").dropna()
+        return lookup(rows, carried, key).withColumn(key, F.col("new_id")).select(*rows.columns)
+
+    with_vector = by_side(model.customers.select("cust_id"), model.brands.select("brand_id"))
+    in_use = with_vector.union(by_side(rankings.select("cust_id"), rankings.select("brand_id"))).distinct()
+    owners = stacked_maps(**old_maps).groupBy("kind", "name").agg(F.min("id").alias("old_id"))
+    renamed = owners.join(stacked_maps(*map(new_maps.read, ID_MAPS)), ["kind", "name"])
+    renamed = renamed.select("kind", "old_id", "id").toDF("side", "old_id", "new_id")
+    retired = {f"retired_{side}s": F.count_if((F.col("side") == side) & F.isnull("new_id")) for side in ID_COLUMNS}
+    with output.publish(rank=model.rank) as draft:
+        matched = in_use.toDF("side", "old_id").join(renamed, ["side", "old_id"], "left")
+        changes = draft.write("id_changes", matched, **retired)
+        entries = materialize(translated(translated(rankings, CUSTOMER), BRAND), "carried-lists")
+        closed_up = positions_within(entries.withColumnRenamed("pos", "old_pos"), ["cust_id"], ["old_pos"], "pos")
         concurrently(
             output.spark,
-            partial(draft.write, "matrix", _add_to_matrix(output.current().read("matrix"), accepted), ["split"]),
-            partial(draft.append, "quarantine", refused, quarantined_rows=F.count("*")),
+            partial(draft.write, "customers", translated(model.customers, CUSTOMER)),
+            partial(draft.write, "brands", translated(model.brands, BRAND)),
+            partial(draft.write, "rankings", closed_up.select("cust_id", "brand_id", F.col("pos").cast("int"))),
         )
-
-    return _apply_once(delivery, output, merge)
+    return draft
 
 
 def upsert_rankings(model: FactorModel, output: Output, length: int = 20) -> Version:
@@ -118,6 +184,40 @@ def _apply_once(delivery: str, output: Output, apply: Callable[[Draft], None]) -
     return draft
 
 
+def _extend_maps(credit: DataFrame, draft: Draft) -> None:
+    def extend(table: str) -> None:
+        added = ids_for_new_names(candidates, _stored(draft, table), *ID_MAPS[table])
+        draft.append(table, added, **{f"added_to_{table}": F.count("*")})
+
+    candidates = credit.where(filters.is_train() & is_usable())
+    concurrently(draft.spark, *[partial(extend, table) for table in ID_MAPS])
+
+
+def _merge(rows: DataFrame, delivery: str, party_map: DataFrame, brand_map: DataFrame, draft: Draft) -> None:
+    """The delivery is summed before it meets the maps. Its single rows meet only the names that proved unmapped."""
+    sums = rows.where(is_usable()).groupBy("split", "party_id", "brand").agg(F.sum("txn").alias("txn"))
+    with ScratchTable(attach_ids(sums, party_map, brand_map, "left"), "delivered") as translated:
+        vetted = rows
+        for name, id_ in ID_MAPS.values():
+            unmapped = translated.where(F.isnull(id_)).select(name, F.lit(True).alias(f"no_{id_}")).distinct()
+            vetted = lookup(vetted, broadcast_if_small(unmapped.hint("rebalance")), name, "left")
+        reason = F.when(~is_usable(), "unusable").when(F.col("no_cust_id"), "party_unmapped")
+        refused = vetted.select(*rows.columns, reason.when(F.col("no_brand_id"), "brand_unmapped").alias("reason"))
+        refused = refused.where(F.col("reason").isNotNull()).withColumn("delivery", F.lit(delivery))
+        merged = _add_to_matrix(_stored(draft, "matrix"), translated.dropna(subset=["cust_id", "brand_id"]))
+        concurrently(
+            draft.spark,
+            partial(draft.write, "matrix", merged, ["split"]),
+            partial(draft.append, "quarantine", refused, quarantined_rows=F.count("*")),
+        )
+
+
+def _stored(draft: Draft, table: str) -> DataFrame:
+    if draft.previous is None:
+        raise FileNotFoundError(f"{draft.root.path} has no {table} to update; adopt one first")
+    return draft.previous.read(table)
+
+
 def _on_days(days: Iterable[str]) -> Column:
     """A condition on literal dates, by which the Parquet reader can skip the other days."""
     dates = ", ".join(f"DATE '{day}'" for day in sorted(days))

@@ -84,6 +84,24 @@ def prepare(
     return dict(zip(STAGES, (encoded, by_brand, by_customer)))
 
 
+def refilter(
+    workspace: Workspace, allow_list: AllowListFile, brand_threshold: float, customer_threshold: int
+) -> dict[str, Version]:
+    """Filter a workspace's encoded matrix again, and return the three stages by name. No feed is read, no id changes.
+
+    The encoding is that of the last finished preparation, or the latest if none has finished.
+    """
+    is_prepared = workspace.output(CUSTOMER_FILTERED).latest()
+    encoded = last_prepared(workspace)[1] if is_prepared else workspace.output(ENCODED).current()
+    selected = filters.select_brands(encoded.read("brand_map"), read_allow_list(workspace.spark, allow_list))
+    notes = {"brand_threshold": brand_threshold, "customer_threshold": customer_threshold, "attempt": 1}
+    matrix = encoded.read("matrix")
+    by_brand = filter_brands(matrix, selected, brand_threshold, workspace.output(BRAND_FILTERED), **notes)
+    notes["encoded_version"] = encoded.number
+    final = filter_customers(by_brand.read("matrix"), customer_threshold, workspace.output(CUSTOMER_FILTERED), **notes)
+    return dict(zip(STAGES, (encoded, by_brand, final)))
+
+
 def describe_stages(stages: Mapping[str, Version]) -> DataFrame:
     """(stage, split, n_rows, customers, brands, txn, attempt), counted from what each stage has stored."""
     described = [
@@ -141,7 +159,7 @@ def filter_brands(matrix: DataFrame, selected: DataFrame, threshold: float, outp
         concurrently(
             output.spark,
             partial(write_matrix, draft, filters.of_brands(matrix, filters.kept_brands(totals, selected))),
-            partial(draft.write_report, "all_brands_report", totals, draft.notes["all_brands"]),
+            partial(draft.write_report, "all_brands_report", totals),
         )
     return draft
 
@@ -154,7 +172,7 @@ def report_brand_totals(
     named = totals.join(brand_map, "brand_id", "left").select("brand_id", "brand", *totals.columns[1:])
     with output.publish() as draft:
         stored = draft.write("brand_totals", named, all_brands=F.count("*"))
-        draft.write_report("all_brands_report", stored, draft.notes["all_brands"])
+        draft.write_report("all_brands_report", stored)
     return draft
 
 
@@ -217,8 +235,8 @@ def _write_customer_reports(draft: Draft) -> None:
     counts = draft.read("customer_counts")
     concurrently(
         draft.spark,
-        partial(draft.write_report, "all_customers_report", counts, draft.notes["all_customers"]),
-        partial(draft.write_report, "kept_customers_report", counts.where("kept"), draft.notes["kept_customers"]),
+        partial(draft.write_report, "all_customers_report", counts),
+        partial(draft.write_report, "kept_customers_report", counts.where("kept")),
     )
 
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brandwise.config import CUTOFFS, EvaluationRules, Settings
+from brandwise.config import CUTOFFS, EvaluationRules, MatrixFiles, Settings
 from brandwise.operators import list_quality, measures, placements
 from brandwise.operators.filters import is_train
-from brandwise.plans import evaluation
+from brandwise.operators.scoring import entries_to_lists
+from brandwise.plans import evaluation, exchange
 from brandwise.plans.end_to_end import run_recommender
 from brandwise.plans.preparation import MatrixPaths
 from brandwise.queries.inputs import Inputs
@@ -40,6 +41,18 @@ def evaluate_saved_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     return evaluation.evaluate(inputs.saved_model.root.path, paths, inputs.allow_list_file, inputs.workspace)
 
 
+def evaluate_mllib_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The scorecard of the stored model, from a folder in MLlib's layout and a matrix and brand map kept as text.
+
+    This is ``brandwise evaluate-mllib``. A vector whose id exceeds that layout's 32 bits counts as missing.
+
+    Columns: metric, n, metric_value, customers
+    """
+    inputs = Inputs(spark, sf_dir)
+    model_path = exchange.export_mllib_model(inputs.model, inputs.output("mllib")).path("model")
+    return exchange.evaluate_mllib_model(model_path, _matrix_as_text(inputs), inputs.allow_list_file, inputs.workspace)
+
+
 def rank_and_benchmark(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per customer, the normalised rank of their validation purchases by the stored model and by their history.
 
@@ -88,6 +101,20 @@ def recall_at_cutoffs(spark: SparkSession, sf_dir: str) -> DataFrame:
     return evaluation.publish_report("hit_rates", rates, inputs.workspace)
 
 
+def recall_from_text_exports(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The hit rates of the published lists, straight from lists and a matrix kept as text.
+
+    This is ``brandwise recall``. It measures the lists of any ranker, without its model.
+
+    Columns: n, new_rate, repeat_rate, all_rate, new_customers, repeat_customers
+    """
+    inputs = Inputs(spark, sf_dir)
+    lists = exchange.export_ranked_lists(entries_to_lists(inputs["saved_rankings"]), inputs.output("lists"))
+    files = _matrix_as_text(inputs)
+    rates = exchange.recall_from_text(lists.path("lists"), files, inputs.allow_list_file, inputs.workspace)
+    return rates.drop("all_customers")
+
+
 def popularity_baseline_recall(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The hit rates of one best-seller list for everybody: the bar that a personal ranking must clear.
 
@@ -233,3 +260,8 @@ def _saved_placements(inputs: Inputs) -> DataFrame:
 
 def _saved_flags(inputs: Inputs) -> DataFrame:
     return measures.hit_flags(_saved_placements(inputs))
+
+
+def _matrix_as_text(inputs: Inputs) -> MatrixFiles:
+    maps = inputs["party_map"], inputs["brand_map"]
+    return exchange.matrix_files(exchange.export_matrix(inputs.matrix, *maps, inputs.output("text")))

@@ -69,8 +69,16 @@ UNION ALL SELECT 'repeat_rate', n, repeat_rate, repeat_customers FROM rates
 UNION ALL SELECT 'all_rate', n, all_rate, repeat_customers FROM rates
 """
 
+EVALUATE_MLLIB_MODEL = f"""
+WITH customer_factors AS (SELECT * FROM main.customer_factors WHERE try_cast(cust_id AS INTEGER) IS NOT NULL),
+     brand_factors AS (SELECT * FROM main.brand_factors WHERE try_cast(brand_id AS INTEGER) IS NOT NULL)
+SELECT * FROM ({EVALUATE_SAVED_MODEL})
+"""
+
 RECALL_AT_CUTOFFS = f"WITH {PURCHASES}, {SAVED_LISTS}, {HIT_RATES} SELECT * FROM rates"
 
+RECALL_FROM_TEXT_EXPORTS = RECALL_AT_CUTOFFS
+
 POPULARITY_BASELINE_RECALL = f"WITH {PURCHASES}, {BEST_SELLER_LISTS}, {HIT_RATES} SELECT * FROM rates"
 
 VALIDATION_HIT_FLAGS = f"WITH {PURCHASES}, {SAVED_LISTS}, {HIT_RATES} SELECT * FROM flags"

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brandwise.operators.audits import stored_state_problems
-from brandwise.operators.encoding import stacked_maps
+from brandwise.operators.encoding import CUSTOMER, ID_MAPS, by_side, stacked_maps
 from brandwise.operators.scoring import entries_to_lists
-from brandwise.plans import exchange, maintenance
+from brandwise.operators.skew import lookup
+from brandwise.plans import exchange, maintenance, preparation
 from brandwise.queries.inputs import Inputs
 
 
@@ -77,6 +78,43 @@ def merge_feeds_into_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return merged.read("matrix")
 
 
+def refresh_from_deliveries(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The published lists after the deliveries went through id maps, matrix and model as one update.
+
+    Every trained customer has a new top twenty with scores. Everyone else keeps their list, without scores.
+
+    Columns: cust_id, pos, party_id, brand_id, score
+    """
+    inputs = Inputs(spark, sf_dir)
+    state, maps = inputs.output("state"), {name: inputs[name] for name in ID_MAPS}
+    maintenance.adopt(state, **maps, matrix=inputs.matrix, brands=inputs.model.brands, rankings=inputs["saved_rankings"])
+    feeds = inputs["credit_txns"], inputs["debit_txns"]
+    refreshed = maintenance.refresh_from_delivery(*feeds, sf_dir, inputs.names_from_file, state)
+    named = lookup(refreshed.read("rankings"), refreshed.read("party_map"), "cust_id", "left")
+    return named.select("cust_id", "pos", "party_id", "brand_id", "score")
+
+
+def carry_model_to_new_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What becomes of each id of the stored model and lists when customers and brands are numbered afresh.
+
+    Offers can thus go on between a full preparation and the next training. A retired id has only nulls.
+
+    Columns: side, old_id, new_id, features, brands
+    """
+    inputs = Inputs(spark, sf_dir)
+    old_maps, rankings = {name: inputs[name] for name in ID_MAPS}, inputs["saved_rankings"]
+    new_maps = preparation.build_id_maps(inputs["credit_txns"], inputs.output("id_maps"))
+    carried = maintenance.carry_to_new_ids(old_maps, new_maps, inputs.model, rankings, inputs.output("carried"))
+    vectors = by_side(carried.read("customers"), carried.read("brands")).withColumnRenamed("id", "new_id")
+    lists = entries_to_lists(carried.read("rankings")).select(F.lit(CUSTOMER), "*").toDF("side", "new_id", "brands")
+    owners = rankings.where("pos = 0").select(F.lit(CUSTOMER), "cust_id", F.array().cast("array<bigint>"))
+    changes = carried.read("id_changes")
+    kept = changes.dropna().join(vectors, ["side", "new_id"], "left").join(lists, ["side", "new_id"], "left")
+    kept = kept.join(owners.toDF("side", "old_id", "emptied"), ["side", "old_id"], "left")
+    kept = kept.select(*changes.columns, "features", F.coalesce("brands", "emptied").alias("brands"))
+    return kept.unionByName(changes.where(F.isnull("new_id")), allowMissingColumns=True)
+
+
 def upsert_saved_rankings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The published lists after the stored model replaced those of the customers it knows by its top twenty.
 

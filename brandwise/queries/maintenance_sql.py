@@ -57,6 +57,31 @@ SELECT split, cust_id, brand_id, coalesce(i.txn, 0) + coalesce(added, 0) AS txn,
 FROM interactions i FULL JOIN delivered USING (split, cust_id, brand_id)
 """
 
+CARRY_MODEL_TO_NEW_IDS = f"""
+WITH {ID_CANDIDATES},
+fresh AS (SELECT kind AS side, name, row_number() OVER (PARTITION BY kind ORDER BY name) AS new_id FROM candidates),
+owners AS (
+    SELECT 'customer' AS side, party_id AS name, min(cust_id) AS old_id FROM party_map GROUP BY party_id
+    UNION ALL SELECT 'brand', brand, min(brand_id) FROM brand_map GROUP BY brand
+),
+changes AS (SELECT side, old_id, new_id FROM owners JOIN fresh USING (side, name)),
+vectors AS (
+    SELECT 'customer' AS side, cust_id AS old_id, features FROM customer_factors
+    UNION ALL SELECT 'brand', brand_id, features FROM brand_factors
+),
+lists AS (
+    SELECT 'customer' AS side, cust_id AS old_id,
+           coalesce(list(new_id ORDER BY pos) FILTER (new_id IS NOT NULL), []) AS brands
+    FROM saved_rankings LEFT JOIN changes c ON c.side = 'brand' AND c.old_id = brand_id GROUP BY cust_id
+),
+in_use AS (
+    SELECT side, old_id FROM vectors UNION SELECT side, old_id FROM lists
+    UNION SELECT 'brand', brand_id FROM saved_rankings
+),
+carried AS (SELECT * FROM changes LEFT JOIN vectors USING (side, old_id) LEFT JOIN lists USING (side, old_id))
+SELECT side, old_id, new_id, features, brands FROM in_use LEFT JOIN carried USING (side, old_id)
+"""
+
 UPSERT_SAVED_RANKINGS = f"""
 WITH {MODEL_RANKING}
 SELECT cust_id, brand_id, pos, true AS refreshed FROM model_ranking WHERE pos < 20

@@ -11,7 +11,7 @@ from brandwise.config import CREDIT, DEBIT, PreparationRules
 from brandwise.operators import audits, filters
 from brandwise.operators.encoding import attach_names, stacked_maps
 from brandwise.operators.skew import broadcast_if_small
-from brandwise.plans import loading, preparation
+from brandwise.plans import loading, maintenance, preparation
 from brandwise.queries.inputs import Inputs
 from brandwise.sources.outputs import Version
 
@@ -164,6 +164,25 @@ def prepare_matrix_from_feeds(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _named(stages[preparation.CUSTOMER_FILTERED].read("matrix"), stages[preparation.ENCODED])
 
 
+def refilter_stored_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored matrix, filtered with the usual thresholds and then again with 3 transactions and 5 brands.
+
+    This is ``brandwise refilter``. Each run starts from the unfiltered matrix, so a row that the first dropped can be
+    ``restored`` by the second.
+
+    Columns: split, cust_id, brand_id, txn, restored
+    """
+    inputs = Inputs(spark, sf_dir)
+    maintenance.adopt(inputs.output(preparation.ENCODED), matrix=inputs.matrix, brand_map=inputs["brand_map"])
+    first, second = (
+        preparation.refilter(inputs.workspace, inputs.allow_list_file, *thresholds)[preparation.CUSTOMER_FILTERED]
+        for thresholds in ((RULES.brand_threshold, RULES.customer_threshold), (3, 5))
+    )
+    kept_before = first.read("matrix").drop("txn").withColumn("restored", F.lit(False))
+    both = second.read("matrix").join(kept_before.hint("merge"), ["split", "cust_id", "brand_id"], "left")
+    return both.fillna(True, ["restored"])
+
+
 def stage_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rows, customers, brands and volume per split of the stored matrix, before and after each filter.
 

@@ -150,3 +150,12 @@ SELECT split, cust_id, brand_id, txn FROM interactions
 WHERE cust_id IN (SELECT cust_id FROM peeled WHERE stable)
   AND brand_id IN (SELECT brand_id FROM peeled WHERE stable UNION SELECT brand_id FROM selected)
 """
+
+REFILTER_STORED_MATRIX = f"""
+WITH {STORED_MATRIX}, {FILTERED},
+sold AS (SELECT brand_id FROM encoded WHERE split = 'train' GROUP BY brand_id HAVING sum(txn) > 3),
+by_brand AS (SELECT * FROM encoded WHERE brand_id IN (SELECT brand_id FROM sold UNION SELECT brand_id FROM selected)),
+active AS (SELECT cust_id FROM by_brand WHERE split = 'train' GROUP BY cust_id HAVING count(*) > 5)
+SELECT split, cust_id, brand_id, by_brand.txn, customer_filtered.txn IS NULL AS restored
+FROM by_brand SEMI JOIN active USING (cust_id) LEFT JOIN customer_filtered USING (split, cust_id, brand_id)
+"""

@@ -38,8 +38,6 @@ TILE_ROWS = Limit("spark.brandwise.tileRows", 4096)
 BASKET_BRANDS = Limit("spark.brandwise.basketBrands", 2048)
 # Selected brands that are handled together, as the columns of one dense vector.
 VECTOR_BRANDS = Limit("spark.brandwise.vectorBrands", 512)
-# A report is a single file up to this many lines.
-REPORT_FILE_ROWS = Limit("spark.brandwise.reportFileRows", 20_000_000)
 
 RECOMMENDED_SETTINGS = {
     # Split a join partition that is twice the usual size, even at the price of a later shuffle.

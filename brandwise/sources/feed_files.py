@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import product
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
@@ -18,6 +19,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from brandwise.config import CREDIT, DEBIT, FEEDS, SEPARATOR, SPLITS, FeedFiles
 from brandwise.functions.parsing import decimal_number, split_fields
 from brandwise.sources.filesystem import Location
+from brandwise.sources.text_lines import append_lines, starts_with_mark
 
 _PARTY_ID, _MCC, _BRAND = (StructField(name, StringType(), False) for name in ("party_id", "mcc", "brand"))
 _TXN = StructField("txn", DoubleType(), False)
@@ -85,14 +87,16 @@ def is_rejected() -> Column:
 
 def write_feed_files(lines: DataFrame, folder: Location) -> FeedFiles:
     """Unpack an extract of (feed, split, line) rows into a new folder of text files per feed and split."""
-    lines.select("feed", "split", "line").write.partitionBy("feed", "split").text(folder.path)
-    return FeedFiles(
-        **{
-            f"{feed}_{split}": (folder / f"feed={feed}" / f"split={split}").make_folder().path
-            for feed in FEEDS
-            for split in SPLITS
-        }
-    )
+    is_marked, observation = starts_with_mark(F.col("line")), Observation()
+    observed = lines.select("feed", "split", "line").observe(observation, F.count_if(is_marked).alias("marked"))
+    observed.where(~is_marked).write.partitionBy("feed", "split").text(folder.path)
+    paths = {}
+    for feed, split in product(FEEDS, SPLITS):
+        path = paths[f"{feed}_{split}"] = (folder / f"feed={feed}" / f"split={split}").make_folder().path
+        if observation.get["marked"]:
+            own = lines.where(is_marked & (F.col("feed") == feed) & (F.col("split") == split))
+            append_lines(own.select("line"), path)
+    return FeedFiles(**paths)
 
 
 def _field(name: str) -> Column:

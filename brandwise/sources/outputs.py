@@ -9,7 +9,6 @@ has to delete anything. An output has one writer at a time.
 from __future__ import annotations
 
 import logging
-import math
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -18,7 +17,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
-from brandwise.session import REPORT_FILE_ROWS, overridden
+from brandwise.session import overridden
 from brandwise.sources.filesystem import Location
 from brandwise.sources.scratch import fresh_location
 
@@ -100,10 +99,9 @@ class Draft(Version):
         folders += [self._relative(f"{name}/{part}") for part in sorted(fresh)]
         self.tables[name] = {"schema": rows.schema.jsonValue(), "folders": folders}
 
-    def write_report(self, name: str, rows: DataFrame, n_rows: int) -> None:
-        """Write a CSV report for people to open: one file, unless it is too long for one task to write."""
-        files = max(1, math.ceil(n_rows / REPORT_FILE_ROWS.of(self.spark)))
-        rows.repartition(files).write.csv(
+    def write_report(self, name: str, rows: DataFrame) -> None:
+        """Write a CSV report for people to open, always as one file. Jobs read the Parquet table instead."""
+        rows.repartition(1).write.option("maxRecordsPerFile", 0).csv(
             self.path(name),
             header=True,
             escape='"',
@@ -128,12 +126,20 @@ class Draft(Version):
 
 
 class Output:
-    """A named result and the versions that runs have left of it."""
+    """A named result and the versions that runs have left of it.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    A job that publishes again and again may set ``keep_versions``. Of the versions that this very object has
+    published, it then deletes those that the newest so many do not need. Those of other runs are never touched.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keep_versions: int | None = None) -> None:
+        if keep_versions is not None and keep_versions < 1:
+            raise ValueError("at least one version must be kept")
         self.spark = spark
         self.root = Location(spark, path)
         self._last_seen: int | None = None
+        self._keep_versions = keep_versions
+        self._own_versions: list[Version] = []
 
     def latest(self) -> Version | None:
         """The newest finished version, if any run has finished."""
@@ -158,12 +164,24 @@ class Output:
         yield draft
         (draft.folder / _MANIFEST).create_json({"notes": draft.notes, "tables": draft.tables})
         log.info("published %s, version %d: %s", self.root.path, draft.number, draft.notes)
+        if self._keep_versions:
+            self._own_versions.append(draft)
+            self._prune()
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Publish a version that holds this one table, and return the table as stored."""
         with self.publish() as draft:
             return draft.write(name, rows, partition_by)
 
+    def _prune(self) -> None:
+        kept = self._own_versions[-self._keep_versions :]
+        needed = {_folder_name(version.number) for version in kept}
+        for table in (table for version in kept for table in version.tables.values()):
+            needed.update(folder.partition("/")[0] for folder in table["folders"])
+        for version in [own for own in self._own_versions if _folder_name(own.number) not in needed]:
+            version.folder.file_system.delete(version.folder.hadoop_path, True)
+            self._own_versions.remove(version)
+
     def _last_number(self) -> int:
         """The highest number that any run has taken. A stream leaves thousands, so they are listed only once."""
         if self._last_seen is None:
@@ -183,12 +201,14 @@ class Workspace:
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str) -> Workspace:
-        """An empty workspace under the shared checkpoint folder, for a one-off run."""
-        return cls(spark, fresh_location(spark, label).path)
+        """An empty workspace under the shared checkpoint folder, which goes away when the application ends."""
+        folder = fresh_location(spark, label).make_folder()
+        folder.file_system.deleteOnExit(folder.hadoop_path)
+        return cls(spark, folder.path)
 
-    def output(self, name: str) -> Output:
+    def output(self, name: str, keep_versions: int | None = None) -> Output:
         """The output of that name, whether or not anything has been published to it."""
-        return Output(self.spark, (self.root / name).path)
+        return Output(self.spark, (self.root / name).path, keep_versions)
 
     def published(self) -> dict[str, Version]:
         """The current version of every output that has one, by name."""

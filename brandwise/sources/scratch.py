@@ -1,7 +1,7 @@
 """Lineage cuts: intermediate results written to the cluster's shared checkpoint folder.
 
 A written table outlives the executor that computed it, keeps query plans short, and gives the planner
-a real size to choose join strategies by. The library deletes nothing but the folders that this module makes.
+a real size to choose join strategies by. The library deletes nothing but folders that it made in the same run.
 """
 
 from __future__ import annotations

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from brandwise.config import SEPARATOR, TRAIN, VALID
 from brandwise.functions.parsing import split_fields
+from brandwise.sources.text_lines import append_lines
 
 
 def write_delimited(rows: DataFrame, path: str, separator: str = SEPARATOR) -> None:
     """Write all columns, in order, to a new folder."""
-    rows.select(F.concat_ws(separator, *[F.col(name).cast("string") for name in rows.columns])).write.text(path)
+    append_lines(rows.select(F.concat_ws(separator, *[F.col(name).cast("string") for name in rows.columns])), path)
 
 
 def read_matrix(spark: SparkSession, train_path: str, valid_path: str, separator: str = SEPARATOR) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from brandwise.config import ModelParams
 from brandwise.model import FactorModel
 from brandwise.plans import maintenance
 from tests.support import assert_rows, frame
@@ -41,6 +42,31 @@ def test_a_delivery_counts_once_and_a_failed_one_not_at_all(spark, workspace):
     assert_rows(merged.read("quarantine").select("delivery", "reason"), reasons)
 
 
+def test_a_refresh_takes_effect_as_a_whole_and_only_once(spark, workspace, monkeypatch):
+    def stop(*_, **__):
+        raise KeyboardInterrupt
+
+    state = workspace.output("state")
+    before = maintenance.adopt(
+        state,
+        party_map=frame(spark, [(1, "a")], "party_map"),
+        brand_map=frame(spark, [(1, "x")], "brand_map"),
+        matrix=frame(spark, [("train", 1, 1, 5.0)], "interactions"),
+        brands=frame(spark, [(1, [1.0])], "brand_factors"),
+        rankings=frame(spark, [(1, 7, 0)], "saved_rankings"),
+    )
+    credit = frame(spark, [("train", "b", "x", 3.0), ("train", "b", "y", 9.0), ("train", "b", None, 1.0)], ROWS)
+    arguments = credit, frame(spark, [], ROWS), "monday", frame(spark, [("y",)], "brand string"), state
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(maintenance, "rank_brands", stop)
+        maintenance.refresh_from_delivery(*arguments, params=ModelParams(rank=1, iterations=1))
+    assert state.current().number == before.number
+    first, again = (maintenance.refresh_from_delivery(*arguments, params=ModelParams(1, 1)) for _ in range(2))
+    assert first.number == again.number and again.notes["quarantined_rows"] == 1
+    assert_rows(again.read("party_map"), [(1, "a"), (2, "b")])
+    assert_rows(again.read("rankings").select("cust_id", "brand_id", "pos"), [(1, 7, 0), (2, 2, 0)])
+
+
 def test_upserting_lists_twice_changes_nothing_more(spark, workspace):
     output = workspace.output("rankings")
     old = [(cust_id, 10 + pos, pos) for cust_id in (1, 2) for pos in range(3)]

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from brandwise.functions.parsing import decimal_number, split_fields
 from brandwise.model import FactorModel
 from brandwise.plans import exchange, loading
-from brandwise.session import REPORT_FILE_ROWS, overridden
-from brandwise.sources.feed_files import RefusedLinesError, write_feed_files
+from brandwise.session import overridden
+from brandwise.sources.feed_files import RefusedLinesError, read_lines, write_feed_files
 from brandwise.sources.model_store import load_model, read_mllib_model, save_model, write_mllib_model
 from brandwise.sources.outputs import Workspace
 from brandwise.sources.scratch import ScratchTable, checkpoint_folder
+from brandwise.sources.text_exchange import read_id_map, write_delimited
 from tests.odd_tables import COUNT_TEXTS, JUNK_TEXTS
 from tests.support import assert_rows, data_files, frame, rows_of
 
@@ -142,11 +143,32 @@ def test_of_two_overlapping_writers_the_second_fails(workspace):
     assert output.current().notes == {"writer": "quick"}
 
 
-def test_a_report_too_long_for_one_task_is_written_in_parts(spark, workspace):
-    with overridden(spark, {REPORT_FILE_ROWS.key: 40}), workspace.output("report").publish() as draft:
-        draft.write_report("lines", spark.range(100), 100)
-    files = data_files(draft.path("lines"))
-    assert (len(files), sum(len(file.read_text().splitlines()) - 1 for file in files)) == (3, 100)
+def test_a_report_is_one_complete_file_whatever_the_limits(spark, tight_limits, workspace):
+    with overridden(spark, {"spark.sql.files.maxRecordsPerFile": 40}), workspace.output("report").publish() as draft:
+        draft.write_report("lines", spark.range(100))
+    (file,) = data_files(draft.path("lines"))
+    assert sorted(map(int, file.read_text().splitlines()[1:])) == list(range(100))
+
+
+def test_pruning_spares_other_runs_and_what_the_newest_versions_need(spark, workspace):
+    workspace.output("numbers").replace("rows", spark.range(1))
+    output = workspace.output("numbers", keep_versions=1)
+    for number in (2, 3):
+        output.replace("rows", spark.range(number, number + 1))
+    with output.publish() as draft:
+        draft.append("rows", spark.range(4, 5))
+    assert sorted(output.root.children()) == ["v000001", "v000003", "v000004"]
+    assert rows_of(output.current().read("rows")) == [(3,), (4,)]
+
+
+def test_a_name_that_begins_like_a_byte_order_mark_keeps_it(spark, workspace):
+    names = ["\ufeffa", "\ufeffb", "c"]
+    id_map = frame(spark, zip(names, range(3)), "brand string, brand_id bigint").coalesce(1)
+    write_delimited(id_map, (workspace.root / "map").path)
+    assert rows_of(read_id_map(spark, (workspace.root / "map").path, "brand", "brand_id")) == rows_of(id_map)
+    lines = [(feed, "train", f"{name}|x|1") for feed in ("credit", "debit") for name in names]
+    files = write_feed_files(frame(spark, lines, LINES), workspace.root / "feeds")
+    assert sorted(rows_of(read_lines(spark.read, files).drop("file_name"))) == sorted(lines)
 
 
 def test_scratch_tables_lie_in_the_checkpoint_folder_and_drop_only_themselves(spark):

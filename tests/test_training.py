@@ -2,6 +2,7 @@
 
 import math
 import sys
+from itertools import product
 
 import numpy as np
 import pytest
@@ -12,17 +13,19 @@ from brandwise.config import CUTOFFS, ModelParams
 from brandwise.functions.numbers import log_rating
 from brandwise.model import FactorModel
 from brandwise.operators.least_squares import SideSolver
+from brandwise.operators.scoring import rank_brands
 from brandwise.operators.training import TrainingSet, training_ratings
 from brandwise.plans import model_selection
 from brandwise.plans.training import MODEL, refresh, train
-from brandwise.queries import evaluation, training
+from brandwise.queries import evaluation, maintenance, training
 from brandwise.queries.common_sql import SELECTED, USABLE
 from brandwise.queries.inputs import Inputs
+from brandwise.queries.maintenance_sql import EXTEND_ID_MAPS, MERGE_FEEDS_INTO_MATRIX
 from brandwise.queries.preparation_sql import ENCODED_FEEDS, FILTER_LOW_ACTIVITY_CUSTOMERS, FILTERED
-from brandwise.session import GROUP_ROWS, overridden
+from brandwise.session import BROADCAST_ROWS, GROUP_ROWS, overridden
 from brandwise.sources.model_store import load_model
 from tests import brute_force
-from tests.support import frame, sql_rows, vectors_of
+from tests.support import assert_rows, frame, rows_of, sql_rows, vectors_of, write_tables
 
 VALID_PAIRS = "SELECT cust_id, brand_id FROM interactions WHERE split = 'valid'"
 
@@ -77,29 +80,49 @@ def test_trained_vectors_minimise_the_objective(spark, request, tables):
     assert all(n == sum(pair[side == "brand"] == id_ for pair in ratings) for (side, id_), n in counts.items())
 
 
-def test_training_with_a_key_too_hot_for_one_block_minimises_the_same_objective(spark, odd_tables, monkeypatch):
-    monkeypatch.delattr("brandwise.operators.training.ALS")
+def test_the_rankings_do_not_depend_on_limits_or_partitions(spark, small_tables):
+    def fitted(matrix):
+        model = TrainingSet(training_ratings(matrix)).fit(ModelParams())
+        return model, rows_of(rank_brands(model.customers, model.brands, top=10, with_scores=False))
+
+    matrix = Inputs(spark, small_tables).matrix
+    model, lists = fitted(matrix)
+    with overridden(spark, {GROUP_ROWS.key: 40, BROADCAST_ROWS.key: 120, "spark.sql.shuffle.partitions": 3}):
+        salted, salted_lists = fitted(matrix.repartition(5))
+    assert salted.customers.dtypes == [("cust_id", "bigint"), ("features", "array<float>")] and salted_lists == lists
+    assert_close(vectors_of(salted.customers), vectors_of(model.customers), 1e-6)
+    assert_fitted(ratings_in(small_tables), vectors_of(salted.customers), vectors_of(salted.brands))
+
+
+def test_training_with_most_keys_hot_minimises_the_same_objective(spark, odd_tables):
     with overridden(spark, {GROUP_ROWS.key: 3}):
         model = TrainingSet(training_ratings(Inputs(spark, odd_tables).matrix)).fit(ModelParams(rank=4, iterations=2))
-    assert model.customers.dtypes == [("cust_id", "bigint"), ("features", "array<float>")]
     assert_fitted(ratings_in(odd_tables), vectors_of(model.customers), vectors_of(model.brands))
 
 
-def test_the_fit_equals_that_of_mllib_given_the_same_seed(spark, small_tables):
-    params = ModelParams(rank=4, iterations=3, reg_lambda=0.05, alpha=2.0)
-    model = TrainingSet(training_ratings(Inputs(spark, small_tables).matrix)).fit(params)
-    triplets = [(*pair, rating) for pair, rating in ratings_in(small_tables, "txn > 0").items()]
-    ratings = spark.sparkContext.parallelize(triplets)
-    by_mllib = ALS.trainImplicit(ratings, rank=4, iterations=3, lambda_=0.05, alpha=2.0, blocks=1, seed=params.seed)
-    expected = {cust_id: np.array(vector) for cust_id, vector in by_mllib.userFeatures().collect()}
-    assert_close({key: vector for key, vector in vectors_of(model.customers).items() if vector.any()}, expected, 1e-4)
+def test_the_fit_has_the_objective_of_mllib_and_gets_as_low(spark, small_tables):
+    ratings = ratings_in(small_tables, "txn > 0")
+    triplets = spark.sparkContext.parallelize([(*pair, rating) for pair, rating in ratings.items()])
+    by_mllib = ALS.trainImplicit(triplets, rank=16, iterations=10, lambda_=0.1, alpha=1.0, blocks=1, seed=17)
+    theirs = [
+        {key: np.array(vector) for key, vector in side.collect()}
+        for side in (by_mllib.userFeatures(), by_mllib.productFeatures())
+    ]
+    assert_fitted(ratings, *theirs)
+    ours = sides_of(training.train_implicit_model(spark, small_tables))
+    assert brute_force.objective(ratings, *ours) < 1.01 * brute_force.objective(ratings, *theirs)
+
 
+def test_raw_counts_are_fitted_as_they_are_or_else_refused(spark):
+    def fitted(huge: float) -> tuple[dict, FactorModel]:
+        ratings = {(n // 5, n % 7): [1.0, 3.0, huge][n % 3] for n in range(100)} | {(50, 5): 1e-300}
+        matrix = frame(spark, [("train", *pair, txn) for pair, txn in ratings.items()], "interactions")
+        return ratings, TrainingSet(training_ratings(matrix, "raw")).fit(ModelParams(rank=2, iterations=2))
 
-def test_raw_counts_of_any_size_give_finite_vectors(spark):
-    counts = [1.0, 3.0, 1e12, 1e30, sys.float_info.max]
-    rows = [("train", n // 5, n % 7, counts[n % 5]) for n in range(100)] + [("train", 50, 50, 1e-300)]
-    model = TrainingSet(training_ratings(frame(spark, rows, "interactions"), "raw")).fit(ModelParams())
-    assert np.isfinite([*vectors_of(model.customers).values(), *vectors_of(model.brands).values()]).all()
+    ratings, model = fitted(1e12)
+    assert_close(vectors_of(model.customers), brute_force.best_vectors(ratings, vectors_of(model.brands)), 1e-3)
+    with pytest.raises(ValueError, match="too heavy to fit"):
+        fitted(sys.float_info.max)
 
 
 def test_validation_rows_and_refunds_do_not_affect_the_fit(spark, workspace):
@@ -227,6 +250,41 @@ def test_tuning_saves_the_model_with_the_lowest_held_out_rank(spark, request, ta
     assert (best.customers, best.model_rank) == pytest.approx(measured)
 
 
+def test_the_ready_made_tuning_tries_the_whole_grid_and_finds_a_good_model(spark, medium_tables):
+    trials = sorted(training.tune_model_parameters(spark, medium_tables).collect())
+    selected = selected_in(medium_tables)
+    fitted_share = len(selected & {brand_id for _, brand_id in ratings_in(medium_tables)}) / len(selected)
+    assert [trial[1:4] for trial in trials] == list(product((8, 16), (0.01, 0.1), (0.1, 1.0)))
+    (best,) = [trial for trial in trials if trial.is_best]
+    assert best.model_rank == min(trial.model_rank for trial in trials) < 0.35 * fitted_share
+
+
+def test_the_ready_made_retraining_puts_the_better_model_in_service(spark, medium_tables):
+    saved, retrained = training.retrain_and_promote(spark, medium_tables).collect()
+    assert (saved.candidate, retrained.candidate) == ("saved", "retrained") and saved.customers == retrained.customers
+    assert retrained.model_rank < 0.35
+    assert (retrained.model_rank < saved.model_rank) == retrained.in_service != saved.in_service
+
+
+def test_a_delivery_ends_in_the_lists_that_dense_sweeps_over_the_merged_matrix_give(spark, odd_tables, tmp_path):
+    def stored(name: str) -> list[tuple]:
+        return rows_of(Inputs(spark, odd_tables)[name])
+
+    tables = {name: stored(name) for name in ("credit_txns", "debit_txns", "interactions", "allow_list")}
+    for name, side in (("party_map", "customer"), ("brand_map", "brand")):
+        tables[name] = [(id_, text) for kind, text, id_, _ in sql_rows(EXTEND_ID_MAPS, odd_tables) if kind == side]
+    for step in (MERGE_FEEDS_INTO_MATRIX, FILTER_LOW_ACTIVITY_CUSTOMERS):
+        tables["interactions"] = [row[:4] for row in sql_rows(step, write_tables(tmp_path, **tables))]
+    folder, parties = write_tables(tmp_path, **tables), dict(tables["party_map"])
+    customers, brands = warm_started(folder, {key: np.array(vector) for key, vector in stored("brand_factors")}, 3)
+    expected = [(c, pos, parties.get(c), b, None) for c, b, pos in stored("saved_rankings") if c not in customers]
+    ranked = selected_in(folder) & brands.keys()
+    for c, vector in customers.items():
+        best = sorted(ranked, key=lambda b: (-round(vector @ brands[b], 6), b))[:20]
+        expected += [(c, pos, parties.get(c), b, float(vector @ brands[b])) for pos, b in enumerate(best)]
+    assert_rows(maintenance.refresh_from_deliveries(spark, odd_tables), expected, 1e-6)
+
+
 def test_every_rating_scale_ranks_held_out_purchases_well(spark, medium_tables):
     ranks = {row.scaling: row.model_rank for row in training.compare_rating_scales(spark, medium_tables).collect()}
     selected = selected_in(medium_tables)

@@ -11,11 +11,11 @@ from brandwise.model import FactorModel
 from brandwise.operators import measures
 from brandwise.plans import preparation
 from brandwise.plans.evaluation import evaluate
-from brandwise.plans.exchange import export_workspace
+from brandwise.plans.exchange import export_mllib_model, export_workspace
 from brandwise.plans.preparation import BRAND_FILTERED, CUSTOMER_FILTERED, ENCODED, MatrixPaths, prepare
 from brandwise.plans.training import train_and_rank
 from brandwise.sources.feed_files import RefusedLinesError
-from brandwise.sources.model_store import save_model
+from brandwise.sources.model_store import load_model, save_model
 from brandwise.sources.outputs import Workspace
 from tests.support import assert_rows, data_files, frame, rows_of
 
@@ -177,6 +177,36 @@ def test_command_line_runs_the_stages_one_after_another(spark, settings_file, tm
     assert [len(exported(name)) for name in ("train", "valid", "lists", "model_rank")] == [9, 6, 4, 4]
 
 
+def test_command_line_filters_again_without_the_feeds(spark, settings_file, prepared, tmp_path):
+    settings, workspace = Path(settings_file), Workspace(spark, f"{tmp_path}/workspace")
+    usual = settings.read_text()
+    settings.write_text(f"{usual}[preparation]\nbrand_threshold = 99\ncustomer_threshold = 2\n")
+    cli.main(["prepare", settings_file])
+    before = MatrixPaths.prepared_in(workspace)
+    settings.write_text(usual.replace("*", "-gone"))
+    cli.main(["refilter", settings_file])
+    for name in (BRAND_FILTERED, CUSTOMER_FILTERED):
+        found, expected = (place.output(name).current().read("matrix") for place in (workspace, prepared))
+        assert rows_of(found) == rows_of(expected)
+    assert replace(MatrixPaths.prepared_in(workspace), matrix=before.matrix) == before
+
+
+def test_command_line_measures_a_model_of_mllib_and_lists_kept_as_text(spark, settings_file, prepared, tmp_path):
+    workspace, exported = Workspace(spark, f"{tmp_path}/workspace"), export_workspace(prepared, ",")
+    files = [f"--{name.replace('_', '-')}={exported.path(name)}" for name in ("train", "valid", "brand_map")]
+    model = export_mllib_model(load_model(prepared.output("model").current()), workspace.output("mllib")).path("model")
+    cli.main(["evaluate-mllib", settings_file, f"--model={model}", *files, "--separator=,"])
+    figures = workspace.output("scorecard").current().read("scorecard").where("n = 0")
+    assert_rows(figures, [("model_rank", 0, 0.375, 4), ("benchmark_rank", 0, 23 / 48, 4)])
+
+    lists = {A: [W, X, Z], B: [Z, X, W], C: [Z, W, X], G: [Z, X, W]}
+    (tmp_path / "lists").write_text("\n".join(f"{cust_id},{brands}" for cust_id, brands in lists.items()))
+    Path(settings_file).write_text(Path(settings_file).read_text().replace("[3]", "[1, 2]"))
+    cli.main(["recall", settings_file, f"--lists={tmp_path}/lists", *files, "--separator=,"])
+    rates = workspace.output("hit_rates").current().read("hit_rates").select("n", "new_rate", "repeat_rate", "all_rate")
+    assert_rows(rates, [(1, 0.5, 0.0, 0.25), (2, 0.5, 1.0, 1.0)])
+
+
 def test_command_line_ingests_each_file_once(spark, settings_file, tmp_path):
     for _ in range(2):
         cli.main(["ingest", settings_file])
