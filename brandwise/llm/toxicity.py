@@ -78,7 +78,7 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, method: ToxicityMetho
     """Learn from the documents that ``labels`` (doc_id, label) marks as toxic, 1, or clean, 0.
 
     Null and conflicting labels are ignored, and copies of a text count once. Unless both labels occur only the seed
-    terms are known, and a text is flagged from about two plain hits on.
+    terms are known, and one plain use of a term flags a text.
     """
     texts = one_row_per_id(docs.select("doc_id", "text"))
     labelled = label_sample(labels, texts, method.most_labelled).joined_to(texts, "doc_id")
@@ -228,5 +228,5 @@ def _weigh_hits(words: DataFrame, base_rate: float, method: ToxicityMethod) -> T
         by_kind[term, edits] = (summed_precision + by_kind[term, edits]) / (count + 1)
     by_spelling = {row.word: (row.toxic + by_kind[row.term, row.edits]) / (row.uses + 1) for row in seen}
     spelling_weights = {word: max(0.0, float(2 * precision - 1)) for word, precision in by_spelling.items()}
-    curve = Logistic(np.array([4.0, 0.0]), -3.0)
+    curve = Logistic(np.array([6.0, 0.0]), -3.0)
     return ToxicityModel(method, list(precisions), np.maximum(2 * by_kind - 1, 0), spelling_weights, curve)
