@@ -21,9 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brandwise.functions.numbers import bucket_of
+from brandwise.functions.numbers import bucket_of, constant_array
 from brandwise.llm.frames import SideTable, store
-from brandwise.session import small_table
 
 _MEMBERS_PER_TASK = 250_000
 
@@ -64,27 +63,30 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, segments: int, bu
 
 def _bucket_levels(
     fingerprints: DataFrame, max_distance: int, segments: int, bucket_size: int
-) -> Iterator[tuple[DataFrame, int, list[Chain]]]:
+) -> Iterator[tuple[DataFrame, int, dict[int, Chain]]]:
     """For each depth of splitting: (chain, key, fingerprint) of its small buckets, their most rows, and its chains."""
-    members, count, parents = fingerprints.select(F.lit(0).alias("parent"), "fingerprint"), fingerprints.count(), [0]
+    members, count = fingerprints.select(F.lit(0).alias("parent"), "fingerprint"), fingerprints.count()
+    parents = [0]
     while True:
-        family = [(parent, chain) for parent in parents for chain in ring_chains(parent, max_distance, segments)]
-        rows = [(_signed(parent), number, _signed(chain.equal)) for number, (parent, chain) in enumerate(family)]
-        masks = F.broadcast(small_table(members.sparkSession, rows, "parent bigint, chain int, equal bigint"))
-        filed = members.join(masks, "parent").withColumn("key", F.col("fingerprint").bitwiseAND(F.col("equal")))
+        rings = [ring_chains(parent % (1 << 64), max_distance, segments) for parent in parents]
+        masks = constant_array([[_signed(chain.equal) for chain in ring] for ring in rings], "array<bigint>")
+        ring = (F.array_position(constant_array(parents, "bigint"), F.col("parent")) - 1).cast("int")
+        filed = members.select(ring.alias("ring"), "fingerprint", F.posexplode(masks[ring]).alias("start", "equal"))
+        key = F.col("fingerprint").bitwiseAND(F.col("equal"))
+        filed = filed.withColumns({"chain": F.col("ring") * segments + F.col("start"), "key": key})
         sizes = filed.groupBy("chain", "key").count()
         oversized = SideTable(sizes.where(F.col("count") > bucket_size).drop("count"), "oversized-buckets")
         small = oversized.joined_to(filed, ["chain", "key"], "left_anti") if oversized.count else filed
-        yield small.select("chain", "key", "fingerprint"), count * segments, [chain for _, chain in family]
+        chains = {n * segments + start: chain for n, ring in enumerate(rings) for start, chain in enumerate(ring)}
+        yield small.select("chain", "key", "fingerprint"), count * segments, chains
         if not oversized.count:
             return
         left_over = oversized.joined_to(filed, ["chain", "key"]).select(F.col("equal").alias("parent"), "fingerprint")
         stored = store(left_over.distinct(), "split-buckets", parents=F.collect_set("parent"))
-        members, count = stored.rows, stored.count
-        parents = sorted(parent % (1 << 64) for parent in stored.measured["parents"])
+        members, count, parents = stored.rows, stored.count, sorted(stored.measured["parents"])
 
 
-def _link_buckets(members: DataFrame, count: int, chains: list[Chain], max_distance: int) -> DataFrame:
+def _link_buckets(members: DataFrame, count: int, chains: dict[int, Chain], max_distance: int) -> DataFrame:
     def link(rows):
         chain_of, keys, values = (np.asarray(rows[name]) for name in ("chain", "key", "fingerprint"))
         nodes, node_of = np.unique(values, return_inverse=True)
