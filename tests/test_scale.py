@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from brandwise.functions.vectors import distance, dot
 from brandwise.operators import ordering, skew
 from brandwise.operators.catalogue import dot_products, leading_entries
-from brandwise.operators.link_sums import LinkTiles
+from brandwise.operators.link_sums import LinkTiles, SourceVectors
 from brandwise.operators.scoring import rank_brands
 from brandwise.queries import feeds, training
-from brandwise.session import BROADCAST_BYTES, BROADCAST_ROWS, overridden
+from brandwise.session import BROADCAST_BYTES, BROADCAST_ROWS, RECOMMENDED_SETTINGS, overridden
 from brandwise.sources.scratch import ScratchTable
 from tests import brute_force
 from tests.support import assert_rows, final_plan, frame, vectors_of
@@ -118,6 +118,12 @@ def test_joining_totals_back_splits_the_hot_key(spark, skewed_rows):
         assert "skew=true" in final_plan(joined.groupBy("key").agg(F.max("value"), F.max("count")))
 
 
+def test_a_join_leaves_the_settings_of_its_session_alone(spark):
+    session = spark.newSession()
+    skew.lookup(session.range(3), session.range(2), "id").collect()
+    assert not any(session.conf.get(key, None) for key in RECOMMENDED_SETTINGS)
+
+
 def test_groups_are_cut_to_their_leaders_before_the_shuffle(skewed_rows):
     plan = final_plan(ordering.top_per_group(skewed_rows, ["key"], ["value"], 3))
     assert "WindowGroupLimit" in plan.split("Exchange")[1]
@@ -138,7 +144,7 @@ def test_link_sums_equal_a_dense_product(spark, either_limits):
     links = [(f"t{i}", int(j), weights[i, j]) for i, j in zip(*np.nonzero(weights))]
     tiles = LinkTiles(frame(spark, links, "name string, source bigint, weight double"), 3)
     known = frame(spark, enumerate(vectors[:60].tolist()), "source bigint, features array<double>")
-    sums = vectors_of(tiles.multiply(known))
+    sums = vectors_of(tiles.multiply(SourceVectors(known, 3)))
     assert Counter(sums.keys()) == Counter({link[0] for link in links})
     for name, vector in sums.items():
         assert vector == pytest.approx(weights[int(name[1:]), :60] @ vectors[:60])
