@@ -62,7 +62,7 @@ def match_names(names: DataFrame, brand_map: DataFrame) -> DataFrame:
     ``exact``          the name is known as it stands
     ``spelling``       equal but for case, width, accents, spacing and punctuation
     ``line_layout``    likewise, once a malformed allow-list line is read another way
-    ``outlet_number``  likewise, without a trailing outlet number such as ``#12``, if the name has at least three outlets
+    ``outlet_number``  likewise, without a trailing outlet number such as ``#12``, if three or more occur
     ``typo``           one letter missing, added or wrong, or two neighbours swapped; digits must all agree
 
     If the method finds several brands, the match is ``ambiguous`` and names the one with the lowest id.

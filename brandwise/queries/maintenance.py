@@ -87,7 +87,8 @@ def refresh_from_deliveries(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, sf_dir)
     state, maps = inputs.output("state"), {name: inputs[name] for name in ID_MAPS}
-    maintenance.adopt(state, **maps, matrix=inputs.matrix, brands=inputs.model.brands, rankings=inputs["saved_rankings"])
+    stored = {"matrix": inputs.matrix, "brands": inputs["brand_factors"], "rankings": inputs["saved_rankings"]}
+    maintenance.adopt(state, **maps, **stored)
     feeds = inputs["credit_txns"], inputs["debit_txns"]
     refreshed = maintenance.refresh_from_delivery(*feeds, sf_dir, inputs.names_from_file, state)
     named = lookup(refreshed.read("rankings"), refreshed.read("party_map"), "cust_id", "left")
