@@ -31,9 +31,11 @@ from brandwise.sources.scratch import materialize
 class SideSolver:
     """Gives each ``solved`` key of positive ratings its best vector, given vectors for the ``fixed`` keys."""
 
-    def __init__(self, ratings: DataFrame, solved: str, fixed: str, params: ModelParams) -> None:
+    def __init__(
+        self, ratings: DataFrame, solved: str, fixed: str, params: ModelParams, most_ratings: float = np.inf
+    ) -> None:
         self._fixed, self._params = fixed, params
-        self._tiles = LinkTiles(ratings.select(solved, fixed, "rating"), params.rank)
+        self._tiles = LinkTiles(ratings.select(solved, fixed, "rating"), params.rank, most_ratings)
 
     def solve(self, fixed: DataFrame | SourceVectors) -> DataFrame:
         """(key, n_ratings, features). Every one of the ``fixed`` vectors takes part, rated or not.

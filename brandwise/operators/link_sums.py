@@ -70,13 +70,14 @@ class LinkTiles:
     """Links, packed once for any number of products with vectors of length ``width``.
 
     The three columns of ``links`` are the target, the source and the weight. Results keep the target's name.
+    Knowing the ``most_links`` of any target can save the search for hot ones.
     """
 
-    def __init__(self, links: DataFrame, width: int) -> None:
+    def __init__(self, links: DataFrame, width: int, most_links: float = math.inf) -> None:
         spark, self._target_name = links.sparkSession, links.columns[0]
         links = links.toDF("target", "source", "weight")
         per_tile = max(1, min(GROUP_ROWS.of(spark), _VALUES_PER_TILE // width))
-        hot = hot_groups(links, ["target"], per_tile)
+        hot = hot_groups(links, ["target"], per_tile) if most_links > per_tile else None
         packed = (
             _salted(links, hot, per_tile)
             .groupBy("target", "salt")

@@ -61,8 +61,8 @@ class TrainingSet:
     """
 
     def __init__(self, ratings: DataFrame) -> None:
-        active = {side: F.count_if((F.col("side") == side) & (F.col("n_positive") > 0)) for side in ID_COLUMNS}
-        self._members = ScratchTable(rating_counts(ratings), "members", heaviest=F.max("heaviest"), **active)
+        self._members = _measured_members(ratings)
+        self.rating_counts = self._members.rows.select("side", "id", "n_ratings")
         # A zero rating weighs exactly like an absent one.
         self._ratings = ratings.where(F.col("rating") > 0)
 
@@ -92,8 +92,8 @@ class TrainingSet:
 
 def warm_started(ratings: DataFrame, brands: DataFrame, params: ModelParams) -> FactorModel:
     """The vectors of positive ratings after ``params.iterations`` sweeps from the given brand vectors."""
-    counts = dict(rating_counts(ratings).groupBy("side").count().collect())
-    fitted = _alternate(ratings, BRAND, starting_vectors(ratings, brands, params.rank), params, counts)
+    start = starting_vectors(ratings, brands, params.rank)
+    fitted = _alternate(ratings, BRAND, start, params, _measured_members(ratings).measured)
     return FactorModel(fitted[CUSTOMER], fitted[BRAND], params.rank)
 
 
@@ -103,24 +103,31 @@ def starting_vectors(ratings: DataFrame, brands: DataFrame, rank: int) -> DataFr
     return rated.withColumn("features", F.coalesce("features", zero_vector(rank)))
 
 
-def side_solvers(ratings: DataFrame, params: ModelParams) -> list[SideSolver]:
+def side_solvers(ratings: DataFrame, params: ModelParams, most_ratings: float = math.inf) -> list[SideSolver]:
     """The solvers for the customer vectors and for the brand vectors of the same positive ratings."""
     return concurrently(
         ratings.sparkSession,
-        partial(SideSolver, ratings, "cust_id", "brand_id", params),
-        partial(SideSolver, ratings, "brand_id", "cust_id", params),
+        partial(SideSolver, ratings, "cust_id", "brand_id", params, most_ratings),
+        partial(SideSolver, ratings, "brand_id", "cust_id", params, most_ratings),
     )
 
 
+def _measured_members(ratings: DataFrame) -> ScratchTable:
+    """:func:`rating_counts`, with the number of positively rated keys per side and the extremes of any key."""
+    active = {side: F.count_if((F.col("side") == side) & (F.col("n_positive") > 0)) for side in ID_COLUMNS}
+    extremes = {"heaviest": F.max("heaviest"), "hottest": F.max("n_positive")}
+    return ScratchTable(rating_counts(ratings), "members", **active, **extremes)
+
+
 def _alternate(
     ratings: DataFrame, given: str, start: DataFrame, params: ModelParams, counts: Mapping[str, int]
 ) -> dict[str, DataFrame]:
     """From the vectors of the ``given`` side, solve for the other and for it in turn. Only the latest are kept."""
-    solvers = dict(zip((CUSTOMER, BRAND), side_solvers(ratings, params)))
+    solvers = dict(zip((CUSTOMER, BRAND), side_solvers(ratings, params, counts["hottest"] or 0)))
     (other,) = solvers.keys() - {given}
-    latest = {given: SourceVectors(start, params.rank, counts.get(given))}
+    latest = {given: SourceVectors(start, params.rank, counts[given])}
     for side, fixed in [(other, given), (given, other)] * params.iterations:
-        solved = SourceVectors(solvers[side].solve(latest[fixed]).drop("n_ratings"), params.rank, counts.get(side))
+        solved = SourceVectors(solvers[side].solve(latest[fixed]).drop("n_ratings"), params.rank, counts[side])
         if side in latest:
             latest[side].release()
         latest[side] = solved

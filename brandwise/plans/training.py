@@ -43,12 +43,20 @@ def read_matrix_and_selection(
 
 def train(matrix: DataFrame, workspace: Workspace, params: ModelParams = ModelParams(), **notes: Any) -> Version:
     """Fit a model to the log-scaled training counts and save it, with its parameters, in place of any earlier one."""
-    model, set_aside = concurrently(
+    return train_and_count(matrix, workspace, params, **notes)[0]
+
+
+def train_and_count(
+    matrix: DataFrame, workspace: Workspace, params: ModelParams = ModelParams(), **notes: Any
+) -> tuple[Version, DataFrame]:
+    """:func:`train`, and the (side, id, n_ratings) behind each vector."""
+    ratings, set_aside = concurrently(
         workspace.spark,
-        lambda: TrainingSet(training_ratings(matrix)).fit(params),
+        lambda: TrainingSet(training_ratings(matrix)),
         lambda: set_aside_unrated(matrix, workspace.output("unrated")),
     )
-    return save_model(model, workspace.output(MODEL), params=asdict(params), unrated_rows=set_aside, **notes)
+    notes |= {"params": asdict(params), "unrated_rows": set_aside}
+    return save_model(ratings.fit(params), workspace.output(MODEL), **notes), ratings.rating_counts
 
 
 def set_aside_unrated(matrix: DataFrame, output: Output) -> int:

@@ -10,7 +10,7 @@ from brandwise.operators import least_squares
 from brandwise.operators.encoding import by_side
 from brandwise.operators.filters import is_valid
 from brandwise.operators.scoring import score_pairs
-from brandwise.operators.training import rating_counts, training_ratings
+from brandwise.operators.training import training_ratings
 from brandwise.plans import model_selection, training
 from brandwise.plans.preparation import MatrixPaths
 from brandwise.queries.inputs import Inputs
@@ -38,9 +38,9 @@ def train_implicit_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     Columns: side, id, n_ratings, features
     """
     inputs = Inputs(spark, sf_dir)
-    model = load_model(training.train(inputs.matrix, inputs.workspace))
-    counts = rating_counts(training_ratings(inputs.matrix))
-    return counts.join(by_side(model.customers, model.brands), ["side", "id"]).drop("n_positive", "heaviest")
+    saved, counts = training.train_and_count(inputs.matrix, inputs.workspace)
+    model = load_model(saved)
+    return counts.join(by_side(model.customers, model.brands), ["side", "id"])
 
 
 def train_and_rank(spark: SparkSession, sf_dir: str) -> DataFrame:
