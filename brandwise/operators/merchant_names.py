@@ -13,9 +13,12 @@ from brandwise.operators.skew import lookup, lookup_totals
 from brandwise.sources.scratch import materialize
 
 # Ways of matching, from the surest to the least sure.
-METHODS = ("exact", "spelling", "line_layout", "outlet_number", "typo")
+METHODS = ("exact", "spelling", "line_layout", "outlet_number", "typo", "two_edits", "three_edits")
 # Below this length, one wrong letter too often makes another real name.
 _SHORTEST_WITH_TYPO = 6
+# Each further edit needs this many more characters.
+_LENGTH_PER_EDIT = 4
+_LONGEST_END = 12
 # One or two numbered shops may share a known name by chance; this many make a chain.
 _FEWEST_OUTLETS = 3
 _OUTLET_NUMBER = r"(?i)(?:#|\bno\.?|\bstore|\boutlet|\bbranch)\s*[0-9]+\s*$"
@@ -54,7 +57,7 @@ def names_to_match(rows: DataFrame, allow_list_lines: DataFrame, separator: str
     return listed.unionByName(in_feeds.withColumn("is_field", F.lit(True)), allowMissingColumns=True)
 
 
-def match_names(names: DataFrame, brand_map: DataFrame) -> DataFrame:
+def match_names(names: DataFrame, brand_map: DataFrame, typed_by_hand: bool = False) -> DataFrame:
     """Link :func:`names_to_match` to known brands: (source, name, n_rows, method, ambiguous, brand_id, brand).
 
     Each name gets the surest of these methods that finds a brand, or ``unmatched``:
@@ -64,6 +67,8 @@ def match_names(names: DataFrame, brand_map: DataFrame) -> DataFrame:
     ``line_layout``    likewise, once a malformed allow-list line is read another way
     ``outlet_number``  likewise, without a trailing outlet number such as ``#12``, if three or more occur
     ``typo``           one letter missing, added or wrong, or two neighbours swapped; digits must all agree
+    ``two_edits``      only if ``typed_by_hand``: two letters missing, added or wrong, of ten or more
+    ``three_edits``    likewise three, of fourteen or more; here a swap counts as two
 
     If the method finds several brands, the match is ``ambiguous`` and names the one with the lowest id.
     """
@@ -81,6 +86,8 @@ def match_names(names: DataFrame, brand_map: DataFrame) -> DataFrame:
     columns = ("source", "name", "method", "lowest_id", "highest_id")
     same_form = lookup(readings, known.withColumnRenamed("known_form", "form"), "form").select(*columns)
     found = same_form.union(exact).union(_typos(readings, known).select(*columns))
+    if typed_by_hand:
+        found = found.union(_several_edits(readings, known).select(*columns))
     surest = (
         found.groupBy("source", "name", "method")
         .agg(F.min("lowest_id").alias("brand_id"), (F.min("lowest_id") != F.max("highest_id")).alias("ambiguous"))
@@ -147,6 +154,25 @@ def _typos(readings: DataFrame, known: DataFrame) -> DataFrame:
     return lookup(spelt, close, "form").withColumn("method", _method("typo"))
 
 
+def _several_edits(readings: DataFrame, known: DataFrame) -> DataFrame:
+    """Of three edits, one end of a known form has at most one. So the ends are joined as :func:`_typos` joins forms."""
+
+    def with_keys(forms: DataFrame, form: Column, slack: int) -> DataFrame:
+        shortest, longest = (F.least((F.length(form) + more) / 2, F.lit(_LONGEST_END)) for more in (-slack, slack))
+        sized = forms.withColumn("size", F.explode(F.sequence(shortest.cast("int"), longest.cast("int"))))
+        ends = F.posexplode(F.array(F.left(form, "size"), F.right(form, "size"))).alias("side", "end")
+        return sized.select("*", ends).withColumn("key", F.explode(_deletion_keys(F.col("end")))).drop("end")
+
+    form, known_form = F.col("form"), F.col("known_form")
+    allowed = F.least(1 + (F.length(form) - _SHORTEST_WITH_TYPO) / _LENGTH_PER_EDIT, F.lit(3))
+    spelt = readings.where((F.col("method") != METHODS.index("outlet_number")) & (allowed >= 2))
+    typed, listed = with_keys(spelt.select("form").distinct(), form, 3), with_keys(known, known_form, 0)
+    candidates = lookup(typed, listed, ["side", "size", "key"]).withColumn("edits", F.levenshtein(form, known_form, 3))
+    close = candidates.where(F.col("edits").between(2, allowed) & _same_digits(form, known_form))
+    matched = lookup(spelt, close.drop("side", "size", "key").distinct(), "form")
+    return matched.withColumn("method", METHODS.index("typo") + F.col("edits") - 1)
+
+
 def _deletion_keys(form: Column) -> Column:
     """Hashes of the form without each one of its characters in turn, and (at the place past its end) whole."""
     places = F.sequence(F.lit(1), F.length(form) + 1)
@@ -158,5 +184,9 @@ def _one_typo_apart(form: Column, other: Column) -> Column:
         return F.overlay(form, F.reverse(F.substring(form, place, 2)), place) == other
 
     one_edit = (F.levenshtein(form, other, 1) == 1) | F.exists(F.sequence(F.lit(1), F.length(form) - 1), swapped_at)
-    # "Studio 54" is another business than "Studio 55".
-    return one_edit & (F.regexp_replace(form, "[^0-9]", "") == F.regexp_replace(other, "[^0-9]", ""))
+    return one_edit & _same_digits(form, other)
+
+
+def _same_digits(form: Column, other: Column) -> Column:
+    """Studio 54 is another business than Studio 55."""
+    return F.regexp_replace(form, "[^0-9]", "") == F.regexp_replace(other, "[^0-9]", "")

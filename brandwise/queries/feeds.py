@@ -89,6 +89,18 @@ def match_merchant_names(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _name_matches(Inputs(spark, sf_dir))
 
 
+def match_typed_names(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every hand-typed name on the paper slips and in the draft allow-list, with the known brand it means.
+
+    Typists make more mistakes than card terminals, so up to three edits are allowed, as far as a name's length bears.
+
+    Columns: source, name, n_rows, method, ambiguous, brand_id, brand
+    """
+    inputs = Inputs(spark, sf_dir)
+    names = merchant_names.names_to_match(inputs["keyed_txns"], inputs["draft_allow_list"])
+    return merchant_names.match_names(names, inputs["brand_map"], typed_by_hand=True)
+
+
 def matched_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Transaction totals per known brand, with the purchases under its stray names counted in.
 

@@ -20,6 +20,9 @@ SCHEMAS = {
     ),
     # The lines of the hand-kept list of brands to promote.
     "allow_list": "line_no bigint, line string",
+    # Paper slips and a draft of the next list, whose merchant names were typed by hand.
+    "keyed_txns": "slip_id bigint, party_id string, brand string, txn double, split string",
+    "draft_allow_list": "line_no bigint, line string",
     # The ids given out so far.
     "party_map": "cust_id bigint, party_id string",
     "brand_map": "brand_id bigint, brand string",

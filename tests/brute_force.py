@@ -100,3 +100,13 @@ def auc(scores: np.ndarray, positive: np.ndarray) -> float:
     others = np.sort(scores[~positive])
     below, up_to = (np.searchsorted(others, scores[positive], side) for side in ("left", "right"))
     return float(np.mean(below + up_to) / 2 / len(others))
+
+
+def edit_distance(text: str, other: str) -> int:
+    """The fewest characters to drop, add or replace."""
+    row = list(range(len(other) + 1))
+    for character in text:
+        above, row = row, [row[0] + 1]
+        for place, facing in enumerate(other):
+            row.append(min(row[-1] + 1, above[place + 1] + 1, above[place] + (character != facing)))
+    return row[-1]

@@ -3,18 +3,20 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from brandwise.operators.merchant_names import match_names, names_to_match, total_by_matched_brand
 from brandwise.queries.common_sql import USABLE
-from brandwise.queries.feeds import match_merchant_names, matched_ratings
+from brandwise.queries.feeds import match_merchant_names, match_typed_names, matched_ratings
+from tests import brute_force
 from tests.support import assert_rows, frame, sql_rows
 
 KNOWN = ["Café Olivo", "Bus|Rail", "Harbour Books", "Marbour Books", "Ｚip Taxi", "", "Noodle Bar", "Gym", "x" * 1200]
 
 
-def matches(spark, known, feed_names=(), list_lines=()):
+def matches(spark, known, feed_names=(), list_lines=(), **options):
     names = names_to_match(frame(spark, zip(feed_names), "brand string"), frame(spark, zip(list_lines), "line string"))
-    found = match_names(names, frame(spark, enumerate(known), "brand_map"))
+    found = match_names(names, frame(spark, enumerate(known), "brand_map"), **options)
     return found.select("name", "method", "brand", "ambiguous")
 
 
@@ -65,6 +67,30 @@ def test_every_single_typo_is_found_and_nothing_further_off(spark):
     assert_rows(matches(spark, known, [row[0] for row in expected]), expected)
 
 
+def test_hand_typed_names_find_the_nearest_brand_that_their_length_allows(spark):
+    draw = random.Random(12)
+    known = ["".join(draw.choices("abcde", k=length)) for length in [*range(9, 20), 30, 60] * 3]
+    typed = set()
+    for name in known * 12:
+        for _ in range(draw.randint(2, 4)):
+            place = draw.randrange(len(name))
+            name = name[:place] + draw.choice(["", "x", f"x{name[place]}"]) + name[place + 1 :]
+        typed.add(name)
+    expected = []
+    for name in typed - set(known):
+        edits, brand = min((brute_force.edit_distance(name, brand), brand) for brand in known)
+        in_reach = edits <= 3 and len(name) >= 2 + 4 * edits
+        method = ["typo", "two_edits", "three_edits"][edits - 1] if in_reach else "unmatched"
+        expected.append((name, method, brand if in_reach else None, False))
+    assert_rows(matches(spark, known, [row[0] for row in expected], typed_by_hand=True), expected)
+
+
+def test_most_slips_and_draft_entries_are_linked(spark, medium_tables):
+    linked = "sum(IF(brand_id IS NOT NULL AND NOT ambiguous, n_rows, 0)) / sum(n_rows)"
+    shares = dict(match_typed_names(spark, medium_tables).groupBy("source").agg(F.expr(linked)).collect())
+    assert shares.keys() == {"feed", "allow_list"} and min(shares.values()) > 0.7
+
+
 def test_another_number_is_no_typo(spark):
     found = matches(spark, ["Studio 54"], ["Studio 55", "Studio 45", "Studoi 54"]).select("name", "method")
     assert_rows(found, [("Studio 55", "unmatched"), ("Studio 45", "unmatched"), ("Studoi 54", "typo")])
