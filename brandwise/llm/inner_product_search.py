@@ -11,6 +11,7 @@ visit. Blocks of queries then meet those bands in tiles of bounded size.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -29,6 +30,8 @@ from brandwise.operators.ordering import number_rows, top_per_group
 _HIGHEST, _LOWEST = np.iinfo(np.int64).max, -np.iinfo(np.int64).max
 # Bounds are worked out in floating point, and so are widened by this share of the product of the lengths.
 _SLACK = 1e-9
+# The lengths at which bands begin are broadcast: at most this many, evenly spaced.
+_MOST_MARKS = 1 << 16
 _QUERIES_AT_ONCE, _VECTORS_AT_ONCE, _COMPONENTS_AT_ONCE = 1024, 512, 1 << 21
 
 
@@ -57,7 +60,7 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int, plan: Sea
     Both tables have (vec_id, vector) with integer components. A query is never matched with its own id, and gets all
     other vectors if there are fewer than ``k``. Ties go to the smaller id. Rows with a null id, vector or component
     take no part, and rows that share an id are one. Shorter vectors count as padded with zeros. Scores beyond 64 bits
-    are held at the end of that range.
+    are held at the end of that range. Other columns are ignored, and an empty table gives no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -140,19 +143,21 @@ def _singular_basis(items: DataFrame, width: int, energy: float) -> tuple[np.nda
 def _with_floors(asked: DataFrame, ordered: DataFrame, rotation: PerWorker, k: int, plan: SearchPlan) -> DataFrame:
     """Add a ``floor`` that each query's k-th best score reaches, and the number of ``bands`` that could reach it."""
 
-    def build(leaders, longest_in_band):
-        return rotation.get().of(leaders), longest_in_band
+    def build(leaders, marks):
+        return rotation.get().of(leaders), marks
 
     def first_search(ids, vectors):
-        leaders, longest_in_band = shared.get()
+        leaders, marks = shared.get()
         queries = rotation.get().of(pa.table({"vec_id": ids, "vector": vectors}))
         floors = np.full(len(ids), -np.inf)
         _raise_floors(floors, _search(queries, leaders, floors, k), k)
         shortest = np.divide(floors, queries.length * (1 + _SLACK), out=np.zeros(len(ids)), where=floors > 0)
-        return floors, np.searchsorted(-longest_in_band, -shortest, side="right")
+        return floors, np.minimum(np.searchsorted(-marks, -shortest, side="right") * stride, n_bands)
 
+    n_bands = math.ceil(ordered.count() / plan.band_rows)
+    stride = n_bands // _MOST_MARKS + 1
     leaders = ordered.where(F.col("place") < plan.leading_rows).select("vec_id", "vector").toArrow()
-    firsts = ordered.where(F.col("place") % plan.band_rows == 0).select("length").toArrow()
+    firsts = ordered.where(F.col("place") % (stride * plan.band_rows) == 0).select("length").toArrow()
     shared = PerWorker(asked.sparkSession, build, leaders, -np.sort(-np.asarray(firsts["length"])))
     routes = batch_function(first_search, "floor double, bands bigint")("vec_id", "vector")
     return with_fields(asked, routes, ["floor", "bands"])

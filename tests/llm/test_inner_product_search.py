@@ -31,7 +31,8 @@ def uneven_vectors(count: int) -> np.ndarray:
 
 
 @pytest.mark.parametrize("plan", [SearchPlan(), SMALL_TILES])
-def test_results_are_exact_among_ties_zeros_and_a_hot_vector(spark, plan):
+def test_results_are_exact_among_ties_zeros_and_a_hot_vector(spark, plan, monkeypatch):
+    monkeypatch.setattr(inner_product_search, "_MOST_MARKS", 4)
     rows = uneven_vectors(900)
     rows[::3], rows[::50], rows[1::7] = rows[3], 0, np.sign(rows[1::7])
     vectors = [(450 - n, vector) for n, vector in enumerate(rows.tolist())]
