@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -126,12 +126,25 @@ def host_and_path(url: Column) -> Column:
     return F.struct(F.translate(host, string.ascii_uppercase, string.ascii_lowercase).alias("host"), path.alias("path"))
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], otherwise: str = ALLOW) -> DataFrame:
+def bare_host_and_path(url: Column) -> Column:
+    """:func:`host_and_path` without what could slip past a rule: a user, a port, a final dot and doubled slashes."""
+    parts = host_and_path(url)
+    host = F.regexp_replace(parts["host"], r"(?s)\A.*@|\.?(:[0-9]*)?\z", "")
+    return F.struct(host.alias("host"), F.regexp_replace(F.concat(F.lit("/"), parts["path"]), "/+", "/").alias("path"))
+
+
+def judge_urls(
+    pages: DataFrame,
+    rules: Sequence[UrlRule],
+    otherwise: str = ALLOW,
+    canonical: Callable[[Column], Column] = host_and_path,
+) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` to rows that have a ``url``, without a shuffle.
 
     The longest rule that fits wins; of equally long ones a block, and then the first by name. Where none fits, as
     for a null or empty URL, ``rule`` is null and the verdict is ``otherwise``. URLs of any length are read whole, and
-    each row is judged by itself, repeated or not. Rules whose automaton would exceed the broadcast limit are refused.
+    each row is judged by itself, repeated or not. Other columns pass through, and no rows give no rows. Rules whose
+    automaton would exceed the broadcast limit are refused.
     """
     ranked = sorted(set(rules), key=lambda rule: (-len(rule.name), rule.verdict != BLOCK, rule.name))
     globs = [rule.glob for rule in ranked]
@@ -149,6 +162,6 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], otherwise: str = ALLO
     # Number -1, for no match, picks the last outcome.
     outcomes = [*((rule.name, rule.verdict) for rule in ranked), (None, otherwise)]
     shared = PerWorker(pages.sparkSession, build, globs, outcomes)
-    parsed = with_fields(pages, host_and_path(F.col("url")), ["host", "path"])
+    parsed = with_fields(pages, canonical(F.col("url")), ["host", "path"])
     judged = batch_function(judge, "rule string, verdict string")(F.concat(F.lit("."), "host", "path"))
     return with_fields(parsed, judged, ["rule", "verdict"])

@@ -7,7 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from brandwise.llm import queries, queries_sql
-from brandwise.llm.url_filter import ALLOW, BLOCK, UrlRule, WildcardAutomaton, judge_urls
+from brandwise.llm.url_filter import ALLOW, BLOCK, UrlRule, WildcardAutomaton, bare_host_and_path, judge_urls
 from brandwise.session import BROADCAST_BYTES, overridden
 from tests.llm.support import assert_matches_corpus_sql, assert_passed_through, with_clashing_columns, write_corpus
 from tests.support import assert_rows, final_plan, frame
@@ -64,6 +64,14 @@ def test_wildcards_ties_repeated_rows_and_further_columns(spark):
     assert {row.verdict for row in judge_urls(pages, []).collect()} == {ALLOW}
 
 
+def test_a_stricter_canonical_form_sees_through_users_ports_and_slashes(spark):
+    urls = ["http://ok.test@Bad.Test.:8080//en//x", "http://bad.test/en/", "http://bad.test@ok.test", None]
+    pages, rules = frame(spark, zip(urls), "url string"), [UrlRule(BLOCK, "bad.test", "/en/")]
+    judged = judge_urls(pages, rules, canonical=bare_host_and_path).select("host", "path", "verdict")
+    expected = [("bad.test", "/en/x", BLOCK), ("bad.test", "/en/", BLOCK), ("ok.test", "/", ALLOW), ("", "/", ALLOW)]
+    assert_rows(judged, expected)
+
+
 def test_malformed_and_oversized_rules_are_refused(spark):
     with pytest.raises(ValueError, match="not a host"):
         UrlRule(BLOCK, "example.com/en")
