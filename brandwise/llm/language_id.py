@@ -59,6 +59,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter is ``und`` with score 0, and so is any text if no language was learned. Ties,
     as for a text in an unknown script, go to the language with the most training words. Equal texts get equal results.
+    Other columns pass through, and no rows give no rows.
     """
     scorer = PerWorker(docs.sparkSession, _Scorer, model.languages, model.features)
     predict = text_function(lambda texts: scorer.get().predict(texts), "lang_pred string, score double")

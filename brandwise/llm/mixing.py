@@ -81,6 +81,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -
     ``max_epochs`` times. Documents without tokens, as with a null or empty text, are never selected. A null name is
     a node like any other. Rows are ordered by a hash of their id, or of their text if they have no id; rows that tie,
     as repeated ones do, are taken or left together. The result does not depend on how the input is partitioned.
+    Other columns pass through, and no rows give no rows.
     """
     tokens = (F.regexp_count(whole_text(), F.lit(WORD)) if tokens is None else tokens).cast("bigint")
     keys = [F.col(level.key) if isinstance(level.key, str) else level.key for level in recipe.levels]

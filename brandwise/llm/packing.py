@@ -74,7 +74,7 @@ def pack_documents(
     of sequences. A null or empty text is the end id alone, and a very long one spreads over many pools. Every row
     is packed, so a repeated row is packed again and a null id is carried along. ``spread_by`` names columns, such as
     a mixture's ``epoch``, that send the repeats of a document to different pools; other columns are ignored. Ties go
-    by id and content, and the result does not depend on how the input is partitioned.
+    by id and content, and the result does not depend on how the input is partitioned. No rows give no pieces.
     """
     row_hash = F.xxhash64("doc_id", "text", *spread_by).alias("row_hash")
     texts = docs.select(row_hash, F.col("doc_id").cast("bigint"), text_bytes().alias("text"))

@@ -85,7 +85,7 @@ def co_train_quality(
 
     A null text is an empty one, a null fact is a category, and null or conflicting labels are ignored. Texts of any
     length are read whole. Without labels every score is one half. Rows without an id are left out, and rows that
-    share an id are one document.
+    share an id are one document. Equal rows get equal scores, other columns are ignored, and no rows give no rows.
     """
     of_text = text_function(lambda texts: [_token_profiles(texts, method.buckets)], "profile binary")
     categories = [bucket_of(method.buckets, F.lit(name), value) for name, value in facts.items()]

@@ -50,7 +50,8 @@ def near_duplicate_groups(docs: DataFrame, method: SimHash = SimHash()) -> DataF
 
     Null and empty texts have fingerprint 0, which links like any other. Texts of any length are read whole. Rows
     without an id are left out, and rows that share an id are one document. Equal fingerprints are merged before any
-    are compared, so a large group of copies costs no more than one document.
+    are compared, so a large group of copies costs no more than one document. Other columns are ignored, and no rows
+    give no rows.
     """
     return _groups(one_row_per_id(docs), method)
 

@@ -99,7 +99,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, ``predicted``, the ``terms`` hit, their summed ``evidence`` and ``n_tokens``, without a shuffle.
 
     Only the ``text`` is read, and all of it. A null or empty text has no evidence and gets the score of that.
-    ``predicted`` is 1 from the threshold up, else 0. Equal texts get equal results, whatever their ids.
+    ``predicted`` is 1 from the threshold up, else 0. Equal texts get equal results, whatever their ids. Other
+    columns pass through, and no rows give no rows.
     """
     shared = PerWorker(docs.sparkSession, _HitFinder, model.terms, model.weights, model.spelling_weights)
     method, curve = model.method, model.curve

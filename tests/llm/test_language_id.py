@@ -40,7 +40,8 @@ def test_known_words_count_first_and_others_back_off(spark):
     draw = random.Random(8)
     training = {"x": prose(draw, 90, "abcd"), "y": prose(draw, 80, "cdeé"), "z": prose(draw, 70, "aé商")}
     texts = [prose(draw, 2, "abcdeé商q") for _ in range(150)]
-    predicted = identify_languages(texts_frame(spark, texts), fit_language_model(frame(spark, training.items(), LABELLED)))
+    model = fit_language_model(frame(spark, training.items(), LABELLED))
+    predicted = identify_languages(texts_frame(spark, texts), model)
     for row in predicted.collect():
         likelihoods = np.exp(plain_log_likelihoods(training, row.text))
         assert likelihoods[list(training).index(row.lang_pred)] == pytest.approx(likelihoods.max(), rel=1e-5)

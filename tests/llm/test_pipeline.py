@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.support import (
     ODD_TEXTS,
@@ -12,7 +14,7 @@ from tests.llm.support import (
     words_of,
     write_corpus,
 )
-from tests.support import frame, rows_of
+from tests.support import assert_rows, frame, rows_of
 
 SPAM, REPETITIVE, COPY, QUOTER, EXCERPT = range(200, 205)
 
@@ -60,3 +62,21 @@ def test_the_stages_one_after_another(spark, tmp_path):
 
 def test_no_documents_give_no_sequences(spark, tmp_path):
     assert not corpus_pipeline.run(spark, write_corpus(tmp_path)).collect()
+
+
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("quality_rules", [9, 9]),
+        ("simhash_near_dedup", [0, 3, 4, 5, 6, 9]),
+        ("substring_dedup", [0, 1, 2, 3, 4, 5, 6, 9]),
+        ("source_mixing", [9, 9]),
+        ("packing", [0, 1, 2, 3, 4, 5, 6, 9, 9, None]),
+    ],
+)
+def test_each_stage_copes_with_odd_rows_that_no_stage_before_it_removed(spark, tmp_path, name, expected):
+    rows = [(n, text, None, None, None) for n, text in enumerate(ODD_TEXTS[: 3 if name == "source_mixing" else None])]
+    rows += [(9, prose(random.Random(1), 30_000), None, None, None)] * 2 + [(None,) * 5]
+    docs = with_clashing_columns(frame(spark, rows, TABLES["documents"]))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, write_corpus(tmp_path))
+    assert_rows((result.where("start = 0") if name == "packing" else result).select("doc_id"), zip(expected))

@@ -84,7 +84,7 @@ def test_boilerplate_in_every_document_is_indexed_once_and_read_in_bounded_batch
 
 
 def test_layout_odd_ids_and_further_columns(spark):
-    rows = [(-5, "a b c"), (2**62, "x\n\ny a\tb  c\nz  !"), (7, "q a b c\n"), (7, "q a b c\n"), (None, "x y a"), (9, None)]
+    rows = [(-5, "a b c"), (2**62, "x\n\ny a\tb  c\nz  !"), *[(7, "q a b c\n")] * 2, (None, "x y a"), (9, None)]
     cleaned = remove_repeated_spans(with_clashing_columns(frame(spark, rows, "doc_id bigint, text string")), 3)
     expected = [(-5, "a b c", 0), (2**62, "x\n\ny z  !", 3), (7, "q", 3), (9, None, 0)]
     assert_rows(cleaned.select("doc_id", "text", "n_removed"), expected)

@@ -2,7 +2,6 @@
 
 import random
 from collections import Counter
-from functools import cache
 
 import pytest
 from hypothesis import given
@@ -11,19 +10,13 @@ from hypothesis import strategies as st
 from brandwise.llm import fuzzy_lexicon, queries
 from brandwise.llm.fuzzy_lexicon import NO_TERM, FuzzyLexicon, allowed_edits
 from brandwise.llm.toxicity import ToxicityMethod, fit_toxicity_model, score_toxicity
+from tests.brute_force import edit_distance
 from tests.llm.support import ODD_TEXTS, assert_passed_through, prose, stored, texts_frame, with_clashing_columns
 from tests.support import final_plan, frame
 
 LABELS = "doc_id bigint, label int"
 
 
-@cache
-def edit_distance(a: str, b: str) -> int:
-    if not a or not b:
-        return len(a + b)
-    return min(edit_distance(a[1:], b) + 1, edit_distance(a, b[1:]) + 1, edit_distance(a[1:], b[1:]) + (a[0] != b[0]))
-
-
 @pytest.fixture(scope="module")
 def model(spark):
     """Two insults, an everyday word one edit from the first, and a toxic text with many near copies."""
