@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import os
 from array import array
-from itertools import batched, chain
+from itertools import batched
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 # Texts on which a tokenizer that pays any heed to white space, or to neighbouring words, gives itself away.
-_PROBES = ("One  two,\tthree's\r\n4 5\x0bsix\x0c(7) ", " a\n\nb ! ? cafe ́x")
-_MOST_CACHED_WORDS = 600_000
-_WORDS_PER_CALL = 4096
+_PROBES = ("One  two,\tthree's\r\n4 5\x0bsix\x0c(7) ", " a\n\nb ! ? cafe \u0301x abcdefghijklmnopqrstuvwxyz")
+_MOST_CACHED_WORDS = 1_200_000
+_WORDS_PER_CALL = 256
+_DIVIDER = b" ~ "
 
 
 class TextEncoder:
@@ -30,8 +34,9 @@ class TextEncoder:
         self.type_code = "H" if max(end_id, *self._tokenizer.get_vocab().values()) <= 0xFFFF else "I"
         self._end = array(self.type_code, [end_id]).tobytes()
         self._known: dict[bytes, bytes] = {}
+        self._divider = self._tokenizer.encode(_DIVIDER.decode(), add_special_tokens=False).ids
         probes = [probe.encode() for probe in _PROBES]
-        self._by_words = self._encode(probes) == [b"".join(self._encode(probe.split())) for probe in probes]
+        self._by_words = len(self._divider) == 1 and self._encode_by_words(probes) == self._encode(probes)
 
     def documents(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text, followed by the id that ends a document."""
@@ -39,15 +44,41 @@ class TextEncoder:
         return [ids + self._end for ids in encoded]
 
     def _encode_by_words(self, texts: list[bytes]) -> list[bytes]:
-        by_text, known = [text.split() for text in texts], self._known
-        for some in batched(set(chain.from_iterable(by_text)).difference(known), _WORDS_PER_CALL):
-            known.update(zip(some, self._encode(list(some))))
-        encoded = [b"".join(map(known.__getitem__, words)) for words in by_text]
-        # Frequent words are met early, so it is the newest that go.
-        while len(known) > _MOST_CACHED_WORDS:
-            known.popitem()
+        by_text = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+        words = by_text.flatten().view(pa.binary()).dictionary_encode()
+        vocabulary = words.dictionary.to_numpy(zero_copy_only=False)
+        ids = np.fromiter(map(self._known.get, vocabulary), object)
+        is_new = np.equal(ids, None)
+        learnt = self._encode_new_words(vocabulary[is_new].tolist())
+        ids[is_new] = np.fromiter(map(learnt.get, vocabulary[is_new]), object)
+        # Frequent words are met early, so a full cache is left as it is.
+        if len(self._known) + len(learnt) <= _MOST_CACHED_WORDS:
+            self._known.update(learnt)
+        pieces = pa.array(ids, pa.binary()).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(by_text.offsets, pieces), b"").to_pylist()
+
+    def _encode_new_words(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """Words of a-z need no normalising and go straight to the model. Others are encoded many to a call."""
+        tokenize, encoded, others = self._tokenizer.model.tokenize, {}, []
+        for word in words:
+            if word.isalpha() and word.islower():
+                encoded[word] = array(self.type_code, [token.id for token in tokenize(word.decode())]).tobytes()
+            else:
+                others.append(word)
+        for some in batched(others, _WORDS_PER_CALL):
+            encoded.update(zip(some, self._encode_together(some)))
         return encoded
 
+    def _encode_together(self, words: tuple[bytes, ...]) -> list[bytes]:
+        """The ids are cut at the dividers between the words, unless some word has that id too."""
+        (packed,) = self._encode([_DIVIDER.join(words)])
+        ids = np.frombuffer(packed, self.type_code)
+        cuts = np.flatnonzero(ids == self._divider[0]) * ids.itemsize
+        if len(cuts) != len(words) - 1:
+            return self._encode(list(words))
+        starts, stops = [0, *(cuts + ids.itemsize).tolist()], [*cuts.tolist(), len(packed)]
+        return [packed[start:stop] for start, stop in zip(starts, stops)]
+
     def _encode(self, texts: list[bytes]) -> list[bytes]:
         decoded = [text.decode(errors="replace") for text in texts]
         encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
