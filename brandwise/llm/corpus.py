@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from brandwise.llm.frames import SideTable
 from brandwise.llm.mixing import Level, Recipe, mapped
+from brandwise.llm.quality_rules import fit_log_ratios
 from brandwise.llm.url_filter import ALLOW, BLOCK, UrlRule
 from brandwise.session import with_recommended_settings
 
@@ -35,10 +36,11 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return with_recommended_settings(spark).read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
 
 
-def trusted_among(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents whose ``quality`` is labelled 1."""
-    good = SideTable(labels.where(F.col("quality") == 1).select("doc_id"), "trusted-ids")
-    return good.joined_to(docs, "doc_id", "left_semi")
+def likeness_to_labelled_good(docs: DataFrame, labels: DataFrame) -> list[int]:
+    """The n-gram log ratios of the documents whose ``quality`` is labelled 1 against all the documents."""
+    good = labels.where(F.col("quality") == 1).select("doc_id", F.lit(True).alias("is_good")).distinct()
+    marked = SideTable(good, "trusted-ids").joined_to(docs.select("doc_id", "text"), "doc_id", "left")
+    return fit_log_ratios(marked, is_trusted=F.col("is_good"))
 
 
 def domain() -> Column:

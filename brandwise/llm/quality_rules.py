@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brandwise.functions.numbers import bucket_of, constant_array
+from brandwise.functions.numbers import constant_array
 from brandwise.llm.frames import WORD, let, matches, whole_text, with_fields
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -35,20 +35,24 @@ class QualityRules:
     min_log_ratio: float = -0.3
 
 
-def fit_log_ratios(raw: DataFrame, trusted: DataFrame, buckets: int = 16_384, smoothing: float = 5.0) -> list[int]:
-    """For each bucket, ``ln(trusted probability / raw probability)`` in units of 0.0001, counted over all texts.
+def fit_log_ratios(
+    docs: DataFrame, is_trusted: Column, is_raw: Column | bool = True, bucket_bits: int = 14, smoothing: float = 5.0
+) -> list[int]:
+    """For each bucket, ``ln(trusted probability / raw probability)`` in units of 0.0001, from one pass over all texts.
 
-    The trusted counts get ``smoothing`` more in every bucket, and the raw multinomial is mixed with the same share of
-    the uniform one. So ratios go to zero where trusted text is scarce, and are all zero if either table has no text.
-    Each task sends at most one row per bucket.
+    Trusted texts from outside the corpus are given as further rows that are not ``is_raw``. The trusted counts get
+    ``smoothing`` more in every bucket, and the raw multinomial is mixed with the same share of the uniform one. So
+    ratios go to zero where trusted text is scarce, and are all zero if either kind is missing. Each task sends at most
+    one row per bucket.
     """
-
-    def ngrams(docs: DataFrame, is_trusted: bool) -> DataFrame:
-        bucket = F.explode_outer(_ngram_buckets(whole_text(), buckets))
-        return docs.select(bucket.alias("bucket"), F.lit(is_trusted).alias("is_trusted")).dropna()
-
-    counts = ngrams(raw, False).union(ngrams(trusted, True)).groupBy("bucket")
-    counts = counts.agg(F.count_if("is_trusted").alias("trusted"), F.count_if(~F.col("is_trusted")).alias("raw"))
+    buckets = 1 << bucket_bits
+    kinds = [is_trusted.alias("is_trusted"), F.lit(is_raw).alias("is_raw")]
+    tokens = docs.select(matches(whole_text(), _TOKEN).alias("tokens"), *kinds)
+    # In generated code, all rows of a text share its array of tokens; it is not copied for each.
+    tokens = tokens.select("*", F.posexplode_outer("tokens").alias("place", "token")).where(F.isnotnull("token"))
+    bucket = F.stack(F.lit(2), *_buckets_at(F.col("tokens"), F.col("token"), F.col("place"), buckets))
+    counts = tokens.withColumn("bucket", bucket).groupBy("bucket")
+    counts = counts.agg(F.count_if("is_trusted").alias("trusted"), F.count_if("is_raw").alias("raw"))
     all_buckets = Window.partitionBy()
     expected = F.col("raw") * F.try_divide(F.sum("trusted").over(all_buckets), F.sum("raw").over(all_buckets))
     log_ratio = F.ln((F.col("trusted") + smoothing) / (expected + smoothing))
@@ -61,16 +65,20 @@ def apply_quality_rules(docs: DataFrame, log_ratios: Sequence[int], rules: Quali
 
     ``base_failed`` says that the text is too short or too repetitive. A null text is an empty one: its statistics
     and score are 0, and it is too short. Texts of any length are read whole. A score that equals the threshold
-    passes, and equal texts get equal verdicts, whatever their ids.
+    passes, and equal texts get equal verdicts, whatever their ids. Other columns pass through; no rows give no rows.
     """
     ratios = constant_array(log_ratios, "bigint")
 
-    def mean_ratio(buckets: Column) -> Column:
-        summed = F.aggregate(buckets, F.lit(0).cast("bigint"), lambda so_far, bucket: so_far + ratios[bucket])
-        return F.struct(summed * _NATS_PER_UNIT / F.greatest(F.size(buckets), F.lit(1)))
+    def mean_ratio(tokens: Column) -> Column:
+        def ratio_at(token: Column, place: Column) -> Column:
+            unigram, bigram = _buckets_at(tokens, token, place, len(log_ratios))
+            return ratios[unigram] + ratios[bigram]
+
+        summed = F.aggregate(F.transform(tokens, ratio_at), F.lit(0).cast("bigint"), lambda so_far, more: so_far + more)
+        return F.struct(summed * _NATS_PER_UNIT / F.greatest(2 * F.size(tokens), F.lit(1)))
 
     measured = with_fields(docs, text_statistics(whole_text()), STATISTICS)
-    scored = with_fields(measured, let(_ngram_buckets(whole_text(), len(log_ratios)), mean_ratio), ["log_ratio"])
+    scored = with_fields(measured, let(matches(whole_text(), _TOKEN), mean_ratio), ["log_ratio"])
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     base_failed = (F.col("n_words") < rules.min_words) | too_repetitive
     kept = ~base_failed & (F.col("log_ratio") >= rules.min_log_ratio)
@@ -131,10 +139,7 @@ def _with_repeated_key(entries: Column, key: Callable[[Column], Column]) -> Colu
     return let(F.sort_array(entries), repeated)
 
 
-def _ngram_buckets(text: Column, buckets: int) -> Column:
-    def of_tokens(tokens: Column) -> Column:
-        unigrams = F.transform(tokens, lambda token: bucket_of(buckets, token))
-        bigrams = F.transform(F.slice(tokens, 2, F.size(tokens)), lambda token, i: bucket_of(buckets, tokens[i], token))
-        return F.concat(unigrams, bigrams)
-
-    return let(matches(text, _TOKEN), of_tokens)
+def _buckets_at(tokens: Column, token: Column, place: Column, buckets: int) -> list[Column]:
+    """The buckets of a token and of the bigram that it ends. The first token's bigram is with the start of the text."""
+    hashes = F.hash(token), F.hash(F.lit(0), F.get(tokens, place - 1), token)
+    return [hashed.bitwiseAND(buckets - 1) for hashed in hashes]

@@ -13,7 +13,7 @@ from brandwise.llm.language_id import fit_language_model, identify_languages
 from brandwise.llm.mixing import mix_sources
 from brandwise.llm.packing import pack_documents
 from brandwise.llm.quality_classifier import co_train_quality, page_facts
-from brandwise.llm.quality_rules import STATISTICS, apply_quality_rules, fit_log_ratios
+from brandwise.llm.quality_rules import STATISTICS, apply_quality_rules
 from brandwise.llm.simhash import near_duplicate_groups
 from brandwise.llm.substring_dedup import remove_repeated_spans
 from brandwise.llm.toxicity import fit_toxicity_model, score_toxicity
@@ -87,9 +87,8 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     Columns: doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept, log_ratio
     """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    trusted = corpus.trusted_among(docs, read_corpus_table(spark, sf_dir, "labels"))
-    judged = apply_quality_rules(docs, fit_log_ratios(docs, trusted))
-    return judged.select("doc_id", *STATISTICS, "base_failed", "kept", "log_ratio")
+    log_ratios = corpus.likeness_to_labelled_good(docs, read_corpus_table(spark, sf_dir, "labels"))
+    return apply_quality_rules(docs, log_ratios).select("doc_id", *STATISTICS, "base_failed", "kept", "log_ratio")
 
 
 def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from brandwise.llm import corpus
 from brandwise.llm.frames import WORD, store
 from brandwise.llm.mixing import mix_sources
 from brandwise.llm.packing import pack_documents
-from brandwise.llm.quality_rules import apply_quality_rules, fit_log_ratios
+from brandwise.llm.quality_rules import apply_quality_rules
 from brandwise.llm.queries import with_checksums
 from brandwise.llm.simhash import drop_near_duplicates
 from brandwise.llm.substring_dedup import remove_repeated_spans
@@ -26,8 +26,7 @@ _READ_BY_OPERATORS = ("doc_id", "text", "lang", "source", "n_chars")
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are too short (null texts too), too repetitive, or unlike those labelled good."""
-    trusted = corpus.trusted_among(docs, corpus.read_corpus_table(spark, sf_dir, "labels"))
-    log_ratios = fit_log_ratios(docs, trusted)
+    log_ratios = corpus.likeness_to_labelled_good(docs, corpus.read_corpus_table(spark, sf_dir, "labels"))
     return _same_columns(docs, lambda rows: apply_quality_rules(rows, log_ratios).where("kept"))
 
 
