@@ -45,8 +45,8 @@ def remove_repeated_spans(
     ``removed_spans`` (disjoint ranges of word positions, from ``start`` up to ``stop``) and ``n_removed``.
 
     A text without repeats is unchanged, be it null, empty or very long; a wholly repeated one becomes empty. Rows
-    without an id are left out, and rows that share an id are one document. ``shard_words`` (the usual size of a
-    shard) and ``most_surroundings`` (see :mod:`passage_routing`) affect speed and memory only.
+    without an id are left out, rows that share an id are one document, and no rows give no rows. ``shard_words`` (the
+    usual size of a shard) and ``most_surroundings`` (see :mod:`passage_routing`) affect speed and memory only.
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
@@ -126,11 +126,14 @@ def _index(references: pa.Table) -> SuffixAutomaton:
 def _stream(
     readers: pa.Table | pa.RecordBatch, automaton_of: Callable[[int], SuffixAutomaton], min_words: int
 ) -> pa.RecordBatch:
-    spans = [
-        {"doc_id": row["doc_id"], "start": row["offset"] + start, "stop": row["offset"] + stop}
-        for row in readers.to_pylist()
-        for start, stop in automaton_of(row["shard"]).maximal_spans(row["text"].split(), row["doc_id"], min_words)
-    ]
+    """A reader's maximal matches with many near copies overlap, and are joined before they leave the task."""
+    spans = []
+    for row in readers.to_pylist():
+        covered = -1
+        for start, stop in automaton_of(row["shard"]).maximal_spans(row["text"].split(), row["doc_id"], min_words):
+            if start > covered:
+                spans.append({"doc_id": row["doc_id"], "start": row["offset"] + start})
+            spans[-1]["stop"], covered = row["offset"] + stop, stop
     return pa.RecordBatch.from_pylist(spans, pa.schema({"doc_id": pa.int64(), "start": pa.int32(), "stop": pa.int32()}))
 
 
