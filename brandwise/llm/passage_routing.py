@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from brandwise.functions.numbers import floor_div
 from brandwise.llm.frames import SideTable, store, text_bytes
 from brandwise.llm.workers import arrow_schema, runs_of
+from brandwise.operators.skew import lookup
 from brandwise.sources.scratch import ScratchTable
 
 # What a routed passage is for: to be indexed, to be streamed through the index, or to be routed again.
@@ -75,10 +76,8 @@ def _shared_segments(texts: DataFrame, window: int, anchor_words: int) -> Scratc
         )
         home = F.xxhash64("first_doc", floor_div(F.col("place"), _HOME_WORDS))
         in_several = anchors.where(F.col("first_doc") < F.col("last_doc"))
-        homes = SideTable(in_several.withColumn("home", home).drop("place"), "homes")
-        shared = store(homes.joined_to(segments, "anchor"), "shared-segments")
-    homes.drop()
-    return shared
+        with store(in_several.withColumn("home", home).drop("place"), "homes") as homes:
+            return store(lookup(segments, homes, "anchor"), "shared-segments")
 
 
 def _assign_roles(shared: DataFrame, most_surroundings: int | None) -> DataFrame:
