@@ -146,7 +146,7 @@ def _cut_shortest(waiting: list[list[Piece]], tiers: Sequence[int], gap: int) ->
 
 def _chunks(batch: pa.RecordBatch, encoder: TextEncoder, longest: int) -> Iterator[tuple]:
     """Each document's ids, cut into full windows of the longest tier and a remainder."""
-    encoded = chain.from_iterable(map(encoder.documents, runs_of(batch["text"])))
+    encoded = chain.from_iterable(map(encoder.documents, runs_of(batch["text"], run_bytes=8 << 20)))
     for row_hash, doc_id, packed in zip(batch["row_hash"].to_pylist(), batch["doc_id"].to_pylist(), encoded):
         ids = np.frombuffer(packed, encoder.type_code)
         for start in range(0, len(ids), longest):

@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import os
+import re
 from array import array
+from functools import lru_cache
 from itertools import batched
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-# Texts on which a tokenizer that pays any heed to white space, or to neighbouring words, gives itself away.
-_PROBES = ("One  two,\tthree's\r\n4 5\x0bsix\x0c(7) ", " a\n\nb ! ? cafe \u0301x abcdefghijklmnopqrstuvwxyz")
-_MOST_CACHED_WORDS = 1_200_000
-_WORDS_PER_CALL = 256
-_DIVIDER = b" ~ "
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_PLAIN_WORD = re.compile(f"([{_LATIN_LETTERS}]+)([!#$%&*,.:;?]*)")
+# Texts on which a tokenizer that pays any heed to white space, or to neighbouring characters, gives itself away.
+_PROBES = ("One  two,\tthree's\r\n4 5\x0bsix\x0c(7) ", f" a\n\nb ! ? cafe \u0301x {_LATIN_LETTERS}!#$%&*,.:;?")
+_MOST_CACHED_BYTES = 64 << 20
+_TEXTS_PER_CALL = 256
 
 
 class TextEncoder:
@@ -33,53 +35,53 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self.type_code = "H" if max(end_id, *self._tokenizer.get_vocab().values()) <= 0xFFFF else "I"
         self._end = array(self.type_code, [end_id]).tobytes()
-        self._known: dict[bytes, bytes] = {}
-        self._divider = self._tokenizer.encode(_DIVIDER.decode(), add_special_tokens=False).ids
-        probes = [probe.encode() for probe in _PROBES]
-        self._by_words = len(self._divider) == 1 and self._encode_by_words(probes) == self._encode(probes)
+        self._as_model_sees = {ord(letter): self._prepared(letter) for letter in _LATIN_LETTERS}
+        self._known_words = self._known_ids = pa.array([], pa.binary())
+        added = [token.content * 2 for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probes = [probe.encode() for probe in (*_PROBES, *added)]
+        self._by_words = self._encode_by_words(probes) == self._encode(probes)
 
     def documents(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text, followed by the id that ends a document."""
-        encoded = self._encode_by_words(texts) if self._by_words else self._encode(texts)
+        encoded = self._encode_by_words(texts) if texts and self._by_words else self._encode(texts)
         return [ids + self._end for ids in encoded]
 
     def _encode_by_words(self, texts: list[bytes]) -> list[bytes]:
         by_text = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
         words = by_text.flatten().view(pa.binary()).dictionary_encode()
-        vocabulary = words.dictionary.to_numpy(zero_copy_only=False)
-        ids = np.fromiter(map(self._known.get, vocabulary), object)
-        is_new = np.equal(ids, None)
-        learnt = self._encode_new_words(vocabulary[is_new].tolist())
-        ids[is_new] = np.fromiter(map(learnt.get, vocabulary[is_new]), object)
+        # The cache is looked up among these few words, as their hash table is much quicker to build than its own.
+        place = pc.index_in(self._known_words, words.dictionary)
+        ids = self._known_ids.take(pc.inverse_permutation(place, max_index=len(words.dictionary) - 1))
+        new_words = words.dictionary.filter(ids.is_null())
+        new_ids = pa.array(self._encode_new_words(new_words.to_numpy(zero_copy_only=False).tolist()), pa.binary())
         # Frequent words are met early, so a full cache is left as it is.
-        if len(self._known) + len(learnt) <= _MOST_CACHED_WORDS:
-            self._known.update(learnt)
-        pieces = pa.array(ids, pa.binary()).take(words.indices)
+        if self._known_words.nbytes + self._known_ids.nbytes < _MOST_CACHED_BYTES:
+            self._known_words = pa.concat_arrays([self._known_words, new_words])
+            self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        pieces = pc.replace_with_mask(ids, ids.is_null(), new_ids).take(words.indices)
         return pc.binary_join(pa.ListArray.from_arrays(by_text.offsets, pieces), b"").to_pylist()
 
-    def _encode_new_words(self, words: list[bytes]) -> dict[bytes, bytes]:
-        """Words of a-z need no normalising and go straight to the model. Others are encoded many to a call."""
-        tokenize, encoded, others = self._tokenizer.model.tokenize, {}, []
-        for word in words:
-            if word.isalpha() and word.islower():
-                encoded[word] = array(self.type_code, [token.id for token in tokenize(word.decode())]).tobytes()
-            else:
-                others.append(word)
-        for some in batched(others, _WORDS_PER_CALL):
-            encoded.update(zip(some, self._encode_together(some)))
-        return encoded
+    def _encode_new_words(self, words: list[bytes]) -> list[bytes]:
+        """Normalising and splitting take most of a tokenizer's time. Plain words go straight to its model."""
+        tokenize, encode = self._tokenizer.model.tokenize, lru_cache(lambda text: self._encode([text])[0])
 
-    def _encode_together(self, words: tuple[bytes, ...]) -> list[bytes]:
-        """The ids are cut at the dividers between the words, unless some word has that id too."""
-        (packed,) = self._encode([_DIVIDER.join(words)])
-        ids = np.frombuffer(packed, self.type_code)
-        cuts = np.flatnonzero(ids == self._divider[0]) * ids.itemsize
-        if len(cuts) != len(words) - 1:
-            return self._encode(list(words))
-        starts, stops = [0, *(cuts + ids.itemsize).tolist()], [*cuts.tolist(), len(packed)]
-        return [packed[start:stop] for start, stop in zip(starts, stops)]
+        def ids_of(word: bytes) -> bytes:
+            plain = _PLAIN_WORD.fullmatch(word.decode(errors="replace"))
+            if not plain:
+                return encode(word)
+            ids = array(self.type_code, [token.id for token in tokenize(plain[1].translate(self._as_model_sees))])
+            return ids.tobytes() + encode(plain[2].encode())
+
+        return list(map(ids_of, words))
+
+    def _prepared(self, text: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return text if splitter is None else "".join(piece for piece, _ in splitter.pre_tokenize_str(text))
 
     def _encode(self, texts: list[bytes]) -> list[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return [array(self.type_code, encoding.ids).tobytes() for encoding in encodings]
+        return [
+            array(self.type_code, encoding.ids).tobytes()
+            for some in batched((text.decode(errors="replace") for text in texts), _TEXTS_PER_CALL)
+            for encoding in self._tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
+        ]

@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-_RUN_BYTES = 2 << 20
-
 
 class PerWorker:
     """An object that each Python worker builds once from broadcast plain data, and keeps from task to task.
@@ -51,13 +49,13 @@ def batch_function(compute: Callable[..., Iterable[Any]], columns: str) -> Calla
     return F.arrow_udf(of_batch, StructType.fromDDL(columns))
 
 
-def runs_of(texts: pa.Array) -> Iterator[list[bytes]]:
-    """The texts of a batch in runs of about two megabytes, so that their words are never all held at once."""
+def runs_of(texts: pa.Array, run_bytes: int = 2 << 20) -> Iterator[list[bytes]]:
+    """The texts of a batch in runs of about ``run_bytes``, so that their words are never all held at once."""
     run, size = [], 0
     for text in texts:
         run.append(text.as_py())
         size += len(run[-1])
-        if size >= _RUN_BYTES:
+        if size >= run_bytes:
             yield run
             run, size = [], 0
     if run:

@@ -19,7 +19,7 @@ from tests.llm.support import ODD_TEXTS, prose, stored, texts_frame, with_clashi
 from tests.support import frame, rows_of
 
 PLAN = PackingPlan(tiers=(8, 32, 128), ranks=2, pool_bytes=20_000)
-TRICKY_PIECES = [*" \t\n\r\x0b\x0c\x1c\x85\u00a0\u0301'sΣİ1a.~", "<|endoftext|>", "'ll", "\U0001f35c"]
+TRICKY_PIECES = [*" \t\n\r\x0b\x0c\x1c\x85\u00a0\u0301'sΣİÉßµª1a.!", "<|endoftext|>", "'ll", "\U0001f35c"]
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
