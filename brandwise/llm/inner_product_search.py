@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -39,7 +39,7 @@ _QUERIES_AT_ONCE, _VECTORS_AT_ONCE, _COMPONENTS_AT_ONCE = 1024, 512, 1 << 21
 class SearchPlan:
     """The sizes of a band, of a block of queries and of the broadcast, and the energy in the leading coordinates.
 
-    They affect speed and memory only.
+    They affect speed and memory only. Bands are made smaller where there would not be one for every core.
     """
 
     band_rows: int = 8192
@@ -65,6 +65,8 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int, plan: Sea
     if k < 1:
         raise ValueError("k must be at least 1")
     items, asked = (store(_usable(rows), "vectors", width=F.max(F.size("vector"))) for rows in (vectors, queries))
+    rows_per_core = items.count // vectors.sparkSession.sparkContext.defaultParallelism + 1
+    plan = replace(plan, band_rows=min(plan.band_rows, rows_per_core))
     with items, asked:
         width = max(items.measured["width"] or 1, asked.measured["width"] or 1)
         rotation = PerWorker(vectors.sparkSession, _Rotation, *_singular_basis(items.rows, width, plan.head_energy))
