@@ -22,7 +22,7 @@ from brandwise.model import FactorModel
 from brandwise.operators.filters import is_train, is_valid, mark_selected, of_brands
 from brandwise.operators.ordering import number_rows, positions_within
 from brandwise.operators.scoring import rank_brands
-from brandwise.operators.skew import lookup
+from brandwise.operators.skew import lookup, restricted
 
 
 def selected_purchases(matrix: DataFrame, selected: DataFrame) -> DataFrame:
@@ -67,8 +67,9 @@ def place_in_both_lists(purchase_lists: DataFrame, ranked_lists: DataFrame, sele
         F.collect_list(F.when(is_valid() & F.col("allow_listed"), F.col("brand_id"))).alias("bought"),
         F.bool_or(is_train()).alias("any_brand"),
     )
+    buyers_lists = restricted(ranked_lists, purchase_lists.where(is_valid()).select("cust_id"))
     # Lists compress so well that their size on disk would tempt the planner into broadcasting them.
-    paired = _buyers(purchases).join(ranked_lists.hint("merge"), "cust_id", "left")
+    paired = _buyers(purchases).join(buyers_lists.hint("merge"), "cust_id", "left")
     return _placements(
         paired.withColumn("history", F.map_keys("places")),
         position_in_list(),

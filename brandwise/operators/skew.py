@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brandwise.functions.numbers import bucket_of, ceil_div
+from brandwise.operators.sieve import Sieve
 from brandwise.session import BROADCAST_BYTES, BROADCAST_ROWS
 from brandwise.sources.filesystem import Location, count_input_files
 
@@ -52,10 +53,27 @@ def lookup_totals(rows: DataFrame, totals: DataFrame, on: str | Sequence[str], h
     return lookup(rows, totals.hint("rebalance"), on, how)
 
 
+def lookup_sparse(rows: DataFrame, table: DataFrame, count: int, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """:func:`lookup` in a table of ``count`` rows, which shuffles only the rows that may have a partner there.
+
+    A left or anti join reads ``rows`` twice for this, so they should be stored ones.
+    """
+    sieve = Sieve(table.select(*on), count)
+    joined = lookup(sieve.passed(rows), table, on, how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(sieve.held_back(rows), allowMissingColumns=True)
+
+
 def restricted(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of a large table that match a row of ``keys``. If those are few, the table is not shuffled."""
-    wanted = broadcast_if_small(keys.distinct().hint("rebalance"))
-    return lookup(stored, wanted, keys.columns, "left_semi").select(*stored.columns)
+    """The rows of a large table that match a row of ``keys``.
+
+    If the keys are few, the table is not shuffled. Otherwise only what passes their :class:`Sieve` is.
+    """
+    distinct = keys.distinct().hint("rebalance")
+    wanted = broadcast_if_small(distinct)
+    likely = Sieve(distinct, distinct.count()).passed(stored) if wanted is distinct else stored
+    return lookup(likely, wanted, keys.columns, "left_semi").select(*stored.columns)
 
 
 def hot_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
