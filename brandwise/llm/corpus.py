@@ -39,7 +39,7 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def likeness_to_labelled_good(docs: DataFrame, labels: DataFrame) -> list[int]:
     """The n-gram log ratios of the documents whose ``quality`` is labelled 1 against all the documents."""
     good = labels.where(F.col("quality") == 1).select("doc_id", F.lit(True).alias("is_good")).distinct()
-    marked = SideTable(good, "trusted-ids").joined_to(docs.select("doc_id", "text"), "doc_id", "left")
+    marked = SideTable(good, "trusted-ids").joined_to_texts(docs.select("doc_id", "text"), how="left")
     return fit_log_ratios(marked, is_trusted=F.col("is_good"))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from brandwise.functions.numbers import total
 from brandwise.operators.ordering import draw_by_hash
-from brandwise.operators.skew import lookup
+from brandwise.operators.skew import lookup, lookup_sparse
 from brandwise.session import BROADCAST_BYTES, BROADCAST_ROWS, overridden
 from brandwise.sources.scratch import ScratchTable
 
@@ -74,6 +74,12 @@ class SideTable:
         """``rows`` joined to this table."""
         return lookup(rows, F.broadcast(self.rows) if self._is_small else self.rows, on, how)
 
+    def joined_to_texts(self, docs: DataFrame, on: Sequence[str] = ("doc_id",), how: str = "inner") -> DataFrame:
+        """:meth:`joined_to` for stored documents. If it takes a shuffle, texts that have no row here stay out of it."""
+        if self._is_small:
+            return self.joined_to(docs, on, how)
+        return lookup_sparse(docs, self.rows, self.count, on, how)
+
     def drop(self) -> None:
         """Free the space, once nothing will read these rows again."""
         self._stored.drop()

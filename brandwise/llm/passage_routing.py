@@ -58,7 +58,7 @@ def _route(texts: DataFrame, window: int, anchor_words: int, most_surroundings:
         cuts = _join_overlapping(marked).groupBy("doc_id", "offset").agg(F.collect_list("cut").alias("cuts"))
         wanted = SideTable(cuts, "cuts", row_bytes=64 + 48 * F.size("cuts"))
     schema = arrow_schema(_PASSAGES)
-    with_cuts = wanted.joined_to(texts, ["doc_id", "offset"])
+    with_cuts = wanted.joined_to_texts(texts, ["doc_id", "offset"])
     passages = with_cuts.mapInArrow(lambda batches: _cut_passages(batches, schema), _PASSAGES)
     routed = store(passages, "passages", crowded=F.count_if(F.col("role") == CROWDED))
     wanted.drop()

@@ -60,7 +60,7 @@ def drop_near_duplicates(docs: DataFrame, method: SimHash = SimHash()) -> DataFr
     """The rows of ``docs`` that have the smallest id of their group in :func:`near_duplicate_groups`."""
     docs = one_row_per_id(docs)
     later = _groups(docs, method).where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return SideTable(later, "near-duplicates").joined_to(docs, "doc_id", "left_anti")
+    return SideTable(later, "near-duplicates").joined_to_texts(docs, how="left_anti")
 
 
 def _groups(docs: DataFrame, method: SimHash) -> DataFrame:

@@ -59,7 +59,7 @@ def remove_repeated_spans(
     repeats = SideTable(by_doc, "spans", row_bytes=48 + 32 * F.size(name))
     for table in routed:
         table.drop()
-    return _without_spans(repeats.joined_to(docs, "doc_id", "left"), name)
+    return _without_spans(repeats.joined_to_texts(docs, how="left"), name)
 
 
 def _deal_into_shards(passages: DataFrame, shard_words: int) -> DataFrame:

@@ -81,7 +81,7 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, method: ToxicityMetho
     terms are known, and one plain use of a term flags a text.
     """
     texts = one_row_per_id(docs.select("doc_id", "text"))
-    labelled = label_sample(labels, texts, method.most_labelled).joined_to(texts, "doc_id")
+    labelled = label_sample(labels, texts, method.most_labelled).joined_to_texts(texts)
     with store(labelled.select("label", "text").distinct(), "examples") as examples:
         uses = store(_word_uses(examples), "word-uses", toxic=total("toxic"), clean=total("clean"))
         toxic, clean = uses.measured["toxic"], uses.measured["clean"]
