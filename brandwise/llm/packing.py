@@ -23,8 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brandwise.functions.numbers import bucket_of, total
-from brandwise.llm.frames import text_bytes
+from brandwise.functions.numbers import bucket_of, every_bucket, total
+from brandwise.llm.frames import SideTable, text_bytes
 from brandwise.llm.token_ids import TextEncoder
 from brandwise.llm.workers import PerWorker, arrow_schema, runs_of
 
@@ -33,6 +33,8 @@ _PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, token_ids binary, "
     "sequence_id bigint, offset bigint, context int, step_id bigint, rank int"
 )
+# Equal rows share a pool up to this number; more of them are dealt out like different rows.
+_MOST_REPEATS_PER_POOL = 16
 
 
 @dataclass(frozen=True)
@@ -72,14 +74,20 @@ def pack_documents(
 
     Per pool, at most one sequence is not full, and that is of the longest tier; at most one step per tier is short
     of sequences. A null or empty text is the end id alone, and a very long one spreads over many pools. Every row
-    is packed, so a repeated row is packed again and a null id is carried along. ``spread_by`` names columns, such as
-    a mixture's ``epoch``, that send the repeats of a document to different pools; other columns are ignored. Ties go
-    by id and content, and the result does not depend on how the input is partitioned. No rows give no pieces.
+    is packed, so a null id is carried along and a repeated row is packed again, over many pools if it is frequent.
+    ``spread_by`` names columns, such as a mixture's ``epoch``, that send even a few repeats of a document to different
+    pools; other columns are ignored. Ties go by id and content, and the result does not depend on how the input is
+    partitioned. No rows give no pieces.
     """
     row_hash = F.xxhash64("doc_id", "text", *spread_by).alias("row_hash")
     texts = docs.select(row_hash, F.col("doc_id").cast("bigint"), text_bytes().alias("text"))
     # The allowance per row keeps a pool of very short texts as small as any other.
-    (size,) = texts.agg(total(F.length("text").cast("bigint") + 64)).first()
+    row_bytes = F.length("text").cast("bigint") + 64
+    alike = texts.groupBy("row_hash").agg(F.sum(row_bytes).alias("size"), F.count("*").alias("repeats"))
+    is_frequent = F.col("repeats") > _MOST_REPEATS_PER_POOL
+    size, any_frequent = alike.agg(total("size"), F.bool_or(is_frequent)).first()
+    if any_frequent:
+        texts = _told_apart(texts, SideTable(alike.where(is_frequent).select("row_hash"), "frequent-rows"))
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     encoder = PerWorker(docs.sparkSession, TextEncoder, definition, plan.end_id)
     chunk_schema, piece_schema = arrow_schema(_CHUNKS), arrow_schema(_PIECES)
@@ -130,6 +138,20 @@ def balance_steps(windows: list[list[Piece]], ranks: int, per_rank: int) -> Iter
     return (list(zip(back_and_forth, step)) for step in batched(by_cost, ranks * per_rank))
 
 
+def _told_apart(texts: DataFrame, frequent: SideTable) -> DataFrame:
+    """The same rows, with a ``row_hash`` of its own for each repeat of a frequent one.
+
+    Equal rows have nothing to salt them by. So n of them are counted into one, which goes to about sqrt(n) lots that
+    each make their share of the repeats again, by number.
+    """
+    counted = frequent.joined_to(texts, "row_hash", "left_semi").groupBy(*texts.columns).count()
+    lots, cores = F.ceil(F.sqrt("count")), texts.sparkSession.sparkContext.defaultParallelism
+    dealt = counted.withColumn("lot", every_bucket(lots)).repartition(cores, "row_hash", "lot")
+    repeats = dealt.withColumn("repeat", F.explode(F.sequence(F.col("lot").cast("bigint"), F.col("count") - 1, lots)))
+    renamed = repeats.withColumn("row_hash", F.xxhash64("row_hash", "repeat")).select(*texts.columns)
+    return frequent.joined_to(texts, "row_hash", "left_anti").unionByName(renamed)
+
+
 def _take_best_fit(waiting: list[list[Piece]], gap: int) -> Piece | None:
     for pieces in reversed(waiting):
         if fitting := bisect_right(pieces, gap, key=attrgetter("length")):

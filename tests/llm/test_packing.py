@@ -101,6 +101,22 @@ def test_repeated_rows_and_rows_without_an_id_are_packed_too(spark):
     assert Counter(map(tuple, pieces.collect())) == {(1, 2, 128): 2, (None, 1, 128): 1}
 
 
+def test_a_row_that_is_most_of_the_table_is_spread_over_the_pools(spark):
+    draw = random.Random(9)
+    rows = [*[(1, prose(draw, 30))] * 1500, *[(None, None)] * 17, *((n, prose(draw, 30)) for n in range(2, 300))]
+    docs = frame(spark, rows, "doc_id bigint, text string")
+    pieces = pack_documents(docs, tokenizer_file(), PLAN)
+    by_doc, by_pool, expected = Counter(), Counter(), Counter()
+    for piece in pieces.collect():
+        by_doc[piece.doc_id] += piece.length
+        by_pool[piece.sequence_id >> 32] += piece.length
+    for (doc_id, _), ids in zip(rows, ids_of(text for _, text in rows)):
+        expected[doc_id] += len(ids)
+    assert by_doc == expected
+    assert len(by_pool) > 10 and max(by_pool.values()) < 1.5 * by_pool.total() / len(by_pool)
+    assert rows_of(pack_documents(docs.repartition(3), tokenizer_file(), PLAN)) == rows_of(pieces)
+
+
 def test_the_stored_documents_pack_with_hardly_any_padding(spark, medium_tables):
     texts, rows = stored(medium_tables, "documents", "text"), queries.packed_pieces(spark, medium_tables).collect()
     ids = dict(zip(texts, ids_of(texts.values())))
