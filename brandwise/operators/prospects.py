@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +22,15 @@ from brandwise.functions.arrow import from_ragged, listed_cells, slabs, to_matri
 from brandwise.functions.numbers import ceil_div, floor_div, total
 from brandwise.model import FactorModel
 from brandwise.operators.catalogue import Catalogue, dot_products
-from brandwise.operators.ordering import draw_by_hash
+from brandwise.operators.ordering import draw_by_hash, number_rows
 from brandwise.operators.skew import lookup
 from brandwise.session import BROADCAST_BYTES, GROUP_ROWS
 from brandwise.sources.scratch import ScratchTable, materialize
 
 _FEWEST_PIVOTS, _MOST_PIVOTS = 127, 16_383
+_BYTES_PER_BUYER = 16
+# Reading a customer more often than this moves more bytes than shuffling their scores for a few hundred brands.
+_MOST_PASSES = 16
 
 
 def audiences(model: FactorModel, purchases: DataFrame, one_in: int = 100) -> DataFrame:
@@ -67,42 +70,63 @@ def lift_by_decile(model: FactorModel, purchases: DataFrame) -> DataFrame:
 def auc_by_brand(model: FactorModel, purchases: DataFrame) -> DataFrame:
     """(brand_id, buyers, non_buyers, auc): how often a buying prospect outscores another, ties counting half.
 
-    The buyers' scores are broadcast if they measure small, and tasks then emit nothing but counts. Beyond that,
-    copying them to every task would cost more than sending each score to its slice once.
+    The buyers' scores are broadcast in tiles that fit the limit, and tasks emit nothing but counts. Each tile takes a
+    pass over the customers, so where there would be very many, every score is sent to its slice once instead.
     """
     customers, catalogue = _customers(model, purchases), Catalogue(_items(model))
-    buyers_fit = 16 * customers.measured["purchases"] <= BROADCAST_BYTES.of(purchases.sparkSession)
-    count_wins = _wins_against_broadcast_buyers if buyers_fit and not catalogue.is_tiled else _wins_by_slice
-    by_brand = count_wins(customers, catalogue).groupBy("brand_id")
-    by_brand = by_brand.agg(*[F.sum(name).alias(name) for name in ("buyers", "non_buyers", "wins")])
+    bought = customers.rows.where(F.size("bought") > 0)
+    scores = catalogue.sweep(bought, "cust_id", _buyer_scores, "brand_id bigint, cust_id bigint, score double")
+    buyers = ScratchTable(scores, "buyer-scores")
+    per_tile = max(1, BROADCAST_BYTES.of(purchases.sparkSession) // _BYTES_PER_BUYER)
+    with buyers:
+        if catalogue.is_tiled or buyers.count > _MOST_PASSES * per_tile:
+            counts = _wins_by_slice(customers, catalogue)
+        else:
+            tiles = enumerate(_buyer_tiles(buyers, per_tile))
+            counts = reduce(DataFrame.union, [_wins_of_tile(customers, catalogue, tile, n == 0) for n, tile in tiles])
+    by_brand = counts.groupBy("brand_id").agg(*[F.sum(name).alias(name) for name in ("buyers", "non_buyers", "wins")])
     auc = F.try_divide("wins", F.col("buyers").cast("double") * F.col("non_buyers"))
     every_brand = model.brands.join(by_brand, "brand_id", "left").fillna(0, ["buyers", "non_buyers"])
     return every_brand.select("brand_id", "buyers", "non_buyers", auc.alias("auc"))
 
 
-def _wins_against_broadcast_buyers(customers: ScratchTable, catalogue: Catalogue) -> DataFrame:
-    """Partial (brand_id, buyers, non_buyers, wins), from placing each non-buyer among the buyers' sorted scores."""
+def _buyer_scores(batches: Iterable[pa.RecordBatch], brands: pa.Table) -> Iterator[pa.RecordBatch]:
+    for scored in _score_prospects(batches, brands):
+        ids, scores = scored.cust_ids[scored.is_buyer], scored.scores[scored.is_buyer]
+        yield pa.record_batch({"brand_id": np.full(len(ids), scored.brand_id), "cust_id": ids, "score": scores})
 
-    def buyer_scores(batches: Iterable[pa.RecordBatch], brands: pa.Table) -> Iterator[pa.RecordBatch]:
-        for scored in _score_prospects(batches, brands):
-            yield pa.record_batch({"brand_id": [scored.brand_id], "scores": [scored.scores[scored.is_buyer]]})
+
+def _buyer_tiles(buyers: ScratchTable, per_tile: int) -> list[DataFrame]:
+    """Runs of at most ``per_tile`` buyers in order of brand, so that few brands lie in more than one."""
+    if buyers.count <= per_tile:
+        return [buyers.rows]
+    numbered = number_rows(buyers.rows, ["brand_id", "cust_id"], "place")
+    return [numbered.where(floor_div(F.col("place"), per_tile) == n) for n in range(math.ceil(buyers.count / per_tile))]
+
+
+def _wins_of_tile(customers: ScratchTable, catalogue: Catalogue, tile: DataFrame, is_first: bool) -> DataFrame:
+    """(brand_id, buyers, non_buyers, wins), from placing each non-buyer among the sorted scores of a tile's buyers.
+
+    The pass for the first tile also counts every brand's prospects. The others score only their own brands.
+    """
 
     def count_wins(batches: Iterable[pa.RecordBatch], brands: pa.Table) -> Iterator[pa.RecordBatch]:
-        for scored in _score_prospects(batches, brands):
+        wanted = brands if is_first else brands.filter(np.isin(np.asarray(brands["id"]), list(shared.value)))
+        for scored in _score_prospects(batches, wanted):
             theirs, others = shared.value.get(scored.brand_id, np.empty(0)), scored.scores[~scored.is_buyer]
             wins = sum((len(theirs) - np.searchsorted(theirs, others, side)).sum() for side in ("left", "right")) / 2
-            counts = {"buyers": [scored.is_buyer.sum()], "non_buyers": [len(others)], "wins": [wins]}
+            buyers, non_buyers = (scored.is_buyer.sum(), len(others)) if is_first else (0, 0)
+            counts = {"buyers": [buyers], "non_buyers": [non_buyers], "wins": [wins]}
             yield pa.record_batch({"brand_id": [scored.brand_id], **counts})
 
-    buyers = customers.rows.where(F.size("bought") > 0)
-    runs = catalogue.sweep(buyers, "cust_id", buyer_scores, "brand_id bigint, scores array<double>")
-    fetched = runs.select("brand_id", F.explode("scores").alias("score")).toArrow()
-    fetched = fetched.sort_by([("brand_id", "ascending"), ("score", "ascending")])
+    fetched = tile.select("brand_id", "score").toArrow().sort_by([("brand_id", "ascending"), ("score", "ascending")])
     brand_ids, starts = np.unique(np.asarray(fetched["brand_id"]), return_index=True)
     by_brand = dict(zip(brand_ids.tolist(), np.split(np.asarray(fetched["score"]), starts[1:])))
-    shared = buyers.sparkSession.sparkContext.broadcast(by_brand)
+    shared = tile.sparkSession.sparkContext.broadcast(by_brand)
     columns = "brand_id bigint, buyers bigint, non_buyers bigint, wins double"
-    return catalogue.sweep(customers.rows, "cust_id", count_wins, columns)
+    counted = materialize(catalogue.sweep(customers.rows, "cust_id", count_wins, columns), "wins")
+    shared.destroy()
+    return counted
 
 
 def _wins_by_slice(customers: ScratchTable, catalogue: Catalogue) -> DataFrame:

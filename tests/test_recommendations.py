@@ -14,7 +14,7 @@ from brandwise.queries.inputs import Inputs
 from brandwise.session import BROADCAST_BYTES, GROUP_ROWS, overridden
 from tests import brute_force
 from tests.odd_tables import CUST_IDS
-from tests.support import assert_matches_sql, assert_rows, final_plan, frame, sql_rows, write_tables
+from tests.support import assert_matches_sql, assert_rows, final_plan, frame, shuffles_of_writes, sql_rows, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -54,6 +54,16 @@ def test_the_auc_shuffles_no_scores_unless_the_buyers_are_too_many_to_broadcast(
     assert_matches_sql(result, recommendations_sql.BRAND_AUC, crowded_tables)
 
 
+def test_buyers_that_need_several_broadcasts_give_the_same_auc_without_shuffling_scores(spark, crowded_tables):
+    with overridden(spark, {BROADCAST_BYTES.key: 6000}), shuffles_of_writes() as shuffled:
+        result = recommendations.brand_auc(spark, crowded_tables)
+    with shuffles_of_writes() as with_one_broadcast:
+        recommendations.brand_auc(spark, crowded_tables)
+    assert "FlatMapGroups" not in final_plan(result) and len(shuffled) > len(with_one_broadcast) + 2
+    assert sum(shuffled) - sum(with_one_broadcast) <= sum(row.buyers for row in result.collect())
+    assert_matches_sql(result, recommendations_sql.BRAND_AUC, crowded_tables)
+
+
 @pytest.mark.parametrize("name", ["rank_selected_brands", "offers_with_cold_start_fallback", "brand_auc"])
 def test_a_selection_in_which_no_brand_has_a_vector(spark, tmp_path, name):
     folder = write_tables(
