@@ -31,7 +31,7 @@ class KeyedTable:
     def read(self, version: Version, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or ``only`` those that match a row of values for some of the keys.
 
-        If those are few, the other rows are neither shuffled nor sorted.
+        The other rows are not sorted, and :func:`restricted` keeps them out of the shuffle as far as it can.
         """
         rows = version.read(self.name)
         if only is not None:

@@ -42,7 +42,7 @@ def test_keys_that_are_too_many_to_broadcast_do_not_shuffle_the_whole_table(spar
 
 
 def test_only_the_lists_of_buyers_are_shuffled(spark, either_limits):
-    lists = spark.range(20_000).select(F.col("id").alias("cust_id"), F.lit([2, 1]).cast("array<bigint>").alias("brands"))
+    lists = spark.range(20_000).selectExpr("id cust_id", "array(2L, 1L) brands")
     bought = [("valid", cust_id, 1, 0) for cust_id in (3, 4, 5, -1)]
     purchases = frame(spark, bought, "split string, cust_id bigint, brand_id bigint, pos bigint")
     placed = place_in_both_lists(purchases, lists, frame(spark, [(1,), (2,)], "brand_id bigint"))
