@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brandwise.functions.numbers import constant_array
+from brandwise.llm.copies import representatives
 from brandwise.llm.frames import WORD, let, matches, whole_text, with_fields
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -38,21 +39,27 @@ class QualityRules:
 def fit_log_ratios(
     docs: DataFrame, is_trusted: Column, is_raw: Column | bool = True, bucket_bits: int = 14, smoothing: float = 5.0
 ) -> list[int]:
-    """For each bucket, ``ln(trusted probability / raw probability)`` in units of 0.0001, from one pass over all texts.
+    """For each bucket, ``ln(trusted probability / raw probability)`` in units of 0.0001, reading all texts twice.
+
+    A group of exact and near copies counts as one text in either multinomial, and as trusted if any of them is.
+    Otherwise a clean text would score the lower, the more often it was copied.
 
     Trusted texts from outside the corpus are given as further rows that are not ``is_raw``. The trusted counts get
     ``smoothing`` more in every bucket, and the raw multinomial is mixed with the same share of the uniform one. So
     ratios go to zero where trusted text is scarce, and are all zero if either kind is missing. Each task sends at most
-    one row per bucket.
+    one row per bucket and number of copies.
     """
     buckets = 1 << bucket_bits
     kinds = [is_trusted.alias("is_trusted"), F.lit(is_raw).alias("is_raw")]
-    tokens = docs.select(matches(whole_text(), _TOKEN).alias("tokens"), *kinds)
+    texts = representatives(docs.select("text", *kinds), ["is_trusted", "is_raw"])
+    tokens = texts.withColumn("tokens", matches(F.col("text"), _TOKEN)).drop("text")
     # In generated code, all rows of a text share its array of tokens; it is not copied for each.
     tokens = tokens.select("*", F.posexplode_outer("tokens").alias("place", "token")).where(F.isnotnull("token"))
     bucket = F.stack(F.lit(2), *_buckets_at(F.col("tokens"), F.col("token"), F.col("place"), buckets))
-    counts = tokens.withColumn("bucket", bucket).groupBy("bucket")
+    counts = tokens.withColumn("bucket", bucket).groupBy("bucket", "copies")
     counts = counts.agg(F.count_if("is_trusted").alias("trusted"), F.count_if("is_raw").alias("raw"))
+    once = [F.sum(F.col(kind) / F.col("copies")).alias(kind) for kind in ("trusted", "raw")]
+    counts = counts.groupBy("bucket").agg(*once)
     all_buckets = Window.partitionBy()
     expected = F.col("raw") * F.try_divide(F.sum("trusted").over(all_buckets), F.sum("raw").over(all_buckets))
     log_ratio = F.ln((F.col("trusted") + smoothing) / (expected + smoothing))

@@ -17,6 +17,7 @@ from tests.llm.support import (
     texts_frame,
     with_clashing_columns,
     words_of,
+    write_corpus,
 )
 from tests.support import assert_rows, final_plan, frame
 
@@ -62,6 +63,34 @@ def test_the_score_is_the_smoothed_log_ratio_per_ngram(spark):
     assert [row.kept for row in rows] == [True, True, False, True]
 
 
+def test_copies_count_once_whatever_their_ids_and_are_trusted_if_one_is(spark, either_limits):
+    draw, columns = random.Random(4), "doc_id int, text string, good boolean"
+    first, second, third = (prose(draw, 60) for _ in range(3))
+    once = [(1, first, True), (2, second, None), (3, third, False)]
+    copied = [*once, (0, first, None), (4, first, True), *[(2, second, None)] * 5, (None, third, None)]
+    plain, repeated = (frame(spark, rows, columns) for rows in (once, copied))
+    assert fit_log_ratios(repeated, repeated.good) == fit_log_ratios(plain, plain.good)
+
+
+@pytest.mark.parametrize("near_share", [0.5, 1])
+def test_a_clean_text_is_kept_though_its_copies_are_a_third_of_the_rows(spark, medium_tables, tmp_path, near_share):
+    texts, quality = stored(medium_tables, "documents", "text"), stored(medium_tables, "labels", "quality")
+    before = {row.doc_id: row for row in queries.quality_verdicts(spark, medium_tables).collect()}
+    original = min(n for n, row in before.items() if row.kept and n not in quality and 100 < row.n_words < 400)
+    draw, copies = random.Random(5), {}
+    for doc_id in range(max(texts) + 1, max(texts) + 1 + len(texts) // 2):
+        words = texts[original].split(" ")
+        # The changed words are made up for the test.
+        for place in draw.sample(range(len(words)), 2 * (draw.random() < near_share)):
+            words[place] = prose(draw, 1)
+        copies[doc_id] = " ".join(words)
+    documents = [(n, text, None, None, None) for n, text in (texts | copies).items()]
+    folder = write_corpus(tmp_path, documents=documents, labels=[(n, label, None) for n, label in quality.items()])
+    after = {row.doc_id: row for row in queries.quality_verdicts(spark, folder).collect()}
+    assert {n for n, row in after.items() if row.kept} == {n for n, row in before.items() if row.kept} | set(copies)
+    assert after[original].log_ratio == pytest.approx(before[original].log_ratio, abs=0.02)
+
+
 def test_without_trusted_text_only_the_plain_rules_decide(spark):
     text = prose(random.Random(1), 80)
     rows = [(1, text), (1, text), (None, text), (2, None)]
