@@ -2,6 +2,8 @@
 
 A word that any language knows is scored by its log frequency in each. Any other word is scored by the mean over its
 longest character n-grams that some language knows. A language that lacks a word or n-gram pays a fixed penalty.
+
+The whole model is a stored table. Its most frequent features are broadcast, and any others are reached by joins.
 """
 
 from __future__ import annotations
@@ -16,8 +18,10 @@ import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from brandwise.llm.frames import SideTable, store, text_bytes, with_fields
-from brandwise.llm.workers import PerWorker, Tokens, runs_of, text_function
+from brandwise.llm.frames import SideTable, spare_name, store, text_bytes, with_fields
+from brandwise.llm.workers import PerWorker, Tokens, arrow_schema, batch_function, runs_of, text_function
+from brandwise.operators.skew import lookup
+from brandwise.session import small_table
 
 UNDETERMINED = "und"
 
@@ -27,60 +31,162 @@ _WHOLE_WORD = 0
 # Longer words, as in scripts without spaces, are learned by their n-grams alone.
 _LONGEST_KNOWN_WORD = 32
 _COUNTS = "lang string, order int, feature string, count bigint"
+# A text has one row with the summed gains of its broadcast words, and one for each other word with its uses.
+_TEXT_PARTS = "text_key binary, word string, uses bigint, summed array<double>"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages, most frequent first, and their ``features`` as (lang, order, feature, log_frequency)."""
+    """The languages, most frequent first, and what each word and n-gram gains in them.
+
+    A gain is a log frequency less the penalty, which is that of half the rarest feature of its order. ``table`` has
+    every feature, as (order, feature, uses, gains). ``features`` is the part to broadcast, as (order, feature,
+    language, gain); it lacks some features of the ``joined_orders``, and has all of the other orders.
+    """
 
     languages: list[str]
+    longest_ngram: int
+    table: DataFrame
     features: pa.Table
+    joined_orders: frozenset[int]
 
 
 def fit_language_model(docs: DataFrame, longest_ngram: int = 4, most_features: int = 600_000) -> LanguageModel:
     """Count the words and n-grams of every ``text`` whose ``lang`` is not null; repeated rows count each time.
 
-    The model is broadcast, so it holds at most ``most_features`` features: in equal shares for each language and
-    order, the most frequent ones. Features that tie at the border are all left out.
+    At most ``most_features`` pairs of a feature and a language are broadcast: the most frequent features, each with
+    all its languages. The bound affects speed and memory only.
     """
     labelled = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), text_bytes().alias("text"))
     with store(_summed(labelled.mapInArrow(_count_words, _COUNTS)), "word-counts") as words:
         partial = words.mapInArrow(lambda batches: _count_ngrams(batches, longest_ngram), _COUNTS)
         with store(_summed(partial), "ngram-counts") as ngrams:
             sizes = words.groupBy("lang").agg(F.sum("count").alias("size"))
-            languages = [row.lang for row in sizes.orderBy(F.desc("size"), "lang").take(most_features)]
-            share = most_features // max(1, len(languages) * (longest_ngram + 1))
+            languages = [row.lang for row in sizes.orderBy(F.desc("size"), "lang").collect()]
             counts = words.where(F.length("feature") <= _LONGEST_KNOWN_WORD).union(ngrams)
-            return LanguageModel(languages, _most_frequent(counts, share).toArrow())
+            table = store(_gains(counts, languages), "language-features").rows
+    borders, frequent = _borders(table, most_features), table
+    for order, uses in borders.items():
+        frequent = frequent.where((F.col("order") != order) | (F.col("uses") > uses))
+    features = frequent.select("order", "feature", F.inline("gains")).toArrow()
+    return LanguageModel(languages, longest_ngram, table, features, frozenset(borders))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` and its probability ``score`` to every row, from the whole ``text`` alone and unshuffled.
+    """Add ``lang_pred`` and its probability ``score`` to every row, from the whole ``text`` alone.
+
+    Nothing is shuffled if the whole model is broadcast. Otherwise ``docs`` is read twice, the first time at once.
 
     A text that is null or has no letter is ``und`` with score 0, and so is any text if no language was learned. Ties,
     as for a text in an unknown script, go to the language with the most training words. Equal texts get equal results.
     Other columns pass through, and no rows give no rows.
     """
     scorer = PerWorker(docs.sparkSession, _Scorer, model.languages, model.features)
-    predict = text_function(lambda texts: scorer.get().predict(texts), "lang_pred string, score double")
-    return with_fields(docs, predict(text_bytes()), ["lang_pred", "score"])
+    if not model.joined_orders:
+        predict = text_function(lambda texts: scorer.get().predict(texts), "lang_pred string, score double")
+        return with_fields(docs, predict(text_bytes()), ["lang_pred", "score"])
+
+    text_key, schema = F.unhex(F.md5(text_bytes())), arrow_schema(_TEXT_PARTS)
+    key, verdict = spare_name(docs, "text_key"), spare_name(docs, "verdict")
+    texts = docs.select(text_key.alias("text_key"), text_bytes().alias("text"))
+    split = texts.mapInArrow(lambda batches: scorer.get().split(batches, schema), _TEXT_PARTS)
+    with store(split, "text-parts") as parts:
+        word_gains = _gains_of_words(parts.select("word").dropna().distinct(), model, scorer)
+        verdicts = SideTable(_verdicts(parts, word_gains, model.languages).toDF(key, verdict), "languages")
+        word_gains.drop()
+    judged = verdicts.joined_to(docs.withColumn(key, text_key), key, "left")
+    undetermined = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+    return with_fields(judged, F.coalesce(verdict, undetermined), ["lang_pred", "score"]).drop(key, verdict)
 
 
 def _summed(counts: DataFrame) -> DataFrame:
     return counts.groupBy("lang", "order", "feature").agg(F.sum("count").alias("count"))
 
 
-def _most_frequent(counts: DataFrame, most: int) -> DataFrame:
-    """The border is read from a histogram of the counts, so that no language's vocabulary is sorted in one task."""
-    tables = Window.partitionBy("lang", "order")
-    histogram = counts.groupBy("lang", "order", "count").agg(F.count("*").alias("features"))
-    histogram = histogram.withColumn("as_frequent", F.sum("features").over(tables.orderBy(F.desc("count"))))
-    borders = histogram.groupBy("lang", "order").agg(
-        F.min(F.when(F.col("as_frequent") <= most, F.col("count"))).alias("least"),
-        F.sum(F.col("count") * F.col("features")).alias("size"),
-    )
-    kept = SideTable(borders, "borders").joined_to(counts, ["lang", "order"]).where(F.col("count") >= F.col("least"))
-    return kept.select("lang", "order", "feature", F.ln(F.col("count") / F.col("size")).alias("log_frequency"))
+def _gains(counts: DataFrame, languages: list[str]) -> DataFrame:
+    """(order, feature, uses, gains), with a (language, gain) for the number of each language that has the feature."""
+    sizes = counts.groupBy("lang", "order").agg(F.sum("count"), F.min("count")).collect()
+    unseen: dict[int, float] = {}
+    for _, order, size, rarest in sizes:
+        unseen[order] = min(unseen.get(order, 1.0), rarest / size / 2)
+    numbers = {lang: number for number, lang in enumerate(languages)}
+    rows = [(lang, order, numbers[lang], size * unseen[order]) for lang, order, size, _ in sizes]
+    scales = small_table(counts.sparkSession, rows, "lang string, order int, language int, unseen double")
+    gain = F.struct("language", F.ln(F.col("count") / F.col("unseen")).cast("float").alias("gain"))
+    features = lookup(counts, F.broadcast(scales), ["lang", "order"]).groupBy("order", "feature")
+    return features.agg(F.sum("count").alias("uses"), F.collect_list(gain).alias("gains"))
+
+
+def _borders(table: DataFrame, room: int) -> dict[int, int]:
+    """For each order that cannot be broadcast whole, the uses that a broadcast feature has to exceed.
+
+    Orders share the room equally, and small ones pass on what they leave. The borders are read from a histogram, so
+    that no vocabulary is sorted in one task.
+    """
+    histograms: dict[int, dict[int, int]] = {}
+    for order, uses, entries in table.groupBy("order", "uses").agg(F.sum(F.size("gains"))).collect():
+        histograms.setdefault(order, {})[uses] = entries
+    borders = {}
+    for done, order in enumerate(sorted(histograms, key=lambda order: (sum(histograms[order].values()), order))):
+        share = room // (len(histograms) - done)
+        for uses, entries in sorted(histograms[order].items(), reverse=True):
+            if entries > share:
+                borders[order] = uses
+                break
+            share, room = share - entries, room - entries
+    return borders
+
+
+def _gains_of_words(words: DataFrame, model: LanguageModel, scorer: PerWorker) -> SideTable:
+    """(word, gains) of distinct words: their own if any language knows them, else those of their n-grams."""
+    known = model.table.where(F.col("order") == _WHOLE_WORD).select(F.col("feature").alias("word"), "gains")
+    with store(lookup(words, known, "word", "left"), "rare-words") as found:
+        unknown = found.where(F.isnull("gains")).select("word")
+        if model.joined_orders == {_WHOLE_WORD}:
+            dense = batch_function(lambda batch: [scorer.get().word_gains(batch).T.tolist()], "gains array<float>")
+            gains = F.transform("gains", lambda gain, number: F.struct(number.alias("language"), gain.alias("gain")))
+            backed_off = with_fields(unknown, dense("word"), ["gains"]).withColumn("gains", gains)
+        else:
+            backed_off = _joined_ngram_gains(unknown, model)
+        row_bytes = 64 + F.octet_length("word") + 32 * F.size("gains")
+        return SideTable(found.where(F.isnotnull("gains")).unionByName(backed_off), "word-gains", row_bytes)
+
+
+def _joined_ngram_gains(words: DataFrame, model: LanguageModel) -> DataFrame:
+    """(word, gains): the mean over a word's longest n-grams that the stored table has. Others get no row."""
+    longest = model.longest_ngram
+
+    def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for order in range(1, longest + 1):
+                word_of, codes, vocabulary = _ngrams(batch["word"], order)
+                columns = [batch["key"].take(word_of), np.full(len(codes), order, np.int32), vocabulary.take(codes)]
+                yield pa.record_batch(columns, ["key", "order", "feature"])
+
+    # A word may be as long as a text, so its n-grams carry only its hash.
+    keyed = words.withColumn("key", F.unhex(F.md5("word")))
+    ngrams = keyed.mapInArrow(spell_out, "key binary, order int, feature string")
+    known = lookup(ngrams, model.table.where(F.col("order") != _WHOLE_WORD), ["order", "feature"])
+    of_word = Window.partitionBy("key")
+    known = known.withColumn("longest", F.max("order").over(of_word)).where(F.col("order") == F.col("longest"))
+    known = known.withColumn("parts", F.count("*").over(of_word)).select("key", "parts", F.inline("gains"))
+    means = known.groupBy("key", "language").agg((F.sum("gain") / F.max("parts")).cast("float").alias("gain"))
+    gains = means.groupBy("key").agg(F.collect_list(F.struct("language", "gain")).alias("gains"))
+    return lookup(keyed, gains, "key").drop("key")
+
+
+def _verdicts(parts: DataFrame, word_gains: SideTable, languages: list[str]) -> DataFrame:
+    """The key and (lang_pred, score) of each distinct text with a word. Its copies share the key, and divide out."""
+    broadcast = parts.select("text_key", F.lit(1).alias("copies"), F.posexplode("summed").alias("language", "gain"))
+    joined = word_gains.joined_to(parts, "word").select("text_key", "uses", F.inline("gains"))
+    joined = joined.select("text_key", F.lit(0), "language", F.col("gain").cast("double") * F.col("uses"))
+    losses = broadcast.union(joined).groupBy("text_key", "language")
+    losses = losses.agg((-F.sum("gain") / F.sum("copies")).alias("loss"))
+    ranked = losses.groupBy("text_key").agg(F.sort_array(F.collect_list(F.struct("loss", "language"))).alias("ranked"))
+    best = F.col("ranked")[0]
+    odds = F.aggregate("ranked", F.lit(0.0), lambda so_far, other: so_far + F.exp(best["loss"] - other["loss"]))
+    name = F.lit(languages)[best["language"]]
+    return ranked.select("text_key", F.struct(name.alias("lang_pred"), (1 / odds).alias("score")))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,14 +230,12 @@ def _ngrams(words: pa.Array, order: int) -> Tokens:
 
 
 class _FeatureTable:
-    """The features of one order. A gain is a log frequency less the penalty, which is that of half the rarest."""
+    """The broadcast features of one order."""
 
     def __init__(self, features: pa.Table, languages: list[str]) -> None:
         encoded = features["feature"].combine_chunks().dictionary_encode()
         self._names, self._codes = encoded.dictionary, np.asarray(encoded.indices)
-        self._languages = np.asarray(pc.index_in(features["lang"], pa.array(languages)))
-        log_frequencies = np.asarray(features["log_frequency"])
-        self._gains = log_frequencies - log_frequencies.min() + np.log(2)
+        self._languages, self._gains = np.asarray(features["language"]), np.asarray(features["gain"])
         self._n_languages = len(languages)
 
     def gains_of(self, distinct: pa.Array) -> np.ndarray:
@@ -146,21 +250,39 @@ class _FeatureTable:
 class _Scorer:
     def __init__(self, languages: list[str], features: pa.Table) -> None:
         self._languages = languages
-        orders = sorted(features["order"].unique().to_pylist(), key=lambda order: (order != _WHOLE_WORD, -order))
+        orders = [_WHOLE_WORD, *sorted(set(features["order"].unique().to_pylist()) - {_WHOLE_WORD}, reverse=True)]
         self._tables = {n: _FeatureTable(features.filter(pc.equal(features["order"], n)), languages) for n in orders}
 
     def predict(self, texts: list[bytes]) -> tuple[list[str], list[float]]:
         if not self._languages:
             return [UNDETERMINED] * len(texts), [0.0] * len(texts)
         words = Tokens.find(texts, _WORD)
-        by_language = self._word_gains(words.vocabulary)
+        by_language = self.word_gains(words.vocabulary)
         gains = np.array([np.bincount(words.text_of, row[words.codes], len(texts)) for row in by_language])
         probability = 1 / np.exp(gains - gains.max(axis=0)).sum(axis=0)
         has_words = np.bincount(words.text_of, minlength=len(texts)) > 0
         names = np.where(has_words, np.array(self._languages, object)[gains.argmax(axis=0)], UNDETERMINED)
         return names.tolist(), (probability * has_words).tolist()
 
-    def _word_gains(self, words: pa.Array) -> np.ndarray:
+    def split(self, batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+        """Sum the gains of each text's broadcast words, and count its other words."""
+        for batch in batches:
+            keys = batch["text_key"]
+            for texts in runs_of(batch["text"]):
+                words = Tokens.find(texts, _WORD)
+                by_language = self._tables[_WHOLE_WORD].gains_of(words.vocabulary)
+                summed = np.array([np.bincount(words.text_of, row[words.codes], len(texts)) for row in by_language])
+                worded = np.flatnonzero(np.bincount(words.text_of))
+                absent = [None] * len(worded)
+                yield pa.record_batch([keys.take(worded), absent, absent, summed.T[worded].tolist()], schema)
+
+                is_rare = ~by_language.any(axis=0)[words.codes]
+                pairs, uses = np.unique(words.text_of[is_rare] << 32 | words.codes[is_rare], return_counts=True)
+                rare, absent = words.vocabulary.take(pairs & 0xFFFFFFFF), [None] * len(pairs)
+                yield pa.record_batch([keys.take(pairs >> 32), rare, uses, absent], schema)
+                keys = keys[len(texts) :]
+
+    def word_gains(self, words: pa.Array) -> np.ndarray:
         gains = np.zeros((len(self._languages), len(words)), np.float32)
         unknown = np.arange(len(words))
         for order, table in self._tables.items():

@@ -9,7 +9,7 @@ import pytest
 
 from brandwise.llm import queries
 from brandwise.llm.language_id import fit_language_model, identify_languages
-from tests.llm.support import assert_passed_through, prose, stored, texts_frame, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, assert_passed_through, prose, stored, texts_frame, with_clashing_columns
 from tests.support import final_plan, frame
 
 LABELLED = "lang string, text string"
@@ -77,6 +77,26 @@ def test_the_model_keeps_the_most_frequent_features_within_its_bound(spark):
     assert sorted(features["feature"].to_pylist()) == ["f", "fff", "g", "ggg", "h", "hhh"]
 
 
+@pytest.mark.parametrize("most_features", [0, 150, 1500])
+def test_the_broadcast_bound_changes_no_result(spark, either_limits, most_features):
+    draw = random.Random(8)
+    alphabets = {"x": ("abc", 900), "y": ("bcé", 800), "z": ("aé商", 700)}
+    training = {
+        lang: " ".join("".join(draw.choices(letters, k=draw.randint(1, 8))) for _ in range(length))
+        for lang, (letters, length) in alphabets.items()
+    }
+    texts = [prose(draw, 2, "abcé商q") for _ in range(60)] + draw.sample(" ".join(training.values()).split(), 60)
+    texts += [*texts[55:65], *(f"{text} {text}" for text in texts[55:65]), *ODD_TEXTS]
+    docs, labelled = with_clashing_columns(texts_frame(spark, texts)), frame(spark, training.items(), LABELLED)
+    whole = identify_languages(docs, fit_language_model(labelled))
+    bounded = identify_languages(docs, fit_language_model(labelled, most_features=most_features))
+    expected, found = (sorted(rows.select("doc_id", "lang_pred", "score").collect()) for rows in (whole, bounded))
+    assert [row[:2] for row in found] == [row[:2] for row in expected]
+    assert [row.score for row in found] == pytest.approx([row.score for row in expected], rel=1e-6)
+    assert bounded.columns == whole.columns
+    assert_passed_through(bounded, replaced=["score"])
+
+
 def test_held_out_documents_get_their_language(spark, medium_tables):
     truth, rows = stored(medium_tables, "documents", "lang"), queries.languages(spark, medium_tables).collect()
     assert len(rows) == len(truth) and all(0 <= row.score <= 1 for row in rows)
