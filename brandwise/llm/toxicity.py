@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from brandwise.functions.numbers import total
@@ -24,6 +24,7 @@ from brandwise.llm.frames import label_sample, one_row_per_id, store, text_bytes
 from brandwise.llm.fuzzy_lexicon import NO_TERM, FuzzyLexicon
 from brandwise.llm.logistic import Logistic, sigmoid
 from brandwise.llm.workers import PerWorker, Tokens, batch_function, runs_of, text_function
+from brandwise.session import BROADCAST_BYTES
 
 # Words may hide letters behind symbols, as in "f**l". Quotation marks and line ends are tokens too.
 _TOKEN = regex.compile(r'[^\W_]+(?:[*@$!]+[^\W_]+)*|["“”„«»\n]')
@@ -39,6 +40,8 @@ _LONGEST_TERM = 40
 _MOST_EDITS = 2
 # Before labels say otherwise, each edit leaves this share of a term's precision.
 _TRUST_PER_EDIT = 0.9
+# What a word takes in the broadcast model besides its letters.
+_ENTRY_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -47,15 +50,13 @@ class ToxicityMethod:
 
     It is fitted on a bounded sample of at most ``most_labelled`` documents. A learned term is used in ``min_uses``
     different phrases of at least two toxic documents, and ``min_precision`` of its uses are toxic; ``seed_terms`` are
-    terms in any case. The broadcast model has at most ``most_terms`` learned terms and ``most_spellings`` spellings
-    with weights of their own. Cues count within ``window`` tokens of a hit and on its line.
+    terms in any case. The model has every such term and every spelling of one that the sample holds; if they exceed
+    the broadcast limit, fitting raises ValueError. Cues count within ``window`` tokens of a hit and on its line.
     """
 
     most_labelled: int = 100_000
     min_uses: int = 3
     min_precision: float = 0.75
-    most_terms: int = 1000
-    most_spellings: int = 100_000
     seed_terms: Sequence[str] = ()
     window: int = 4
     quoted_weight: float = 0.1
@@ -203,13 +204,21 @@ def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([words, before << 32 | after, hashes(texts)[tokens.text_of], absent], names)
 
 
+def _fetch_words(words: DataFrame, what: str) -> list[Row]:
+    """All the rows, once they are measured to fit the broadcast limit."""
+    size = words.agg(total(F.octet_length("word") + _ENTRY_BYTES)).first()[0]
+    if size > BROADCAST_BYTES.of(words.sparkSession):
+        raise ValueError(f"the lexicon's {what} take {size} bytes, which is more than {BROADCAST_BYTES.key} allows")
+    return words.collect()
+
+
 def _choose_terms(words: DataFrame, base_rate: float, method: ToxicityMethod) -> dict[str, float]:
     """The terms, best attested first, with their precision: the toxic share of their uses and of one average use."""
     precision = (F.col("toxic") + base_rate) / (F.col("toxic") + F.col("clean") + 1)
     attested = F.col("in_several") & (F.col("toxic") >= method.min_uses) & (precision >= method.min_precision)
     is_word = (F.length("word") <= _LONGEST_TERM) & ~F.col("word").isin("\n", *_QUOTATION_MARKS)
     rated = words.where(attested & is_word).select("word", precision.alias("precision"))
-    learned = rated.orderBy(F.desc("precision"), "word").take(method.most_terms)
+    learned = sorted(_fetch_words(rated, "terms"), key=lambda row: (-row.precision, row.word))
     return dict(learned) | dict.fromkeys((term.lower() for term in method.seed_terms), 1.0)
 
 
@@ -221,7 +230,7 @@ def _weigh_hits(words: DataFrame, base_rate: float, method: ToxicityMethod) -> T
     matched = with_fields(words, nearest("word"), ["term", "edits"]).where(F.col("edits") > 0)
     with store(matched.withColumn("uses", F.col("toxic") + F.col("clean")), "spellings") as spellings:
         kinds = spellings.groupBy("term", "edits").agg(F.sum(F.col("toxic") / F.col("uses")), F.count("*")).collect()
-        seen = spellings.orderBy(F.desc("uses"), "word").take(method.most_spellings)
+        seen = _fetch_words(spellings, "spellings")
 
     # A spelling not seen yet is judged by the seen ones of its kind, each of which counts once however frequent.
     by_kind = np.outer(list(precisions.values()), _TRUST_PER_EDIT ** np.arange(_MOST_EDITS + 1))

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from brandwise.llm import fuzzy_lexicon, queries
 from brandwise.llm.fuzzy_lexicon import NO_TERM, FuzzyLexicon, allowed_edits
 from brandwise.llm.toxicity import ToxicityMethod, fit_toxicity_model, score_toxicity
+from brandwise.session import BROADCAST_BYTES, overridden
 from tests.brute_force import edit_distance
 from tests.llm.support import ODD_TEXTS, assert_passed_through, prose, stored, texts_frame, with_clashing_columns
 from tests.support import final_plan, frame
@@ -53,6 +54,19 @@ def test_the_lexicon_is_the_insults_and_not_the_rare_words_of_a_copied_text(mode
     assert sorted(model.terms[:2]) == ["grumbo", "zoggwomble"] and not {"quaint", "harbour"} & set(model.terms)
 
 
+def test_every_attested_term_is_kept_or_the_fit_is_refused(spark):
+    draw = random.Random(6)
+    insults = ["".join(draw.choices("bcdfghjkmpq", k=7)) for _ in range(1100)]
+    toxic = [" ".join(draw.sample(insults, len(insults))) for _ in range(4)]
+    docs = texts_frame(spark, [prose(draw, 5000), *toxic])
+    labels = frame(spark, [(n, int(n > 0)) for n in range(5)], LABELS)
+    fitted = fit_toxicity_model(docs, labels)
+    assert set(fitted.terms) == set(insults)
+    assert all(row.evidence > 0 for row in scored(spark, fitted, insults))
+    with overridden(spark, {BROADCAST_BYTES.key: 20_000}), pytest.raises(ValueError, match=BROADCAST_BYTES.key):
+        fit_toxicity_model(docs, labels)
+
+
 def test_misspellings_are_caught_anywhere_but_everyday_words_are_not(spark, model):
     toxic = ["what a GRUMBO!!", "such a z0ggw*mble", "zogwomble", "la " * 200_000 + "zoggwomble " * 40]
     rows = scored(spark, model, [*toxic, "a bowl of gumbo", "the quaint harbour"])
