@@ -7,17 +7,40 @@ from collections.abc import Sequence
 import numpy as np
 
 NO_TERM = -1
+MANNERS = OTHER_LETTERS, SWAPPED_LETTERS, HIDDEN_LETTERS = range(3)
 
 _DEAD, _START, _UNEXPLORED = 0, 1, -1
 _MOST_STATES = 150_000
 _WORDS_AT_ONCE = 16_384
 
+# In a word that has a letter, a mask may stand for any character, and a digit for the letters that it looks like.
+_MASKS = "*@$!"
+_LOOK_ALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "bg", "7": "t", "8": "b", "9": "g"}
+_DISGUISES = "".join(sorted([*_MASKS, *_LOOK_ALIKES]))
+# A cost is twice the edits, plus one if any character was disguised.
+_EDIT, _DISGUISED = 2, 1
+_NOTHING = -1
+
+# The least cost of each pair of a node and the symbol that a half-read swap still owes there.
+_Reached = dict[tuple[int, int], int]
+
 
 def allowed_edits(term: str) -> int:
-    """How many characters of a term may be lost, added or replaced: none up to 3 characters, one up to 7, else two."""
+    """How often a character may be lost, added, replaced or swapped with the next: 0 up to 3, 1 up to 7, else 2."""
     return min(len(term) // 4, 2)
 
 
+def manner_of(word: str, term: str) -> int:
+    """How a word departs from the term that it misspells."""
+    if any(character in _DISGUISES and character not in term for character in word):
+        return HIDDEN_LETTERS
+    return SWAPPED_LETTERS if sorted(word) == sorted(term) else OTHER_LETTERS
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
 class FuzzyLexicon:
     """Matches words against all terms at once.
 
@@ -34,10 +57,18 @@ class FuzzyLexicon:
         self._ends: dict[int, tuple[int, int]] = {}
         for number, term in enumerate(terms):
             self._insert(number, term)
+        self._readings = [{symbol: 0} for symbol in range(len(self._alphabet) + 1)]
+        for disguise in _DISGUISES:
+            meant = range(len(self._alphabet)) if disguise in _MASKS else self._symbols(_LOOK_ALIKES[disguise]).tolist()
+            self._readings.append(dict.fromkeys(meant, _DISGUISED) | {self._symbols(disguise).item(): 0})
         self._forget()
 
     def nearest(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """For each word the number of the nearest term in reach, or NO_TERM, and its edits. Ties go to the first."""
+        """For each word the number of the nearest term in reach, or NO_TERM, and its edits. Ties go to the first.
+
+        Disguised characters use up no edits, but lose a tie to plain ones. A word that differs from its term by them
+        alone is reported with one edit, so that only the term itself has none.
+        """
         found = np.empty((len(words), 2), np.int32)
         for start in range(0, len(words), _WORDS_AT_ONCE):
             if len(self._places) > _MOST_STATES:
@@ -54,27 +85,36 @@ class FuzzyLexicon:
                 self._children.append({})
                 self._budget.append(0)
         for node in path:
-            self._budget[node] = max(self._budget[node], allowed_edits(term))
+            self._budget[node] = max(self._budget[node], _EDIT * allowed_edits(term) + _DISGUISED)
         self._ends.setdefault(path[-1], (number, allowed_edits(term)))
 
     def _symbols(self, text: str) -> np.ndarray:
         """The place of each character in the alphabet. All characters that no term has share the next number."""
-        codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
+        codes = _code_points(text)
         return np.where(np.isin(codes, self._alphabet), np.searchsorted(self._alphabet, codes), len(self._alphabet))
 
+    def _word_symbols(self, words: Sequence[str]) -> np.ndarray:
+        """The symbols of words, end to end. Those of disguises follow the plain ones."""
+        text, disguises = "".join(words), _code_points(_DISGUISES)
+        symbols, codes = self._symbols(text), _code_points(text)
+        has_letter = np.repeat([any(map(str.isalpha, word)) for word in words], [len(word) for word in words])
+        disguised = has_letter & np.isin(codes, disguises)
+        symbols[disguised] = len(self._alphabet) + 1 + np.searchsorted(disguises, codes[disguised])
+        return symbols
+
     def _forget(self) -> None:
-        """Start the table afresh. A state is a packed list of (node, fewest edits that lead there)."""
+        """Start the table afresh. A state is a packed list of (node, owed symbol, least cost that leads there)."""
         self._places: list[bytes] = []
         self._state_of: dict[bytes, int] = {}
-        self._moves = np.full((64, len(self._alphabet) + 1), _UNEXPLORED, np.int32)
+        self._moves = np.full((64, len(self._readings)), _UNEXPLORED, np.int32)
         self._accepted = np.zeros((64, 2), np.int32)
-        at_start: dict[int, int] = {}
+        at_start: _Reached = {}
         self._reach(at_start, 0, 0)
         self._state({})
         self._state(at_start)
 
     def _run(self, words: Sequence[str]) -> np.ndarray:
-        symbols = self._symbols("".join(words))
+        symbols = self._word_symbols(words)
         ends = np.cumsum([len(word) for word in words])
         cursor = np.concatenate([[0], ends[:-1]])
         states = np.full(len(words), _START)
@@ -89,35 +129,46 @@ class FuzzyLexicon:
             cursor[alive] += 1
         return states
 
-    def _step(self, state: int, symbol: int) -> dict[int, int]:
-        """The fewest edits to each node after a character that is right, added or put in place of another."""
-        reached: dict[int, int] = {}
-        for node, edits in np.frombuffer(self._places[state], np.int32).reshape(-1, 2).tolist():
+    def _step(self, state: int, symbol: int) -> _Reached:
+        """The least costs after a character that is right, added, put in place of another or part of a swap."""
+        reached: _Reached = {}
+        readings = self._readings[symbol]
+        for node, owed, cost in np.frombuffer(self._places[state], np.int32).reshape(-1, 3).tolist():
+            if owed != _NOTHING:
+                if owed in readings:
+                    self._reach(reached, node, cost | readings[owed])
+                continue
             children = self._children[node]
-            if symbol in children:
-                self._reach(reached, children[symbol], edits)
-            if edits < self._budget[node]:
-                for target in (node, *children.values()):
-                    self._reach(reached, target, edits + 1)
+            for meant in children.keys() & readings.keys():
+                self._reach(reached, children[meant], cost | readings[meant])
+            if cost + _EDIT <= self._budget[node]:
+                self._reach(reached, node, cost + _EDIT)
+                for skipped, child in children.items():
+                    self._reach(reached, child, cost + _EDIT)
+                    for meant in self._children[child].keys() & readings.keys():
+                        self._reach(reached, self._children[child][meant], (cost + _EDIT) | readings[meant], skipped)
         return reached
 
-    def _reach(self, reached: dict[int, int], node: int, edits: int) -> None:
-        """Note a way to a node, and on from there over lost characters."""
-        if edits <= self._budget[node] and edits < reached.get(node, edits + 1):
-            reached[node] = edits
-            if edits < self._budget[node]:
+    def _reach(self, reached: _Reached, node: int, cost: int, owed: int = _NOTHING) -> None:
+        """Note a way to a node, and unless a symbol is owed, on from there over lost characters."""
+        if cost <= self._budget[node] and cost < reached.get((node, owed), cost + 1):
+            reached[node, owed] = cost
+            if owed == _NOTHING and cost + _EDIT <= self._budget[node]:
                 for child in self._children[node].values():
-                    self._reach(reached, child, edits + 1)
+                    self._reach(reached, child, cost + _EDIT)
 
-    def _state(self, reached: dict[int, int]) -> int:
-        places = np.array(sorted(reached.items()), np.int32).tobytes()
+    def _state(self, reached: _Reached) -> int:
+        entries = sorted((*place, cost) for place, cost in reached.items())
+        places = np.array(entries, np.int32).tobytes()
         if places not in self._state_of:
             state = self._state_of[places] = len(self._places)
             self._places.append(places)
             if state == len(self._moves):
                 self._moves = np.vstack([self._moves, np.full_like(self._moves, _UNEXPLORED)])
                 self._accepted = np.vstack([self._accepted, self._accepted])
-            ends = ((edits, *self._ends[node]) for node, edits in reached.items() if node in self._ends)
-            matches = ((edits, term) for edits, term, allowed in ends if edits <= allowed)
-            self._accepted[state] = min(matches, default=(0, NO_TERM))
+            settled = ((node, cost) for node, owed, cost in entries if owed == _NOTHING)
+            ends = ((cost, *self._ends[node]) for node, cost in settled if node in self._ends)
+            matches = ((cost, term) for cost, term, allowed in ends if cost // _EDIT <= allowed)
+            cost, term = min(matches, default=(0, NO_TERM))
+            self._accepted[state] = max(cost // _EDIT, cost & _DISGUISED), term
         return self._state_of[places]

@@ -8,6 +8,7 @@ lower its weight if it is quoted or reported, and raise it if it is aimed at the
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from brandwise.functions.numbers import total
 from brandwise.llm.frames import label_sample, one_row_per_id, store, text_bytes, with_fields
-from brandwise.llm.fuzzy_lexicon import NO_TERM, FuzzyLexicon
+from brandwise.llm.fuzzy_lexicon import MANNERS, NO_TERM, FuzzyLexicon, manner_of
 from brandwise.llm.logistic import Logistic, sigmoid
 from brandwise.llm.workers import PerWorker, Tokens, batch_function, runs_of, text_function
 from brandwise.session import BROADCAST_BYTES
@@ -66,7 +67,7 @@ class ToxicityMethod:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Terms, the weights of their hits by term and edits or else by spelling, and the curve from evidence to score."""
+    """Terms, their hits' weights by term, edits and manner or by spelling, and the curve from evidence to score."""
 
     method: ToxicityMethod
     terms: list[str]
@@ -132,7 +133,8 @@ class _HitFinder:
         terms, edits = self._lexicon.nearest(words)
         weights = np.zeros(len(words))
         for code in np.flatnonzero(terms != NO_TERM).tolist():
-            weights[code] = self._spelling_weights.get(words[code], self._weights[terms[code], edits[code]])
+            kind = terms[code], edits[code], manner_of(words[code], self.terms[terms[code]])
+            weights[code] = self._spelling_weights.get(words[code], self._weights[kind])
         positions = np.flatnonzero(weights[tokens.codes])
         return positions, terms[tokens.codes[positions]], weights[tokens.codes[positions]]
 
@@ -229,14 +231,18 @@ def _weigh_hits(words: DataFrame, base_rate: float, method: ToxicityMethod) -> T
     nearest = batch_function(lambda batch: lexicon.get().nearest(batch.to_pylist()), "term int, edits int")
     matched = with_fields(words, nearest("word"), ["term", "edits"]).where(F.col("edits") > 0)
     with store(matched.withColumn("uses", F.col("toxic") + F.col("clean")), "spellings") as spellings:
-        kinds = spellings.groupBy("term", "edits").agg(F.sum(F.col("toxic") / F.col("uses")), F.count("*")).collect()
-        seen = _fetch_words(spellings, "spellings")
+        seen = sorted(_fetch_words(spellings, "spellings"), key=lambda row: row.word)
+    terms, kinds = list(precisions), defaultdict(list)
+    for row in seen:
+        kinds[row.term, row.edits, manner_of(row.word, terms[row.term])].append(row)
 
     # A spelling not seen yet is judged by the seen ones of its kind, each of which counts once however frequent.
-    by_kind = np.outer(list(precisions.values()), _TRUST_PER_EDIT ** np.arange(_MOST_EDITS + 1))
-    for term, edits, summed_precision, count in kinds:
-        by_kind[term, edits] = (summed_precision + by_kind[term, edits]) / (count + 1)
-    by_spelling = {row.word: (row.toxic + by_kind[row.term, row.edits]) / (row.uses + 1) for row in seen}
+    # Manners are kept apart, or the everyday "food" would take the weight from "f**l" and "folo".
+    by_edits = np.outer(list(precisions.values()), _TRUST_PER_EDIT ** np.arange(_MOST_EDITS + 1))
+    by_kind, by_spelling = np.repeat(by_edits[:, :, None], len(MANNERS), axis=2), {}
+    for kind, rows in kinds.items():
+        by_kind[kind] = (sum(row.toxic / row.uses for row in rows) + by_kind[kind]) / (len(rows) + 1)
+        by_spelling |= {row.word: (row.toxic + by_kind[kind]) / (row.uses + 1) for row in rows}
     spelling_weights = {word: max(0.0, float(2 * precision - 1)) for word, precision in by_spelling.items()}
     curve = Logistic(np.array([6.0, 0.0]), -3.0)
-    return ToxicityModel(method, list(precisions), np.maximum(2 * by_kind - 1, 0), spelling_weights, curve)
+    return ToxicityModel(method, terms, np.maximum(2 * by_kind - 1, 0), spelling_weights, curve)

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from functools import cache
 
 import pytest
 from hypothesis import given
@@ -11,7 +12,6 @@ from brandwise.llm import fuzzy_lexicon, queries
 from brandwise.llm.fuzzy_lexicon import NO_TERM, FuzzyLexicon, allowed_edits
 from brandwise.llm.toxicity import ToxicityMethod, fit_toxicity_model, score_toxicity
 from brandwise.session import BROADCAST_BYTES, overridden
-from tests.brute_force import edit_distance
 from tests.llm.support import ODD_TEXTS, assert_passed_through, prose, stored, texts_frame, with_clashing_columns
 from tests.support import final_plan, frame
 
@@ -33,6 +33,17 @@ def scored(spark, model, texts) -> list:
     return sorted(score_toxicity(texts_frame(spark, texts), model).collect())
 
 
+@cache
+def edit_distance(word: str, term: str) -> int:
+    """The fewest characters to drop, add, replace or swap with the next."""
+    if not word or not term:
+        return len(word + term)
+    steps = [(1, 0, 1), (0, 1, 1), (1, 1, word[0] != term[0])]
+    if word[:2] == term[:2][::-1]:
+        steps.append((2, 2, 1))
+    return min(cost + edit_distance(word[i:], term[j:]) for i, j, cost in steps)
+
+
 @given(st.lists(st.text("abé", min_size=1, max_size=10), max_size=8), st.lists(st.text("abéz", max_size=11)))
 def test_each_word_gets_the_nearest_term_within_reach(terms, words):
     def nearest(word):
@@ -40,10 +51,27 @@ def test_each_word_gets_the_nearest_term_within_reach(terms, words):
         return min((pair for pair in distances if pair[0] <= allowed_edits(terms[pair[1]])), default=(0, NO_TERM))
 
     words += [edited for term in terms for edited in (term, term[1:], term[2:], f"z{term}z", f"{term[:2]}z{term[3:]}")]
+    words += [word[:i] + word[i : i + 2][::-1] + word[i + 2 :] for word in words for i in range(len(word) - 1)]
     found, edits = FuzzyLexicon(terms).nearest(words)
     assert list(zip(edits.tolist(), found.tolist())) == list(map(nearest, words))
 
 
+def test_short_terms_are_found_behind_swaps_masks_and_digits():
+    # These misspellings are made up for the test.
+    terms = ["idiot", "stupid", "moron", "fool", "sot", "f00l"]
+    meant = {"idoit": 0, "1d10t": 0, "1d01t": 0, "stpuid": 1, "m0r0n": 2, "f**l": 3, "s0t": 4, "f00l": 5}
+    meant |= dict.fromkeys(["m3r3n", "507", "d**r", "diito"], NO_TERM)
+    found, edits = FuzzyLexicon(terms).nearest(list(meant))
+    assert found.tolist() == list(meant.values())
+    assert edits.tolist()[:8] == [1] * 7 + [0]
+
+
+def test_swapped_and_disguised_insults_are_flagged(spark, model):
+    # These misspellings are made up for the test.
+    rows = scored(spark, model, ["what a grmubo", "what a 9rumb0", "what a gr**bo"])
+    assert [(row.predicted, row.terms) for row in rows] == [(1, ["grumbo"])] * 3
+
+
 def test_forgetting_the_table_of_moves_changes_no_match(monkeypatch):
     monkeypatch.setattr(fuzzy_lexicon, "_MOST_STATES", 3)
     monkeypatch.setattr(fuzzy_lexicon, "_WORDS_AT_ONCE", 2)
