@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +12,10 @@ from brandwise.operators.baskets import brand_blocks, brand_sizes_and_heavy_buye
 from brandwise.operators.components import label_components
 from brandwise.operators.encoding import CUSTOMER, by_side
 from brandwise.operators.filters import of_brands, positive_links
-from brandwise.operators.link_sums import LinkTiles, SourceVectors
+from brandwise.operators.link_sums import LinkTiles, SourceVectors, WayBack, as_vectors, weighted_sums
 from brandwise.operators.ordering import top_per_group
 from brandwise.operators.skew import lookup, lookup_totals
-from brandwise.session import concurrently, small_table
+from brandwise.session import small_table
 from brandwise.sources.scratch import ScratchTable, materialize
 
 
@@ -66,19 +66,19 @@ def random_walk_partners(
 class _Walk:
     """Moves the mass of many seeds at once, as one vector per node, from brands to customers and back.
 
-    The work of a step follows the links. No pair of brands is ever formed, however large a basket is.
+    The work of a step follows the links. No pair of brands is ever formed, however large a basket is, and a customer's
+    mass never leaves the task that computes it. A brand that stands for several holds the mass of one of them.
     """
 
     def __init__(self, links: DataFrame, brands: DataFrame, width: int, restart: float) -> None:
         self._brands, self._width, self._restart = brands, width, restart
-        customers = ScratchTable(links.groupBy("cust_id").agg(F.count("*").alias("basket")), "basket-sizes")
-        self._n_customers, self._n_brands = customers.count, brands.count()
-        with ScratchTable(lookup(lookup(links, brands, "brand_id"), customers.rows, "cust_id"), "links") as sized:
-            self._gather, self._scatter = concurrently(
-                links.sparkSession,
-                partial(LinkTiles, sized.select("cust_id", "brand_id", (1 - restart) / F.col("buyers")), width),
-                partial(LinkTiles, sized.select("brand_id", "cust_id", F.col("stands_for") / F.col("basket")), width),
-            )
+        self._n_brands = brands.count()
+        sizes = links.groupBy("cust_id").agg(F.count("*").alias("basket"))
+        customers = ScratchTable(sizes, "basket-sizes", largest=F.max("basket"))
+        share = (1 - restart) * F.col("stands_for") / F.col("buyers") / F.col("basket")
+        with customers as baskets:
+            shares = lookup(lookup(links, brands, "brand_id"), baskets, "cust_id").select("cust_id", "brand_id", share)
+            self._baskets = LinkTiles(shares, width, customers.measured["largest"])
 
     def masses(self, seeds: tuple[int, ...], steps: int) -> DataFrame:
         """(seed_brand_id, brand_id, mass) wherever there is any mass after the given number of steps."""
@@ -93,12 +93,12 @@ class _Walk:
 
         no_mass = F.array_repeat(F.lit(0.0), self._width).alias("features")
         at_brands = topped_up(self._brands.where(own_column >= 0).select("brand_id", no_mass), 1.0)
+        to_brands = WayBack(lambda _, shares: shares.sum(axis=1), as_vectors, "features array<double>")
         for _ in range(steps):
-            at_customers = SourceVectors(self._gather.multiply(at_brands), self._width, self._n_customers)
-            at_brands.release()
-            at_brands = topped_up(self._scatter.multiply(at_customers), self._restart)
-            at_customers.release()
+            before = at_brands
+            moved = self._baskets.there_and_back(before, weighted_sums, lambda shares: shares, to_brands)
+            at_brands = topped_up(moved, self._restart)
+            before.release()
         cells = at_brands.rows().select("brand_id", F.posexplode("features").alias("column", "mass"))
-        held = lookup(cells.where(F.col("mass") > 0), self._brands, "brand_id")
-        own_mass = (F.col("mass") / F.col("stands_for")).alias("mass")
-        return held.select(seed_ids[F.col("column")].alias("seed_brand_id"), "brand_id", own_mass)
+        held = cells.where(F.col("mass") > 0)
+        return held.select(seed_ids[F.col("column")].alias("seed_brand_id"), "brand_id", "mass")

@@ -6,17 +6,22 @@ grouped into tiles of bounded size, and a vector travels once to each tile that
 
 Hot targets are salted by source, all in the same way. So a source's links to all of them, which in skewed data are
 most of its links, share one tile and one copy of its vector. Their partial sums are added up afterwards.
+
+An iteration that goes from the sources to the targets and back never needs the targets' vectors outside the task that
+computes them. That task sums them per source, so what is shuffled follows the number of sources, not that of the links.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pandas.util import hash_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -31,11 +36,32 @@ from brandwise.sources.scratch import ScratchTable
 Accumulate = Callable[[np.ndarray, np.ndarray], np.ndarray]
 # Complete sums (m, d) -> the result columns that follow ``target``.
 Finish = Callable[[np.ndarray], list[pa.Array]]
+# Takes tiles of packed links and the vectors of their sources, sorted by source.
+_Kernel = Callable[[Iterable[pa.Table], pa.Table], Iterator[pa.RecordBatch]]
+# Distinct ascending ids, and a row of sums for each.
+_Totals = tuple[np.ndarray, np.ndarray]
 
 _VALUES_PER_TILE = 1 << 24
-_VALUES_AT_ONCE = 1 << 20
+_VALUES_AT_ONCE = 1 << 17
 _TARGETS_AT_ONCE = 2048
 _LINKS_WORTH_A_TASK = 10_000
+_SLAB_BYTES = 4 << 20
+# A task sends its sums per source on when they have grown to this many numbers.
+_SUMS_HELD = 1 << 23
+_SUMS_PER_BATCH = 1 << 20
+
+
+@dataclass(frozen=True)
+class WayBack:
+    """How the vectors of a source's targets become the given ``columns`` of that source.
+
+    ``common`` turns vectors (m, width) into the sums (d) that they add to every source, linked or not.
+    """
+
+    accumulate: Accumulate
+    finish: Finish
+    columns: str
+    common: Callable[[np.ndarray], np.ndarray] | None = None
 
 
 class SourceVectors:
@@ -74,7 +100,7 @@ class LinkTiles:
     """
 
     def __init__(self, links: DataFrame, width: int, most_links: float = math.inf) -> None:
-        spark, self._target_name = links.sparkSession, links.columns[0]
+        spark, (self._target_name, self._source_name, _) = links.sparkSession, links.columns
         links = links.toDF("target", "source", "weight")
         per_tile = max(1, min(GROUP_ROWS.of(spark), _VALUES_PER_TILE // width))
         hot = hot_groups(links, ["target"], per_tile) if most_links > per_tile else None
@@ -94,6 +120,10 @@ class LinkTiles:
         )
         self._has_hot_targets = hot is not None
         self._target_type = links.schema["target"].dataType.simpleString()
+        self._source_type = links.schema["source"].dataType.simpleString()
+        self._parts = StructType.fromDDL(f"bucket int, source {self._source_type}, sums array<double>")
+        self._buckets = min(tiles, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        self._slab_bytes = min(_SLAB_BYTES, 16 * _VALUES_PER_TILE // width)
         self._scratch = [stored]
 
     def combine(self, sources: SourceVectors, accumulate: Accumulate, finish: Finish, columns: str) -> DataFrame:
@@ -111,6 +141,34 @@ class LinkTiles:
         """Each target with its ``features``: the weighted sum of the source vectors."""
         return self.combine(sources, weighted_sums, as_vectors, "features array<double>")
 
+    def there_and_back(
+        self, sources: SourceVectors, accumulate: Accumulate, turn: Callable[[np.ndarray], np.ndarray], back: WayBack
+    ) -> DataFrame:
+        """Each linked source with what comes ``back`` from its targets, once they ``turn`` their sums into vectors."""
+        width, buckets, schema = self.width, self._buckets, to_arrow_schema(self._parts)
+
+        def with_vectors(tile: pa.Table, vectors: pa.Table) -> tuple[pa.Table, np.ndarray]:
+            turned = np.empty((tile.num_rows, width))
+            for rows, sums in _tile_sums(tile, vectors, width, accumulate):
+                turned[rows] = turn(sums)
+            return tile, turned
+
+        def send_back(tiles: Iterable[pa.Table], vectors: pa.Table) -> Iterator[pa.RecordBatch]:
+            return _sums_by_source((with_vectors(tile, vectors) for tile in tiles), back, buckets, schema)
+
+        parts = self._run(send_back, self._packed, sources, self._parts, salted=False)
+        if self._has_hot_targets:
+            partial_sums = self._sum_rows(sources, accumulate, as_vectors, "sums array<double>", salted=True)
+            result = StructType.fromDDL(f"target {self._target_type}, features array<double>")
+            hot = _add_up(partial_sums, lambda sums: as_vectors(turn(sums)), result)
+            parts = parts.union(self._sent_back(lookup(self._packed.where("salted"), hot, "target"), back))
+        return self._received(parts, back)
+
+    def back_from(self, vector_of: Callable[[Column], Column], back: WayBack) -> DataFrame:
+        """The second half of :meth:`there_and_back`, for targets whose vectors are a function of their key."""
+        rows = self._packed.withColumn("features", vector_of(F.col("target")))
+        return self._received(self._sent_back(rows, back), back)
+
     def drop(self) -> None:
         """Free the scratch space, once all products have been stored."""
         for table in self._scratch:
@@ -131,17 +189,52 @@ class LinkTiles:
 
         def sum_tiles(tiles: Iterable[pa.Table], vectors: pa.Table) -> Iterator[pa.RecordBatch]:
             for tile in tiles:
-                for targets, sums in _tile_sums(tile, vectors, width, accumulate):
-                    yield pa.record_batch([targets, *finish(sums)], schema=schema)
+                targets = tile["target"].combine_chunks()
+                for rows, sums in _tile_sums(tile, vectors, width, accumulate):
+                    yield pa.record_batch([targets.take(rows), *finish(sums)], schema=schema)
 
-        def sum_routed(tile: pa.Table, vectors: pa.Table) -> pa.Table:
-            return pa.Table.from_batches(sum_tiles([tile], vectors.sort_by("source")), schema)
+        return self._run(sum_tiles, self._packed, sources, result, salted)
 
-        rows = self._packed.where(F.col("salted") == salted).select("tile", "target", "source", "weight")
+    def _run(
+        self, kernel: _Kernel, packed: DataFrame, sources: SourceVectors, result: StructType, salted: bool
+    ) -> DataFrame:
+        schema, slab_bytes = to_arrow_schema(result), self._slab_bytes
+
+        def run_routed(tile: pa.Table, vectors: pa.Table) -> pa.Table:
+            return pa.Table.from_batches(kernel([tile], vectors.sort_by("source")), schema)
+
+        rows = packed.where(F.col("salted") == salted).drop("salt", "salted")
         if shared := sources.broadcast:
-            return rows.mapInArrow(lambda batches: sum_tiles(slabs(batches), shared.value), result)
+            return rows.mapInArrow(lambda batches: kernel(slabs(batches, slab_bytes), shared.value), result)
         routed = lookup(self._routes.where(F.col("salted") == salted), sources.stored.rows, "source")
-        return rows.groupBy("tile").cogroup(routed.groupBy("to_tile")).applyInArrow(sum_routed, result)
+        return rows.groupBy("tile").cogroup(routed.groupBy("to_tile")).applyInArrow(run_routed, result)
+
+    def _sent_back(self, packed: DataFrame, back: WayBack) -> DataFrame:
+        """The partial sums per source of packed rows that carry their target's ``features``."""
+        buckets, schema, slab_bytes = self._buckets, to_arrow_schema(self._parts), self._slab_bytes
+
+        def send_back(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            tiles = ((tile, to_matrix(tile["features"])) for tile in slabs(batches, slab_bytes))
+            return _sums_by_source(tiles, back, buckets, schema)
+
+        return packed.select("source", "weight", "features").mapInArrow(send_back, self._parts)
+
+    def _received(self, parts: DataFrame, back: WayBack) -> DataFrame:
+        result = StructType.fromDDL(f"source {self._source_type}, {back.columns}")
+        schema = to_arrow_schema(result)
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            totals, common = None, 0.0
+            for batch in batches:
+                if len(for_all := batch.filter(batch["source"].is_null())):
+                    common = common + to_matrix(for_all["sums"]).sum(axis=0)
+                if len(own := batch.drop_null().sort_by("source")):
+                    ids, firsts = np.unique(np.asarray(own["source"]), return_index=True)
+                    totals = _plus(totals, ids, np.add.reduceat(to_matrix(own["sums"]), firsts))
+            for ids, sums in _in_batches(totals):
+                yield pa.record_batch([pa.array(ids), *back.finish(sums + common)], schema=schema)
+
+        return parts.groupBy("bucket").applyInArrow(add_up, result).withColumnRenamed("source", self._source_name)
 
 
 def weighted_sums(weights: np.ndarray, vectors: np.ndarray) -> np.ndarray:
@@ -183,11 +276,9 @@ def _add_up(partial_sums: DataFrame, finish: Finish, result: StructType) -> Data
 
 def _tile_sums(
     tile: pa.Table, sources: pa.Table, width: int, accumulate: Accumulate
-) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    """Targets with equally many links are stacked, so that numpy handles up to thousands of them per call."""
-    targets = tile["target"].combine_chunks()
-    lengths, linked = to_ragged(tile["source"])
-    starts, missing = starts_of(lengths), sources.num_rows
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Numbers of rows of the tile, and their sums."""
+    (lengths, linked), missing = to_ragged(tile["source"]), sources.num_rows
     vectors = np.zeros((missing + 1, width))
     vector_of_link = np.full(len(linked), missing)
     if sources.num_rows:
@@ -195,6 +286,14 @@ def _tile_sums(
         index, known = find(np.asarray(sources["source"]), linked)
         vector_of_link[known] = index[known]
     weights = np.where(vector_of_link == missing, 0.0, to_ragged(tile["weight"])[1])
+    return _list_sums(lengths, weights, vector_of_link, vectors, accumulate)
+
+
+def _list_sums(
+    lengths: np.ndarray, weights: np.ndarray, vector_of_link: np.ndarray, vectors: np.ndarray, accumulate: Accumulate
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Lists of equally many links are stacked, so that numpy handles up to thousands of them per call."""
+    starts, width = starts_of(lengths), vectors.shape[1]
 
     def sums_of(rows: np.ndarray) -> Iterator[np.ndarray]:
         for alike in np.split(rows, np.flatnonzero(np.diff(lengths[rows])) + 1):
@@ -202,9 +301,61 @@ def _tile_sums(
             step = max(1, _VALUES_AT_ONCE // (n_links * width))
             for start in range(0, len(alike), step):
                 links = starts[alike[start : start + step], None] + np.arange(n_links)
-                yield accumulate(weights[links], vectors[vector_of_link[links]])
+                yield accumulate(weights[links], vectors.take(vector_of_link[links], axis=0))
 
     by_length = np.argsort(lengths, kind="stable")
     for start in range(0, len(by_length), _TARGETS_AT_ONCE):
         rows = by_length[start : start + _TARGETS_AT_ONCE]
-        yield targets.take(rows), np.vstack(list(sums_of(rows)))
+        yield rows, np.vstack(list(sums_of(rows)))
+
+
+def _sums_by_source(
+    tiles: Iterable[tuple[pa.Table, np.ndarray]], back: WayBack, buckets: int, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    """(bucket, source, sums) of tiles and their targets' vectors. Each bucket gets the common sums, with no source."""
+
+    def sent(totals: _Totals | None) -> Iterator[pa.RecordBatch]:
+        for ids, sums in _in_batches(totals):
+            bucket = (hash_array(ids) % buckets).astype(np.int32)
+            yield pa.record_batch([pa.array(bucket), pa.array(ids), from_matrix(sums)], schema=schema)
+
+    totals, common = None, None
+    for tile, vectors in tiles:
+        totals = _plus(totals, *_transposed_sums(tile, vectors, back.accumulate))
+        if back.common:
+            common = back.common(vectors) + (0.0 if common is None else common)
+        if totals[1].size >= _SUMS_HELD:
+            yield from sent(totals)
+            totals = None
+    yield from sent(totals)
+    if common is not None:
+        copies = from_matrix(np.tile(common, (buckets, 1)))
+        yield pa.record_batch([pa.array(range(buckets)), pa.nulls(buckets), copies], schema=schema)
+
+
+def _transposed_sums(tile: pa.Table, vectors: np.ndarray, accumulate: Accumulate) -> _Totals:
+    lengths, linked = to_ragged(tile["source"])
+    by_source = np.argsort(linked, kind="stable")
+    ids, counts = np.unique(linked[by_source], return_counts=True)
+    weights, target_of_link = to_ragged(tile["weight"])[1], np.repeat(np.arange(len(lengths)), lengths)
+    rows, sums = zip(*_list_sums(counts, weights[by_source], target_of_link[by_source], vectors, accumulate))
+    return ids, np.vstack(sums)[np.argsort(np.concatenate(rows))]
+
+
+def _plus(totals: _Totals | None, ids: np.ndarray, sums: np.ndarray) -> _Totals:
+    if totals is None:
+        return ids, sums
+    index, known = find(totals[0], ids)
+    totals[1][index[known]] += sums[known]
+    if known.all():
+        return totals
+    places = np.searchsorted(totals[0], ids[~known])
+    return np.insert(totals[0], places, ids[~known]), np.insert(totals[1], places, sums[~known], axis=0)
+
+
+def _in_batches(totals: _Totals | None) -> Iterator[_Totals]:
+    if totals is not None:
+        ids, sums = totals
+        step = max(1, _SUMS_PER_BATCH // sums.shape[1])
+        for start in range(0, len(ids), step):
+            yield ids[start : start + step], sums[start : start + step]
