@@ -9,12 +9,12 @@ Training, folding in, warm starts and online updates all take this step. Spark M
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brandwise.config import ModelParams
@@ -22,11 +22,13 @@ from brandwise.functions.arrow import from_matrix, slabs, to_matrix, to_ragged
 from brandwise.functions.numbers import log_rating
 from brandwise.model import FactorModel
 from brandwise.operators.filters import is_train, positive_links
-from brandwise.operators.link_sums import LinkTiles, SourceVectors
+from brandwise.operators.link_sums import LinkTiles, SourceVectors, WayBack
 from brandwise.operators.scoring import score_pairs
 from brandwise.operators.skew import lookup
 from brandwise.sources.scratch import materialize
 
+_SOLVED = "n_ratings bigint, features array<double>"
+
 
 class SideSolver:
     """Gives each ``solved`` key of positive ratings its best vector, given vectors for the ``fixed`` keys."""
@@ -37,27 +39,53 @@ class SideSolver:
         self._fixed, self._params = fixed, params
         self._tiles = LinkTiles(ratings.select(solved, fixed, "rating"), params.rank, most_ratings)
 
-    def solve(self, fixed: DataFrame | SourceVectors) -> DataFrame:
+    def solve(self, fixed: DataFrame | SourceVectors, and_back: bool = False) -> DataFrame:
         """(key, n_ratings, features). Every one of the ``fixed`` vectors takes part, rated or not.
 
         A rating whose fixed key has no vector says nothing, so it neither counts nor adds to the penalty.
+        With ``and_back``, the solved vectors stay inside the tasks, and the result is the fixed keys' best vectors
+        given them: a whole sweep, which shuffles only each task's normal equations of the fixed keys.
         """
         params = self._params
         if isinstance(fixed, DataFrame):
             fixed = SourceVectors(fixed.select(self._fixed, "features"), params.rank)
-        gram = gram_of(fixed, params.rank)
-
-        def finish(sums: np.ndarray) -> list[pa.Array]:
-            return [pa.array(sums[:, 0].astype(np.int64)), from_matrix(minimisers(sums, gram, params.reg_lambda))]
-
+        best = partial(minimisers, base=gram_of(fixed, params.rank), reg_lambda=params.reg_lambda)
         accumulate = partial(normal_equations, alpha=params.alpha)
-        return self._tiles.combine(fixed, accumulate, finish, "n_ratings bigint, features array<double>")
+        if and_back:
+            return self._tiles.there_and_back(fixed, accumulate, best, _solving_back(params))
+        return self._tiles.combine(fixed, accumulate, lambda sums: _solved_columns(sums, best(sums)), _SOLVED)
+
+    def solve_back_from(self, vector_of: Callable[[Column], Column]) -> DataFrame:
+        """(key, n_ratings, features) of the fixed keys, given the solved keys' vectors as a function of the key."""
+        return self._tiles.back_from(vector_of, _solving_back(self._params))
 
     def drop(self) -> None:
         """Free the solver's scratch space, once all its results have been stored."""
         self._tiles.drop()
 
 
+def _solving_back(params: ModelParams) -> WayBack:
+    """Sums that hold the Gram matrix too. The matrices are symmetric, so only their upper halves travel."""
+    rank, head = params.rank, params.rank + 1
+    cells = head + np.arange(rank * rank).reshape(rank, rank)
+    sent, restored = np.unique(np.r_[:head, np.minimum(cells, cells.T).ravel()], return_inverse=True)
+
+    def accumulate(ratings: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+        return normal_equations(ratings, vectors, params.alpha).take(sent, axis=1)
+
+    def gram(vectors: np.ndarray) -> np.ndarray:
+        return np.r_[np.zeros(head), (vectors.T @ vectors).ravel()][sent]
+
+    def finish(sums: np.ndarray) -> list[pa.Array]:
+        return _solved_columns(sums, minimisers(sums[:, restored], np.zeros((rank, rank)), params.reg_lambda))
+
+    return WayBack(accumulate, finish, _SOLVED, gram)
+
+
+def _solved_columns(sums: np.ndarray, vectors: np.ndarray) -> list[pa.Array]:
+    return [pa.array(sums[:, 0].astype(np.int64)), from_matrix(vectors)]
+
+
 def normal_equations(ratings: np.ndarray, vectors: np.ndarray, alpha: float) -> np.ndarray:
     """Per key, what its ratings add to its count, its right-hand side and its matrix, end to end in one row.
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +18,7 @@ from brandwise.operators.filters import is_train
 from brandwise.operators.least_squares import SideSolver
 from brandwise.operators.link_sums import SourceVectors
 from brandwise.session import concurrently
-from brandwise.sources.scratch import ScratchTable
+from brandwise.sources.scratch import ScratchTable, materialize
 
 # Ways to turn a transaction count into a rating.
 RATING_SCALES: dict[str, Callable[[Column], Column]] = {
@@ -79,22 +79,39 @@ class TrainingSet:
         vectors = {side: idle.where(F.col("side") == side).select("id", zeros) for side in ID_COLUMNS}
         if heaviest:
             for side, fitted in self._from_hashed_start(params).items():
-                vectors[side] = vectors[side].union(fitted.withColumn("features", fitted.features.cast("array<float>")))
+                vectors[side] = vectors[side].union(fitted)
         return FactorModel(*(vectors[side].toDF(key, "features") for side, key in ID_COLUMNS.items()), params.rank)
 
     def _from_hashed_start(self, params: ModelParams) -> dict[str, DataFrame]:
-        draws = f"transform(sequence(0, {params.rank - 1}), i -> xxhash64(id, i, {params.seed}))"
-        # Uniform draws, scaled so that a vector has about length 1.
-        start = F.transform(F.expr(draws), lambda draw: draw / 2.0**63 * math.sqrt(3 / params.rank))
-        rated = self._members.rows.where((F.col("side") == CUSTOMER) & (F.col("n_positive") > 0))
-        return _alternate(self._ratings, CUSTOMER, rated.select("id", start), params, self._members.measured)
+        counts, id_type = self._members.measured, self._members.rows.schema["id"].dataType
+
+        def start(cust_id: Column) -> Column:
+            places = F.sequence(F.lit(0), F.lit(params.rank - 1))
+            draws = F.transform(places, lambda i: F.xxhash64(cust_id.cast(id_type), i, F.lit(params.seed)))
+            # Uniform draws, scaled so that a vector has about length 1.
+            return F.transform(draws, lambda draw: draw / 2.0**63 * math.sqrt(3 / params.rank))
+
+        solver = customer_solver(self._ratings, params, counts["largest_basket"] or 0)
+        first = SourceVectors(solver.solve_back_from(start).drop("n_ratings"), params.rank, counts[BRAND])
+        brands = _after_sweeps(solver, first, params.iterations - 1, params.rank, counts[BRAND])
+        as_saved = F.col("features").cast("array<float>")
+        customers = materialize(solver.solve(brands).select("cust_id", as_saved), "vectors")
+        solver.drop()
+        return {CUSTOMER: customers, BRAND: brands.rows().select("brand_id", as_saved)}
 
 
 def warm_started(ratings: DataFrame, brands: DataFrame, params: ModelParams) -> FactorModel:
     """The vectors of positive ratings after ``params.iterations`` sweeps from the given brand vectors."""
-    start = starting_vectors(ratings, brands, params.rank)
-    fitted = _alternate(ratings, BRAND, start, params, _measured_members(ratings).measured)
-    return FactorModel(fitted[CUSTOMER], fitted[BRAND], params.rank)
+    counts = _measured_members(ratings).measured
+    solver = customer_solver(ratings, params, counts["largest_basket"] or 0)
+    start = SourceVectors(starting_vectors(ratings, brands, params.rank), params.rank, counts[BRAND])
+    last_but_one = _after_sweeps(solver, start, params.iterations - 1, params.rank, counts[BRAND])
+    sides = solver.solve(last_but_one), solver.solve(last_but_one, and_back=True)
+    writes = [partial(materialize, side.drop("n_ratings"), "vectors") for side in sides]
+    fitted = concurrently(ratings.sparkSession, *writes)
+    last_but_one.release()
+    solver.drop()
+    return FactorModel(*fitted, params.rank)
 
 
 def starting_vectors(ratings: DataFrame, brands: DataFrame, rank: int) -> DataFrame:
@@ -112,25 +129,22 @@ def side_solvers(ratings: DataFrame, params: ModelParams, most_ratings: float =
     )
 
 
+def customer_solver(ratings: DataFrame, params: ModelParams, most_ratings: float = math.inf) -> SideSolver:
+    """Positive ratings, packed by customer. Both halves of a sweep run on them, so no customer's vector is shuffled."""
+    return SideSolver(ratings, "cust_id", "brand_id", params, most_ratings)
+
+
 def _measured_members(ratings: DataFrame) -> ScratchTable:
-    """:func:`rating_counts`, with the number of positively rated keys per side and the extremes of any key."""
+    """:func:`rating_counts`, with the number of positively rated keys per side, the top rating and the top basket."""
     active = {side: F.count_if((F.col("side") == side) & (F.col("n_positive") > 0)) for side in ID_COLUMNS}
-    extremes = {"heaviest": F.max("heaviest"), "hottest": F.max("n_positive")}
+    basket = F.when(F.col("side") == CUSTOMER, F.col("n_positive"))
+    extremes = {"heaviest": F.max("heaviest"), "largest_basket": F.max(basket)}
     return ScratchTable(rating_counts(ratings), "members", **active, **extremes)
 
 
-def _alternate(
-    ratings: DataFrame, given: str, start: DataFrame, params: ModelParams, counts: Mapping[str, int]
-) -> dict[str, DataFrame]:
-    """From the vectors of the ``given`` side, solve for the other and for it in turn. Only the latest are kept."""
-    solvers = dict(zip((CUSTOMER, BRAND), side_solvers(ratings, params, counts["hottest"] or 0)))
-    (other,) = solvers.keys() - {given}
-    latest = {given: SourceVectors(start, params.rank, counts[given])}
-    for side, fixed in [(other, given), (given, other)] * params.iterations:
-        solved = SourceVectors(solvers[side].solve(latest[fixed]).drop("n_ratings"), params.rank, counts[side])
-        if side in latest:
-            latest[side].release()
-        latest[side] = solved
-    for solver in solvers.values():
-        solver.drop()
-    return {side: vectors.rows() for side, vectors in latest.items()}
+def _after_sweeps(solver: SideSolver, brands: SourceVectors, sweeps: int, rank: int, count: int) -> SourceVectors:
+    """The vectors of the ``count`` brands so many sweeps later. Only the latest are kept."""
+    for _ in range(sweeps):
+        before, brands = brands, SourceVectors(solver.solve(brands, and_back=True).drop("n_ratings"), rank, count)
+        before.release()
+    return brands

@@ -7,6 +7,7 @@ import pytest
 from brandwise.config import ModelParams
 from brandwise.operators import graph
 from brandwise.operators.link_sums import SourceVectors
+from brandwise.plans import model_selection
 from brandwise.session import BROADCAST_ROWS, overridden
 from tests import brute_force
 from tests.support import assert_rows, frame
@@ -44,3 +45,8 @@ def routed(spark, monkeypatch):
 def test_a_walk_shuffles_no_mass_of_customers(matrix, selected, routed):
     assert_rows(graph.random_walk_partners(matrix, selected, steps=2), brute_force.random_walk(LINKS, [0, 1], steps=2))
     assert routed == []
+
+
+def test_tuning_shuffles_no_customer_vectors_to_the_brands(matrix, selected, workspace, routed):
+    (trial,) = model_selection.tune(matrix, selected, [PARAMS], workspace.output("model")).collect()
+    assert (trial.customers, routed) == (60, [])
