@@ -50,3 +50,8 @@ def test_a_walk_shuffles_no_mass_of_customers(matrix, selected, routed):
 def test_tuning_shuffles_no_customer_vectors_to_the_brands(matrix, selected, workspace, routed):
     (trial,) = model_selection.tune(matrix, selected, [PARAMS], workspace.output("model")).collect()
     assert (trial.customers, routed) == (60, [])
+
+
+def test_comparing_scales_shuffles_no_customer_vectors_to_the_brands(matrix, selected, routed):
+    trials = model_selection.compare_rating_scales(matrix, selected, PARAMS).collect()
+    assert ([trial.customers for trial in trials], routed) == ([60] * 3, [])
