@@ -5,6 +5,7 @@ import random
 import pytest
 
 from brandwise.config import ModelParams
+from brandwise.model import FactorModel
 from brandwise.operators import graph
 from brandwise.operators.link_sums import SourceVectors
 from brandwise.plans import model_selection
@@ -27,6 +28,11 @@ def selected(spark):
     return frame(spark, [(0,), (1,)], "brand_id bigint")
 
 
+@pytest.fixture
+def brands(spark):
+    return frame(spark, [(n, [1.0, n / 8]) for n in range(9)], "brand_factors")
+
+
 @pytest.fixture
 def routed(spark, monkeypatch):
     """The sizes of the vector tables that are stored to be shuffled to tiles, where only brands fit a broadcast."""
@@ -55,3 +61,11 @@ def test_tuning_shuffles_no_customer_vectors_to_the_brands(matrix, selected, wor
 def test_comparing_scales_shuffles_no_customer_vectors_to_the_brands(matrix, selected, routed):
     trials = model_selection.compare_rating_scales(matrix, selected, PARAMS).collect()
     assert ([trial.customers for trial in trials], routed) == ([60] * 3, [])
+
+
+def test_retraining_shuffles_no_customer_vectors_to_the_brands(spark, matrix, selected, brands, workspace, routed):
+    customers = frame(spark, [(n, [0.0, 1.0]) for n in range(60)], "customer_factors")
+    registry = model_selection.ModelRegistry(workspace)
+    registry.promote(registry.add(FactorModel(customers, brands, 2)))
+    trials = model_selection.retrain_and_promote(matrix, selected, registry, PARAMS).collect()
+    assert ([trial.customers for trial in trials], routed) == ([60] * 2, [])
