@@ -8,10 +8,11 @@ from brandwise.config import ModelParams
 from brandwise.model import FactorModel
 from brandwise.operators import graph
 from brandwise.operators.link_sums import SourceVectors
-from brandwise.plans import model_selection
+from brandwise.plans import model_selection, training
 from brandwise.session import BROADCAST_ROWS, overridden
+from brandwise.sources.model_store import load_model
 from tests import brute_force
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, vectors_of
 
 LINKS = [(cust_id, brand_id) for cust_id in range(60) for brand_id in random.Random(cust_id).sample(range(9), 3)]
 PARAMS = ModelParams(rank=2, iterations=2)
@@ -69,3 +70,11 @@ def test_retraining_shuffles_no_customer_vectors_to_the_brands(spark, matrix, se
     registry.promote(registry.add(FactorModel(customers, brands, 2)))
     trials = model_selection.retrain_and_promote(matrix, selected, registry, PARAMS).collect()
     assert ([trial.customers for trial in trials], routed) == ([60] * 2, [])
+
+
+def test_a_further_sweep_of_a_fit_is_exact_and_shuffles_no_customer_vectors(matrix, workspace, routed):
+    first, second = (load_model(training.train(matrix, workspace, ModelParams(rank=2, iterations=n))) for n in (1, 2))
+    ratings = {(brand_id, cust_id): brute_force.log_rating(1.0) for cust_id, brand_id in LINKS}
+    expected = brute_force.best_vectors(ratings, vectors_of(first.customers))
+    assert_rows(second.brands, [(brand_id, vector.tolist()) for brand_id, vector in expected.items()], 1e-4)
+    assert routed == []
