@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from functools import partial
 
@@ -10,11 +11,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brandwise.functions.arrow import to_matrix, to_ragged
+from brandwise.functions.arrow import find, to_matrix
 from brandwise.functions.numbers import bucket_of, ceil_div
 from brandwise.functions.vectors import divided, is_nonzero, mean_vector, norm
 from brandwise.model import vector_length
-from brandwise.operators.catalogue import Catalogue, Matching, best_matches, leading_entries, small_blocks, sweep_tiles
+from brandwise.operators.catalogue import Catalogue, Matching, best_matches, small_blocks, sweep_tiles
 from brandwise.operators.ordering import draw_by_hash, top_per_group
 from brandwise.operators.skew import broadcast_if_small, lookup
 from brandwise.session import TILE_ROWS, concurrently, small_table
@@ -24,6 +25,11 @@ _PAIRS = "cust_id bigint, other_cust_id bigint, cosine double"
 # Up to this many cells' worth of centres are simply all compared with.
 _CELLS_AT_THE_TOP = 4
 _CALIBRATION_CUSTOMERS = 512
+_SMALLEST_CELL, _LARGEST_CELL = 200, 16_000
+# A customer is shuffled once per visited cell, so from this many cells on, they grow in size and not in number.
+_ENOUGH_CELLS = 128
+# A search tile emits only a few matches per customer, so it can be this many scoring tiles long and wide.
+_SEARCH_TILE = 16
 # Below every cosine.
 _NO_FLOOR = -2.0
 
@@ -43,20 +49,24 @@ def unit_vectors(vectors: DataFrame, rank: int) -> DataFrame:
     return measured.withColumn("features", divided("features", "length", rank)).drop("length")
 
 
-def lookalike_customers(customers: DataFrame, top: int = 10, recall: float = 0.96, cell_size: int = 200) -> DataFrame:
+def lookalike_customers(
+    customers: DataFrame, top: int = 10, recall: float = 0.96, cell_size: int | None = None
+) -> DataFrame:
     """(cust_id, pos, other_cust_id, cosine): for everyone, ``top`` others, about ``recall`` of them the true nearest.
 
     This is an inverted-file search. Customers are grouped into cells of about ``cell_size`` with a similar direction,
     and each is compared with all members of their nearest cells. How many cells that takes is calibrated on a few
     customers whose true neighbours are worked out in full. Cosines are exact; only the choice of cells is approximate.
+    Unless their size is given, cells grow with the customers, so that each needs about equally many visits.
     """
-    if cell_size < 2:
+    if cell_size is not None and cell_size < 2:
         raise ValueError("cell_size must be at least 2")
     spark, rank = customers.sparkSession, vector_length(customers) or 1
     everyone = ScratchTable(unit_vectors(customers.select("cust_id", "features"), rank), "directions")
     candidates = ScratchTable(_possible_neighbours(everyone.rows, top), "candidates")
     if candidates.count < 2:
         return small_table(spark, [], "cust_id bigint, pos int, other_cust_id bigint, cosine double")
+    cell_size = cell_size or min(max(_SMALLEST_CELL, math.ceil(candidates.count / _ENOUGH_CELLS)), _LARGEST_CELL)
     calibration = draw_by_hash(everyone, "cust_id", _CALIBRATION_CUSTOMERS, seed=1)
     cells, truth = concurrently(
         spark,
@@ -152,7 +162,7 @@ def _cells_to_probe(few: DataFrame, truth: DataFrame, cells: _Cells, recall: flo
 
 def _search(queries: DataFrame, members: DataFrame, top: int, skip_own_id: bool = True) -> DataFrame:
     """Compare (cell, cust_id, features, floor) rows with the cell's members. A crowded cell is cut into tiles."""
-    tile_rows = TILE_ROWS.of(queries.sparkSession)
+    tile_rows = _SEARCH_TILE * TILE_ROWS.of(queries.sparkSession)
     visits, sizes = (
         rows.groupBy("cell").agg(ceil_div(F.count("*"), tile_rows).alias(name))
         for rows, name in ((queries, "row_blocks"), (members, "item_blocks"))
@@ -166,16 +176,21 @@ def _search(queries: DataFrame, members: DataFrame, top: int, skip_own_id: bool
 def _compare(
     queries: Iterable[pa.RecordBatch], members: pa.Table, top: int, skip_own_id: bool = True
 ) -> Iterator[pa.RecordBatch]:
-    """Each query's ``top`` members among those that reach its floor."""
-    ids, columns = np.asarray(members["id"]), to_matrix(members["features"]).T
+    """Each query's ``top`` members among those that reach its floor. The members are sorted by id."""
+    ids, columns = np.asarray(members["id"]), np.ascontiguousarray(to_matrix(members["features"]).T)
+    stretches = np.arange(0, len(ids), max(1, len(ids) // (4 * top)))
     for block in small_blocks(queries, len(ids)):
-        cust_ids = np.asarray(block["cust_id"])
+        cust_ids, floors = np.asarray(block["cust_id"]), np.asarray(block["floor"])
         cosines = to_matrix(block["features"]) @ columns
-        wanted = cosines >= np.asarray(block["floor"])[:, None]
         if skip_own_id:
-            wanted &= ids != cust_ids[:, None]
-        matched = np.flatnonzero(wanted.any(axis=1))
-        others, best = leading_entries(np.where(wanted[matched], cosines[matched], -np.inf), ids, top)
-        lengths, others = to_ragged(others)
-        pairs = {"cust_id": np.repeat(cust_ids[matched], lengths), "other_cust_id": others, "cosine": best.flatten()}
-        yield pa.record_batch(pairs)
+            own, is_member = find(ids, cust_ids)
+            cosines[is_member, own[is_member]] = -np.inf
+        if len(stretches) > top:
+            # Each stretch has a member as near as its best, so little more than the result is left to be sorted.
+            best_of_stretches = np.maximum.reduceat(cosines, stretches, axis=1)
+            floors = np.maximum(floors, np.partition(best_of_stretches, -top, axis=1)[:, -top])
+        row, other = np.divmod(np.flatnonzero(cosines >= floors[:, None]), len(ids))
+        ranked = np.lexsort((-cosines[row, other], row))
+        best = ranked[np.arange(len(row)) - np.searchsorted(row, row) < top]
+        row, other = row[best], other[best]
+        yield pa.record_batch({"cust_id": cust_ids[row], "other_cust_id": ids[other], "cosine": cosines[row, other]})

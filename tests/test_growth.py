@@ -2,11 +2,13 @@
 
 import random
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from brandwise.config import ModelParams
 from brandwise.model import FactorModel
-from brandwise.operators import graph
+from brandwise.operators import graph, neighbours
 from brandwise.operators.link_sums import SourceVectors
 from brandwise.plans import model_selection, training
 from brandwise.session import BROADCAST_ROWS, overridden
@@ -78,3 +80,24 @@ def test_a_further_sweep_of_a_fit_is_exact_and_shuffles_no_customer_vectors(matr
     expected = brute_force.best_vectors(ratings, vectors_of(first.customers))
     assert_rows(second.brands, [(brand_id, vector.tolist()) for brand_id, vector in expected.items()], 1e-4)
     assert routed == []
+
+
+def test_more_customers_make_larger_cells_and_not_more_of_them(spark, monkeypatch):
+    def stop(_, vectors, rank, size):
+        cells.append(vectors.count() / size)
+        raise InterruptedError
+
+    cells, features = [], F.array(F.lit(1.0), F.col("id") / 1000).cast("array<float>").alias("features")
+    monkeypatch.setattr(neighbours._Cells, "__init__", stop)
+    for count in (30_000, 60_000):
+        with pytest.raises(InterruptedError):
+            neighbours.lookalike_customers(spark.range(count).select(F.col("id").alias("cust_id"), features))
+    assert cells[1] == pytest.approx(cells[0], rel=0.01)
+
+
+def test_a_cell_that_spans_several_tiles_is_searched_whole(spark, tight_limits):
+    vectors = np.random.default_rng(3).normal(size=(300, 4)).astype(np.float32).astype(float)
+    directions = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    nearest = np.argsort(-directions @ directions.T)[:, 1:4].tolist()
+    found = neighbours.lookalike_customers(frame(spark, enumerate(vectors.tolist()), "customer_factors"), 3, 1.0, 10**6)
+    assert_rows(found.drop("cosine"), [(n, *entry) for n, others in enumerate(nearest) for entry in enumerate(others)])
