@@ -11,10 +11,11 @@ from brandwise.model import FactorModel
 from brandwise.operators import graph, neighbours
 from brandwise.operators.link_sums import SourceVectors
 from brandwise.plans import model_selection, training
+from brandwise.queries.index import named_queries
 from brandwise.session import BROADCAST_ROWS, overridden
 from brandwise.sources.model_store import load_model
 from tests import brute_force
-from tests.support import assert_rows, frame, vectors_of
+from tests.support import assert_rows, frame, vectors_of, write_tables
 
 LINKS = [(cust_id, brand_id) for cust_id in range(60) for brand_id in random.Random(cust_id).sample(range(9), 3)]
 PARAMS = ModelParams(rank=2, iterations=2)
@@ -82,6 +83,18 @@ def test_a_further_sweep_of_a_fit_is_exact_and_shuffles_no_customer_vectors(matr
     assert routed == []
 
 
+def test_training_and_ranking_shuffles_no_customer_vectors_to_the_brands(spark, tmp_path, routed):
+    folder = write_tables(
+        tmp_path,
+        interactions=[("train", *link, 1.0) for link in LINKS],
+        brand_map=[(n, f"Shop {n}") for n in range(9)],
+        allow_list=[(n, f"G|Shop {n}") for n in range(2)],
+    )
+    lists = named_queries()["train_and_rank"](spark, folder)
+    assert_rows(lists.select("cust_id", "n_brands"), [(cust_id, 2) for cust_id in range(60)])
+    assert routed == []
+
+
 def test_more_customers_make_larger_cells_and_not_more_of_them(spark, monkeypatch):
     def stop(_, vectors, rank, size):
         cells.append(vectors.count() / size)
