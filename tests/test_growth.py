@@ -95,6 +95,17 @@ def test_training_and_ranking_shuffles_no_customer_vectors_to_the_brands(spark,
     assert routed == []
 
 
+def test_a_whole_run_shuffles_no_customer_vectors_to_the_brands(spark, tmp_path, routed):
+    lines = [(split, f"p{cust_id}|5411|Shop {brand}|1") for split in ("train", "valid") for cust_id, brand in LINKS]
+    folder = write_tables(
+        tmp_path,
+        feed_lines=[(n, "credit", split, f"{split}.txt", line) for n, (split, line) in enumerate(lines)],
+        allow_list=[(n, f"G|Shop {n}") for n in range(9)],
+    )
+    (rank,) = named_queries()["recommender_end_to_end"](spark, folder).where("metric = 'model_rank'").collect()
+    assert (rank.customers, routed) == (60, [])
+
+
 def test_more_customers_make_larger_cells_and_not_more_of_them(spark, monkeypatch):
     def stop(_, vectors, rank, size):
         cells.append(vectors.count() / size)
