@@ -120,15 +120,6 @@ def starting_vectors(ratings: DataFrame, brands: DataFrame, rank: int) -> DataFr
     return rated.withColumn("features", F.coalesce("features", zero_vector(rank)))
 
 
-def side_solvers(ratings: DataFrame, params: ModelParams, most_ratings: float = math.inf) -> list[SideSolver]:
-    """The solvers for the customer vectors and for the brand vectors of the same positive ratings."""
-    return concurrently(
-        ratings.sparkSession,
-        partial(SideSolver, ratings, "cust_id", "brand_id", params, most_ratings),
-        partial(SideSolver, ratings, "brand_id", "cust_id", params, most_ratings),
-    )
-
-
 def customer_solver(ratings: DataFrame, params: ModelParams, most_ratings: float = math.inf) -> SideSolver:
     """Positive ratings, packed by customer. Both halves of a sweep run on them, so no customer's vector is shuffled."""
     return SideSolver(ratings, "cust_id", "brand_id", params, most_ratings)

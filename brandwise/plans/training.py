@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from brandwise.config import AllowListFile, ModelParams
 from brandwise.model import FactorModel
 from brandwise.operators.filters import select_brands
+from brandwise.operators.link_sums import SourceVectors
 from brandwise.operators.scoring import rank_brands
-from brandwise.operators.training import TrainingSet, side_solvers, starting_vectors, training_ratings, unrated_rows
+from brandwise.operators.training import TrainingSet, customer_solver, starting_vectors, training_ratings, unrated_rows
 from brandwise.plans.preparation import MatrixPaths
 from brandwise.session import concurrently
 from brandwise.sources.allow_list import read_allow_list
@@ -89,10 +90,12 @@ def refresh(matrix: DataFrame, brands: DataFrame, workspace: Workspace, params:
     finished = state.notes["sweep"] if state else 0
     if finished < params.iterations:
         ratings = training_ratings(matrix.where(F.col("txn") > 0))
-        for_customers, for_brands = side_solvers(ratings, params)
+        solver = customer_solver(ratings, params)
         brands = state.read("brands") if state else materialize(starting_vectors(ratings, brands, params.rank), "start")
         for sweep in range(finished + 1, params.iterations + 1):
+            before = SourceVectors(brands.select("brand_id", "features"), params.rank)
             with progress.publish(sweep=sweep, rank=params.rank, params=asdict(params)) as state:
-                customers = state.write("customers", for_customers.solve(brands).drop("n_ratings"))
-                brands = state.write("brands", for_brands.solve(customers).drop("n_ratings"))
+                state.write("customers", solver.solve(before).drop("n_ratings"))
+                brands = state.write("brands", solver.solve(before, and_back=True).drop("n_ratings"))
+            before.release()
     return save_model(load_model(state), workspace.output(MODEL), params=asdict(params), refresh=run)

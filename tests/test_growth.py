@@ -106,6 +106,20 @@ def test_a_whole_run_shuffles_no_customer_vectors_to_the_brands(spark, tmp_path,
     assert (rank.customers, routed) == (60, [])
 
 
+def assert_two_dense_sweeps(model: FactorModel, brands) -> None:
+    ratings, brands = dict.fromkeys(LINKS, brute_force.log_rating(1.0)), vectors_of(brands)
+    for _ in range(2):
+        customers = brute_force.best_vectors(ratings, brands)
+        brands = brute_force.best_vectors(brute_force.transposed(ratings), customers)
+    for found, expected in ((model.customers, customers), (model.brands, brands)):
+        assert_rows(found, [(key, vector.tolist()) for key, vector in expected.items()])
+
+
+def test_a_refresh_gathers_no_customer_vectors_in_tiles(matrix, brands, workspace, routed):
+    assert_two_dense_sweeps(load_model(training.refresh(matrix, brands, workspace, PARAMS, "monday")), brands)
+    assert routed == []
+
+
 def test_more_customers_make_larger_cells_and_not_more_of_them(spark, monkeypatch):
     def stop(_, vectors, rank, size):
         cells.append(vectors.count() / size)
