@@ -10,6 +10,7 @@ from brandwise.config import ModelParams
 from brandwise.model import FactorModel
 from brandwise.operators import graph, neighbours
 from brandwise.operators.link_sums import SourceVectors
+from brandwise.operators.training import training_ratings, warm_started
 from brandwise.plans import model_selection, training
 from brandwise.queries.index import named_queries
 from brandwise.session import BROADCAST_ROWS, overridden
@@ -120,6 +121,11 @@ def test_a_refresh_gathers_no_customer_vectors_in_tiles(matrix, brands, workspac
     assert routed == []
 
 
+def test_a_warm_start_shuffles_no_customer_vectors_to_the_brands(matrix, brands, routed):
+    assert_two_dense_sweeps(warm_started(training_ratings(matrix), brands, PARAMS), brands)
+    assert routed == []
+
+
 def test_more_customers_make_larger_cells_and_not_more_of_them(spark, monkeypatch):
     def stop(_, vectors, rank, size):
         cells.append(vectors.count() / size)
