@@ -34,8 +34,8 @@ from brandwise.sources.scratch import ScratchTable
 
 # For m targets of n links each: weights (m, n) and source vectors (m, n, width) -> additive sums (m, d).
 Accumulate = Callable[[np.ndarray, np.ndarray], np.ndarray]
-# Complete sums (m, d) -> the result columns that follow ``target``.
-Finish = Callable[[np.ndarray], list[pa.Array]]
+# Complete sums (m, d), then any further columns of those targets -> the result columns that follow ``target``.
+Finish = Callable[..., list[pa.Array]]
 # Takes tiles of packed links and the vectors of their sources, sorted by source.
 _Kernel = Callable[[Iterable[pa.Table], pa.Table], Iterator[pa.RecordBatch]]
 # Distinct ascending ids, and a row of sums for each.
@@ -126,15 +126,25 @@ class LinkTiles:
         self._slab_bytes = min(_SLAB_BYTES, 16 * _VALUES_PER_TILE // width)
         self._scratch = [stored]
 
-    def combine(self, sources: SourceVectors, accumulate: Accumulate, finish: Finish, columns: str) -> DataFrame:
+    def combine(
+        self,
+        sources: SourceVectors,
+        accumulate: Accumulate,
+        finish: Finish,
+        columns: str,
+        beside: DataFrame | None = None,
+    ) -> DataFrame:
         """Each target with the given ``columns``.
 
-        A link to a source that has no vector reaches ``accumulate`` with a weight and a vector of zero.
+        A link to a source that has no vector reaches ``accumulate`` with a weight and a vector of zero. ``beside``
+        has at most a row per target. Its other columns reach ``finish``, so that wide sums need not travel to them.
         """
-        result = self._sum_rows(sources, accumulate, finish, columns, salted=False)
+        if beside is not None:
+            beside = beside.withColumnRenamed(self._target_name, "target")
+        result = self._sum_rows(sources, accumulate, finish, columns, salted=False, beside=beside)
         if self._has_hot_targets:
             partial_sums = self._sum_rows(sources, accumulate, as_vectors, "sums array<double>", salted=True)
-            result = result.unionByName(_add_up(partial_sums, finish, result.schema))
+            result = result.unionByName(_add_up(partial_sums, finish, result.schema, beside))
         return result.withColumnRenamed("target", self._target_name)
 
     def multiply(self, sources: SourceVectors) -> DataFrame:
@@ -182,18 +192,26 @@ class LinkTiles:
         return self._scratch[-1].rows
 
     def _sum_rows(
-        self, sources: SourceVectors, accumulate: Accumulate, finish: Finish, columns: str, salted: bool
+        self,
+        sources: SourceVectors,
+        accumulate: Accumulate,
+        finish: Finish,
+        columns: str,
+        salted: bool,
+        beside: DataFrame | None = None,
     ) -> DataFrame:
         result = StructType.fromDDL(f"target {self._target_type}, {columns}")
         schema, width = to_arrow_schema(result), self.width
+        packed, further = _with_further(self._packed, beside)
 
         def sum_tiles(tiles: Iterable[pa.Table], vectors: pa.Table) -> Iterator[pa.RecordBatch]:
             for tile in tiles:
-                targets = tile["target"].combine_chunks()
+                carried = [tile[name].combine_chunks() for name in ("target", *further)]
                 for rows, sums in _tile_sums(tile, vectors, width, accumulate):
-                    yield pa.record_batch([targets.take(rows), *finish(sums)], schema=schema)
+                    targets, *others = (column.take(rows) for column in carried)
+                    yield pa.record_batch([targets, *finish(sums, *others)], schema=schema)
 
-        return self._run(sum_tiles, self._packed, sources, result, salted)
+        return self._run(sum_tiles, packed, sources, result, salted)
 
     def _run(
         self, kernel: _Kernel, packed: DataFrame, sources: SourceVectors, result: StructType, salted: bool
@@ -256,22 +274,32 @@ def _salted(links: DataFrame, hot: DataFrame | None, per_tile: int) -> DataFrame
     return lookup(links, hot, "target", "left").withColumn("salt", salt)
 
 
-def _add_up(partial_sums: DataFrame, finish: Finish, result: StructType) -> DataFrame:
-    """Sum (target, sums) rows element by element, which Spark does in parts as for any sum, and finish them."""
-    schema = to_arrow_schema(result)
+def _with_further(rows: DataFrame, beside: DataFrame | None) -> tuple[DataFrame, list[str]]:
+    """The rows with the columns that stand beside their target, and the names that those are given."""
+    if beside is None:
+        return rows, []
+    names = {name: f"further_{name}" for name in beside.columns if name != "target"}
+    return rows.join(beside.withColumnsRenamed(names), "target", "left"), list(names.values())
 
-    def finish_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            yield pa.record_batch([batch["target"], *finish(to_matrix(batch["sums"]))], schema=schema)
 
-    return (
+def _add_up(partial_sums: DataFrame, finish: Finish, result: StructType, beside: DataFrame | None = None) -> DataFrame:
+    """Sum (target, sums) rows element by element, which Spark does in parts as for any sum, and finish them."""
+    schema = to_arrow_schema(result)
+    totals = (
         partial_sums.select("target", F.posexplode("sums").alias("index", "value"))
         .groupBy("target", "index")
         .agg(F.sum("value").alias("value"))
         .groupBy("target")
         .agg(F.sort_array(F.collect_list(F.struct("index", "value")))["value"].alias("sums"))
-        .mapInArrow(finish_batches, result)
     )
+    totals, further = _with_further(totals, beside)
+
+    def finish_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            finished = finish(to_matrix(batch["sums"]), *(batch[name] for name in further))
+            yield pa.record_batch([batch["target"], *finished], schema=schema)
+
+    return totals.mapInArrow(finish_batches, result)
 
 
 def _tile_sums(

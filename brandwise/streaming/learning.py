@@ -1,8 +1,9 @@
 """Letting a saved model's vectors follow the live feeds between full trainings.
 
-This is recursive least squares. Each customer and brand keeps the normal equations of its live ratings against the
-other side's saved vectors. A batch adds to them just what its rows change, and solves them anew. The equations are
-sums, so the vectors do not depend on how the rows are ordered or cut into batches.
+This is recursive least squares. Each customer and brand solves the normal equations of its live ratings against the
+other side's saved vectors. One with many ratings keeps them, and a batch adds just what its rows change. For most
+customers they would be far larger than the few ratings behind them, so theirs are summed anew from the live matrix.
+The equations are sums, so the vectors do not depend on how the rows are ordered or cut into batches.
 """
 
 from __future__ import annotations
@@ -11,16 +12,16 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brandwise.config import ModelParams
-from brandwise.functions.arrow import from_matrix, to_matrix, to_ragged
+from brandwise.functions.arrow import from_matrix, from_ragged, to_ragged
 from brandwise.functions.numbers import log_rating
 from brandwise.model import FactorModel
 from brandwise.operators.encoding import attach_ids
 from brandwise.operators.least_squares import gram_of, minimisers, normal_equations
-from brandwise.operators.link_sums import LinkTiles, SourceVectors, as_vectors
+from brandwise.operators.link_sums import LinkTiles, SourceVectors
 from brandwise.operators.skew import restricted
 from brandwise.session import concurrently
 from brandwise.sources.outputs import Draft, Version
@@ -77,7 +78,7 @@ def live_model(saved: FactorModel, learnt: Version | None) -> FactorModel:
 
 
 class _Learner:
-    """Keeps (key, sums, n_ratings, features) for one side of the model."""
+    """Keeps (key, sums, features, n_ratings) for one side of the model. The sums of few ratings are left empty."""
 
     def __init__(self, table: KeyedTable, own: DataFrame, fixed: DataFrame, params: ModelParams, memory: float) -> None:
         self._table, self._own, self._params, self._memory = table, own, params, memory
@@ -85,28 +86,37 @@ class _Learner:
         self._gram = gram_of(self._fixed, params.rank)
 
     def learn(self, changes: DataFrame, draft: Draft) -> None:
+        (key,) = self._table.keys
+        touched = changes.select(key)
+        saved = restricted(self._own, touched).select(key, "features")
+        if draft.previous is None:
+            return self._solve(changes, saved.withColumn("sums", F.lit(None).cast("array<double>")), draft)
+        stored = self._table.read(draft.previous, only=touched).select(key, "sums")
+        with ScratchTable(stored.where(F.size("sums") > 0), "equations") as kept:
+            totals = LIVE_MATRIX.read(draft, only=touched.distinct().join(kept, key, "left_anti"))
+            # A zero rating adds nothing, but lets a key whose purchases were all refunded be solved again.
+            anew = totals.select(*LIVE_MATRIX.keys, F.coalesce(_rating("txn"), F.lit(0.0)).alias("rating"))
+            ratings = restricted(changes, kept.select(key)).unionByName(anew)
+            self._solve(ratings, saved.join(kept, key, "full"), draft)
+
+    def _solve(self, ratings: DataFrame, known: DataFrame, draft: Draft) -> None:
+        """Add the ratings to what is ``known`` of their keys, (key, saved features, earlier sums), and store that."""
         (key,), params, gram, memory = self._table.keys, self._params, self._gram, self._memory
 
-        @F.arrow_udf("sums array<double>, features array<double>")
-        def updated(added: pa.Array, earlier: pa.Array, saved: pa.Array) -> pa.Array:
-            sums = to_matrix(added)
-            sums = sums + _zero_where_null(earlier, sums.shape[1])
+        def updated(added: np.ndarray, saved: pa.Array, earlier: pa.Array) -> list[pa.Array]:
+            sums = added + _zero_where_null(earlier, added.shape[1])
             hold = np.where(np.asarray(saved.is_valid()), memory, 1.0)[:, None, None] * gram
             pull = memory * _zero_where_null(saved, params.rank) @ gram
-            features = minimisers(sums, hold, params.reg_lambda, pull)
-            return pa.StructArray.from_arrays([from_matrix(sums), from_matrix(features)], ["sums", "features"])
-
-        tiles = LinkTiles(changes.select(key, self._fixed_key, "rating"), params.rank)
-        accumulate, touched = partial(normal_equations, alpha=params.alpha), changes.select(key)
-        rows = tiles.combine(self._fixed, accumulate, as_vectors, "added array<double>")
-        rows = rows.join(restricted(self._own, touched), key, "left")
-        if draft.previous:
-            rows = rows.join(self._table.read(draft.previous, only=touched).select(key, "sums"), key, "left")
-        else:
-            rows = rows.withColumn("sums", F.lit(None).cast("array<double>"))
-        solved = rows.select(key, updated("added", "sums", "features").alias("new")).select(key, "new.*")
-        results = {"n_ratings": F.col("sums")[0].cast("bigint"), "features": F.col("features").cast("array<float>")}
-        self._table.upsert(draft, solved.withColumns(results))
+            features = minimisers(sums, hold, params.reg_lambda, pull).astype(np.float32)
+            n_ratings, width = sums[:, 0].astype(np.int64), sums.shape[1]
+            is_kept = n_ratings >= width
+            return [from_ragged(is_kept * width, sums[is_kept].ravel()), from_matrix(features), pa.array(n_ratings)]
+
+        with ScratchTable(ratings.select(key, self._fixed_key, "rating"), "ratings") as links:
+            tiles = LinkTiles(links, params.rank)
+        accumulate = partial(normal_equations, alpha=params.alpha)
+        columns = "sums array<double>, features array<float>, n_ratings bigint"
+        self._table.upsert(draft, tiles.combine(self._fixed, accumulate, updated, columns, beside=known))
         tiles.drop()
 
 
@@ -117,9 +127,14 @@ def _zero_where_null(vectors: pa.Array, width: int) -> np.ndarray:
     return matrix
 
 
+def _rating(total: str) -> Column:
+    """The rating of a pair's total; null unless something was bought."""
+    return F.when(F.col(total) > _LEAST_TOTAL, log_rating(F.col(total)))
+
+
 def _rating_changes(totals: DataFrame) -> DataFrame:
     """(cust_id, brand_id, rating): each changed pair's new rating, and its earlier one with a minus sign."""
-    new, earlier = (F.when(F.col(name) > _LEAST_TOTAL, log_rating(F.col(name))) for name in ("txn", "earlier"))
+    new, earlier = _rating("txn"), _rating("earlier")
     return totals.select(*LIVE_MATRIX.keys, F.explode(F.array(new, -earlier)).alias("rating")).dropna()
 
 

@@ -13,8 +13,9 @@ from brandwise.operators.link_sums import SourceVectors
 from brandwise.operators.training import training_ratings, warm_started
 from brandwise.plans import model_selection, training
 from brandwise.queries.index import named_queries
-from brandwise.session import BROADCAST_ROWS, overridden
+from brandwise.session import BROADCAST_ROWS, GROUP_ROWS, overridden
 from brandwise.sources.model_store import load_model
+from brandwise.streaming import learning
 from tests import brute_force
 from tests.support import assert_rows, frame, vectors_of, write_tables
 
@@ -145,3 +146,26 @@ def test_a_cell_that_spans_several_tiles_is_searched_whole(spark, tight_limits):
     nearest = np.argsort(-directions @ directions.T)[:, 1:4].tolist()
     found = neighbours.lookalike_customers(frame(spark, enumerate(vectors.tolist()), "customer_factors"), 3, 1.0, 10**6)
     assert_rows(found.drop("cosine"), [(n, *entry) for n, others in enumerate(nearest) for entry in enumerate(others)])
+
+
+def test_online_updates_keep_equations_only_for_keys_with_many_ratings(spark, brands, workspace, either_limits):
+    customers = frame(spark, [(n, [n / 64, 1.0]) for n in range(60)], "customer_factors")
+    maps = [frame(spark, [(n, str(n)) for n in range(60)], name) for name in ("party_map", "brand_map")]
+    refunded, output = LINKS[:4], workspace.output("live")
+    rows = [(str(c), str(b), txn) for links, txn in ((LINKS, 1.0), (refunded, -1.0)) for c, b in links]
+    batches = [frame(spark, part, "party_id string, brand string, txn double") for part in (rows[:100], rows[100:])]
+    job = learning.online_updates(batches[0], *maps, FactorModel(customers, brands, 2), PARAMS, memory=4.0)
+    with overridden(spark, {GROUP_ROWS.key: 8}):
+        for number, batch in enumerate(batches):
+            job.publish_batch(batch, number, output)
+
+    saved, rating = (vectors_of(customers), vectors_of(brands)), brute_force.log_rating(1.0)
+    for side, table in enumerate((learning.LEARNT_CUSTOMERS, learning.LEARNT_BRANDS)):
+        hold, expected = 4 * sum(np.outer(v, v) for v in saved[1 - side].values()), []
+        for key, was in saved[side].items():
+            others = np.reshape([saved[1 - side][link[1 - side]] for link in LINKS[4:] if link[side] == key], (-1, 2))
+            left = hold + rating * others.T @ others + 0.1 * max(1, len(others)) * np.eye(2)
+            vector = np.linalg.solve(left, hold @ was + (1 + rating) * others.sum(axis=0))
+            expected.append((key, 7 if side else 0, len(others), vector.tolist()))
+        learnt = table.read(output.current())
+        assert_rows(learnt.select(*table.keys, F.size("sums"), "n_ratings", "features"), expected, 1e-5)
