@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
+import math
+import re
 from collections.abc import Sequence
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brandwise.functions.numbers import bucket_of, ceil_div
 from brandwise.operators.sieve import Sieve
-from brandwise.session import BROADCAST_BYTES, BROADCAST_ROWS
+from brandwise.session import BROADCAST_BYTES, BROADCAST_ROWS, TASK_BYTES
 from brandwise.sources.filesystem import Location, count_input_files
 
 _BYTES_WORTH_A_TASK = 64 << 10
 _BYTES_PER_SCAN_TASK = 128 << 20
+_TASK_SIZE_SETTINGS = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize",
+)
 
 
 def fetch_if_small(rows: DataFrame, row_bytes: int = 1, count: int | None = None) -> pa.Table | None:
@@ -98,6 +105,26 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     if n_files >= cores:
         return rows
-    size = sum(Location(spark, unquote(file)).size_in_bytes() for file in rows.inputFiles())
+    size = input_bytes(rows)
     tasks = min(cores, size // _BYTES_WORTH_A_TASK)
     return rows.repartition(tasks) if n_files < tasks and size < cores * _BYTES_PER_SCAN_TASK else rows
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that the rows are read from."""
+    return sum(Location(rows.sparkSession, unquote(file)).size_in_bytes() for file in rows.inputFiles())
+
+
+def bounded_tasks(spark: SparkSession, size_in_bytes: int) -> dict[str, int]:
+    """Settings under which more input makes more tasks, not larger ones. Finer settings of the session stay.
+
+    A hash table of nearly distinct keys is tens of times larger than the compressed rows that it is built from.
+    """
+    per_task, partitions = TASK_BYTES.of(spark), "spark.sql.shuffle.partitions"
+    sizes = {key: min(per_task, _as_bytes(spark.conf.get(key))) for key in _TASK_SIZE_SETTINGS}
+    return sizes | {partitions: max(int(spark.conf.get(partitions)), math.ceil(size_in_bytes / per_task))}
+
+
+def _as_bytes(size: str) -> int:
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")

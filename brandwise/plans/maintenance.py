@@ -27,9 +27,9 @@ from brandwise.operators.encoding import (
 )
 from brandwise.operators.ordering import positions_within
 from brandwise.operators.scoring import list_entries, rank_brands
-from brandwise.operators.skew import broadcast_if_small, lookup
+from brandwise.operators.skew import bounded_tasks, broadcast_if_small, input_bytes, lookup
 from brandwise.operators.training import training_ratings, warm_started
-from brandwise.session import concurrently
+from brandwise.session import concurrently, overridden
 from brandwise.sources.outputs import Draft, Output, Version
 from brandwise.sources.scratch import ScratchTable, materialize
 
@@ -196,7 +196,11 @@ def _extend_maps(credit: DataFrame, draft: Draft) -> None:
 def _merge(rows: DataFrame, delivery: str, party_map: DataFrame, brand_map: DataFrame, draft: Draft) -> None:
     """The delivery is summed before it meets the maps. Its single rows meet only the names that proved unmapped."""
     sums = rows.where(is_usable()).groupBy("split", "party_id", "brand").agg(F.sum("txn").alias("txn"))
-    with ScratchTable(attach_ids(sums, party_map, brand_map, "left"), "delivered") as translated:
+    stored = _stored(draft, "matrix")
+    with (
+        overridden(draft.spark, bounded_tasks(draft.spark, input_bytes(rows) + input_bytes(stored))),
+        ScratchTable(attach_ids(sums, party_map, brand_map, "left"), "delivered") as translated,
+    ):
         vetted = rows
         for name, id_ in ID_MAPS.values():
             unmapped = translated.where(F.isnull(id_)).select(name, F.lit(True).alias(f"no_{id_}")).distinct()
@@ -204,7 +208,7 @@ def _merge(rows: DataFrame, delivery: str, party_map: DataFrame, brand_map: Data
         reason = F.when(~is_usable(), "unusable").when(F.col("no_cust_id"), "party_unmapped")
         refused = vetted.select(*rows.columns, reason.when(F.col("no_brand_id"), "brand_unmapped").alias("reason"))
         refused = refused.where(F.col("reason").isNotNull()).withColumn("delivery", F.lit(delivery))
-        merged = _add_to_matrix(_stored(draft, "matrix"), translated.dropna(subset=["cust_id", "brand_id"]))
+        merged = _add_to_matrix(stored, translated.dropna(subset=["cust_id", "brand_id"]))
         concurrently(
             draft.spark,
             partial(draft.write, "matrix", merged, ["split"]),

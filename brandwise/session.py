@@ -38,6 +38,8 @@ TILE_ROWS = Limit("spark.brandwise.tileRows", 4096)
 BASKET_BRANDS = Limit("spark.brandwise.basketBrands", 2048)
 # Selected brands that are handled together, as the columns of one dense vector.
 VECTOR_BRANDS = Limit("spark.brandwise.vectorBrands", 512)
+# Compressed bytes that one task takes in an aggregation whose keys are nearly as many as its rows.
+TASK_BYTES = Limit("spark.brandwise.taskBytes", 16 << 20)
 
 RECOMMENDED_SETTINGS = {
     # Split a join partition that is twice the usual size, even at the price of a later shuffle.

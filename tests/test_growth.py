@@ -1,6 +1,7 @@
 """What the jobs move and hold as their input grows. All rows are made up."""
 
 import random
+from datetime import date, datetime
 
 import numpy as np
 import pytest
@@ -11,10 +12,11 @@ from brandwise.model import FactorModel
 from brandwise.operators import graph, neighbours
 from brandwise.operators.link_sums import SourceVectors
 from brandwise.operators.training import training_ratings, warm_started
-from brandwise.plans import model_selection, training
+from brandwise.plans import maintenance, model_selection, training
 from brandwise.queries.index import named_queries
 from brandwise.session import BROADCAST_ROWS, GROUP_ROWS, overridden
 from brandwise.sources.model_store import load_model
+from brandwise.sources.tables import Tables
 from brandwise.streaming import learning
 from tests import brute_force
 from tests.support import assert_rows, frame, vectors_of, write_tables
@@ -169,3 +171,19 @@ def test_online_updates_keep_equations_only_for_keys_with_many_ratings(spark, br
             expected.append((key, 7 if side else 0, len(others), vector.tolist()))
         learnt = table.read(output.current())
         assert_rows(learnt.select(*table.keys, F.size("sums"), "n_ratings", "features"), expected, 1e-5)
+
+
+def test_a_larger_delivery_is_merged_in_more_tasks(spark, tmp_path, workspace):
+    folder = write_tables(
+        tmp_path,
+        debit_txns=[(str(n), "x", 1.0, "train", date(2024, 3, 1), datetime(2024, 3, 2)) for n in range(8000)],
+        party_map=[(n, str(n)) for n in range(8000)],
+        brand_map=[(1, "x")],
+    )
+    tables, output = Tables(spark, folder), workspace.output("matrix")
+    maintenance.adopt(output, matrix=tables["interactions"])
+    with overridden(spark, {"spark.brandwise.taskBytes": 3000}):
+        maintenance.merge_into_matrix(tables["debit_txns"], "monday", tables["party_map"], tables["brand_map"], output)
+    merged = output.current().read("matrix")
+    assert_rows(merged, [("train", n, 1, 1.0, "inserted") for n in range(8000)])
+    assert len(merged.inputFiles()) > int(spark.conf.get("spark.sql.shuffle.partitions"))
