@@ -15,15 +15,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brandwise.functions.numbers import bucket_of, floor_div
-from brandwise.session import concurrently
+from brandwise.operators.skew import bounded_tasks
+from brandwise.session import TASK_BYTES, concurrently, overridden
 from brandwise.sources.filesystem import Location
 from brandwise.sources.outputs import Draft, Output, Version
 from brandwise.sources.tables import SCHEMAS, Tables
 from brandwise.streaming.runner import StreamJob
 
 _ARCHIVE_BYTES_PER_BATCH = 256 << 30
-_ARCHIVE_BYTES_PER_STATE_PARTITION = 256 << 20
 _ARCHIVE_BYTES_WORTH_A_CORE = 1 << 19
+_STATE_PARTITIONS_PER_CORE = 16
 
 
 def replay_feeds(
@@ -39,7 +40,8 @@ def replay_feeds(
     def cut(draft: Draft) -> None:
         period = _arrival_period(archive, names, batches)
         tables = {name: archive[name].withColumn("period", period) for name in names}
-        concurrently(spark, *[partial(draft.write, name, rows, ["period"]) for name, rows in tables.items()])
+        with overridden(spark, bounded_tasks(spark, size)):
+            concurrently(spark, *[partial(draft.write, name, rows, ["period"]) for name, rows in tables.items()])
 
     def stream(name: str) -> DataFrame:
         folder = (landing / name).make_folder()
@@ -50,7 +52,8 @@ def replay_feeds(
     for number in range(batches):
         for name in names:
             _land(instalments / name / f"period={number}", landing / name / str(number))
-        job.catch_up(output, state_partitions)
+        with overridden(spark, bounded_tasks(spark, size // batches)):
+            job.catch_up(output, state_partitions)
     return output.current()
 
 
@@ -101,7 +104,11 @@ def _arrival_period(archive: Tables, names: Sequence[str], count: int) -> Column
 
 
 def _state_partitions(spark: SparkSession, size: int) -> int:
-    """Partitions of state are not merged at run time, so a small archive gets fewer than the session would give it."""
-    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(size / _ARCHIVE_BYTES_WORTH_A_CORE))
-    wanted = max(2, busy_cores, math.ceil(size / _ARCHIVE_BYTES_PER_STATE_PARTITION))
-    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """Partitions of state are neither merged nor split at run time, so their number follows the archive's size.
+
+    Each keeps a store open, so a core gets only so many, unless the session itself asks for more.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    busy_cores = min(cores, math.ceil(size / _ARCHIVE_BYTES_WORTH_A_CORE))
+    wanted = max(2, busy_cores, math.ceil(size / TASK_BYTES.of(spark)))
+    return min(wanted, max(_STATE_PARTITIONS_PER_CORE * cores, int(spark.conf.get("spark.sql.shuffle.partitions"))))

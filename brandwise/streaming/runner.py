@@ -22,6 +22,8 @@ _ROCKSDB = {
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the rows of state for the progress report would cost an extra read for each write.
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+    # An executor holds many small stores, each with write buffers of its own.
+    f"{_STATE_STORE}.rocksdb.writeBufferSizeMB": "16",
 }
 
 

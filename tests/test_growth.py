@@ -13,6 +13,7 @@ from brandwise.operators import graph, neighbours
 from brandwise.operators.link_sums import SourceVectors
 from brandwise.operators.training import training_ratings, warm_started
 from brandwise.plans import maintenance, model_selection, training
+from brandwise.queries import streams
 from brandwise.queries.index import named_queries
 from brandwise.session import BROADCAST_ROWS, GROUP_ROWS, overridden
 from brandwise.sources.model_store import load_model
@@ -187,3 +188,13 @@ def test_a_larger_delivery_is_merged_in_more_tasks(spark, tmp_path, workspace):
     merged = output.current().read("matrix")
     assert_rows(merged, [("train", n, 1, 1.0, "inserted") for n in range(8000)])
     assert len(merged.inputFiles()) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_a_larger_archive_is_replayed_in_more_partitions_of_state(spark, tmp_path):
+    rows = [(str(n), "5411", "x", 1.0, "train", date(2024, 3, 1)) for n in range(500)]
+    folder = write_tables(tmp_path, credit_txns=[(*row, datetime(2024, 3, day)) for row in rows for day in (2, 30)])
+    size = Tables(spark, folder).location("credit_txns").size_in_bytes()
+    with overridden(spark, {"spark.brandwise.taskBytes": size // 5, "spark.sql.shuffle.partitions": 2}):
+        passed_on = streams.stream_drop_resent_rows(spark, folder)
+    assert_rows(passed_on, rows)
+    assert max(row["count"] for row in passed_on.groupBy("_metadata.file_path").count().collect()) < 150
