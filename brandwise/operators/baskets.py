@@ -21,7 +21,8 @@ from brandwise.operators.skew import hot_groups, shard_hot_groups
 from brandwise.session import BASKET_BRANDS, VECTOR_BRANDS, concurrently
 from brandwise.sources.scratch import materialize
 
-_SLAB_BYTES = 64 << 20
+# The indexes that are built on a slab take several times its own size.
+_SLAB_BYTES = 16 << 20
 _PRODUCTS_AT_ONCE = 1 << 21
 
 

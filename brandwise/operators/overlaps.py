@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brandwise.functions.arrow import find, to_ragged
-from brandwise.functions.numbers import bucket_of, total
+from brandwise.functions.numbers import total
 from brandwise.operators.baskets import heavy_buyers, pair_sums, partial_pair_sums, product_rows
 from brandwise.operators.filters import positive_links
-from brandwise.operators.ordering import top_per_group
+from brandwise.operators.ordering import cumulative_shares, top_per_group
 from brandwise.operators.skew import lookup, lookup_totals, shard_hot_groups
 from brandwise.session import BASKET_BRANDS, GROUP_ROWS
 from brandwise.sources.scratch import ScratchTable, materialize
@@ -73,18 +73,28 @@ def _brand_profiles(links: DataFrame, top: int, any_pooled: bool) -> DataFrame:
 
 
 def _deal_into_tiles(links: DataFrame, baskets: DataFrame) -> tuple[DataFrame, bool]:
-    """(brand_id, buyers, is_hot, tile), and whether any brand is hot."""
+    """(brand_id, buyers, is_hot, tile), and whether any brand is hot.
+
+    Brands are lined up from the most work to the least, and cut at every half of a tile's products. So no tile
+    overflows, however the work is spread. Hot brands need no tile: a basket meets all of its own in one visit.
+    """
     spark = links.sparkSession
     per_tile = _PRODUCTS_PER_GROUP_ROW * GROUP_ROWS.of(spark)
     sizes = baskets.groupBy("cust_id").agg(F.sum(F.size("partners")).alias("size"))
     work = lookup_totals(links, sizes, "cust_id").groupBy("brand_id")
     work = work.agg(F.count("*").alias("buyers"), F.sum("size").alias("products"))
     marked = work.withColumn("is_hot", F.col("products") > per_tile)
-    stored = ScratchTable(marked, "work", products=total("products"), hot=F.count_if("is_hot"))
+    tiled_products = total(F.when(~F.col("is_hot"), F.col("products")))
+    stored = ScratchTable(marked, "work", products=tiled_products, hot=F.count_if("is_hot"))
     products = stored.measured["products"]
     busy_cores = min(spark.sparkContext.defaultParallelism, products // _PRODUCTS_WORTH_A_TASK)
-    tile = bucket_of(max(1, busy_cores, math.ceil(products / per_tile)), "brand_id")
-    return stored.rows.withColumn("tile", tile).drop("products"), stored.measured["hot"] > 0
+    tiles = max(busy_cores, math.ceil(2 * products / per_tile))
+    dealt = stored.rows.withColumn("tile", F.lit(0))
+    if tiles > 1:
+        lined_up = cumulative_shares(stored.rows.where(~F.col("is_hot")), [F.desc("products"), "brand_id"], "products")
+        tile = ((F.col("cumulative_share") - F.col("products") / products) * tiles).cast("int")
+        dealt = dealt.where("is_hot").union(lined_up.withColumn("tile", tile).select(*dealt.columns))
+    return dealt.drop("products"), stored.measured["hot"] > 0
 
 
 def _overlaps_in_tiles(visits: DataFrame, top: int) -> DataFrame:
@@ -102,9 +112,11 @@ def _best_overlaps(tile: pa.Table, top: int) -> Iterator[pa.Table]:
     """Each partner has two columns of the product: an even one for ordinary buyers, an odd one for pooled cards."""
     (n_brands, brands), (n_others, others) = to_ragged(tile["brands"]), to_ragged(tile["others"])
     brand_ids, first_link, rows = np.unique(brands, return_index=True, return_inverse=True)
-    other_ids, first_entry, columns = np.unique(others, return_index=True, return_inverse=True)
+    other_ids = np.unique(others)
+    columns, an_entry = np.searchsorted(other_ids, others), np.empty(len(other_ids), dtype=np.int64)
+    an_entry[columns] = np.arange(len(others))
     buyers = to_ragged(tile["buyers"])[1][first_link]
-    other_buyers, stand_in_ids = (to_ragged(tile[name])[1][first_entry] for name in ("other_buyers", "stand_ins"))
+    other_buyers, stand_in_ids = (to_ragged(tile[name])[1][an_entry] for name in ("other_buyers", "stand_ins"))
     stand_in, has_stand_in = find(other_ids, stand_in_ids)
     columns, width = 2 * columns + np.repeat(np.asarray(tile["pooled"]), n_others), 2 * len(other_ids)
     for cells, counts in product_rows(n_brands, rows, n_others, columns, np.ones(tile.num_rows), width):

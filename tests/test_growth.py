@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from brandwise.config import ModelParams
 from brandwise.model import FactorModel
-from brandwise.operators import graph, neighbours
+from brandwise.operators import graph, neighbours, overlaps
 from brandwise.operators.link_sums import SourceVectors
 from brandwise.operators.training import training_ratings, warm_started
 from brandwise.plans import maintenance, model_selection, training
@@ -198,3 +198,12 @@ def test_a_larger_archive_is_replayed_in_more_partitions_of_state(spark, tmp_pat
         passed_on = streams.stream_drop_resent_rows(spark, folder)
     assert_rows(passed_on, rows)
     assert max(row["count"] for row in passed_on.groupBy("_metadata.file_path").count().collect()) < 150
+
+
+def test_no_tile_of_brands_has_more_products_than_its_bound(spark):
+    links = spark.range(3000).select(F.col("id").alias("cust_id"), (F.col("id") % 100).alias("brand_id"))
+    baskets = links.select("cust_id", F.array("brand_id").alias("partners"))
+    with overridden(spark, {GROUP_ROWS.key: 10}):
+        tiles, any_hot = overlaps._deal_into_tiles(links, baskets)
+    products = [total for _, total in tiles.groupBy("tile").sum("buyers").collect()]
+    assert not any_hot and sum(products) == 3000 and max(products) <= 40
