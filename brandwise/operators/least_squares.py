@@ -10,6 +10,7 @@ Training, folding in, warm starts and online updates all take this step. Spark M
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from copy import copy
 from functools import partial
 
 import numpy as np
@@ -36,25 +37,32 @@ class SideSolver:
     def __init__(
         self, ratings: DataFrame, solved: str, fixed: str, params: ModelParams, most_ratings: float = np.inf
     ) -> None:
-        self._fixed, self._params = fixed, params
+        self._fixed, self._params, self._and_back = fixed, params, False
         self._tiles = LinkTiles(ratings.select(solved, fixed, "rating"), params.rank, most_ratings)
 
-    def solve(self, fixed: DataFrame | SourceVectors, and_back: bool = False) -> DataFrame:
+    def solve(self, fixed: DataFrame | SourceVectors) -> DataFrame:
         """(key, n_ratings, features). Every one of the ``fixed`` vectors takes part, rated or not.
 
         A rating whose fixed key has no vector says nothing, so it neither counts nor adds to the penalty.
-        With ``and_back``, the solved vectors stay inside the tasks, and the result is the fixed keys' best vectors
-        given them: a whole sweep, which shuffles only each task's normal equations of the fixed keys.
         """
         params = self._params
         if isinstance(fixed, DataFrame):
             fixed = SourceVectors(fixed.select(self._fixed, "features"), params.rank)
         best = partial(minimisers, base=gram_of(fixed, params.rank), reg_lambda=params.reg_lambda)
         accumulate = partial(normal_equations, alpha=params.alpha)
-        if and_back:
+        if self._and_back:
             return self._tiles.there_and_back(fixed, accumulate, best, _solving_back(params))
         return self._tiles.combine(fixed, accumulate, lambda sums: _solved_columns(sums, best(sums)), _SOLVED)
 
+    def and_back(self) -> SideSolver:
+        """A solver on the same packed ratings that goes on to return the fixed keys' best vectors: a whole sweep.
+
+        The solved keys' vectors stay inside the tasks, which shuffle only their normal equations of the fixed keys.
+        """
+        sweeping = copy(self)
+        sweeping._and_back = True
+        return sweeping
+
     def solve_back_from(self, vector_of: Callable[[Column], Column]) -> DataFrame:
         """(key, n_ratings, features) of the fixed keys, given the solved keys' vectors as a function of the key."""
         return self._tiles.back_from(vector_of, _solving_back(self._params))

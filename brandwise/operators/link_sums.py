@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 
 from brandwise.functions.arrow import find, from_matrix, slabs, starts_of, to_matrix, to_ragged
 from brandwise.functions.numbers import bucket_of, total
-from brandwise.operators.skew import fetch_if_small, hot_groups, lookup, use_all_cores
+from brandwise.operators.skew import fetch_if_small, hot_groups, lookup, lookup_totals, use_all_cores
 from brandwise.session import GROUP_ROWS
 from brandwise.sources.scratch import ScratchTable
 
@@ -40,6 +40,8 @@ Finish = Callable[..., list[pa.Array]]
 _Kernel = Callable[[Iterable[pa.Table], pa.Table], Iterator[pa.RecordBatch]]
 # Distinct ascending ids, and a row of sums for each.
 _Totals = tuple[np.ndarray, np.ndarray]
+# A tile, the target's vector for each of its rows, and those of them that are the first row of their target.
+_Solved = tuple[pa.Table, np.ndarray, np.ndarray]
 
 _VALUES_PER_TILE = 1 << 24
 _VALUES_AT_ONCE = 1 << 17
@@ -157,11 +159,11 @@ class LinkTiles:
         """Each linked source with what comes ``back`` from its targets, once they ``turn`` their sums into vectors."""
         width, buckets, schema = self.width, self._buckets, to_arrow_schema(self._parts)
 
-        def with_vectors(tile: pa.Table, vectors: pa.Table) -> tuple[pa.Table, np.ndarray]:
+        def with_vectors(tile: pa.Table, vectors: pa.Table) -> _Solved:
             turned = np.empty((tile.num_rows, width))
             for rows, sums in _tile_sums(tile, vectors, width, accumulate):
                 turned[rows] = turn(sums)
-            return tile, turned
+            return tile, turned, turned
 
         def send_back(tiles: Iterable[pa.Table], vectors: pa.Table) -> Iterator[pa.RecordBatch]:
             return _sums_by_source((with_vectors(tile, vectors) for tile in tiles), back, buckets, schema)
@@ -231,11 +233,21 @@ class LinkTiles:
         """The partial sums per source of packed rows that carry their target's ``features``."""
         buckets, schema, slab_bytes = self._buckets, to_arrow_schema(self._parts), self._slab_bytes
 
+        def with_vectors(tile: pa.Table) -> _Solved:
+            vectors = to_matrix(tile["features"])
+            return tile, vectors, vectors[np.asarray(tile["is_first"])]
+
         def send_back(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tiles = ((tile, to_matrix(tile["features"])) for tile in slabs(batches, slab_bytes))
-            return _sums_by_source(tiles, back, buckets, schema)
+            return _sums_by_source(map(with_vectors, slabs(batches, slab_bytes)), back, buckets, schema)
 
-        return packed.select("source", "weight", "features").mapInArrow(send_back, self._parts)
+        is_first = F.lit(True)
+        if self._has_hot_targets:
+            # A hot target has a row per salt, but adds to the common sums only once.
+            firsts = self._packed.where("salted").groupBy("target").agg(F.min("salt").alias("first_salt"))
+            packed = lookup_totals(packed, firsts, "target", "left")
+            is_first = F.col("salt").eqNullSafe(F.col("first_salt"))
+        rows = packed.select("source", "weight", "features", is_first.alias("is_first"))
+        return rows.mapInArrow(send_back, self._parts)
 
     def _received(self, parts: DataFrame, back: WayBack) -> DataFrame:
         result = StructType.fromDDL(f"source {self._source_type}, {back.columns}")
@@ -338,7 +350,7 @@ def _list_sums(
 
 
 def _sums_by_source(
-    tiles: Iterable[tuple[pa.Table, np.ndarray]], back: WayBack, buckets: int, schema: pa.Schema
+    tiles: Iterable[_Solved], back: WayBack, buckets: int, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
     """(bucket, source, sums) of tiles and their targets' vectors. Each bucket gets the common sums, with no source."""
 
@@ -348,10 +360,10 @@ def _sums_by_source(
             yield pa.record_batch([pa.array(bucket), pa.array(ids), from_matrix(sums)], schema=schema)
 
     totals, common = None, None
-    for tile, vectors in tiles:
+    for tile, vectors, firsts in tiles:
         totals = _plus(totals, *_transposed_sums(tile, vectors, back.accumulate))
         if back.common:
-            common = back.common(vectors) + (0.0 if common is None else common)
+            common = back.common(firsts) + (0.0 if common is None else common)
         if totals[1].size >= _SUMS_HELD:
             yield from sent(totals)
             totals = None

@@ -106,7 +106,7 @@ def warm_started(ratings: DataFrame, brands: DataFrame, params: ModelParams) ->
     solver = customer_solver(ratings, params, counts["largest_basket"] or 0)
     start = SourceVectors(starting_vectors(ratings, brands, params.rank), params.rank, counts[BRAND])
     last_but_one = _after_sweeps(solver, start, params.iterations - 1, params.rank, counts[BRAND])
-    sides = solver.solve(last_but_one), solver.solve(last_but_one, and_back=True)
+    sides = solver.solve(last_but_one), solver.and_back().solve(last_but_one)
     writes = [partial(materialize, side.drop("n_ratings"), "vectors") for side in sides]
     fitted = concurrently(ratings.sparkSession, *writes)
     last_but_one.release()
@@ -136,6 +136,6 @@ def _measured_members(ratings: DataFrame) -> ScratchTable:
 def _after_sweeps(solver: SideSolver, brands: SourceVectors, sweeps: int, rank: int, count: int) -> SourceVectors:
     """The vectors of the ``count`` brands so many sweeps later. Only the latest are kept."""
     for _ in range(sweeps):
-        before, brands = brands, SourceVectors(solver.solve(brands, and_back=True).drop("n_ratings"), rank, count)
+        before, brands = brands, SourceVectors(solver.and_back().solve(brands).drop("n_ratings"), rank, count)
         before.release()
     return brands

@@ -96,6 +96,6 @@ def refresh(matrix: DataFrame, brands: DataFrame, workspace: Workspace, params:
             before = SourceVectors(brands.select("brand_id", "features"), params.rank)
             with progress.publish(sweep=sweep, rank=params.rank, params=asdict(params)) as state:
                 state.write("customers", solver.solve(before).drop("n_ratings"))
-                brands = state.write("brands", solver.solve(before, and_back=True).drop("n_ratings"))
+                brands = state.write("brands", solver.and_back().solve(before).drop("n_ratings"))
             before.release()
     return save_model(load_model(state), workspace.output(MODEL), params=asdict(params), refresh=run)
