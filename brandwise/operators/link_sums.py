@@ -9,6 +9,7 @@ most of its links, share one tile and one copy of its vector. Their partial sums
 
 An iteration that goes from the sources to the targets and back never needs the targets' vectors outside the task that
 computes them. That task sums them per source, so what is shuffled follows the number of sources, not that of the links.
+Sums can be much wider than a vector, so the few links that a task has to a rare source are sent as they are.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pandas import factorize
 from pandas.util import hash_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,6 +52,8 @@ _LINKS_WORTH_A_TASK = 10_000
 _SLAB_BYTES = 4 << 20
 # A task sends its sums per source on when they have grown to this many numbers.
 _SUMS_HELD = 1 << 23
+# Likewise for the vectors of the links that it has not summed.
+_LOOSE_HELD = 1 << 22
 _SUMS_PER_BATCH = 1 << 20
 
 
@@ -66,6 +70,45 @@ class WayBack:
     common: Callable[[np.ndarray], np.ndarray] | None = None
 
 
+@dataclass(frozen=True)
+class _Links:
+    """Links inside a task: each one's source and weight, and the row of ``vectors`` that belongs to its target."""
+
+    sources: np.ndarray
+    weights: np.ndarray
+    targets: np.ndarray
+    vectors: np.ndarray
+
+    @classmethod
+    def of(cls, tile: pa.Table, vectors: np.ndarray) -> _Links:
+        lengths, sources = to_ragged(tile["source"])
+        return cls(sources, to_ragged(tile["weight"])[1], np.repeat(np.arange(len(lengths)), lengths), vectors)
+
+    def __len__(self) -> int:
+        return len(self.sources)
+
+    def where(self, chosen: np.ndarray) -> _Links:
+        return _Links(self.sources[chosen], self.weights[chosen], self.targets[chosen], self.vectors)
+
+    def plus(self, others: _Links | None) -> _Links:
+        if not others:
+            return self
+        return _Links(
+            np.concatenate([self.sources, others.sources]),
+            np.concatenate([self.weights, others.weights]),
+            np.concatenate([self.targets, len(self.vectors) + np.arange(len(others))]),
+            np.vstack([self.vectors, others.vectors[others.targets]]),
+        )
+
+    def added_to(self, totals: _Totals | None, accumulate: Accumulate) -> _Totals | None:
+        if not self:
+            return totals
+        by_source = self.where(np.argsort(self.sources, kind="stable"))
+        ids, counts = np.unique(by_source.sources, return_counts=True)
+        rows, sums = zip(*_list_sums(counts, by_source.weights, by_source.targets, self.vectors, accumulate))
+        return _plus(totals, ids, np.vstack(sums)[np.argsort(np.concatenate(rows))])
+
+
 class SourceVectors:
     """Rows of a key and a vector, computed once: held for broadcast if they prove small, else stored.
 
@@ -123,7 +166,7 @@ class LinkTiles:
         self._has_hot_targets = hot is not None
         self._target_type = links.schema["target"].dataType.simpleString()
         self._source_type = links.schema["source"].dataType.simpleString()
-        self._parts = StructType.fromDDL(f"bucket int, source {self._source_type}, sums array<double>")
+        self._parts = StructType.fromDDL(f"bucket int, source {self._source_type}, sums array<double>, weight double")
         self._buckets = min(tiles, int(spark.conf.get("spark.sql.shuffle.partitions")))
         self._slab_bytes = min(_SLAB_BYTES, 16 * _VALUES_PER_TILE // width)
         self._scratch = [stored]
@@ -256,9 +299,14 @@ class LinkTiles:
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             totals, common = None, 0.0
             for batch in batches:
-                if len(for_all := batch.filter(batch["source"].is_null())):
+                summed = batch.drop_columns("weight").filter(batch["weight"].is_null())
+                if len(for_all := summed.filter(summed["source"].is_null())):
                     common = common + to_matrix(for_all["sums"]).sum(axis=0)
-                if len(own := batch.drop_null().sort_by("source")):
+                if len(loose := batch.drop_null()):
+                    sources, weights = np.asarray(loose["source"]), np.asarray(loose["weight"])
+                    links = _Links(sources, weights, np.arange(len(loose)), to_matrix(loose["sums"]))
+                    totals = links.added_to(totals, back.accumulate)
+                if len(own := summed.drop_null().sort_by("source")):
                     ids, firsts = np.unique(np.asarray(own["source"]), return_index=True)
                     totals = _plus(totals, ids, np.add.reduceat(to_matrix(own["sums"]), firsts))
             for ids, sums in _in_batches(totals):
@@ -352,34 +400,51 @@ def _list_sums(
 def _sums_by_source(
     tiles: Iterable[_Solved], back: WayBack, buckets: int, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    """(bucket, source, sums) of tiles and their targets' vectors. Each bucket gets the common sums, with no source."""
+    """(bucket, source, sums, weight) of tiles and their targets' vectors.
 
-    def sent(totals: _Totals | None) -> Iterator[pa.RecordBatch]:
+    A row with a weight is a single link, with its target's vector in place of sums. Each bucket gets the common sums,
+    with no source.
+    """
+
+    def addressed(ids: np.ndarray, numbers: np.ndarray, weights: pa.Array) -> pa.RecordBatch:
+        bucket = (hash_array(ids) % buckets).astype(np.int32)
+        return pa.record_batch([pa.array(bucket), pa.array(ids), from_matrix(numbers), weights], schema=schema)
+
+    def sent(totals: _Totals | None, loose: _Links | None) -> Iterator[pa.RecordBatch]:
         for ids, sums in _in_batches(totals):
-            bucket = (hash_array(ids) % buckets).astype(np.int32)
-            yield pa.record_batch([pa.array(bucket), pa.array(ids), from_matrix(sums)], schema=schema)
+            yield addressed(ids, sums, pa.nulls(len(ids)))
+        if loose:
+            for links, vectors in _in_batches((np.arange(len(loose)), loose.vectors[loose.targets])):
+                yield addressed(loose.sources[links], vectors, pa.array(loose.weights[links]))
 
-    totals, common = None, None
+    totals, loose, common = None, None, None
     for tile, vectors, firsts in tiles:
-        totals = _plus(totals, *_transposed_sums(tile, vectors, back.accumulate))
+        links = _Links.of(tile, vectors).plus(loose)
+        summed = _worth_summing(links, totals, back.accumulate)
+        totals, loose = links.where(summed).added_to(totals, back.accumulate), links.where(~summed)
         if back.common:
             common = back.common(firsts) + (0.0 if common is None else common)
-        if totals[1].size >= _SUMS_HELD:
-            yield from sent(totals)
+        if len(loose) * vectors.shape[1] >= _LOOSE_HELD:
+            yield from sent(None, loose)
+            loose = None
+        if totals and totals[1].size >= _SUMS_HELD:
+            yield from sent(totals, None)
             totals = None
-    yield from sent(totals)
+    yield from sent(totals, loose)
     if common is not None:
-        copies = from_matrix(np.tile(common, (buckets, 1)))
-        yield pa.record_batch([pa.array(range(buckets)), pa.nulls(buckets), copies], schema=schema)
-
-
-def _transposed_sums(tile: pa.Table, vectors: np.ndarray, accumulate: Accumulate) -> _Totals:
-    lengths, linked = to_ragged(tile["source"])
-    by_source = np.argsort(linked, kind="stable")
-    ids, counts = np.unique(linked[by_source], return_counts=True)
-    weights, target_of_link = to_ragged(tile["weight"])[1], np.repeat(np.arange(len(lengths)), lengths)
-    rows, sums = zip(*_list_sums(counts, weights[by_source], target_of_link[by_source], vectors, accumulate))
-    return ids, np.vstack(sums)[np.argsort(np.concatenate(rows))]
+        copies, nulls = from_matrix(np.tile(common, (buckets, 1))), pa.nulls(buckets)
+        yield pa.record_batch([pa.array(range(buckets)), nulls, copies, nulls], schema=schema)
+
+
+def _worth_summing(links: _Links, totals: _Totals | None, accumulate: Accumulate) -> np.ndarray:
+    """Per link, whether its source has totals already, or so many links that their sums take fewer numbers."""
+    width = links.vectors.shape[1]
+    n_sums = accumulate(np.zeros((1, 1)), np.zeros((1, 1, width))).shape[1]
+    source_of_link, ids = factorize(links.sources, use_na_sentinel=False)
+    summed = np.bincount(source_of_link) * (width + 1) >= n_sums
+    if totals:
+        summed |= find(totals[0], ids)[1]
+    return summed[source_of_link]
 
 
 def _plus(totals: _Totals | None, ids: np.ndarray, sums: np.ndarray) -> _Totals:

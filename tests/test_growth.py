@@ -4,13 +4,14 @@ import random
 from datetime import date, datetime
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from brandwise.config import ModelParams
 from brandwise.model import FactorModel
-from brandwise.operators import graph, neighbours, overlaps
-from brandwise.operators.link_sums import SourceVectors
+from brandwise.operators import graph, link_sums, neighbours, overlaps
+from brandwise.operators.link_sums import LinkTiles, SourceVectors
 from brandwise.operators.training import training_ratings, warm_started
 from brandwise.plans import maintenance, model_selection, training
 from brandwise.queries import streams
@@ -20,7 +21,7 @@ from brandwise.sources.model_store import load_model
 from brandwise.sources.tables import Tables
 from brandwise.streaming import learning
 from tests import brute_force
-from tests.support import assert_rows, frame, vectors_of, write_tables
+from tests.support import arrow_table, assert_rows, frame, vectors_of, write_tables
 
 LINKS = [(cust_id, brand_id) for cust_id in range(60) for brand_id in random.Random(cust_id).sample(range(9), 3)]
 PARAMS = ModelParams(rank=2, iterations=2)
@@ -130,6 +131,34 @@ def test_a_warm_start_shuffles_no_customer_vectors_to_the_brands(matrix, brands,
     assert routed == []
 
 
+def test_a_sweep_sends_the_ratings_of_rare_shops_and_not_their_equations(spark, monkeypatch):
+    def counted(tiles, parts, back):
+        numbers.append(parts.where("source >= 9").agg(F.sum(F.size("sums"))).first()[0])
+        return receive(tiles, parts, back)
+
+    numbers, receive = [], LinkTiles._received
+    monkeypatch.setattr(LinkTiles, "_received", counted)
+    ratings = {link: 1.0 + sum(link) % 3 for link in LINKS + [(cust_id, 9 + cust_id // 2) for cust_id in range(60)]}
+    rated = frame(spark, [(*link, r) for link, r in ratings.items()], "cust_id bigint, brand_id bigint, rating double")
+    start = frame(spark, enumerate(np.random.default_rng(5).normal(size=(39, 8)).tolist()), "brand_factors")
+    model = warm_started(rated, start, ModelParams(rank=8, iterations=1))
+    customers = brute_force.best_vectors(ratings, vectors_of(start))
+    expected = brute_force.best_vectors(brute_force.transposed(ratings), customers)
+    assert_rows(model.brands, [(brand_id, vector.tolist()) for brand_id, vector in expected.items()])
+    assert numbers == [60 * 8]
+
+
+def test_a_brand_that_is_rare_in_each_slab_but_not_in_the_task_is_summed():
+    def repeated(weights, vectors):
+        return np.tile(link_sums.weighted_sums(weights, vectors), 6)
+
+    vector = np.ones((1, 1))
+    tiles = [(pa.table({"source": [[0, n]], "weight": [[1.0, 2.0]]}), vector, vector) for n in range(1, 8)]
+    schema = arrow_table([], "bucket int, source bigint, sums array<double>, weight double").schema
+    sent = link_sums._sums_by_source(tiles, link_sums.WayBack(repeated, link_sums.as_vectors, ""), 1, schema)
+    assert_rows(pa.Table.from_batches(sent), [(0, 0, [7.0] * 6, None), *[(0, n, [1.0], 2.0) for n in range(1, 8)]])
+
+
 def test_more_customers_make_larger_cells_and_not_more_of_them(spark, monkeypatch):
     def stop(_, vectors, rank, size):
         cells.append(vectors.count() / size)
