@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from brandwise.config import SPLITS, TRAIN, VALID
 from brandwise.functions.numbers import total
 from brandwise.operators.encoding import MATRIX_COLUMNS
-from brandwise.operators.skew import broadcast_if_small, lookup, lookup_totals
+from brandwise.operators.skew import broadcast_if_small, lookup, lookup_exceptions, lookup_totals
 from brandwise.sources.scratch import ScratchTable, materialize
 
 
@@ -75,9 +75,11 @@ def customer_brand_counts(matrix: DataFrame, threshold: int) -> DataFrame:
 
 
 def of_active_customers(matrix: DataFrame, threshold: int) -> DataFrame:
-    """The rows of the customers whom :func:`customer_brand_counts` keeps."""
+    """The rows of the customers whom :func:`customer_brand_counts` keeps. Only the others' rows may be shuffled."""
     kept = customer_brand_counts(matrix, threshold).where("kept").select("cust_id")
-    return lookup_totals(matrix, kept, "cust_id", "left_semi").select(*matrix.columns)
+    owned = matrix.where(F.col("cust_id").isNotNull())
+    excluded = owned.select("cust_id").distinct().exceptAll(kept)
+    return lookup_exceptions(owned, excluded, "cust_id", "left_anti").select(*matrix.columns)
 
 
 def describe_matrix(matrix: DataFrame) -> DataFrame:

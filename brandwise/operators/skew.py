@@ -15,6 +15,7 @@ from brandwise.functions.numbers import bucket_of, ceil_div
 from brandwise.operators.sieve import Sieve
 from brandwise.session import BROADCAST_BYTES, BROADCAST_ROWS, TASK_BYTES
 from brandwise.sources.filesystem import Location, count_input_files
+from brandwise.sources.scratch import ScratchTable
 
 _BYTES_WORTH_A_TASK = 64 << 10
 _BYTES_PER_SCAN_TASK = 128 << 20
@@ -72,6 +73,15 @@ def lookup_sparse(rows: DataFrame, table: DataFrame, count: int, on: Sequence[st
     return joined.unionByName(sieve.held_back(rows), allowMissingColumns=True)
 
 
+def lookup_exceptions(rows: DataFrame, exceptions: DataFrame, on: str, how: str) -> DataFrame:
+    """:func:`lookup` in a computed table that few rows match: by broadcast if it proves small, else sparsely."""
+    exceptions = exceptions.hint("rebalance")
+    if (few := broadcast_if_small(exceptions)) is not exceptions:
+        return lookup(rows, few, on, how)
+    stored = ScratchTable(exceptions, "exceptions")
+    return lookup_sparse(rows, stored.rows, stored.count, [on], how)
+
+
 def restricted(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of a large table that match a row of ``keys``.
 

@@ -27,9 +27,16 @@ from brandwise.operators.encoding import (
 )
 from brandwise.operators.ordering import positions_within
 from brandwise.operators.scoring import list_entries, rank_brands
-from brandwise.operators.skew import bounded_tasks, broadcast_if_small, input_bytes, lookup
+from brandwise.operators.skew import (
+    bounded_tasks,
+    broadcast_if_small,
+    hot_groups,
+    input_bytes,
+    lookup,
+    lookup_exceptions,
+)
 from brandwise.operators.training import training_ratings, warm_started
-from brandwise.session import concurrently, overridden
+from brandwise.session import BROADCAST_ROWS, concurrently, overridden
 from brandwise.sources.outputs import Draft, Output, Version
 from brandwise.sources.scratch import ScratchTable, materialize
 
@@ -195,16 +202,15 @@ def _extend_maps(credit: DataFrame, draft: Draft) -> None:
 
 def _merge(rows: DataFrame, delivery: str, party_map: DataFrame, brand_map: DataFrame, draft: Draft) -> None:
     """The delivery is summed before it meets the maps. Its single rows meet only the names that proved unmapped."""
-    sums = rows.where(is_usable()).groupBy("split", "party_id", "brand").agg(F.sum("txn").alias("txn"))
     stored = _stored(draft, "matrix")
     with (
         overridden(draft.spark, bounded_tasks(draft.spark, input_bytes(rows) + input_bytes(stored))),
-        ScratchTable(attach_ids(sums, party_map, brand_map, "left"), "delivered") as translated,
+        ScratchTable(_translated_sums(rows, party_map, brand_map), "delivered") as translated,
     ):
         vetted = rows
         for name, id_ in ID_MAPS.values():
             unmapped = translated.where(F.isnull(id_)).select(name, F.lit(True).alias(f"no_{id_}")).distinct()
-            vetted = lookup(vetted, broadcast_if_small(unmapped.hint("rebalance")), name, "left")
+            vetted = lookup_exceptions(vetted, unmapped, name, "left")
         reason = F.when(~is_usable(), "unusable").when(F.col("no_cust_id"), "party_unmapped")
         refused = vetted.select(*rows.columns, reason.when(F.col("no_brand_id"), "brand_unmapped").alias("reason"))
         refused = refused.where(F.col("reason").isNotNull()).withColumn("delivery", F.lit(delivery))
@@ -216,6 +222,30 @@ def _merge(rows: DataFrame, delivery: str, party_map: DataFrame, brand_map: Data
         )
 
 
+def _translated_sums(rows: DataFrame, party_map: DataFrame, brand_map: DataFrame) -> DataFrame:
+    """The usable rows' sums per split, party and brand, with both ids. Where an id is null, the name is there.
+
+    Local shops make a brand map too large to broadcast, yet hold few of the rows. So the ids of the frequent names are
+    broadcast, and only the sums of the other names are shuffled to the map.
+    """
+
+    def translated(part: DataFrame, brand_ids: DataFrame) -> DataFrame:
+        sums = part.groupBy("split", "party_id", "brand").agg(F.sum("txn").alias("txn"))
+        return attach_ids(sums, party_map, brand_ids, "left")
+
+    usable = rows.where(is_usable())
+    if (whole_map := broadcast_if_small(brand_map)) is not brand_map:
+        return translated(usable, whole_map)
+    frequent = hot_groups(usable, ["brand"], rows.count() // max(1, BROADCAST_ROWS.of(rows.sparkSession)))
+    if frequent is None:
+        return translated(usable, brand_map)
+    numbered = brand_map.join(brand_map.where(F.isnull("brand_id")).select("brand"), "brand", "left_anti")
+    frequent_ids = broadcast_if_small(numbered.join(frequent, "brand", "left_semi"))
+    head = translated(lookup(usable, frequent_ids, "brand", "left_semi"), frequent_ids).drop("brand")
+    tail = translated(lookup(usable, frequent_ids, "brand", "left_anti"), brand_map)
+    return tail.unionByName(head, allowMissingColumns=True)
+
+
 def _stored(draft: Draft, table: str) -> DataFrame:
     if draft.previous is None:
         raise FileNotFoundError(f"{draft.root.path} has no {table} to update; adopt one first")
