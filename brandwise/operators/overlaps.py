Send lighter baskets to the tiles (brand_copurchase)

Symptom: brand_copurchase shuffled 225 MB to rank partners from 9 MB of interactions.
Evidence: 102 MB were baskets carrying each partner's id and size to every tile, and 100 MB went on regrouping links and joining them back to their own baskets.
Fix: Build an ordinary customer's visits from the basket alone, with brands numbered by size so that a tile can shortlist partners without their sizes; sizes are joined to the shortlist.
Effect: at 1 GB of input CPU 569 -> 346 s, shuffle 3.51 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.27 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 286 -> 307 MB; at 6 GB of input CPU 1430 -> 1007 s, shuffle 14.06 -> 5.21 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 1.61 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 520 -> 436 MB; with hot keys, at 1 GB of input CPU 522 -> 394 s, shuffle 3.51 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.27 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 286 -> 307 MB.

@@ -1,8 +1,12 @@
 """For each brand, the brands whose buyers overlap most with its own, without a table of all pairs.
 
 Brands are dealt into tiles, and a customer's basket travels once to each tile that has one of its brands. A task
-then holds all buyers of its brands, counts their overlaps a few brands at a time, and emits only the best. Hot brands,
-whose buyers' baskets would not fit a tile, are summed in parts wherever the baskets lie.
+then holds all buyers of its brands, counts their overlaps a few brands at a time, and emits only a shortlist. Hot
+brands, whose buyers' baskets would not fit a tile, are summed in parts wherever the baskets lie.
+
+Of the partners that share equally many buyers with a brand, the smallest overlap most. So brands are numbered by size,
+and a tile draws up its shortlists without being sent any sizes. Until the end, ``brand_id`` is that number, and the
+matrix's own id is ``given_id``.
 
 A *pooled* card that pays nearly everywhere would still make every brand a partner of every other. But brands that the
 same pooled cards buy differ, as far as those cards go, only in their number of buyers. So a pooled basket offers just
@@ -23,7 +27,7 @@ from brandwise.functions.arrow import find, to_ragged
 from brandwise.functions.numbers import total
 from brandwise.operators.baskets import heavy_buyers, pair_sums, partial_pair_sums, product_rows
 from brandwise.operators.filters import positive_links
-from brandwise.operators.ordering import cumulative_shares, top_per_group
+from brandwise.operators.ordering import cumulative_shares, number_rows, top_per_group
 from brandwise.operators.skew import lookup, lookup_totals, shard_hot_groups
 from brandwise.session import BASKET_BRANDS, GROUP_ROWS
 from brandwise.sources.scratch import ScratchTable, materialize
@@ -31,6 +35,10 @@ from brandwise.sources.scratch import ScratchTable, materialize
 # A tile has about this many products for each row that makes a key hot.
 _PRODUCTS_PER_GROUP_ROW = 4
 _PRODUCTS_WORTH_A_TASK = 200_000
+# A task sends out the baskets for about this many products.
+_PRODUCTS_SENT_PER_TASK = 8_000_000
+# Stands for the tile of a hot brand.
+_NO_TILE = -1
 
 
 def copurchased_brands(matrix: DataFrame, top: int) -> DataFrame:
@@ -38,109 +46,173 @@ def copurchased_brands(matrix: DataFrame, top: int) -> DataFrame:
     spark, links = matrix.sparkSession, positive_links(matrix).drop("txn")
     heavy = heavy_buyers(links)
     links = shard_hot_groups(links, heavy, "cust_id", "brand_id", BASKET_BRANDS.of(spark))
-    links = links.withColumn("pooled", F.col("shards") > 1)
+    links = links.withColumn("pooled", F.col("shards") > 1).withColumnRenamed("brand_id", "given_id")
     brands = _brand_profiles(links, top, any_pooled=heavy is not None)
-    offered = lookup(links, brands, "brand_id").where(~F.col("pooled") | F.col("is_smallest"))
-    partners = F.collect_list(F.struct("brand_id", "buyers", "stand_in")).alias("partners")
-    baskets = materialize(offered.groupBy("cust_id", "pooled", "shard").agg(partners), "baskets")
-
-    tiles, any_hot = _deal_into_tiles(links, baskets)
-    own = lookup(links, tiles, "brand_id").groupBy("cust_id", "is_hot", "tile")
-    own = own.agg(F.collect_list(F.struct("brand_id", "buyers")).alias("own"))
-    visits = lookup(own.hint("rebalance"), baskets, "cust_id")
-    overlaps = _overlaps_in_tiles(visits.where(~F.col("is_hot")), top)
+    pooled = F.lit(False) if heavy is None else F.col("pooled")
+    products = total(F.when(~pooled, F.size("brands") ** 2))
+    stored = ScratchTable(_baskets(links, brands), "baskets", products=products)
+
+    bought = stored.rows.select("cust_id", "pooled", "brands", F.size("brands").alias("size"))
+    bought = bought.withColumn("brand_id", F.explode("brands")).drop("brands")
+    offers = stored.rows.where(pooled & (F.size("partners") > 0)).select("cust_id", "partners")
+    tiles, any_hot = _deal_into_tiles(bought.where(pooled), offers, sized_links=bought.where(~pooled))
+    tiles = materialize(_with_profiles(tiles, brands), "tiles")
+
+    placed = lookup(bought, tiles, "brand_id")
+    visits = _ordinary_visits(placed.where(~pooled), stored.measured["products"])
+    visits = visits.unionByName(_pooled_visits(placed.where(pooled), offers))
+    overlaps = _overlaps_in_tiles(visits.where(F.col("tile") != _NO_TILE), top)
     if any_hot:
-        overlaps = overlaps.union(_overlaps_of_hot_brands(visits.where("is_hot"), brands))
-    best = top_per_group(overlaps, ["brand_id"], [F.desc("jaccard"), "other_brand_id"], top)
-    return best.select("brand_id", "pos", "other_brand_id", "shared", "jaccard")
+        overlaps = overlaps.union(_overlaps_of_hot_brands(visits.where(F.col("tile") == _NO_TILE), brands))
+    order = [F.desc("jaccard"), "other_brand_id"]
+    best = top_per_group(_with_jaccard(overlaps, tiles, brands), ["brand_id"], order, top)
+    return best.select(F.col("given_id").alias("brand_id"), "pos", "other_brand_id", "shared", "jaccard")
 
 
 def _brand_profiles(links: DataFrame, top: int, any_pooled: bool) -> DataFrame:
-    """(brand_id, buyers, stand_in, is_smallest), the last two among the brands of the same pooled cards.
+    """(given_id, brand_id, buyers, stand_in, is_smallest), the last two among the brands of the same pooled cards.
 
     Whatever is not among their ``top + 1`` smallest, and shares only pooled buyers with a brand, is beaten by at
     least ``top`` others. A set of cards is known by a hash of 128 bits.
     """
     cards = [F.bit_xor(F.when(F.col("pooled"), F.xxhash64(F.lit(half), "cust_id"))) for half in range(2)]
-    brands = links.groupBy("brand_id").agg(F.count("*").alias("buyers"), F.array(*cards).alias("cards"))
-    brands = materialize(brands, "buyers")
+    brands = links.groupBy("given_id").agg(F.count("*").alias("buyers"), F.array(*cards).alias("cards"))
+    brands = number_rows(materialize(brands, "buyers"), ["buyers", "given_id"], "brand_id")
+    brands = brands.withColumn("brand_id", F.col("brand_id").cast("int"))
     if not any_pooled:
-        return brands.withColumns({"stand_in": F.col("brand_id"), "is_smallest": F.lit(False)}).drop("cards")
-    smallest = materialize(top_per_group(brands, ["cards"], ["buyers", "brand_id"], top + 1), "smallest")
+        return brands.withColumns({"stand_in": F.lit(0), "is_smallest": F.lit(False)}).drop("cards")
+    smallest = materialize(top_per_group(brands, ["cards"], ["brand_id"], top + 1), "smallest")
     stand_ins = smallest.where(F.col("pos") == 0).select("cards", F.col("brand_id").alias("stand_in"))
     marked = lookup(brands, stand_ins, "cards").join(smallest.select("brand_id", "pos"), "brand_id", "left")
     return materialize(marked.withColumn("is_smallest", F.col("pos").isNotNull()).drop("cards", "pos"), "buyers")
 
 
-def _deal_into_tiles(links: DataFrame, baskets: DataFrame) -> tuple[DataFrame, bool]:
-    """(brand_id, buyers, is_hot, tile), and whether any brand is hot.
+def _baskets(links: DataFrame, brands: DataFrame) -> DataFrame:
+    """(cust_id, pooled, shard, brands, partners): all that a customer buys, and what a pooled card offers of it."""
+    numbered = lookup(links.where(F.col("cust_id").isNotNull()), brands, "given_id")
+    partner = F.when(F.col("pooled") & F.col("is_smallest"), F.struct("brand_id", "stand_in"))
+    lists = F.collect_list("brand_id").alias("brands"), F.collect_list(partner).alias("partners")
+    return numbered.groupBy("cust_id", "pooled", "shard").agg(*lists)
+
+
+def _deal_into_tiles(
+    links: DataFrame, baskets: DataFrame, sized_links: DataFrame | None = None
+) -> tuple[DataFrame, bool]:
+    """(brand_id, buyers, tile), and whether any brand is hot.
 
+    A link's work is the number of partners in its customer's ``baskets``; ``sized_links`` bring theirs as ``size``.
     Brands are lined up from the most work to the least, and cut at every half of a tile's products. So no tile
     overflows, however the work is spread. Hot brands need no tile: a basket meets all of its own in one visit.
     """
     spark = links.sparkSession
     per_tile = _PRODUCTS_PER_GROUP_ROW * GROUP_ROWS.of(spark)
     sizes = baskets.groupBy("cust_id").agg(F.sum(F.size("partners")).alias("size"))
-    work = lookup_totals(links, sizes, "cust_id").groupBy("brand_id")
-    work = work.agg(F.count("*").alias("buyers"), F.sum("size").alias("products"))
+    work = lookup_totals(links.select("cust_id", "brand_id"), sizes, "cust_id")
+    if sized_links is not None:
+        work = work.union(sized_links.select(*work.columns))
+    work = work.groupBy("brand_id").agg(F.count("*").alias("buyers"), F.sum("size").alias("products"))
     marked = work.withColumn("is_hot", F.col("products") > per_tile)
     tiled_products = total(F.when(~F.col("is_hot"), F.col("products")))
     stored = ScratchTable(marked, "work", products=tiled_products, hot=F.count_if("is_hot"))
     products = stored.measured["products"]
     busy_cores = min(spark.sparkContext.defaultParallelism, products // _PRODUCTS_WORTH_A_TASK)
     tiles = max(busy_cores, math.ceil(2 * products / per_tile))
-    dealt = stored.rows.withColumn("tile", F.lit(0))
+    dealt = stored.rows.withColumn("tile", F.when(F.col("is_hot"), _NO_TILE).otherwise(0))
     if tiles > 1:
         lined_up = cumulative_shares(stored.rows.where(~F.col("is_hot")), [F.desc("products"), "brand_id"], "products")
         tile = ((F.col("cumulative_share") - F.col("products") / products) * tiles).cast("int")
         dealt = dealt.where("is_hot").union(lined_up.withColumn("tile", tile).select(*dealt.columns))
-    return dealt.drop("products"), stored.measured["hot"] > 0
+    return dealt.drop("products", "is_hot"), stored.measured["hot"] > 0
+
+
+def _with_profiles(tiles: DataFrame, brands: DataFrame) -> DataFrame:
+    """(brand_id, given_id, stand_in, tile, buyers). Only for a hot brand do the buyers include null customers."""
+    both = lookup(tiles, brands.withColumnRenamed("buyers", "links"), "brand_id")
+    buyers = F.when(F.col("tile") == _NO_TILE, F.col("links")).otherwise(F.col("buyers"))
+    return both.select("brand_id", "given_id", "stand_in", "tile", buyers.alias("buyers"))
+
+
+def _ordinary_visits(links: DataFrame, products: float) -> DataFrame:
+    """(tile, pooled, brands, others, stand_ins): a customer's brands in one tile, and their whole basket.
+
+    Visits are far larger than the links that they are made from, so the number of tasks follows their ``products``.
+    """
+    tasks = max(links.sparkSession.sparkContext.defaultParallelism, math.ceil(products / _PRODUCTS_SENT_PER_TASK))
+    entries = links.select("cust_id", "brand_id", "stand_in", "tile").repartition(tasks, "cust_id")
+    basket = F.sort_array(F.collect_list(F.struct("brand_id", "stand_in", "tile")))
+    baskets = entries.groupBy("cust_id").agg(basket.alias("basket"))
+    lists = baskets.withColumns({"others": F.col("basket.brand_id"), "stand_ins": F.col("basket.stand_in")})
+    visits = lists.withColumn("tile", F.explode(F.array_distinct("basket.tile")))
+    in_tile = F.filter("basket", lambda brand: brand["tile"] == F.col("tile"))["brand_id"]
+    return visits.select("tile", F.lit(False).alias("pooled"), in_tile.alias("brands"), "others", "stand_ins")
+
+
+def _pooled_visits(links: DataFrame, offers: DataFrame) -> DataFrame:
+    """As :func:`_ordinary_visits`, with a row for each piece of what a pooled card offers."""
+    own = links.groupBy("cust_id", "pooled", "tile").agg(F.sort_array(F.collect_list("brand_id")).alias("brands"))
+    lists = F.col("partners.brand_id").alias("others"), F.col("partners.stand_in").alias("stand_ins")
+    return lookup(own.hint("rebalance"), offers, "cust_id").select("tile", "pooled", "brands", *lists)
 
 
 def _overlaps_in_tiles(visits: DataFrame, top: int) -> DataFrame:
     def best_of_tile(tile):
         return pa.concat_tables(_best_overlaps(tile, top))
 
-    lists = {"brands": "own.brand_id", "buyers": "own.buyers", "others": "partners.brand_id"}
-    lists |= {"other_buyers": "partners.buyers", "stand_ins": "partners.stand_in"}
-    flat = visits.select("tile", "pooled", *(F.col(field).alias(name) for name, field in lists.items()))
-    columns = "brand_id bigint, other_brand_id bigint, shared bigint, jaccard double"
-    return flat.groupBy("tile").applyInArrow(best_of_tile, columns)
+    return visits.groupBy("tile").applyInArrow(best_of_tile, "brand_id int, other_brand_id int, shared bigint")
 
 
 def _best_overlaps(tile: pa.Table, top: int) -> Iterator[pa.Table]:
-    """Each partner has two columns of the product: an even one for ordinary buyers, an odd one for pooled cards."""
+    """For each brand and number of shared buyers, the ``top`` smallest partners.
+
+    Each partner has two columns of the product: an even one for ordinary buyers, an odd one for pooled cards.
+    """
     (n_brands, brands), (n_others, others) = to_ragged(tile["brands"]), to_ragged(tile["others"])
-    brand_ids, first_link, rows = np.unique(brands, return_index=True, return_inverse=True)
+    brand_ids, rows = np.unique(brands, return_inverse=True)
+    pooled, visit = np.asarray(tile["pooled"]), np.repeat(np.arange(tile.num_rows), n_brands)
+    ordinary_buyers, repeated_rows = np.bincount(rows, ~pooled[visit]), rows[_place_in_run(visit, rows) > 0]
     other_ids = np.unique(others)
     columns, an_entry = np.searchsorted(other_ids, others), np.empty(len(other_ids), dtype=np.int64)
     an_entry[columns] = np.arange(len(others))
-    buyers = to_ragged(tile["buyers"])[1][first_link]
-    other_buyers, stand_in_ids = (to_ragged(tile[name])[1][an_entry] for name in ("other_buyers", "stand_ins"))
-    stand_in, has_stand_in = find(other_ids, stand_in_ids)
-    columns, width = 2 * columns + np.repeat(np.asarray(tile["pooled"]), n_others), 2 * len(other_ids)
+    stand_in, has_stand_in = find(other_ids, to_ragged(tile["stand_ins"])[1][an_entry])
+    columns, width = 2 * columns + np.repeat(pooled, n_others), 2 * len(other_ids)
     for cells, counts in product_rows(n_brands, rows, n_others, columns, np.ones(tile.num_rows), width):
         row, other = np.divmod(cells // 2, len(other_ids))
         pooled_cell, is_counted = find(cells, row * width + 2 * stand_in[other] + 1)
         shared = counts * (cells % 2 == 0) + counts[pooled_cell] * (is_counted & has_stand_in[other])
-        jaccard = shared / (buyers[row] + other_buyers[other] - shared)
         pairs = np.flatnonzero((np.diff(cells // 2, prepend=-1) != 0) & (brand_ids[row] != other_ids[other]))
-        ranked = pairs[np.lexsort((-jaccard[pairs], row[pairs]))]
-        best = ranked[np.arange(len(ranked)) - np.searchsorted(row[ranked], row[ranked]) < top]
+        ranked = pairs[np.lexsort((shared[pairs], row[pairs]))]
+        # Size need not decide where repeated links inflate a count, or a null stand-in leaves it at 0.
+        undecided = (np.isin(row, repeated_rows) & (shared > ordinary_buyers[row])) | (shared == 0)
+        best = ranked[(_place_in_run(row[ranked], shared[ranked]) < top) | undecided[ranked]]
         ids = {"brand_id": brand_ids[row[best]], "other_brand_id": other_ids[other[best]]}
-        yield pa.table({**ids, "shared": shared[best].astype(np.int64), "jaccard": jaccard[best]})
+        yield pa.table({**ids, "shared": shared[best].astype(np.int64)})
+
+
+def _place_in_run(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """How many entries directly before each one have the same two keys, neither of which is negative."""
+    starts_run = (np.diff(first, prepend=-1) != 0) | (np.diff(second, prepend=-1) != 0)
+    index = np.arange(len(first))
+    return index - np.maximum.accumulate(index * starts_run)
 
 
 def _overlaps_of_hot_brands(visits: DataFrame, brands: DataFrame) -> DataFrame:
     def partial_counts(rows: DataFrame) -> DataFrame:
-        lists = rows.select("own.brand_id", "partners.brand_id", F.lit(1.0))
+        lists = rows.select(F.col("brands").cast("array<bigint>"), F.col("others").cast("array<bigint>"), F.lit(1.0))
         return partial_pair_sums(lists.toDF("brands", "partners", "weight"))
 
     pooled = materialize(pair_sums(partial_counts(visits.where("pooled"))), "pooled-overlaps")
     pairs = pair_sums(partial_counts(visits.where(~F.col("pooled"))).union(pooled.withColumn("weight", F.lit(0.0))))
-    others = brands.select("brand_id", "buyers", "stand_in").toDF("other_brand_id", "other_buyers", "stand_in")
-    pairs = lookup(lookup(pairs, brands.select("brand_id", "buyers"), "brand_id"), others, "other_brand_id")
+    pairs = lookup(pairs, brands.select(F.col("brand_id").alias("other_brand_id"), "stand_in"), "other_brand_id")
     pairs = lookup(pairs, pooled.toDF("brand_id", "stand_in", "cards"), ["brand_id", "stand_in"], "left")
     shared = (F.col("weight") + F.coalesce("cards", F.lit(0))).cast("bigint")
-    jaccard = shared / (F.col("buyers") + F.col("other_buyers") - shared)
-    return pairs.where("brand_id != other_brand_id").select("brand_id", "other_brand_id", shared, jaccard)
+    return pairs.where("brand_id != other_brand_id").select("brand_id", "other_brand_id", shared)
+
+
+def _with_jaccard(overlaps: DataFrame, tiles: DataFrame, brands: DataFrame) -> DataFrame:
+    """(brand_id, given_id, other_brand_id, shared, jaccard), with the other brand under its given id again."""
+    others = brands.select("brand_id", "given_id", "buyers").toDF("other_brand_id", "other_given_id", "other_buyers")
+    pairs = lookup(lookup(overlaps, others, "other_brand_id"), tiles, "brand_id")
+    # Only repeated rows can leave nothing to divide by.
+    either = F.col("buyers") + F.col("other_buyers") - F.col("shared")
+    jaccard = F.coalesce(F.try_divide("shared", either), F.lit(math.inf)).alias("jaccard")
+    return pairs.select("brand_id", "given_id", F.col("other_given_id").alias("other_brand_id"), "shared", jaccard)

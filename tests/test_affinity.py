@@ -16,6 +16,7 @@ from tests import brute_force
 from tests.support import (
     assert_matches_sql,
     assert_rows,
+    final_plan,
     frame,
     shuffled_rows,
     shuffles_of_writes,
@@ -107,6 +108,37 @@ def test_many_pooled_cards_shuffle_rows_in_proportion_to_their_links(spark):
             assert shuffled_rows(job(matrix)) + sum(stored) < 3 * len(links)
 
 
+def test_ordinary_baskets_reach_their_tiles_without_a_join_and_without_sizes(spark):
+    links = [(cust_id, brand_id) for cust_id in range(60) for brand_id in random.Random(cust_id).sample(range(9), 3)]
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = final_plan(overlaps.copurchased_brands(frame(spark, matrix_rows(links), "interactions"), top=3))
+    (counting,) = [step for step in plan.splitlines() if "FlatMapGroupsInArrow" in step]
+    assert plan.count("Exchange hashpartitioning(cust_id") == 1 and "Join [cust_id" not in plan
+    assert "buyers" not in counting
+
+
+def test_equal_overlaps_go_to_the_lower_id_whatever_the_size(spark):
+    buyers = {2**40: [1, 2], -5: [1, 2, 3, 4], 6: [1], 7: [1, 2, 5, 6], 8: [2], 9: [1], 10: [2], 0: [1, 9]}
+    links = [(cust_id, brand_id) for brand_id, customers in buyers.items() for cust_id in customers]
+    found = overlaps.copurchased_brands(frame(spark, matrix_rows(links), "interactions"), top=3)
+    expected = [(0, -5, 2, 0.5), (1, 6, 1, 0.5), (2, 7, 2, 0.5)]
+    assert_rows(found.where(found.brand_id == 2**40).drop("brand_id"), expected)
+
+
+def test_every_copy_of_a_repeated_link_counts_in_an_overlap(spark, tmp_path):
+    links = [(1, brand_id) for brand_id in range(14)] * 3 + [(n, 13) for n in range(2, 9)] + [(9, 20), (9, 21)] * 2
+    folder = write_tables(tmp_path, interactions=matrix_rows(links))
+    assert_matches_sql(affinity.brand_copurchase(spark, folder), affinity_sql.BRAND_COPURCHASE, folder)
+
+
+@pytest.mark.parametrize(("group_rows", "jaccard"), [(1_000_000, 1.0), (1, 0.75)])
+def test_null_ids_share_nothing_but_a_null_customer_adds_to_a_partners_size(spark, group_rows, jaccard):
+    links = [(cust_id, brand_id) for cust_id in range(3) for brand_id in (1, 2, None)] + [(None, 1), (None, 3)]
+    with overridden(spark, {GROUP_ROWS.key: group_rows}):
+        found = overlaps.copurchased_brands(frame(spark, matrix_rows(links), "interactions"), top=3)
+    assert_rows(found, [(1, 0, 2, 3, jaccard), (2, 0, 1, 3, 0.75)])
+
+
 def test_folding_the_private_brands_of_a_pooled_card_changes_no_offer(spark, tmp_path):
     links = [(1, brand_id) for brand_id in (0, 1, *range(10, 70))] + [(2, 0), (2, 2), (3, 1), (3, 2), (3, 10), (4, 11)]
     selected = [0, 1, 2, 69]
