Shuffle a party's purchases once (rolling_monthly_backtest)

Symptom: rolling_monthly_backtest shuffled 471 MB to replay 64 MB of feeds.
Evidence: The same purchases moved by cell (118 MB), by party and brand (159 MB) and by party (140 MB), with little combining; active months added 54 MB.
Fix: Note each party's months and size first, then partition ordinary parties once, in as many tasks as their work needs, and replay them in place. Hot parties stay spread by brand, which takes one more scan when there are any.
Effect: at 1 GB of input CPU 1089 -> 777 s, shuffle 4.93 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.59 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 990 -> 369 MB; at 6 GB of input CPU 4490 -> 3409 s, shuffle 29.71 -> 8.69 GB, spill 2.71 -> 0.00 GB, read 7.48 -> 9.56 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 906 -> 604 MB; with hot keys, at 1 GB of input CPU 902 -> 981 s, shuffle 4.07 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.52 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 957 -> 369 MB.

@@ -5,9 +5,10 @@ Each report first sums rows up per party and brand, which spreads even the hotte
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brandwise.config import FEEDS
@@ -15,9 +16,15 @@ from brandwise.functions.numbers import constant_array, is_finite, total
 from brandwise.operators.encoding import earns_ids
 from brandwise.operators.filters import is_train
 from brandwise.operators.ordering import cumulative_shares, top_per_group
-from brandwise.operators.skew import lookup, lookup_totals
+from brandwise.operators.skew import broadcast_if_small, lookup, lookup_totals
+from brandwise.session import GROUP_ROWS
 from brandwise.sources.scratch import ScratchTable, materialize
 
+# A backtest holds a purchase in about this many sorts and hash tables, and then ranks it once for each month.
+_STEPS_BEFORE_RANKING = 4
+# One of its tasks has this many times the work that makes a party hot.
+_TASK_WORK_PER_GROUP_ROW = 2
+
 
 def dated_purchases(rows: DataFrame) -> DataFrame:
     """The rows with a positive count and a purchase day, plus that day's ``month_start``."""
@@ -111,32 +118,78 @@ def history_backtest(rows: DataFrame, top: int = 10) -> DataFrame:
 
     A row is history only from the first month that begins after both its purchase and its arrival, so late
     deliveries cannot leak into a list. All months are replayed in one job.
+
+    An ordinary party's rows are shuffled once, to the task that replays all their months. Hot parties, whose work
+    exceeds ``groupRows``, are spread over the tasks by brand.
     """
-    last_event = F.greatest("txn_day", F.col("received_at").cast("date"))
-    cells = (
-        dated_purchases(rows)
-        .groupBy("party_id", "brand", "month_start", F.trunc(last_event, "month").alias("known_in"))
-        .agg(F.sum("txn").alias("txn"))
-    )
-    pairs = cells.groupBy("party_id", "brand").agg(
+    spark, last_event = rows.sparkSession, F.greatest("txn_day", F.col("received_at").cast("date"))
+    known_in = F.trunc(last_event, "month").alias("known_in")
+    purchases = dated_purchases(rows).select("party_id", "brand", "month_start", known_in, "txn")
+    months = F.collect_set("month_start")
+    work = F.count("*") * (_STEPS_BEFORE_RANKING + F.size(months))
+    parties = materialize(purchases.groupBy("party_id").agg(months.alias("months"), work.alias("work")), "parties")
+
+    limit = GROUP_ROWS.of(spark)
+    is_hot = F.col("work") > limit
+    ordinary_work, n_hot = parties.agg(total(F.when(~is_hot, F.col("work"))), F.count_if(is_hot)).first()
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(ordinary_work / (_TASK_WORK_PER_GROUP_ROW * limit)))
+    hot = broadcast_if_small(parties.where(is_hot).select("party_id")) if n_hot else None
+
+    ordinary = purchases if hot is None else lookup(purchases, hot, "party_id", "left_anti")
+    rates = _list_hit_rates(_gathered_histories(ordinary, parties, tasks), top)
+    if hot is not None:
+        rates = rates.union(_list_hit_rates(_spread_histories(lookup(purchases, hot, "party_id", "left_semi")), top))
+    return rates.groupBy("month_start").agg(F.count("*").alias("parties"), F.avg("rate").alias("hit_rate"))
+
+
+def _gathered_histories(purchases: DataFrame, parties: DataFrame, tasks: int) -> DataFrame:
+    """The :func:`_standings` with each month's ``brands_bought``, from a single shuffle of the purchases by party."""
+    pairs = lookup(_timelines(purchases.repartition(tasks, "party_id")), parties, "party_id")
+    standings = _standings(pairs.withColumn("month_start", F.explode("months"))).where(F.col("known") | F.col("hit"))
+    return standings.withColumn("brands_bought", _hits_of_month())
+
+
+def _spread_histories(purchases: DataFrame) -> DataFrame:
+    """:func:`_gathered_histories` in several shuffles, none of which needs all of a party in one task."""
+    pairs = materialize(_timelines(purchases), "timelines")
+    active = pairs.select("party_id", F.explode("bought_in").alias("month_start")).groupBy("party_id", "month_start")
+    active = materialize(active.agg(F.count("*").alias("brands_bought")), "months")
+    return _standings(lookup(pairs, active, "party_id"))
+
+
+def _timelines(purchases: DataFrame) -> DataFrame:
+    """(party_id, brand, bought_in, arrivals): a pair's months of purchase, and its volume by when it became known."""
+    cells = purchases.groupBy("party_id", "brand", "month_start", "known_in").agg(F.sum("txn").alias("txn"))
+    return cells.groupBy("party_id", "brand").agg(
         F.collect_set("month_start").alias("bought_in"),
         F.sort_array(F.collect_list(F.struct("known_in", "txn"))).alias("arrivals"),
     )
-    pairs = materialize(pairs, "timelines")
-    active = pairs.select("party_id", F.explode("bought_in").alias("month_start")).groupBy("party_id", "month_start")
-    active = materialize(active.agg(F.count("*").alias("brands_bought")), "months")
 
+
+def _standings(timelines: DataFrame) -> DataFrame:
+    """For timelines with a ``month_start``: whether the brand was ``known`` by then, its ``txn``, and the ``hit``."""
     month = F.col("month_start")
-    known = F.filter("arrivals", lambda arrival: arrival["known_in"] < month)
-    known_txn = F.aggregate(known, F.lit(0.0), lambda sum_, arrival: sum_ + arrival["txn"])
-    histories = (
-        lookup(pairs, active, "party_id")
-        .where(F.col("arrivals")[0]["known_in"] < month)
-        .select(*active.columns, "brand", known_txn.alias("txn"), F.array_contains("bought_in", month).alias("hit"))
-    )
-    rates = (
-        top_per_group(histories, ["party_id", "month_start"], [F.desc("txn"), "brand"], top)
-        .groupBy(*active.columns)
-        .agg((F.count_if("hit") / F.col("brands_bought")).alias("rate"))
-    )
-    return rates.groupBy("month_start").agg(F.count("*").alias("parties"), F.avg("rate").alias("hit_rate"))
+    arrived = F.filter("arrivals", lambda arrival: arrival["known_in"] < month)
+    standing = {
+        "known": F.col("arrivals")[0]["known_in"] < month,
+        "txn": F.aggregate(arrived, F.lit(0.0), lambda sum_, arrival: sum_ + arrival["txn"]),
+        "hit": F.array_contains("bought_in", month),
+    }
+    return timelines.withColumns(standing)
+
+
+def _list_hit_rates(histories: DataFrame, top: int) -> DataFrame:
+    """Per party and month with a history, the ``rate`` of the bought brands that were on their list."""
+    listed = top_per_group(histories.where("known"), ["party_id", "month_start"], _list_order(), top)
+    rates = listed.withColumn("rate", _hits_of_month() / F.col("brands_bought"))
+    return rates.where(F.col("pos") == 0).select("party_id", "month_start", "rate")
+
+
+def _hits_of_month() -> Column:
+    """The hits among all rows of a party and month. It shares the ranking's sort, and needs no hash table."""
+    month = Window.partitionBy("party_id", "month_start").orderBy(*_list_order())
+    return F.count_if("hit").over(month.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+
+
+def _list_order() -> list[Column]:
+    return [F.desc("txn"), F.asc("brand")]
