@@ -5,6 +5,7 @@ None uses a watermark: deliveries can be months late, and every row must count w
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -101,11 +102,15 @@ def customer_qualification(rows: DataFrame, threshold: int) -> StreamJob:
     """
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        with ScratchTable(batch, "arrivals") as changed:
-            progress = _batch_progress(changed, threshold + 1)
+        with ScratchTable(batch, "arrivals") as changed, ExitStack() as scratch:
+            new_brands = changed.groupBy("party_id").agg(F.count_if("first_seen").alias("n_brands"))
             if draft.previous:
-                stored = PARTY_PROGRESS.read(draft.previous, only=changed.select("party_id"))
-                progress = _add_progress(progress, stored, threshold + 1)
+                # Looking up many parties in the stored table takes several passes over them, so they are listed once.
+                new_brands = scratch.enter_context(ScratchTable(new_brands, "parties"))
+                stored = PARTY_PROGRESS.read(draft.previous, only=new_brands.select("party_id"))
+                progress = _add_progress(_batch_progress(changed, new_brands, threshold + 1), stored, threshold + 1)
+            else:
+                progress = _batch_progress(changed, new_brands, threshold + 1)
             qualified_on = F.get("earliest", threshold)["arrived_at"].cast("date")
             PARTY_PROGRESS.upsert(draft, progress.withColumn("qualified_on", qualified_on))
 
@@ -117,9 +122,8 @@ def qualified_parties(progress: Version) -> DataFrame:
     return PARTY_PROGRESS.read(progress).where(F.col("qualified_on").isNotNull()).drop("earliest")
 
 
-def _batch_progress(arrivals: DataFrame, needed: int) -> DataFrame:
+def _batch_progress(arrivals: DataFrame, new_brands: DataFrame, needed: int) -> DataFrame:
     """(party_id, n_brands, earliest) from one batch alone: the brands new in it, and its first ``needed`` arrivals."""
-    new_brands = arrivals.groupBy("party_id").agg(F.count_if("first_seen").alias("n_brands"))
     earliest = (
         top_per_group(arrivals, ["party_id"], ["arrived_at", "brand"], needed)
         .groupBy("party_id")

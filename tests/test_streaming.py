@@ -17,7 +17,7 @@ from brandwise.queries.inputs import Inputs
 from brandwise.session import overridden
 from brandwise.sources.feed_files import read_lines
 from brandwise.sources.tables import SCHEMAS, Tables
-from brandwise.streaming import feeds, learning, offers
+from brandwise.streaming import feeds, keyed_table, learning, offers
 from brandwise.streaming.keyed_table import KeyedTable
 from brandwise.streaming.replay import replay_feeds
 from brandwise.streaming.runner import StreamJob
@@ -88,6 +88,36 @@ def test_qualification_does_not_depend_on_the_reading_order(landing, workspace):
     assert_rows(feeds.qualified_parties(job.catch_up(output)), [("a", 3, date(2024, 3, 4)), ("c", 2, date(2024, 3, 9))])
 
 
+def test_qualification_finds_stored_parties_without_reading_their_brands_again(landing, workspace, monkeypatch):
+    def recorded(stored, keys):
+        rows_per_pass.append(keys.sparkSession.read.parquet(*keys.inputFiles()).count())
+        return restricted(stored, keys)
+
+    rows_per_pass, restricted = [], keyed_table.restricted
+    monkeypatch.setattr(keyed_table, "restricted", recorded)
+    job = feeds.customer_qualification(landing.stream, threshold=1)
+    for day in (1, 2):
+        landing.deliver(*[(party, f"Shop {day}-{n}", 1.0, day) for party in "ab" for n in range(50)])
+        progress = job.catch_up(workspace.output("live"), state_partitions=2)
+    assert_rows(feeds.qualified_parties(progress), [(party, 100, date(2024, 3, 1)) for party in "ab"])
+    assert rows_per_pass == [2]
+
+
+def test_qualification_copes_with_repeats_null_names_and_an_empty_delivery(landing, workspace, either_limits):
+    def qualified():
+        return feeds.qualified_parties(job.catch_up(workspace.output("live"), state_partitions=2))
+
+    job = feeds.customer_qualification(landing.stream, threshold=2)
+    twice = [(party, f"Shop {day}", 1.0, day) for party in ("c", None) for day in range(10, 30)] * 2
+    landing.deliver(*twice, ("a", "", 1.0, 1), ("a", None, 1.0, 2), ("a", "x", 1.0, 3), ("b", "x", 1.0, 1))
+    assert_rows(qualified(), [("a", 3, date(2024, 3, 3)), ("c", 20, date(2024, 3, 12))])
+    landing.deliver(("c", "Shop 29", 1.0, 4), ("c", "Shop 10", 1.0, 5), ("b", "y", 1.0, 2), (None, "x", 1.0, 2))
+    expected = [("a", 3, date(2024, 3, 3)), ("c", 20, date(2024, 3, 11))]
+    assert_rows(qualified(), expected)
+    landing.deliver()
+    assert_rows(qualified(), expected)
+
+
 def test_offers_move_up_across_a_crash_until_the_list_runs_out(spark, landing, workspace):
     rankings = frame(spark, [(cust_id, 10 + pos, pos) for cust_id in (1, 2) for pos in range(4)], "saved_rankings")
     maps = frame(spark, [(1, "a")], "party_map"), frame(spark, enumerate("wxyz?", 10), "brand_map")
